@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fumetrace.distributed.joins import filter_computed, first_per_group
+from fumetrace.distributed.joins import filter_computed, first_per_group, last_per_group
 from fumetrace.distributed.pair_moments import feature_vectors, pair_moments
 from fumetrace.functions.times import year_month
 from fumetrace.operators.blanks import is_field_blank
@@ -32,17 +32,18 @@ def _sampled_minutes() -> Column:
     return F.when(F.col("sampling_time") > 0, F.col("sampling_time"))
 
 
-def _results_per_run(exposed: DataFrame) -> DataFrame:
-    """One result per sample, element and run: that of the first register line."""
-    results = exposed.where(F.col("result").isNotNull()).select(
+def _dated_results(exposed: DataFrame) -> DataFrame:
+    return exposed.where(F.col("result").isNotNull()).select(
         *_SAMPLE_ELEMENT, "run_id", "line_no", "measured_at", "result", "units", "not_detected"
     )
-    return first_per_group(results, [*_SAMPLE_ELEMENT, "run_id"], ["line_no"])
 
 
 def current_results(exposed: DataFrame) -> DataFrame:
-    """Per sample and element the result of its latest analysis, beside the one that it replaces."""
-    per_run = _results_per_run(exposed)
+    """Per sample and element the result of its latest analysis, beside the one that it replaces.
+
+    Where a sample stands on several lines of a run's register, the first line with a result counts.
+    """
+    per_run = first_per_group(_dated_results(exposed), [*_SAMPLE_ELEMENT, "run_id"], ["line_no"])
     latest_first = Window.partitionBy(*_SAMPLE_ELEMENT).orderBy(F.desc("measured_at"), F.desc("run_id"))
     # A rank limit is applied before the shuffle, so each map task sends at most two rows of a sample.
     last_two = per_run.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") <= 2)
@@ -56,8 +57,10 @@ def current_results(exposed: DataFrame) -> DataFrame:
     )
 
 
-def highest_results(current: DataFrame, places: int = 20) -> DataFrame:
-    """The highest detected results per element and units. Each map task sends only its own best ones."""
+def highest_results(exposed: DataFrame, places: int = 20) -> DataFrame:
+    """The highest detected `current_results` per element and units. Each map task sends only its own best ones."""
+    first_line_last = F.bitwise_not("line_no")
+    current = last_per_group(_dated_results(exposed), _SAMPLE_ELEMENT, ["measured_at", "run_id", first_line_last])
     ranking = Window.partitionBy("analyte", "units").orderBy(F.desc("result"), "sample_number")
     return (
         positive_results(current.where(is_detected()))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace.operators import blanks, calibration, cleaning, compounds, exposure, limits, roles, selection, spikes
 from fumetrace.operators.controls import control_lines
+from fumetrace.operators.instruments import on_known_instruments
+from fumetrace.operators.requests import request_catalog
 from fumetrace.rules import USUAL, Rules
 from fumetrace.sources.archive import Archive
 
@@ -46,6 +48,12 @@ class Calculation:
         """One row per configured element."""
         return limits.solution_loq(self.archive["element_settings"], self.rules)
 
+    @cached_property
+    def request_catalog(self) -> DataFrame:
+        """One row per name that can be ordered and element or compound that answers it."""
+        tables = ("element_settings", "compound_conversions", "test_panels")
+        return request_catalog(*(self.archive[name] for name in tables))
+
     @cached_property
     def controls(self) -> DataFrame:
         """One row per line of a high standard, spike or QC blank."""
@@ -78,6 +86,11 @@ class Calculation:
         with_blank = spikes.attach_qc_blank(roles.qc_spikes(self.controls, self.rules), self.qc_blanks)
         return spikes.score_spikes(with_blank, self.rules)
 
+    @cached_property
+    def instrument_spikes(self) -> DataFrame:
+        """The scored spikes of runs whose instrument is known, with its `instrument_id`."""
+        return on_known_instruments(self.spikes, self.archive["instrument_runs"])
+
     @cached_property
     def recoveries(self) -> DataFrame:
         """One row per run, medium and element with a spike."""

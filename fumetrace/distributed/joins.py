@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,20 +29,33 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return left.join(right, "_key", how).select("_key.*", "*").drop("_key")
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
+def _pick_per_group(
+    extreme: Callable[[Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
 ) -> DataFrame:
+    sort_columns = [term for term in order if isinstance(term, str)]
+    carried = [name for name in rows.columns if name not in keys]
+    ranking = [term if isinstance(term, str) else term.alias(f"_rank{i}") for i, term in enumerate(order)]
+    picked = extreme(F.struct(*ranking, *(name for name in carried if name not in sort_columns)))
+    grouped = rows.groupBy(*keys).agg(picked.alias("_picked"), *(total.alias(name) for name, total in totals.items()))
+    return grouped.selectExpr(*keys, *(f"_picked.{name}" for name in carried), *totals)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """The whole row that sorts first in each group, with further aggregates of the group beside it.
 
     This is an aggregate rather than a ranking window, so every map task sends at most one row per
     group, however large the group is. `order` is ascending, with nulls first.
     """
-    sort_columns = [term for term in order if isinstance(term, str)]
-    carried = [name for name in rows.columns if name not in keys]
-    ranking = [term if isinstance(term, str) else term.alias(f"_rank{i}") for i, term in enumerate(order)]
-    first = F.min(F.struct(*ranking, *(name for name in carried if name not in sort_columns)))
-    grouped = rows.groupBy(*keys).agg(first.alias("_first"), *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*keys, *(f"_first.{name}" for name in carried), *totals)
+    return _pick_per_group(F.min, rows, keys, order, totals)
+
+
+def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+    """Like `first_per_group`, for the row that sorts last."""
+    return _pick_per_group(F.max, rows, keys, order, totals)
 
 
 def filter_computed(rows: DataFrame, condition: Column, *shielded: str) -> DataFrame:

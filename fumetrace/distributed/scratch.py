@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fumetrace.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_FIXED_PARTITION = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -36,7 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, together with aggregates of all rows that are taken while writing."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    """`materialize`, together with the values of some aggregates over the whole table."""
+    stored = materialize(rows)
+    (measured,) = stored.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
+    return stored, measured.asDict()
+
+
+def in_fixed_order(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize_and_measure`, laid out in a way that depends on the data alone. `n_rows` is always measured.
+
+    MLlib draws random numbers and sums partition by partition, so a seed repeats a fit only on the same layout.
+    """
+    stored, measured = materialize_and_measure(rows, n_rows=F.count("*"), **aggregates)
+    partitions = measured["n_rows"] // _ROWS_PER_FIXED_PARTITION + 1
+    return stored.repartition(partitions, *key).sortWithinPartitions(*key), measured

@@ -1,0 +1,156 @@
+"""Linear models of what the spectrometers do to a measurement: bias, drift and spectral interference."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fumetrace.distributed.iteration import ConvergenceError
+from fumetrace.distributed.joins import spread_join
+from fumetrace.distributed.pair_moments import feature_vectors, pair_moments
+from fumetrace.distributed.scratch import materialize, materialize_and_measure
+from fumetrace.functions.times import SECONDS_PER_DAY, seconds_since
+from fumetrace.rules import Band
+
+# Recoveries outside this range are preparation blunders and say nothing about the instrument.
+PLAUSIBLE_RECOVERY = Band(0.65, 1.35)
+
+Product = Callable[[np.ndarray], np.ndarray]
+
+
+def _plausible(spikes: DataFrame) -> DataFrame:
+    return spikes.where(PLAUSIBLE_RECOVERY.holds(F.col("recovery")))
+
+
+def _conjugate_gradients(multiply: Product, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system, given as a product with a vector, with its diagonal as preconditioner."""
+    solution, residual = np.zeros_like(target), target
+    direction = residual / diagonal
+    size = first_size = residual @ direction
+    for _ in range(10 * len(target) + 1):
+        if size <= 1e-28 * first_size:
+            return solution
+        product = multiply(direction)
+        length = size / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        last_size, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / last_size * direction
+    raise ConvergenceError("the recovery effects did not settle")
+
+
+def separate_effects(spikes: DataFrame, max_local_links: int = 500_000) -> DataFrame:
+    """Split the bias of spikes into an effect per instrument and one per medium and element, by ridge regression.
+
+    Spark reduces the spikes to a count and a sum per instrument, medium and element. The normal
+    equations link two effects per such cell. Up to `max_local_links` they are solved in memory; beyond
+    that, every product with them is a Spark job, and only the effects themselves are held.
+    """
+    spark = spikes.sparkSession
+    cells, sizes = materialize_and_measure(
+        _plausible(spikes)
+        .groupBy("instrument_id", "matrix", "analyte")
+        .agg(F.count("*").alias("n_spikes"), F.sum(F.col("recovery") - 1).alias("bias"))
+        .withColumn("instrument", F.col("instrument_id").cast("string"))
+        .withColumn("digestion", F.to_json(F.array("matrix", "analyte"))),
+        links=2 * F.count("*"),
+    )
+    links = cells.selectExpr("stack(2, instrument, digestion, digestion, instrument) AS (effect, partner)", "*")
+    totals = links.groupBy("effect").sum("n_spikes", "bias").toPandas().set_index("effect").sort_index()
+    effects, diagonal = totals.index, 1.0 + totals["sum(n_spikes)"].to_numpy(float)
+
+    def as_table(values: np.ndarray, key: str, name: str) -> DataFrame:
+        return spark.createDataFrame(pa.table({key: pa.array(effects, pa.string()), name: values}))
+
+    if sizes["links"] <= max_local_links:
+        local = links.select("effect", "partner", "n_spikes").toPandas()
+        own, partner = effects.get_indexer(local["effect"]), effects.get_indexer(local["partner"])
+
+        def multiply(values: np.ndarray) -> np.ndarray:
+            return diagonal * values + np.bincount(own, local["n_spikes"] * values[partner])
+
+    else:
+
+        def multiply(values: np.ndarray) -> np.ndarray:
+            weighted = links.join(as_table(values, "partner", "value"), "partner").groupBy("effect")
+            sums = weighted.agg(F.sum(F.col("n_spikes") * F.col("value")).alias("sum")).toPandas()
+            return diagonal * values + sums.set_index("effect")["sum"][effects].to_numpy()
+
+    factors = 1 + _conjugate_gradients(multiply, diagonal, totals["sum(bias)"].to_numpy(float))
+    return (
+        cells.join(as_table(factors, "instrument", "instrument_factor"), "instrument")
+        .join(as_table(factors, "digestion", "digestion_factor"), "digestion")
+        .select("instrument_id", "matrix", "analyte", "n_spikes", "instrument_factor", "digestion_factor")
+        .withColumn("fitted_recovery", F.col("instrument_factor") + F.col("digestion_factor") - 1)
+    )
+
+
+def fit_drift(
+    spikes: DataFrame, origin: date, horizon_days: int = 30, min_spikes: int = 10, min_dates: int = 3
+) -> DataFrame:
+    """Per instrument and element, the least-squares line of recovery over the days since `origin`, and a forecast."""
+    day, recovery = F.col("day"), F.col("recovery")
+    n, slope, intercept = F.col("n_spikes"), F.col("slope_per_day"), F.col("intercept")
+    unexplained = F.greatest(F.col("variance") - slope * F.col("covariance"), F.lit(0.0))
+    return (
+        _plausible(spikes)
+        .withColumn("day", seconds_since(origin, F.col("measured_at")) / SECONDS_PER_DAY)
+        .groupBy("instrument_id", "analyte")
+        .agg(
+            F.count("*").alias("n_spikes"),
+            F.count_distinct(F.col("measured_at").cast("date")).alias("n_dates"),
+            F.regr_intercept(recovery, day).alias("intercept"),
+            F.regr_slope(recovery, day).alias("slope_per_day"),
+            F.var_pop(recovery).alias("variance"),
+            F.covar_pop(recovery, day).alias("covariance"),
+            F.max(day).alias("last_day"),
+        )
+        .where((n >= min_spikes) & (F.col("n_dates") >= min_dates))
+        .select(
+            "instrument_id",
+            "analyte",
+            n,
+            intercept,
+            slope,
+            F.sqrt(F.try_divide(unexplained * n, n - 2)).alias("residual_sd"),
+            (intercept + slope * (F.col("last_day") + horizon_days)).alias("forecast_recovery"),
+        )
+    )
+
+
+def fit_interference(
+    candidates: DataFrame, interferent: str = "Fe", trace_below: float = 1.0, min_solutions: int = 10
+) -> DataFrame:
+    """How the gap between two spectral lines of a trace element grows with the `interferent` in the solution.
+
+    A line measured in fewer than `min_solutions` solutions cannot be part of any fit. Leaving such
+    lines out first changes no result, and keeps mistyped wavelengths from lengthening the vectors.
+    """
+    solution, line = ["run_id", "sample_number", "measured_at"], ["analyte", "feature"]
+    readings = materialize(
+        candidates.groupBy(*solution, "analyte", F.col("wavelength").alias("feature")).agg(
+            F.min_by("conc", "row_seq").alias("value")
+        )
+    )
+    is_interferent = F.col("analyte") == interferent
+    levels = readings.where(is_interferent).groupBy(*solution).agg(F.avg("value").alias("level"))
+    traces = readings.where(~is_interferent & (F.col("value") < trace_below))
+    common_lines = traces.groupBy(*line).count().where(F.col("count") >= min_solutions)
+    vectors = feature_vectors(spread_join(traces, common_lines, line, "left_semi"), [*solution, "analyte"])
+    return (
+        pair_moments(vectors.join(levels, solution), family="analyte", covariate="level")
+        .where((F.col("n") >= min_solutions) & F.col("slope").isNotNull())
+        .select(
+            F.col("family").alias("analyte"),
+            F.col("first").alias("short_wavelength"),
+            F.col("second").alias("long_wavelength"),
+            F.col("n").alias("n_solutions"),
+            (F.col("mean_y") - F.col("slope") * F.col("mean_x")).alias("intercept"),
+            F.col("slope").alias("coefficient"),
+            F.pow("correlation", 2).alias("r_squared"),
+        )
+    )

@@ -10,6 +10,7 @@ from fumetrace.operators.cleaning import LINE_KEY
 from fumetrace.operators.roles import is_control
 from fumetrace.rules import USUAL, Rules
 
+# Lines that come straight from export files have no `measured_at`.
 CONTROL_COLUMNS = ("sample_id", "qc_matrix", "analyte", "nominal", "total_ug", "measured_at")
 
 
@@ -19,5 +20,6 @@ def control_lines(lines: DataFrame, rules: Rules = USUAL) -> DataFrame:
     The lines cross the shuffle packed as one value. Later filters and projections therefore cannot
     specialise the scan, and ceilings, spikes and QC blanks all reuse one pass over the readings.
     """
-    controls = lines.where(is_control(rules) & F.col("run_id").isNotNull()).select(*LINE_KEY, *CONTROL_COLUMNS)
+    columns = [name for name in CONTROL_COLUMNS if name in lines.columns]
+    controls = lines.where(is_control(rules) & F.col("run_id").isNotNull()).select(*LINE_KEY, *columns)
     return first_per_group(controls, LINE_KEY, order=[]).where(F.col("analyte").isNotNull())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from fumetrace.rules import Rules
+
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
@@ -154,3 +156,8 @@ REPORT = table(
     units=TEXT,
     tlv_ratio=DOUBLE,
 )
+
+
+def report_under(rules: Rules) -> T.StructType:
+    """The report's schema, which gains the flag `over_range` where such results are kept."""
+    return table(REPORT, over_range=BOOLEAN) if rules.keep_over_range else REPORT

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+STAGING_FOLDER = "_staging"
+SUPERSEDED_FOLDER = "_superseded"
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as a Hadoop object."""
@@ -34,3 +39,26 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
     return folder
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, target_path = _resolve(spark, target)
+    filesystem.mkdirs(target_path.getParent())
+    if not filesystem.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Have `write` fill a staging path, then put that in place as `<folder>/<name>`, and return this path.
+
+    A failed write leaves an earlier output of that name untouched. A successful one files it under
+    `_superseded`, where it is kept: what was once issued must remain traceable.
+    """
+    edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    staged, target = f"{folder}/{STAGING_FOLDER}/{edition}", f"{folder}/{name}"
+    write(staged)
+    filesystem, target_path = _resolve(spark, target)
+    if filesystem.exists(target_path):
+        _move(spark, target, f"{folder}/{SUPERSEDED_FOLDER}/{edition}")
+    _move(spark, staged, target)
+    return target
