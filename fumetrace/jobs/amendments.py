@@ -120,5 +120,5 @@ class AmendedReport:
             readings=of_amended_runs(ranges.select(self.archive["readings"])),
             sample_logins=of_amended_runs(self.register.read(ranges).drop("amendment_id")),
         )
-        self.report.replace(Calculation(amended, self.rules).report, also_clear=runs, revision=revision)
+        self.report.replace(Calculation(amended, self.rules).report, keys=runs, revision=revision)
         return changed_results(of_amended_runs(self.report.read(ranges, before=revision)), self.report.written_in(revision))

@@ -68,7 +68,7 @@ class Backfill:
         )
         portion = Calculation(self.archive.replacing(readings=readings, sample_logins=logins), self.rules)
         revision = self.report.next_revision()
-        self.report.replace(portion.report, also_clear=runs, revision=revision)
+        self.report.replace(portion.report, keys=runs, revision=revision)
 
         stored = self.report.written_in(revision).groupBy("run_id")
         status = (

@@ -42,9 +42,9 @@ def load_files(files: DataFrame, kind: str, output_folder: str) -> DataFrame:
     records = inbox.split_records(current)
 
     quarantine = KeyedTable(spark, f"{output_folder}/{kind}_quarantine", inbox.QUARANTINE, ["run_id", "file_id"])
-    quarantine.replace(inbox.quarantined(current, records), also_clear=current)
+    quarantine.replace(inbox.quarantined(current, records), keys=current)
     lines = KeyedTable(spark, f"{output_folder}/{kind}_lines", schema, ["run_id"])
-    lines.replace(to_lines(records), also_clear=current)
+    lines.replace(to_lines(records), keys=current)
     return lines.read()
 
 

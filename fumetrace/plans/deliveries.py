@@ -13,10 +13,9 @@ from fumetrace.jobs.backfill import Backfill
 from fumetrace.jobs.files import catalog_limits, load_files, report_folder
 from fumetrace.jobs.report import deliver_report
 from fumetrace.schemas import REPORT, REPORT_KEY
-from fumetrace.sources import inbox
+from fumetrace.sources import folders, inbox
 from fumetrace.sources.archive import Archive
 from fumetrace.sources.config_files import write_configuration
-from fumetrace.sources.folders import unpack_inbox
 from fumetrace.sources.results_csv import read_results
 
 REPORT_DATE = date(2026, 1, 15)
@@ -28,6 +27,13 @@ def inbox_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.pair_files(inbox.check_files(Archive(spark, folder)["inbox_files"]))
 
 
+def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The status and number of records of each file found in a folder of runs, here the unpacked inbox."""
+    root = f"{work_folder(spark)}/input"
+    folders.unpack_inbox(Archive(spark, folder)["inbox_files"], root)
+    return inbox.count_records(inbox.check_files(folders.scan_runs(spark, root)))
+
+
 def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings in the current export files, whatever their layout, numbered in file order."""
     return load_files(Archive(spark, folder)["inbox_files"], inbox.EXPORT, work_folder(spark)).drop("export_extras")
@@ -48,7 +54,7 @@ def limits_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def exposure_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job from folders of CSV files to the dated results, for the runs in the inbox."""
     archive, work = Archive(spark, folder), work_folder(spark)
-    unpack_inbox(archive["inbox_files"], f"{work}/input")
+    folders.unpack_inbox(archive["inbox_files"], f"{work}/input")
     write_configuration(archive, f"{work}/config")
     report = report_folder(spark, f"{work}/input", f"{work}/config", f"{work}/output", REPORT_DATE)
     columns = """order_id sample_number customer_sample_number is_blank matrix total_ug recovery qc_passed blank_ug

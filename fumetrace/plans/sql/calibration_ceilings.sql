@@ -1,3 +1,3 @@
 SELECT run_id, analyte, max(worth) AS ceiling, count(*) AS n_standards, count(*) FILTER (passed) AS n_passed
-FROM scored_high_standards
+FROM score_high_standards
 GROUP BY ALL

@@ -1,6 +1,6 @@
 WITH checks AS (
     SELECT run_id, 'line' AS kind, NULL AS flagged, NULL AS no_blank FROM readings
-    UNION ALL SELECT run_id, 'high', passed, NULL FROM scored_high_standards
+    UNION ALL SELECT run_id, 'high', passed, NULL FROM score_high_standards
     UNION ALL SELECT run_id, 'low', acceptable, NULL FROM low_standard_scores
     UNION ALL SELECT run_id, 'spike', passed, NULL FROM spike_recoveries
     UNION ALL SELECT run_id, 'blank', screen_failed, NULL FROM field_blank_results

@@ -62,6 +62,12 @@ def pair_files(checked: DataFrame) -> DataFrame:
     return current.groupBy("run_id").agg(*columns, ready.alias("ready"))
 
 
+def count_records(checked: DataFrame) -> DataFrame:
+    """Each file's status and the number of records after its header; a rejected file has none."""
+    n_records = F.when(F.col("status") == "ok", F.size(csv_text.records(F.col("content"))) - 1).otherwise(0)
+    return checked.select("run_id", "kind", "status", n_records.cast("long").alias("n_records"))
+
+
 def split_records(checked: DataFrame) -> DataFrame:
     """The records after the header of each usable file, numbered from 1, with their `cells`.
 

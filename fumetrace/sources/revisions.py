@@ -7,6 +7,7 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -20,18 +21,21 @@ from fumetrace.sources.filesystem import list_names, touch
 from fumetrace.sources.run_tables import RUN_BLOCK, RunRanges, write_by_run
 
 
-class RevisedTable:
-    """What all tables with revisions share: `rows/` holds the attempts, and `finished/` their markers."""
+class RevisedTable(ABC):
+    """`rows/` holds all attempts. `finished/` marks those that are revisions, `compacted/` those that are whole copies."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
 
-    def revisions(self) -> dict[int, str]:
-        """The finished revisions in order, each with the name of the attempt that wrote it."""
-        attempts = list_names(self.spark, f"{self.folder}/finished")
-        return dict(sorted((int(attempt.partition("-")[0]), attempt) for attempt in attempts))
+    @abstractmethod
+    def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
+        """The table, optionally only for some runs or as it stood before a revision."""
+
+    def revisions(self) -> list[int]:
+        """The finished revisions, in order."""
+        return list(self._marked("finished"))
 
     def next_revision(self) -> int:
         """The number that follows the last finished revision."""
@@ -39,19 +43,37 @@ class RevisedTable:
 
     def written_in(self, *revisions: int) -> DataFrame:
         """The rows that the given revisions wrote."""
-        attempts = self.revisions()
+        attempts = self._marked("finished")
         return self._scan("rows", self.schema, [attempts[revision] for revision in revisions]).drop("_revision")
 
+    def compact(self) -> None:
+        """Write the table as it stands in one piece, from which later reads start. Do this as revisions pile up."""
+        if revisions := self.revisions():
+            attempt = _new_attempt(revisions[-1])
+            self._write(self.read(), "rows", attempt)
+            self._mark("compacted", attempt)
+
+    def _marked(self, markers: str) -> dict[int, str]:
+        attempts = list_names(self.spark, f"{self.folder}/{markers}")
+        return dict(sorted((int(attempt.partition("-")[0]), attempt) for attempt in attempts))
+
+    def _mark(self, markers: str, attempt: str) -> None:
+        touch(self.spark, f"{self.folder}/{markers}/{attempt}")
+
     def _attempts(self, before: int | None) -> list[str]:
-        return [attempt for revision, attempt in self.revisions().items() if before is None or revision < before]
+        """What makes up the table before a revision: its last whole copy, if any, and the revisions since."""
+        copies, changes = (
+            [(revision, attempt) for revision, attempt in self._marked(markers).items() if before is None or revision < before]
+            for markers in ("compacted", "finished")
+        )
+        since = [change for change in changes if not copies or change[0] > copies[-1][0]]
+        return [attempt for _, attempt in copies[-1:] + since]
 
     def _begin(self, revision: int | None) -> str | None:
+        """A name for an attempt at the given or the next revision, or None if that one is already finished."""
         if revision is None:
-            revision = self.next_revision()
-        return None if revision in self.revisions() else f"{revision}-{uuid4().hex}"
-
-    def _finish(self, attempt: str) -> None:
-        touch(self.spark, f"{self.folder}/finished/{attempt}")
+            return _new_attempt(self.next_revision())
+        return None if revision in self.revisions() else _new_attempt(revision)
 
     def _write(self, rows: DataFrame, part: str, attempt: str) -> None:
         path = f"{self.folder}/{part}/attempt={attempt}"
@@ -62,56 +84,60 @@ class RevisedTable:
 
     def _scan(self, part: str, schema: StructType, attempts: Sequence[str], runs: RunRanges | None = None) -> DataFrame:
         """What the attempts wrote to `part`, with the `_revision` of each row."""
-        stored = schemas.table(schema, attempt=schemas.TEXT, **{RUN_BLOCK: schemas.LONG})
         base = f"{self.folder}/{part}"
         paths = [f"{base}/attempt={attempt}" for attempt in attempts]
-        reader = self.spark.read.schema(stored)
+        reader = self.spark.read.schema(schemas.table(schema, attempt=schemas.TEXT, **{RUN_BLOCK: schemas.LONG}))
         rows = reader.option("basePath", base).parquet(*paths) if paths else reader.parquet().limit(0)
         revision = F.substring_index("attempt", "-", 1).cast("long")
         return (runs.select(rows) if runs else rows).withColumn("_revision", revision).drop("attempt", RUN_BLOCK)
 
 
+def _new_attempt(revision: int) -> str:
+    return f"{revision}-{uuid4().hex}"
+
+
 class AppendedTable(RevisedTable):
     """A table to which each revision adds rows."""
 
     def append(self, rows: DataFrame, revision: int | None = None) -> None:
         """Add rows as the given or the next revision. A revision that is already finished stays as it is."""
         if attempt := self._begin(revision):
-            self._write(rows.select(*self.schema.names), "rows", attempt)
-            self._finish(attempt)
+            self._write(rows.selectExpr(*self.schema.names), "rows", attempt)
+            self._mark("finished", attempt)
 
     def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
-        """The table, optionally only for some runs or as it stood before a revision."""
         return self._scan("rows", self.schema, self._attempts(before), runs).drop("_revision")
 
 
 class KeyedTable(RevisedTable):
     """A table in which each revision replaces all rows of some keys. Keys are never null.
 
-    The cost of a revision is that of the rows it writes; the rows of other keys are not touched.
+    A revision costs only the rows it writes. It notes their keys in `keys/`, and reads leave out
+    the rows that a later revision has replaced.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]) -> None:
         super().__init__(spark, folder, schema)
         self.key = list(key)
 
-    def replace(self, rows: DataFrame, also_clear: DataFrame | None = None, revision: int | None = None) -> None:
-        """Store `rows` in place of the earlier rows of their keys. Keys only in `also_clear` lose their rows."""
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, revision: int | None = None) -> None:
+        """Store `rows` in place of the earlier rows of `keys`, as the given or the next revision.
+
+        `keys` must include those of `rows`, which are the default. A key without new rows is deleted.
+        A revision that is already finished stays as it is.
+        """
         if attempt := self._begin(revision):
-            self._write(rows.select(*self.schema.names), "rows", attempt)
+            self._write(rows.selectExpr(*self.schema.names), "rows", attempt)
             if self.revisions():
-                keys = self._scan("rows", self.schema, [attempt]).select(*self.key)
-                if also_clear is not None:
-                    keys = keys.union(also_clear.select(*self.key))
-                self._write(keys.distinct(), "keys", attempt)
-            self._finish(attempt)
+                replaced = self._scan("rows", self.schema, [attempt]) if keys is None else keys
+                self._write(replaced.select(*self.key).distinct(), "keys", attempt)
+            self._mark("finished", attempt)
 
     def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
-        """The rows that no later revision has replaced."""
         attempts = self._attempts(before)
         rows = self._scan("rows", self.schema, attempts, runs)
         if len(attempts) > 1:
             replaced = self._scan("keys", schemas.subset(self.schema, *self.key), attempts[1:], runs)
             latest = replaced.groupBy(*self.key).agg(F.max("_revision").alias("_latest"))
             rows = spread_join(rows, latest, self.key).where("_latest IS NULL OR _revision >= _latest")
-        return rows.select(*self.schema.names)
+        return rows.to(self.schema)

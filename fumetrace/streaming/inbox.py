@@ -12,7 +12,7 @@ from fumetrace import schemas
 from fumetrace.jobs.files import EXTRAS, report_of_records
 from fumetrace.operators.limits import check_configuration
 from fumetrace.sources import inbox
-from fumetrace.sources.revisions import KeyedTable
+from fumetrace.sources.revisions import KeyedTable, RevisedTable
 from fumetrace.sources.run_tables import RunRanges
 from fumetrace.streaming.base import LiveJob
 
@@ -41,6 +41,9 @@ class InboxReports(LiveJob):
         schema = schemas.table(schemas.report_under(self.rules), **dict.fromkeys(EXTRAS.values(), schemas.EXTRA_CELLS))
         return KeyedTable(self.spark, f"{self.folder}/report", schema, ["run_id"])
 
+    def stored_tables(self) -> list[RevisedTable]:
+        return [self.held, self.quarantine, self.report]
+
     def prepare(self, files: DataFrame) -> DataFrame:
         check_configuration(self.archive["element_settings"], self.archive["compound_conversions"])
         wanted_content = F.when(F.col("kind").isin(*inbox.HEADERS), F.col("content"))

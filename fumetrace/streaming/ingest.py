@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fumetrace.operators.cleaning import parse_readings, whitespace_to_null
 from fumetrace.schemas import CLEAN_READINGS
+from fumetrace.sources.revisions import RevisedTable
 from fumetrace.sources.run_tables import RunRanges
 from fumetrace.streaming.base import Ledger, LiveJob
 
@@ -21,6 +22,9 @@ class ReadingIngest(LiveJob):
         """The stored clean readings."""
         return Ledger(self.spark, f"{self.folder}/lines", CLEAN_READINGS)
 
+    def stored_tables(self) -> list[RevisedTable]:
+        return [self.ledger]
+
     def prepare(self, readings: DataFrame) -> DataFrame:
         return whitespace_to_null(parse_readings(readings, self.rules), ["sample_id"])
 

@@ -18,7 +18,7 @@ from fumetrace.operators.cleaning import parse_readings
 from fumetrace.operators.instruments import on_known_instruments
 from fumetrace.operators.roles import high_standards, is_sample
 from fumetrace.schemas import BOOLEAN, DATE, LONG, TIME
-from fumetrace.sources.revisions import KeyedTable
+from fumetrace.sources.revisions import KeyedTable, RevisedTable
 from fumetrace.sources.run_tables import RunRanges
 from fumetrace.streaming.base import Ledger, LiveJob
 
@@ -41,6 +41,9 @@ class StandardFailureRates(LiveJob):
         counts = schemas.table(instrument_id=LONG, period_start=DATE, n_standards=LONG, n_failed=LONG)
         return KeyedTable(self.spark, f"{self.folder}/current", counts, ["instrument_id", "period_start"])
 
+    def stored_tables(self) -> list[RevisedTable]:
+        return [self.ledger, self.table]
+
     def prepare(self, readings: DataFrame) -> DataFrame:
         high = parse_readings(high_standards(readings, self.rules), self.rules).where(F.col("analyte").isNotNull())
         return score_high_standards(high, self.rules).select(*self.ledger.schema.names)
@@ -81,6 +84,9 @@ class InstrumentSessions(LiveJob):
         sessions = schemas.table(instrument_id=LONG, session_start=TIME, session_end=TIME, **counts)
         return KeyedTable(self.spark, f"{self.folder}/current", sessions, ["instrument_id", "session_start"])
 
+    def stored_tables(self) -> list[RevisedTable]:
+        return [self.ledger, self.table]
+
     def prepare(self, readings: DataFrame) -> DataFrame:
         opening = or_false(F.col("sample_id") == self.rules.opening_check)
         return readings.select(*_TIMED_LINES.names, is_sample().alias("is_sample"), opening.alias("is_opening_check"))

@@ -12,7 +12,7 @@ from fumetrace.distributed.joins import null_safe_join, spread_join
 from fumetrace.functions.cells import unless_token
 from fumetrace.operators.roles import field_samples
 from fumetrace.schemas import BOOLEAN, LONG, TEXT, TIME
-from fumetrace.sources.revisions import KeyedTable
+from fumetrace.sources.revisions import KeyedTable, RevisedTable
 from fumetrace.sources.run_tables import RunRanges
 from fumetrace.streaming.base import Ledger, LiveJob
 
@@ -42,6 +42,9 @@ class PendingSamples(LiveJob):
         """The stored status per register line."""
         return KeyedTable(self.spark, f"{self.folder}/current", STATUS, ["run_id", "line_no"])
 
+    def stored_tables(self) -> list[RevisedTable]:
+        return [self.registered, self.measured, self.table]
+
     def prepare(self, readings: DataFrame, logins: DataFrame) -> DataFrame:
         measured = field_samples(readings).withColumnRenamed("sample_id", "sample_number").select(*_MEASURED.names)
         registered = logins.withColumn("sample_number", unless_token(F.col("sample_number")))
