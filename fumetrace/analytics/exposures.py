@@ -2,40 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import filter_computed, first_per_group, last_per_group
 from fumetrace.distributed.pair_moments import feature_vectors, pair_moments
-from fumetrace.functions.times import year_month
-from fumetrace.operators.blanks import is_field_blank
-from fumetrace.operators.exposure import is_above_limit, is_detected
+from fumetrace.functions.formulas import derive, summarize, summarize_with_subtotals, text
+from fumetrace.functions.times import month_start, year_month
+from fumetrace.operators.blanks import IS_EXPOSED
+from fumetrace.operators.exposure import IS_ABOVE_LIMIT
 from fumetrace.rules import AIR_UNITS
 
 SHIFT_MINUTES = 480
-TOTAL_LABEL = "ALL"
-PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+PERCENTILES = (50, 90, 95, 99)
 
-_SAMPLE_ELEMENT = ("sample_number", "analyte")
-
-
-def positive_results(exposed: DataFrame) -> DataFrame:
-    """The results that have a logarithm. Non-detects count at their reported value."""
-    return exposed.where(F.col("result") > 0)
-
-
-def _detected_in_air(exposed: DataFrame) -> DataFrame:
-    return exposed.where((F.col("units") == AIR_UNITS) & is_detected())
-
-
-def _sampled_minutes() -> Column:
-    return F.when(F.col("sampling_time") > 0, F.col("sampling_time"))
+_SAMPLE_ELEMENT = ["sample_number", "analyte"]
+_DETECTED_IN_AIR = f"units = {text(AIR_UNITS)} AND NOT not_detected"
+_SAMPLED_MINUTES = "if(sampling_time > 0, sampling_time, NULL)"
 
 
 def _dated_results(exposed: DataFrame) -> DataFrame:
-    return exposed.where(F.col("result").isNotNull()).select(
-        *_SAMPLE_ELEMENT, "run_id", "line_no", "measured_at", "result", "units", "not_detected"
-    )
+    columns = ["run_id", "line_no", "measured_at", "result", "units", "not_detected"]
+    return exposed.where("result IS NOT NULL").selectExpr(*_SAMPLE_ELEMENT, *columns)
 
 
 def current_results(exposed: DataFrame) -> DataFrame:
@@ -44,144 +31,123 @@ def current_results(exposed: DataFrame) -> DataFrame:
     Where a sample stands on several lines of a run's register, the first line with a result counts.
     """
     per_run = first_per_group(_dated_results(exposed), [*_SAMPLE_ELEMENT, "run_id"], ["line_no"])
-    latest_first = Window.partitionBy(*_SAMPLE_ELEMENT).orderBy(F.desc("measured_at"), F.desc("run_id"))
-    # A rank limit is applied before the shuffle, so each map task sends at most two rows of a sample.
-    last_two = per_run.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") <= 2)
-    previous = {f"previous_{name}": F.lead(name).over(latest_first) for name in ("run_id", "result", "units")}
-    run_counts = per_run.groupBy(*_SAMPLE_ELEMENT).agg(F.count("result").alias("n_runs"))
+    latest_first = "OVER (PARTITION BY sample_number, analyte ORDER BY measured_at DESC, run_id DESC)"
+    # Spark applies a limit on the rank before the shuffle, so each map task sends at most two rows of a sample.
+    last_two = derive(per_run, age=f"row_number() {latest_first}").where("age <= 2")
+    previous = {f"previous_{name}": f"lead({name}) {latest_first}" for name in ("run_id", "result", "units")}
     return (
-        last_two.withColumns(previous)
-        .where(F.col("age") == 1)
-        .join(run_counts, list(_SAMPLE_ELEMENT), "left")
-        .select(*_SAMPLE_ELEMENT, "n_runs", "run_id", "result", "units", "not_detected", *previous)
+        derive(last_two, **previous)
+        .where("age = 1")
+        .join(summarize(per_run, _SAMPLE_ELEMENT, n_runs="count(result)"), _SAMPLE_ELEMENT, "left")
+        .selectExpr(*_SAMPLE_ELEMENT, "n_runs", "run_id", "result", "units", "not_detected", *previous)
     )
 
 
 def highest_results(exposed: DataFrame, places: int = 20) -> DataFrame:
     """The highest detected `current_results` per element and units. Each map task sends only its own best ones."""
-    first_line_last = F.bitwise_not("line_no")
-    current = last_per_group(_dated_results(exposed), _SAMPLE_ELEMENT, ["measured_at", "run_id", first_line_last])
-    ranking = Window.partitionBy("analyte", "units").orderBy(F.desc("result"), "sample_number")
+    current = last_per_group(_dated_results(exposed), _SAMPLE_ELEMENT, ["measured_at", "run_id", "~line_no"])
+    place = "row_number() OVER (PARTITION BY analyte, units ORDER BY result DESC, sample_number)"
     return (
-        positive_results(current.where(is_detected()))
-        .select("analyte", "units", F.row_number().over(ranking).alias("place"), "sample_number", "run_id", "result")
-        .where(F.col("place") <= places)
+        current.where("NOT not_detected AND result > 0")
+        .selectExpr("analyte", "units", f"{place} AS place", "sample_number", "run_id", "result")
+        .where(f"place <= {places}")
     )
 
 
 def judge_exceedances(report: DataFrame) -> DataFrame:
     """The exposed rows that exceed their limit, may do so within their uncertainty, or cannot show compliance."""
-    ratio, uncertainty = F.col("tlv_ratio"), F.coalesce("qc_uncertainty", F.lit(0.0))
-    lower, upper = ratio * (1 - uncertainty), ratio * (1 + uncertainty)
-    verdict = (
-        F.when(F.col("not_detected"), F.when(ratio > 1, "loq_above_limit"))
-        .when(lower > 1, "above")
-        .when(upper > 1, "possibly_above")
+    judged = derive(
+        report.where(IS_EXPOSED),
+        lower_ratio="tlv_ratio * (1 - coalesce(qc_uncertainty, 0))",
+        upper_ratio="tlv_ratio * (1 + coalesce(qc_uncertainty, 0))",
+        verdict="""CASE
+            WHEN not_detected THEN if(tlv_ratio > 1, 'loq_above_limit', NULL)
+            WHEN lower_ratio > 1 THEN 'above'
+            WHEN upper_ratio > 1 THEN 'possibly_above' END""",
     )
-    judged = report.where(~is_field_blank()).withColumns({"lower_ratio": lower, "upper_ratio": upper, "verdict": verdict})
-    return filter_computed(judged, F.col("verdict").isNotNull(), "verdict")
+    return filter_computed(judged, "verdict IS NOT NULL", "verdict")
 
 
 def summarize_orders(exposed: DataFrame) -> DataFrame:
-    """Counts and arithmetic, geometric and time-weighted means per order, element and units."""
-    logarithm, minutes = F.ln("result"), _sampled_minutes()
-    return (
-        positive_results(exposed)
-        .groupBy("run_id", "order_id", "analyte", "units")
-        .agg(
-            F.count("*").alias("n_results"),
-            F.count_if(is_detected()).alias("n_detected"),
-            F.count_if(is_above_limit()).alias("n_above"),
-            F.max("result").alias("max_result"),
-            F.avg("result").alias("mean_result"),
-            F.exp(F.avg(logarithm)).alias("geometric_mean"),
-            F.exp(F.stddev_samp(logarithm)).alias("geometric_sd"),
-            F.try_divide(F.sum(F.col("result") * minutes), F.sum(minutes)).alias("time_weighted_mean"),
-        )
+    """Counts and means of the positive results per order, element and units. Non-detects count as reported."""
+    return summarize(
+        exposed.where("result > 0"),
+        ["run_id", "order_id", "analyte", "units"],
+        n_results="count(*)",
+        n_detected="count_if(NOT not_detected)",
+        n_above=f"count_if({IS_ABOVE_LIMIT})",
+        max_result="max(result)",
+        mean_result="avg(result)",
+        geometric_mean="exp(avg(ln(result)))",
+        geometric_sd="exp(stddev_samp(ln(result)))",
+        time_weighted_mean=f"try_divide(sum(result * {_SAMPLED_MINUTES}), sum({_SAMPLED_MINUTES}))",
     )
 
 
 def add_up_mixtures(exposed: DataFrame) -> DataFrame:
     """Per air sample, the sum of its detected elements' fractions of their limits, and the largest of them."""
-    shares = (
-        _detected_in_air(exposed)
-        .where(F.col("element_tlv_ratio") > 0)
-        .select(
-            "run_id",
-            "line_no",
-            "sample_number",
-            "sampling_time",
-            F.col("analyte").alias("leading_analyte"),
-            F.col("element_tlv_ratio").alias("leading_ratio"),
-        )
-    )
-    share, index = F.col("leading_ratio"), F.col("mixture_index")
-    return first_per_group(
-        shares, ["run_id", "line_no"], [-share, "leading_analyte"], n_elements=F.count("*"), mixture_index=F.sum(share)
-    ).select(
-        "run_id",
-        "line_no",
-        "sample_number",
-        "n_elements",
-        index,
-        "leading_analyte",
-        share,
-        (index * _sampled_minutes() / SHIFT_MINUTES).alias("shift_index"),
-        ((index > 1) & (share <= 1)).alias("mixture_only"),
+    sample = ["run_id", "line_no", "sample_number"]
+    return summarize(
+        exposed.where(f"{_DETECTED_IN_AIR} AND element_tlv_ratio > 0"),
+        [*sample, "sampling_time"],
+        n_elements="count(*)",
+        mixture_index="sum(element_tlv_ratio)",
+        leading_analyte="min(struct(-element_tlv_ratio, analyte)).analyte",
+        leading_ratio="max(element_tlv_ratio)",
+    ).selectExpr(
+        "* EXCEPT (sampling_time)",
+        f"mixture_index * {_SAMPLED_MINUTES} / {SHIFT_MINUTES} AS shift_index",
+        "mixture_index > 1 AND leading_ratio <= 1 AS mixture_only",
     )
 
 
 def roll_up_exceedances(exposed: DataFrame) -> DataFrame:
     """Exact counts by month, units and element, with every subtotal. Rows are combined per order before the cube."""
-    dimensions = ["year_month", "units", "analyte"]
-    return (
-        exposed.where(F.col("element_tlv_ratio").isNotNull())
-        .groupBy(year_month(F.col("measured_at")).alias("year_month"), "units", "analyte", "order_id")
-        .agg(
-            F.count("*").alias("results"),
-            F.count_if(is_detected()).alias("detected"),
-            F.count_if(is_above_limit()).alias("above"),
-        )
-        .cube(*dimensions)
-        .agg(
-            F.sum("results").alias("n_results"),
-            F.count_distinct("order_id").alias("n_orders"),
-            F.sum("detected").alias("n_detected"),
-            F.sum("above").alias("n_above"),
-            (F.sum("above") / F.sum("results")).alias("above_share"),
-        )
-        .fillna(TOTAL_LABEL, subset=dimensions)
+    per_order = summarize(
+        derive(exposed.where("element_tlv_ratio IS NOT NULL"), month=month_start("measured_at")),
+        ["month", "units", "analyte", "order_id"],
+        results="count(*)",
+        detected="count_if(NOT not_detected)",
+        above=f"count_if({IS_ABOVE_LIMIT})",
+    )
+    return summarize_with_subtotals(
+        derive(per_order, year_month=year_month("month")),
+        ["year_month", "units", "analyte"],
+        n_results="sum(results)",
+        n_orders="count(DISTINCT order_id)",
+        n_detected="sum(detected)",
+        n_above="sum(above)",
+        above_share="sum(above) / sum(results)",
     )
 
 
-def estimate_percentiles(exposed: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Percentiles per element and units from mergeable sketches, off by at most 1 / `accuracy` in rank."""
-    return (
-        positive_results(exposed)
-        .groupBy("analyte", "units")
-        .agg(
-            F.count("*").alias("n_results"),
-            F.max("result").alias("max_result"),
-            F.percentile_approx("result", list(PERCENTILES.values()), accuracy).alias("found"),
-        )
-        .withColumns({name: F.col("found")[place] for place, name in enumerate(PERCENTILES)})
-        .drop("found")
+def estimate_percentiles(exposed: DataFrame, accuracy: int = 2000) -> DataFrame:
+    """Percentiles of positive results per element and units from sketches, off by at most 1 / `accuracy` in rank."""
+    fractions = ", ".join(str(percent / 100) for percent in PERCENTILES)
+    sketched = summarize(
+        exposed.where("result > 0"),
+        ["analyte", "units"],
+        n_results="count(*)",
+        max_result="max(result)",
+        found=f"percentile_approx(result, array({fractions}), {accuracy})",
     )
+    named = {f"p{percent}": f"found[{place}]" for place, percent in enumerate(PERCENTILES)}
+    return derive(sketched, **named).drop("found")
 
 
 def correlate_elements(exposed: DataFrame, min_samples: int = 10) -> DataFrame:
     """How the logarithms of two elements go together over the air samples in which both were detected."""
-    entries = positive_results(_detected_in_air(exposed)).select(
-        "run_id", "line_no", F.col("analyte").alias("feature"), F.ln("result").alias("value")
-    )
+    sample = ["run_id", "line_no"]
+    detected = exposed.where(f"{_DETECTED_IN_AIR} AND result > 0")
+    vectors = feature_vectors(detected.selectExpr(*sample, "analyte AS feature", "ln(result) AS value"), sample)
     return (
-        pair_moments(feature_vectors(entries, ["run_id", "line_no"]))
-        .where(F.col("n") >= min_samples)
-        .select(
-            F.col("first").alias("analyte_a"),
-            F.col("second").alias("analyte_b"),
-            F.col("n").alias("n_samples"),
-            F.col("correlation").alias("log_correlation"),
-            F.exp(F.col("mean_x") - F.col("mean_y")).alias("typical_ratio"),
+        pair_moments(vectors)
+        .where(f"n >= {min_samples}")
+        .selectExpr(
+            "first AS analyte_a",
+            "second AS analyte_b",
+            "n AS n_samples",
+            "correlation AS log_correlation",
+            "exp(mean_x - mean_y) AS typical_ratio",
         )
     )

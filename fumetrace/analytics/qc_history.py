@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import spread_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.distributed.series import Running, exact_median, scan_series
+from fumetrace.functions.formulas import derive, number, summarize
+from fumetrace.functions.times import month_start
 from fumetrace.rules import USUAL, Rules
 
 SERIES_KEY = ("instrument_id", "matrix", "analyte")
 CONTROL_SIGMAS = 3
 
-_SPIKES_PER_STRETCH = 4096
+_PER_SERIES = f"PARTITION BY {', '.join(SERIES_KEY)}"
 
 
 def recent_bias_uncertainty(spikes: DataFrame, rules: Rules = USUAL, days: int = 90) -> DataFrame:
@@ -21,104 +22,82 @@ def recent_bias_uncertainty(spikes: DataFrame, rules: Rules = USUAL, days: int =
 
     Spikes are reduced to daily sums first, so a series is only as long as the calendar.
     """
-    bias = F.col("qc_factor") - 1
-    daily = spikes.groupBy(*SERIES_KEY, F.col("measured_at").cast("date").alias("qc_date")).agg(
-        F.count(bias).alias("n"),
-        F.sum(bias).alias("total"),
-        F.sum(bias * bias).alias("squares"),
-        F.min(bias).alias("lowest"),
-        F.max(bias).alias("highest"),
+    daily = summarize(
+        derive(spikes, qc_date="date(measured_at)", bias="qc_factor - 1"),
+        [*SERIES_KEY, "qc_date"],
+        n="count(bias)",
+        total="sum(bias)",
+        squares="sum(bias * bias)",
+        lowest="min(bias)",
+        highest="max(bias)",
     )
-    history = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("qc_date")).rangeBetween(-days, -1)
-    pooled = daily.select(
-        *SERIES_KEY,
-        "qc_date",
-        *(F.sum(name).over(history).alias(name) for name in ("n", "total", "squares")),
-        (F.min("lowest").over(history) < F.max("highest").over(history)).alias("varies"),
+    history = f"OVER ({_PER_SERIES} ORDER BY unix_date(qc_date) RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+    pooled = derive(
+        daily,
+        **{name: f"sum({name}) {history}" for name in ("n", "total", "squares")},
+        varies=f"min(lowest) {history} < max(highest) {history}",
     )
-    mean_bias = F.try_divide("total", "n")
-    scatter = F.greatest(F.when(F.col("varies"), F.col("squares") - F.col("total") * mean_bias), F.lit(0.0))
-    deviation = F.sqrt(F.try_divide(scatter, F.col("n") - 1))
-    return pooled.select(
+    deviation = "sqrt(try_divide(if(varies, greatest(squares - total * qc_bias, 0), 0), n - 1))"
+    return pooled.selectExpr(
         *SERIES_KEY,
         "qc_date",
-        F.coalesce("n", F.lit(0)).alias("n_history"),
-        (mean_bias + 1).alias("mean_recovery"),
-        mean_bias.alias("qc_bias"),
-        F.try_divide(rules.coverage_factor * deviation, mean_bias + 1).alias("qc_uncertainty"),
+        "coalesce(n, 0) AS n_history",
+        "try_divide(total, n) + 1 AS mean_recovery",
+        "try_divide(total, n) AS qc_bias",
+        f"try_divide({number(rules.coverage_factor)} * {deviation}, mean_recovery) AS qc_uncertainty",
     )
 
 
-def _baselines(passed: DataFrame, size: int) -> DataFrame:
+def _baselines(passed: DataFrame, size: int, stretch: int) -> DataFrame:
     """For the passed spike numbered `n_passed` in its series, statistics of the last `size` up to it.
 
     A long series is worked through in stretches, each of which gets a copy of the spikes just before it.
     """
-    length = max(_SPIKES_PER_STRETCH, size)
-    number = F.col("n_passed")
-    own_stretch = F.floor(number / length)
-    recent = Window.partitionBy(*SERIES_KEY, "stretch").orderBy(number).rowsBetween(1 - size, 0)
-    # The mean of equal values can be off in the last bit, which would put them outside their own limits.
-    center = F.greatest(F.min("recovery").over(recent), F.least(*(f("recovery").over(recent) for f in (F.avg, F.max))))
-    return (
-        passed.withColumn("stretch", F.explode(F.sequence(own_stretch, F.floor((number + size - 1) / length))))
-        .withColumns(
-            {
-                "n_baseline": F.count("*").over(recent),
-                "center": center,
-                "deviation": F.stddev_samp("recovery").over(recent),
-            }
-        )
-        .where(F.col("stretch") == own_stretch)
-        .select(*SERIES_KEY, number, "n_baseline", "center", "deviation", F.col("n_failed").alias("failed_earlier"))
-    )
-
-
-def control_chart(spikes: DataFrame, baseline: int = 20, min_baseline: int = 5) -> DataFrame:
-    """Each spike against limits drawn from its instrument's last passed spikes, and its streak of failures."""
-    points = spikes.where(F.col("recovery").isNotNull()).select(
-        *SERIES_KEY, "measured_at", "run_id", "row_seq", "recovery", "passed"
-    )
-    passed = F.col("passed")
-    counted = scan_series(
-        points,
-        SERIES_KEY,
-        ["measured_at", "run_id", "row_seq"],
-        n_passed=Running("sum", passed.cast("long")),
-        n_failed=Running("sum", (~passed).cast("long")),
-    ).fillna(0, subset=["n_passed", "n_failed"])
-    baselines = _baselines(counted.where(passed).withColumn("n_passed", F.col("n_passed") + 1), baseline)
-
-    center = F.when(F.col("n_baseline") >= min_baseline, F.col("center"))
-    margin = CONTROL_SIGMAS * F.col("deviation")
-    streak = F.when(passed, 0).otherwise(F.col("n_failed") + 1 - F.coalesce("failed_earlier", F.lit(0)))
-    return spread_join(counted, baselines, [*SERIES_KEY, "n_passed"]).select(
+    own_stretch = f"n_passed DIV {stretch}"
+    copied = derive(passed, stretch=f"explode(sequence({own_stretch}, (n_passed + {size - 1}) DIV {stretch}))")
+    recent = f"OVER ({_PER_SERIES}, stretch ORDER BY n_passed ROWS {size - 1} PRECEDING)"
+    statistics = {
+        "n_baseline": f"count(*) {recent}",
+        # The mean of equal values can be off in the last bit, which would put them outside their own limits.
+        "center": f"greatest(min(recovery) {recent}, least(avg(recovery) {recent}, max(recovery) {recent}))",
+        "deviation": f"stddev_samp(recovery) {recent}",
+    }
+    own = derive(copied, **statistics).where(f"stretch = {own_stretch}")
+    return own.selectExpr(*SERIES_KEY, "n_passed", *statistics, "n_failed AS failed_earlier")
+
+
+def control_chart(spikes: DataFrame, baseline: int = 20, min_baseline: int = 5, stretch: int = 4096) -> DataFrame:
+    """Each spike against limits drawn from its instrument's last passed spikes, and its streak of failures.
+
+    Counting the passes and failures before each spike turns "the last passed spikes" into an equi-join.
+    """
+    order = ["measured_at", "run_id", "row_seq"]
+    points = spikes.where("recovery IS NOT NULL").selectExpr(*SERIES_KEY, *order, "recovery", "passed")
+    counts = {"n_passed": Running("sum", "int(passed)"), "n_failed": Running("sum", "int(NOT passed)")}
+    counted = materialize(scan_series(points, SERIES_KEY, order, **counts).fillna(0, subset=list(counts)))
+    baselines = _baselines(derive(counted.where("passed"), n_passed="n_passed + 1"), baseline, stretch)
+    return spread_join(counted, baselines, [*SERIES_KEY, "n_passed"]).selectExpr(
         "run_id",
         "row_seq",
         *SERIES_KEY,
         "recovery",
-        center.alias("center_line"),
-        (center - margin).alias("lower_limit"),
-        (center + margin).alias("upper_limit"),
-        (~F.col("recovery").between(center - margin, center + margin)).alias("out_of_control"),
-        streak.alias("failure_streak"),
+        f"if(n_baseline >= {min_baseline}, center, NULL) AS center_line",
+        f"center_line - {CONTROL_SIGMAS} * deviation AS lower_limit",
+        f"center_line + {CONTROL_SIGMAS} * deviation AS upper_limit",
+        "recovery < lower_limit OR recovery > upper_limit AS out_of_control",
+        "if(passed, 0, n_failed + 1 - coalesce(failed_earlier, 0)) AS failure_streak",
     )
 
 
 def monthly_blank_contamination(field_blanks: DataFrame) -> DataFrame:
     """Per medium, element and month, the field blanks' failure rate and exact median mass."""
     month = ["matrix", "analyte", "month_start"]
-    blanks = materialize(
-        field_blanks.where(F.col("matrix").isNotNull())
-        .withColumn("month_start", F.trunc(F.col("measured_at").cast("date"), "month"))
-        .select(*month, "total_ug", "screen_failed")
-    )
-    months_in_order = Window.partitionBy("matrix", "analyte").orderBy("month_start")
-    follows_directly = F.lag("month_start").over(months_in_order) == F.add_months("month_start", -1)
-    return (
-        blanks.groupBy(*month)
-        .agg(F.count("*").alias("n_blanks"), F.count_if("screen_failed").alias("n_failed"))
-        .withColumn("failure_rate", F.col("n_failed") / F.col("n_blanks"))
-        .join(exact_median(blanks, month, F.col("total_ug")).withColumnRenamed("median", "median_ug"), month)
-        .withColumn("previous_failure_rate", F.when(follows_directly, F.lag("failure_rate").over(months_in_order)))
+    blanks = derive(field_blanks.where("matrix IS NOT NULL"), month_start=month_start("measured_at"))
+    masses = materialize(summarize(blanks, [*month, "total_ug"], n="count(*)", failed="count_if(screen_failed)"))
+    rates = summarize(masses, month, n_blanks="sum(n)", n_failed="sum(failed)", failure_rate="sum(failed) / sum(n)")
+    medians = exact_median(masses.drop("failed"), month, "total_ug", "n").withColumnRenamed("median", "median_ug")
+    in_order = "OVER (PARTITION BY matrix, analyte ORDER BY month_start)"
+    follows_directly = f"lag(month_start) {in_order} = add_months(month_start, -1)"
+    return derive(
+        rates.join(medians, month), previous_failure_rate=f"if({follows_directly}, lag(failure_rate) {in_order}, NULL)"
     )

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fumetrace.analytics.exposures import TOTAL_LABEL
 from fumetrace.distributed.joins import filter_computed
-from fumetrace.functions.times import year_month
+from fumetrace.functions.formulas import derive, summarize, summarize_with_subtotals
+from fumetrace.functions.times import month_start, year_month
 from fumetrace.operators.roles import field_samples
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -20,13 +19,28 @@ def count_distinct_samples(lines: DataFrame) -> DataFrame:
     The lines are read once and never shuffled: copies do not change a sketch, and subtotals are
     unions of the finest sketches.
     """
-    counted = {"n_samples": "sample_id", "n_runs": "run_id"}
-    return (
-        filter_computed(field_samples(lines), F.col("analyte").isNotNull(), "analyte")
-        .groupBy(F.trunc(F.col("measured_at").cast("date"), "month").alias("month"), "analyte")
-        .agg(*(F.hll_sketch_agg(source, SKETCH_BITS).alias(name) for name, source in counted.items()))
-        .withColumn("year_month", year_month(F.col("month")))
-        .cube("year_month", "analyte")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
-        .fillna(TOTAL_LABEL, subset=["year_month", "analyte"])
+    samples = filter_computed(field_samples(lines), "analyte IS NOT NULL", "analyte")
+    sketches = summarize(
+        derive(samples, month=month_start("measured_at")),
+        ["month", "analyte"],
+        samples=f"hll_sketch_agg(sample_id, {SKETCH_BITS})",
+        runs=f"hll_sketch_agg(run_id, {SKETCH_BITS})",
+    )
+    return summarize_with_subtotals(
+        derive(sketches, year_month=year_month("month")),
+        ["year_month", "analyte"],
+        n_samples="hll_sketch_estimate(hll_union_agg(samples))",
+        n_runs="hll_sketch_estimate(hll_union_agg(runs))",
+    )
+
+
+def daily_intake(clean_readings: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per load date and role: the lines taken in, their runs, and how many lack a mass or came late."""
+    return summarize(
+        derive(clean_readings, load_date="date(loaded_at)"),
+        ["load_date", "role"],
+        n_readings="count(*)",
+        n_runs="count(DISTINCT run_id)",
+        n_without_mass="count_if(total_ug IS NULL)",
+        n_late=f"count_if(loaded_at > measured_at + INTERVAL {late_after_hours} HOURS)",
     )

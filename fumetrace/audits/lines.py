@@ -2,105 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import filter_computed, null_safe_join, spread_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.cells import is_filled
+from fumetrace.functions.formulas import derive, summarize
 from fumetrace.operators.calibration import attach_ceiling
 from fumetrace.operators.cleaning import distinct_lines, parse_readings
 from fumetrace.operators.roles import field_samples
-from fumetrace.operators.selection import MEASUREMENT_KEY, is_complete, is_over_range
+from fumetrace.operators.selection import IS_OVER_RANGE, is_complete
 from fumetrace.rules import USUAL, Rules
 
 _KIND_OF_LINE = ("run_id", "role", "analyte", "qc_matrix")
 
 
+def _names_of(**conditions: str) -> str:
+    """The names of the conditions that hold, separated by spaces."""
+    return "concat_ws(' ', " + ", ".join(f"if({holds}, '{name}', NULL)" for name, holds in conditions.items()) + ")"
+
+
 def _run_context(lines: DataFrame, logins: DataFrame, settings: DataFrame) -> DataFrame:
     """Per kind of line, what its run or the settings lack for it. Kinds that lack nothing are left out."""
-    kinds = materialize(
-        lines.groupBy(*_KIND_OF_LINE).agg(F.min("row_seq").alias("first_seq"), F.max("row_seq").alias("last_seq"))
-    )
-    role, named = F.col("role"), F.col("analyte").isNotNull()
+    kinds = materialize(summarize(lines, _KIND_OF_LINE, first_seq="min(row_seq)", last_seq="max(row_seq)"))
     lookups = {
-        "has_register": logins.select("run_id").distinct(),
-        "has_settings": settings.select(F.col("element").alias("analyte")).distinct(),
-        "has_high": kinds.where(role == "high").select("run_id", "analyte"),
-        "has_qc_blank": kinds.where(role == "qc_blank").select("run_id", "analyte", "qc_matrix"),
+        "register": logins.select("run_id").distinct(),
+        "settings": settings.selectExpr("element AS analyte").distinct(),
+        "high": kinds.where("role = 'high'").select("run_id", "analyte"),
+        "qc_blank": kinds.where("role = 'qc_blank'").select("run_id", "analyte", "qc_matrix"),
     }
-    context = kinds
+    context = derive(kinds, named="analyte IS NOT NULL")
     for name, present in lookups.items():
-        context = spread_join(context, present.withColumn(name, F.lit(True)), present.columns)
+        context = spread_join(context, derive(present, **{name: "true"}), present.columns)
     lacks = _names_of(
-        no_register=(role == "sample") & F.isnull("has_register"),
-        unknown_element=named & role.isin("sample", "low") & F.isnull("has_settings"),
-        no_high_standard=named & (role == "sample") & F.isnull("has_high"),
-        no_qc_blank=named & (role == "spike") & F.isnull("has_qc_blank"),
+        no_register="role = 'sample' AND register IS NULL",
+        unknown_element="named AND role IN ('sample', 'low') AND settings IS NULL",
+        no_high_standard="named AND role = 'sample' AND high IS NULL",
+        no_qc_blank="named AND role = 'spike' AND qc_blank IS NULL",
     )
-    repeats = named & (role == "qc_blank") & (F.col("last_seq") > F.col("first_seq"))
-    return context.select(
-        *_KIND_OF_LINE, lacks.alias("lacks"), F.when(repeats, F.col("first_seq")).alias("first_blank_seq")
-    ).where((F.size("lacks") > 0) | F.col("first_blank_seq").isNotNull())
-
-
-def _names_of(**conditions: Column) -> Column:
-    """An array of the names of the conditions that hold."""
-    return F.concat(*(F.when(holds, F.array(F.lit(name))).otherwise(F.array()) for name, holds in conditions.items()))
+    first_of_several = "if(named AND role = 'qc_blank' AND last_seq > first_seq, first_seq, NULL)"
+    notable = context.selectExpr(*_KIND_OF_LINE, f"{lacks} AS lacks", f"{first_of_several} AS first_blank_seq")
+    return materialize(notable.where("lacks != '' OR first_blank_seq IS NOT NULL"))
 
 
 def faulty_lines(readings: DataFrame, logins: DataFrame, settings: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Each raw export line that has a problem, once, with the array `problems`."""
-    lines = parse_readings(readings.withColumn("raw", F.struct(*readings.columns)), rules)
-    context = _run_context(lines, logins, settings)
-    unreadable_conc = F.isnull("conc") & is_filled(F.col("raw.conc_calib"))
+    lines = parse_readings(derive(readings, raw="struct(*)"), rules)
     own_problems = _names_of(
-        bad_number=unreadable_conc | F.isnull("dilution") | F.isnull("prep_volume"),
-        no_analyte=F.isnull("analyte"),
-        no_nominal=F.col("role").isin("high", "spike") & F.isnull("nominal"),
-        repeated_qc_blank=F.col("row_seq") > F.col("first_blank_seq"),
-    )
-    judged = null_safe_join(lines, context, _KIND_OF_LINE).select(
-        "raw", F.concat(own_problems, F.coalesce("lacks", F.array())).alias("problems")
+        bad_number=f"(conc IS NULL AND {is_filled('raw.conc_calib')}) OR dilution IS NULL OR prep_volume IS NULL",
+        no_analyte="analyte IS NULL",
+        no_nominal="role IN ('high', 'spike') AND nominal IS NULL",
+        repeated_qc_blank="row_seq > first_blank_seq",
     )
-    return filter_computed(judged, F.size("problems") > 0, "problems").select("raw.*", "problems").distinct()
+    in_context = null_safe_join(lines, _run_context(lines, logins, settings), _KIND_OF_LINE)
+    judged = in_context.selectExpr("raw", f"trim(concat_ws(' ', {own_problems}, lacks)) AS found")
+    faulty = filter_computed(judged, "found != ''", "found")
+    return faulty.selectExpr("raw.*", "split(found, ' ') AS problems").distinct()
 
 
 def count_problems(faulty: DataFrame) -> DataFrame:
     """Per run and problem, how many lines have it and where it first occurs."""
-    return (
-        faulty.select("run_id", "row_seq", F.explode("problems").alias("problem"))
-        .groupBy("run_id", "problem")
-        .agg(F.count("*").alias("n_readings"), F.min("row_seq").alias("first_row_seq"))
-    )
+    problems = faulty.selectExpr("run_id", "row_seq", "explode(problems) AS problem")
+    return summarize(problems, ["run_id", "problem"], n_readings="count(*)", first_row_seq="min(row_seq)")
 
 
 def trace_readings(
     lines: DataFrame, ceilings: DataFrame, chosen: DataFrame, register: DataFrame, rules: Rules = USUAL
 ) -> DataFrame:
     """Each sample reading with its `disposition`, and the position of the reading chosen for its element."""
-    samples = distinct_lines(
-        field_samples(lines).withColumn("complete", is_complete(lines)), "sample_id", "analyte", "conc", "complete"
-    )
-    registered = register.select("run_id", "sample_number").distinct().withColumn("registered", F.lit(True))
-    winners = spread_join(
-        chosen.select(*MEASUREMENT_KEY, F.col("row_seq").alias("chosen_row_seq")), registered, ["run_id", "sample_number"]
-    ).withColumnRenamed("sample_number", "sample_id")
-    passed_over = ~F.col("row_seq").eqNullSafe(F.col("chosen_row_seq"))
-    disposition = (
-        F.when(~F.col("complete"), "incomplete")
-        .when(passed_over & is_over_range(), "over_range")
-        .when(passed_over, "superseded")
-        .when(F.isnull("registered"), "unregistered")
-        .otherwise("reported")
+    sample = ["run_id", "sample_id"]
+    readings = distinct_lines(field_samples(lines), "sample_id", "analyte", "conc", f"{is_complete(lines)} AS complete")
+    winners = chosen.selectExpr("run_id", "sample_number AS sample_id", "analyte", "row_seq AS chosen_row_seq")
+    registered = register.selectExpr("run_id", "sample_number AS sample_id", "true AS registered").distinct()
+    outcomes = spread_join(winners, registered, sample)
+    disposition = f"""CASE
+        WHEN NOT complete THEN 'incomplete'
+        WHEN row_seq IS DISTINCT FROM chosen_row_seq THEN if({IS_OVER_RANGE}, 'over_range', 'superseded')
+        WHEN registered THEN 'reported'
+        ELSE 'unregistered' END"""
+    return spread_join(attach_ceiling(readings, ceilings, rules), outcomes, [*sample, "analyte"]).selectExpr(
+        "run_id", "row_seq", "sample_id", "analyte", f"{disposition} AS disposition", "chosen_row_seq"
     )
-    traced = spread_join(attach_ceiling(samples, ceilings, rules), winners, ["run_id", "sample_id", "analyte"])
-    return traced.select("run_id", "row_seq", "sample_id", "analyte", disposition.alias("disposition"), "chosen_row_seq")
 
 
 def common_ignored_names(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """The names without a role that make up at least one in `one_in` of all such lines. Counts are exact."""
-    ignored = lines.where((F.col("role") == "other") & is_filled(F.col("sample_id")))
-    counts = distinct_lines(ignored, "sample_id").groupBy("sample_id").agg(F.count("*").alias("n_readings"))
-    total = counts.select(F.sum("n_readings")).scalar()
-    return counts.withColumn("n_ignored", total).where(F.col("n_readings") * one_in >= F.col("n_ignored"))
+    ignored = distinct_lines(lines.where(f"role = 'other' AND {is_filled('sample_id')}"), "sample_id")
+    counts = summarize(ignored, ["sample_id"], n_readings="count(*)")
+    total = counts.selectExpr("sum(n_readings)").scalar()
+    return counts.withColumn("n_ignored", total).where(f"n_readings * {one_in} >= n_ignored")

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
 from fumetrace.distributed.series import Running, scan_series
-from fumetrace.functions.cells import all_present, or_false
+from fumetrace.functions.formulas import all_present, number, summarize, text
 from fumetrace.operators.calibration import attach_ceiling
-from fumetrace.operators.cleaning import distinct_lines, whitespace_to_null
-from fumetrace.operators.roles import is_sample
+from fumetrace.operators.cleaning import LINE_KEY, distinct_lines, whitespace_to_null
+from fumetrace.operators.roles import IS_SAMPLE, has_prefix
 from fumetrace.operators.selection import MEASUREMENT_KEY
 from fumetrace.rules import USUAL, Rules
 
@@ -25,102 +24,72 @@ def _measured(lines: DataFrame, *columns: str) -> DataFrame:
 
 def bracket_readings(chosen: DataFrame, lines: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Each chosen reading with the nearest check standard before and after it on its spectral line."""
-    name = F.col("sample_id")
-    checks = _measured(lines.where((name == rules.opening_check) | name.startswith(rules.continuing_check_prefix)))
-    timeline = chosen.select(*SPECTRAL_LINE, "row_seq", "sample_number").unionByName(checks, allowMissingColumns=True)
-    is_check = F.isnull("sample_number")
-    check = F.when(is_check, F.struct("row_seq", "conc"))
-    scanned = scan_series(
-        timeline, SPECTRAL_LINE, ["row_seq"], before=Running("max", check), after=Running("min", check, "after")
-    )
-    agree = or_false(F.col("before.conc") > 0) & rules.agreement_band.holds(F.try_divide("after.conc", "before.conc"))
-    return scanned.where(~is_check).select(
-        "run_id",
-        "row_seq",
-        "sample_number",
-        "analyte",
-        F.col("before.row_seq").alias("before_row_seq"),
-        F.col("before.conc").alias("before_conc"),
-        F.col("after.row_seq").alias("after_row_seq"),
-        F.col("after.conc").alias("after_conc"),
-        agree.alias("bracketed"),
+    is_check = f"sample_id = {text(rules.opening_check)} OR {has_prefix(rules.continuing_check_prefix)}"
+    readings = chosen.selectExpr(*SPECTRAL_LINE, "row_seq", "sample_number")
+    timeline = readings.unionByName(_measured(lines.where(is_check)), allowMissingColumns=True)
+    check = "if(sample_number IS NULL, struct(row_seq, conc), NULL)"
+    neighbours = {"before": Running("max", check), "after": Running("min", check, "after")}
+    agree = rules.agreement_band.holds("try_divide(after.conc, before.conc)")
+    return (
+        scan_series(timeline, SPECTRAL_LINE, ["row_seq"], **neighbours)
+        .where("sample_number IS NOT NULL")
+        .selectExpr(
+            *LINE_KEY,
+            "sample_number",
+            "analyte",
+            *(f"{side}.{name} AS {side}_{name}" for side in neighbours for name in ("row_seq", "conc")),
+            f"{agree} AND before.conc > 0 AS bracketed",
+        )
     )
 
 
 def find_carryover(lines: DataFrame, ceilings: DataFrame, rules: Rules = USUAL, min_drop: float = 100.0) -> DataFrame:
     """Sample readings that follow another, over-range solution at least `min_drop` times as strong."""
+    described = ("row_seq", "sample_id", "conc")
     measured = _measured(whitespace_to_null(lines, ["sample_id"]), "sample_id")
-    previous = Running("max", F.struct("row_seq", "sample_id", "conc"))
-    conc, previous_conc = F.col("conc"), F.col("previous.conc")
+    previous = Running("max", f"struct({', '.join(described)})")
     drops = scan_series(measured, SPECTRAL_LINE, ["row_seq"], previous=previous).where(
-        is_sample()
-        & (conc > 0)
-        & (previous_conc >= min_drop * conc)
-        & ~F.col("sample_id").eqNullSafe(F.col("previous.sample_id"))
+        f"""{IS_SAMPLE} AND sample_id IS DISTINCT FROM previous.sample_id
+            AND conc > 0 AND previous.conc >= {number(min_drop)} * conc"""
     )
-    return (
-        attach_ceiling(drops, ceilings, rules)
-        .where(previous_conc > F.col("ceiling"))
-        .select(
-            "run_id",
-            "row_seq",
-            "sample_id",
-            "analyte",
-            "conc",
-            F.col("previous.row_seq").alias("previous_row_seq"),
-            F.col("previous.sample_id").alias("previous_sample_id"),
-            previous_conc.alias("previous_conc"),
-        )
+    suspects = attach_ceiling(drops, ceilings, rules).where("previous.conc > ceiling")
+    return suspects.selectExpr(
+        *LINE_KEY, "sample_id", "analyte", "conc", *(f"previous.{name} AS previous_{name}" for name in described)
     )
 
 
 def compare_dilutions(chosen: DataFrame, candidates: DataFrame, limits: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Each chosen reading beside its next more diluted, quantifiable rerun on the same spectral line."""
     same_line = [*MEASUREMENT_KEY, "wavelength"]
-    quantifiable = (
-        candidates.join(limits.select("analyte", "loq_filter_per_ml"), "analyte")
-        .where(F.col("conc").between(F.col("loq_filter_per_ml"), F.col("ceiling")))
-        .select(
-            *same_line,
-            F.col("total_prep_volume").alias("rerun_volume"),
-            F.col("row_seq").alias("rerun_row_seq"),
-            F.col("total_ug").alias("rerun_total_ug"),
-        )
+    quantifiable = candidates.join(limits, "analyte").where("conc BETWEEN loq_filter_per_ml AND ceiling")
+    others = quantifiable.selectExpr(
+        *same_line, "total_prep_volume AS rerun_volume", "row_seq AS rerun_row_seq", "total_ug AS rerun_total_ug"
     )
-    reported = chosen.where(F.col("total_ug") > 0).select(*same_line, "total_prep_volume", "row_seq", "total_ug")
-    reruns = spread_join(quantifiable, reported, same_line, "inner").where("rerun_volume > total_prep_volume")
-    ratio = F.try_divide("rerun_total_ug", "total_ug")
-    return first_per_group(reruns, MEASUREMENT_KEY, ["rerun_volume", "rerun_row_seq"]).select(
+    reported = chosen.where("total_ug > 0").selectExpr(*same_line, "total_prep_volume", "row_seq", "total_ug")
+    reruns = spread_join(others, reported, same_line, "inner").where("rerun_volume > total_prep_volume")
+    return first_per_group(reruns, MEASUREMENT_KEY, ["rerun_volume", "rerun_row_seq"]).selectExpr(
         *MEASUREMENT_KEY,
         "row_seq",
         "total_ug",
         "rerun_row_seq",
         "rerun_total_ug",
-        ratio.alias("mass_ratio"),
-        rules.agreement_band.holds(ratio).alias("agrees"),
+        "try_divide(rerun_total_ug, total_ug) AS mass_ratio",
+        f"{rules.agreement_band.holds('mass_ratio')} AS agrees",
     )
 
 
 def compare_spectral_lines(candidates: DataFrame, limits: DataFrame, max_spread: float = 0.2) -> DataFrame:
     """Per measured solution and element with several wavelengths, how far their concentrations lie apart."""
     solution = ["run_id", "sample_number", "measured_at", "analyte"]
-    largest = F.col("max_conc")
-    spread = F.when(largest > 0, F.try_divide(largest - F.col("min_conc"), largest))
+    figures = {"n_lines": "count(DISTINCT wavelength)", "min_conc": "min(conc)", "max_conc": "max(conc)"}
     return (
-        candidates.groupBy(*solution)
-        .agg(
-            F.count_distinct("wavelength").alias("n_lines"),
-            F.min("conc").alias("min_conc"),
-            F.max("conc").alias("max_conc"),
-        )
-        .where(F.col("n_lines") > 1)
+        summarize(candidates, solution, **figures)
+        .where("n_lines > 1")
         .join(limits, "analyte", "left")
-        .select(
+        .selectExpr(
             *solution,
-            "n_lines",
-            "min_conc",
-            "max_conc",
-            spread.alias("relative_spread"),
-            or_false((spread > max_spread) & (largest >= F.col("loq_filter_per_ml"))).alias("disagrees"),
+            *figures,
+            "if(max_conc > 0, (max_conc - min_conc) / max_conc, NULL) AS relative_spread",
+            f"(relative_spread > {number(max_spread)} AND max_conc >= loq_filter_per_ml) IS TRUE AS disagrees",
         )
     )

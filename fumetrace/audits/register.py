@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.components import component_roots
 from fumetrace.distributed.joins import spread_join
 from fumetrace.distributed.scratch import materialize
-from fumetrace.functions.cells import all_present
-from fumetrace.operators.blanks import is_field_blank
+from fumetrace.functions.formulas import all_present, derive, summarize
+from fumetrace.operators.blanks import IS_FIELD_BLANK
 from fumetrace.operators.cleaning import distinct_lines
 from fumetrace.operators.roles import field_samples
 
@@ -19,50 +18,36 @@ def reconcile(lines: DataFrame, register: DataFrame) -> DataFrame:
 
     An unregistered number gets a suggestion: an unmeasured number of its run with the same digits.
     """
-    measured = distinct_lines(field_samples(lines), "sample_id").withColumnRenamed("sample_id", "sample_number")
-    listed = register.select("run_id", "line_no", "sample_number").where(F.col("sample_number").isNotNull())
-    finding = (
-        F.when(F.col("n_lines") == 0, "not_registered")
-        .when(F.col("n_readings") == 0, "not_measured")
-        .when(F.col("n_lines") > 1, "registered_again")
+    sample = ["run_id", "sample_number"]
+    measured = distinct_lines(field_samples(lines), "sample_id AS sample_number")
+    listed = register.select(*sample, "line_no").where("sample_number IS NOT NULL")
+    both = measured.unionByName(listed, allowMissingColumns=True)
+    judged = derive(
+        summarize(both, sample, n_lines="count(line_no)", n_readings="count(row_seq)"),
+        finding="""CASE
+            WHEN n_lines = 0 THEN 'not_registered'
+            WHEN n_readings = 0 THEN 'not_measured'
+            WHEN n_lines > 1 THEN 'registered_again' END""",
+        digits="regexp_replace(sample_number, '[^0-9]+', '')",
     )
-    findings = materialize(
-        measured.unionByName(listed, allowMissingColumns=True)
-        .groupBy("run_id", "sample_number")
-        .agg(F.count("line_no").alias("n_lines"), F.count("row_seq").alias("n_readings"))
-        .where(finding.isNotNull())
-        .withColumns({"finding": finding, "digits": F.regexp_replace("sample_number", "[^0-9]+", "")})
-    )
-    suggestions = (
-        findings.where((F.col("finding") == "not_measured") & (F.col("digits") != ""))
-        .groupBy("run_id", "digits")
-        .agg(F.min("sample_number").alias("twin"))
-    )
-    suggested = F.when(F.col("finding") == "not_registered", F.col("twin"))
-    return spread_join(findings, suggestions, ["run_id", "digits"]).select(
-        "run_id", "sample_number", "finding", "n_lines", "n_readings", suggested.alias("suggested_number")
+    findings = materialize(judged.where("finding IS NOT NULL"))
+    unmeasured = findings.where("finding = 'not_measured' AND digits != ''")
+    twins = summarize(unmeasured, ["run_id", "digits"], twin="min(sample_number)")
+    return spread_join(findings, twins, ["run_id", "digits"]).selectExpr(
+        *sample, "finding", "n_lines", "n_readings", "if(finding = 'not_registered', twin, NULL) AS suggested_number"
     )
 
 
 def uncorrected_orders(exposed: DataFrame, register: DataFrame) -> DataFrame:
     """Orders and media with results left empty for want of a field blank, and why there was none."""
     order, medium = ["run_id", "order_id"], ["run_id", "order_id", "matrix"]
-    affected = (
-        exposed.where(F.isnull("blank_ug") & all_present("order_id", "matrix"))
-        .groupBy(*medium)
-        .agg(
-            F.count("*").alias("n_results"),
-            F.count_distinct("line_no").alias("n_lines"),
-            F.count_distinct("analyte").alias("n_analytes"),
-        )
-    )
-    submitted = register.where(is_field_blank()).select(*medium).distinct()
-    same_medium = submitted.withColumn("same_medium", F.lit("not_measured"))
-    any_medium = submitted.select(*order).distinct().withColumn("any_medium", F.lit("other_medium"))
-    reason = F.coalesce("same_medium", "any_medium", F.lit("not_submitted"))
-    return spread_join(spread_join(affected, same_medium, medium), any_medium, order).select(
-        *medium, "n_results", "n_lines", "n_analytes", reason.alias("reason")
-    )
+    counts = {"n_results": "count(*)", "n_lines": "count(DISTINCT line_no)", "n_analytes": "count(DISTINCT analyte)"}
+    affected = summarize(exposed.where(f"blank_ug IS NULL AND {all_present(*medium)}"), medium, **counts)
+    submitted = register.where(IS_FIELD_BLANK)
+    same_medium = submitted.selectExpr(*medium, "'not_measured' AS same_medium").distinct()
+    any_medium = submitted.selectExpr(*order, "'other_medium' AS any_medium").distinct()
+    explained = spread_join(spread_join(affected, same_medium, medium), any_medium, order)
+    return explained.selectExpr(*medium, *counts, "coalesce(same_medium, any_medium, 'not_submitted') AS reason")
 
 
 def link_runs(logins: DataFrame) -> DataFrame:
@@ -71,15 +56,10 @@ def link_runs(logins: DataFrame) -> DataFrame:
     Every run of an order is linked to that order's first run only, so links grow with rows, not pairs.
     """
     memberships = logins.select("run_id", "order_id").distinct()
-    first_runs = memberships.groupBy("order_id").agg(F.min("run_id").alias("first_run"))
-    links = materialize(spread_join(memberships, first_runs, ["order_id"]).groupBy("run_id", "first_run").count())
+    anchored = spread_join(memberships, summarize(memberships, ["order_id"], first_run="min(run_id)"), ["order_id"])
+    links = materialize(summarize(anchored, ["run_id", "first_run"], orders="count(*)"))
     roots = component_roots(links, "run_id", "first_run").withColumnRenamed("node", "run_id")
-    new_orders = F.when(F.col("run_id") == F.col("first_run"), F.col("count")).otherwise(0)
-    runs = (
-        links.groupBy("run_id")
-        .agg(F.sum(new_orders).alias("new_orders"))
-        .join(roots, "run_id", "left")
-        .withColumn("group_run_id", F.coalesce("root", "run_id"))
-    )
-    groups = runs.groupBy("group_run_id").agg(F.count("*").alias("n_runs"), F.sum("new_orders").alias("n_orders"))
-    return spread_join(runs, groups, ["group_run_id"]).select("run_id", "group_run_id", "n_runs", "n_orders")
+    runs = summarize(links, ["run_id"], new_orders="sum(if(run_id = first_run, orders, 0))")
+    grouped = derive(runs.join(roots, "run_id", "left"), group_run_id="coalesce(root, run_id)")
+    groups = summarize(grouped, ["group_run_id"], n_runs="count(*)", n_orders="sum(new_orders)")
+    return spread_join(grouped, groups, ["group_run_id"]).select("run_id", "group_run_id", "n_runs", "n_orders")

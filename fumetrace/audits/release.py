@@ -4,97 +4,82 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.calculation import Calculation
-from fumetrace.distributed.joins import spread_join
+from fumetrace.distributed.joins import null_safe_join, spread_join
 from fumetrace.distributed.series import number_series
-from fumetrace.operators.blanks import is_field_blank
+from fumetrace.functions.formulas import derive, summarize
+from fumetrace.operators.blanks import IS_EXPOSED
 from fumetrace.operators.calibration import CALIBRATION_KEY
 from fumetrace.schemas import REPORT_KEY
 
+_VERDICT = """CASE
+    WHEN result IS NULL THEN 'no_result'
+    WHEN not_detected THEN 'not_detected'
+    WHEN tlv_ratio > 1 THEN 'above'
+    ELSE 'detected' END"""
 
-def _tally(rows: DataFrame, total: str, **subsets: Column) -> DataFrame:
+
+def _tally(rows: DataFrame, total: str, **subsets: str) -> DataFrame:
     """Per run, the number of rows as `total` and the number that meet each further condition."""
-    counts = (F.count_if(condition).alias(name) for name, condition in subsets.items())
-    return rows.groupBy("run_id").agg(F.count("*").alias(total), *counts)
+    counts = {total: "count(*)"} | {name: f"count_if({condition})" for name, condition in subsets.items()}
+    return summarize(rows, ["run_id"], **counts)
 
 
 def scorecard(calculation: Calculation) -> DataFrame:
     """One line per run with the number of checks of every kind and how they went."""
     tallies = [
         calculation.lines.select("run_id").distinct(),
-        _tally(calculation.high_standards, "n_high", n_high_passed=F.col("passed")),
-        _tally(calculation.low_standards, "n_low", n_low_acceptable=F.col("acceptable")),
-        _tally(calculation.spikes, "n_spikes", n_spikes_passed=F.col("passed")),
-        _tally(calculation.field_blanks, "n_field_blanks", n_field_blanks_failed=F.col("screen_failed")),
-        _tally(calculation.exposed, "n_exposed", n_without_qc=~F.col("qc_passed"), n_without_blank=F.isnull("blank_ug")),
+        _tally(calculation.high_standards, "n_high", n_high_passed="passed"),
+        _tally(calculation.low_standards, "n_low", n_low_acceptable="acceptable"),
+        _tally(calculation.spikes, "n_spikes", n_spikes_passed="passed"),
+        _tally(calculation.field_blanks, "n_field_blanks", n_field_blanks_failed="screen_failed"),
+        _tally(calculation.exposed, "n_exposed", n_without_qc="NOT qc_passed", n_without_blank="blank_ug IS NULL"),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
-    counts = [name for name in stacked.columns if name != "run_id"]
+    counts = {name: f"coalesce(sum({name}), 0)" for name in stacked.columns if name != "run_id"}
     return (
-        stacked.groupBy("run_id")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        summarize(stacked, ["run_id"], **counts)
         .join(calculation.archive["instrument_runs"], "run_id", "left")
-        .select("run_id", "instrument_id", *counts)
+        .selectExpr("run_id", "instrument_id", *counts)
     )
 
 
 def unverified_limits(exposed: DataFrame, low_standards: DataFrame) -> DataFrame:
     """Non-detects whose run has no acceptable low standard of their element, and why not."""
-    checks = low_standards.groupBy(*CALIBRATION_KEY).agg(
-        F.count("*").alias("measured"),
-        F.bool_or("low_enough").alias("any_low_enough"),
-        F.bool_or("acceptable").alias("verified"),
+    checks = summarize(
+        low_standards,
+        CALIBRATION_KEY,
+        measured="count(*)",
+        verified="bool_or(acceptable)",
+        shortcoming="if(bool_or(low_enough), 'failed', 'none_low_enough')",
     )
-    reason = F.when(F.isnull("measured"), "none_measured").when(F.col("any_low_enough"), "failed")
-    return (
-        spread_join(exposed.where("not_detected"), checks, CALIBRATION_KEY)
-        .where(~F.col("verified").eqNullSafe(True))
-        .select(
-            "run_id",
-            "line_no",
-            "analyte",
-            "sample_number",
-            "loq_per_sample",
-            F.coalesce("measured", F.lit(0)).alias("n_low_standards"),
-            reason.otherwise("none_low_enough").alias("reason"),
-        )
+    unverified = spread_join(exposed.where("not_detected"), checks, CALIBRATION_KEY).where("verified IS NOT TRUE")
+    return unverified.selectExpr(
+        "run_id",
+        "line_no",
+        "analyte",
+        "sample_number",
+        "loq_per_sample",
+        "coalesce(measured, 0) AS n_low_standards",
+        "coalesce(shortcoming, 'none_measured') AS reason",
     )
 
 
 def draw_for_recalculation(exposed: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """From each run, one in `one_in` of the lines with a result, rounded up. The seed and the data fix the draw."""
-    eligible = exposed.where(F.col("result").isNotNull()).select("run_id", "line_no", "sample_number").distinct()
-    lots = eligible.withColumn("lot", F.xxhash64(F.lit(seed), "run_id", "line_no"))
-    return (
-        number_series(lots, ["run_id"], ["lot", "line_no"])
-        .where((F.col("position") - 1) * one_in < F.col("length"))
-        .select(
-            "run_id", F.col("position").alias("draw_no"), F.col("length").alias("n_eligible"), "line_no", "sample_number"
-        )
-    )
-
-
-def _verdicts(report: DataFrame, name: str) -> DataFrame:
-    verdict = (
-        F.when(F.isnull("result"), "no_result")
-        .when(F.col("not_detected"), "not_detected")
-        .when(F.col("tlv_ratio") > 1, "above")
-        .otherwise("detected")
-    )
-    return report.where(~is_field_blank()).select(*REPORT_KEY, verdict.alias(name))
+    eligible = exposed.where("result IS NOT NULL").select("run_id", "line_no", "sample_number").distinct()
+    lots = derive(eligible, lot=f"xxhash64({seed}L, run_id, line_no)")
+    drawn = number_series(lots, ["run_id"], ["lot", "line_no"]).where(f"(position - 1) * {one_in} < length")
+    return drawn.selectExpr("run_id", "position AS draw_no", "length AS n_eligible", "line_no", "sample_number")
 
 
 def compare_verdicts(usual_report: DataFrame, strict_report: DataFrame) -> DataFrame:
     """How many exposed results, in how many runs, go from each verdict of one report to each of the other."""
-    sides = ("usual_verdict", "strict_verdict")
-    return (
-        _verdicts(usual_report, "usual_verdict")
-        .unionByName(_verdicts(strict_report, "strict_verdict"), allowMissingColumns=True)
-        .groupBy(*REPORT_KEY)
-        .agg(*(F.coalesce(F.max(side), F.lit("absent")).alias(side) for side in sides))
-        .groupBy("analyte", "is_compound", *sides)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("run_id").alias("n_runs"))
+    reports = {"usual_verdict": usual_report, "strict_verdict": strict_report}
+    usual, strict = (
+        report.where(IS_EXPOSED).selectExpr(*REPORT_KEY, f"{_VERDICT} AS {side}") for side, report in reports.items()
     )
+    paired = null_safe_join(usual, strict, REPORT_KEY, "full").fillna("absent", subset=list(reports))
+    return summarize(paired, ["analyte", "is_compound", *reports], n_rows="count(*)", n_runs="count(DISTINCT run_id)")

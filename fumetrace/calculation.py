@@ -121,7 +121,7 @@ class Calculation:
     def field_blanks(self) -> DataFrame:
         """One screened result per field blank and element. Blanks need no QC figures, so that join is left out."""
         return (
-            selection.join_login(self.register.where(blanks.is_field_blank()), self.chosen)
+            selection.join_login(self.register.where(blanks.IS_FIELD_BLANK), self.chosen)
             .transform(limits.attach_limits, self.limits)
             .transform(limits.sample_loq)
             .transform(blanks.screen_field_blanks, self.rules)

@@ -101,7 +101,8 @@ def _limits(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Quarantine the archive's faulty lines and count each run's problems."""
-    publish(spark, args.output, "run_validation", validate_runs(Archive(spark, args.archive), args.output).write.parquet)
+    problems = validate_runs(Archive(spark, args.archive), args.output)
+    publish(spark, args.output, "run_validation", problems.write.parquet)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,38 +7,34 @@ few passes even on long chains, and never more edges than it started with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.joins import spread_join
-from fumetrace.distributed.scratch import materialize, materialize_and_measure
+from fumetrace.distributed.scratch import materialize
+from fumetrace.functions.formulas import summarize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node past its parent, at the smallest parent of that parent."""
-    grandparents = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    return spread_join(edges, grandparents, ["parent"]).select(
-        "node", F.coalesce("grandparent", "parent").alias("parent"), F.col("grandparent").isNotNull().alias("moved")
+    grandparents = summarize(edges, ["node"], grandparent="min(parent)").withColumnRenamed("node", "parent")
+    return spread_join(edges, grandparents, ["parent"]).selectExpr(
+        "node", "coalesce(grandparent, parent) AS parent", "grandparent IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its smallest parent, and point its other parents at that one."""
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-    other = F.col("parent") != F.col("smallest")
-    return spread_join(edges, smallest, ["node"]).select(
-        F.when(other, F.col("parent")).otherwise(F.col("node")).alias("node"),
-        F.col("smallest").alias("parent"),
-        (F.col("moved") | other).alias("moved"),
+    return spread_join(edges, summarize(edges, ["node"], smallest="min(parent)"), ["node"]).selectExpr(
+        "if(parent = smallest, node, parent) AS node", "smallest AS parent", "moved OR parent != smallest AS moved"
     )
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`node` and `root`, the smallest node of its component. Roots themselves are not listed."""
-    downward = links.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent"))
-    edges = materialize(downward.where(F.col("node") != F.col("parent")).distinct())
+    ends = f"{one_end}, {other_end}"
+    downward = links.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS parent").where("node != parent")
+    edges = materialize(downward.distinct())
     while True:
-        moved = _small_star(_large_star(edges)).groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        stored, counts = materialize_and_measure(moved, moved=F.count_if("moved"))
-        edges = stored.drop("moved")
-        if not counts["moved"]:
+        stepped = materialize(summarize(_small_star(_large_star(edges)), ["node", "parent"], moved="max(moved)"))
+        edges = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
             return edges.withColumnRenamed("parent", "root")

@@ -6,9 +6,8 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fumetrace.distributed.scratch import materialize_and_measure
+from fumetrace.distributed.scratch import materialize
 
 
 class ConvergenceError(RuntimeError):
@@ -23,9 +22,9 @@ def until_settled(start: DataFrame, step: Callable[[DataFrame], DataFrame], max_
     """
     moving, finished = start, []
     for _ in range(max_passes):
-        estimates, counts = materialize_and_measure(step(moving), moving=F.count_if(~F.col("settled")))
+        estimates = materialize(step(moving))
         finished.append(estimates.where("settled"))
-        if not counts["moving"]:
-            return reduce(DataFrame.unionByName, finished).drop("settled")
         moving = estimates.where("NOT settled").drop("settled")
+        if moving.isEmpty():
+            return reduce(DataFrame.unionByName, finished).drop("settled")
     raise ConvergenceError(f"some groups still move after {max_passes} passes")

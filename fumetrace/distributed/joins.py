@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fumetrace.functions.formulas import summarize
+
 
 def spread_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join rows to a per-key summary so that adaptive execution can split a hot key over many tasks.
@@ -17,53 +19,47 @@ def spread_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     first, restores both. No broadcast is forced: summaries grow with the archive, so Spark decides
     from their size.
     """
-    route = F.hash(F.col(keys[0]).cast(rows.schema[keys[0]].dataType))
+    route = F.expr(f"hash(cast({keys[0]} AS {rows.schema[keys[0]].dataType.simpleString()}))")
     joined = rows.withColumn("_route", route).join(summary.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which null matches null. The keys appear once, and hot keys split as in `spread_join`."""
-    packed = F.struct(*keys)
-    left, right = (side.withColumn("_key", packed).drop(*keys) for side in (rows, other))
-    return left.join(right, "_key", how).select("_key.*", "*").drop("_key")
+    names = ", ".join(keys)
+    left, right = (side.selectExpr(f"struct({names}) AS _key", f"* EXCEPT ({names})") for side in (rows, other))
+    return left.join(right, "_key", how).selectExpr("_key.*", "* EXCEPT (_key)")
 
 
 def _pick_per_group(
-    extreme: Callable[[Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Column],
+    extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
-    sort_columns = [term for term in order if isinstance(term, str)]
     carried = [name for name in rows.columns if name not in keys]
-    ranking = [term if isinstance(term, str) else term.alias(f"_rank{i}") for i, term in enumerate(order)]
-    picked = extreme(F.struct(*ranking, *(name for name in carried if name not in sort_columns)))
-    grouped = rows.groupBy(*keys).agg(picked.alias("_picked"), *(total.alias(name) for name, total in totals.items()))
+    fields = ", ".join([*order, *(name for name in carried if name not in order)])
+    grouped = summarize(rows, keys, _picked=f"{extreme}(struct({fields}))", **totals)
     return grouped.selectExpr(*keys, *(f"_picked.{name}" for name in carried), *totals)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """The whole row that sorts first in each group, with further aggregates of the group beside it.
 
     This is an aggregate rather than a ranking window, so every map task sends at most one row per
-    group, however large the group is. `order` is ascending, with nulls first.
+    group, however large the group is. The formulas of `order` are ascending, with nulls first.
     """
-    return _pick_per_group(F.min, rows, keys, order, totals)
+    return _pick_per_group("min", rows, keys, order, totals)
 
 
-def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """Like `first_per_group`, for the row that sorts last."""
-    return _pick_per_group(F.max, rows, keys, order, totals)
+    return _pick_per_group("max", rows, keys, order, totals)
 
 
-def filter_computed(rows: DataFrame, condition: Column, *shielded: str) -> DataFrame:
+def filter_computed(rows: DataFrame, condition: str, *shielded: str) -> DataFrame:
     """Filter on columns that are costly to compute, without computing them twice.
 
-    Spark pushes an ordinary filter below the projection by copying the columns' expressions into it.
+    Spark pushes an ordinary filter below the projection by copying the columns' formulas into it.
     Exploding an array of one or no element keeps the same rows, and stays where it is written.
     Later filters on the `shielded` columns, such as those that joins imply, stop here too.
     """
-    one_or_none = F.when(condition, F.array(F.struct(*shielded)))
-    return rows.select(*(name for name in rows.columns if name not in shielded), F.inline(one_or_none))
+    names = ", ".join(shielded)
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(if({condition}, array(struct({names})), NULL))")

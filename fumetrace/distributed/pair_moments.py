@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from fumetrace.functions.formulas import derive, summarize
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,8 +74,7 @@ def feature_vectors(entries: DataFrame, observation: Sequence[str]) -> DataFrame
 
     A feature may occur once per observation, so a vector is no longer than the list of features.
     """
-    gathered = entries.groupBy(*observation).agg(F.collect_list(F.struct("feature", "value")).alias("entries"))
-    return gathered.where(F.size("entries") > 1)
+    return summarize(entries, observation, entries="collect_list(struct(feature, value))").where("size(entries) > 1")
 
 
 def pair_moments(vectors: DataFrame, family: str | None = None, covariate: str | None = None) -> DataFrame:
@@ -86,30 +86,30 @@ def pair_moments(vectors: DataFrame, family: str | None = None, covariate: str |
     """
     feature_type = vectors.schema["entries"].dataType.elementType["feature"].dataType.simpleString()
     figures = ", ".join(f"{name} double" for name in (*_SUMS, *_EXTREMES))
-    summaries = vectors.select(
-        (F.col(family) if family else F.lit("")).alias("family"),
-        (F.col(covariate) if covariate else F.lit(0.0)).alias("covariate"),
-        "entries",
-    ).mapInArrow(
+    labelled = derive(vectors, family=family or "''", covariate=covariate or "0D")
+    summaries = labelled.select("family", "covariate", "entries").mapInArrow(
         partial(_summarize, contrast=covariate is not None),
         f"family string, first {feature_type}, second {feature_type}, {figures}",
     )
-    totals = summaries.groupBy("family", "first", "second").agg(
-        *(F.sum(name).alias(name) for name in _SUMS),
-        (F.min("min_x") < F.max("max_x")).alias("x_varies"),
-        (F.min("min_y") < F.max("max_y")).alias("y_varies"),
+    totals = summarize(
+        summaries,
+        ["family", "first", "second"],
+        **{name: f"sum({name})" for name in _SUMS},
+        x_varies="min(min_x) < max(max_x)",
+        y_varies="min(min_y) < max(max_y)",
     )
-    n, x, y = F.col("n"), F.col("x"), F.col("y")
-    spread_x = F.when(F.col("x_varies"), F.col("xx") - x * x / n)
-    spread_y = F.when(F.col("y_varies"), F.col("yy") - y * y / n)
-    joint = F.when(F.col("y_varies"), F.col("xy") - x * y / n).otherwise(0.0)
-    return totals.select(
+    return derive(
+        totals,
+        spread_x="if(x_varies, xx - x * x / n, NULL)",
+        spread_y="if(y_varies, yy - y * y / n, NULL)",
+        joint="if(y_varies, xy - x * y / n, 0)",
+    ).selectExpr(
         "family",
         "first",
         "second",
-        n.cast("long").alias("n"),
-        (x / n).alias("mean_x"),
-        (y / n).alias("mean_y"),
-        F.try_divide(joint, spread_x).alias("slope"),
-        F.try_divide(joint, F.sqrt(spread_x * spread_y)).alias("correlation"),
+        "bigint(n) AS n",
+        "x / n AS mean_x",
+        "y / n AS mean_y",
+        "try_divide(joint, spread_x) AS slope",
+        "try_divide(joint, sqrt(spread_x * spread_y)) AS correlation",
     )

@@ -5,14 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fumetrace.functions.formulas import summarize
 from fumetrace.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_ROWS_PER_FIXED_PARTITION = 250_000
+_ROWS_PER_FIXED_PARTITION = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,18 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """`materialize`, together with the values of some aggregates over the whole table."""
     stored = materialize(rows)
-    (measured,) = stored.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
+    (measured,) = summarize(stored, [], **aggregates).collect()
     return stored, measured.asDict()
 
 
-def in_fixed_order(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> tuple[DataFrame, dict]:
-    """`materialize_and_measure`, laid out in a way that depends on the data alone. `n_rows` is always measured.
+def in_fixed_order(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """The rows in a layout that depends on the data alone, not on its files or on the cluster.
 
     MLlib draws random numbers and sums partition by partition, so a seed repeats a fit only on the same layout.
     """
-    stored, measured = materialize_and_measure(rows, n_rows=F.count("*"), **aggregates)
-    partitions = measured["n_rows"] // _ROWS_PER_FIXED_PARTITION + 1
-    return stored.repartition(partitions, *key).sortWithinPartitions(*key), measured
+    return rows.repartition(n_rows // _ROWS_PER_FIXED_PARTITION + 1, *key).sortWithinPartitions(*key)

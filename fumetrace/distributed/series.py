@@ -7,86 +7,77 @@ of its series add up to.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fumetrace.distributed.scratch import materialize
+from fumetrace.functions.formulas import derive, summarize
 
+# How two partial results of each aggregate combine, where either may be null.
+_COMBINED = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
 
-
-# Per kind of running value: the aggregate, and how two partial results combine when either may be null.
-_FOLDS: dict[str, tuple[Callable[..., Column], Callable[..., Column]]] = {
-    "sum": (F.sum, _add),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` over the rows before a row, after it, or in its whole series. Null if there are none."""
+    """An aggregate of a formula over the rows before a row, after it, or in its whole series. Null without any."""
 
-    fold: Literal["sum", "min", "max"]
-    value: Column
+    aggregate: Literal["sum", "min", "max"]
+    value: str
     span: Literal["before", "after", "whole"] = "before"
 
 
-def _frame(span: str, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    series = Window.partitionBy(*keys)
+def _window(span: str, keys: Sequence[str], order: Sequence[str]) -> str:
+    series = f"PARTITION BY {', '.join(keys)}" if keys else ""
     if span == "whole":
-        return series
+        return f"OVER ({series})"
     # Spark grows a frame row by row but recomputes a shrinking one, so "after" looks back in reverse order.
-    direction = F.asc if span == "before" else F.desc
-    return series.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+    sorting = ", ".join(name if span == "before" else f"{name} DESC" for name in order)
+    return f"OVER ({series} ORDER BY {sorting} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def scan_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Running) -> DataFrame:
     """Add one column per `Running` value. `order` must tell the rows of a series apart; keys may be null."""
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = ["_slice", *keys]
+    packed_piece = f"struct({', '.join(piece)})"
 
-    totals, from_others, combined = [], [], {}
+    totals, from_others, combined = {}, [], []
     for name, running in wanted.items():
-        aggregate, combine = _FOLDS[running.fold]
-        totals.append(aggregate(running.value).alias(name))
-        from_others.append(aggregate(name).over(_frame(running.span, keys, ["_slice"])).alias(name))
-        within = aggregate(running.value).over(_frame(running.span, piece, order))
-        combined[name] = (F.coalesce if running.span == "whole" else combine)(F.col(f"_carry.{name}"), within)
+        totals[name] = f"{running.aggregate}({running.value})"
+        from_others.append(f"{running.aggregate}({name}) {_window(running.span, keys, ['_slice'])} AS {name}")
+        combine = "coalesce({0}, {1})" if running.span == "whole" else _COMBINED[running.aggregate]
+        within = f"{totals[name]} {_window(running.span, piece, order)}"
+        combined.append(f"{combine.format(f'_carry.{name}', within)} AS {name}")
 
     carries = (
-        sliced.groupBy(*piece)
-        .agg(*totals)
-        .select(
-            F.struct(*piece).alias("_piece"),
-            F.struct(*from_others).alias("_carry"),
-            F.count("*").over(Window.partitionBy(*keys)).alias("_n_slices"),
+        summarize(sliced, piece, **totals)
+        .selectExpr(
+            f"{packed_piece} AS _piece",
+            f"struct({', '.join(from_others)}) AS _carry",
+            f"count(*) {_window('whole', keys, [])} AS _n_slices",
         )
-        .where(F.col("_n_slices") > 1)
+        .where("_n_slices > 1")
     )
     # Only the first and the last series of a slice can reach beyond it: at most two rows per slice are broadcast.
-    joined = sliced.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"), "left")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in combined.items()))
+    joined = sliced.join(F.broadcast(carries), F.expr(f"{packed_piece} = _piece"), "left")
+    return joined.selectExpr(*rows.columns, *combined)
 
 
 def number_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its series, from 1, and the series' `length`."""
-    one = F.lit(1)
-    scanned = scan_series(rows, keys, order, position=Running("sum", one), length=Running("sum", one, "whole"))
-    return scanned.withColumn("position", F.coalesce(F.col("position") + 1, one))
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """The keys and the `median` of the non-null values per group, without gathering a group in one task."""
-    counts = rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count()
-    weight = F.col("count")
-    ranked = scan_series(counts, keys, ["value"], below=Running("sum", weight), total=Running("sum", weight, "whole"))
-    below, total = F.coalesce("below", F.lit(0)), F.col("total")
-    in_the_middle = (2 * below <= total) & (2 * (below + weight) >= total)
-    return ranked.where(in_the_middle).groupBy(*keys).agg(((F.min("value") + F.max("value")) / 2).alias("median"))
+    scanned = scan_series(rows, keys, order, position=Running("sum", "1"), length=Running("sum", "1", "whole"))
+    return derive(scanned, position="coalesce(position, 0) + 1")
+
+
+def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """The `median` per group, without gathering a group in one task.
+
+    `counts` has one row per group and distinct non-null `value`, with how often that occurs as `weight`.
+    """
+    ranked = scan_series(counts, keys, [value], _below=Running("sum", weight), _total=Running("sum", weight, "whole"))
+    middle = ranked.where(f"_total BETWEEN 2 * coalesce(_below, 0) AND 2 * (coalesce(_below, 0) + {weight})")
+    return summarize(middle, keys, median=f"(min({value}) + max({value})) / 2")

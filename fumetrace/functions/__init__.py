@@ -1 +1,6 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Formulas: Spark SQL expressions as text. All of them run inside the JVM.
+
+A formula reaches Spark in one call, where the same expression built from `Column` objects takes a
+call per operator. The streaming jobs plan the whole calculation anew for every micro-batch, and
+would otherwise spend longer on those calls than on the data.
+"""

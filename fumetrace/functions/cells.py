@@ -2,67 +2,49 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fumetrace.functions.formulas import text, texts
 
 # Spellings of "no value". Case matters: `Na` is sodium.
 MISSING_TOKENS = ("", "N/A", "NA", "NaN")
 
 # A cast alone would also accept `1d`, `0x1p3` and `Infinity`.
-_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_WHITE_SPACE = r"\A\s*+\z"
-
+_DECIMAL = text(r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
+_INTEGER = text(r"\A *+[+-]?+[0-9]++ *+\z")
+_WHITE_SPACE = text(r"\A\s*+\z")
 
-def is_white_space(cell: Column) -> Column:
-    """True for text that is empty or only ASCII white space. The comparisons spare most cells the pattern."""
-    return (cell < "!") & ((cell == " ") | cell.rlike(_WHITE_SPACE))
 
+def is_filled(cell: str) -> str:
+    """True for a cell with a value, false for ASCII white space and missing tokens, null for null."""
+    # The two comparisons spare nearly all cells the pattern.
+    white_space = f"{cell} < '!' AND ({cell} = ' ' OR {cell} RLIKE {_WHITE_SPACE})"
+    return f"(NOT ({cell} IN ({texts(MISSING_TOKENS)}) OR {white_space}))"
 
-def is_filled(cell: Column) -> Column:
-    """True for a cell with a value, false for white space and missing tokens, null for null."""
-    return ~(cell.isin(*MISSING_TOKENS) | is_white_space(cell))
 
-
-def unless_token(cell: Column) -> Column:
+def unless_token(cell: str) -> str:
     """The cell, or null if it is a missing token. White space is kept as text."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return f"if({cell} IN ({texts(MISSING_TOKENS)}), NULL, {cell})"
 
 
-def decimal_number(cell: Column) -> Column:
+def decimal_number(cell: str) -> str:
     """A decimal with optional sign, exponent and outer spaces. It is infinite if too large for a double."""
-    return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
+    return f"if({cell} RLIKE {_DECIMAL}, try_cast({cell} AS DOUBLE), NULL)"
 
 
-def whole_number(cell: Column, sql_type: str) -> Column:
+def whole_number(cell: str, sql_type: str) -> str:
     """ASCII digits with optional sign and outer spaces that fit `sql_type`."""
-    return F.when(cell.rlike(_INTEGER), cell.try_cast(sql_type))
+    return f"if({cell} RLIKE {_INTEGER}, try_cast({cell} AS {sql_type}), NULL)"
 
 
-def finite(number: Column) -> Column:
+def finite(value: str) -> str:
     """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < math.inf, number)
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def unless_nan(number: Column) -> Column:
+def unless_nan(value: str) -> str:
     """The number, or null if it is NaN, which Spark would otherwise rank above every limit."""
-    return F.when(~F.isnan(number), number)
+    return f"nanvl({value}, NULL)"
 
 
-def toward_zero(number: Column) -> Column:
+def toward_zero(column: str) -> str:
     """The number without its fraction, still as a double so that nothing overflows."""
-    return number - number % 1.0
-
-
-def or_false(condition: Column) -> Column:
-    """The condition, with unknown counted as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def all_present(*names: str) -> Column:
-    """True where none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return f"({column} - {column} % 1)"

@@ -1,18 +1,15 @@
-"""The standard normal distribution as column expressions, since Spark SQL has no error function."""
+"""The standard normal distribution as a formula, since Spark SQL has no error function."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fumetrace.functions.formulas import number
 
 # With this many terms, the series below the switch and the fraction above it are good to ten digits.
 _TERMS = 24
 _SWITCH = 2.5
 
 
-def inverse_mills_ratio(z: str) -> Column:
+def inverse_mills_ratio(z: str) -> str:
     """Density over distribution function at column `z`, accurate even where both underflow.
 
     It uses the Taylor series near zero and Laplace's continued fraction in the tails
@@ -20,12 +17,10 @@ def inverse_mills_ratio(z: str) -> Column:
     """
     series, fraction = "1", f"abs({z})"
     for term in range(_TERMS, 0, -1):
-        series = f"1 + {z} * {z} * {1 / (2 * term + 1)}D * ({series})"
-        fraction = f"abs({z}) + {term} / ({fraction})"
-    value = F.col(z)
-    density = F.exp(-value * value / 2) / math.sqrt(2 * math.pi)
-    return (
-        F.when(value < -_SWITCH, F.expr(fraction))
-        .when(value > _SWITCH, density / (1 - density / F.expr(fraction)))
-        .otherwise(density / (0.5 + density * value * F.expr(series)))
-    )
+        series = f"(1 + {z} * {z} * {number(1 / (2 * term + 1))} * {series})"
+        fraction = f"(abs({z}) + {term} / {fraction})"
+    density = f"(exp(-{z} * {z} / 2) / sqrt(2 * pi()))"
+    return f"""CASE
+        WHEN {z} < -{_SWITCH} THEN {fraction}
+        WHEN {z} > {_SWITCH} THEN {density} / (1 - {density} / {fraction})
+        ELSE {density} / (0.5 + {density} * {z} * {series}) END"""

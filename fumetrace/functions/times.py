@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECONDS_PER_DAY = 86_400
 
 
-def midnight(day: date) -> Column:
+def midnight(day: date) -> str:
     """The start of a day as a clock time."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{day.isoformat()}'"
+
+
+def month_start(moment: str) -> str:
+    """The first day of a clock time's month."""
+    return f"trunc(date({moment}), 'month')"
 
 
-def year_month(moment: Column) -> Column:
-    """The month of a clock time as `YYYY-MM`."""
-    return F.substring_index(moment.cast("date").cast("string"), "-", 2)
+def year_month(moment: str) -> str:
+    """The month of a clock time or date as `YYYY-MM`."""
+    return f"substring_index(string(date({moment})), '-', 2)"
 
 
-def seconds_since(origin: date, moment: Column) -> Column:
-    """Seconds, with fractions, from the start of the day `origin` to a clock time."""
-    return (moment - midnight(origin)).cast("decimal(24,6)").cast("double")
+def days_since(origin: date, moment: str) -> str:
+    """Days, with fractions, from the start of the day `origin` to a clock time."""
+    return f"(double(cast({moment} - {midnight(origin)} AS DECIMAL(24, 6))) / {SECONDS_PER_DAY})"

@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace import schemas
 from fumetrace.calculation import Calculation
 from fumetrace.distributed.joins import last_per_group, null_safe_join, spread_join
 from fumetrace.distributed.scratch import materialize
+from fumetrace.functions.formulas import derive, number
 from fumetrace.operators.limits import check_configuration
 from fumetrace.rules import USUAL, Rules
 from fumetrace.sources.archive import Archive
 from fumetrace.sources.revisions import KeyedTable
 from fumetrace.sources.run_tables import RunRanges
 
-UPSERT, DELETE = "upsert", "delete"
 RELATIVE_TOLERANCE = 1e-9
 
+# Why an amendment cannot be applied; null for a valid one.
+_FAULT = """CASE
+    WHEN amended_at IS NULL THEN 'no_time'
+    WHEN (change_type IN ('upsert', 'delete')) IS NOT TRUE THEN 'unknown_change_type' END"""
+
 _REGISTER_LINE = ["run_id", "line_no"]
-_PRECEDENCE = ["amended_at", "amendment_id"]
+_PRECEDENCE = "struct(amended_at, amendment_id)"
 _COMPARED = ("result", "units", "not_detected")
-_ORIGINAL = 0
-
-
-def _fault() -> Column:
-    """Why an amendment cannot be applied; null for a valid one."""
-    known_type = F.coalesce("change_type", F.lit("")).isin(UPSERT, DELETE)
-    return F.when(F.isnull("amended_at"), "no_time").when(~known_type, "unknown_change_type")
 
 
 class AmendedRegister:
@@ -50,42 +47,39 @@ class AmendedRegister:
     def merge(self, amendments: DataFrame) -> None:
         """Apply the valid amendments and quarantine the others. Only the lines that change are written."""
         if not self.lines.revisions():
-            logins = self.archive["sample_logins"].distinct()
-            self.lines.replace(logins.to(schemas.LOGIN_AMENDMENTS), revision=_ORIGINAL)
-        self.quarantine.replace(amendments.withColumn("reason", _fault()).where("reason IS NOT NULL").distinct())
-
-        latest = last_per_group(amendments.where(_fault().isNull()), _REGISTER_LINE, _PRECEDENCE)
-        applied = (
-            self.lines.read(RunRanges.covering(amendments))
-            .where(F.col("amendment_id").isNotNull())
-            .select(*_REGISTER_LINE, F.struct(*_PRECEDENCE).alias("applied"))
-        )
-        newer = F.isnull("applied") | (F.struct(*_PRECEDENCE) > F.col("applied"))
-        self.lines.replace(latest.join(applied, _REGISTER_LINE, "left").where(newer))
+            self.lines.replace(self.archive["sample_logins"].distinct().to(schemas.LOGIN_AMENDMENTS))
+        runs = RunRanges.covering(amendments)
+        judged = derive(amendments, reason=_FAULT)
+        self.quarantine.replace(judged.where("reason IS NOT NULL").distinct(), runs=runs)
+
+        latest = last_per_group(judged.where("reason IS NULL"), _REGISTER_LINE, [_PRECEDENCE])
+        amended_before = self.lines.read(runs).where("amendment_id IS NOT NULL")
+        applied = amended_before.selectExpr(*_REGISTER_LINE, f"{_PRECEDENCE} AS applied")
+        newer = latest.join(applied, _REGISTER_LINE, "left").where(f"applied IS NULL OR {_PRECEDENCE} > applied")
+        self.lines.replace(newer, runs=runs)
 
     def read(self, runs: RunRanges | None = None) -> DataFrame:
         """The remaining lines in the form of `sample_logins`, with the `amendment_id` that set each."""
-        remaining = self.lines.read(runs).where(~F.col("change_type").eqNullSafe(DELETE))
-        return remaining.select(*schemas.SAMPLE_LOGINS.names, "amendment_id")
+        remaining = self.lines.read(runs).where("change_type IS DISTINCT FROM 'delete'")
+        return remaining.selectExpr(*schemas.SAMPLE_LOGINS.names, "amendment_id")
 
 
 def changed_results(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
     """The report rows that were added or removed, or whose result, units or detection changed."""
+    reports = {"old": old_report, "new": new_report}
     old, new = (
-        report.select(*schemas.REPORT_KEY, F.struct(*_COMPARED).alias(side))
-        for side, report in (("old", old_report), ("new", new_report))
-    )
-    before, after = F.col("old.result"), F.col("new.result")
-    differs = (
-        (F.col("old.units") != F.col("new.units"))
-        | (F.col("old.not_detected") != F.col("new.not_detected"))
-        | (before.isNull() != after.isNull())
-        | (F.abs(after - before) > RELATIVE_TOLERANCE * F.greatest(F.abs(before), F.abs(after)))
+        report.selectExpr(*schemas.REPORT_KEY, f"struct({', '.join(_COMPARED)}) AS {side}")
+        for side, report in reports.items()
     )
-    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(differs, "changed")
-    values = (F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _COMPARED for side in ("old", "new"))
+    noise = f"{number(RELATIVE_TOLERANCE)} * greatest(abs(old.result), abs(new.result))"
+    kind = f"""CASE
+        WHEN old IS NULL THEN 'added'
+        WHEN new IS NULL THEN 'removed'
+        WHEN old.units != new.units OR old.not_detected != new.not_detected
+            OR isnull(old.result) != isnull(new.result) OR abs(new.result - old.result) > {noise} THEN 'changed' END"""
+    values = (f"{side}.{name} AS {side}_{name}" for name in _COMPARED for side in reports)
     paired = null_safe_join(old, new, schemas.REPORT_KEY, "full")
-    return paired.where(kind.isNotNull()).select(*schemas.REPORT_KEY, kind.alias("change_kind"), *values)
+    return paired.selectExpr(*schemas.REPORT_KEY, f"{kind} AS change_kind", *values).where("change_kind IS NOT NULL")
 
 
 class AmendedReport:
@@ -99,26 +93,24 @@ class AmendedReport:
         self.archive = archive
         self.rules = rules
         self.register = AmendedRegister(archive, folder)
-        self.report = KeyedTable(archive.spark, f"{folder}/report", schemas.report_under(rules), ["run_id"])
+        self.report = KeyedTable(archive.spark, f"{folder}/amended_report", schemas.report_under(rules), ["run_id"])
 
     def reissue(self, amendments: DataFrame) -> DataFrame:
         """Merge amendments, recalculate just the runs whose register changed, and return the `changed_results`."""
         check_configuration(self.archive["element_settings"], self.archive["compound_conversions"])
         if not self.report.revisions():
-            self.report.replace(Calculation(self.archive, self.rules).report, revision=_ORIGINAL)
+            all_runs = RunRanges.covering(self.archive["sample_logins"])
+            self.report.replace(Calculation(self.archive, self.rules).report, runs=all_runs)
         self.register.merge(amendments)
 
-        revision = max(self.register.lines.revisions())
+        revision = self.register.lines.revisions()[-1]
         unreported = range(self.report.next_revision(), revision + 1)
         runs = materialize(self.register.lines.written_in(*unreported).select("run_id").distinct())
         ranges = RunRanges.covering(runs)
-
-        def of_amended_runs(rows: DataFrame) -> DataFrame:
-            return spread_join(rows, runs, ["run_id"], "left_semi")
-
-        amended = self.archive.replacing(
-            readings=of_amended_runs(ranges.select(self.archive["readings"])),
-            sample_logins=of_amended_runs(self.register.read(ranges).drop("amendment_id")),
+        readings, logins, old_report = (
+            spread_join(rows, runs, ["run_id"], "left_semi")
+            for rows in (ranges.select(self.archive["readings"]), self.register.read(ranges), self.report.read(ranges))
         )
-        self.report.replace(Calculation(amended, self.rules).report, keys=runs, revision=revision)
-        return changed_results(of_amended_runs(self.report.read(ranges, before=revision)), self.report.written_in(revision))
+        amended = Calculation(self.archive.replacing(readings=readings, sample_logins=logins), self.rules)
+        self.report.replace(amended.report, runs, revision, ranges)
+        return changed_results(old_report, self.report.written_in(revision))

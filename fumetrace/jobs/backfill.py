@@ -5,12 +5,12 @@ from __future__ import annotations
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace import schemas
 from fumetrace.calculation import Calculation
 from fumetrace.distributed.joins import spread_join
-from fumetrace.distributed.scratch import materialize
+from fumetrace.distributed.scratch import materialize_and_measure
+from fumetrace.functions.formulas import derive, summarize
 from fumetrace.operators.limits import check_configuration
 from fumetrace.rules import USUAL, Rules
 from fumetrace.sources.archive import Archive
@@ -21,8 +21,20 @@ _COUNTS = ("n_readings", "n_register_lines", "n_report_rows", "n_results")
 MANIFEST = schemas.table(run_id=schemas.LONG, **dict.fromkeys(_COUNTS, schemas.LONG), run_status=schemas.TEXT)
 
 
-def _count_lines(rows: DataFrame, position: str, name: str) -> DataFrame:
-    return rows.groupBy("run_id").agg(F.count_distinct(position).alias(name))
+def _manifest_entries(runs: DataFrame, readings: DataFrame, logins: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per run, what went in and what was stored for it."""
+    for counts in (
+        summarize(readings, ["run_id"], n_readings="count(DISTINCT row_seq)"),
+        summarize(logins, ["run_id"], n_register_lines="count(DISTINCT line_no)"),
+        summarize(stored, ["run_id"], n_report_rows="count(*)", n_results="count(result)"),
+    ):
+        runs = runs.join(counts, "run_id", "left")
+    status = """CASE
+        WHEN n_readings IS NULL THEN 'no_export'
+        WHEN n_register_lines IS NULL THEN 'no_register'
+        WHEN n_report_rows IS NULL THEN 'no_rows'
+        ELSE 'reported' END"""
+    return derive(runs, run_status=status).fillna(0, subset=list(_COUNTS))
 
 
 class Backfill:
@@ -45,42 +57,29 @@ class Backfill:
         `stop_after`, this call does only that many and leaves the rest to the next.
         """
         check_configuration(self.archive["element_settings"], self.archive["compound_conversions"])
-        runs = self.archive["readings"].select("run_id").union(self.archive["sample_logins"].select("run_id"))
-        pending = materialize(runs.distinct().join(self.manifest.read(), "run_id", "left_anti"))
-        for ranges in self._cut(pending, max(1, portions - self.manifest.next_revision()))[:stop_after]:
+        pending, plan = self._plan(max(1, portions - self.manifest.next_revision()))
+        for ranges in plan[:stop_after]:
             self._report_portion(ranges.select(pending), ranges)
         return self.manifest.read()
 
-    @staticmethod
-    def _cut(runs: DataFrame, portions: int) -> list[RunRanges]:
-        """Consecutive ranges with about equally many runs. Ranges reach the scans, unlike a hash of the id."""
-        fractions = [portion / portions for portion in range(portions + 1)]
-        first, last, cuts = runs.agg(F.min("run_id"), F.max("run_id"), F.percentile_approx("run_id", fractions)).first()
-        if cuts is None:
-            return []
-        ends = sorted({first - 1, last} | {cut for cut in cuts[1:-1] if first <= cut <= last})
-        return [RunRanges(((below + 1, top),)) for below, top in pairwise(ends)]
+    def _plan(self, portions: int) -> tuple[DataFrame, list[RunRanges]]:
+        """The unfinished runs, and ranges with about equally many of them. Ranges reach the scans, unlike a hash."""
+        runs = self.archive["readings"].select("run_id").union(self.archive["sample_logins"].select("run_id"))
+        fractions = ", ".join(f"{portion} / {portions}" for portion in range(1, portions + 1))
+        pending, spread = materialize_and_measure(
+            runs.distinct().join(self.manifest.read(), "run_id", "left_anti"),
+            low="min(run_id)",
+            high="max(run_id)",
+            cuts=f"percentile_approx(run_id, array({fractions}))",
+        )
+        low, high, cuts = spread.values()
+        ends = sorted({low - 1, high, *(cut for cut in cuts if low <= cut <= high)}) if cuts else []
+        return pending, [RunRanges(((below + 1, top),)) for below, top in pairwise(ends)]
 
     def _report_portion(self, runs: DataFrame, ranges: RunRanges) -> None:
-        readings, logins = (
-            spread_join(ranges.select(self.archive[table]), runs, ["run_id"], "left_semi")
-            for table in ("readings", "sample_logins")
-        )
-        portion = Calculation(self.archive.replacing(readings=readings, sample_logins=logins), self.rules)
+        readings, logins = (ranges.select(self.archive[table]) for table in ("readings", "sample_logins"))
+        unfinished = spread_join(logins, runs, ["run_id"], "left_semi")
+        portion = Calculation(self.archive.replacing(readings=readings, sample_logins=unfinished), self.rules)
         revision = self.report.next_revision()
-        self.report.replace(portion.report, keys=runs, revision=revision)
-
-        stored = self.report.written_in(revision).groupBy("run_id")
-        status = (
-            F.when(F.isnull("n_readings"), "no_export")
-            .when(F.isnull("n_register_lines"), "no_register")
-            .when(F.isnull("n_report_rows"), "no_rows")
-            .otherwise("reported")
-        )
-        self.manifest.append(
-            runs.join(_count_lines(readings, "row_seq", "n_readings"), "run_id", "left")
-            .join(_count_lines(logins, "line_no", "n_register_lines"), "run_id", "left")
-            .join(stored.agg(F.count("*").alias("n_report_rows"), F.count("result").alias("n_results")), "run_id", "left")
-            .withColumn("run_status", status)
-            .fillna(0, subset=list(_COUNTS))
-        )
+        self.report.replace(portion.report, runs, revision, ranges)
+        self.manifest.append(_manifest_entries(runs, readings, logins, self.report.written_in(revision)), runs=ranges)

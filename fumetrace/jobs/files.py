@@ -30,6 +30,11 @@ _LOADERS = {
 }
 
 
+def _current_records(files: DataFrame) -> DataFrame:
+    """The records of the current files, split once for all who read them."""
+    return materialize(inbox.read_records(inbox.check_files(inbox.current_files(files))))
+
+
 def load_files(files: DataFrame, kind: str, output_folder: str) -> DataFrame:
     """Load each run's current file of one kind into `<kind>_lines`, and return that whole table.
 
@@ -38,20 +43,19 @@ def load_files(files: DataFrame, kind: str, output_folder: str) -> DataFrame:
     """
     spark = files.sparkSession
     to_lines, schema = _LOADERS[kind]
-    current = materialize(inbox.check_files(inbox.current_files(files.where(F.col("kind") == kind))))
-    records = inbox.split_records(current)
+    records = _current_records(files.where(F.col("kind") == kind))
 
     quarantine = KeyedTable(spark, f"{output_folder}/{kind}_quarantine", inbox.QUARANTINE, ["run_id", "file_id"])
-    quarantine.replace(inbox.quarantined(current, records), keys=current)
+    quarantine.replace(inbox.quarantined(records), keys=records)
     lines = KeyedTable(spark, f"{output_folder}/{kind}_lines", schema, ["run_id"])
-    lines.replace(to_lines(records), keys=current)
+    lines.replace(to_lines(records), keys=records)
     return lines.read()
 
 
 def report_of_records(records: DataFrame, configuration: Archive, rules: Rules = USUAL) -> DataFrame:
     """The report of the runs with records of both kinds, with each file's further cells in the `EXTRAS` columns."""
     archive = configuration.replacing(readings=inbox.export_lines(records), sample_logins=inbox.register_lines(records))
-    return Calculation(archive, rules).report.select(*schemas.report_under(rules).names, *EXTRAS.values())
+    return Calculation(archive, rules).report.selectExpr(*schemas.report_under(rules).names, *EXTRAS.values())
 
 
 def spread_extra_cells(report: DataFrame, max_columns: int = 200) -> DataFrame:
@@ -61,8 +65,7 @@ def spread_extra_cells(report: DataFrame, max_columns: int = 200) -> DataFrame:
     JSON column instead.
     """
     listed = (
-        report.select(F.lit(kind).alias("kind"), F.explode(f"{extras}.header").alias("header"))
-        for kind, extras in EXTRAS.items()
+        report.selectExpr(f"'{kind}' AS kind", f"explode({extras}.header) AS header") for kind, extras in EXTRAS.items()
     )
     headers = DataFrame.union(*listed).distinct().orderBy("kind", "header").take(max_columns + 1)
     cells = {kind: F.map_from_entries(extras) for kind, extras in EXTRAS.items()}
@@ -86,9 +89,8 @@ def report_files(
 
     Rejected files and malformed records go to `Quarantine-YYYYMMDD`. A rerun replaces both.
     """
-    current = materialize(inbox.check_files(inbox.current_files(files)))
-    records = inbox.split_records(current)
-    publish_by_run(inbox.quarantined(current, records), output_folder, f"Quarantine-{report_date:%Y%m%d}")
+    records = _current_records(files)
+    publish_by_run(inbox.quarantined(records), output_folder, f"Quarantine-{report_date:%Y%m%d}")
     report = materialize(report_of_records(records, configuration, rules))
     write_results(spread_extra_cells(report), output_folder, report_date)
     return report

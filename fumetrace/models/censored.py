@@ -1,103 +1,104 @@
-"""Log-normal exposure distributions in which a non-detect means "somewhere below this limit"."""
+"""Log-normal exposure distributions in which a non-detect means "somewhere below this limit".
+
+The parameters are `precision` = 1 / sigma and `shift` = (mu - center) / sigma, in which the
+likelihood is concave (Olsen, 1978). `center` is the mean of the detected logarithms.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fumetrace.analytics.exposures import positive_results
 from fumetrace.distributed.iteration import until_settled
 from fumetrace.distributed.joins import spread_join
 from fumetrace.distributed.scratch import materialize
+from fumetrace.functions.formulas import derive, summarize
 from fumetrace.functions.normal import inverse_mills_ratio
 
 Z_95 = 1.645
 
 _GROUP = ["analyte", "units"]
-_FIXED = ("n_detected", "n_not_detected", "center", "scatter")
-# Newton's method squares the error, so the step after one this small would be lost in rounding.
+# Newton's method squares the error, so after a step this small the estimate is good to ten digits.
 _LAST_STEP = 1e-5
 
 
 def _starting_points(values: DataFrame, min_distinct: int) -> DataFrame:
     """Per group the detected results' sufficient statistics, and a fit that takes non-detects at face value."""
-    weight, value, detected = F.col("count"), F.col("value"), ~F.col("not_detected")
-    sums = (
-        values.groupBy(*_GROUP)
-        .agg(
-            F.count_if(detected).alias("n_distinct"),
-            *(F.sum(weight * value**power).alias(f"all{power}") for power in (1, 2)),
-            *(F.sum(F.when(detected, weight * value**power)).alias(f"detected{power}") for power in (1, 2)),
-            F.sum(weight).alias("n"),
-            F.sum(F.when(detected, weight)).alias("n_detected"),
-        )
-        .where(F.col("n_distinct") >= min_distinct)
+    detected = "FILTER (WHERE NOT not_detected)"
+    moments = summarize(
+        values,
+        _GROUP,
+        n_distinct=f"count(*) {detected}",
+        n_results="sum(weight)",
+        n=f"sum(weight) {detected}",
+        center=f"sum(weight * value) {detected} / sum(weight) {detected}",
+        squares=f"sum(weight * value * value) {detected}",
+        mean="sum(weight * value) / sum(weight)",
+        mean_square="sum(weight * value * value) / sum(weight)",
     )
-    center, mean = F.col("detected1") / F.col("n_detected"), F.col("all1") / F.col("n")
-    precision = 1 / F.sqrt(F.greatest(F.col("all2") / F.col("n") - mean * mean, F.lit(1e-12)))
-    return sums.select(
+    return moments.where(f"n_distinct >= {min_distinct}").selectExpr(
         *_GROUP,
-        "n_detected",
-        (F.col("n") - F.col("n_detected")).alias("n_not_detected"),
-        center.alias("center"),
-        F.greatest(F.col("detected2") - F.col("detected1") * center, F.lit(1e-18)).alias("scatter"),
-        ((mean - center) * precision).alias("shift"),
-        precision.alias("precision"),
+        "n_results",
+        "n",
+        "center",
+        "greatest(squares - n * center * center, 1e-18) AS scatter",
+        "1 / sqrt(greatest(mean_square - mean * mean, 1e-12)) AS precision",
+        "(mean - center) * precision AS shift",
     )
 
 
-def fit_censored_lognormal(exposed: DataFrame, min_distinct: int = 10) -> DataFrame:
-    """Maximum-likelihood geometric mean, deviation and 95th percentile per element and units.
-
-    The parameters are `precision` = 1 / sigma and `shift` = (mu - center) / sigma, in which the
-    likelihood is concave (Olsen, 1978). Detected results enter through three sums, so each Newton
-    step passes over the distinct limits of the non-detects only, for all groups at once.
-    """
-    values = materialize(
-        positive_results(exposed).groupBy(*_GROUP, "not_detected", "result").count().withColumn("value", F.ln("result"))
+def _newton_step(limits: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Move every group's estimate towards the maximum. A step may at most halve the precision."""
+    terms = derive(
+        spread_join(limits, estimates, _GROUP, "inner"),
+        offset="value - center",
+        z="precision * offset - shift",
+        mills=inverse_mills_ratio("z"),
+        pull="weight * mills",
+        bend="pull * (mills + z)",
     )
-    limits = values.where("not_detected").select(*_GROUP, "value", "count")
-
-    n, scatter, shift, precision = (F.col(name) for name in ("n_detected", "scatter", "shift", "precision"))
-    limit, mills, mills_of_z = F.col("value") - F.col("center"), F.col("mills"), inverse_mills_ratio("z")
-    pull, bend = F.col("count") * mills, F.col("count") * mills * (mills + F.col("z"))
-    terms = {"pull0": pull, "pull1": pull * limit, "bend0": bend, "bend1": bend * limit, "bend2": bend * limit * limit}
-    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    derivatives = summarize(
+        terms,
+        estimates.columns,
+        slope_shift="-n * shift - sum(pull)",
+        slope_precision="n / precision - precision * scatter + sum(pull * offset)",
+        curve_shift="n + sum(bend)",
+        curve_both="sum(bend * offset)",
+        curve_precision="n / (precision * precision) + scatter + sum(bend * offset * offset)",
+    )
+    steps = derive(
+        derivatives,
+        determinant="curve_shift * curve_precision - curve_both * curve_both",
+        to_shift="(curve_precision * slope_shift + curve_both * slope_precision) / determinant",
+        to_precision="(curve_shift * slope_precision + curve_both * slope_shift) / determinant",
+        damping="greatest(1, -2 * to_precision / precision)",
+    )
+    return derive(
+        steps,
+        shift="shift + to_shift / damping",
+        precision="precision + to_precision / damping",
+        settled=f"abs(to_shift) + abs(to_precision) / precision < {_LAST_STEP}",
+    ).selectExpr(*estimates.columns, "settled")
 
-    slope_shift = -n * shift - F.col("pull0")
-    slope_precision = n / precision - precision * scatter + F.col("pull1")
-    curve_shift, curve_both = n + F.col("bend0"), F.col("bend1")
-    curve_precision = n / (precision * precision) + scatter + F.col("bend2")
-    determinant = curve_shift * curve_precision - curve_both * curve_both
-    newton = {
-        "to_shift": (curve_precision * slope_shift + curve_both * slope_precision) / determinant,
-        "to_precision": (curve_shift * slope_precision + curve_both * slope_shift) / determinant,
-    }
-    # A step may at most halve the precision, which keeps it positive.
-    damping = F.greatest(F.lit(1.0), -2 * F.col("to_precision") / precision)
-    moved = [
-        (shift + F.col("to_shift") / damping).alias("shift"),
-        (precision + F.col("to_precision") / damping).alias("precision"),
-        (F.abs("to_shift") + F.abs("to_precision") / precision < _LAST_STEP).alias("settled"),
-    ]
 
-    def step(estimates: DataFrame) -> DataFrame:
-        censored = (
-            spread_join(limits, estimates, _GROUP, "inner")
-            .withColumn("z", precision * limit - shift)
-            .withColumn("mills", mills_of_z)
-            .groupBy(*_GROUP)
-            .agg(*sums)
-        )
-        joined = estimates.join(censored, _GROUP, "left").fillna(0.0, subset=list(terms))
-        return joined.withColumns(newton).select(*_GROUP, *_FIXED, *moved)
+def fit_censored_lognormal(exposed: DataFrame, min_distinct: int = 10) -> DataFrame:
+    """Maximum-likelihood geometric mean, deviation and 95th percentile per element and units.
 
-    mu, sigma = F.col("center") + shift / precision, 1 / precision
-    return until_settled(materialize(_starting_points(values, min_distinct)), step).select(
+    Detected results enter through three sums, so each step passes over the distinct limits of the
+    non-detects only, for all groups at once.
+    """
+    positive = derive(exposed.where("result > 0 AND result < double('inf')"), value="ln(result)")
+    values = materialize(summarize(positive, [*_GROUP, "not_detected", "value"], weight="count(*)"))
+    start = materialize(_starting_points(values, min_distinct))
+    # A weightless limit per group keeps the groups without any non-detect in the sums.
+    weightless = start.selectExpr(*_GROUP, "center AS value", "0 AS weight")
+    limits = values.where("not_detected").drop("not_detected").unionByName(weightless)
+    return until_settled(start, partial(_newton_step, limits)).selectExpr(
         *_GROUP,
-        (n + F.col("n_not_detected")).alias("n_results"),
-        "n_not_detected",
-        F.exp(mu).alias("geometric_mean"),
-        F.exp(sigma).alias("geometric_sd"),
-        F.exp(mu + Z_95 * sigma).alias("p95"),
+        "n_results",
+        "n_results - n AS n_not_detected",
+        "exp(center + shift / precision) AS geometric_mean",
+        "exp(1 / precision) AS geometric_sd",
+        f"exp(center + (shift + {Z_95}) / precision) AS p95",
     )

@@ -14,7 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fumetrace.distributed.scratch import in_fixed_order, materialize
+from fumetrace.distributed.joins import spread_join
+from fumetrace.distributed.scratch import in_fixed_order, materialize, materialize_and_measure
+from fumetrace.functions.formulas import derive, number, summarize
 from fumetrace.functions.times import midnight
 from fumetrace.sources.filesystem import publish
 
@@ -22,58 +24,63 @@ MODEL_NAME, QUALITY_NAME = "model", "quality"
 HASH_BUCKETS = 2**14
 
 
-def _training_cells(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Equal examples as one weighted row, so that the optimiser passes over combinations and not over the archive.
+def _labelled(cells: DataFrame, side: str) -> DataFrame:
+    """One weighted row per cell and label, from the counts of the `train` or the `test` side."""
+    both_labels = f"stack(2, 0D, double({side}_no), 1D, double({side}_yes)) AS (label, weight)"
+    return cells.selectExpr("*", both_labels).where("weight > 0")
 
-    Jeffreys' prior, half a featureless example of each label, keeps the fit finite where a label never occurs.
-    """
-    cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(
-        F.count("*").cast("double").alias("weight")
-    )
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-    return cells.unionByName(prior, allowMissingColumns=True)
 
-
-def _fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    cells, totals = in_fixed_order(_training_cells(examples, features, label), [*features, "label"], weight=F.sum("weight"))
+def _fit(cells: DataFrame, features: Sequence[str], n_cells: int, n_examples: int) -> PipelineModel:
+    """Jeffreys' prior, half a featureless example of each label, keeps the fit finite where a label never occurs."""
+    prior = cells.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
+    training = _labelled(cells, "train").unionByName(prior, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_BUCKETS)
     # Spark averages the loss, so this penalty is a standard normal prior on every coefficient.
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / totals["weight"], standardization=False, maxIter=40, tol=1e-5
+        weightCol="weight", regParam=1 / (n_examples + 1), standardization=False, maxIter=30, tol=1e-5
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+    model = regression.fit(hasher.transform(in_fixed_order(training, [*features, "label"], n_cells)))
+    return PipelineModel([hasher, model])
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def _quality(tested: DataFrame, label: str) -> DataFrame:
-    """One row that says how well held-out examples were predicted. The area needs both labels."""
-    outcomes = materialize(tested.groupBy("probability", F.col(label).cast("double").alias("label")).count())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="count", numBins=0)
-    area = math.nan if outcomes.isEmpty() else evaluator.evaluate(outcomes)
-    weight, truth = F.col("count"), F.col("label")
-    return outcomes.agg(
-        F.coalesce(F.sum(weight), F.lit(0)).alias("n_tested"),
-        F.coalesce(F.sum(weight * truth).cast("long"), F.lit(0)).alias("n_positive"),
-        F.when(F.min(truth) < F.max(truth), area).alias("area_under_roc"),
-        (F.sum(weight * (F.col("probability") - truth) ** 2) / F.sum(weight)).alias("brier_score"),
+def _quality(tested: DataFrame) -> DataFrame:
+    """One row that says how well the held-out examples were predicted. The area needs both labels."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight", numBins=0)
+    area = math.nan if tested.isEmpty() else evaluator.evaluate(tested)
+    return tested.selectExpr(
+        "bigint(coalesce(sum(weight), 0)) AS n_tested",
+        "bigint(coalesce(sum(weight * label), 0)) AS n_positive",
+        f"if(min(label) < max(label), {number(area)}, NULL) AS area_under_roc",
+        "sum(weight * pow(probability - label, 2)) / sum(weight) AS brier_score",
     )
 
 
 def train_and_test(examples: DataFrame, features: Sequence[str], label: str, test_from: date, folder: str) -> DataFrame:
     """Learn `label` from the examples measured before `test_from`, and return all with `is_test` and `probability`.
 
-    The model and its quality on the later examples are saved in `folder`.
+    Features must be coarse and never null. Examples with equal features are pooled into one cell, so
+    that training and scoring pass over combinations and not over the archive. The model and its
+    quality on the later examples are saved in `folder`.
     """
     spark = examples.sparkSession
-    examples = materialize(examples.withColumn("is_test", F.col("measured_at") >= midnight(test_from)))
-    model = _fit(examples.where("NOT is_test"), features, label)
+    examples = materialize(derive(examples, is_test=f"measured_at >= {midnight(test_from)}").drop("measured_at"))
+    counts = {
+        f"{side}_{answer}": f"count_if(is_test = {is_test} AND {label} = {truth})"
+        for side, is_test in (("train", False), ("test", True))
+        for answer, truth in (("no", False), ("yes", True))
+    }
+    cells, sizes = materialize_and_measure(
+        summarize(examples, features, **counts), n_cells="count(*)", n_examples="coalesce(sum(train_no + train_yes), 0)"
+    )
+    model = _fit(cells, features, **sizes)
     publish(spark, folder, MODEL_NAME, model.save)
-    predictions = _predict(model, examples)
-    publish(spark, folder, QUALITY_NAME, _quality(predictions.where("is_test"), label).write.json)
-    return predictions
+    scored = materialize(_predict(model, cells))
+    publish(spark, folder, QUALITY_NAME, _quality(_labelled(scored, "test")).write.json)
+    return spread_join(examples, scored.drop(*counts), features)
 
 
 def apply_saved(rows: DataFrame, folder: str) -> DataFrame:

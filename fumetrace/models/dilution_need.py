@@ -5,46 +5,40 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fumetrace.functions.formulas import derive, summarize
 from fumetrace.models.classifier import apply_saved, train_and_test
-from fumetrace.operators.blanks import is_field_blank
+from fumetrace.operators.blanks import IS_FIELD_BLANK
 from fumetrace.operators.selection import MEASUREMENT_KEY, join_login
 
-FEATURES = ("analyte", "for_request", "on_medium", "field_blank", "volume_doublings", "log_ceiling")
-
 _TYPICAL_LITRES = 500
 
-
-def _describe(planned: DataFrame) -> DataFrame:
-    """Add the `FEATURES`. The ordered test reveals the kind of work, and so which metals to expect in bulk."""
-    doublings = F.rint(F.log2(F.col("air_volume") / _TYPICAL_LITRES))
-    return planned.withColumns(
-        {
-            "for_request": F.concat_ws("|", "analyte", F.lower(F.trim("requested_test"))),
-            "on_medium": F.concat_ws("|", "analyte", "matrix"),
-            "field_blank": is_field_blank().cast("double"),
-            "volume_doublings": F.coalesce(doublings, F.lit(0.0)),
-            "log_ceiling": F.coalesce(F.ln("ceiling"), F.lit(0.0)),
-        }
-    )
+# The ordered test reveals the kind of work, and so which metals to expect in bulk.
+_DERIVED_FEATURES = {
+    "for_request": "concat_ws('|', analyte, lower(trim(requested_test)))",
+    "on_medium": "concat_ws('|', analyte, matrix)",
+    "field_blank": f"double({IS_FIELD_BLANK})",
+    "volume_doublings": f"coalesce(rint(log2(air_volume / {_TYPICAL_LITRES})), 0)",
+    "ceiling_doublings": "coalesce(rint(log2(ceiling)), 0)",
+}
+FEATURES = ("analyte", *_DERIVED_FEATURES)
 
 
 def train_dilution_model(register: DataFrame, candidates: DataFrame, test_from: date, folder: str) -> DataFrame:
     """Train and save the model, and return its prediction for every measured register line and element."""
-    outcomes = candidates.groupBy(*MEASUREMENT_KEY).agg(
-        F.bool_or(F.col("conc") * F.col("dilution") > F.col("ceiling")).alias("needs_dilution"),
-        F.min("measured_at").alias("measured_at"),
-        F.max("ceiling").alias("ceiling"),
-    )
-    examples = _describe(join_login(register, outcomes)).select(
-        "run_id", "line_no", "measured_at", "needs_dilution", *FEATURES
-    )
-    return train_and_test(examples, FEATURES, "needs_dilution", test_from, folder).select(
-        "run_id", "line_no", "analyte", "needs_dilution", "is_test", "probability"
+    outcomes = summarize(
+        candidates,
+        MEASUREMENT_KEY,
+        needs_dilution="bool_or(conc * dilution > ceiling)",
+        measured_at="min(measured_at)",
+        ceiling="max(ceiling)",
     )
+    described = derive(join_login(register, outcomes), **_DERIVED_FEATURES)
+    examples = described.selectExpr("run_id", "line_no", "measured_at", "needs_dilution", *FEATURES)
+    predictions = train_and_test(examples, FEATURES, "needs_dilution", test_from, folder)
+    return predictions.selectExpr("run_id", "line_no", "analyte", "needs_dilution", "is_test", "probability")
 
 
 def predict_dilution_need(planned: DataFrame, folder: str) -> DataFrame:
     """Add `probability` to clean register lines that each carry an `analyte` to be measured and its `ceiling`."""
-    return apply_saved(_describe(planned), folder).select(*planned.columns, "probability")
+    return apply_saved(derive(planned, **_DERIVED_FEATURES), folder).drop(*_DERIVED_FEATURES)

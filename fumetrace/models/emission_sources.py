@@ -17,10 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.cells import finite
+from fumetrace.functions.formulas import derive, summarize, texts
+from fumetrace.operators.limits import ConfigurationError
+from fumetrace.schemas import DOUBLE, INT, LONG, TEXT, table
 from fumetrace.sources.filesystem import publish
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
@@ -31,6 +33,12 @@ RELATIVE_UNCERTAINTY = 0.3
 # There are 118 elements; far more symbols than that means broken settings.
 MAX_ELEMENTS = 1000
 
+CONTRIBUTIONS = table(
+    run_id=LONG, line_no=LONG, sample_number=TEXT, source_id=INT, contribution_ug=DOUBLE, share=DOUBLE, misfit=DOUBLE
+)
+
+Batches = Iterator[pa.RecordBatch]
+
 _SAMPLE = ("run_id", "line_no", "sample_number")
 _SWEEPS = 8
 _IMPUTATIONS = 3
@@ -72,7 +80,7 @@ def _fit_amounts(batch: pa.RecordBatch, symbols: list[str], profiles: np.ndarray
     return amounts, weights, targets
 
 
-def _profile_sums(batches: Iterator[pa.RecordBatch], symbols: list[str], profiles: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _profile_sums(batches: Batches, symbols: list[str], profiles: np.ndarray) -> Batches:
     """Per element the normal equations for its share in each source, and the loss, as one flat vector."""
     total = 0.0
     for batch in batches:
@@ -82,7 +90,7 @@ def _profile_sums(batches: Iterator[pa.RecordBatch], symbols: list[str], profile
     yield pa.record_batch({"place": np.arange(np.size(total)), "value": np.ravel(total)})
 
 
-def _apportion(batches: Iterator[pa.RecordBatch], symbols: list[str], profiles: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _apportion(batches: Batches, symbols: list[str], profiles: np.ndarray) -> Batches:
     """Per sample and source, the mass that the source explains among the elements measured."""
     sources = profiles.shape[1]
     for batch in batches:
@@ -104,32 +112,42 @@ def _apportion(batches: Iterator[pa.RecordBatch], symbols: list[str], profiles:
 
 def _sample_vectors(exposed: DataFrame) -> DataFrame:
     """Per sample with a detected element, the masses of its configured elements, whose number bounds the list."""
-    mass, limit = F.col("qc_corrected_ug"), F.col("loq_per_sample")
-    weight = finite(F.try_divide(F.lit(1.0), (RELATIVE_UNCERTAINTY * mass) ** 2 + limit**2))
-    entry = F.struct("analyte", mass.alias("mass"), weight.alias("weight"), "not_detected")
-    return (
-        exposed.where((limit > 0) & (weight > 0))
-        .groupBy(*_SAMPLE)
-        .agg(F.collect_list(entry).alias("entries"), F.bool_and("not_detected").alias("nothing_detected"))
-        .where("NOT nothing_detected")
-        .drop("nothing_detected")
+    variance = f"pow({RELATIVE_UNCERTAINTY} * qc_corrected_ug, 2) + pow(loq_per_sample, 2)"
+    weighted = derive(exposed, mass="qc_corrected_ug", weight=finite(f"try_divide(1, {variance})"))
+    samples = summarize(
+        weighted.where("loq_per_sample > 0 AND weight > 0"),
+        _SAMPLE,
+        entries="collect_list(struct(analyte, mass, weight, not_detected))",
     )
+    return samples.where("array_contains(entries.not_detected, false)")
 
 
-def _learn_profiles(samples: DataFrame, symbols: list[str], start: np.ndarray, passes: int, tolerance: float) -> np.ndarray:
-    """Alternate between amounts and profiles until a pass improves the loss by less than `tolerance` of it."""
-    profiles, sources, last_loss = start / start.sum(axis=0), start.shape[1], np.inf
-    for _ in range(passes):
-        parts = samples.select("entries").mapInArrow(
-            partial(_profile_sums, symbols=symbols, profiles=profiles), "place long, value double"
-        )
-        sums = np.reshape([value for _, value in sorted(parts.groupBy("place").sum("value").collect())], (len(symbols), -1))
-        gram, moment, loss = sums[:, : sources**2], sums[:, sources**2 : -1], sums[:, -1].sum()
-        if last_loss - loss < tolerance * loss:
+def _elements_by_dominance(samples: DataFrame) -> list[str]:
+    """All symbols, starting with the element that is most often the heaviest of its sample."""
+    entries = samples.selectExpr("array_max(entries.mass) AS largest", "inline(entries)")
+    dominance = summarize(entries, ["analyte"], dominates="count_if(mass = largest)").take(MAX_ELEMENTS + 1)
+    if len(dominance) > MAX_ELEMENTS:
+        raise ConfigurationError(f"the settings list more than {MAX_ELEMENTS} elements")
+    return [row.analyte for row in sorted(dominance, key=lambda row: (-row.dominates, row.analyte))]
+
+
+def _learn_profiles(samples: DataFrame, symbols: list[str], sources: int, passes: int, tolerance: float) -> np.ndarray:
+    """Alternate between amounts and profiles until a pass improves the loss by less than `tolerance` of it.
+
+    Each source starts out as one of the leading `symbols`, nearly pure.
+    """
+    profiles, last_loss = np.eye(len(symbols), sources) + 0.01, np.inf
+    for _ in range(passes if symbols else 0):
+        profiles /= profiles.sum(axis=0)
+        task = partial(_profile_sums, symbols=symbols, profiles=profiles)
+        parts = samples.select("entries").mapInArrow(task, "place long, value double")
+        totals = sorted(summarize(parts, ["place"], value="sum(value)").collect())
+        gram, moment, loss = np.hsplit(np.reshape([row.value for row in totals], (len(symbols), -1)), [sources**2, -1])
+        if last_loss - loss.sum() < tolerance * loss.sum():
             break
-        improved = _non_negative_fit(gram.reshape(-1, sources, sources), moment, profiles) + 1e-12
-        profiles, last_loss = improved / improved.sum(axis=0), loss
-    return profiles
+        profiles = _non_negative_fit(gram.reshape(-1, sources, sources), moment, profiles) + 1e-12
+        last_loss = loss.sum()
+    return profiles / profiles.sum(axis=0)
 
 
 def apportion_sources(
@@ -137,31 +155,20 @@ def apportion_sources(
 ) -> DataFrame:
     """One row per sample and source, with the mass and share that it explains and the sample's `misfit`.
 
-    A misfit near 1 means that the model is off by about the assumed uncertainty. Each source starts
-    from one of the elements that most often dominate a sample. The learned profiles, as mass
-    fractions per element, are written to `folder`.
+    A misfit near 1 means that the model is off by about the assumed uncertainty. `source_marker` is
+    the source's heaviest element. The learned profiles, as mass fractions, are written to `folder`.
     """
     spark = exposed.sparkSession
     samples = materialize(_sample_vectors(exposed))
-    entries = samples.select(F.array_max("entries.mass").alias("largest"), F.inline("entries"))
-    dominance = entries.groupBy("analyte").agg(F.count_if(F.col("mass") == F.col("largest")).alias("dominates"))
-    symbols = [row.analyte for row in dominance.orderBy(F.desc("dominates"), "analyte").take(MAX_ELEMENTS + 1)]
-    if len(symbols) > MAX_ELEMENTS:
-        raise ValueError(f"the settings list more than {MAX_ELEMENTS} elements")
-
-    profiles = np.eye(len(symbols), sources) + 0.01
-    if symbols:
-        profiles = _learn_profiles(samples, symbols, profiles, passes, tolerance)
+    symbols = _elements_by_dominance(samples)
+    profiles = _learn_profiles(samples, symbols, sources, passes, tolerance)
     fractions = {
         "source_id": np.tile(np.arange(sources, dtype=np.int32), len(symbols)),
         "analyte": pa.array(np.repeat(symbols, sources).tolist(), pa.string()),
         "mass_fraction": profiles.ravel(),
     }
-    publish(spark, folder, PROFILES_TABLE, spark.createDataFrame(pa.table(fractions)).coalesce(1).write.parquet)
-
-    markers = F.lit([symbols[place] for place in profiles.argmax(axis=0)] if symbols else [""])
-    return samples.mapInArrow(
-        partial(_apportion, symbols=symbols, profiles=profiles),
-        "run_id long, line_no long, sample_number string, "
-        "source_id int, contribution_ug double, share double, misfit double",
-    ).withColumn("source_marker", markers[F.col("source_id")])
+    publish(spark, folder, PROFILES_TABLE, spark.createDataFrame(pa.table(fractions)).write.parquet)
+
+    markers = [symbols[profile.argmax()] for profile in profiles.T if symbols]
+    contributions = samples.mapInArrow(partial(_apportion, symbols=symbols, profiles=profiles), CONTRIBUTIONS)
+    return derive(contributions, source_marker=f"string(get(array({texts(markers)}), source_id))")

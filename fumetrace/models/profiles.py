@@ -9,30 +9,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fumetrace.distributed.scratch import in_fixed_order
-from fumetrace.functions.cells import all_present
-from fumetrace.operators.exposure import is_detected
+from fumetrace.distributed.scratch import in_fixed_order, materialize
+from fumetrace.functions.cells import finite
+from fumetrace.functions.formulas import all_present, derive, summarize, text, texts
 from fumetrace.sources.filesystem import publish
 
 # The metals whose proportions separate welding, galvanising and soldering fumes.
 FUME_METALS = ("Fe", "Mn", "Cr", "Ni", "Pb", "Zn")
 CLUSTERS_TABLE = "clusters"
 
+_SAMPLE = ["run_id", "line_no", "sample_number"]
+
 
 def metal_profiles(exposed: DataFrame, metals: Sequence[str] = FUME_METALS) -> DataFrame:
     """The centred logarithms of the metals' masses, for samples that have them all and at least one detected."""
-    mass = F.col("qc_corrected_ug")
-    level = sum(map(F.col, metals)) / len(metals)
-    return (
-        exposed.where(F.col("analyte").isin(*metals) & (mass > 0))
-        .groupBy("run_id", "line_no", "sample_number")
-        .agg(
-            F.bool_or(is_detected()).alias("any_detected"),
-            *(F.max(F.when(F.col("analyte") == metal, F.ln(mass))).alias(metal) for metal in metals),
-        )
-        .where(F.col("any_detected") & all_present(*metals))
-        .select("run_id", "line_no", "sample_number", F.array(*(F.col(metal) - level for metal in metals)).alias("profile"))
+    logarithms = summarize(
+        exposed.where(f"analyte IN ({texts(metals)}) AND {finite('qc_corrected_ug')} > 0"),
+        _SAMPLE,
+        any_detected="bool_or(NOT not_detected)",
+        **{metal: f"max(ln(qc_corrected_ug)) FILTER (WHERE analyte = {text(metal)})" for metal in metals},
     )
+    level = f"({' + '.join(metals)}) / {len(metals)}"
+    centred = ", ".join(f"{metal} - {level}" for metal in metals)
+    complete = logarithms.where(f"any_detected AND {all_present(*metals)}")
+    return complete.selectExpr(*_SAMPLE, f"array({centred}) AS profile")
 
 
 def cluster_profiles(
@@ -43,20 +43,16 @@ def cluster_profiles(
     The clusters' sizes and mean profiles are written to `folder`.
     """
     spark = exposed.sparkSession
-    profiles, counts = in_fixed_order(metal_profiles(exposed, metals), ["run_id", "line_no"])
-    if counts["n_rows"]:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
-        assigned = model.transform(points)
+    points = materialize(metal_profiles(exposed, metals)).withColumn("features", array_to_vector(F.col("profile")))
+    if n_points := points.count():
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
+        assigned = k_means.fit(in_fixed_order(points, ["run_id", "line_no"], n_points)).transform(points)
     else:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
+        assigned = derive(points, cluster_id="0")
 
-    coordinates = {metal: F.col("profile")[place] for place, metal in enumerate(metals)}
-    summary = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("n_samples"), *(F.avg(value).alias(metal) for metal, value in coordinates.items())
-    )
+    coordinates = {metal: f"profile[{place}]" for place, metal in enumerate(metals)}
+    averages = {metal: f"avg({value})" for metal, value in coordinates.items()}
+    summary = summarize(assigned, ["cluster_id"], n_samples="count(*)", **averages)
     means = spark.read.schema(summary.schema).parquet(publish(spark, folder, CLUSTERS_TABLE, summary.write.parquet))
-    distance = F.sqrt(sum((value - F.col(metal)) ** 2 for metal, value in coordinates.items()))
-    return assigned.join(means, "cluster_id").select(
-        "run_id", "line_no", "sample_number", "cluster_id", distance.alias("distance")
-    )
+    squares = " + ".join(f"pow({value} - {metal}, 2)" for metal, value in coordinates.items())
+    return assigned.join(means, "cluster_id").selectExpr(*_SAMPLE, "cluster_id", f"sqrt({squares}) AS distance")

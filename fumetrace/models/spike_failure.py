@@ -4,74 +4,62 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.distributed.series import Running, scan_series
-from fumetrace.functions.cells import all_present
+from fumetrace.functions.formulas import clamped, derive, number
 from fumetrace.models.classifier import apply_saved, train_and_test
-from fumetrace.operators.cleaning import distinct_lines
+from fumetrace.operators.cleaning import LINE_KEY, distinct_lines
 from fumetrace.operators.roles import is_high, is_verification
 from fumetrace.rules import USUAL, Rules
 
-# The response to each standard is piecewise linear, with bends at these distances from a perfect reading.
-_BENDS = (-0.10, -0.05, 0.0, 0.05, 0.10)
-_LARGEST_ERROR = 0.2
-_STANDARDS = ("high", "check")
+_STANDARDS = ("high", "verification")
+# The response to a standard's error is piecewise linear: flat beyond the largest, with bends at these percentages.
+_LARGEST_ERROR = 20
+_BENDS = (-10, -5, 0, 5, 10)
 
-FEATURES = (
-    "matrix",
-    "analyte",
-    "digestion",
-    *(f"{standard}_{part}" for standard in _STANDARDS for part in ("absent", "error", *range(len(_BENDS)))),
-)
 
-
-def _response(standard: str) -> dict[str, Column]:
+def _response(standard: str) -> dict[str, str]:
     """Features of one standard's relative error, in whole percent so that examples can be pooled."""
-    found = F.col(f"{standard}.error")
-    bounded = F.greatest(F.lit(-_LARGEST_ERROR), F.least(F.coalesce(found, F.lit(0.0)), F.lit(_LARGEST_ERROR)))
-    percent = F.rint(100 * bounded)
-    beyond = (100 * bend - percent if bend < 0 else percent - 100 * bend for bend in _BENDS)
-    ramps = {f"{standard}_{place}": F.greatest(ramp, F.lit(0.0)) for place, ramp in enumerate(beyond)}
-    return {f"{standard}_absent": found.isNull().cast("double"), f"{standard}_error": percent, **ramps}
+    percent = f"{standard}_percent"
+    rounded = clamped(f"rint(100 * {standard}.error)", str(-_LARGEST_ERROR), str(_LARGEST_ERROR))
+    beyond = (f"{bend} - {percent}" if bend < 0 else f"{percent} - {bend}" for bend in _BENDS)
+    return {
+        f"{standard}_absent": f"double({standard} IS NULL)",
+        percent: f"coalesce({rounded}, 0)",
+        **{f"{standard}_ramp{place}": f"greatest({excess}, 0)" for place, excess in enumerate(beyond)},
+    }
+
 
+_DERIVED_FEATURES = {"digestion": "concat_ws('|', analyte, matrix)", **_response("high"), **_response("verification")}
+FEATURES = ("matrix", "analyte", *_DERIVED_FEATURES)
 
-def _describe(spikes: DataFrame, lines: DataFrame, rules: Rules, check_conc: float) -> DataFrame:
+
+def _describe(spikes: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
     """Add the `FEATURES` from the last high and verification standard of the element before each spike."""
-    reading = F.when(is_high(rules), F.try_divide("total_ug", "nominal")).otherwise(
-        F.try_divide("conc", F.coalesce("nominal", F.lit(check_conc)))
-    )
-    standards = lines.where(is_high(rules) | is_verification(rules)).withColumns(
-        {"standard": F.when(is_high(rules), "high").otherwise("check"), "error": reading - 1}
-    )
-    timeline = spikes.unionByName(distinct_lines(standards, "analyte", "standard", "error"), allowMissingColumns=True)
+    expected = f"if(role = 'high', nominal, coalesce(nominal, {number(rules.verification_conc)}))"
+    error = f"try_divide(if(role = 'high', total_ug, conc), {expected}) - 1 AS error"
+    standards = distinct_lines(lines.where(f"{is_high(rules)} OR {is_verification(rules)}"), "analyte", "role", error)
     latest = {
-        name: Running("max", F.when((F.col("standard") == name) & all_present("error"), F.struct("row_seq", "error")))
-        for name in _STANDARDS
+        role: Running("max", f"if(role = '{role}' AND error IS NOT NULL, struct(row_seq, error), NULL)")
+        for role in _STANDARDS
     }
-    features = {"digestion": F.concat_ws("|", "analyte", "matrix"), **_response("high"), **_response("check")}
+    timeline = spikes.unionByName(standards, allowMissingColumns=True)
     scanned = scan_series(timeline, ["run_id", "analyte"], ["row_seq"], **latest)
-    return scanned.where(F.isnull("standard")).withColumns(features)
+    return derive(scanned.where("role IS NULL"), **_DERIVED_FEATURES)
 
 
 def train_spike_model(
-    spikes: DataFrame, lines: DataFrame, test_from: date, folder: str, rules: Rules = USUAL, check_conc: float = 1.0
+    spikes: DataFrame, lines: DataFrame, test_from: date, folder: str, rules: Rules = USUAL
 ) -> DataFrame:
-    """Train and save the model, and return its prediction for every spike with a recovery.
-
-    `check_conc` is the strength in µg/mL of verification standards that do not state their own.
-    """
-    known = ["run_id", "row_seq", "measured_at", "failed"]
-    judged = spikes.where(F.col("recovery").isNotNull()).withColumn("failed", ~F.col("passed"))
-    examples = _describe(judged.select(*known, "matrix", "analyte"), lines, rules, check_conc).select(*known, *FEATURES)
-    return train_and_test(examples, FEATURES, "failed", test_from, folder).select(
-        "run_id", "row_seq", "matrix", "analyte", "failed", "is_test", "probability"
-    )
+    """Train and save the model, and return its prediction for every spike with a recovery."""
+    known = [*LINE_KEY, "matrix", "analyte", "failed"]
+    judged = derive(spikes.where("recovery IS NOT NULL"), failed="NOT passed").selectExpr(*known, "measured_at")
+    examples = _describe(judged, lines, rules).selectExpr(*judged.columns, *_DERIVED_FEATURES)
+    return train_and_test(examples, FEATURES, "failed", test_from, folder).selectExpr(*known, "is_test", "probability")
 
 
-def predict_spike_failure(
-    planned: DataFrame, lines: DataFrame, folder: str, rules: Rules = USUAL, check_conc: float = 1.0
-) -> DataFrame:
-    """Add `probability` to spikes yet to be measured, given by `run_id`, `row_seq`, `matrix` and `analyte`."""
-    return apply_saved(_describe(planned, lines, rules, check_conc), folder).select(*planned.columns, "probability")
+def predict_spike_failure(planned: DataFrame, lines: DataFrame, folder: str, rules: Rules = USUAL) -> DataFrame:
+    """The `probability` for spikes yet to be measured, given by `run_id`, `row_seq`, `matrix` and `analyte`."""
+    known = [*LINE_KEY, "matrix", "analyte"]
+    return apply_saved(_describe(planned.select(*known), lines, rules), folder).select(*known, "probability")

@@ -2,58 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import first_per_group, spread_join
-from fumetrace.functions.cells import or_false
+from fumetrace.functions.formulas import all_present, derive, number, text
 from fumetrace.rules import BLANK_UNITS, USUAL, Rules
 
 BLANK_KEY = ("run_id", "order_id", "matrix", "analyte")
 UG_PER_MG = 1000
 
-
-def is_field_blank() -> Column:
-    """Only a 1 in the register marks a field blank. Any other value, null too, is an exposed sample."""
-    return F.col("is_blank").eqNullSafe(1)
+# Only a 1 in the register marks a field blank. Any other value, null too, is an exposed sample.
+IS_FIELD_BLANK = "(is_blank <=> 1)"
+IS_EXPOSED = f"(NOT {IS_FIELD_BLANK})"
 
 
 def split_field_blanks(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The exposed samples and the field blanks."""
-    return samples.where(~is_field_blank()), samples.where(is_field_blank())
+    return samples.where(IS_EXPOSED), samples.where(IS_FIELD_BLANK)
 
 
 def screen_field_blanks(blanks: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add `screen_failed` for contamination, and `screened_ug`, in which failed and negative blanks are zero."""
-    mass = F.col("total_ug")
-    failed = or_false(mass > rules.blank_failure_multiple * F.col("loq") * F.col("prep_volume") * F.col("dilution"))
-    return blanks.withColumns({"screen_failed": failed, "screened_ug": F.when(failed | (mass < 0), 0.0).otherwise(mass)})
+    return derive(
+        blanks,
+        screen_failed=f"(total_ug > {number(rules.blank_failure_multiple)} * loq * prep_volume * dilution) IS TRUE",
+        screened_ug="if(screen_failed OR total_ug < 0, 0, total_ug)",
+    )
 
 
 def blank_results(blanks: DataFrame) -> DataFrame:
     """Add `result` and `units`: the blank's uncorrected mass, or its limit if not detected, in mg."""
-    mass = F.when(F.col("not_detected"), F.col("loq_per_sample")).otherwise(F.col("total_ug"))
-    return blanks.withColumns({"result": mass / UG_PER_MG, "units": F.lit(BLANK_UNITS)})
+    return derive(blanks, result=f"if(not_detected, loq_per_sample, total_ug) / {UG_PER_MG}", units=text(BLANK_UNITS))
 
 
 def choose_field_blank(screened: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Per order, medium and element the blank with the smallest screened mass, the first listed among equals."""
-    blanks = screened.where(F.col("order_id").isNotNull() & F.col("matrix").isNotNull()).select(
+    blanks = screened.where(all_present("order_id", "matrix")).selectExpr(
         *BLANK_KEY,
-        F.col("line_no").alias("blank_line_no"),
-        F.col("sample_number").alias("blank_sample_number"),
-        F.col("screened_ug").alias("blank_ug"),
-        F.col("screen_failed").alias("blank_failed"),
+        "line_no AS blank_line_no",
+        "sample_number AS blank_sample_number",
+        "screened_ug AS blank_ug",
+        "screen_failed AS blank_failed",
         "loq_per_sample",
     )
     passing_first = ["blank_failed"] if rules.prefer_passing_blank else []
-    return first_per_group(blanks, BLANK_KEY, [*passing_first, "blank_ug", "blank_line_no"], n_blanks=F.count("*"))
+    return first_per_group(blanks, BLANK_KEY, [*passing_first, "blank_ug", "blank_line_no"], n_blanks="count(*)")
 
 
 def attach_field_blank(exposed: DataFrame, chosen_blanks: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add `blank_ug` and `blank_failed`, null without a blank. Usually its `loq_per_sample` is taken over too."""
     taken = ["blank_ug", "blank_failed"] + ([] if rules.use_sample_loq else ["loq_per_sample"])
-    return spread_join(exposed.drop(*taken), chosen_blanks.select(*BLANK_KEY, *taken), BLANK_KEY)
+    return spread_join(exposed.drop(*taken), chosen_blanks.selectExpr(*BLANK_KEY, *taken), BLANK_KEY)
 
 
 def combine_blanks_and_samples(blanks: DataFrame, exposed: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
-from fumetrace.functions.cells import all_present, or_false, toward_zero
+from fumetrace.functions.cells import toward_zero
+from fumetrace.functions.formulas import all_present, derive, number, summarize, text
 from fumetrace.operators.cleaning import distinct_lines
 from fumetrace.operators.roles import low_standards, verification_standards
 from fumetrace.operators.selection import is_complete
@@ -15,53 +15,46 @@ from fumetrace.rules import USUAL, Band, Rules
 CALIBRATION_KEY = ("run_id", "analyte")
 
 
-def gate_recovery(rows: DataFrame, band: Band, into: str = "qc_factor") -> DataFrame:
-    """Add `passed`, and as column `into` the `recovery` of the rows that passed. No row is dropped."""
-    passed = band.holds(F.col("recovery"))
-    return rows.withColumns({"passed": passed, into: F.when(passed, F.col("recovery"))})
+def gate_recovery(rows: DataFrame, recovery: str, band: Band) -> DataFrame:
+    """Add the formula as `recovery`, whether it `passed`, and `qc_factor`, which is null unless it did."""
+    return derive(rows, recovery=recovery, passed=band.holds("recovery"), qc_factor="if(passed, recovery, NULL)")
 
 
 def score_high_standards(high: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add `recovery`, `passed` and `worth`: the standard's whole-number level, or the fallback if it failed."""
-    level = toward_zero(F.col("nominal"))
-    scored = gate_recovery(high.withColumn("recovery", F.try_divide("total_ug", level)), rules.recovery_band)
-    return scored.withColumn("worth", F.when(F.col("passed"), level).otherwise(rules.fallback_ceiling))
+    level = toward_zero("nominal")
+    scored = gate_recovery(high, f"try_divide(total_ug, {level})", rules.recovery_band)
+    return derive(scored, worth=f"if(passed, {level}, {number(rules.fallback_ceiling)})")
 
 
 def calibration_ceiling(scored_high: DataFrame) -> DataFrame:
     """The highest verified concentration per run and element, with the number of standards behind it."""
-    return scored_high.groupBy(*CALIBRATION_KEY).agg(
-        F.max("worth").alias("ceiling"),
-        F.count("*").alias("n_standards"),
-        F.count_if("passed").alias("n_passed"),
+    return summarize(
+        scored_high, CALIBRATION_KEY, ceiling="max(worth)", n_standards="count(*)", n_passed="count_if(passed)"
     )
 
 
 def attach_ceiling(rows: DataFrame, ceilings: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add the `ceiling` of each row's run and element, or the fallback where no high standard was measured."""
-    joined = spread_join(rows, ceilings.select(*CALIBRATION_KEY, "ceiling"), CALIBRATION_KEY)
-    return joined.withColumn("ceiling", F.coalesce("ceiling", F.lit(rules.fallback_ceiling)))
+    joined = spread_join(rows, ceilings.selectExpr(*CALIBRATION_KEY, "ceiling"), CALIBRATION_KEY)
+    return derive(joined, ceiling=f"coalesce(ceiling, {number(rules.fallback_ceiling)})")
 
 
 def low_standard_lines(lines: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Each line of a low standard that names an element, once, with `complete` telling if no cell is missing."""
-    low = low_standards(lines, rules).where(F.col("analyte").isNotNull())
-    marked = low.withColumn("complete", is_complete(low))
-    return distinct_lines(marked, "analyte", "sample_id", "nominal", "conc", "complete")
+    low = low_standards(lines, rules).where("analyte IS NOT NULL")
+    return distinct_lines(low, "analyte", "sample_id", "nominal", "conc", f"{is_complete(lines)} AS complete")
 
 
 def attach_low_standard_loq(low: DataFrame, limits: DataFrame) -> DataFrame:
     """Add `loq` in µg/mL. Low standards are held against the limit for filters, whatever media the run has."""
-    return low.join(limits.select("analyte", F.col("loq_filter_per_ml").alias("loq")), "analyte", "left")
+    return low.join(limits.selectExpr("analyte", "loq_filter_per_ml AS loq"), "analyte", "left")
 
 
 def score_low_standards(low: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add `recovery` and `acceptable`: complete, no stronger than the limit, and recovered within the band."""
-    scored = gate_recovery(low.withColumn("recovery", F.try_divide("conc", "nominal")), rules.low_standard_band)
-    low_enough = or_false(F.col("nominal") <= F.col("loq"))
-    return scored.withColumns(
-        {"low_enough": low_enough, "acceptable": F.col("complete") & F.col("passed") & low_enough}
-    )
+    scored = gate_recovery(low, "try_divide(conc, nominal)", rules.low_standard_band)
+    return derive(scored, low_enough="(nominal <= loq) IS TRUE", acceptable="complete AND passed AND low_enough")
 
 
 def acceptable_low_standards(scored_low: DataFrame) -> DataFrame:
@@ -71,23 +64,19 @@ def acceptable_low_standards(scored_low: DataFrame) -> DataFrame:
 
 def best_low_standard(acceptable: DataFrame) -> DataFrame:
     """Per run and element the strongest acceptable low standard, the earliest among equals."""
-    return first_per_group(acceptable, CALIBRATION_KEY, [-F.col("nominal"), "row_seq"], n_acceptable=F.count("*"))
+    return first_per_group(acceptable, CALIBRATION_KEY, ["-nominal", "row_seq"], n_acceptable="count(*)")
 
 
 def compare_verifications(lines: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Per run and element, how the mean of the closing verification standard compares with the opening one."""
-    checks = filter_computed(verification_standards(lines, rules), all_present("analyte", "conc"), "analyte")
-    opening = F.when(F.col("sample_id") == rules.opening_check, F.col("conc"))
-    closing = F.when(F.col("sample_id") == rules.closing_check, F.col("conc"))
-    drift = F.try_divide("closing_conc", "opening_conc")
-    return (
-        distinct_lines(checks, "sample_id", "analyte", "conc")
-        .groupBy(*CALIBRATION_KEY)
-        .agg(
-            F.count(opening).alias("n_opening"),
-            F.avg(opening).alias("opening_conc"),
-            F.count(closing).alias("n_closing"),
-            F.avg(closing).alias("closing_conc"),
-        )
-        .withColumns({"drift_ratio": drift, "is_stable": rules.agreement_band.holds(drift)})
+    usable = filter_computed(verification_standards(lines, rules), all_present("analyte", "conc"), "analyte")
+    means = summarize(
+        distinct_lines(usable, "analyte", "conc", f"sample_id = {text(rules.opening_check)} AS opens"),
+        CALIBRATION_KEY,
+        n_opening="count_if(opens)",
+        opening_conc="avg(conc) FILTER (WHERE opens)",
+        n_closing="count_if(NOT opens)",
+        closing_conc="avg(conc) FILTER (WHERE NOT opens)",
     )
+    stable = rules.agreement_band.holds("drift_ratio")
+    return derive(means, drift_ratio="try_divide(closing_conc, opening_conc)", is_stable=stable)

@@ -5,54 +5,50 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.functions.cells import decimal_number, finite, is_filled, unless_token
+from fumetrace.functions.formulas import derive
 from fumetrace.operators.roles import assign_roles, decode_qc_matrix
 from fumetrace.rules import USUAL, Rules
-from fumetrace.schemas import CLEAN_READINGS, EXPORT_HEADERS
+from fumetrace.schemas import CLEAN_READINGS, EXPORT_HEADERS, SAMPLE_LOGINS
 
 LINE_KEY = ("run_id", "row_seq")
 
-_VOLUME_CELLS = {"diluted_to_vol": "dilution", "sample_prep_vol": "prep_volume"}
-_DECIMAL_CELLS = {"wavelength": "wavelength", "conc_calib": "conc", "description": "nominal"}
-_REGISTER_NAMES = {"sample_details_method": "method", "test": "requested_test", "volume": "air_volume"}
-_REGISTER_TEXTS = ("method", "sample_number", "customer_sample_number", "requested_test", "matrix", "blank_corrected")
+_VOLUME_CELLS = ("diluted_to_vol", "sample_prep_vol")
 
 
 def whitespace_to_null(readings: DataFrame, cells: Iterable[str] = tuple(EXPORT_HEADERS)) -> DataFrame:
     """Null the cells that hold only white space or a missing token. Other cells are not trimmed."""
-    return readings.withColumns({name: F.when(is_filled(F.col(name)), F.col(name)) for name in cells})
+    return derive(readings, **{cell: f"if({is_filled(cell)}, {cell}, NULL)" for cell in cells})
 
 
 def default_volumes(readings: DataFrame) -> DataFrame:
     """A missing dilution or digest volume means 1. This precedes casting, so unreadable text is not defaulted."""
-    return readings.fillna("1", subset=list(_VOLUME_CELLS))
+    return derive(readings, **{cell: f"coalesce({cell}, '1')" for cell in _VOLUME_CELLS})
 
 
 def cast_measurements(readings: DataFrame) -> DataFrame:
-    """Type the numeric cells as `wavelength`, `conc`, `nominal`, `dilution` and `prep_volume`.
-
-    The two volumes are cut toward zero. Whatever is no finite number of its type becomes null.
-    """
-    volumes = {cell: decimal_number(F.col(cell)).try_cast("int") for cell in _VOLUME_CELLS}
-    decimals = {cell: decimal_number(F.col(cell)) for cell in _DECIMAL_CELLS}
-    return (
-        readings.withColumns(volumes | decimals)
-        .withColumns({cell: finite(F.col(cell)) for cell in _DECIMAL_CELLS})
-        .withColumnsRenamed(_VOLUME_CELLS | _DECIMAL_CELLS)
-    )
+    """Replace the numeric cells by numbers. Volumes are cut toward zero; what is no finite number becomes null."""
+    typed = derive(
+        readings,
+        wavelength=decimal_number("wavelength"),
+        conc=decimal_number("conc_calib"),
+        nominal=decimal_number("description"),
+        dilution=f"try_cast({decimal_number('diluted_to_vol')} AS INT)",
+        prep_volume=f"try_cast({decimal_number('sample_prep_vol')} AS INT)",
+    ).drop("conc_calib", "description", *_VOLUME_CELLS)
+    return derive(typed, wavelength=finite("wavelength"), conc=finite("conc"), nominal=finite("nominal"))
 
 
 def normalize_analyte(readings: DataFrame) -> DataFrame:
     """Replace the label of a spectral line by its element's symbol, `analyte`: `K 766.490` gives `K`."""
-    symbol = F.btrim(F.trim(F.substring("analyte_name", 1, 2)), F.lit("."))
-    return readings.withColumn("analyte", F.nullif(symbol, F.lit(""))).drop("analyte_name")
+    symbol = "nullif(btrim(trim(left(analyte_name, 2)), '.'), '')"
+    return derive(readings, analyte=symbol).drop("analyte_name")
 
 
 def total_mass(readings: DataFrame) -> DataFrame:
     """Add `total_ug`, the mass of the element in the whole undiluted digest."""
-    return readings.withColumn("total_ug", F.col("dilution").cast("long") * F.col("prep_volume") * F.col("conc"))
+    return derive(readings, total_ug="bigint(dilution) * prep_volume * conc")
 
 
 def parse_readings(readings: DataFrame, rules: Rules = USUAL) -> DataFrame:
@@ -63,7 +59,7 @@ def parse_readings(readings: DataFrame, rules: Rules = USUAL) -> DataFrame:
     written, so that filters by role reach the file scan.
     """
     return (
-        readings.transform(whitespace_to_null, ["analyte_name", *_VOLUME_CELLS])
+        whitespace_to_null(readings, ["analyte_name", *_VOLUME_CELLS])
         .transform(default_volumes)
         .transform(cast_measurements)
         .transform(normalize_analyte)
@@ -75,16 +71,28 @@ def parse_readings(readings: DataFrame, rules: Rules = USUAL) -> DataFrame:
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """The key and the given columns of each line, once. Copies collapse before the shuffle."""
-    return lines.select(*LINE_KEY, *columns).distinct()
+    return lines.selectExpr(*LINE_KEY, *columns).distinct()
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines in their published form: each line once, and a missing `sample_id` as null."""
-    return whitespace_to_null(lines, ["sample_id"]).select(*CLEAN_READINGS.names).distinct()
+    return whitespace_to_null(lines, ["sample_id"]).selectExpr(*CLEAN_READINGS.names).distinct()
 
 
 def normalize_login(logins: DataFrame) -> DataFrame:
     """Each register line once, under the report's column names, with missing values as null."""
-    texts = {name: unless_token(F.col(name)) for name in _REGISTER_TEXTS}
-    numbers = {name: finite(F.col(name)) for name in ("air_volume", "sampling_time")}
-    return logins.drop("modified").withColumnsRenamed(_REGISTER_NAMES).withColumns(texts | numbers).distinct()
+    return logins.selectExpr(
+        "run_id",
+        "line_no",
+        "order_id",
+        f"{unless_token('sample_details_method')} AS method",
+        f"{unless_token('sample_number')} AS sample_number",
+        f"{unless_token('customer_sample_number')} AS customer_sample_number",
+        f"{unless_token('test')} AS requested_test",
+        "is_blank",
+        f"{unless_token('matrix')} AS matrix",
+        f"{unless_token('blank_corrected')} AS blank_corrected",
+        f"{finite('volume')} AS air_volume",
+        f"{finite('sampling_time')} AS sampling_time",
+        f"* EXCEPT ({', '.join(SAMPLE_LOGINS.names)})",
+    ).distinct()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fumetrace.functions.cells import or_false, unless_nan
-from fumetrace.operators.limits import is_wipe
+from fumetrace.functions.cells import unless_nan
+from fumetrace.functions.formulas import derive
+from fumetrace.operators.limits import by_medium
 from fumetrace.rules import USUAL, Rules
 
 _SCALED_FIGURES = ("loq", "loq_per_sample", "result")
@@ -14,25 +14,22 @@ _SCALED_FIGURES = ("loq", "loq_per_sample", "result")
 
 def _compound_forms(conversions: DataFrame) -> DataFrame:
     """The conversions, keyed by the `test_name` of their element."""
-    return conversions.select(
-        F.col("from_analyte").alias("test_name"),
-        F.col("to_analyte").alias("compound"),
-        F.lit(True).alias("is_compound"),
-        unless_nan(F.col("multiplier")).alias("conversion_factor"),
-        unless_nan(F.col("tlv_filter")).alias("compound_tlv"),
+    return conversions.selectExpr(
+        "from_analyte AS test_name",
+        "to_analyte AS compound",
+        f"{unless_nan('multiplier')} AS multiplier",
+        f"{unless_nan('tlv_filter')} AS compound_tlv",
     )
 
 
 def _name_forms(rows: DataFrame) -> DataFrame:
     """Give compound rows their own name, and element rows the factor 1."""
-    is_compound = or_false(F.col("is_compound"))
-    return rows.withColumns(
-        {
-            "is_compound": is_compound,
-            "test_name": F.when(is_compound, F.col("compound")).otherwise(F.col("test_name")),
-            "conversion_factor": F.when(is_compound, F.col("conversion_factor")).otherwise(1.0),
-        }
-    ).drop("compound")
+    return derive(
+        rows,
+        is_compound="compound IS NOT NULL",
+        test_name="coalesce(compound, test_name)",
+        conversion_factor="if(compound IS NULL, 1, multiplier)",
+    ).drop("compound", "multiplier")
 
 
 def expand_compounds(element_rows: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -53,15 +50,15 @@ def append_compounds(element_rows: DataFrame, conversions: DataFrame) -> DataFra
 
 def scale_compounds(rows: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Express the result and the quantitation limits as the compound. Masses and errors stay the element's."""
-    changes = {name: F.col(name) * F.col("conversion_factor") for name in _SCALED_FIGURES}
+    changes = {name: f"{name} * conversion_factor" for name in _SCALED_FIGURES}
     if rules.use_compound_tlv:
-        changes["tlv"] = F.when(F.col("is_compound") & ~is_wipe(), F.col("compound_tlv")).otherwise(F.col("tlv"))
-    return rows.withColumns(changes).drop("compound_tlv")
+        changes["tlv"] = by_medium("if(is_compound, compound_tlv, tlv)", "tlv")
+    return derive(rows, **changes).drop("compound_tlv")
 
 
 def reported_tlv_ratio(rows: DataFrame) -> DataFrame:
     """Add `tlv_ratio`, the reported result as a fraction of the row's exposure limit."""
-    return rows.withColumn("tlv_ratio", F.try_divide("result", "tlv"))
+    return derive(rows, tlv_ratio="try_divide(result, tlv)")
 
 
 def list_limits(limits: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -69,22 +66,20 @@ def list_limits(limits: DataFrame, conversions: DataFrame) -> DataFrame:
 
     The numbering runs in one task: the list is as long as the hand-kept configuration.
     """
-    factor = F.col("conversion_factor")
-    listing_order = Window.orderBy("analyte", "is_compound", "test_name")
-    return append_compounds(limits, conversions).select(
+    return append_compounds(limits, conversions).selectExpr(
         "analyte",
         "is_compound",
         "test_name",
-        factor,
-        (F.col("loq_filter_per_ml") * factor).alias("loq_filter_per_ml"),
-        (F.col("loq_wipe_per_ml") * factor).alias("loq_wipe_per_ml"),
+        "conversion_factor",
+        "loq_filter_per_ml * conversion_factor AS loq_filter_per_ml",
+        "loq_wipe_per_ml * conversion_factor AS loq_wipe_per_ml",
         "tlv_filter",
         "tlv_wipe",
         "compound_tlv",
-        F.row_number().over(listing_order).alias("list_position"),
+        "row_number() OVER (ORDER BY analyte, is_compound, test_name) AS list_position",
     )
 
 
 def conversions_without_element(conversions: DataFrame, settings: DataFrame) -> DataFrame:
     """The conversions that can never be reported, because no element has exactly their source name."""
-    return conversions.join(settings.select(F.col("test").alias("from_analyte")), "from_analyte", "left_anti")
+    return conversions.join(settings.selectExpr("test AS from_analyte"), "from_analyte", "left_anti")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.joins import first_per_group
 from fumetrace.operators.cleaning import LINE_KEY
@@ -21,5 +20,5 @@ def control_lines(lines: DataFrame, rules: Rules = USUAL) -> DataFrame:
     specialise the scan, and ceilings, spikes and QC blanks all reuse one pass over the readings.
     """
     columns = [name for name in CONTROL_COLUMNS if name in lines.columns]
-    controls = lines.where(is_control(rules) & F.col("run_id").isNotNull()).select(*LINE_KEY, *columns)
-    return first_per_group(controls, LINE_KEY, order=[]).where(F.col("analyte").isNotNull())
+    controls = lines.where(f"{is_control(rules)} AND run_id IS NOT NULL").selectExpr(*LINE_KEY, *columns)
+    return first_per_group(controls, LINE_KEY, order=[]).where("analyte IS NOT NULL")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fumetrace.functions.cells import or_false
-from fumetrace.operators.blanks import attach_field_blank, blank_results, is_field_blank
+from fumetrace.functions.formulas import derive, text
+from fumetrace.operators.blanks import IS_FIELD_BLANK, attach_field_blank, blank_results
 from fumetrace.operators.limits import by_medium
 from fumetrace.rules import AIR_UNITS, USUAL, WIPE_UNITS, Rules
 
+IS_ABOVE_LIMIT = "(NOT not_detected AND element_tlv_ratio > 1)"
+
 _BLANK_FIGURES = ("loq_per_sample", "not_detected", "result", "units")
 _CORRECTIONS = (
     "blank_ug",
@@ -22,55 +23,41 @@ _CORRECTIONS = (
 )
 
 
-def is_detected() -> Column:
-    """True unless the result stands for the quantitation limit."""
-    return ~F.col("not_detected")
-
-
-def is_above_limit() -> Column:
-    """True for a detected result above its element's exposure limit."""
-    return is_detected() & (F.col("element_tlv_ratio") > 1)
-
-
 def blank_correct(exposed: DataFrame) -> DataFrame:
     """Add `blank_corrected_ug`, which may be negative, and is null without a field blank."""
-    return exposed.withColumn("blank_corrected_ug", F.col("total_ug") - F.col("blank_ug"))
+    return derive(exposed, blank_corrected_ug="total_ug - blank_ug")
 
 
 def recovery_correct(exposed: DataFrame) -> DataFrame:
     """Add `qc_corrected_ug`, which makes up for the share that the digestion loses."""
-    return exposed.withColumn("qc_corrected_ug", F.try_divide("blank_corrected_ug", "recovery"))
+    return derive(exposed, qc_corrected_ug="try_divide(blank_corrected_ug, recovery)")
 
 
 def censor_below_loq(exposed: DataFrame) -> DataFrame:
     """Replace a corrected mass below the quantitation limit by that limit, and flag it `not_detected`."""
-    mass, limit = F.col("qc_corrected_ug"), F.col("loq_per_sample")
-    below = or_false(mass < limit)
-    return exposed.withColumns({"not_detected": below, "qc_corrected_ug": F.when(below, limit).otherwise(mass)})
+    below = "(qc_corrected_ug < loq_per_sample) IS TRUE"
+    return derive(exposed, not_detected=below, qc_corrected_ug=f"if({below}, loq_per_sample, qc_corrected_ug)")
 
 
 def sample_error(exposed: DataFrame) -> DataFrame:
     """Add `sample_bias` and `sample_uncertainty`, in µg of the element."""
-    mass = F.col("qc_corrected_ug")
-    return exposed.withColumns(
-        {"sample_bias": mass * F.col("qc_bias"), "sample_uncertainty": mass * F.col("qc_uncertainty")}
+    return derive(
+        exposed, sample_bias="qc_corrected_ug * qc_bias", sample_uncertainty="qc_corrected_ug * qc_uncertainty"
     )
 
 
 def reporting_units(exposed: DataFrame) -> DataFrame:
     """Add `result` and `units`: mass per volume of air for filters (µg/L is mg/m³), plain mass for wipes."""
-    mass = F.col("qc_corrected_ug")
-    return exposed.withColumns(
-        {
-            "result": by_medium(F.try_divide(mass, "air_volume"), mass),
-            "units": by_medium(F.lit(AIR_UNITS), F.lit(WIPE_UNITS)),
-        }
+    return derive(
+        exposed,
+        result=by_medium("try_divide(qc_corrected_ug, air_volume)", "qc_corrected_ug"),
+        units=by_medium(text(AIR_UNITS), text(WIPE_UNITS)),
     )
 
 
 def element_tlv_ratio(exposed: DataFrame) -> DataFrame:
     """Add `element_tlv_ratio`, the result as a fraction of the element's exposure limit."""
-    return exposed.withColumn("element_tlv_ratio", F.try_divide("result", "tlv"))
+    return derive(exposed, element_tlv_ratio="try_divide(result, tlv)")
 
 
 def exposed_results(exposed: DataFrame, chosen_blanks: DataFrame, rules: Rules = USUAL) -> DataFrame:
@@ -92,8 +79,7 @@ def element_results(masses: DataFrame, chosen_blanks: DataFrame, rules: Rules =
     This equals splitting the two, treating each and combining them, but reads `masses` once:
     blanks travel with the exposed samples and get their own figures back at the end.
     """
-    blank = is_field_blank()
-    marked = blank_results(masses).withColumn("_as_blank", F.when(blank, F.struct(*_BLANK_FIGURES)))
-    restored = {name: F.when(blank, F.col(f"_as_blank.{name}")).otherwise(F.col(name)) for name in _BLANK_FIGURES}
-    cleared = {name: F.when(~blank, F.col(name)) for name in _CORRECTIONS}
-    return exposed_results(marked, chosen_blanks, rules).withColumns(restored | cleared).drop("_as_blank")
+    marked = derive(blank_results(masses), _as_blank=f"if({IS_FIELD_BLANK}, struct({', '.join(_BLANK_FIGURES)}), NULL)")
+    restored = {name: f"if({IS_FIELD_BLANK}, _as_blank.{name}, {name})" for name in _BLANK_FIGURES}
+    cleared = {name: f"if({IS_FIELD_BLANK}, NULL, {name})" for name in _CORRECTIONS}
+    return derive(exposed_results(marked, chosen_blanks, rules), **restored, **cleared).drop("_as_blank")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.joins import spread_join
 
 
 def on_known_instruments(rows: DataFrame, instrument_runs: DataFrame) -> DataFrame:
     """The rows whose run has an instrument in the catalogue, with its `instrument_id`."""
-    known = instrument_runs.where(F.col("instrument_id").isNotNull()).select("run_id", "instrument_id")
+    known = instrument_runs.where("instrument_id IS NOT NULL").selectExpr("run_id", "instrument_id")
     return spread_join(rows, known, ["run_id"], "inner")

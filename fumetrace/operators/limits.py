@@ -6,10 +6,10 @@ files are below its size threshold, and would shuffle them if they ever outgrew
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fumetrace.functions.cells import or_false, unless_nan
+from fumetrace.functions.cells import unless_nan
+from fumetrace.functions.formulas import derive, number, summarize, text
 from fumetrace.rules import USUAL, WIPE, Rules
 
 _FAULTS_SHOWN = 20
@@ -21,65 +21,51 @@ class ConfigurationError(ValueError):
 
 def check_configuration(settings: DataFrame, conversions: DataFrame | None = None) -> None:
     """Refuse a nameless or repeated element or compound, which would multiply rows of the report."""
-    names = settings.select(F.lit("element").alias("kind"), F.col("element").alias("name"))
+    names = settings.selectExpr("'element' AS kind", "element AS name")
     if conversions is not None:
-        names = names.union(conversions.select(F.lit("compound"), "to_analyte"))
-    faults = names.groupBy("kind", "name").count().where((F.col("count") > 1) | F.col("name").isNull())
+        names = names.union(conversions.selectExpr("'compound'", "to_analyte"))
+    faults = summarize(names, ["kind", "name"], times="count(*)").where("times > 1 OR name IS NULL")
     messages = [
-        f"{kind} without a name" if name is None else f"{kind} {name!r} is listed {count} times"
-        for kind, name, count in faults.orderBy("kind", "name").take(_FAULTS_SHOWN)
+        f"{kind} without a name" if name is None else f"{kind} {name!r} is listed {times} times"
+        for kind, name, times in faults.take(_FAULTS_SHOWN)
     ]
     if messages:
-        raise ConfigurationError("; ".join(messages))
+        raise ConfigurationError("; ".join(sorted(messages)))
 
 
-def is_wipe() -> Column:
-    """True for surface wipes. Every other medium, known or not, is treated as an air filter."""
-    return F.col("matrix").eqNullSafe(WIPE)
-
-
-def by_medium(for_filter: Column, for_wipe: Column) -> Column:
-    """One value for air filters and another for wipes."""
-    return F.when(is_wipe(), for_wipe).otherwise(for_filter)
+def by_medium(for_filter: str, for_wipe: str) -> str:
+    """One formula for wipes and another for every other medium, known or not, which counts as an air filter."""
+    return f"if(matrix = {text(WIPE)}, {for_wipe}, {for_filter})"
 
 
 def solution_loq(settings: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """The limits per `analyte`, with quantitation limits converted from µg per sample to µg/mL."""
-    return settings.select(
-        F.col("element").alias("analyte"),
-        F.col("test").alias("test_name"),
-        (unless_nan(F.col("loq_filter")) / rules.filter_digest_ml).alias("loq_filter_per_ml"),
-        (unless_nan(F.col("loq_wipe")) / rules.wipe_digest_ml).alias("loq_wipe_per_ml"),
-        unless_nan(F.col("tlv_filter")).alias("tlv_filter"),
-        unless_nan(F.col("tlv_wipe")).alias("tlv_wipe"),
+    return settings.selectExpr(
+        "element AS analyte",
+        "test AS test_name",
+        f"{unless_nan('loq_filter')} / {number(rules.filter_digest_ml)} AS loq_filter_per_ml",
+        f"{unless_nan('loq_wipe')} / {number(rules.wipe_digest_ml)} AS loq_wipe_per_ml",
+        f"{unless_nan('tlv_filter')} AS tlv_filter",
+        f"{unless_nan('tlv_wipe')} AS tlv_wipe",
     )
 
 
 def classify_media(samples: DataFrame) -> DataFrame:
     """Add `loq_type` and `tlv_type`, the headers of the settings that apply to the row's medium."""
-    return samples.withColumns(
-        {
-            "loq_type": by_medium(F.lit("LOQ_filter"), F.lit("LOQ_wipe")),
-            "tlv_type": by_medium(F.lit("TLV_filter"), F.lit("TLV_wipe")),
-        }
+    return derive(
+        samples, loq_type=by_medium("'LOQ_filter'", "'LOQ_wipe'"), tlv_type=by_medium("'TLV_filter'", "'TLV_wipe'")
     )
 
 
 def attach_limits(samples: DataFrame, limits: DataFrame) -> DataFrame:
     """Add the element's `test_name`, and its `loq` and `tlv` for the row's medium. Unknown elements get nulls."""
-    return (
-        samples.join(limits, "analyte", "left")
-        .withColumns(
-            {
-                "loq": by_medium(F.col("loq_filter_per_ml"), F.col("loq_wipe_per_ml")),
-                "tlv": by_medium(F.col("tlv_filter"), F.col("tlv_wipe")),
-            }
-        )
-        .drop("loq_filter_per_ml", "loq_wipe_per_ml", "tlv_filter", "tlv_wipe")
-    )
+    loqs, tlvs = ("loq_filter_per_ml", "loq_wipe_per_ml"), ("tlv_filter", "tlv_wipe")
+    joined = samples.join(limits, "analyte", "left")
+    return derive(joined, loq=by_medium(*loqs), tlv=by_medium(*tlvs)).drop(*loqs, *tlvs)
 
 
 def sample_loq(samples: DataFrame) -> DataFrame:
     """Add `loq_per_sample` in µg at the reading's dilution, and `not_detected` for a mass below it."""
-    limit = F.col("loq") * F.col("dilution") * F.col("prep_volume")
-    return samples.withColumns({"loq_per_sample": limit, "not_detected": or_false(F.col("total_ug") < limit)})
+    return derive(
+        samples, loq_per_sample="loq * dilution * prep_volume", not_detected="(total_ug < loq_per_sample) IS TRUE"
+    )

@@ -4,59 +4,50 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fumetrace.operators.blanks import is_field_blank
+from fumetrace.functions.formulas import derive, summarize
+from fumetrace.operators.blanks import IS_EXPOSED
 
-# What a name means if it stands in several lists, in order of precedence.
-REQUEST_KINDS = ("element", "compound", "panel")
 
-
-def _request_name(name: str) -> Column:
-    """Names are compared without outer spaces and ignoring ASCII case."""
-    return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase).alias("request")
+def _request_name(column: str) -> str:
+    """Names are compared without outer spaces and ignoring ASCII case. `lower` does that faster on pure ASCII."""
+    folded = f"translate({column}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"trim(if(length({column}) = octet_length({column}), lower({column}), {folded}))"
 
 
 def request_catalog(settings: DataFrame, conversions: DataFrame, panels: DataFrame) -> DataFrame:
-    """One row per orderable name (`request`) and the element symbol or compound (`item`) that answers it."""
-    lists = ((settings, "test", "element"), (conversions, "to_analyte", "to_analyte"), (panels, "panel", "element"))
-    elements, compounds, members = (
-        table.select(_request_name(name), F.col(item).alias("item"), F.lit(rank).alias("rank"))
-        for rank, (table, name, item) in enumerate(lists)
-    )
-    return (
-        elements.union(compounds)
-        .union(members)
-        .withColumn("first_rank", F.min("rank").over(Window.partitionBy("request")))
-        .where(F.col("request").isNotNull() & (F.col("rank") == F.col("first_rank")))
-        .select("request", "item", F.lit(list(REQUEST_KINDS))[F.col("rank")].alias("matched_as"))
-        .distinct()
+    """One row per orderable name (`request`) and the element symbol or compound (`item`) that answers it.
+
+    A name in several lists is an element rather than a compound, and a compound rather than a panel.
+    """
+    names = (
+        settings.selectExpr(_request_name("test"), "element", "'element'", "1")
+        .union(conversions.selectExpr(_request_name("to_analyte"), "to_analyte", "'compound'", "2"))
+        .union(panels.selectExpr(_request_name("panel"), "element", "'panel'", "3"))
+        .toDF("request", "item", "matched_as", "precedence")
     )
+    ranked = derive(names, prevails="precedence = min(precedence) OVER (PARTITION BY request)")
+    return ranked.where("prevails AND request IS NOT NULL").drop("precedence", "prevails").distinct()
 
 
 def requested_results(report: DataFrame, catalog: DataFrame) -> DataFrame:
     """The report rows that answer their own `requested_test`, with `matched_as` saying how it was read."""
-    item = F.when(F.col("is_compound"), F.col("test_name")).otherwise(F.col("analyte"))
-    answers = catalog.withColumn("is_compound", F.col("matched_as") == "compound")
-    return (
-        report.select("*", _request_name("requested_test"), item.alias("item"))
-        .join(answers, ["request", "item", "is_compound"])
-        .drop("request", "item")
-    )
+    asked = derive(report, request=_request_name("requested_test"), item="if(is_compound, test_name, analyte)")
+    answers = derive(catalog, is_compound="matched_as = 'compound'")
+    return asked.join(answers, ["request", "item", "is_compound"]).drop("request", "item")
 
 
 def unfulfilled_lines(register: DataFrame, report: DataFrame, catalog: DataFrame) -> DataFrame:
     """The exposed register lines that got fewer results than they ordered, or whose order is unknown."""
-    size = F.when(F.col("matched_as") == "panel", F.count("item")).otherwise(1)
-    ordered = catalog.groupBy("request", "matched_as").agg(size.alias("n_ordered"))
-    delivered = requested_results(report.where(F.col("result").isNotNull()), catalog).groupBy("run_id", "line_no").count()
+    line = ["run_id", "line_no"]
+    ordered = summarize(catalog, ["request", "matched_as"], n_ordered="if(matched_as = 'panel', count(item), 1)")
+    delivered = summarize(requested_results(report, catalog), line, n_results="count(result)")
+    described = ["order_id", "sample_number", "requested_test"]
     return (
-        register.where(~is_field_blank())
-        .select("*", _request_name("requested_test"))
+        derive(register.where(IS_EXPOSED), request=_request_name("requested_test"))
         .join(ordered, "request", "left")
-        .join(delivered, ["run_id", "line_no"], "left")
-        .withColumn("n_delivered", F.coalesce("count", F.lit(0)))
-        .where(F.col("n_ordered").isNull() | (F.col("n_ordered") > F.col("n_delivered")))
-        .select("run_id", "line_no", "order_id", "sample_number", "requested_test", "n_ordered", "n_delivered")
+        .join(delivered, line, "left")
+        .selectExpr(*line, *described, "n_ordered", "coalesce(n_results, 0) AS n_delivered")
+        .where("n_ordered IS NULL OR n_ordered > n_delivered")
     )

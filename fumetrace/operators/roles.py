@@ -5,75 +5,78 @@ The filters read nothing but `sample_id`, so they work on raw, parsed and stored
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.functions.cells import is_filled
+from fumetrace.functions.formulas import derive, text, texts
 from fumetrace.rules import USUAL, Rules
 
 MEDIA_SUFFIX_LENGTH = 3
 
+# Sample numbers start with anything but a letter. No letter sorts before `A`, which settles most rows.
+_STARTS_WITH_LETTER = r"sample_id >= 'A' AND sample_id RLIKE r'\A\p{L}'"
+IS_SAMPLE = f"(sample_id IS NOT NULL AND NOT ({_STARTS_WITH_LETTER}) AND {is_filled('sample_id')})"
 
-def is_sample() -> Column:
-    """Sample numbers start with anything but a letter. No letter sorts before `A`, which settles most rows."""
-    name = F.col("sample_id")
-    return name.isNotNull() & ((name < "A") | ~name.rlike(r"\A\p{L}")) & is_filled(name)
 
+def has_prefix(prefix: str) -> str:
+    """True for solutions whose name starts exactly so."""
+    return f"startswith(sample_id, {text(prefix)})"
 
-def is_high(rules: Rules = USUAL) -> Column:
+
+def is_high(rules: Rules = USUAL) -> str:
     """High standards verify the top of the calibrated range."""
-    return F.col("sample_id").startswith(rules.high_prefix)
+    return has_prefix(rules.high_prefix)
 
 
-def is_low(rules: Rules = USUAL) -> Column:
+def is_low(rules: Rules = USUAL) -> str:
     """Low standards verify the quantitation limit."""
-    return F.col("sample_id").startswith(rules.low_prefix)
+    return has_prefix(rules.low_prefix)
 
 
-def is_qc_blank(rules: Rules = USUAL) -> Column:
+def is_qc_blank(rules: Rules = USUAL) -> str:
     """QC blanks are laboratory media with nothing added."""
-    return F.col("sample_id").startswith(rules.qc_blank_prefix)
+    return has_prefix(rules.qc_blank_prefix)
 
 
-def is_spike(rules: Rules = USUAL) -> Column:
+def is_spike(rules: Rules = USUAL) -> str:
     """Spikes are laboratory media with a known mass added."""
-    return F.col("sample_id").startswith(rules.spike_prefix) & ~is_qc_blank(rules)
+    return f"({has_prefix(rules.spike_prefix)} AND NOT {is_qc_blank(rules)})"
 
 
-def is_verification(rules: Rules = USUAL) -> Column:
+def is_verification(rules: Rules = USUAL) -> str:
     """Verification standards open and close a run."""
-    return F.col("sample_id").isin(rules.opening_check, rules.closing_check)
+    return f"(sample_id IN ({texts([rules.opening_check, rules.closing_check])}))"
 
 
-def is_control(rules: Rules = USUAL) -> Column:
+def is_control(rules: Rules = USUAL) -> str:
     """Controls are the laboratory solutions that enter a result: high standards, spikes and QC blanks."""
-    return is_high(rules) | is_spike(rules) | is_qc_blank(rules)
+    return f"({is_high(rules)} OR {has_prefix(rules.spike_prefix)} OR {is_qc_blank(rules)})"
 
 
 def assign_roles(readings: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add `role`. Lines with role `other`, such as rinses and misspelt names, take no part in the report."""
-    role = (
-        F.when(is_sample(), "sample")
-        .when(is_high(rules), "high")
-        .when(is_qc_blank(rules), "qc_blank")
-        .when(is_spike(rules), "spike")
-        .when(is_low(rules), "low")
-        .when(is_verification(rules), "verification")
-        .otherwise("other")
-    )
-    return readings.withColumn("role", role)
+    role = f"""CASE
+        WHEN {IS_SAMPLE} THEN 'sample'
+        WHEN {is_high(rules)} THEN 'high'
+        WHEN {is_qc_blank(rules)} THEN 'qc_blank'
+        WHEN {is_spike(rules)} THEN 'spike'
+        WHEN {is_low(rules)} THEN 'low'
+        WHEN {is_verification(rules)} THEN 'verification'
+        ELSE 'other' END"""
+    return derive(readings, role=role)
 
 
 def decode_qc_matrix(readings: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add `qc_matrix`, the medium that ends the name of a spike or QC blank. Unknown endings stay as they are."""
-    suffix = F.right("sample_id", F.lit(MEDIA_SUFFIX_LENGTH))
-    matrix = F.coalesce(*(F.when(suffix == ending, medium) for ending, medium in rules.media_suffixes), suffix)
-    return readings.withColumn("qc_matrix", F.when(is_spike(rules) | is_qc_blank(rules), matrix))
+    suffix = f"right(sample_id, {MEDIA_SUFFIX_LENGTH})"
+    known = " ".join(f"WHEN {suffix} = {text(ending)} THEN {text(medium)}" for ending, medium in rules.media_suffixes)
+    is_qc = f"{is_spike(rules)} OR {is_qc_blank(rules)}"
+    return derive(readings, qc_matrix=f"CASE WHEN NOT ({is_qc}) THEN NULL {known} ELSE {suffix} END")
 
 
 def field_samples(readings: DataFrame) -> DataFrame:
     """The lines of customers' samples, field blanks included."""
-    return readings.where(is_sample())
+    return readings.where(IS_SAMPLE)
 
 
 def high_standards(readings: DataFrame, rules: Rules = USUAL) -> DataFrame:

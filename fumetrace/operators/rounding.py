@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.functions.cells import finite
+from fumetrace.functions.formulas import derive
 
 # Values are first rounded to this many digits, so that binary noise never decides a half.
 GUARD_DIGITS = 12
@@ -15,28 +15,29 @@ GUARD_DIGITS = 12
 REPORT_TEXTS = {"result": "result_text", "loq_per_sample": "loq_text", "tlv_ratio": "tlv_ratio_text"}
 
 
-def _leading_digits(number: Column, exponent: Column, figures: int) -> Column:
-    """The first `figures` digits as text, halves away from zero. A carry, as in 9.96, makes it one longer."""
-    shift = GUARD_DIGITS - 1 - exponent
-    half_shift = F.shiftright(shift, 1)
-    # Two factors, because a single power of ten overflows for the smallest doubles.
-    guarded = F.floor(F.abs(number) * F.pow(10.0, half_shift) * F.pow(10.0, shift - half_shift) + 0.5)
+def _rounding_steps(column: str, figures: int) -> dict[str, str]:
+    """From a number to its significant `_digits`, and to `_width`, how many places precede the point."""
     unit = 10 ** (GUARD_DIGITS - figures)
-    return F.call_function("div", guarded + unit // 2, F.lit(unit)).cast("string")
-
-
-def _plain_text(number: Column, exponent: Column, digits: Column, figures: int) -> Column:
-    """Place the decimal point in `digits`, whose last one stands at 10 ** (exponent - figures + 1)."""
-    zero = F.lit("0")
-    whole_length = exponent + 1 + F.length(digits) - figures
-    whole = F.when(whole_length > 0, F.rpad(digits, whole_length, zero)).otherwise(zero)
-    after_point = F.concat(F.repeat(zero, -whole_length), F.substr(digits, F.greatest(whole_length, F.lit(0)) + 1))
-    fraction = F.coalesce(F.nullif(F.rtrim(after_point, zero), F.lit("")), zero)
-    return (
-        F.when(number == 0, zero)
-        .when((number > 0) & (whole_length > 1), whole)
-        .otherwise(F.concat(F.when(number < 0, "-").otherwise(""), whole, F.lit("."), fraction))
-    )
+    return {
+        "_size": finite(f"abs({column})"),
+        "_shift": f"{GUARD_DIGITS - 1} - int(floor(log10(_size)))",
+        # Two factors, because a single power of ten overflows for the smallest doubles.
+        "_guarded": "floor(_size * pow(10, _shift DIV 2) * pow(10, _shift - _shift DIV 2) + 0.5)",
+        # Halves go away from zero. A carry, as in 9.96, makes the text one digit longer.
+        "_digits": f"string((_guarded + {unit // 2}) DIV {unit})",
+        "_width": f"{GUARD_DIGITS - figures} - _shift + length(_digits)",
+    }
+
+
+def _plain_text(column: str) -> str:
+    """The `_digits` with sign, zeros and point in place."""
+    unsigned = f"""CASE
+        WHEN _size = 0 THEN '0'
+        WHEN _width <= 0 THEN '0.' || repeat('0', -_width) || rtrim('0', _digits)
+        WHEN _width > 1 AND {column} > 0 THEN rpad(_digits, _width, '0')
+        WHEN _width >= length(rtrim('0', _digits)) THEN rpad(_digits, _width, '0') || '.0'
+        ELSE left(_digits, _width) || '.' || rtrim('0', substr(_digits, _width + 1)) END"""
+    return f"if({column} < 0, '-', '') || {unsigned}"
 
 
 def round_report(report: DataFrame, columns: Mapping[str, str] = REPORT_TEXTS, figures: int = 2) -> DataFrame:
@@ -47,15 +48,7 @@ def round_report(report: DataFrame, columns: Mapping[str, str] = REPORT_TEXTS, f
     """
     if not 1 <= figures <= GUARD_DIGITS:
         raise ValueError(f"figures must be from 1 to {GUARD_DIGITS}")
-    number, exponent, digits = F.col("_number"), F.col("_exponent"), F.col("_digits")
-    magnitude = F.floor(F.log10(F.abs(number))).cast("int")
-    leading = _leading_digits(number, exponent, figures)
-    text = F.when(number.isNotNull(), _plain_text(number, exponent, digits, figures))
     for source, target in columns.items():
-        report = (
-            report.withColumn("_number", finite(F.col(source)))
-            .withColumn("_exponent", magnitude)
-            .withColumn("_digits", leading)
-            .withColumn(target, text)
-        )
-    return report.drop("_number", "_exponent", "_digits")
+        steps = _rounding_steps(source, figures)
+        report = derive(report, **steps, **{target: _plain_text(source)}).drop(*steps)
+    return report

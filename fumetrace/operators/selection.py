@@ -2,42 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
-from fumetrace.functions.cells import all_present
+from fumetrace.functions.formulas import all_present, derive, summarize
 from fumetrace.operators.roles import field_samples
 from fumetrace.rules import USUAL, Rules
 
 MEASUREMENT_KEY = ("run_id", "sample_number", "analyte")
+IS_OVER_RANGE = "(conc > ceiling)"
 
-_REQUIRED_CELLS = ("analyte", "wavelength", "conc", "dilution", "prep_volume")
+# Whether a group holds different lines. Copies of one line are no repeats.
+_HAS_REPEATS = "min(row_seq) != max(row_seq)"
 
 
-def is_complete(lines: DataFrame) -> Column:
+def is_complete(lines: DataFrame) -> str:
     """True where no measurement is missing. Lines loaded from files must also fill their extra columns."""
-    measured = all_present(*_REQUIRED_CELLS)
-    return measured & F.col("extra_cells_filled") if "extra_cells_filled" in lines.columns else measured
-
-
-def is_over_range() -> Column:
-    """True for a concentration strictly above the highest verified one."""
-    return F.col("conc") > F.col("ceiling")
-
-
-def _has_repeats() -> Column:
-    """Aggregate: whether a group holds different lines. Copies of one line are no repeats."""
-    return F.min("row_seq") != F.max("row_seq")
+    measured = all_present("analyte", "wavelength", "conc", "dilution", "prep_volume")
+    return f"({measured} AND extra_cells_filled)" if "extra_cells_filled" in lines.columns else measured
 
 
 def project_samples(samples: DataFrame) -> DataFrame:
     """Name the id `sample_number`, add `total_prep_volume` and drop what the report does not use."""
-    return (
-        samples.withColumnRenamed("sample_id", "sample_number")
-        .withColumn("total_prep_volume", F.col("prep_volume").cast("long") * F.col("dilution"))
-        .drop("nominal", "role", "qc_matrix", "loaded_at")
-    )
+    named = derive(samples, sample_number="sample_id", total_prep_volume="bigint(prep_volume) * dilution")
+    return named.drop("sample_id", "nominal", "role", "qc_matrix", "loaded_at")
 
 
 def drop_incomplete(lines: DataFrame) -> DataFrame:
@@ -54,13 +42,12 @@ def candidate_readings(lines: DataFrame) -> DataFrame:
 
 def flag_repeat_readings(candidates: DataFrame) -> DataFrame:
     """Add `is_repeat` to every reading whose sample and element were measured more than once."""
-    groups = candidates.groupBy(*MEASUREMENT_KEY).agg(_has_repeats().alias("is_repeat"))
-    return spread_join(candidates, groups, MEASUREMENT_KEY)
+    return spread_join(candidates, summarize(candidates, MEASUREMENT_KEY, is_repeat=_HAS_REPEATS), MEASUREMENT_KEY)
 
 
 def drop_over_range(flagged: DataFrame) -> DataFrame:
     """Drop repeats above the ceiling. A lone reading stays even when it is above."""
-    return flagged.where(~(F.col("is_repeat") & is_over_range()))
+    return flagged.where(f"NOT (is_repeat AND {IS_OVER_RANGE})")
 
 
 def least_diluted(candidates: DataFrame) -> DataFrame:
@@ -68,11 +55,10 @@ def least_diluted(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, MEASUREMENT_KEY, ["total_prep_volume", "row_seq"])
 
 
-def _best_readings(candidates: DataFrame, **totals: Column) -> DataFrame:
+def _best_readings(candidates: DataFrame, **totals: str) -> DataFrame:
     """Per sample and element the least diluted reading in range or, failing that, the most diluted one."""
-    over, volume = is_over_range(), F.col("total_prep_volume")
-    preference = ["over_range", F.when(over, -volume).otherwise(volume), "row_seq"]
-    return first_per_group(candidates.withColumn("over_range", over), MEASUREMENT_KEY, preference, **totals)
+    preference = ["over_range", "if(over_range, -total_prep_volume, total_prep_volume)", "row_seq"]
+    return first_per_group(derive(candidates, over_range=IS_OVER_RANGE), MEASUREMENT_KEY, preference, **totals)
 
 
 def choose_readings(candidates: DataFrame, rules: Rules = USUAL) -> DataFrame:
@@ -81,26 +67,31 @@ def choose_readings(candidates: DataFrame, rules: Rules = USUAL) -> DataFrame:
     One aggregate does the work of `flag_repeat_readings`, `drop_over_range` and `least_diluted`:
     the best reading is over range only if all of them are.
     """
-    best = _best_readings(candidates, is_repeat=_has_repeats())
+    best = _best_readings(candidates, is_repeat=_HAS_REPEATS)
     return (best if rules.keep_over_range else drop_over_range(best)).drop("is_repeat")
 
 
 def out_of_range(candidates: DataFrame) -> DataFrame:
-    """The samples and elements with no reading in range, and the dilution that would bring them into it."""
-    needed = candidates.select(
-        *MEASUREMENT_KEY, "row_seq", "conc", "dilution", "total_ug", "ceiling", "total_prep_volume"
+    """The samples and elements with no reading in range, and the dilution that would bring them into it.
+
+    Of a reading in range, only its existence matters. Its details are blanked, so that all such
+    readings of a sample collapse into one narrow row before the shuffle.
+    """
+    details = "struct(-total_prep_volume AS rank, row_seq, conc, dilution, total_ug, ceiling)"
+    readings = candidates.selectExpr(*MEASUREMENT_KEY, f"if({IS_OVER_RANGE}, {details}, NULL) AS too_high").distinct()
+    groups = summarize(
+        readings,
+        MEASUREMENT_KEY,
+        most_diluted="min(too_high)",
+        n_candidates="count(*)",
+        any_in_range="bool_or(too_high IS NULL)",
     )
-    best = _best_readings(needed, n_candidates=F.count_distinct(F.when(F.col("over_range"), F.col("row_seq"))))
-    return best.where("over_range").select(
+    return groups.where("NOT any_in_range").selectExpr(
         *MEASUREMENT_KEY,
         "n_candidates",
-        F.when(F.col("n_candidates") == 1, "kept").otherwise("lost").alias("outcome"),
-        "row_seq",
-        "conc",
-        "dilution",
-        "total_ug",
-        "ceiling",
-        F.try_divide(F.col("dilution") * F.col("conc"), "ceiling").alias("needed_dilution"),
+        "if(n_candidates = 1, 'kept', 'lost') AS outcome",
+        *(f"most_diluted.{name}" for name in ("row_seq", "conc", "dilution", "total_ug", "ceiling")),
+        "try_divide(most_diluted.dilution * most_diluted.conc, most_diluted.ceiling) AS needed_dilution",
     )
 
 

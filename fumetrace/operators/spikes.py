@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.joins import spread_join
 from fumetrace.functions.cells import toward_zero
+from fumetrace.functions.formulas import derive, number, summarize, text, texts
 from fumetrace.operators.calibration import gate_recovery
 from fumetrace.rules import MCE_FILTER, PVC_FILTER, USUAL, WIPE, Rules
 
@@ -17,31 +17,31 @@ _MEDIUM_COLUMNS = {PVC_FILTER: "pvc_ug", MCE_FILTER: "mce_ug", WIPE: "wipe_ug"}
 
 def attach_qc_blank(spikes: DataFrame, blanks: DataFrame) -> DataFrame:
     """Add `qc_blank_ug`, the mass on the run's first QC blank of the spike's medium, be it null or negative."""
-    first_blanks = blanks.groupBy("run_id", F.col("qc_matrix").alias("matrix"), "analyte").agg(
-        F.min_by("total_ug", "row_seq").alias("qc_blank_ug")
-    )
-    return spread_join(spikes.withColumnRenamed("qc_matrix", "matrix"), first_blanks, QC_KEY)
+    key = ["run_id", "qc_matrix", "analyte"]
+    first_blanks = summarize(blanks, key, qc_blank_ug="min_by(total_ug, row_seq)")
+    return spread_join(spikes, first_blanks, key).withColumnRenamed("qc_matrix", "matrix")
 
 
 def score_spikes(spikes: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """Add the blank-corrected `recovery` of the whole micrograms added, `passed` and `qc_factor`."""
-    recovery = F.try_divide(F.col("total_ug") - F.col("qc_blank_ug"), toward_zero(F.col("nominal")))
-    return gate_recovery(spikes.withColumn("recovery", recovery), rules.recovery_band)
+    return gate_recovery(spikes, f"try_divide(total_ug - qc_blank_ug, {toward_zero('nominal')})", rules.recovery_band)
 
 
 def recovery_statistics(scored_spikes: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of the passing recoveries per run, medium and element."""
-    return scored_spikes.groupBy(*QC_KEY).agg(
-        F.count("*").alias("n_spikes"),
-        F.count("qc_factor").alias("n_passed"),
-        F.avg("qc_factor").alias("mean_recovery"),
-        F.stddev_samp("qc_factor").alias("sd_recovery"),
+    return summarize(
+        scored_spikes,
+        QC_KEY,
+        n_spikes="count(*)",
+        n_passed="count(qc_factor)",
+        mean_recovery="avg(qc_factor)",
+        sd_recovery="stddev_samp(qc_factor)",
     )
 
 
 def attach_qc_stats(samples: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add the `mean_recovery` and `sd_recovery` of each row's run, medium and element."""
-    return spread_join(samples, statistics.select(*QC_KEY, "mean_recovery", "sd_recovery"), QC_KEY)
+    return spread_join(samples, statistics.selectExpr(*QC_KEY, "mean_recovery", "sd_recovery"), QC_KEY)
 
 
 def qc_metrics(rows: DataFrame, rules: Rules = USUAL) -> DataFrame:
@@ -49,26 +49,20 @@ def qc_metrics(rows: DataFrame, rules: Rules = USUAL) -> DataFrame:
 
     Without a passing spike the fallback recovery applies, while bias and uncertainty stay unknown.
     """
-    mean = F.col("mean_recovery")
-    return rows.withColumns(
-        {
-            "qc_uncertainty": F.try_divide(rules.coverage_factor * F.col("sd_recovery"), mean),
-            "qc_bias": mean - 1,
-            "qc_passed": mean.isNotNull(),
-            "recovery": F.coalesce(mean, F.lit(rules.fallback_recovery)),
-        }
+    return derive(
+        rows,
+        qc_uncertainty=f"try_divide({number(rules.coverage_factor)} * sd_recovery, mean_recovery)",
+        qc_bias="mean_recovery - 1",
+        qc_passed="mean_recovery IS NOT NULL",
+        recovery=f"coalesce(mean_recovery, {number(rules.fallback_recovery)})",
     )
 
 
 def pivot_qc_blanks(blanks: DataFrame) -> DataFrame:
     """Per run and element, the mass on the first QC blank of each standard medium, side by side."""
-    matrix = F.col("qc_matrix")
-    masses = [
-        F.min_by("total_ug", F.when(matrix == medium, F.col("row_seq"))).alias(name)
+    masses = {
+        name: f"min_by(total_ug, row_seq) FILTER (WHERE qc_matrix = {text(medium)})"
         for medium, name in _MEDIUM_COLUMNS.items()
-    ]
-    return blanks.groupBy("run_id", "analyte").agg(
-        *masses,
-        F.count("*").alias("n_blanks"),
-        F.count_if(~matrix.isin(*_MEDIUM_COLUMNS)).alias("n_other_media"),
-    )
+    }
+    others = f"count_if(qc_matrix NOT IN ({texts(_MEDIUM_COLUMNS)}))"
+    return summarize(blanks, ["run_id", "analyte"], **masses, n_blanks="count(*)", n_other_media=others)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fumetrace.distributed.scratch import work_folder
 from fumetrace.jobs.amendments import AmendedRegister, AmendedReport
@@ -31,7 +30,7 @@ def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The status and number of records of each file found in a folder of runs, here the unpacked inbox."""
     root = f"{work_folder(spark)}/input"
     folders.unpack_inbox(Archive(spark, folder)["inbox_files"], root)
-    return inbox.count_records(inbox.check_files(folders.scan_runs(spark, root)))
+    return inbox.count_records(inbox.read_records(inbox.check_files(folders.scan_runs(spark, root))))
 
 
 def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +58,7 @@ def exposure_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
     report = report_folder(spark, f"{work}/input", f"{work}/config", f"{work}/output", REPORT_DATE)
     columns = """order_id sample_number customer_sample_number is_blank matrix total_ug recovery qc_passed blank_ug
         loq_per_sample not_detected result units tlv_ratio""".split()
-    return report.select(*REPORT_KEY, *columns)
+    return report.selectExpr(*REPORT_KEY, *columns)
 
 
 def results_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +67,8 @@ def results_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     deliver_report(Archive(spark, folder), work, REPORT_DATE)
     texts = """sample_number customer_sample_number requested_test is_blank dilution qc_passed not_detected
         blank_failed units ceiling total_ug result tlv_ratio""".split()
-    key = (F.col(name).cast(REPORT[name].dataType) for name in REPORT_KEY)
-    return read_results(spark, work, REPORT_DATE).select(*key, *texts)
+    key = (f"cast({name} AS {REPORT[name].dataType.simpleString()})" for name in REPORT_KEY)
+    return read_results(spark, work, REPORT_DATE).selectExpr(*key, *texts)
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,9 @@ from fumetrace.models.anomalies import score_runs
 from fumetrace.models.censored import fit_censored_lognormal
 from fumetrace.models.dilution_need import train_dilution_model
 from fumetrace.models.emission_sources import apportion_sources
-from fumetrace.models.instrument_effects import fit_drift, fit_interference, separate_effects
 from fumetrace.models.profiles import cluster_profiles
+from fumetrace.models.recovery_effects import separate_effects
+from fumetrace.models.regressions import fit_drift, fit_interference
 from fumetrace.models.spike_failure import train_spike_model
 from fumetrace.operators.selection import candidate_readings
 

@@ -36,7 +36,7 @@ def calibration_ceilings(spark: SparkSession, folder: str) -> DataFrame:
 
 def chosen_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The reading to report per sample and element: the least diluted one after over-range repeats are dropped."""
-    return Calculation.over(spark, folder).chosen.select(*selection.MEASUREMENT_KEY, *_READING_COLUMNS)
+    return Calculation.over(spark, folder).chosen.selectExpr(*selection.MEASUREMENT_KEY, *_READING_COLUMNS)
 
 
 def over_range_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def over_range_readings(spark: SparkSession, folder: str) -> DataFrame:
 def spike_recoveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each spike's blank-corrected recovery and whether it passed."""
     columns = "run_id row_seq matrix analyte qc_blank_ug recovery passed measured_at".split()
-    return Calculation.over(spark, folder).spikes.select(*columns)
+    return Calculation.over(spark, folder).spikes.selectExpr(*columns)
 
 
 def qc_recovery_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,40 +68,41 @@ def verification_drift(spark: SparkSession, folder: str) -> DataFrame:
 def low_standard_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each low standard verifies its element's quantitation limit."""
     scored = Calculation.over(spark, folder).low_standards
-    return scored.select("run_id", "row_seq", "analyte", *_LOW_STANDARD_COLUMNS, "acceptable")
+    return scored.selectExpr("run_id", "row_seq", "analyte", *_LOW_STANDARD_COLUMNS, "acceptable")
 
 
 def best_low_standards(spark: SparkSession, folder: str) -> DataFrame:
     """The low standard that documents the quantitation limit, per run and element."""
     acceptable = calibration.acceptable_low_standards(Calculation.over(spark, folder).low_standards)
-    return calibration.best_low_standard(acceptable.select("run_id", "analyte", "row_seq", *_LOW_STANDARD_COLUMNS))
+    return calibration.best_low_standard(acceptable.selectExpr("run_id", "analyte", "row_seq", *_LOW_STANDARD_COLUMNS))
 
 
 def sample_masses(spark: SparkSession, folder: str) -> DataFrame:
     """Each registered sample's uncorrected mass per element, with its run's QC figures and its limits."""
     judged = "recovery qc_uncertainty qc_bias qc_passed loq_type tlv_type tlv loq loq_per_sample not_detected".split()
     masses = limits.classify_media(Calculation.over(spark, folder).masses)
-    return masses.select("run_id", "line_no", "analyte", "test_name", *_REGISTER_COLUMNS, *_READING_COLUMNS, *judged)
+    named = ["run_id", "line_no", "analyte", "test_name"]
+    return masses.selectExpr(*named, *_REGISTER_COLUMNS, *_READING_COLUMNS, *judged)
 
 
 def field_blank_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every field blank in mg per sample, screened for contamination."""
     figures = "total_ug loq_per_sample not_detected screen_failed screened_ug result units".split()
-    return Calculation.over(spark, folder).field_blanks.select(*_RESULT_OWNER, *figures)
+    return Calculation.over(spark, folder).field_blanks.selectExpr(*_RESULT_OWNER, *figures)
 
 
 def chosen_field_blanks(spark: SparkSession, folder: str) -> DataFrame:
     """The field blank that corrects each order, per medium and element."""
     columns = """run_id order_id matrix analyte n_blanks blank_line_no blank_sample_number blank_ug blank_failed
         loq_per_sample""".split()
-    return Calculation.over(spark, folder).chosen_blanks.select(*columns)
+    return Calculation.over(spark, folder).chosen_blanks.selectExpr(*columns)
 
 
 def exposed_sample_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each exposed sample corrected for blank and recovery, censored, and set against its exposure limit."""
     figures = """sampling_time total_ug qc_passed tlv loq_per_sample not_detected blank_ug blank_failed
         blank_corrected_ug qc_corrected_ug sample_bias sample_uncertainty element_tlv_ratio result units""".split()
-    return Calculation.over(spark, folder).exposed.select(*_RESULT_OWNER, *figures)
+    return Calculation.over(spark, folder).exposed.selectExpr(*_RESULT_OWNER, *figures)
 
 
 def exposure_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,13 +114,13 @@ def strict_exposure_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report under all four safer rules of `Rules.strict`."""
     figures = """sample_number is_blank over_range total_ug blank_ug blank_failed loq_per_sample not_detected
         result units tlv tlv_ratio""".split()
-    return Calculation.over(spark, folder, USUAL.strict()).report.select(*REPORT_KEY, *figures)
+    return Calculation.over(spark, folder, USUAL.strict()).report.selectExpr(*REPORT_KEY, *figures)
 
 
 def rounded_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report's figures as text with two significant figures, as customers get them."""
     copied = [*REPORT_KEY, "sample_number", "not_detected", "units"]
-    report = Calculation.over(spark, folder).report.select(*copied, *rounding.REPORT_TEXTS)
+    report = Calculation.over(spark, folder).report.selectExpr(*copied, *rounding.REPORT_TEXTS)
     return rounding.round_report(report).drop(*rounding.REPORT_TEXTS)
 
 
@@ -128,4 +129,4 @@ def requested_test_results(spark: SparkSession, folder: str) -> DataFrame:
     calculation = Calculation.over(spark, folder)
     columns = """order_id sample_number customer_sample_number requested_test matched_as not_detected result units
         tlv_ratio""".split()
-    return requests.requested_results(calculation.report, calculation.request_catalog).select(*REPORT_KEY, *columns)
+    return requests.requested_results(calculation.report, calculation.request_catalog).selectExpr(*REPORT_KEY, *columns)

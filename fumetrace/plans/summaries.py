@@ -22,7 +22,7 @@ def top_exposures(spark: SparkSession, folder: str) -> DataFrame:
 def limit_exceedances(spark: SparkSession, folder: str) -> DataFrame:
     """Results that exceed their exposure limit, or may do so given their uncertainty or quantitation limit."""
     columns = "order_id sample_number result units tlv_ratio lower_ratio upper_ratio verdict".split()
-    return exposures.judge_exceedances(Calculation.over(spark, folder).report).select(*REPORT_KEY, *columns)
+    return exposures.judge_exceedances(Calculation.over(spark, folder).report).selectExpr(*REPORT_KEY, *columns)
 
 
 def order_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:

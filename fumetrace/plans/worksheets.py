@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fumetrace.calculation import Calculation
+from fumetrace.functions.formulas import derive
 from fumetrace.operators import blanks, calibration, cleaning, compounds, exposure, limits, roles, selection, spikes
 from fumetrace.schemas import EXPORT_HEADERS, REPORT_KEY
 from fumetrace.sources.archive import Archive
@@ -29,11 +29,11 @@ def _per_line(lines: DataFrame, columns: str) -> DataFrame:
 
 
 def _per_control(controls: DataFrame, columns: str) -> DataFrame:
-    return controls.select(*cleaning.LINE_KEY, *columns.split())
+    return controls.selectExpr(*cleaning.LINE_KEY, *columns.split())
 
 
 def _per_result(results: DataFrame, columns: str) -> DataFrame:
-    return results.select(*_RESULT_KEY, *columns.split())
+    return results.selectExpr(*_RESULT_KEY, *columns.split())
 
 
 def _lines_of(role_filter: Callable[[DataFrame], DataFrame], spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def cast_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_analyte(spark: SparkSession, folder: str) -> DataFrame:
     """The label of every export line and the element read from it."""
-    labelled = _present_cells(spark, folder).withColumn("label", F.col("analyte_name"))
+    labelled = derive(_present_cells(spark, folder), label="analyte_name")
     return _per_line(cleaning.normalize_analyte(labelled), "label analyte")
 
 
@@ -107,7 +107,8 @@ def verification_standards(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_high_standards(spark: SparkSession, folder: str) -> DataFrame:
     """Each high standard's recovery, and what it is worth as a ceiling."""
-    return _per_control(Calculation.over(spark, folder).high_standards, "analyte nominal recovery passed worth measured_at")
+    scored = Calculation.over(spark, folder).high_standards
+    return _per_control(scored, "analyte nominal recovery passed worth measured_at")
 
 
 def attach_low_standard_loq(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,12 +134,12 @@ def gate_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def qc_mean_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """The mean of the passing recoveries per run, medium and element."""
-    return Calculation.over(spark, folder).recoveries.select(*spikes.QC_KEY, "n_passed", "mean_recovery")
+    return Calculation.over(spark, folder).recoveries.selectExpr(*spikes.QC_KEY, "n_passed", "mean_recovery")
 
 
 def qc_recovery_stddev(spark: SparkSession, folder: str) -> DataFrame:
     """The standard deviation of the passing recoveries per run, medium and element."""
-    return Calculation.over(spark, folder).recoveries.select(*spikes.QC_KEY, "n_passed", "sd_recovery")
+    return Calculation.over(spark, folder).recoveries.selectExpr(*spikes.QC_KEY, "n_passed", "sd_recovery")
 
 
 def project_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +172,8 @@ def drop_over_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def least_diluted(spark: SparkSession, folder: str) -> DataFrame:
     """The least diluted of the remaining readings per sample and element, found step by step."""
-    remaining = _in_range(spark, folder).select(*selection.MEASUREMENT_KEY, "row_seq", "total_prep_volume", "total_ug")
-    return selection.least_diluted(remaining)
+    columns = [*selection.MEASUREMENT_KEY, "row_seq", "total_prep_volume", "total_ug"]
+    return selection.least_diluted(_in_range(spark, folder).selectExpr(*columns))
 
 
 def join_login(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +195,7 @@ def qc_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def classify_media(spark: SparkSession, folder: str) -> DataFrame:
     """Which kind of limits each register line's medium calls for."""
     classified = limits.classify_media(Calculation.over(spark, folder).register)
-    return classified.select("run_id", "line_no", "matrix", "loq_type", "tlv_type")
+    return classified.selectExpr("run_id", "line_no", "matrix", "loq_type", "tlv_type")
 
 
 def attach_test_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,8 +217,8 @@ def sample_loq(spark: SparkSession, folder: str) -> DataFrame:
 def split_field_blanks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each register line is treated as an exposed sample or as a field blank."""
     exposed, unexposed = blanks.split_field_blanks(Calculation.over(spark, folder).register)
-    sides = exposed.withColumn("treated_as", F.lit("exposed")), unexposed.withColumn("treated_as", F.lit("blank"))
-    return DataFrame.union(*sides).select("run_id", "line_no", "is_blank", "treated_as")
+    both = derive(exposed, treated_as="'exposed'").union(derive(unexposed, treated_as="'blank'"))
+    return both.selectExpr("run_id", "line_no", "is_blank", "treated_as")
 
 
 def screen_field_blanks(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +228,8 @@ def screen_field_blanks(spark: SparkSession, folder: str) -> DataFrame:
 
 def blank_results(spark: SparkSession, folder: str) -> DataFrame:
     """How each field blank's own result comes about."""
-    return _per_result(Calculation.over(spark, folder).field_blanks, "total_ug loq_per_sample not_detected result units")
+    columns = "total_ug loq_per_sample not_detected result units"
+    return _per_result(Calculation.over(spark, folder).field_blanks, columns)
 
 
 def attach_field_blank(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +286,7 @@ def append_compounds(spark: SparkSession, folder: str) -> DataFrame:
     """The element and compound rows that make up the report, with their factors."""
     calculation = Calculation.over(spark, folder)
     rows = compounds.append_compounds(calculation.masses, calculation.archive["compound_conversions"])
-    return rows.select(*REPORT_KEY, "conversion_factor")
+    return rows.selectExpr(*REPORT_KEY, "conversion_factor")
 
 
 def scale_compounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,4 +297,4 @@ def scale_compounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def reported_tlv_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Every reported result as a fraction of its row's exposure limit."""
-    return Calculation.over(spark, folder).report.select(*REPORT_KEY, "result", "tlv", "tlv_ratio")
+    return Calculation.over(spark, folder).report.selectExpr(*REPORT_KEY, "result", "tlv", "tlv_ratio")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fumetrace.functions.formulas import number
 
 # Collection media, as the sample register spells them.
 PVC_FILTER = "5u PVC Filter"
@@ -27,9 +26,9 @@ class Band:
     low: float
     high: float
 
-    def holds(self, value: Column) -> Column:
-        """True inside the range; false outside it and for null."""
-        return F.coalesce(value.between(self.low, self.high), F.lit(False))
+    def holds(self, value: str) -> str:
+        """A formula that is true inside the range, and false outside it and for null."""
+        return f"coalesce({value} >= {number(self.low)} AND {value} <= {number(self.high)}, false)"
 
 
 @dataclass(frozen=True)
@@ -50,6 +49,8 @@ class Rules:
     recovery_band: Band = Band(0.9, 1.1)
     low_standard_band: Band = Band(0.65, 1.35)
     agreement_band: Band = Band(0.9, 1.1)
+    # Spikes recovered outside this range are preparation blunders, and say nothing about the instrument.
+    plausible_band: Band = Band(0.65, 1.35)
     blank_failure_multiple: float = 3.0
     coverage_factor: float = 2.0
 
@@ -57,6 +58,9 @@ class Rules:
     fallback_ceiling: float = 10.0
     fallback_recovery: float = 1.0
 
+    # Strength in µg/mL of verification standards that do not state their own.
+    verification_conc: float = 1.0
+
     # Digest volumes in mL at which the configured quantitation limits are stated.
     filter_digest_ml: float = 10.0
     wipe_digest_ml: float = 20.0

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fumetrace import schemas
@@ -23,15 +22,17 @@ def _scan(spark: SparkSession, path: str, headers: Mapping[str, str], schema: St
     """Read a configuration file by header. A limit that is no number is an error, never a silent null."""
     # A null marker that no file holds keeps a quoted empty name apart from a missing one.
     cells = spark.read.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\0", **_DIALECT)
-    cells = cells.toDF(*(name.removeprefix("﻿") for name in cells.columns))
+    cells = cells.toDF(*(name.removeprefix("\N{BYTE ORDER MARK}") for name in cells.columns))
     if lacking := [header for header in headers.values() if header not in cells.columns]:
         raise ConfigurationError(f"{path} lacks the columns {', '.join(lacking)}")
 
-    numbers = F.array(*(headers[field.name] for field in schema if field.dataType == schemas.DOUBLE))
-    unreadable = F.exists(numbers, lambda cell: is_filled(cell) & cell.try_cast("double").isNull())
+    numbers = [headers[field.name] for field in schema if field.dataType == schemas.DOUBLE]
+    unreadable = " OR ".join(f"({is_filled(cell)} AND try_cast({cell} AS DOUBLE) IS NULL)" for cell in numbers)
     if faulty := cells.where(unreadable).take(1):
         raise ConfigurationError(f"{path} has a value that is no number in {tuple(faulty[0])}")
-    return cells.select(*(F.col(headers[field.name]).try_cast(field.dataType).alias(field.name) for field in schema))
+    return cells.selectExpr(
+        *(f"try_cast({headers[field.name]} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    )
 
 
 def scan_element_settings(spark: SparkSession, path: str) -> DataFrame:

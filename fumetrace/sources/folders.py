@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fumetrace.sources.inbox import EXPORT, HEADERS, REGISTER, current_files
+from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_files
 
 # `<run>/export.csv`, `<run>/export (2).csv`, `<run>/export/<file>` or `run_id=<run>/kind=export/<file>`.
 _RUN_FILE = rf"/(?:run_id=)?(-?[0-9]+)/(?:kind=)?({EXPORT}|{REGISTER})[^/]*(?:/[^/]+)?$"
@@ -47,5 +47,5 @@ def unpack_inbox(files: DataFrame, root: str) -> None:
     """Write each run's current export and register into the new folder `root`, as `scan_runs` reads them."""
     # The text writer ends every file with a line feed of its own.
     text = F.regexp_replace(F.coalesce("content", F.lit("")), r"\n\z", "")
-    current = current_files(files.where(F.col("kind").isin(*HEADERS)))
+    current = current_files(files.where(IS_KNOWN_KIND))
     current.select("run_id", "kind", text).write.partitionBy("run_id", "kind").text(root)

@@ -1,49 +1,50 @@
 """Handed-in exports and registers: which file counts, whether it is usable, and the lines it holds.
 
-All functions take a DataFrame of whole files in the form of `schemas.INBOX_FILES`.
+The starting point is a DataFrame of whole files in the form of `schemas.INBOX_FILES`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace import schemas
 from fumetrace.distributed.joins import last_per_group
 from fumetrace.functions import csv_text
-from fumetrace.functions.cells import decimal_number, finite, is_filled, or_false, unless_token, whole_number
+from fumetrace.functions.cells import decimal_number, finite, is_filled, unless_token, whole_number
+from fumetrace.functions.formulas import derive, summarize, texts
+from fumetrace.schemas import BOOLEAN, EXTRA_CELLS, LONG, TEXT
 
 EXPORT, REGISTER = "export", "register"
 HEADERS = {EXPORT: schemas.EXPORT_HEADERS, REGISTER: schemas.REGISTER_HEADERS}
-
-LOADED_EXPORT = schemas.table(
-    schemas.EXPORT_LINES, extra_cells_filled=schemas.BOOLEAN, export_extras=schemas.EXTRA_CELLS
-)
-LOADED_REGISTER = schemas.table(schemas.SAMPLE_LOGINS, register_extras=schemas.EXTRA_CELLS)
-QUARANTINE = schemas.table(
-    schemas.subset(schemas.INBOX_FILES, "run_id", "file_id", "kind", "file_name"),
-    reason=schemas.TEXT,
-    record_no=schemas.LONG,
-    text=schemas.TEXT,
+IS_KNOWN_KIND = f"kind IN ({texts(HEADERS)})"
+
+_FILE = schemas.subset(schemas.INBOX_FILES, "run_id", "file_id", "kind", "file_name")
+QUARANTINE = schemas.table(_FILE, record_no=LONG, reason=TEXT, text=TEXT)
+RECORDS = schemas.table(
+    QUARANTINE,
+    arrived_at=schemas.TIME,
+    status=TEXT,
+    **dict.fromkeys([*schemas.EXPORT_HEADERS, *schemas.REGISTER_HEADERS], TEXT),
+    extras=EXTRA_CELLS,
+    extra_cells_filled=BOOLEAN,
 )
-
-_FILE_COLUMNS = ("run_id", "file_id", "kind", "file_name")
-
-
-def _required_headers() -> Column:
-    export, register = (F.lit(list(HEADERS[kind].values())) for kind in (EXPORT, REGISTER))
-    return F.when(F.col("kind") == EXPORT, export).when(F.col("kind") == REGISTER, register)
+LOADED_EXPORT = schemas.table(schemas.EXPORT_LINES, extra_cells_filled=BOOLEAN, export_extras=EXTRA_CELLS)
+LOADED_REGISTER = schemas.table(schemas.SAMPLE_LOGINS, register_extras=EXTRA_CELLS)
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Add `header` and `status`: `empty`, `bad_header` or `ok`. Files of other kinds get no status."""
-    content, header = F.col("content"), F.col("header")
-    repeats = F.size(F.array_distinct(header)) < F.size(header)
-    lacks = F.size(F.array_except(_required_headers(), header)) > 0
-    status = F.when(csv_text.is_empty_file(content), "empty").when(repeats | lacks, "bad_header").otherwise("ok")
-    known = F.col("kind").isin(*HEADERS)
-    with_header = files.withColumn("header", F.when(known, csv_text.cells(csv_text.header_record(content))))
-    return with_header.withColumn("status", F.when(known, status))
+    """Add `header`, the `required` names, and `status`: `empty`, `bad_header`, `ok`, or null for other kinds."""
+    required = " ".join(f"WHEN '{kind}' THEN array({texts(names.values())})" for kind, names in HEADERS.items())
+    return derive(
+        files,
+        required=f"CASE kind {required} END",
+        header=f"if({IS_KNOWN_KIND}, {csv_text.cells(csv_text.header_record('content'))}, NULL)",
+        status=f"""CASE
+            WHEN required IS NULL THEN NULL
+            WHEN {csv_text.is_empty_file("content")} THEN 'empty'
+            WHEN array_distinct(header) != header OR size(array_except(required, header)) > 0 THEN 'bad_header'
+            ELSE 'ok' END""",
+    )
 
 
 def current_files(files: DataFrame) -> DataFrame:
@@ -53,83 +54,86 @@ def current_files(files: DataFrame) -> DataFrame:
 
 def pair_files(checked: DataFrame) -> DataFrame:
     """Per run its current export and register with their statuses, and whether both are `ready`."""
-    current = current_files(checked.select("run_id", "kind", "arrived_at", "file_id", "status"))
-    columns = []
+    current = current_files(checked.selectExpr("run_id", "kind", "arrived_at", "file_id", "status"))
+    sides = {}
     for kind in HEADERS:
-        file_id, status = (F.max(F.when(F.col("kind") == kind, F.col(name))) for name in ("file_id", "status"))
-        columns += [file_id.alias(f"{kind}_file_id"), F.coalesce(status, F.lit("absent")).alias(f"{kind}_status")]
-    ready = F.count_if(F.col("status") == "ok") == len(HEADERS)
-    return current.groupBy("run_id").agg(*columns, ready.alias("ready"))
-
+        sides[f"{kind}_file_id"] = f"max(file_id) FILTER (WHERE kind = '{kind}')"
+        sides[f"{kind}_status"] = f"coalesce(max(status) FILTER (WHERE kind = '{kind}'), 'absent')"
+    return summarize(current, ["run_id"], **sides, ready=f"count_if(status = 'ok') = {len(HEADERS)}")
 
-def count_records(checked: DataFrame) -> DataFrame:
-    """Each file's status and the number of records after its header; a rejected file has none."""
-    n_records = F.when(F.col("status") == "ok", F.size(csv_text.records(F.col("content"))) - 1).otherwise(0)
-    return checked.select("run_id", "kind", "status", n_records.cast("long").alias("n_records"))
 
+def read_records(checked: DataFrame) -> DataFrame:
+    """Split files into `RECORDS`, with each cell bound to its column by the file's own header.
 
-def split_records(checked: DataFrame) -> DataFrame:
-    """The records after the header of each usable file, numbered from 1, with their `cells`.
-
-    `places` locates the required columns among the cells, and `extra_places` all others.
+    Record 0 stands for the file itself; the others are numbered in file order. A rejected file and a
+    record with too few or too many cells have a `reason` and keep their `text`. Empty cells are null.
     """
-    header, required = F.col("header"), _required_headers()
-    all_places = F.transform(header, lambda name, place: F.struct(name.alias("header"), place.alias("place")))
-    layouts = checked.where(F.col("status") == "ok").select(
-        *_FILE_COLUMNS,
-        "content",
-        F.size(header).alias("width"),
-        F.transform(required, lambda name: (F.array_position(header, name) - 1).cast("int")).alias("places"),
-        F.filter(all_places, lambda column: ~F.array_contains(required, column["header"])).alias("extra_places"),
+    layouts = derive(
+        checked,
+        width="size(header)",
+        places="transform(required, name -> int(array_position(header, name)) - 1)",
+        further="""filter(transform(header, (name, place) -> named_struct('header', name, 'place', place)),
+            entry -> NOT array_contains(required, entry.header))""",
     )
-    numbered = layouts.select("*", F.posexplode(csv_text.records(F.col("content"))).alias("record_no", "text"))
-    # Exploding a single element keeps later filters from splitting the record a second time.
-    split = F.explode(F.array(csv_text.cells(F.col("text"))))
-    return numbered.drop("content").where(F.col("record_no") > 0).withColumn("cells", split)
-
-
-def _bind_columns(records: DataFrame, kind: str, number: str) -> DataFrame:
-    """The well-formed records of one kind, with their cells bound to columns by header."""
-    cells = F.col("cells")
-    bound = (cells[F.col("places")[place]].alias(name) for place, name in enumerate(HEADERS[kind]))
-    extras = F.transform(
-        "extra_places", lambda extra: F.struct(extra["header"].alias("header"), cells[extra["place"]].alias("cell"))
+    numbered = layouts.selectExpr(
+        "* EXCEPT (content, header, required)",
+        f"posexplode(if(status = 'ok', {csv_text.records('content')}, array(content))) AS (record_no, text)",
     )
-    return records.where((F.col("kind") == kind) & (F.size(cells) == F.col("width"))).select(
-        "run_id", F.col("record_no").cast("long").alias(number), *bound, extras.alias(f"{kind}_extras")
+    judged = derive(
+        numbered,
+        cells=f"if(record_no > 0, {csv_text.cells('text')}, NULL)",
+        reason="""CASE
+            WHEN record_no = 0 THEN nullif(status, 'ok')
+            WHEN size(cells) < width THEN 'too_few_cells'
+            WHEN size(cells) > width THEN 'too_many_cells' END""",
     )
+    bound = {
+        name: f"if(kind = '{kind}', nullif(get(cells, places[{place}]), ''), NULL)"
+        for kind, names in HEADERS.items()
+        for place, name in enumerate(names)
+    }
+    return derive(
+        judged,
+        record_no="bigint(record_no)",
+        text="if(reason IS NULL, NULL, text)",
+        **bound,
+        extras="transform(further, entry -> named_struct('header', entry.header, 'cell', get(cells, entry.place)))",
+        extra_cells_filled=f"forall(extras, extra -> {is_filled('extra.cell')})",
+    ).selectExpr(*RECORDS.names)
+
+
+def count_records(records: DataFrame) -> DataFrame:
+    """Each file's status and the number of records after its header; a rejected file has none."""
+    return summarize(records, ["run_id", "file_id", "kind", "status"], n_records="max(record_no)").drop("file_id")
+
+
+def _well_formed(records: DataFrame, kind: str) -> DataFrame:
+    return records.where(f"kind = '{kind}' AND record_no > 0 AND reason IS NULL")
 
 
 def export_lines(records: DataFrame) -> DataFrame:
-    """The export records as raw readings (`LOADED_EXPORT`). Only empty cells become null."""
-    return _bind_columns(records, EXPORT, "row_seq").select(
-        "run_id",
-        "row_seq",
-        *(F.nullif(name, F.lit("")).alias(name) for name in schemas.EXPORT_HEADERS),
-        F.forall("export_extras", lambda extra: or_false(is_filled(extra["cell"]))).alias("extra_cells_filled"),
-        "export_extras",
+    """The records of exports as raw readings (`LOADED_EXPORT`)."""
+    return _well_formed(records, EXPORT).selectExpr(
+        "run_id", "record_no AS row_seq", *schemas.EXPORT_HEADERS, "extra_cells_filled", "extras AS export_extras"
     )
 
 
 def register_lines(records: DataFrame) -> DataFrame:
-    """The register records as typed logins (`LOADED_REGISTER`). Free text is kept exactly."""
-    typed = {name: unless_token(F.col(name)) for name in schemas.REGISTER_HEADERS} | {
-        "order_id": whole_number(F.col("order_id"), "bigint"),
-        "is_blank": whole_number(F.col("is_blank"), "int"),
-        "volume": finite(decimal_number(F.col("volume"))),
-        "sampling_time": finite(decimal_number(F.col("sampling_time"))),
+    """The records of registers as typed logins (`LOADED_REGISTER`). Free text is kept exactly."""
+    typed = {name: unless_token(name) for name in schemas.REGISTER_HEADERS} | {
+        "order_id": whole_number("order_id", "BIGINT"),
+        "is_blank": whole_number("is_blank", "INT"),
+        "volume": finite(decimal_number("volume")),
+        "sampling_time": finite(decimal_number("sampling_time")),
     }
-    return _bind_columns(records, REGISTER, "line_no").withColumns(typed)
+    return _well_formed(records, REGISTER).selectExpr(
+        "run_id",
+        "record_no AS line_no",
+        *(f"{formula} AS {name}" for name, formula in typed.items()),
+        "extras AS register_extras",
+    )
 
 
-def quarantined(checked: DataFrame, records: DataFrame) -> DataFrame:
-    """The rejected files and the records with too few or too many cells, with the reason (`QUARANTINE`)."""
-    rejected = checked.where(F.col("status") != "ok").select(
-        *_FILE_COLUMNS,
-        F.col("status").alias("reason"),
-        F.lit(None).cast("long").alias("record_no"),
-        F.col("content").alias("text"),
-    )
-    surplus = F.size("cells") - F.col("width")
-    reason = F.when(surplus > 0, "too_many_cells").otherwise("too_few_cells")
-    return rejected.union(records.where(surplus != 0).select(*_FILE_COLUMNS, reason, "record_no", "text"))
+def quarantined(records: DataFrame) -> DataFrame:
+    """The rejected files and malformed records, with the reason (`QUARANTINE`)."""
+    return records.where("reason IS NOT NULL").selectExpr(*QUARANTINE.names)

@@ -12,17 +12,17 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fumetrace import schemas
 from fumetrace.distributed.joins import spread_join
+from fumetrace.functions.formulas import summarize
 from fumetrace.sources.filesystem import list_names, touch
 from fumetrace.sources.run_tables import RUN_BLOCK, RunRanges, write_by_run
 
 
 class RevisedTable(ABC):
-    """`rows/` holds all attempts. `finished/` marks those that are revisions, `compacted/` those that are whole copies."""
+    """`rows/` holds all attempts. `finished/` marks those that are revisions, and `compacted/` the whole copies."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark = spark
@@ -63,7 +63,7 @@ class RevisedTable(ABC):
     def _attempts(self, before: int | None) -> list[str]:
         """What makes up the table before a revision: its last whole copy, if any, and the revisions since."""
         copies, changes = (
-            [(revision, attempt) for revision, attempt in self._marked(markers).items() if before is None or revision < before]
+            [marked for marked in self._marked(markers).items() if before is None or marked[0] < before]
             for markers in ("compacted", "finished")
         )
         since = [change for change in changes if not copies or change[0] > copies[-1][0]]
@@ -75,10 +75,10 @@ class RevisedTable(ABC):
             return _new_attempt(self.next_revision())
         return None if revision in self.revisions() else _new_attempt(revision)
 
-    def _write(self, rows: DataFrame, part: str, attempt: str) -> None:
+    def _write(self, rows: DataFrame, part: str, attempt: str, runs: RunRanges | None = None) -> None:
         path = f"{self.folder}/{part}/attempt={attempt}"
         if "run_id" in rows.columns:
-            write_by_run(rows, path)
+            write_by_run(rows, path, runs)
         else:
             rows.write.parquet(path)
 
@@ -88,8 +88,8 @@ class RevisedTable(ABC):
         paths = [f"{base}/attempt={attempt}" for attempt in attempts]
         reader = self.spark.read.schema(schemas.table(schema, attempt=schemas.TEXT, **{RUN_BLOCK: schemas.LONG}))
         rows = reader.option("basePath", base).parquet(*paths) if paths else reader.parquet().limit(0)
-        revision = F.substring_index("attempt", "-", 1).cast("long")
-        return (runs.select(rows) if runs else rows).withColumn("_revision", revision).drop("attempt", RUN_BLOCK)
+        revision = "bigint(substring_index(attempt, '-', 1)) AS _revision"
+        return (runs.select(rows) if runs else rows).selectExpr(f"* EXCEPT (attempt, {RUN_BLOCK})", revision)
 
 
 def _new_attempt(revision: int) -> str:
@@ -99,10 +99,10 @@ def _new_attempt(revision: int) -> str:
 class AppendedTable(RevisedTable):
     """A table to which each revision adds rows."""
 
-    def append(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Add rows as the given or the next revision. A revision that is already finished stays as it is."""
+    def append(self, rows: DataFrame, revision: int | None = None, runs: RunRanges | None = None) -> None:
+        """Add rows, which lie within `runs`, as the given or the next revision. A finished revision stays as it is."""
         if attempt := self._begin(revision):
-            self._write(rows.selectExpr(*self.schema.names), "rows", attempt)
+            self._write(rows.selectExpr(*self.schema.names), "rows", attempt, runs)
             self._mark("finished", attempt)
 
     def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
@@ -120,17 +120,19 @@ class KeyedTable(RevisedTable):
         super().__init__(spark, folder, schema)
         self.key = list(key)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, revision: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, revision: int | None = None, runs: RunRanges | None = None
+    ) -> None:
         """Store `rows` in place of the earlier rows of `keys`, as the given or the next revision.
 
         `keys` must include those of `rows`, which are the default. A key without new rows is deleted.
-        A revision that is already finished stays as it is.
+        A finished revision stays as it is. `runs`, if known, cover all the keys.
         """
         if attempt := self._begin(revision):
-            self._write(rows.selectExpr(*self.schema.names), "rows", attempt)
+            self._write(rows.selectExpr(*self.schema.names), "rows", attempt, runs)
             if self.revisions():
                 replaced = self._scan("rows", self.schema, [attempt]) if keys is None else keys
-                self._write(replaced.select(*self.key).distinct(), "keys", attempt)
+                self._write(replaced.select(*self.key).distinct(), "keys", attempt, runs)
             self._mark("finished", attempt)
 
     def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
@@ -138,6 +140,6 @@ class KeyedTable(RevisedTable):
         rows = self._scan("rows", self.schema, attempts, runs)
         if len(attempts) > 1:
             replaced = self._scan("keys", schemas.subset(self.schema, *self.key), attempts[1:], runs)
-            latest = replaced.groupBy(*self.key).agg(F.max("_revision").alias("_latest"))
+            latest = summarize(replaced, self.key, _latest="max(_revision)")
             rows = spread_join(rows, latest, self.key).where("_latest IS NULL OR _revision >= _latest")
         return rows.to(self.schema)

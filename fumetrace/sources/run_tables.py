@@ -1,31 +1,29 @@
 """Parquet tables laid out so that a few runs can be read without scanning the others.
 
-A folder per run would mean billions of tiny files. Instead, consecutive runs share a folder, and
-its files are sorted by run so that Parquet's own statistics do the rest.
+A folder per run would mean billions of tiny files. Instead, a block of consecutive runs shares a
+folder, and its files are sorted by run so that Parquet's own statistics do the rest.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fumetrace import schemas
+from fumetrace.functions.formulas import derive, summarize
 from fumetrace.sources.filesystem import publish
 
 RUN_BLOCK = "run_block"
 RUN_BLOCK_BITS = 20
 
 _WRITERS_PER_BLOCK = 32
-_MAX_RANGES = 64
-
-
-def _run_block() -> Column:
-    return F.shiftright("run_id", RUN_BLOCK_BITS)
+_BLOCKS_WITHOUT_SHUFFLE = 2
+_MAX_RANGES = 16
+_MAX_RUN_GROUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -41,32 +39,48 @@ class RunRanges:
 
     @classmethod
     def covering(cls, rows: DataFrame) -> RunRanges:
-        """Ranges that include every run of `rows`: one per folder, or a single one if those are too many."""
-        ends = F.min("run_id"), F.max("run_id")
-        found = rows.groupBy(_run_block().alias(RUN_BLOCK)).agg(*ends).drop(RUN_BLOCK).take(_MAX_RANGES + 1)
-        if len(found) > _MAX_RANGES:
-            found = rows.agg(*ends).take(1)
-        return cls(tuple(map(tuple, found)))
+        """Ranges that include every run of `rows` and leave out the widest gaps between them."""
+        for group_bits in (6, 18, 30, 52):
+            groups = rows.selectExpr("run_id", f"shiftright(run_id, {group_bits}) AS run_group")
+            found = summarize(groups, ["run_group"], low="min(run_id)", high="max(run_id)").take(_MAX_RUN_GROUPS + 1)
+            if len(found) <= _MAX_RUN_GROUPS:
+                break
+        if not found:
+            return cls(())
+        found.sort()
+        gaps = nlargest(_MAX_RANGES - 1, pairwise(found), key=lambda pair: pair[1].low - pair[0].high)
+        gaps = sorted((below.high, above.low) for below, above in gaps if above.low > below.high + 1)
+        starts, ends = [found[0].low, *(low for _, low in gaps)], [*(high for high, _ in gaps), found[-1].high]
+        return cls(tuple(zip(starts, ends)))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows within the ranges."""
-        inside = reduce(or_, (F.col("run_id").between(*ends) for ends in self.ranges), F.lit(False))
-        if RUN_BLOCK in rows.columns:
-            blocks = (F.col(RUN_BLOCK).between(*(end >> RUN_BLOCK_BITS for end in ends)) for ends in self.ranges)
-            inside &= reduce(or_, blocks, F.lit(False))
-        return rows.where(inside)
+        bounds = {"run_id": self.ranges} | ({RUN_BLOCK: self._block_ranges()} if RUN_BLOCK in rows.columns else {})
+        for column, ranges in bounds.items():
+            inside = " OR ".join(f"({column} >= {low} AND {column} <= {high})" for low, high in ranges)
+            rows = rows.where(inside or "false")
+        return rows
+
+    def count_blocks(self) -> int:
+        """How many folders the runs can fall into, at most."""
+        return sum(high - low + 1 for low, high in self._block_ranges())
+
+    def _block_ranges(self) -> list[tuple[int, int]]:
+        return sorted({(low >> RUN_BLOCK_BITS, high >> RUN_BLOCK_BITS) for low, high in self.ranges})
+
 
+def write_by_run(rows: DataFrame, path: str, runs: RunRanges | None = None) -> None:
+    """Write a new table.
 
-def write_by_run(rows: DataFrame, path: str) -> None:
-    """Write a new table. Rebalancing splits a run that is too large for one task and merges small outputs."""
-    (
-        rows.withColumns({RUN_BLOCK: _run_block(), "_writer": F.pmod(F.hash("run_id"), F.lit(_WRITERS_PER_BLOCK))})
-        .hint("rebalance", RUN_BLOCK, "_writer")
-        .drop("_writer")
-        .sortWithinPartitions(RUN_BLOCK, "run_id")
-        .write.partitionBy(RUN_BLOCK)
-        .parquet(path)
-    )
+    Rows are first gathered by folder, or else every task would write to every folder; rebalancing
+    splits a run that is too large for one task. If `runs` says that they all fall into one or two
+    folders, as in a micro-batch, that shuffle is left out.
+    """
+    rows = derive(rows, **{RUN_BLOCK: f"shiftright(run_id, {RUN_BLOCK_BITS})"})
+    if runs is None or runs.count_blocks() > _BLOCKS_WITHOUT_SHUFFLE:
+        with_writer = derive(rows, _writer=f"pmod(hash(run_id), {_WRITERS_PER_BLOCK})")
+        rows = with_writer.hint("rebalance", RUN_BLOCK, "_writer").drop("_writer")
+    rows.sortWithinPartitions(RUN_BLOCK, "run_id").write.partitionBy(RUN_BLOCK).parquet(path)
 
 
 def read_by_run(spark: SparkSession, path: str, schema: StructType, runs: RunRanges | None = None) -> DataFrame:
@@ -75,7 +89,7 @@ def read_by_run(spark: SparkSession, path: str, schema: StructType, runs: RunRan
     return (runs.select(rows) if runs else rows).drop(RUN_BLOCK)
 
 
-def publish_by_run(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def publish_by_run(rows: DataFrame, folder: str, name: str, runs: RunRanges | None = None) -> DataFrame:
     """Publish `rows` as the table `<folder>/<name>` in place of an earlier one, and read it back."""
     spark = rows.sparkSession
-    return read_by_run(spark, publish(spark, folder, name, lambda path: write_by_run(rows, path)), rows.schema)
+    return read_by_run(spark, publish(spark, folder, name, lambda path: write_by_run(rows, path, runs)), rows.schema)

@@ -5,18 +5,20 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from fumetrace import schemas
+from fumetrace.distributed.joins import spread_join
+from fumetrace.functions.formulas import summarize
 from fumetrace.jobs.files import EXTRAS, report_of_records
 from fumetrace.operators.limits import check_configuration
 from fumetrace.sources import inbox
-from fumetrace.sources.revisions import KeyedTable, RevisedTable
+from fumetrace.sources.revisions import AppendedTable, KeyedTable, RevisedTable
 from fumetrace.sources.run_tables import RunRanges
 from fumetrace.streaming.base import LiveJob
 
-_COUNTS = ("n_report_rows", "n_results", "n_not_detected")
+
+def _files(records: DataFrame) -> DataFrame:
+    return records.where("record_no = 0").selectExpr("run_id", "kind", "file_id", "arrived_at", "status")
 
 
 class InboxReports(LiveJob):
@@ -25,15 +27,9 @@ class InboxReports(LiveJob):
     streamed = ("inbox_files",)
 
     @cached_property
-    def held(self) -> KeyedTable:
-        """Each run's current files, kept for when the partner or a replacement arrives."""
-        checked = schemas.table(schemas.INBOX_FILES, header=ArrayType(schemas.TEXT), status=schemas.TEXT)
-        return KeyedTable(self.spark, f"{self.folder}/files", checked, ["run_id"])
-
-    @cached_property
-    def quarantine(self) -> KeyedTable:
-        """Rejected files and malformed records, with the reason."""
-        return KeyedTable(self.spark, f"{self.folder}/quarantine", inbox.QUARANTINE, ["run_id", "file_id"])
+    def records(self) -> AppendedTable:
+        """The records of every file seen. A file is split once, and waits here for its partner."""
+        return AppendedTable(self.spark, f"{self.folder}/records", inbox.RECORDS)
 
     @cached_property
     def report(self) -> KeyedTable:
@@ -42,28 +38,32 @@ class InboxReports(LiveJob):
         return KeyedTable(self.spark, f"{self.folder}/report", schema, ["run_id"])
 
     def stored_tables(self) -> list[RevisedTable]:
-        return [self.held, self.quarantine, self.report]
+        return [self.records, self.report]
 
     def prepare(self, files: DataFrame) -> DataFrame:
         check_configuration(self.archive["element_settings"], self.archive["compound_conversions"])
-        wanted_content = F.when(F.col("kind").isin(*inbox.HEADERS), F.col("content"))
-        return inbox.check_files(files.withColumn("content", wanted_content))
+        return inbox.check_files(files)
 
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
-        earlier = self.held.read(runs, before=batch_id).join(batch.select("run_id").distinct(), "run_id", "left_semi")
-        self.held.replace(inbox.current_files(earlier.unionByName(batch)), revision=batch_id)
-        current = self.held.written_in(batch_id)
-        records = inbox.split_records(current)
-        self.quarantine.replace(inbox.quarantined(batch, records).distinct(), revision=batch_id)
-        self.report.replace(report_of_records(records, self.archive, self.rules), current, batch_id)
+        self.records.append(inbox.read_records(batch), batch_id, runs)
+        stored = self.records.read(runs)
+        current = inbox.current_files(_files(stored).where(inbox.IS_KNOWN_KIND))
+        arrived = _files(self.records.written_in(batch_id))
+        changed_runs = current.join(arrived, "file_id", "left_semi").select("run_id").distinct()
+        to_report = current.join(changed_runs, "run_id", "left_semi")
+        records = spread_join(stored, to_report, ["file_id"], "left_semi")
+        self.report.replace(report_of_records(records, self.archive, self.rules), changed_runs, batch_id, runs)
 
     def current(self) -> DataFrame:
         """Per run its current files, whether it is ready, and how many results are stored for it."""
-        totals = F.count("*"), F.count("result"), F.count_if("not_detected")
-        stored = self.report.read().groupBy("run_id").agg(*(total.alias(name) for total, name in zip(totals, _COUNTS)))
+        counts = {"n_report_rows": "count(*)", "n_results": "count(result)", "n_not_detected": "count_if(not_detected)"}
         return (
-            inbox.pair_files(self.held.read())
+            inbox.pair_files(_files(self.records.read()))
             .drop("export_status", "register_status")
-            .join(stored, "run_id", "left")
-            .fillna(0, subset=list(_COUNTS))
+            .join(summarize(self.report.read(), ["run_id"], **counts), "run_id", "left")
+            .fillna(0, subset=list(counts))
         )
+
+    def quarantine(self) -> DataFrame:
+        """Every rejected file and malformed record seen so far, with the reason."""
+        return inbox.quarantined(self.records.read()).distinct()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace.operators.cleaning import parse_readings, whitespace_to_null
 from fumetrace.schemas import CLEAN_READINGS
@@ -33,14 +32,3 @@ class ReadingIngest(LiveJob):
 
     def current(self) -> DataFrame:
         return self.ledger.read()
-
-
-def daily_intake(clean_readings: DataFrame, late_after_hours: int = 24) -> DataFrame:
-    """Per load date and role: the lines taken in, their runs, and how many lack a mass or came late."""
-    deadline = F.col("measured_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    return clean_readings.groupBy(F.col("loaded_at").cast("date").alias("load_date"), "role").agg(
-        F.count("*").alias("n_readings"),
-        F.count_distinct("run_id").alias("n_runs"),
-        F.count_if(F.isnull("total_ug")).alias("n_without_mass"),
-        F.count_if(F.col("loaded_at") > deadline).alias("n_late"),
-    )

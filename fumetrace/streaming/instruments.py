@@ -8,25 +8,30 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fumetrace import schemas
-from fumetrace.functions.cells import or_false
+from fumetrace.functions.formulas import derive, summarize, text
 from fumetrace.operators.calibration import score_high_standards
 from fumetrace.operators.cleaning import parse_readings
 from fumetrace.operators.instruments import on_known_instruments
-from fumetrace.operators.roles import high_standards, is_sample
+from fumetrace.operators.roles import IS_SAMPLE, high_standards
 from fumetrace.schemas import BOOLEAN, DATE, LONG, TIME
 from fumetrace.sources.revisions import KeyedTable, RevisedTable
 from fumetrace.sources.run_tables import RunRanges
 from fumetrace.streaming.base import Ledger, LiveJob
 
 _TIMED_LINES = schemas.table(run_id=LONG, row_seq=LONG, measured_at=TIME)
+_STANDARD_COUNTS = {"n_standards": "count(*)", "n_failed": "count_if(NOT passed)"}
+_SESSION_COUNTS = {
+    "n_readings": "count(*)",
+    "n_sample_readings": "count_if(is_sample)",
+    "n_opening_checks": "count_if(is_opening_check)",
+}
 
 
 class StandardFailureRates(LiveJob):
-    """Per instrument and moving week, the share of high standards that fail. A week starts at every midnight."""
+    """Per instrument and moving `period`, the share of high standards that fail. A period starts every midnight."""
 
     period = "7 days"
 
@@ -38,30 +43,27 @@ class StandardFailureRates(LiveJob):
     @cached_property
     def table(self) -> KeyedTable:
         """The stored counts per instrument and period."""
-        counts = schemas.table(instrument_id=LONG, period_start=DATE, n_standards=LONG, n_failed=LONG)
+        counts = schemas.table(instrument_id=LONG, period_start=DATE, **dict.fromkeys(_STANDARD_COUNTS, LONG))
         return KeyedTable(self.spark, f"{self.folder}/current", counts, ["instrument_id", "period_start"])
 
     def stored_tables(self) -> list[RevisedTable]:
         return [self.ledger, self.table]
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        high = parse_readings(high_standards(readings, self.rules), self.rules).where(F.col("analyte").isNotNull())
-        return score_high_standards(high, self.rules).select(*self.ledger.schema.names)
+        high = parse_readings(high_standards(readings, self.rules), self.rules).where("analyte IS NOT NULL")
+        return score_high_standards(high, self.rules).selectExpr(*self.ledger.schema.names)
 
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
         unseen = self.ledger.admit(batch, runs, batch_id)
-        additions = (
-            on_known_instruments(unseen, runs.select(self.archive["instrument_runs"]))
-            .withColumn("period_start", F.window("measured_at", self.period, "1 day")["start"].cast("date"))
-            .groupBy(*self.table.key)
-            .agg(F.count("*").alias("n_standards"), F.count_if(~F.col("passed")).alias("n_failed"))
-        )
+        standards = on_known_instruments(unseen, runs.select(self.archive["instrument_runs"]))
+        periods = derive(standards, period_start=f"date(window(measured_at, '{self.period}', '1 day').start)")
+        additions = summarize(periods, self.table.key, **_STANDARD_COUNTS)
         stored = self.table.read(before=batch_id).join(additions, self.table.key, "left_semi")
-        sums = (F.sum(name).alias(name) for name in ("n_standards", "n_failed"))
-        self.table.replace(stored.unionByName(additions).groupBy(*self.table.key).agg(*sums), revision=batch_id)
+        sums = {name: f"sum({name})" for name in _STANDARD_COUNTS}
+        self.table.replace(summarize(stored.unionByName(additions), self.table.key, **sums), revision=batch_id)
 
     def current(self) -> DataFrame:
-        return self.table.read().withColumn("failure_rate", F.col("n_failed") / F.col("n_standards"))
+        return derive(self.table.read(), failure_rate="n_failed / n_standards")
 
 
 class InstrumentSessions(LiveJob):
@@ -69,8 +71,6 @@ class InstrumentSessions(LiveJob):
 
     gap = "30 minutes"
 
-    _COUNTS = ("n_readings", "n_sample_readings", "n_opening_checks")
-
     @cached_property
     def ledger(self) -> Ledger:
         """The lines seen so far."""
@@ -80,7 +80,7 @@ class InstrumentSessions(LiveJob):
     @cached_property
     def table(self) -> KeyedTable:
         """The stored sessions."""
-        counts = dict.fromkeys(self._COUNTS, LONG)
+        counts = dict.fromkeys(_SESSION_COUNTS, LONG)
         sessions = schemas.table(instrument_id=LONG, session_start=TIME, session_end=TIME, **counts)
         return KeyedTable(self.spark, f"{self.folder}/current", sessions, ["instrument_id", "session_start"])
 
@@ -88,14 +88,17 @@ class InstrumentSessions(LiveJob):
         return [self.ledger, self.table]
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        opening = or_false(F.col("sample_id") == self.rules.opening_check)
-        return readings.select(*_TIMED_LINES.names, is_sample().alias("is_sample"), opening.alias("is_opening_check"))
+        opening = f"sample_id <=> {text(self.rules.opening_check)}"
+        return derive(readings, is_sample=IS_SAMPLE, is_opening_check=opening).selectExpr(*self.ledger.schema.names)
 
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
         unseen = self.ledger.admit(batch, runs, batch_id)
         stretches = self._stretches(on_known_instruments(unseen, runs.select(self.archive["instrument_runs"])))
-        reach = stretches.groupBy("instrument_id").agg(
-            (F.min("session_start") - self._gap()).alias("earliest"), (F.max("session_end") + self._gap()).alias("latest")
+        reach = summarize(
+            stretches,
+            ["instrument_id"],
+            earliest=f"min(session_start) - INTERVAL {self.gap}",
+            latest=f"max(session_end) + INTERVAL {self.gap}",
         )
         neighbours = (
             self.table.read(before=batch_id)
@@ -103,40 +106,32 @@ class InstrumentSessions(LiveJob):
             .where("session_end >= earliest AND session_start <= latest")
             .drop("earliest", "latest")
         )
-        self.table.replace(self._unite(neighbours.unionByName(stretches)), neighbours, batch_id)
+        pieces = neighbours.unionByName(stretches)
+        self.table.replace(self._unite(pieces), keys=pieces, revision=batch_id)
 
     def current(self) -> DataFrame:
-        unchecked = (F.col("n_sample_readings") > 0) & (F.col("n_opening_checks") == 0)
-        return self.table.read().withColumn("unchecked", unchecked).drop("n_opening_checks")
-
-    def _gap(self) -> Column:
-        return F.expr(f"INTERVAL {self.gap}")
+        unchecked = "n_sample_readings > 0 AND n_opening_checks = 0"
+        return derive(self.table.read(), unchecked=unchecked).drop("n_opening_checks")
 
     def _stretches(self, lines: DataFrame) -> DataFrame:
         """Lines combined per slot of the clock. A slot is as long as the gap, so it never spans two sessions."""
-        return (
-            lines.groupBy("instrument_id", F.window("measured_at", self.gap))
-            .agg(
-                F.min("measured_at").alias("session_start"),
-                F.max("measured_at").alias("session_end"),
-                F.count("*").alias("n_readings"),
-                F.count_if("is_sample").alias("n_sample_readings"),
-                F.count_if("is_opening_check").alias("n_opening_checks"),
-            )
-            .drop("window")
-        )
-
-    def _unite(self, stretches: DataFrame) -> DataFrame:
-        """Merge stretches that overlap or nearly touch. An instrument has no more of them than the clock has slots."""
-        in_order = Window.partitionBy("instrument_id").orderBy("session_start", "session_end")
-        busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            stretches.withColumn("after_pause", F.col("session_start") > busy_until + self._gap())
-            .withColumn("session", F.count_if("after_pause").over(in_order))
-            .groupBy("instrument_id", "session")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                *(F.sum(name).alias(name) for name in self._COUNTS),
-            )
+        return summarize(
+            derive(lines, slot=f"window(measured_at, '{self.gap}').start"),
+            ["instrument_id", "slot"],
+            session_start="min(measured_at)",
+            session_end="max(measured_at)",
+            **_SESSION_COUNTS,
+        ).drop("slot")
+
+    def _unite(self, pieces: DataFrame) -> DataFrame:
+        """Merge pieces that overlap or nearly touch. An instrument has at most two per slot, however many lines."""
+        in_order = "PARTITION BY instrument_id ORDER BY session_start, session_end"
+        busy_until = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        marked = derive(pieces, after_pause=f"session_start > {busy_until} + INTERVAL {self.gap}")
+        return summarize(
+            derive(marked, session_no=f"count_if(after_pause) OVER ({in_order})"),
+            ["instrument_id", "session_no"],
+            session_start="min(session_start)",
+            session_end="max(session_end)",
+            **{name: f"sum({name})" for name in _SESSION_COUNTS},
         )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fumetrace import schemas
 from fumetrace.distributed.joins import null_safe_join, spread_join
 from fumetrace.functions.cells import unless_token
+from fumetrace.functions.formulas import derive, summarize
 from fumetrace.operators.roles import field_samples
 from fumetrace.schemas import BOOLEAN, LONG, TEXT, TIME
 from fumetrace.sources.revisions import KeyedTable, RevisedTable
@@ -46,26 +46,26 @@ class PendingSamples(LiveJob):
         return [self.registered, self.measured, self.table]
 
     def prepare(self, readings: DataFrame, logins: DataFrame) -> DataFrame:
-        measured = field_samples(readings).withColumnRenamed("sample_id", "sample_number").select(*_MEASURED.names)
-        registered = logins.withColumn("sample_number", unless_token(F.col("sample_number")))
-        return measured.unionByName(registered.select(*_REGISTERED.names), allowMissingColumns=True)
+        measured = derive(field_samples(readings), sample_number="sample_id").selectExpr(*_MEASURED.names)
+        registered = derive(logins, sample_number=unless_token("sample_number")).selectExpr(*_REGISTERED.names)
+        return measured.unionByName(registered, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
         new_lines = self.registered.admit(batch.where("line_no IS NOT NULL"), runs, batch_id)
         new_readings = self.measured.admit(batch.where("row_seq IS NOT NULL"), runs, batch_id)
         touched = new_lines.select(*_SAMPLE).union(new_readings.select(*_SAMPLE)).distinct()
-        progress = (
-            spread_join(self.measured.read(runs), touched, _SAMPLE, "left_semi")
-            .groupBy(*_SAMPLE)
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.min("measured_at").alias("first_measured_at"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
+        progress = summarize(
+            spread_join(self.measured.read(runs), touched, _SAMPLE, "left_semi"),
+            _SAMPLE,
+            n_readings="count(*)",
+            first_measured_at="min(measured_at)",
+            last_loaded_at="max(loaded_at)",
         )
         lines = null_safe_join(self.registered.read(runs), touched, _SAMPLE, "left_semi")
-        status = spread_join(lines, progress, _SAMPLE).withColumn("pending", F.isnull("n_readings"))
-        self.table.replace(status.fillna(0, subset=["n_readings"]), revision=batch_id)
+        status = derive(
+            spread_join(lines, progress, _SAMPLE), n_readings="coalesce(n_readings, 0)", pending="n_readings IS NULL"
+        )
+        self.table.replace(status, revision=batch_id, runs=runs)
 
     def current(self) -> DataFrame:
         return self.table.read()
