@@ -4,5 +4,6 @@ from fumetrace.calculation import Calculation
 from fumetrace.rules import USUAL, Band, Rules
 from fumetrace.session import build_session
 from fumetrace.sources.archive import Archive
+from fumetrace.sources.run_tables import RunRanges
 
-__all__ = ["USUAL", "Archive", "Band", "Calculation", "Rules", "build_session"]
+__all__ = ["USUAL", "Archive", "Band", "Calculation", "Rules", "RunRanges", "build_session"]

@@ -77,7 +77,12 @@ def _fit_amounts(batch: pa.RecordBatch, symbols: list[str], profiles: np.ndarray
     for _ in range(_IMPUTATIONS):
         amounts = _non_negative_fit(gram, (weights * targets) @ profiles, amounts)
         targets = np.where(censored, np.minimum(amounts @ profiles.T, masses), masses)
-    return amounts, weights, targets
+
+    # Amounts within one standard error of zero only soak up noise, which would distort the profiles.
+    evident = amounts**2 * np.einsum("nkk->nk", gram) > 1
+    evident |= ~evident.any(axis=1, keepdims=True)
+    amounts = _non_negative_fit(gram, (weights * targets) @ profiles * evident, amounts * evident)
+    return amounts, weights, np.where(censored, np.minimum(amounts @ profiles.T, masses), masses)
 
 
 def _profile_sums(batches: Batches, symbols: list[str], profiles: np.ndarray) -> Batches:

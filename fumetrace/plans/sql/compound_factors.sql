@@ -1,3 +1,5 @@
--- The conversions with NaN as null.
-SELECT from_analyte, to_analyte, nullif(multiplier, 'NaN') AS multiplier, nullif(tlv_filter, 'NaN') AS compound_tlv
+-- The conversions with NaN as null. Not by isnan, which DuckDB answers from Parquet statistics that omit NaN.
+SELECT from_analyte, to_analyte,
+    CASE WHEN multiplier::VARCHAR <> 'nan' THEN multiplier END AS multiplier,
+    CASE WHEN tlv_filter::VARCHAR <> 'nan' THEN tlv_filter END AS compound_tlv
 FROM compound_conversions

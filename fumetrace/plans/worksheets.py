@@ -1,8 +1,7 @@
 """One worksheet per step of the calculation, for recalculating a result by hand.
 
 A worksheet is named after its step and shows, for the whole archive, what the step reads beside what
-it yields. Filter it by `run_id` to follow one run. Steps whose outcome is a table of `reporting` have
-no worksheet of their own.
+it yields. Steps whose outcome is a table of `reporting` have no worksheet of their own.
 """
 
 from __future__ import annotations

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace import schemas
+from fumetrace.sources.run_tables import RunRanges
 
 TABLE_SCHEMAS = {
     "readings": schemas.READINGS,
@@ -30,14 +31,21 @@ class Archive:
     spark: SparkSession
     folder: str | None = None
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    runs: RunRanges | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.tables:
-            return self.tables[name]
-        if self.folder is None:
+            rows = self.tables[name]
+        elif self.folder is not None:
+            rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        else:
             raise KeyError(f"the archive has no table {name!r}")
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.runs.select(rows) if self.runs and "run_id" in TABLE_SCHEMAS[name].names else rows
 
     def replacing(self, **tables: DataFrame) -> Archive:
         """The same archive with some tables swapped for DataFrames."""
-        return Archive(self.spark, self.folder, self.tables | tables)
+        return replace(self, tables=self.tables | tables)
+
+    def only(self, runs: RunRanges) -> Archive:
+        """The archive cut down to some runs at every scan, which a filter on a finished report does not reach."""
+        return replace(self, runs=runs)

@@ -2,50 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from fumetrace.functions.formulas import derive, text
+from fumetrace.sources.filesystem import input_paths, size_and_time
 from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_files
 
 # `<run>/export.csv`, `<run>/export (2).csv`, `<run>/export/<file>` or `run_id=<run>/kind=export/<file>`.
-_RUN_FILE = rf"/(?:run_id=)?(-?[0-9]+)/(?:kind=)?({EXPORT}|{REGISTER})[^/]*(?:/[^/]+)?$"
-
-
-def _read_files(spark: SparkSession, path: str, run_id: Column, kind: Column) -> DataFrame:
-    """Each file as one row. A byte that is no valid UTF-8 spoils only its own character."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            run_id.try_cast("long").alias("run_id"),
-            kind.alias("kind"),
-            F.col("path").alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
-        .where(F.col("run_id").isNotNull())
-    )
+_RUN_FILE = text(rf"/(?:run_id=)?(-?[0-9]+)/(?:kind=)?({EXPORT}|{REGISTER})[^/]*(?:/[^/]+)?$")
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """`path`, `modificationTime` and `content` of each file. Spark skips files of zero bytes, so those are added."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(input_paths(files), pa.string())}))
+    skipped = {row.path: size_and_time(spark, row.path) for row in listed.join(files, "path", "left_anti").collect()}
+    empty = [{"path": file, "millis": changed} for file, (size, changed) in skipped.items() if size == 0]
+    if not empty:
+        return files
+    dated = derive(spark.createDataFrame(pa.Table.from_pylist(empty)), modificationTime="timestamp_millis(millis)")
+    return files.unionByName(dated, allowMissingColumns=True)
+
+
+def _as_inbox(files: DataFrame, run_id: str, kind: str) -> DataFrame:
+    """A byte that is no valid UTF-8 spoils only its own character."""
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        f"try_cast({run_id} AS BIGINT) AS run_id",
+        f"{kind} AS kind",
+        "path AS file_name",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND AS arrived_at",
+        "make_valid_utf8(string(content)) AS content",
+    ).where("run_id IS NOT NULL")
 
 
 def scan_runs(spark: SparkSession, root: str) -> DataFrame:
     """The exports and registers below `root`, which holds a folder per run, named by its number.
 
-    Within a run's folder, names start with `export` or `register`; other files are not opened.
+    Within a run's folder, names start with `export` or `register`; other files are ignored. Of several
+    files of one kind, the one changed last is the current one.
     """
-    return _read_files(spark, root, F.regexp_extract("path", _RUN_FILE, 1), F.regexp_extract("path", _RUN_FILE, 2))
+    run_id, kind = (f"regexp_extract(path, {_RUN_FILE}, {group})" for group in (1, 2))
+    return _as_inbox(_whole_files(spark, root), run_id, kind)
 
 
 def scan_pair(spark: SparkSession, export_file: str, register_file: str, run_id: int = 1) -> DataFrame:
     """One run's export and register, under whatever names they have."""
-    export = _read_files(spark, export_file, F.lit(run_id), F.lit(EXPORT))
-    return export.union(_read_files(spark, register_file, F.lit(run_id), F.lit(REGISTER)))
+    export = _as_inbox(_whole_files(spark, export_file), str(run_id), text(EXPORT))
+    return export.union(_as_inbox(_whole_files(spark, register_file), str(run_id), text(REGISTER)))
 
 
 def unpack_inbox(files: DataFrame, root: str) -> None:
     """Write each run's current export and register into the new folder `root`, as `scan_runs` reads them."""
     # The text writer ends every file with a line feed of its own.
-    text = F.regexp_replace(F.coalesce("content", F.lit("")), r"\n\z", "")
+    without_last_line_feed = r"regexp_replace(coalesce(content, ''), r'\n\z', '')"
     current = current_files(files.where(IS_KNOWN_KIND))
-    current.select("run_id", "kind", text).write.partitionBy("run_id", "kind").text(root)
+    current.selectExpr("run_id", "kind", without_last_line_feed).write.partitionBy("run_id", "kind").text(root)

@@ -19,7 +19,6 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time, which must play no role.

@@ -115,7 +115,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             "register": lab.file_text(schemas.REGISTER_HEADERS, lines),
         }
         for kind, text in texts.items():
-            files.append(inbox_file(len(files), run_id, lab.mostly(kind, [None, "scan"]), text, lab.random.randrange(3)))
+            label = lab.mostly(kind, [None, "scan"])
+            files.append(inbox_file(len(files), run_id, label, text, lab.random.randrange(3)))
 
     panels = [("Fume Panel", "Fe"), ("fume panel ", "Fe"), ("Fume Panel", "Cr"), ("Empty Panel", None), (None, "K")]
     panels += [("Iron", "Cr"), ("éclat", "Fe")]

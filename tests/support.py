@@ -150,7 +150,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: field.type == pa.float64())
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in doubles_last]) for table in (actual, expected))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in doubles_last:
         found, wanted = actual[field.name], expected[field.name]
         if field.type == pa.float64():

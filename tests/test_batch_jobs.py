@@ -41,7 +41,8 @@ def whole_report(archive):
 
 def amendment(number, minute, change_type, line_no=1, run_id=1, **line):
     when = None if minute is None else minutes(minute)
-    return {"amendment_id": number, "amended_at": when, "change_type": change_type, "run_id": run_id, "line_no": line_no} | line
+    change = {"amendment_id": number, "amended_at": when, "change_type": change_type}
+    return change | {"run_id": run_id, "line_no": line_no} | line
 
 
 def stop(*arguments, **options):
@@ -112,7 +113,8 @@ def test_amendments_give_the_same_register_in_any_order(spark, tmp_path):
             (3, "c", None),
             (9, "added", 4),
         ]
-        assert tuples(stored.quarantine.read(), "amendment_id", "reason") == [(7, "no_time"), (8, "unknown_change_type")]
+        invalid = tuples(stored.quarantine.read(), "amendment_id", "reason")
+        assert invalid == [(7, "no_time"), (8, "unknown_change_type")]
 
 
 def test_reissuing_survives_a_stop_and_changes_nothing_the_second_time(spark, archive, tmp_path):

@@ -55,7 +55,9 @@ CASES = {
         SAMPLE, BLANK, logins=(login("1-001", None), login("1-002", None, is_blank=1)), result=None
     ),
     "an unmarked sample is exposed": case(SAMPLE, BLANK, logins=(login("1-001", is_blank=None), ORDER[1]), result=0.5),
-    "no air volume": case(SAMPLE, BLANK, logins=(login("1-001", volume=0.0), ORDER[1]), qc_corrected_ug=50, result=None),
+    "no air volume": case(
+        SAMPLE, BLANK, logins=(login("1-001", volume=0.0), ORDER[1]), qc_corrected_ug=50, result=None
+    ),
     "an unknown medium is a filter": case(SAMPLE, logins=(login("1-001", matrix=None),), loq=0.3, units=AIR_UNITS),
     "a limit of zero gives no ratio": case(
         SAMPLE | {"analyte_name": "Na"}, BLANK | {"analyte_name": "Na"}, result=0.5, tlv_ratio=None

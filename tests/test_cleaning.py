@@ -47,7 +47,8 @@ def test_roles(spark):
 
 
 def test_the_medium_of_a_qc_solution_is_read_from_its_last_three_characters(spark):
-    cases = {"QC1-WIPE": WIPE, "QCB-MCE": MCE_FILTER, "QC2-PVC": PVC_FILTER, "QC1-Wipe": "ipe", "QC": "QC", "1-PVC": None}
+    cases = {"QC1-WIPE": WIPE, "QCB-MCE": MCE_FILTER, "QC2-PVC": PVC_FILTER}
+    cases |= {"QC1-Wipe": "ipe", "QC": "QC", "1-PVC": None}
     assert cleaned(spark, "qc_matrix", [reading(name, 1) for name in cases]) == list(cases.values())
 
 

@@ -40,7 +40,8 @@ from tests.support import (
 
 DAY = date(2026, 1, 15)
 HEADER = as_csv(EXPORT_HEADERS, [])
-AWKWARD_TEXTS = [" a ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", "溶接 µ", "#x", "NA"]
+AWKWARD_TEXTS = [" a ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb"]
+AWKWARD_TEXTS += ["溶接 µ", "#x", "NA"]
 
 
 def records_of(spark, *files):
@@ -138,7 +139,11 @@ def test_a_folder_of_runs_is_read_by_run_and_kind(spark, tmp_path):
 
 
 def test_a_folder_of_runs_is_reported_with_its_extra_columns(spark, tmp_path):
-    measured = [reading("1-001", 9, 1, 10, rsd="N/A"), reading("1-001", 2.5, 2, 10, rsd="1.5"), reading("1-002", 0, rsd="9")]
+    measured = [
+        reading("1-001", 9, 1, 10, rsd="N/A"),
+        reading("1-001", 2.5, 2, 10, rsd="1.5"),
+        reading("1-002", 0, rsd="9"),
+    ]
     listed = [login("1-001", site="north, 2"), login("1-002", is_blank=1)]
     for run, export_text in (("1", as_csv(EXPORT_HEADERS | {"rsd": "RSD (%)"}, measured)), ("2", "broken")):
         folder = tmp_path / "in" / run
@@ -153,12 +158,13 @@ def test_a_folder_of_runs_is_reported_with_its_extra_columns(spark, tmp_path):
     assert list(iron) == [*schemas.REPORT.names, "RSD (%)", "register Result"]
     shown = ("result", "dilution", "not_detected", "qc_bias", "RSD (%)", "register Result")
     assert [iron[name] for name in shown] == ["0.500000", "2", "False", "", "1.5", "north, 2"]
-    assert tuples(spark.read.parquet(str(tmp_path / "out/Quarantine-20260115")), "run_id", "reason") == [(2, "bad_header")]
+    quarantine = spark.read.parquet(str(tmp_path / "out/Quarantine-20260115"))
+    assert tuples(quarantine, "run_id", "reason") == [(2, "bad_header")]
 
 
 def test_too_many_extra_headers_go_into_one_json_column(spark):
-    extras = "array<struct<header string, cell string>>"
-    report = spark.createDataFrame([([("a", "1"), ("b", "2")], [])], f"export_extras {extras}, register_extras {extras}")
+    extras = schemas.table(export_extras=schemas.EXTRA_CELLS, register_extras=schemas.EXTRA_CELLS)
+    report = spark.createDataFrame([([("a", "1"), ("b", "2")], [])], extras)
     assert json.loads(spread_extra_cells(report, max_columns=1).first().export_extras) == {"a": "1", "b": "2"}
 
 

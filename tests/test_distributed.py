@@ -51,7 +51,10 @@ def test_running_values_equal_plain_windows(series, configure):
         "whole": "",
     }
     wanted = {f"{kind}_{span}": Running(kind, "value", span) for kind in ("sum", "min", "max") for span in frames}
-    plain = {name: f"{run.aggregate}(value) OVER (PARTITION BY name {frames[run.span]})" for name, run in wanted.items()}
+    plain = {
+        name: f"{running.aggregate}(value) OVER (PARTITION BY name {frames[running.span]})"
+        for name, running in wanted.items()
+    }
     assert_same_rows(scan_series(series, ["name"], ["at"], **wanted), derive(series, **plain))
 
 
@@ -128,7 +131,8 @@ def test_estimates_that_do_not_settle_are_not_returned(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -28,7 +28,7 @@ def generator():
 
 def grouped(spark, groups, column, **constants):
     """One row per value with its group as `analyte`, and a null value in every group."""
-    rows = [{"analyte": name, column: value, **constants} for name, values in groups.items() for value in [*values, None]]
+    rows = [{"analyte": name, column: value, **constants} for name in groups for value in [*groups[name], None]]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -75,7 +75,8 @@ def test_the_censored_fit_is_the_maximum_of_the_likelihood(spark, generator):
     for name, fit in fits.items():
         mu, sigma = fit_by_imputation(*samples[name])
         assert (fit.n_results, fit.n_not_detected) == (sum(map(len, samples[name])), len(samples[name][1]))
-        assert (fit.geometric_mean, fit.geometric_sd, fit.p95) == approx(np.exp([mu, sigma, mu + 1.645 * sigma]), rel=1e-8)
+        expected = np.exp([mu, sigma, mu + 1.645 * sigma])
+        assert (fit.geometric_mean, fit.geometric_sd, fit.p95) == approx(expected, rel=1e-8)
 
 
 def clamp_and_average(values):
@@ -100,7 +101,8 @@ def test_robust_limits_are_where_clamping_and_averaging_ends(spark, generator):
     assert limits.keys() == groups.keys()
     for name, row in limits.items():
         center, spread = clamp_and_average(groups[name])
-        assert row[2:] == approx((len(groups[name]), center, spread, center - 3 * spread, center + 3 * spread), rel=1e-8)
+        expected = len(groups[name]), center, spread, center - 3 * spread, center + 3 * spread
+        assert row[2:] == approx(expected, rel=1e-8)
 
 
 def test_detection_limits_come_from_the_blanks_that_survive_trimming(spark, generator):

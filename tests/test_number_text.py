@@ -16,8 +16,8 @@ from fumetrace.operators.rounding import round_report
 def many_values() -> list[float]:
     generator = random.Random(3)
     spread = [generator.uniform(-10, 10) * 10.0 ** generator.randint(-12, 12) for _ in range(2000)]
-    halves = [sign * float(f"{digits}e{power}") for sign in (1, -1) for digits in (1, 125, 995, 9995) for power in range(-9, 9)]
-    return [*spread, *halves, 0.1 + 0.2 - 0.155, 1.7e308, 2.5e-310]
+    halves = [float(f"{digits}e{power}") for digits in (1, 125, 995, 9995) for power in range(-9, 9)]
+    return [*spread, *halves, *(-half for half in halves), 0.1 + 0.2 - 0.155, 1.7e308, 2.5e-310]
 
 
 def rounded(spark, values, figures=2) -> list[str | None]:

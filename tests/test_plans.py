@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from fumetrace import Calculation, schemas
+from fumetrace import Archive, Calculation, RunRanges, schemas
 from fumetrace.plans import reporting, summaries
 from tests.odd_archive import odd_tables
 from tests.support import executed_plan, write_archive
@@ -36,9 +36,9 @@ def test_the_report_reads_the_readings_twice_and_never_gathers_a_run(spark, fold
 
 
 def test_a_filter_on_the_run_reaches_every_scan_of_the_readings(spark, folder):
-    scans = readings_scans(executed_plan(Calculation.over(spark, folder).report.where("run_id = 7")))
-    assert scans
-    assert all("EqualTo(run_id,7)" in scan for scan in scans)
+    scans = readings_scans(executed_plan(Calculation(Archive(spark, folder).only(RunRanges.of(7))).report))
+    assert len(scans) == 2
+    assert all("GreaterThanOrEqual(run_id,7), LessThanOrEqual(run_id,7)" in scan for scan in scans)
 
 
 def test_a_filter_on_the_role_reaches_the_scan(spark, folder):

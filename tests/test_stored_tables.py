@@ -16,7 +16,8 @@ FAR_RUN = 5 << RUN_BLOCK_BITS
 
 
 def notes(spark, *rows):
-    return spark.createDataFrame(pa.table({name: [row[n] for row in rows] for n, name in enumerate(NOTES.names)}), NOTES)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(NOTES.names)}
+    return spark.createDataFrame(pa.table(columns), NOTES)
 
 
 def content(table):

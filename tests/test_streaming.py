@@ -18,6 +18,8 @@ from fumetrace.streaming.restatement import DilutionWorklist, ExceedanceAlerts,
 from tests.support import archive_of, arrow_table, as_csv, export, inbox_file, login, minutes, reading, register, tuples
 
 ORDER = login("1-001", volume=10.0), login("1-002", is_blank=1)
+BLANK = reading("1-002", 0, 1, 10)
+STANDARD = reading("HIGH25", 25, nominal=25)
 
 
 class Site:
@@ -79,7 +81,7 @@ def test_a_line_is_stored_once_across_deliveries_crashes_and_compaction(watch, c
 
 
 def test_late_lines_remove_and_restore_a_result_and_leave_other_runs_alone(watch):
-    lines = reading("1-001", 40, 1, 10), reading("1-002", 0, 1, 10), reading("1-001", 20, 2, 10), reading("HIGH25", 25, nominal=25)
+    lines = reading("1-001", 40, 1, 10), BLANK, reading("1-001", 20, 2, 10), STANDARD
     alone, blank, repeat, standard = export(1, *lines)
     site = watch(LiveReport)
 
@@ -94,9 +96,10 @@ def test_late_lines_remove_and_restore_a_result_and_leave_other_runs_alone(watch
 
 
 def test_spikes_are_judged_anew_when_an_earlier_qc_blank_arrives(watch):
-    earlier, later, spike = export(1, reading("QCB-PVC", 5), reading("QCB2-PVC", 2), reading("QC1-PVC", 100, nominal=100))
+    earlier, later, spike = export(1, reading("QCB-PVC", 5), reading("QCB2-PVC", 2), reading("QC1-PVC", 100, 1, 1, 100))
     site = watch(LiveRecoveries)
-    seen = [tuples(site.deliver(readings=[line, spike]).current(), "n_spikes", "recovery") for line in (spike, later, earlier)]
+    deliveries = [spike], [later, spike], [earlier]
+    seen = [tuples(site.deliver(readings=lines).current(), "n_spikes", "recovery") for lines in deliveries]
     assert seen == [[(1, 1.0)], [(1, 0.98)], [(1, 0.95)]]
 
 
@@ -116,7 +119,7 @@ def test_the_worklist_clears_element_by_element(watch):
 
 def test_an_alert_is_raised_once_despite_a_crash_and_withdrawn_when_overturned(watch, crash_once):
     undiluted, diluted, blank, standard = export(
-        1, reading("1-001", 1, 1, 10), reading("1-001", 9, 2, 10), reading("1-002", 0, 1, 10), reading("HIGH25", 25, nominal=25)
+        1, reading("1-001", 1, 1, 10), reading("1-001", 9, 2, 10), BLANK, STANDARD
     )
     site = watch(ExceedanceAlerts)
     with crash_once("log"):
@@ -167,6 +170,7 @@ def test_results_follow_the_current_files_of_a_run(watch):
         [inbox_file(4, 1, "export", "")],
     ]
     site = watch(InboxReports)
-    seen = [tuples(site.deliver(inbox_files=files).current(), "export_file_id", "ready", "n_results") for files in deliveries]
+    shown = "export_file_id", "ready", "n_results"
+    seen = [tuples(site.deliver(inbox_files=files).current(), *shown) for files in deliveries]
     assert seen == [[(2, False, 0)], [(2, True, 2)], [(4, False, 0)]]
     assert tuples(site.new_job().quarantine(), "file_id", "reason") == [(1, "bad_header"), (4, "empty")]
