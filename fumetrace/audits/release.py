@@ -30,7 +30,7 @@ def _tally(rows: DataFrame, total: str, **subsets: str) -> DataFrame:
 def scorecard(calculation: Calculation) -> DataFrame:
     """One line per run with the number of checks of every kind and how they went."""
     tallies = [
-        calculation.lines.select("run_id").distinct(),
+        calculation.archive["readings"].select("run_id").distinct(),
         _tally(calculation.high_standards, "n_high", n_high_passed="passed"),
         _tally(calculation.low_standards, "n_low", n_low_acceptable="acceptable"),
         _tally(calculation.spikes, "n_spikes", n_spikes_passed="passed"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +11,6 @@ from fumetrace.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_ROWS_PER_FIXED_PARTITION = 100_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -44,11 +41,3 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
     stored = materialize(rows)
     (measured,) = summarize(stored, [], **aggregates).collect()
     return stored, measured.asDict()
-
-
-def in_fixed_order(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """The rows in a layout that depends on the data alone, not on its files or on the cluster.
-
-    MLlib draws random numbers and sums partition by partition, so a seed repeats a fit only on the same layout.
-    """
-    return rows.repartition(n_rows // _ROWS_PER_FIXED_PARTITION + 1, *key).sortWithinPartitions(*key)

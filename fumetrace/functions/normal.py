@@ -20,7 +20,6 @@ def inverse_mills_ratio(z: str) -> str:
         series = f"(1 + {z} * {z} * {number(1 / (2 * term + 1))} * {series})"
         fraction = f"(abs({z}) + {term} / {fraction})"
     density = f"(exp(-{z} * {z} / 2) / sqrt(2 * pi()))"
-    return f"""CASE
-        WHEN {z} < -{_SWITCH} THEN {fraction}
-        WHEN {z} > {_SWITCH} THEN {density} / (1 - {density} / {fraction})
-        ELSE {density} / (0.5 + {density} * {z} * {series}) END"""
+    # The fraction is written once: twice would make the generated method too long for the JVM to compile.
+    outside = f"if({z} > 0, 1 / greatest({density}, 1e-300), 0) - signum({z}) / {fraction}"
+    return f"(1 / if(abs({z}) > {_SWITCH}, {outside}, 0.5 / {density} + {z} * {series}))"

@@ -32,7 +32,7 @@ _LOADERS = {
 
 def _current_records(files: DataFrame) -> DataFrame:
     """The records of the current files, split once for all who read them."""
-    return materialize(inbox.read_records(inbox.check_files(inbox.current_files(files))))
+    return materialize(inbox.read_records(inbox.check_files(inbox.current_contents(files))))
 
 
 def load_files(files: DataFrame, kind: str, output_folder: str) -> DataFrame:

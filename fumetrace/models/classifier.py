@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fumetrace.distributed.joins import spread_join
-from fumetrace.distributed.scratch import in_fixed_order, materialize, materialize_and_measure
+from fumetrace.distributed.layout import in_fixed_order
+from fumetrace.distributed.scratch import materialize, materialize_and_measure
 from fumetrace.functions.formulas import derive, number, summarize
 from fumetrace.functions.times import midnight
 from fumetrace.sources.filesystem import publish

@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fumetrace.distributed.scratch import in_fixed_order, materialize
+from fumetrace.distributed.layout import in_fixed_order
+from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.cells import finite
 from fumetrace.functions.formulas import all_present, derive, summarize, text, texts
 from fumetrace.sources.filesystem import publish

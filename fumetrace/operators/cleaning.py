@@ -13,6 +13,8 @@ from fumetrace.rules import USUAL, Rules
 from fumetrace.schemas import CLEAN_READINGS, EXPORT_HEADERS, SAMPLE_LOGINS
 
 LINE_KEY = ("run_id", "row_seq")
+TOTAL_PREP_VOLUME = "(bigint(dilution) * prep_volume)"
+TOTAL_MASS = f"({TOTAL_PREP_VOLUME} * conc)"
 
 _VOLUME_CELLS = ("diluted_to_vol", "sample_prep_vol")
 
@@ -48,7 +50,7 @@ def normalize_analyte(readings: DataFrame) -> DataFrame:
 
 def total_mass(readings: DataFrame) -> DataFrame:
     """Add `total_ug`, the mass of the element in the whole undiluted digest."""
-    return derive(readings, total_ug="bigint(dilution) * prep_volume * conc")
+    return derive(readings, total_ug=TOTAL_MASS)
 
 
 def parse_readings(readings: DataFrame, rules: Rules = USUAL) -> DataFrame:

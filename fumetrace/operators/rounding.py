@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from fumetrace.functions.cells import finite
 from fumetrace.functions.formulas import derive
 
 # Values are first rounded to this many digits, so that binary noise never decides a half.
@@ -19,7 +18,8 @@ def _rounding_steps(column: str, figures: int) -> dict[str, str]:
     """From a number to its significant `_digits`, and to `_width`, how many places precede the point."""
     unit = 10 ** (GUARD_DIGITS - figures)
     return {
-        "_size": finite(f"abs({column})"),
+        # A lambda ends the code that Spark fuses into one method, which would grow too long for the JVM to compile.
+        "_size": f"get(filter(array(abs({column})), size -> size < double('inf')), 0)",
         "_shift": f"{GUARD_DIGITS - 1} - int(floor(log10(_size)))",
         # Two factors, because a single power of ten overflows for the smallest doubles.
         "_guarded": "floor(_size * pow(10, _shift DIV 2) * pow(10, _shift - _shift DIV 2) + 0.5)",

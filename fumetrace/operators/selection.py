@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
 from fumetrace.functions.formulas import all_present, derive, summarize
+from fumetrace.operators.cleaning import TOTAL_MASS, TOTAL_PREP_VOLUME
 from fumetrace.operators.roles import field_samples
 from fumetrace.rules import USUAL, Rules
 
@@ -24,7 +25,7 @@ def is_complete(lines: DataFrame) -> str:
 
 def project_samples(samples: DataFrame) -> DataFrame:
     """Name the id `sample_number`, add `total_prep_volume` and drop what the report does not use."""
-    named = derive(samples, sample_number="sample_id", total_prep_volume="bigint(prep_volume) * dilution")
+    named = derive(samples, sample_number="sample_id", total_prep_volume=TOTAL_PREP_VOLUME)
     return named.drop("sample_id", "nominal", "role", "qc_matrix", "loaded_at")
 
 
@@ -55,20 +56,17 @@ def least_diluted(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, MEASUREMENT_KEY, ["total_prep_volume", "row_seq"])
 
 
-def _best_readings(candidates: DataFrame, **totals: str) -> DataFrame:
-    """Per sample and element the least diluted reading in range or, failing that, the most diluted one."""
-    preference = ["over_range", "if(over_range, -total_prep_volume, total_prep_volume)", "row_seq"]
-    return first_per_group(derive(candidates, over_range=IS_OVER_RANGE), MEASUREMENT_KEY, preference, **totals)
-
-
 def choose_readings(candidates: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """The reading to report per sample and element, from candidates that carry their `ceiling`.
 
-    One aggregate does the work of `flag_repeat_readings`, `drop_over_range` and `least_diluted`:
-    the best reading is over range only if all of them are.
+    One aggregate does the work of `flag_repeat_readings`, `drop_over_range` and `least_diluted`. It
+    prefers the least diluted reading in range, and else the most diluted one, so its pick is
+    `over_range` only if all readings are. What can be recomputed stays out of this largest shuffle.
     """
-    best = _best_readings(candidates, is_repeat=_HAS_REPEATS)
-    return (best if rules.keep_over_range else drop_over_range(best)).drop("is_repeat")
+    preference = [IS_OVER_RANGE, f"if({IS_OVER_RANGE}, -1, 1) * {TOTAL_PREP_VOLUME}", "row_seq"]
+    recomputed = {"total_prep_volume": TOTAL_PREP_VOLUME, "total_ug": TOTAL_MASS, "over_range": IS_OVER_RANGE}
+    best = first_per_group(candidates.drop(*recomputed), MEASUREMENT_KEY, preference, is_repeat=_HAS_REPEATS)
+    return derive(best if rules.keep_over_range else drop_over_range(best), **recomputed).drop("is_repeat")
 
 
 def out_of_range(candidates: DataFrame) -> DataFrame:

@@ -13,8 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a join with a per-run summary hash that small side instead of sorting the results.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The calculation alone generates more classes than the default cache holds, and streams repeat it.
+    # Streams, backfills and models repeat their plans. These two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so fusing beyond this only slows a stage down.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

@@ -46,6 +46,12 @@ def touch(spark: SparkSession, file: str) -> None:
     filesystem.create(path, False).close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new, unique name inside `parent`. That folder alone is removed when Spark exits."""
     folder = f"{parent.rstrip('/')}/fumetrace-{uuid4().hex}"
@@ -55,7 +61,8 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that does not exist yet."""
     filesystem, target_path = _resolve(spark, target)
     filesystem.mkdirs(target_path.getParent())
     if not filesystem.rename(_resolve(spark, source)[1], target_path):
@@ -73,6 +80,6 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
     write(staged)
     filesystem, target_path = _resolve(spark, target)
     if filesystem.exists(target_path):
-        _move(spark, target, f"{folder}/{SUPERSEDED_FOLDER}/{edition}")
-    _move(spark, staged, target)
+        move(spark, target, f"{folder}/{SUPERSEDED_FOLDER}/{edition}")
+    move(spark, staged, target)
     return target

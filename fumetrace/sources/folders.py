@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace.functions.formulas import derive, text
 from fumetrace.sources.filesystem import input_paths, size_and_time
-from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_files
+from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_contents
 
 # `<run>/export.csv`, `<run>/export (2).csv`, `<run>/export/<file>` or `run_id=<run>/kind=export/<file>`.
 _RUN_FILE = text(rf"/(?:run_id=)?(-?[0-9]+)/(?:kind=)?({EXPORT}|{REGISTER})[^/]*(?:/[^/]+)?$")
@@ -57,5 +57,5 @@ def unpack_inbox(files: DataFrame, root: str) -> None:
     """Write each run's current export and register into the new folder `root`, as `scan_runs` reads them."""
     # The text writer ends every file with a line feed of its own.
     without_last_line_feed = r"regexp_replace(coalesce(content, ''), r'\n\z', '')"
-    current = current_files(files.where(IS_KNOWN_KIND))
+    current = current_contents(files.where(IS_KNOWN_KIND))
     current.selectExpr("run_id", "kind", without_last_line_feed).write.partitionBy("run_id", "kind").text(root)

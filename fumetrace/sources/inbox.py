@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from fumetrace import schemas
 from fumetrace.distributed.joins import last_per_group
+from fumetrace.distributed.layout import over_all_partitions
 from fumetrace.functions import csv_text
 from fumetrace.functions.cells import decimal_number, finite, is_filled, unless_token, whole_number
 from fumetrace.functions.formulas import derive, summarize, texts
@@ -52,6 +53,12 @@ def current_files(files: DataFrame) -> DataFrame:
     return last_per_group(files, ["run_id", "kind"], ["arrived_at", "file_id"])
 
 
+def current_contents(files: DataFrame) -> DataFrame:
+    """`current_files`, spread evenly over tasks. The work in a file is far larger than its stored size suggests."""
+    current = current_files(files.selectExpr("run_id", "kind", "arrived_at", "file_id"))
+    return over_all_partitions(files.join(current, "file_id", "left_semi"), ["file_id"])
+
+
 def pair_files(checked: DataFrame) -> DataFrame:
     """Per run its current export and register with their statuses, and whether both are `ready`."""
     current = current_files(checked.selectExpr("run_id", "kind", "arrived_at", "file_id", "status"))
