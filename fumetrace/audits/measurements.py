@@ -65,7 +65,8 @@ def compare_dilutions(chosen: DataFrame, candidates: DataFrame, limits: DataFram
     others = quantifiable.selectExpr(
         *same_line, "total_prep_volume AS rerun_volume", "row_seq AS rerun_row_seq", "total_ug AS rerun_total_ug"
     )
-    reported = chosen.where("total_ug > 0").selectExpr(*same_line, "total_prep_volume", "row_seq", "total_ug")
+    repeated = chosen.where("is_repeat AND total_ug > 0")
+    reported = repeated.selectExpr(*same_line, "total_prep_volume", "row_seq", "total_ug")
     reruns = spread_join(others, reported, same_line, "inner").where("rerun_volume > total_prep_volume")
     return first_per_group(reruns, MEASUREMENT_KEY, ["rerun_volume", "rerun_row_seq"]).selectExpr(
         *MEASUREMENT_KEY,

@@ -107,10 +107,14 @@ class AmendedReport:
         unreported = range(self.report.next_revision(), revision + 1)
         runs = materialize(self.register.lines.written_in(*unreported).select("run_id").distinct())
         ranges = RunRanges.covering(runs)
-        readings, logins, old_report = (
+        readings, logins = (
             spread_join(rows, runs, ["run_id"], "left_semi")
-            for rows in (ranges.select(self.archive["readings"]), self.register.read(ranges), self.report.read(ranges))
+            for rows in (ranges.select(self.archive["readings"]), self.register.read(ranges))
         )
         amended = Calculation(self.archive.replacing(readings=readings, sample_logins=logins), self.rules)
         self.report.replace(amended.report, runs, revision, ranges)
-        return changed_results(old_report, self.report.written_in(revision))
+        return self.changes_in(revision)
+
+    def changes_in(self, revision: int) -> DataFrame:
+        """What one of the report's revisions changed, so that a list that was lost can be drawn up again."""
+        return changed_results(self.report.replaced_in(revision), self.report.written_in(revision))

@@ -66,7 +66,7 @@ def choose_readings(candidates: DataFrame, rules: Rules = USUAL) -> DataFrame:
     preference = [IS_OVER_RANGE, f"if({IS_OVER_RANGE}, -1, 1) * {TOTAL_PREP_VOLUME}", "row_seq"]
     recomputed = {"total_prep_volume": TOTAL_PREP_VOLUME, "total_ug": TOTAL_MASS, "over_range": IS_OVER_RANGE}
     best = first_per_group(candidates.drop(*recomputed), MEASUREMENT_KEY, preference, is_repeat=_HAS_REPEATS)
-    return derive(best if rules.keep_over_range else drop_over_range(best), **recomputed).drop("is_repeat")
+    return derive(best if rules.keep_over_range else drop_over_range(best), **recomputed)
 
 
 def out_of_range(candidates: DataFrame) -> DataFrame:

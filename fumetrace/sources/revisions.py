@@ -135,11 +135,19 @@ class KeyedTable(RevisedTable):
                 self._write(replaced.select(*self.key).distinct(), "keys", attempt, runs)
             self._mark("finished", attempt)
 
+    def replaced_in(self, revision: int) -> DataFrame:
+        """The earlier rows that a revision, other than the first, replaced or deleted."""
+        keys = self._keys([self._marked("finished")[revision]])
+        runs = RunRanges.covering(keys) if "run_id" in self.key else None
+        return spread_join(self.read(runs, before=revision), keys, self.key, "left_semi")
+
     def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
         attempts = self._attempts(before)
         rows = self._scan("rows", self.schema, attempts, runs)
         if len(attempts) > 1:
-            replaced = self._scan("keys", schemas.subset(self.schema, *self.key), attempts[1:], runs)
-            latest = summarize(replaced, self.key, _latest="max(_revision)")
+            latest = summarize(self._keys(attempts[1:], runs), self.key, _latest="max(_revision)")
             rows = spread_join(rows, latest, self.key).where("_latest IS NULL OR _revision >= _latest")
         return rows.to(self.schema)
+
+    def _keys(self, attempts: Sequence[str], runs: RunRanges | None = None) -> DataFrame:
+        return self._scan("keys", schemas.subset(self.schema, *self.key), attempts, runs)

@@ -129,4 +129,5 @@ def test_reissuing_survives_a_stop_and_changes_nothing_the_second_time(spark, ar
     ]
     assert tuples(job.report.written_in(job.report.revisions()[-1]), "run_id") == [(2,)]
     assert job.reissue(blank_withdrawn).isEmpty()
+    assert job.changes_in(job.report.revisions()[1]).count() == 2
     assert_same_rows(job.report.read(), whole_report(archive.replacing(sample_logins=job.register.read())))
