@@ -1,21 +1,33 @@
-"""The exposure calculation as a chain of named, lazily planned tables."""
+"""The exposure calculation as a chain of named, lazily planned tables.
+
+`Stages` states the chain once, in a form that holds for runs of any size but shuffles the readings
+at every join. `GatheredStages` runs the same chain after a single shuffle by run. `Calculation`
+sends each run the way that suits its size.
+"""
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fumetrace.distributed.joins import filter_computed, spread_join, summarize_in_place
+from fumetrace.distributed.runs import RUN_ROUTE, RunSizes, distinct_in_place, gather_runs
+from fumetrace.functions.formulas import derive
 from fumetrace.operators import blanks, calibration, cleaning, compounds, exposure, limits, roles, selection, spikes
-from fumetrace.operators.controls import control_lines
+from fumetrace.operators.controls import control_lines, distinct_controls
 from fumetrace.operators.instruments import on_known_instruments
 from fumetrace.operators.requests import request_catalog
 from fumetrace.rules import USUAL, Rules
 from fumetrace.sources.archive import Archive
 
+# A run with more export and register lines than this is never given to one task.
+MAX_GATHERED_LINES = 200_000
+
 
-class Calculation:
-    """Every stage between an archive's raw tables and its report. Reading a stage plans it and runs nothing.
+class Stages:
+    """Every stage between an archive's raw tables and its report.
 
     `lines` may be given where the export lines are already parsed, as in the streaming jobs.
     Columns that the calculation does not know pass from the readings and the register to the report.
@@ -26,11 +38,6 @@ class Calculation:
         self.rules = rules
         self._lines = lines
 
-    @classmethod
-    def over(cls, spark: SparkSession, folder: str, rules: Rules = USUAL) -> Calculation:
-        """The calculation for the archive in `folder`."""
-        return cls(Archive(spark, folder), rules)
-
     @cached_property
     def lines(self) -> DataFrame:
         """Typed export lines with their role. A line delivered twice is here twice."""
@@ -57,7 +64,7 @@ class Calculation:
     @cached_property
     def controls(self) -> DataFrame:
         """One row per line of a high standard, spike or QC blank."""
-        return control_lines(self.lines, self.rules)
+        return distinct_controls(control_lines(self.lines, self.rules))
 
     @cached_property
     def high_standards(self) -> DataFrame:
@@ -96,10 +103,15 @@ class Calculation:
         """One row per run, medium and element with a spike."""
         return spikes.recovery_statistics(self.spikes)
 
+    @cached_property
+    def sample_readings(self) -> DataFrame:
+        """The complete lines of field samples. A line delivered twice is here twice."""
+        return selection.candidate_readings(self.lines)
+
     @cached_property
     def candidates(self) -> DataFrame:
-        """The complete lines of field samples with their ceiling. A line delivered twice is here twice."""
-        return calibration.attach_ceiling(selection.candidate_readings(self.lines), self.ceilings, self.rules)
+        """The `sample_readings` with their ceiling."""
+        return calibration.attach_ceiling(self.sample_readings, self.ceilings, self.rules)
 
     @cached_property
     def chosen(self) -> DataFrame:
@@ -120,8 +132,9 @@ class Calculation:
     @cached_property
     def field_blanks(self) -> DataFrame:
         """One screened result per field blank and element. Blanks need no QC figures, so that join is left out."""
+        listed = self.register.where(blanks.IS_FIELD_BLANK)
         return (
-            selection.join_login(self.register.where(blanks.IS_FIELD_BLANK), self.chosen)
+            selection.join_login(listed, self._chosen_for(listed))
             .transform(limits.attach_limits, self.limits)
             .transform(limits.sample_loq)
             .transform(blanks.screen_field_blanks, self.rules)
@@ -153,3 +166,98 @@ class Calculation:
             .transform(compounds.reported_tlv_ratio)
             .transform(limits.classify_media)
         )
+
+    def _chosen_for(self, listed: DataFrame) -> DataFrame:
+        """At least the chosen readings of these register lines. Taking them all lets Spark reuse their shuffle."""
+        return self.chosen
+
+
+class GatheredStages(Stages):
+    """The stages for runs that each fit in a task. Register, controls and samples are shuffled once, by run.
+
+    A partition holds a bounded number of lines, so its lookup tables are hashed and the results need no sorting.
+    """
+
+    def __init__(self, archive: Archive, rules: Rules, lines: DataFrame, partitions: int) -> None:
+        super().__init__(archive, rules, lines)
+        self.partitions = partitions
+
+    @cached_property
+    def register(self) -> DataFrame:
+        logins = gather_runs(self.archive["sample_logins"], self.partitions)
+        return cleaning.normalize_login(derive(logins, _route=RUN_ROUTE)).drop("_route").hint("shuffle_hash")
+
+    @cached_property
+    def controls(self) -> DataFrame:
+        controls = gather_runs(control_lines(self.lines, self.rules), self.partitions)
+        # Shielding every column lets ceilings, spikes and QC blanks share this one shuffle.
+        named = filter_computed(controls, "analyte IS NOT NULL", *controls.drop("run_id").columns)
+        return distinct_in_place(named).hint("shuffle_hash")
+
+    @cached_property
+    def sample_readings(self) -> DataFrame:
+        return gather_runs(selection.candidate_readings(self.lines), self.partitions)
+
+    @cached_property
+    def recoveries(self) -> DataFrame:
+        return spikes.recovery_statistics(self.spikes).hint("shuffle_hash")
+
+    @cached_property
+    def chosen_blanks(self) -> DataFrame:
+        return blanks.choose_field_blank(self.field_blanks, self.rules).hint("shuffle_hash")
+
+    def _chosen_for(self, listed: DataFrame) -> DataFrame:
+        """No shuffle holds the chosen readings here, so they are chosen again, for just these samples."""
+        sample = ["run_id", "sample_number"]
+        wanted = summarize_in_place(listed, sample, n="count(*)").drop("n")
+        return selection.choose_readings(spread_join(self.candidates, wanted, sample, "inner"), self.rules)
+
+
+class Calculation(Stages):
+    """The stages for a whole archive: ordinary runs are gathered, and large ones are spread over many tasks.
+
+    Reading a stage plans it and runs nothing, except that the first of the stages from `masses` onward
+    counts the lines of each run.
+    """
+
+    def __init__(
+        self,
+        archive: Archive,
+        rules: Rules = USUAL,
+        lines: DataFrame | None = None,
+        max_gathered_lines: int = MAX_GATHERED_LINES,
+    ) -> None:
+        super().__init__(archive, rules, lines)
+        self.max_gathered_lines = max_gathered_lines
+
+    @classmethod
+    def over(cls, spark: SparkSession, folder: str, rules: Rules = USUAL) -> Calculation:
+        """The calculation for the archive in `folder`."""
+        return cls(Archive(spark, folder), rules)
+
+    @cached_property
+    def masses(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part.masses for part in self._parts))
+
+    @cached_property
+    def field_blanks(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part.field_blanks for part in self._parts))
+
+    @cached_property
+    def exposed(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part.exposed for part in self._parts))
+
+    @cached_property
+    def elements(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part.elements for part in self._parts))
+
+    @cached_property
+    def _parts(self) -> list[Stages]:
+        logins = self.archive["sample_logins"]
+        sizes = RunSizes(self.lines.select("run_id").union(logins.select("run_id")), self.max_gathered_lines)
+
+        def inputs(select: Callable[[DataFrame], DataFrame]) -> tuple[Archive, Rules, DataFrame]:
+            return self.archive.replacing(sample_logins=select(logins)), self.rules, select(self.lines)
+
+        ordinary = GatheredStages(*inputs(sizes.ordinary), sizes.partitions)
+        return [ordinary, Stages(*inputs(sizes.large))] if sizes.any_large else [ordinary]

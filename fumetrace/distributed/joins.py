@@ -9,6 +9,21 @@ from pyspark.sql import functions as F
 
 from fumetrace.functions.formulas import summarize
 
+# Consecutive runs form a block, which is a folder in stored tables.
+RUN_BLOCK_BITS = 20
+
+
+def run_route(run_id: str) -> str:
+    """The number that decides a run's partition. A block has only 1024, so a task holds rows of few folders."""
+    return f"hash(shiftright(bigint({run_id}), {RUN_BLOCK_BITS}), hash(bigint({run_id})) & 1023)"
+
+
+def _with_derived_keys(keys: Sequence[str], by_run: bool) -> list[str]:
+    """The keys, and a hash of the first that does not depend on its integer width. Runs also get their route."""
+    if by_run:
+        return [*keys, f"hash(bigint({keys[0]}))", run_route(keys[0])]
+    return [*keys, f"hash(string({keys[0]}))"]
+
 
 def spread_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join rows to a per-key summary so that adaptive execution can split a hot key over many tasks.
@@ -17,11 +32,14 @@ def spread_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     relies on the join's partitioning. A summary grouped by the join keys breaks the first condition,
     and grouping the result by more keys breaks the second. One more join key, derived from the
     first, restores both. No broadcast is forced: summaries grow with the archive, so Spark decides
-    from their size.
+    from their size. Two tables from `gather_runs` are joined where they lie.
     """
-    route = F.expr(f"hash(cast({keys[0]} AS {rows.schema[keys[0]].dataType.simpleString()}))")
-    joined = rows.withColumn("_route", route).join(summary.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    theirs = [f"_their_{key}" for key in keys]
+    others = [name for name in summary.columns if name not in keys]
+    renamed = summary.selectExpr(*(f"{key} AS {alias}" for key, alias in zip(keys, theirs)), *others)
+    sides = (_with_derived_keys(names, by_run=keys[0] == "run_id") for names in (keys, theirs))
+    matches = " AND ".join(f"{left} = {right}" for left, right in zip(*sides))
+    return rows.join(renamed, F.expr(matches), how).drop(*theirs)
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,12 +49,20 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return left.join(right, "_key", how).selectExpr("_key.*", "* EXCEPT (_key)")
 
 
+def summarize_in_place(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """`summarize`, but without a shuffle where the keys start with `run_id` and the rows come from `gather_runs`."""
+    if keys[0] != "run_id":
+        return summarize(rows, keys, **aggregates)
+    routed = rows.withColumn("_route", F.expr(run_route("run_id")))
+    return summarize(routed, [*keys, "_route"], **aggregates).drop("_route")
+
+
 def _pick_per_group(
     extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
     carried = [name for name in rows.columns if name not in keys]
     fields = ", ".join([*order, *(name for name in carried if name not in order)])
-    grouped = summarize(rows, keys, _picked=f"{extreme}(struct({fields}))", **totals)
+    grouped = summarize_in_place(rows, keys, _picked=f"{extreme}(struct({fields}))", **totals)
     return grouped.selectExpr(*keys, *(f"_picked.{name}" for name in carried), *totals)
 
 

@@ -50,13 +50,13 @@ class AmendedRegister:
             self.lines.replace(self.archive["sample_logins"].distinct().to(schemas.LOGIN_AMENDMENTS))
         runs = RunRanges.covering(amendments)
         judged = derive(amendments, reason=_FAULT)
-        self.quarantine.replace(judged.where("reason IS NOT NULL").distinct(), runs=runs)
+        self.quarantine.replace(judged.where("reason IS NOT NULL").distinct(), rebalance=runs.is_scattered())
 
         latest = last_per_group(judged.where("reason IS NULL"), _REGISTER_LINE, [_PRECEDENCE])
         amended_before = self.lines.read(runs).where("amendment_id IS NOT NULL")
         applied = amended_before.selectExpr(*_REGISTER_LINE, f"{_PRECEDENCE} AS applied")
         newer = latest.join(applied, _REGISTER_LINE, "left").where(f"applied IS NULL OR {_PRECEDENCE} > applied")
-        self.lines.replace(newer, runs=runs)
+        self.lines.replace(newer, rebalance=runs.is_scattered())
 
     def read(self, runs: RunRanges | None = None) -> DataFrame:
         """The remaining lines in the form of `sample_logins`, with the `amendment_id` that set each."""
@@ -99,8 +99,7 @@ class AmendedReport:
         """Merge amendments, recalculate just the runs whose register changed, and return the `changed_results`."""
         check_configuration(self.archive["element_settings"], self.archive["compound_conversions"])
         if not self.report.revisions():
-            all_runs = RunRanges.covering(self.archive["sample_logins"])
-            self.report.replace(Calculation(self.archive, self.rules).report, runs=all_runs)
+            self.report.replace(Calculation(self.archive, self.rules).report, rebalance=False)
         self.register.merge(amendments)
 
         revision = self.register.lines.revisions()[-1]
@@ -112,7 +111,7 @@ class AmendedReport:
             for rows in (ranges.select(self.archive["readings"]), self.register.read(ranges))
         )
         amended = Calculation(self.archive.replacing(readings=readings, sample_logins=logins), self.rules)
-        self.report.replace(amended.report, runs, revision, ranges)
+        self.report.replace(amended.report, runs, revision, rebalance=False)
         return self.changes_in(revision)
 
     def changes_in(self, revision: int) -> DataFrame:

@@ -81,5 +81,5 @@ class Backfill:
         unfinished = spread_join(logins, runs, ["run_id"], "left_semi")
         portion = Calculation(self.archive.replacing(readings=readings, sample_logins=unfinished), self.rules)
         revision = self.report.next_revision()
-        self.report.replace(portion.report, runs, revision, ranges)
-        self.manifest.append(_manifest_entries(runs, readings, logins, self.report.written_in(revision)), runs=ranges)
+        self.report.replace(portion.report, runs, revision, rebalance=False)
+        self.manifest.append(_manifest_entries(runs, readings, logins, self.report.written_in(revision)))

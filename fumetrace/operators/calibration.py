@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
+from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join, summarize_in_place
 from fumetrace.functions.cells import toward_zero
 from fumetrace.functions.formulas import all_present, derive, number, summarize, text
 from fumetrace.operators.cleaning import distinct_lines
@@ -29,7 +29,7 @@ def score_high_standards(high: DataFrame, rules: Rules = USUAL) -> DataFrame:
 
 def calibration_ceiling(scored_high: DataFrame) -> DataFrame:
     """The highest verified concentration per run and element, with the number of standards behind it."""
-    return summarize(
+    return summarize_in_place(
         scored_high, CALIBRATION_KEY, ceiling="max(worth)", n_standards="count(*)", n_passed="count_if(passed)"
     )
 

@@ -14,11 +14,15 @@ CONTROL_COLUMNS = ("sample_id", "qc_matrix", "analyte", "nominal", "total_ug", "
 
 
 def control_lines(lines: DataFrame, rules: Rules = USUAL) -> DataFrame:
-    """Each line of a high standard, spike or QC blank that names an element, once.
+    """The lines of high standards, spikes and QC blanks, with the columns that the calculation needs of them."""
+    columns = [name for name in CONTROL_COLUMNS if name in lines.columns]
+    return lines.where(f"{is_control(rules)} AND run_id IS NOT NULL").selectExpr(*LINE_KEY, *columns)
+
 
-    The lines cross the shuffle packed as one value. Later filters and projections therefore cannot
+def distinct_controls(controls: DataFrame) -> DataFrame:
+    """Each control line that names an element, once.
+
+    The lines are packed as one value on the way. Later filters and projections therefore cannot
     specialise the scan, and ceilings, spikes and QC blanks all reuse one pass over the readings.
     """
-    columns = [name for name in CONTROL_COLUMNS if name in lines.columns]
-    controls = lines.where(f"{is_control(rules)} AND run_id IS NOT NULL").selectExpr(*LINE_KEY, *columns)
     return first_per_group(controls, LINE_KEY, order=[]).where("analyte IS NOT NULL")

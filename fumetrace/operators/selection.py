@@ -95,4 +95,4 @@ def out_of_range(candidates: DataFrame) -> DataFrame:
 
 def join_login(register: DataFrame, chosen: DataFrame) -> DataFrame:
     """Pair register lines with their sample's readings. Unmatched rows vanish; a repeated sample repeats."""
-    return chosen.join(register, ["run_id", "sample_number"])
+    return spread_join(chosen, register, ["run_id", "sample_number"], "inner")

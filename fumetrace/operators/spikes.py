@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fumetrace.distributed.joins import spread_join
+from fumetrace.distributed.joins import spread_join, summarize_in_place
 from fumetrace.functions.cells import toward_zero
 from fumetrace.functions.formulas import derive, number, summarize, text, texts
 from fumetrace.operators.calibration import gate_recovery
@@ -18,7 +18,7 @@ _MEDIUM_COLUMNS = {PVC_FILTER: "pvc_ug", MCE_FILTER: "mce_ug", WIPE: "wipe_ug"}
 def attach_qc_blank(spikes: DataFrame, blanks: DataFrame) -> DataFrame:
     """Add `qc_blank_ug`, the mass on the run's first QC blank of the spike's medium, be it null or negative."""
     key = ["run_id", "qc_matrix", "analyte"]
-    first_blanks = summarize(blanks, key, qc_blank_ug="min_by(total_ug, row_seq)")
+    first_blanks = summarize_in_place(blanks, key, qc_blank_ug="min_by(total_ug, row_seq)")
     return spread_join(spikes, first_blanks, key).withColumnRenamed("qc_matrix", "matrix")
 
 
@@ -29,7 +29,7 @@ def score_spikes(spikes: DataFrame, rules: Rules = USUAL) -> DataFrame:
 
 def recovery_statistics(scored_spikes: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of the passing recoveries per run, medium and element."""
-    return summarize(
+    return summarize_in_place(
         scored_spikes,
         QC_KEY,
         n_spikes="count(*)",

@@ -9,7 +9,6 @@ from fumetrace.calculation import Calculation
 from fumetrace.distributed.scratch import work_folder
 from fumetrace.jobs.report import validate_runs
 from fumetrace.operators.requests import unfulfilled_lines
-from fumetrace.operators.selection import candidate_readings
 from fumetrace.sources.archive import Archive
 
 
@@ -73,7 +72,7 @@ def dilution_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def spectral_line_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Whether an element's spectral lines agree within each measured solution."""
     calculation = Calculation.over(spark, folder)
-    return measurements.compare_spectral_lines(candidate_readings(calculation.lines), calculation.limits)
+    return measurements.compare_spectral_lines(calculation.sample_readings, calculation.limits)
 
 
 def run_qc_scorecard(spark: SparkSession, folder: str) -> DataFrame:

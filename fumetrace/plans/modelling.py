@@ -17,7 +17,6 @@ from fumetrace.models.profiles import cluster_profiles
 from fumetrace.models.recovery_effects import separate_effects
 from fumetrace.models.regressions import fit_drift, fit_interference
 from fumetrace.models.spike_failure import train_spike_model
-from fumetrace.operators.selection import candidate_readings
 
 # Drift is counted in days from the first date. Predictions are tested on what was measured from the second.
 DRIFT_ORIGIN = date(2025, 1, 1)
@@ -52,7 +51,7 @@ def instrument_drift_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def iron_interference_model(spark: SparkSession, folder: str) -> DataFrame:
     """How much iron inflates one spectral line of an element against another."""
-    candidates = candidate_readings(Calculation.over(spark, folder).lines)
+    candidates = Calculation.over(spark, folder).sample_readings
     return fit_interference(candidates, "Fe").withColumnRenamed("coefficient", "iron_coefficient")
 
 

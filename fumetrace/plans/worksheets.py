@@ -149,7 +149,7 @@ def project_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     """The sample readings on which nothing is missing."""
-    complete = selection.candidate_readings(Calculation.over(spark, folder).lines)
+    complete = Calculation.over(spark, folder).sample_readings
     return _per_line(complete, "sample_number analyte wavelength conc dilution prep_volume")
 
 
@@ -160,7 +160,7 @@ def attach_ceiling(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_repeat_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each complete sample reading has others of its sample and element beside it."""
-    flagged = selection.flag_repeat_readings(selection.candidate_readings(Calculation.over(spark, folder).lines))
+    flagged = selection.flag_repeat_readings(Calculation.over(spark, folder).sample_readings)
     return _per_line(flagged, "sample_number analyte is_repeat")
 
 

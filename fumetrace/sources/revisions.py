@@ -75,10 +75,10 @@ class RevisedTable(ABC):
             return _new_attempt(self.next_revision())
         return None if revision in self.revisions() else _new_attempt(revision)
 
-    def _write(self, rows: DataFrame, part: str, attempt: str, runs: RunRanges | None = None) -> None:
+    def _write(self, rows: DataFrame, part: str, attempt: str, rebalance: bool = True) -> None:
         path = f"{self.folder}/{part}/attempt={attempt}"
         if "run_id" in rows.columns:
-            write_by_run(rows, path, runs)
+            write_by_run(rows, path, rebalance)
         else:
             rows.write.parquet(path)
 
@@ -99,10 +99,10 @@ def _new_attempt(revision: int) -> str:
 class AppendedTable(RevisedTable):
     """A table to which each revision adds rows."""
 
-    def append(self, rows: DataFrame, revision: int | None = None, runs: RunRanges | None = None) -> None:
-        """Add rows, which lie within `runs`, as the given or the next revision. A finished revision stays as it is."""
+    def append(self, rows: DataFrame, revision: int | None = None, rebalance: bool = True) -> None:
+        """Add rows as the given or the next revision. A finished revision stays as it is."""
         if attempt := self._begin(revision):
-            self._write(rows.selectExpr(*self.schema.names), "rows", attempt, runs)
+            self._write(rows.selectExpr(*self.schema.names), "rows", attempt, rebalance)
             self._mark("finished", attempt)
 
     def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
@@ -121,18 +121,18 @@ class KeyedTable(RevisedTable):
         self.key = list(key)
 
     def replace(
-        self, rows: DataFrame, keys: DataFrame | None = None, revision: int | None = None, runs: RunRanges | None = None
+        self, rows: DataFrame, keys: DataFrame | None = None, revision: int | None = None, rebalance: bool = True
     ) -> None:
         """Store `rows` in place of the earlier rows of `keys`, as the given or the next revision.
 
         `keys` must include those of `rows`, which are the default. A key without new rows is deleted.
-        A finished revision stays as it is. `runs`, if known, cover all the keys.
+        A finished revision stays as it is. For `rebalance`, see `write_by_run`.
         """
         if attempt := self._begin(revision):
-            self._write(rows.selectExpr(*self.schema.names), "rows", attempt, runs)
+            self._write(rows.selectExpr(*self.schema.names), "rows", attempt, rebalance)
             if self.revisions():
                 replaced = self._scan("rows", self.schema, [attempt]) if keys is None else keys
-                self._write(replaced.select(*self.key).distinct(), "keys", attempt, runs)
+                self._write(replaced.select(*self.key).distinct(), "keys", attempt, rebalance)
             self._mark("finished", attempt)
 
     def replaced_in(self, revision: int) -> DataFrame:

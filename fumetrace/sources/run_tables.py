@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fumetrace import schemas
+from fumetrace.distributed.joins import RUN_BLOCK_BITS
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.sources.filesystem import publish
 
 RUN_BLOCK = "run_block"
-RUN_BLOCK_BITS = 20
 
 _WRITERS_PER_BLOCK = 32
 _BLOCKS_WITHOUT_SHUFFLE = 2
@@ -61,23 +61,23 @@ class RunRanges:
             rows = rows.where(inside or "false")
         return rows
 
-    def count_blocks(self) -> int:
-        """How many folders the runs can fall into, at most."""
-        return sum(high - low + 1 for low, high in self._block_ranges())
+    def is_scattered(self) -> bool:
+        """Whether the runs may fall into more folders than every task should write to."""
+        return sum(high - low + 1 for low, high in self._block_ranges()) > _BLOCKS_WITHOUT_SHUFFLE
 
     def _block_ranges(self) -> list[tuple[int, int]]:
         return sorted({(low >> RUN_BLOCK_BITS, high >> RUN_BLOCK_BITS) for low, high in self.ranges})
 
 
-def write_by_run(rows: DataFrame, path: str, runs: RunRanges | None = None) -> None:
+def write_by_run(rows: DataFrame, path: str, rebalance: bool = True) -> None:
     """Write a new table.
 
-    Rows are first gathered by folder, or else every task would write to every folder; rebalancing
-    splits a run that is too large for one task. If `runs` says that they all fall into one or two
-    folders, as in a micro-batch, that shuffle is left out.
+    Rebalancing gathers the rows by folder, or else every task would write to every folder, and splits
+    a run that is too large for one task. It is not needed where each task holds few blocks of runs
+    anyway, as in a micro-batch or in the results of a `Calculation`.
     """
     rows = derive(rows, **{RUN_BLOCK: f"shiftright(run_id, {RUN_BLOCK_BITS})"})
-    if runs is None or runs.count_blocks() > _BLOCKS_WITHOUT_SHUFFLE:
+    if rebalance:
         with_writer = derive(rows, _writer=f"pmod(hash(run_id), {_WRITERS_PER_BLOCK})")
         rows = with_writer.hint("rebalance", RUN_BLOCK, "_writer").drop("_writer")
     rows.sortWithinPartitions(RUN_BLOCK, "run_id").write.partitionBy(RUN_BLOCK).parquet(path)
@@ -89,7 +89,8 @@ def read_by_run(spark: SparkSession, path: str, schema: StructType, runs: RunRan
     return (runs.select(rows) if runs else rows).drop(RUN_BLOCK)
 
 
-def publish_by_run(rows: DataFrame, folder: str, name: str, runs: RunRanges | None = None) -> DataFrame:
+def publish_by_run(rows: DataFrame, folder: str, name: str, rebalance: bool = True) -> DataFrame:
     """Publish `rows` as the table `<folder>/<name>` in place of an earlier one, and read it back."""
     spark = rows.sparkSession
-    return read_by_run(spark, publish(spark, folder, name, lambda path: write_by_run(rows, path, runs)), rows.schema)
+    published = publish(spark, folder, name, lambda path: write_by_run(rows, path, rebalance))
+    return read_by_run(spark, published, rows.schema)

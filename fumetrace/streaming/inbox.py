@@ -45,14 +45,15 @@ class InboxReports(LiveJob):
         return inbox.check_files(files)
 
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
-        self.records.append(inbox.read_records(batch), batch_id, runs)
+        self.records.append(inbox.read_records(batch), batch_id, runs.is_scattered())
         stored = self.records.read(runs)
         current = inbox.current_files(_files(stored).where(inbox.IS_KNOWN_KIND))
         arrived = _files(self.records.written_in(batch_id))
         changed_runs = current.join(arrived, "file_id", "left_semi").select("run_id").distinct()
         to_report = current.join(changed_runs, "run_id", "left_semi")
         records = spread_join(stored, to_report, ["file_id"], "left_semi")
-        self.report.replace(report_of_records(records, self.archive, self.rules), changed_runs, batch_id, runs)
+        results = report_of_records(records, self.archive, self.rules)
+        self.report.replace(results, changed_runs, batch_id, rebalance=False)
 
     def current(self) -> DataFrame:
         """Per run its current files, whether it is ready, and how many results are stored for it."""

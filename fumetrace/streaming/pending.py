@@ -65,7 +65,7 @@ class PendingSamples(LiveJob):
         status = derive(
             spread_join(lines, progress, _SAMPLE), n_readings="coalesce(n_readings, 0)", pending="n_readings IS NULL"
         )
-        self.table.replace(status, revision=batch_id, runs=runs)
+        self.table.replace(status, revision=batch_id, rebalance=runs.is_scattered())
 
     def current(self) -> DataFrame:
         return self.table.read()

@@ -21,6 +21,15 @@ from fumetrace.sources.archive import TABLE_SCHEMAS
 
 START = datetime(2025, 3, 3, 8)
 
+# Settings under which Spark splits the hot keys of even a small table.
+EAGER_SKEW_SPLITTING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
+
 SETTINGS = [
     dict(zip(schemas.ELEMENT_SETTINGS.names, values))
     for values in [

@@ -22,16 +22,9 @@ from fumetrace.distributed.scratch import materialize, shared_folder
 from fumetrace.distributed.series import Running, exact_median, scan_series
 from fumetrace.functions.formulas import derive, summarize
 from tests.odd_archive import odd_tables
-from tests.support import assert_same_rows, executed_plan, keyed, tuples, write_archive
+from tests.support import EAGER_SKEW_SPLITTING, assert_same_rows, executed_plan, keyed, tuples, write_archive
 
 MANY_SLICES = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-EAGER_SKEW_SPLITTING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-}
 
 
 @pytest.fixture

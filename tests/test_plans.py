@@ -7,9 +7,13 @@ import re
 import pytest
 
 from fumetrace import Archive, Calculation, RunRanges, schemas
+from fumetrace.calculation import Stages
+from fumetrace.distributed import runs
+from fumetrace.distributed.scratch import materialize
+from fumetrace.functions.formulas import derive
 from fumetrace.plans import reporting, summaries
 from tests.odd_archive import odd_tables
-from tests.support import executed_plan, write_archive
+from tests.support import EAGER_SKEW_SPLITTING, assert_same_rows, executed_plan, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +30,47 @@ def readings_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "readings.parquet" in line]
 
 
-def test_the_report_reads_the_readings_twice_and_never_gathers_a_run(spark, folder):
-    plan = executed_plan(Calculation.over(spark, folder).report.select(*schemas.REPORT.names))
+def report_of(stages: Stages):
+    return stages.report.select(*schemas.REPORT.names)
+
+
+def test_ordinary_runs_are_read_twice_and_shuffled_once(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = executed_plan(report_of(Calculation.over(spark, folder)))
     controls_and_samples = readings_scans(plan)
     assert len(controls_and_samples) == 2
     assert sum("description" in scan for scan in controls_and_samples) == 1
-    assert not re.search(r"Python|Cartesian|NestedLoop|Broadcast|Window|SinglePartition", plan)
-    assert not re.search(r"hashpartitioning\(run_id#\d+L, \d+\)", plan)
+    assert not re.search(r"Python|Cartesian|NestedLoop|Window|SinglePartition", plan)
+    assert not re.search(r"Exchange hashpartitioning\(run_id|BroadcastHashJoin \[run_id", plan)
+
+
+def test_large_runs_are_read_twice_and_never_gathered_or_broadcast(spark, folder):
+    plan = executed_plan(report_of(Stages(Archive(spark, folder))))
+    assert len(readings_scans(plan)) == 2
+    assert not re.search(r"Python|Cartesian|NestedLoop|Broadcast|Window|SinglePartition|passthrough", plan)
+    assert not re.search(r"hashpartitioning\(run_id#\d+L, (\d|hash)", plan)
+
+
+def test_the_readings_of_one_run_and_element_are_split_over_tasks(spark, configure):
+    configure(EAGER_SKEW_SPLITTING)
+    cells = {
+        "run_id": "if(id % 3 = 0, 0, id % 500)",
+        "row_seq": "id",
+        "sample_id": "if(id % 101 = 0, 'HIGH5', string(xxhash64(id)))",
+        "analyte_name": "'Fe'",
+        **dict.fromkeys(["wavelength", "conc_calib", "description"], "string(id % 2 + 5)"),
+    }
+    readings = materialize(derive(spark.range(30_000, numPartitions=8), **cells).to(schemas.READINGS))
+    assert "skew=true" in executed_plan(Stages(Archive(spark).replacing(readings=readings)).chosen)
+
+
+@pytest.mark.parametrize(("max_gathered_lines", "max_named_runs"), [(0, 1000), (1000, 1000), (350, 1)])
+def test_the_report_is_the_same_whichever_runs_count_as_large(
+    spark, folder, monkeypatch, max_gathered_lines, max_named_runs
+):
+    monkeypatch.setattr(runs, "_MAX_NAMED_RUNS", max_named_runs)
+    split = Calculation(Archive(spark, folder), max_gathered_lines=max_gathered_lines)
+    assert_same_rows(report_of(split), report_of(Calculation.over(spark, folder)))
 
 
 def test_a_filter_on_the_run_reaches_every_scan_of_the_readings(spark, folder):

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 from fumetrace import schemas
+from fumetrace.distributed.joins import RUN_BLOCK_BITS
 from fumetrace.sources import revisions
 from fumetrace.sources.revisions import AppendedTable, KeyedTable
-from fumetrace.sources.run_tables import RUN_BLOCK_BITS, RunRanges, read_by_run, write_by_run
+from fumetrace.sources.run_tables import RunRanges, read_by_run, write_by_run
 from tests.support import tuples
 
 NOTES = schemas.table(run_id=schemas.LONG, note=schemas.TEXT)
