@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fumetrace.distributed.joins import filter_computed, first_per_group, last_per_group
+from fumetrace.distributed.joins import filter_computed, first_per_group, last_per_group, summarize_in_place
 from fumetrace.distributed.pair_moments import feature_vectors, pair_moments
 from fumetrace.functions.formulas import derive, summarize, summarize_with_subtotals, text
 from fumetrace.functions.times import month_start, year_month
@@ -70,7 +70,7 @@ def judge_exceedances(report: DataFrame) -> DataFrame:
 
 def summarize_orders(exposed: DataFrame) -> DataFrame:
     """Counts and means of the positive results per order, element and units. Non-detects count as reported."""
-    return summarize(
+    return summarize_in_place(
         exposed.where("result > 0"),
         ["run_id", "order_id", "analyte", "units"],
         n_results="count(*)",
@@ -87,7 +87,7 @@ def summarize_orders(exposed: DataFrame) -> DataFrame:
 def add_up_mixtures(exposed: DataFrame) -> DataFrame:
     """Per air sample, the sum of its detected elements' fractions of their limits, and the largest of them."""
     sample = ["run_id", "line_no", "sample_number"]
-    return summarize(
+    return summarize_in_place(
         exposed.where(f"{_DETECTED_IN_AIR} AND element_tlv_ratio > 0"),
         [*sample, "sampling_time"],
         n_elements="count(*)",

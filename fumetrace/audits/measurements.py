@@ -9,6 +9,7 @@ from fumetrace.distributed.series import Running, scan_series
 from fumetrace.functions.formulas import all_present, number, summarize, text
 from fumetrace.operators.calibration import attach_ceiling
 from fumetrace.operators.cleaning import LINE_KEY, distinct_lines, whitespace_to_null
+from fumetrace.operators.instruments import on_known_instruments
 from fumetrace.operators.roles import IS_SAMPLE, has_prefix
 from fumetrace.operators.selection import MEASUREMENT_KEY
 from fumetrace.rules import USUAL, Rules
@@ -94,3 +95,26 @@ def compare_spectral_lines(candidates: DataFrame, limits: DataFrame, max_spread:
             f"(relative_spread > {number(max_spread)} AND max_conc >= loq_filter_per_ml) IS TRUE AS disagrees",
         )
     )
+
+
+def pool_replicates(samples: DataFrame, limits: DataFrame, instrument_runs: DataFrame) -> DataFrame:
+    """Per instrument and element, the relative standard deviation between quantifiable readings of one solution.
+
+    Replicates share their sample, spectral line and volumes. Their sets are pooled by degrees of freedom.
+    """
+    solution = ["sample_number", "analyte", "wavelength", "dilution", "prep_volume"]
+    quantifiable = samples.join(limits, "analyte").where("conc >= loq_filter_per_ml AND conc > 0")
+    sets = summarize(
+        distinct_lines(quantifiable, *solution, "conc"),
+        ["run_id", *solution],
+        freedom="count(*) - 1",
+        rsd="stddev_samp(conc) / avg(conc)",
+    )
+    return summarize(
+        on_known_instruments(sets.where("freedom > 0"), instrument_runs),
+        ["instrument_id", "analyte"],
+        n_solutions="count(*)",
+        degrees_of_freedom="sum(freedom)",
+        pooled_rsd="sqrt(sum(freedom * rsd * rsd) / sum(freedom))",
+        worst_rsd="max(rsd)",
+    )

@@ -6,14 +6,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fumetrace.calculation import Calculation
-from fumetrace.distributed.joins import null_safe_join, spread_join
+from fumetrace.calculation import Calculation, Stages
+from fumetrace.distributed.joins import filter_computed, null_safe_join, spread_join
 from fumetrace.distributed.series import number_series
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.operators.blanks import IS_EXPOSED
 from fumetrace.operators.calibration import CALIBRATION_KEY
 from fumetrace.schemas import REPORT_KEY
 
+SCORECARD_COUNTS = """n_high n_high_passed n_low n_low_acceptable n_spikes n_spikes_passed n_field_blanks
+    n_field_blanks_failed n_exposed n_without_qc n_without_blank""".split()
+
 _VERDICT = """CASE
     WHEN result IS NULL THEN 'no_result'
     WHEN not_detected THEN 'not_detected'
@@ -27,22 +30,31 @@ def _tally(rows: DataFrame, total: str, **subsets: str) -> DataFrame:
     return summarize(rows, ["run_id"], **counts)
 
 
+def _stack(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _report_tallies(stages: Stages) -> DataFrame:
+    """The tallies of all that enters the report, which share its scans."""
+    return _stack(
+        _tally(stages.high_standards, "n_high", n_high_passed="passed"),
+        _tally(stages.spikes, "n_spikes", n_spikes_passed="passed"),
+        _tally(stages.field_blanks, "n_field_blanks", n_field_blanks_failed="screen_failed"),
+        _tally(stages.exposed, "n_exposed", n_without_qc="NOT qc_passed", n_without_blank="blank_ug IS NULL"),
+    )
+
+
 def scorecard(calculation: Calculation) -> DataFrame:
     """One line per run with the number of checks of every kind and how they went."""
-    tallies = [
+    tallies = _stack(
         calculation.archive["readings"].select("run_id").distinct(),
-        _tally(calculation.high_standards, "n_high", n_high_passed="passed"),
         _tally(calculation.low_standards, "n_low", n_low_acceptable="acceptable"),
-        _tally(calculation.spikes, "n_spikes", n_spikes_passed="passed"),
-        _tally(calculation.field_blanks, "n_field_blanks", n_field_blanks_failed="screen_failed"),
-        _tally(calculation.exposed, "n_exposed", n_without_qc="NOT qc_passed", n_without_blank="blank_ug IS NULL"),
-    ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
-    counts = {name: f"coalesce(sum({name}), 0)" for name in stacked.columns if name != "run_id"}
+        calculation.within_runs(_report_tallies),
+    )
     return (
-        summarize(stacked, ["run_id"], **counts)
+        summarize(tallies, ["run_id"], **{name: f"coalesce(sum({name}), 0)" for name in SCORECARD_COUNTS})
         .join(calculation.archive["instrument_runs"], "run_id", "left")
-        .selectExpr("run_id", "instrument_id", *counts)
+        .selectExpr("run_id", "instrument_id", *SCORECARD_COUNTS)
     )
 
 
@@ -67,6 +79,23 @@ def unverified_limits(exposed: DataFrame, low_standards: DataFrame) -> DataFrame
     )
 
 
+def verdicts_decided_by_corrections(exposed: DataFrame) -> DataFrame:
+    """Detected results that lie on the other side of their limit without the blank or the recovery correction."""
+    per_microgram = "try_divide(element_tlv_ratio, qc_corrected_ug)"
+    alternatives = derive(
+        exposed.where("NOT not_detected"),
+        ratio_without_blank=f"try_divide(total_ug, recovery) * {per_microgram}",
+        ratio_without_recovery=f"blank_corrected_ug * {per_microgram}",
+        decided_by_blank="blank_ug != 0 AND (ratio_without_blank > 1) != (element_tlv_ratio > 1)",
+        decided_by_recovery="recovery != 1 AND (ratio_without_recovery > 1) != (element_tlv_ratio > 1)",
+    )
+    flags = ["decided_by_blank", "decided_by_recovery"]
+    ratios = ["element_tlv_ratio", "ratio_without_blank", "ratio_without_recovery"]
+    return filter_computed(alternatives, " OR ".join(flags), *flags).selectExpr(
+        "run_id", "line_no", "analyte", "sample_number", "blank_ug", "recovery", *ratios, *flags
+    )
+
+
 def draw_for_recalculation(exposed: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """From each run, one in `one_in` of the lines with a result, rounded up. The seed and the data fix the draw."""
     eligible = exposed.where("result IS NOT NULL").select("run_id", "line_no", "sample_number").distinct()

@@ -12,7 +12,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fumetrace.distributed.joins import filter_computed, spread_join, summarize_in_place
+from fumetrace.distributed.joins import filter_computed, spread_join
 from fumetrace.distributed.runs import RUN_ROUTE, RunSizes, distinct_in_place, gather_runs
 from fumetrace.functions.formulas import derive
 from fumetrace.operators import blanks, calibration, cleaning, compounds, exposure, limits, roles, selection, spikes
@@ -209,15 +209,15 @@ class GatheredStages(Stages):
     def _chosen_for(self, listed: DataFrame) -> DataFrame:
         """No shuffle holds the chosen readings here, so they are chosen again, for just these samples."""
         sample = ["run_id", "sample_number"]
-        wanted = summarize_in_place(listed, sample, n="count(*)").drop("n")
+        wanted = distinct_in_place(listed.select(*sample))
         return selection.choose_readings(spread_join(self.candidates, wanted, sample, "inner"), self.rules)
 
 
 class Calculation(Stages):
     """The stages for a whole archive: ordinary runs are gathered, and large ones are spread over many tasks.
 
-    Reading a stage plans it and runs nothing, except that the first of the stages from `masses` onward
-    counts the lines of each run.
+    Reading a stage plans it and runs nothing, except that the lines of each run are counted when
+    `within_runs` or a stage from `masses` onward is first used.
     """
 
     def __init__(
@@ -235,21 +235,29 @@ class Calculation(Stages):
         """The calculation for the archive in `folder`."""
         return cls(Archive(spark, folder), rules)
 
+    def within_runs(self, derive_table: Callable[[Stages], DataFrame]) -> DataFrame:
+        """A table that never combines rows of different runs, derived for ordinary and large runs separately."""
+        return reduce(DataFrame.unionByName, map(derive_table, self._parts))
+
     @cached_property
     def masses(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (part.masses for part in self._parts))
+        return self.within_runs(lambda stages: stages.masses)
 
     @cached_property
     def field_blanks(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (part.field_blanks for part in self._parts))
+        return self.within_runs(lambda stages: stages.field_blanks)
+
+    @cached_property
+    def chosen_blanks(self) -> DataFrame:
+        return self.within_runs(lambda stages: blanks.choose_field_blank(stages.field_blanks, self.rules))
 
     @cached_property
     def exposed(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (part.exposed for part in self._parts))
+        return self.within_runs(lambda stages: stages.exposed)
 
     @cached_property
     def elements(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (part.elements for part in self._parts))
+        return self.within_runs(lambda stages: stages.elements)
 
     @cached_property
     def _parts(self) -> list[Stages]:

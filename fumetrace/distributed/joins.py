@@ -14,8 +14,13 @@ RUN_BLOCK_BITS = 20
 
 
 def run_route(run_id: str) -> str:
-    """The number that decides a run's partition. A block has only 1024, so a task holds rows of few folders."""
-    return f"hash(shiftright(bigint({run_id}), {RUN_BLOCK_BITS}), hash(bigint({run_id})) & 1023)"
+    """The number that decides a run's partition.
+
+    Each block has its own 1024 consecutive routes. They fill the partitions evenly, and a task holds
+    rows of few folders however large the archive is.
+    """
+    block = f"int(shiftright(bigint({run_id}), {RUN_BLOCK_BITS}) & {2**20 - 1})"
+    return f"({block} * 1024 + (hash(bigint({run_id})) & 1023))"
 
 
 def _with_derived_keys(keys: Sequence[str], by_run: bool) -> list[str]:

@@ -16,19 +16,25 @@ from fumetrace.functions.formulas import derive, summarize
 RUN_ROUTE = run_route("run_id")
 
 _LINES_PER_PARTITION = 500_000
+_LARGEST_RUNS_PER_ROUTE = 20
 _MAX_NAMED_RUNS = 1000
 
 
 class RunSizes:
-    """The runs with more than `max_lines` rows in `lines`, and how many partitions the others need.
+    """The runs that are too large to gather, and how many partitions the others need.
 
-    Only `run_id` is read. A few large runs are named in a filter, which reaches the file scans. Where
+    A run is large if it has more than `max_lines` rows in `lines`, or if the runs on its route together
+    have many times that. Only `run_id` is read.
+
+    A few large runs are named in a filter, which reaches the file scans. Where
     there are many, they stay a table and are joined.
     """
 
     def __init__(self, lines: DataFrame, max_lines: int) -> None:
         counts = summarize(lines, ["run_id"], n="count(*)")
-        pooled = derive(counts, run_id=f"if(n > {max_lines}, run_id, NULL)")
+        on_route = f"sum(if(n > {max_lines}, 0, n)) OVER (PARTITION BY {RUN_ROUTE})"
+        too_large = f"n > {max_lines} OR {on_route} > {_LARGEST_RUNS_PER_ROUTE * max_lines}"
+        pooled = derive(counts, run_id=f"if({too_large}, run_id, NULL)")
         self._sizes = summarize(pooled, ["run_id"], n="sum(n)")
         # The ordinary runs are pooled under null, which sorts first.
         listed = dict(self._sizes.orderBy("run_id").take(_MAX_NAMED_RUNS + 2))
@@ -58,6 +64,6 @@ def gather_runs(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartitionById(partitions, F.expr(RUN_ROUTE))
 
 
-def distinct_in_place(gathered: DataFrame) -> DataFrame:
-    """The distinct rows of a gathered table, without another shuffle."""
-    return derive(gathered, _route=RUN_ROUTE).distinct().drop("_route")
+def distinct_in_place(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a table with a `run_id`, without another shuffle if they come from `gather_runs`."""
+    return derive(rows, _route=RUN_ROUTE).distinct().drop("_route")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
+from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join, summarize_in_place
+from fumetrace.distributed.runs import distinct_in_place
 from fumetrace.functions.formulas import all_present, derive, summarize
 from fumetrace.operators.cleaning import TOTAL_MASS, TOTAL_PREP_VOLUME
 from fumetrace.operators.roles import field_samples
@@ -76,9 +77,9 @@ def out_of_range(candidates: DataFrame) -> DataFrame:
     readings of a sample collapse into one narrow row before the shuffle.
     """
     details = "struct(-total_prep_volume AS rank, row_seq, conc, dilution, total_ug, ceiling)"
-    readings = candidates.selectExpr(*MEASUREMENT_KEY, f"if({IS_OVER_RANGE}, {details}, NULL) AS too_high").distinct()
-    groups = summarize(
-        readings,
+    readings = candidates.selectExpr(*MEASUREMENT_KEY, f"if({IS_OVER_RANGE}, {details}, NULL) AS too_high")
+    groups = summarize_in_place(
+        distinct_in_place(readings),
         MEASUREMENT_KEY,
         most_diluted="min(too_high)",
         n_candidates="count(*)",

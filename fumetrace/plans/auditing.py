@@ -65,8 +65,9 @@ def carryover_suspects(spark: SparkSession, folder: str) -> DataFrame:
 
 def dilution_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a sample's diluted rerun gives the same mass as the reported reading."""
-    calculation = Calculation.over(spark, folder)
-    return measurements.compare_dilutions(calculation.chosen, calculation.candidates, calculation.limits)
+    return Calculation.over(spark, folder).within_runs(
+        lambda stages: measurements.compare_dilutions(stages.chosen, stages.candidates, stages.limits)
+    )
 
 
 def spectral_line_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +76,13 @@ def spectral_line_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return measurements.compare_spectral_lines(calculation.sample_readings, calculation.limits)
 
 
+def replicate_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """How repeatably each instrument measures each element in real samples, which spikes cannot show."""
+    calculation = Calculation.over(spark, folder)
+    catalogue = calculation.archive["instrument_runs"]
+    return measurements.pool_replicates(calculation.sample_readings, calculation.limits, catalogue)
+
+
 def run_qc_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every quality check of each run on one line."""
     return release.scorecard(Calculation.over(spark, folder))
@@ -86,6 +94,11 @@ def unverified_non_detects(spark: SparkSession, folder: str) -> DataFrame:
     return release.unverified_limits(calculation.exposed, calculation.low_standards)
 
 
+def correction_dependent_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Results that exceed or keep their limit only because of the blank or the recovery correction."""
+    return release.verdicts_decided_by_corrections(Calculation.over(spark, folder).exposed)
+
+
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random twentieth of each run's reported samples, for a second analyst to recalculate."""
     return release.draw_for_recalculation(Calculation.over(spark, folder).exposed)

@@ -1,4 +1,9 @@
--- Every candidate reading of a registered sample, with QC figures and limits.
+-- The readings that the usual or the strict report takes for a registered sample, with QC figures and limits.
+WITH used AS (
+    SELECT run_id, row_seq FROM chosen_readings UNION SELECT run_id, row_seq FROM over_range_readings
+), taken AS MATERIALIZED (
+    SELECT * FROM candidate_readings SEMI JOIN used USING (run_id, row_seq)
+)
 SELECT run_id, line_no, analyte, test_name, order_id, method, sample_number, customer_sample_number, requested_test,
     is_blank, matrix, blank_corrected, air_volume, sampling_time, row_seq, wavelength, conc, dilution, prep_volume,
     total_ug, ceiling, total_prep_volume, measured_at,
@@ -10,6 +15,6 @@ SELECT run_id, line_no, analyte, test_name, order_id, method, sample_number, cus
     loq * dilution * prep_volume AS loq_per_sample,
     coalesce(total_ug < loq_per_sample, false) AS not_detected
 FROM clean_register
-JOIN candidate_readings USING (run_id, sample_number)
+JOIN taken USING (run_id, sample_number)
 LEFT JOIN qc_recovery_stats USING (run_id, matrix, analyte)
 LEFT JOIN element_limits USING (analyte)

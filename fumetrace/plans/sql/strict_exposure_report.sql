@@ -1,8 +1,6 @@
-WITH used AS (
-    SELECT run_id, row_seq FROM chosen_readings UNION SELECT run_id, row_seq FROM over_range_readings
-), masses AS (
+WITH masses AS (
     SELECT *, conc > ceiling AS over_range, coalesce(total_ug > 3 * loq * prep_volume * dilution, false) AS failed
-    FROM candidate_masses SEMI JOIN used USING (run_id, row_seq)
+    FROM candidate_masses
 ), blanks AS (
     SELECT run_id, order_id, matrix, analyte, failed AS blank_failed,
         CASE WHEN failed OR total_ug < 0 THEN 0 ELSE total_ug END AS blank_ug

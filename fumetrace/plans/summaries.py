@@ -27,12 +27,12 @@ def limit_exceedances(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's exposures per element, with the statistics that a hygienist reports."""
-    return exposures.summarize_orders(Calculation.over(spark, folder).exposed)
+    return Calculation.over(spark, folder).within_runs(lambda stages: exposures.summarize_orders(stages.exposed))
 
 
 def mixture_exposure_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each air sample's summed fractions of the limits, to find mixtures that exceed although no metal does."""
-    return exposures.add_up_mixtures(Calculation.over(spark, folder).exposed)
+    return Calculation.over(spark, folder).within_runs(lambda stages: exposures.add_up_mixtures(stages.exposed))
 
 
 def exceedance_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 
 from fumetrace import schemas
 from fumetrace.rules import MCE_FILTER, PVC_FILTER, WIPE
-from tests.support import CONVERSIONS, SETTINGS, as_csv, inbox_file, login, minutes, reading
+from tests.support import CONVERSIONS, SETTINGS, as_csv, export, inbox_file, login, minutes, reading, register
 
 LINES = [("Fe", 238.2), ("Fe", 259.9), ("Cr", 205.6), ("Cr", 267.7), ("Cr", 283.6), ("Ca", 317.9), ("K", 766.5)]
 ODD_NUMBERS = [None, "", " ", "\t", "N/A", "NaN", "Inf", "1e999", "0,25", "1d", "0x10", " 2 ", "+.5", "5.", "-3", "0"]
@@ -118,6 +118,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             label = lab.mostly(kind, [None, "scan"])
             files.append(inbox_file(len(files), run_id, label, text, lab.random.randrange(3)))
 
+    # One run with results so close to their limit that the corrections decide the verdict.
+    borderline = {"QCB-PVC": 0, "QC1-PVC": 9.5, "1-001": 5.2, "1-002": 5, "1-003": 0.4}
+    readings += export(12, *(reading(name, conc, 1, 10, 100) for name, conc in borderline.items()))
+    logins += register(12, login("1-001", volume=10.0), login("1-002", volume=10.0), login("1-003", is_blank=1))
+
     panels = [("Fume Panel", "Fe"), ("fume panel ", "Fe"), ("Fume Panel", "Cr"), ("Empty Panel", None), (None, "K")]
     panels += [("Iron", "Cr"), ("éclat", "Fe")]
     instruments = [1, 1, None, 1, 2, 2, 1, 2, 2]

@@ -18,6 +18,7 @@ from fumetrace.distributed import pair_moments as moments
 from fumetrace.distributed.components import component_roots
 from fumetrace.distributed.iteration import ConvergenceError, until_settled
 from fumetrace.distributed.joins import null_safe_join, spread_join
+from fumetrace.distributed.runs import RUN_ROUTE, RunSizes
 from fumetrace.distributed.scratch import materialize, shared_folder
 from fumetrace.distributed.series import Running, exact_median, scan_series
 from fumetrace.functions.formulas import derive, summarize
@@ -82,6 +83,15 @@ def test_keys_of_different_widths_still_match(spark):
     assert tuples(spread_join(rows, summary, ["run_id"]), "twice") == [(0,), (2,), (4,)]
 
 
+def test_runs_are_large_by_their_own_lines_or_by_those_on_their_route(spark):
+    routed = derive(spark.range(1, 60_000).toDF("run_id"), route=RUN_ROUTE)
+    crowded, spread = routed.where("route = 5"), routed.where("route > 5 AND run_id BETWEEN 2 AND 500")
+    lines = crowded.union(spread).select("run_id").union(spark.range(2).selectExpr("-1L"))
+    sizes = RunSizes(lines, max_lines=1)
+    assert tuples(sizes.large(lines), "run_id") == [(-1,), (-1,), *tuples(crowded, "run_id")]
+    assert tuples(sizes.ordinary(lines), "run_id") == tuples(spread, "run_id")
+
+
 def test_components_equal_those_of_a_search(spark):
     generator = random.Random(4)
     chain = generator.sample(range(-100, 100), 200)

@@ -80,6 +80,14 @@ def test_a_line_is_stored_once_across_deliveries_crashes_and_compaction(watch, c
     assert tuples(stored, "row_seq", "sample_id") == [(1, "1-001"), (2, "Rinse"), (3, None)]
 
 
+def test_a_job_refuses_tables_that_are_ahead_of_its_checkpoint(watch):
+    site = watch(ReadingIngest)
+    ledger = site.new_job().ledger
+    ledger.append(ledger.read(), revision=5)
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        site.deliver(readings=export(1, BLANK))
+
+
 def test_late_lines_remove_and_restore_a_result_and_leave_other_runs_alone(watch):
     lines = reading("1-001", 40, 1, 10), BLANK, reading("1-001", 20, 2, 10), STANDARD
     alone, blank, repeat, standard = export(1, *lines)
