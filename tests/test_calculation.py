@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pytest import approx
 
-from fumetrace import Calculation
+from fumetrace import Archive, Calculation, RunRanges
 from fumetrace.functions.formulas import derive
 from fumetrace.rules import AIR_UNITS
-from tests.support import archive_of, export, login, reading, register, tuples
+from tests.odd_archive import HOT_RUN, odd_tables
+from tests.support import archive_of, assert_same_rows, export, login, reading, register, tuples, write_archive
 
 SAMPLE = reading("1-001", 5, 1, 10)
 BLANK = reading("1-002", 0, 1, 10)
@@ -102,3 +103,10 @@ def test_a_sample_listed_twice_is_reported_twice_with_the_callers_own_columns(sp
     )
     report = Calculation(annotated).report.where("NOT is_compound")
     assert tuples(report, "line_no", "rsd", "site") == [(1, 0.5, "north"), (2, 0.5, "north")]
+
+
+def test_a_runs_report_depends_neither_on_other_runs_nor_on_the_order_of_rows(spark, tmp_path):
+    archive = Archive(spark, write_archive(tmp_path, **odd_tables()))
+    shuffled = archive.replacing(readings=archive["readings"].repartition(5, "conc_calib"))
+    alone = Calculation(shuffled.only(RunRanges.of(HOT_RUN))).report
+    assert_same_rows(alone, Calculation(archive).report.where(f"run_id = {HOT_RUN}"))
