@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fumetrace.calculation import Stages
 from fumetrace.distributed.joins import filter_computed, null_safe_join, spread_join
+from fumetrace.distributed.runs import distinct_in_place
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.cells import is_filled
 from fumetrace.functions.formulas import derive, summarize
@@ -66,21 +68,20 @@ def count_problems(faulty: DataFrame) -> DataFrame:
     return summarize(problems, ["run_id", "problem"], n_readings="count(*)", first_row_seq="min(row_seq)")
 
 
-def trace_readings(
-    lines: DataFrame, ceilings: DataFrame, chosen: DataFrame, register: DataFrame, rules: Rules = USUAL
-) -> DataFrame:
+def trace_readings(stages: Stages) -> DataFrame:
     """Each sample reading with its `disposition`, and the position of the reading chosen for its element."""
-    sample = ["run_id", "sample_id"]
-    readings = distinct_lines(field_samples(lines), "sample_id", "analyte", "conc", f"{is_complete(lines)} AS complete")
-    winners = chosen.selectExpr("run_id", "sample_number AS sample_id", "analyte", "row_seq AS chosen_row_seq")
-    registered = register.selectExpr("run_id", "sample_number AS sample_id", "true AS registered").distinct()
-    outcomes = spread_join(winners, registered, sample)
+    sample, complete = ["run_id", "sample_id"], f"{is_complete(stages.lines)} AS complete"
+    readings = stages.distinct_lines(field_samples(stages.lines), "sample_id", "analyte", "conc", complete)
+    winners = stages.chosen.selectExpr("run_id", "sample_number AS sample_id", "analyte", "row_seq AS chosen_row_seq")
+    registered = stages.register.selectExpr("run_id", "sample_number AS sample_id", "true AS registered")
+    outcomes = spread_join(winners, distinct_in_place(registered), sample)
     disposition = f"""CASE
         WHEN NOT complete THEN 'incomplete'
         WHEN row_seq IS DISTINCT FROM chosen_row_seq THEN if({IS_OVER_RANGE}, 'over_range', 'superseded')
         WHEN registered THEN 'reported'
         ELSE 'unregistered' END"""
-    return spread_join(attach_ceiling(readings, ceilings, rules), outcomes, [*sample, "analyte"]).selectExpr(
+    with_ceiling = attach_ceiling(readings, stages.ceilings, stages.rules)
+    return spread_join(with_ceiling, outcomes, [*sample, "analyte"]).selectExpr(
         "run_id", "row_seq", "sample_id", "analyte", f"{disposition} AS disposition", "chosen_row_seq"
     )
 

@@ -4,35 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fumetrace.calculation import Stages
 from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
-from fumetrace.distributed.series import Running, scan_series
+from fumetrace.distributed.series import Running
 from fumetrace.functions.formulas import all_present, number, summarize, text
 from fumetrace.operators.calibration import attach_ceiling
 from fumetrace.operators.cleaning import LINE_KEY, distinct_lines, whitespace_to_null
 from fumetrace.operators.instruments import on_known_instruments
 from fumetrace.operators.roles import IS_SAMPLE, has_prefix
 from fumetrace.operators.selection import MEASUREMENT_KEY
-from fumetrace.rules import USUAL, Rules
 
 SPECTRAL_LINE = ("run_id", "analyte", "wavelength")
 
 
-def _measured(lines: DataFrame, *columns: str) -> DataFrame:
+def _measured(stages: Stages, lines: DataFrame, *columns: str) -> DataFrame:
     """Each line with an element, a wavelength and a concentration, once."""
     usable = filter_computed(lines, all_present("analyte", "wavelength", "conc"), "analyte")
-    return distinct_lines(usable, "analyte", "wavelength", "conc", *columns)
+    return stages.distinct_lines(usable, "analyte", "wavelength", "conc", *columns)
 
 
-def bracket_readings(chosen: DataFrame, lines: DataFrame, rules: Rules = USUAL) -> DataFrame:
+def bracket_readings(stages: Stages) -> DataFrame:
     """Each chosen reading with the nearest check standard before and after it on its spectral line."""
+    rules = stages.rules
     is_check = f"sample_id = {text(rules.opening_check)} OR {has_prefix(rules.continuing_check_prefix)}"
-    readings = chosen.selectExpr(*SPECTRAL_LINE, "row_seq", "sample_number")
-    timeline = readings.unionByName(_measured(lines.where(is_check)), allowMissingColumns=True)
+    readings = stages.chosen.selectExpr(*SPECTRAL_LINE, "row_seq", "sample_number")
+    timeline = readings.unionByName(_measured(stages, stages.lines.where(is_check)), allowMissingColumns=True)
     check = "if(sample_number IS NULL, struct(row_seq, conc), NULL)"
     neighbours = {"before": Running("max", check), "after": Running("min", check, "after")}
     agree = rules.agreement_band.holds("try_divide(after.conc, before.conc)")
     return (
-        scan_series(timeline, SPECTRAL_LINE, ["row_seq"], **neighbours)
+        stages.along_export(timeline, SPECTRAL_LINE, **neighbours)
         .where("sample_number IS NOT NULL")
         .selectExpr(
             *LINE_KEY,
@@ -44,29 +45,29 @@ def bracket_readings(chosen: DataFrame, lines: DataFrame, rules: Rules = USUAL)
     )
 
 
-def find_carryover(lines: DataFrame, ceilings: DataFrame, rules: Rules = USUAL, min_drop: float = 100.0) -> DataFrame:
+def find_carryover(stages: Stages, min_drop: float = 100.0) -> DataFrame:
     """Sample readings that follow another, over-range solution at least `min_drop` times as strong."""
     described = ("row_seq", "sample_id", "conc")
-    measured = _measured(whitespace_to_null(lines, ["sample_id"]), "sample_id")
+    measured = _measured(stages, whitespace_to_null(stages.lines, ["sample_id"]), "sample_id")
     previous = Running("max", f"struct({', '.join(described)})")
-    drops = scan_series(measured, SPECTRAL_LINE, ["row_seq"], previous=previous).where(
+    drops = stages.along_export(measured, SPECTRAL_LINE, previous=previous).where(
         f"""{IS_SAMPLE} AND sample_id IS DISTINCT FROM previous.sample_id
             AND conc > 0 AND previous.conc >= {number(min_drop)} * conc"""
     )
-    suspects = attach_ceiling(drops, ceilings, rules).where("previous.conc > ceiling")
+    suspects = attach_ceiling(drops, stages.ceilings, stages.rules).where("previous.conc > ceiling")
     return suspects.selectExpr(
         *LINE_KEY, "sample_id", "analyte", "conc", *(f"previous.{name} AS previous_{name}" for name in described)
     )
 
 
-def compare_dilutions(chosen: DataFrame, candidates: DataFrame, limits: DataFrame, rules: Rules = USUAL) -> DataFrame:
+def compare_dilutions(stages: Stages) -> DataFrame:
     """Each chosen reading beside its next more diluted, quantifiable rerun on the same spectral line."""
     same_line = [*MEASUREMENT_KEY, "wavelength"]
-    quantifiable = candidates.join(limits, "analyte").where("conc BETWEEN loq_filter_per_ml AND ceiling")
+    quantifiable = stages.candidates.join(stages.limits, "analyte").where("conc BETWEEN loq_filter_per_ml AND ceiling")
     others = quantifiable.selectExpr(
         *same_line, "total_prep_volume AS rerun_volume", "row_seq AS rerun_row_seq", "total_ug AS rerun_total_ug"
     )
-    repeated = chosen.where("is_repeat AND total_ug > 0")
+    repeated = stages.chosen.where("is_repeat AND total_ug > 0")
     reported = repeated.selectExpr(*same_line, "total_prep_volume", "row_seq", "total_ug")
     reruns = spread_join(others, reported, same_line, "inner").where("rerun_volume > total_prep_volume")
     return first_per_group(reruns, MEASUREMENT_KEY, ["rerun_volume", "rerun_row_seq"]).selectExpr(
@@ -76,7 +77,7 @@ def compare_dilutions(chosen: DataFrame, candidates: DataFrame, limits: DataFram
         "rerun_row_seq",
         "rerun_total_ug",
         "try_divide(rerun_total_ug, total_ug) AS mass_ratio",
-        f"{rules.agreement_band.holds('mass_ratio')} AS agrees",
+        f"{stages.rules.agreement_band.holds('mass_ratio')} AS agrees",
     )
 
 

@@ -7,13 +7,14 @@ sends each run the way that suits its size.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace.distributed.joins import filter_computed, spread_join
 from fumetrace.distributed.runs import RUN_ROUTE, RunSizes, distinct_in_place, gather_runs
+from fumetrace.distributed.series import Running, scan_series, scan_short_series
 from fumetrace.functions.formulas import derive
 from fumetrace.operators import blanks, calibration, cleaning, compounds, exposure, limits, roles, selection, spikes
 from fumetrace.operators.controls import control_lines, distinct_controls
@@ -167,6 +168,14 @@ class Stages:
             .transform(limits.classify_media)
         )
 
+    def distinct_lines(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """The key and some columns of each of these lines, once, laid out like the other stages."""
+        return cleaning.distinct_lines(lines, *columns)
+
+    def along_export(self, rows: DataFrame, keys: Sequence[str], **wanted: Running) -> DataFrame:
+        """Add running values in the order of the export, per series of `keys` within a run."""
+        return scan_series(rows, keys, ["row_seq"], **wanted)
+
     def _chosen_for(self, listed: DataFrame) -> DataFrame:
         """At least the chosen readings of these register lines. Taking them all lets Spark reuse their shuffle."""
         return self.chosen
@@ -206,6 +215,12 @@ class GatheredStages(Stages):
     def chosen_blanks(self) -> DataFrame:
         return blanks.choose_field_blank(self.field_blanks, self.rules).hint("shuffle_hash")
 
+    def distinct_lines(self, lines: DataFrame, *columns: str) -> DataFrame:
+        return distinct_in_place(gather_runs(lines.selectExpr(*cleaning.LINE_KEY, *columns), self.partitions))
+
+    def along_export(self, rows: DataFrame, keys: Sequence[str], **wanted: Running) -> DataFrame:
+        return scan_short_series(rows, [*keys, RUN_ROUTE], ["row_seq"], **wanted)
+
     def _chosen_for(self, listed: DataFrame) -> DataFrame:
         """No shuffle holds the chosen readings here, so they are chosen again, for just these samples."""
         sample = ["run_id", "sample_number"]
@@ -217,7 +232,7 @@ class Calculation(Stages):
     """The stages for a whole archive: ordinary runs are gathered, and large ones are spread over many tasks.
 
     Reading a stage plans it and runs nothing, except that the lines of each run are counted when
-    `within_runs` or a stage from `masses` onward is first used.
+    `within_runs`, `within_exports` or a stage from `masses` onward is used.
     """
 
     def __init__(
@@ -239,6 +254,10 @@ class Calculation(Stages):
         """A table that never combines rows of different runs, derived for ordinary and large runs separately."""
         return reduce(DataFrame.unionByName, map(derive_table, self._parts))
 
+    def within_exports(self, derive_table: Callable[[Stages], DataFrame]) -> DataFrame:
+        """`within_runs` for a table that needs no register. The archive then need not have one."""
+        return reduce(DataFrame.unionByName, map(derive_table, self._split_runs()))
+
     @cached_property
     def masses(self) -> DataFrame:
         return self.within_runs(lambda stages: stages.masses)
@@ -261,11 +280,17 @@ class Calculation(Stages):
 
     @cached_property
     def _parts(self) -> list[Stages]:
-        logins = self.archive["sample_logins"]
-        sizes = RunSizes(self.lines.select("run_id").union(logins.select("run_id")), self.max_gathered_lines)
+        return self._split_runs("sample_logins")
+
+    def _split_runs(self, *other_tables: str) -> list[Stages]:
+        """The stages for ordinary and for large runs, going by their export lines and their rows in other tables."""
+        tables = {name: self.archive[name] for name in other_tables}
+        run_ids = reduce(DataFrame.union, (rows.select("run_id") for rows in (self.lines, *tables.values())))
+        sizes = RunSizes(run_ids, self.max_gathered_lines)
 
         def inputs(select: Callable[[DataFrame], DataFrame]) -> tuple[Archive, Rules, DataFrame]:
-            return self.archive.replacing(sample_logins=select(logins)), self.rules, select(self.lines)
+            archive = self.archive.replacing(**{name: select(rows) for name, rows in tables.items()})
+            return archive, self.rules, select(self.lines)
 
         ordinary = GatheredStages(*inputs(sizes.ordinary), sizes.partitions)
         return [ordinary, Stages(*inputs(sizes.large))] if sizes.any_large else [ordinary]

@@ -24,10 +24,8 @@ class RunSizes:
     """The runs that are too large to gather, and how many partitions the others need.
 
     A run is large if it has more than `max_lines` rows in `lines`, or if the runs on its route together
-    have many times that. Only `run_id` is read.
-
-    A few large runs are named in a filter, which reaches the file scans. Where
-    there are many, they stay a table and are joined.
+    have many times that. Only `run_id` is read. A few large runs are named in a filter, which reaches
+    the file scans. Where there are many, they stay a table and are joined.
     """
 
     def __init__(self, lines: DataFrame, max_lines: int) -> None:

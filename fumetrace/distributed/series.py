@@ -67,6 +67,12 @@ def scan_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **wa
     return joined.selectExpr(*rows.columns, *combined)
 
 
+def scan_short_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Running) -> DataFrame:
+    """`scan_series` by plain windows, for series that are known to fit in a task."""
+    windows = {name: f"{run.aggregate}({run.value}) {_window(run.span, keys, order)}" for name, run in wanted.items()}
+    return derive(rows, **windows)
+
+
 def number_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its series, from 1, and the series' `length`."""
     scanned = scan_series(rows, keys, order, position=Running("sum", "1"), length=Running("sum", "1", "whole"))

@@ -6,7 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fumetrace.functions.formulas import derive, summarize
+from fumetrace.calculation import Calculation, Stages
+from fumetrace.distributed.joins import summarize_in_place
+from fumetrace.functions.formulas import derive
 from fumetrace.models.classifier import apply_saved, train_and_test
 from fumetrace.operators.blanks import IS_FIELD_BLANK
 from fumetrace.operators.selection import MEASUREMENT_KEY, join_login
@@ -24,18 +26,22 @@ _DERIVED_FEATURES = {
 FEATURES = ("analyte", *_DERIVED_FEATURES)
 
 
-def train_dilution_model(register: DataFrame, candidates: DataFrame, test_from: date, folder: str) -> DataFrame:
-    """Train and save the model, and return its prediction for every measured register line and element."""
-    outcomes = summarize(
-        candidates,
+def _examples(stages: Stages) -> DataFrame:
+    """Per measured register line and element, its features and whether any undiluted reading would be over range."""
+    outcomes = summarize_in_place(
+        stages.candidates,
         MEASUREMENT_KEY,
         needs_dilution="bool_or(conc * dilution > ceiling)",
         measured_at="min(measured_at)",
         ceiling="max(ceiling)",
     )
-    described = derive(join_login(register, outcomes), **_DERIVED_FEATURES)
-    examples = described.selectExpr("run_id", "line_no", "measured_at", "needs_dilution", *FEATURES)
-    predictions = train_and_test(examples, FEATURES, "needs_dilution", test_from, folder)
+    described = derive(join_login(stages.register, outcomes), **_DERIVED_FEATURES)
+    return described.selectExpr("run_id", "line_no", "measured_at", "needs_dilution", *FEATURES)
+
+
+def train_dilution_model(calculation: Calculation, test_from: date, folder: str) -> DataFrame:
+    """Train and save the model, and return its prediction for every measured register line and element."""
+    predictions = train_and_test(calculation.within_runs(_examples), FEATURES, "needs_dilution", test_from, folder)
     return predictions.selectExpr("run_id", "line_no", "analyte", "needs_dilution", "is_test", "probability")
 
 

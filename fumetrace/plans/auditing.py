@@ -19,8 +19,7 @@ def run_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_dispositions(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every sample reading: reported, or why not."""
-    calculation = Calculation.over(spark, folder)
-    return lines.trace_readings(calculation.lines, calculation.ceilings, calculation.chosen, calculation.register)
+    return Calculation.over(spark, folder).within_runs(lines.trace_readings)
 
 
 def frequent_ignored_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,21 +52,17 @@ def unfulfilled_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def verification_brackets(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the check standards before and after each chosen reading agree."""
-    calculation = Calculation.over(spark, folder)
-    return measurements.bracket_readings(calculation.chosen, calculation.lines)
+    return Calculation.over(spark, folder).within_exports(measurements.bracket_readings)
 
 
 def carryover_suspects(spark: SparkSession, folder: str) -> DataFrame:
     """Low sample readings taken straight after an over-range solution."""
-    calculation = Calculation.over(spark, folder)
-    return measurements.find_carryover(calculation.lines, calculation.ceilings)
+    return Calculation.over(spark, folder).within_exports(measurements.find_carryover)
 
 
 def dilution_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a sample's diluted rerun gives the same mass as the reported reading."""
-    return Calculation.over(spark, folder).within_runs(
-        lambda stages: measurements.compare_dilutions(stages.chosen, stages.candidates, stages.limits)
-    )
+    return Calculation.over(spark, folder).within_exports(measurements.compare_dilutions)
 
 
 def spectral_line_agreement(spark: SparkSession, folder: str) -> DataFrame:

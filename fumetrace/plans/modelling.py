@@ -57,8 +57,7 @@ def iron_interference_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def dilution_need_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chance, judged from the register alone, that a sample exceeds the calibrated range."""
-    calculation = Calculation.over(spark, folder)
-    return train_dilution_model(calculation.register, calculation.candidates, TEST_FROM, work_folder(spark))
+    return train_dilution_model(Calculation.over(spark, folder), TEST_FROM, work_folder(spark))
 
 
 def spike_failure_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,13 +36,13 @@ def calibration_ceilings(spark: SparkSession, folder: str) -> DataFrame:
 
 def chosen_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The reading to report per sample and element: the least diluted one after over-range repeats are dropped."""
-    chosen = Calculation.over(spark, folder).within_runs(lambda stages: stages.chosen)
+    chosen = Calculation.over(spark, folder).within_exports(lambda stages: stages.chosen)
     return chosen.selectExpr(*selection.MEASUREMENT_KEY, *_READING_COLUMNS)
 
 
 def over_range_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Samples with no reading in the calibrated range, which the usual report shows unflagged or loses."""
-    return Calculation.over(spark, folder).within_runs(lambda stages: selection.out_of_range(stages.candidates))
+    return Calculation.over(spark, folder).within_exports(lambda stages: selection.out_of_range(stages.candidates))
 
 
 def spike_recoveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,18 +58,18 @@ def test_the_dilution_model_learns_from_the_register_and_can_be_applied_again(sp
         readings += on_day(run, export(run, reading("1-001", 4, 10 if heavy else 1), reading("1-001", "?")))
     calculation = Calculation.over(spark, write_archive(tmp_path / "in", readings=readings * 2, sample_logins=logins))
 
-    def train(register_lines):
-        predictions = train_dilution_model(register_lines, calculation.candidates, TEST_FROM, str(tmp_path))
+    def train(way):
+        predictions = train_dilution_model(way, TEST_FROM, str(tmp_path))
         return predictions.toPandas().set_index("run_id").sort_index()
 
-    predicted = train(calculation.register)
+    predicted = train(calculation)
     tested = predicted[predicted.is_test]
     area = area_under_roc(tested.needs_dilution, tested.probability)
     assert len(predicted) == 300
     assert area > 0.8
     quality = spark.read.json(str(tmp_path / "quality")).first()
     assert (quality.n_tested, quality.area_under_roc) == (len(tested), approx(area))
-    assert train(calculation.register.repartition(5)).equals(predicted)
+    assert train(Calculation(calculation.archive, max_gathered_lines=0)).equals(predicted)
 
     planned = derive(calculation.register.where("line_no = 1"), analyte="'Fe'", ceiling="10D")
     again = predict_dilution_need(planned, str(tmp_path)).toPandas().sort_values("run_id")

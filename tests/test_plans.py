@@ -7,6 +7,8 @@ import re
 import pytest
 
 from fumetrace import Archive, Calculation, RunRanges, schemas
+from fumetrace.audits.lines import trace_readings
+from fumetrace.audits.measurements import bracket_readings, compare_dilutions, find_carryover
 from fumetrace.calculation import Stages
 from fumetrace.distributed import runs
 from fumetrace.distributed.scratch import materialize
@@ -73,6 +75,17 @@ def test_the_report_is_the_same_whichever_runs_count_as_large(
     assert_same_rows(report_of(split), report_of(Calculation.over(spark, folder)))
 
 
+@pytest.mark.parametrize("audit", [bracket_readings, find_carryover, compare_dilutions, trace_readings])
+def test_an_audit_is_the_same_for_gathered_and_for_spread_runs(spark, folder, audit):
+    calculation = Calculation.over(spark, folder)
+    assert_same_rows(calculation.within_runs(audit), audit(Stages(calculation.archive)))
+
+
+def test_tables_of_exports_need_no_register(spark, folder):
+    exports_only = Archive(spark).replacing(readings=Archive(spark, folder)["readings"])
+    assert not Calculation(exports_only).within_exports(find_carryover).isEmpty()
+
+
 def test_a_filter_on_the_run_reaches_every_scan_of_the_readings(spark, folder):
     scans = readings_scans(executed_plan(Calculation(Archive(spark, folder).only(RunRanges.of(7))).report))
     assert len(scans) == 2
