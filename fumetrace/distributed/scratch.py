@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,7 @@ from fumetrace.functions.formulas import summarize
 from fumetrace.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +31,23 @@ def work_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, and not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a written table and read that. Lineage is cut, and the planner learns the size."""
     spark = rows.sparkSession
     path = work_folder(spark)
-    rows.write.mode("append").parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
