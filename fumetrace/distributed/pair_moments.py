@@ -1,80 +1,25 @@
-"""Regression sums for every two features that are observed together, without making rows of pairs.
+"""Regression figures for every two features that are observed together.
 
-Each task lays a batch of sparse observations out as a matrix and reduces it to one summary per pair
-of features. Only these summaries are shuffled.
+The pairs of an observation are formed where it lies and summed before the shuffle, so a task sends
+one row per pair of features.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from fumetrace.functions.formulas import derive, summarize
-
-# Tasks get this module's functions by value, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMS = ("n", "x", "y", "xx", "yy", "xy")
-_EXTREMES = ("min_x", "max_x", "min_y", "max_y")
-_MATRIX_CELLS = 2_000_000
-
-
-def _summaries(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """`_SUMS` and `_EXTREMES` for each column of `y` against the vector `x`, skipping NaN in `y`."""
-    seen = ~np.isnan(y)
-    filled = np.where(seen, y, 0.0)
-    paired_x = np.where(seen, x[:, None], np.nan)
-    sums = [seen.sum(axis=0), x @ seen, filled.sum(axis=0), (x * x) @ seen, (filled * filled).sum(axis=0), x @ filled]
-    return np.array(sums + [extreme.reduce(side) for side in (paired_x, y) for extreme in (np.fmin, np.fmax)])
-
-
-def _summarize_batch(batch: pa.RecordBatch, contrast: bool) -> Iterator[pa.RecordBatch]:
-    """One summary per pair of features that occur together in a batch of observations."""
-    entries = batch["entries"].flatten()
-    owner = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths().to_numpy())
-    features = entries.field("feature").dictionary_encode()
-    column, values = features.indices.to_numpy(), entries.field("value").to_numpy()
-    if len(batch) > 1 and len(batch) * len(features.dictionary) > _MATRIX_CELLS:
-        for half in (batch.slice(0, len(batch) // 2), batch.slice(len(batch) // 2)):
-            yield from _summarize_batch(half, contrast)
-        return
-
-    matrix = np.full((len(batch), len(features.dictionary)), np.nan)
-    matrix[owner, column] = values
-    names = features.dictionary.to_numpy(zero_copy_only=False)
-    families = batch["family"].dictionary_encode()
-    family_of, covariate = families.indices.to_numpy(), batch["covariate"].to_numpy()
-    for family, first in np.unique(np.column_stack([family_of[owner], column]), axis=0):
-        rows = (family_of == family) & ~np.isnan(matrix[:, first])
-        block = matrix[rows]
-        seconds = np.flatnonzero((names > names[first]) & ~np.isnan(block).all(axis=0))
-        own, others = block[:, first], block[:, seconds]
-        figures = _summaries(covariate[rows], others - own[:, None]) if contrast else _summaries(own, others)
-        labels = [
-            families.dictionary.take(np.full(len(seconds), family)),
-            features.dictionary.take(np.full(len(seconds), first)),
-            features.dictionary.take(seconds),
-        ]
-        yield pa.record_batch([*labels, *figures], names=["family", "first", "second", *_SUMS, *_EXTREMES])
-
-
-def _summarize(batches: Iterator[pa.RecordBatch], contrast: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _summarize_batch(batch, contrast)
+from fumetrace.functions.formulas import summarize
 
 
 def feature_vectors(entries: DataFrame, observation: Sequence[str]) -> DataFrame:
-    """Gather rows of `feature` and `value` into `entries`, for observations with at least two features.
+    """Gather rows of `feature` and `value` into sorted `entries`, for observations with at least two features.
 
     A feature may occur once per observation, so a vector is no longer than the list of features.
     """
-    return summarize(entries, observation, entries="collect_list(struct(feature, value))").where("size(entries) > 1")
+    gathered = summarize(entries, observation, entries="sort_array(collect_list(struct(feature, value)))")
+    return gathered.where("size(entries) > 1")
 
 
 def pair_moments(vectors: DataFrame, family: str | None = None, covariate: str | None = None) -> DataFrame:
@@ -82,34 +27,23 @@ def pair_moments(vectors: DataFrame, family: str | None = None, covariate: str |
 
     Usually x and y are the two features' values. With a `covariate`, that column is x, and y is the
     second value minus the first. The result has `n`, `mean_x`, `mean_y`, the `slope` of y on x and
-    their `correlation`; these two are null where a constant leaves them undefined.
+    their `correlation`; these two are null where a constant leaves them undefined. Spark sums the
+    moments around running means, so they keep their digits where x hardly varies.
     """
-    feature_type = vectors.schema["entries"].dataType.elementType["feature"].dataType.simpleString()
-    figures = ", ".join(f"{name} double" for name in (*_SUMS, *_EXTREMES))
-    labelled = derive(vectors, family=family or "''", covariate=covariate or "0D")
-    summaries = labelled.select("family", "covariate", "entries").mapInArrow(
-        partial(_summarize, contrast=covariate is not None),
-        f"family string, first {feature_type}, second {feature_type}, {figures}",
+    x, y = (covariate, "other.value - one.value") if covariate else ("one.value", "other.value")
+    pairs = (
+        vectors.selectExpr("*", "posexplode(entries) AS (place, one)")
+        .selectExpr("*", "explode(slice(entries, place + 2, size(entries))) AS other")
+        .selectExpr(family or "''", "one.feature", "other.feature", x, y)
+        .toDF("family", "first", "second", "x", "y")
     )
-    totals = summarize(
-        summaries,
+    x_varies, y_varies = "min(x) < max(x)", "min(y) < max(y)"
+    return summarize(
+        pairs,
         ["family", "first", "second"],
-        **{name: f"sum({name})" for name in _SUMS},
-        x_varies="min(min_x) < max(max_x)",
-        y_varies="min(min_y) < max(max_y)",
-    )
-    return derive(
-        totals,
-        spread_x="if(x_varies, xx - x * x / n, NULL)",
-        spread_y="if(y_varies, yy - y * y / n, NULL)",
-        joint="if(y_varies, xy - x * y / n, 0)",
-    ).selectExpr(
-        "family",
-        "first",
-        "second",
-        "bigint(n) AS n",
-        "x / n AS mean_x",
-        "y / n AS mean_y",
-        "try_divide(joint, spread_x) AS slope",
-        "try_divide(joint, sqrt(spread_x * spread_y)) AS correlation",
+        n="count(*)",
+        mean_x="avg(x)",
+        mean_y="avg(y)",
+        slope=f"if({x_varies}, if({y_varies}, try_divide(covar_pop(x, y), var_pop(x)), 0), NULL)",
+        correlation=f"if({x_varies} AND {y_varies}, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL)",
     )

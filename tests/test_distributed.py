@@ -109,8 +109,7 @@ def test_components_equal_those_of_a_search(spark):
     assert {node: row.root for node, row in keyed(component_roots(table, "a", "b"), "node").items()} == expected
 
 
-def test_pair_moments_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(moments, "_MATRIX_CELLS", 100)
+def test_pair_moments_equal_those_of_all_pairs(spark):
     generator = random.Random(6)
     vectors = [
         {name: 0.1 if name == "flat" else generator.gauss(0, 1) for name in generator.sample([*"abcd", "flat"], size)}
