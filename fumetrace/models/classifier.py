@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fumetrace.distributed.iteration import ConvergenceError
 from fumetrace.distributed.joins import spread_join
 from fumetrace.distributed.layout import in_fixed_order
 from fumetrace.distributed.scratch import materialize, materialize_and_measure
@@ -23,6 +24,7 @@ from fumetrace.sources.filesystem import publish
 
 MODEL_NAME, QUALITY_NAME = "model", "quality"
 HASH_BUCKETS = 2**14
+MAX_ITERATIONS = 1000
 
 
 def _labelled(cells: DataFrame, side: str) -> DataFrame:
@@ -38,9 +40,11 @@ def _fit(cells: DataFrame, features: Sequence[str], n_cells: int, n_examples: in
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_BUCKETS)
     # Spark averages the loss, so this penalty is a standard normal prior on every coefficient.
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (n_examples + 1), standardization=False, maxIter=30, tol=1e-5
+        weightCol="weight", regParam=1 / (n_examples + 1), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5
     )
     model = regression.fit(hasher.transform(in_fixed_order(training, [*features, "label"], n_cells)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"the logistic regression still improves after {MAX_ITERATIONS} iterations")
     return PipelineModel([hasher, model])
 
 
@@ -65,7 +69,7 @@ def train_and_test(examples: DataFrame, features: Sequence[str], label: str, tes
 
     Features must be coarse and never null. Examples with equal features are pooled into one cell, so
     that training and scoring pass over combinations and not over the archive. The model and its
-    quality on the later examples are saved in `folder`.
+    quality on the later examples are saved in `folder`. A fit that does not settle is an error.
     """
     spark = examples.sparkSession
     examples = materialize(derive(examples, is_test=f"measured_at >= {midnight(test_from)}").drop("measured_at"))
@@ -80,7 +84,8 @@ def train_and_test(examples: DataFrame, features: Sequence[str], label: str, tes
     model = _fit(cells, features, **sizes)
     publish(spark, folder, MODEL_NAME, model.save)
     scored = materialize(_predict(model, cells))
-    publish(spark, folder, QUALITY_NAME, _quality(_labelled(scored, "test")).write.json)
+    quality = derive(_quality(_labelled(scored, "test")), n_iterations=str(model.stages[-1].summary.totalIterations))
+    publish(spark, folder, QUALITY_NAME, quality.write.json)
     return spread_join(examples, scored.drop(*counts), features)
 
 

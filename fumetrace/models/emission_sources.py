@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from fumetrace.distributed.iteration import ConvergenceError
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.cells import finite
 from fumetrace.functions.formulas import derive, summarize, texts
-from fumetrace.operators.limits import ConfigurationError
 from fumetrace.schemas import DOUBLE, INT, LONG, TEXT, table
 from fumetrace.sources.filesystem import publish
 
@@ -30,8 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROFILES_TABLE = "source_profiles"
 RELATIVE_UNCERTAINTY = 0.3
-# There are 118 elements; far more symbols than that means broken settings.
-MAX_ELEMENTS = 1000
 
 CONTRIBUTIONS = table(
     run_id=LONG, line_no=LONG, sample_number=TEXT, source_id=INT, contribution_ug=DOUBLE, share=DOUBLE, misfit=DOUBLE
@@ -42,6 +40,7 @@ Batches = Iterator[pa.RecordBatch]
 _SAMPLE = ("run_id", "line_no", "sample_number")
 _SWEEPS = 8
 _IMPUTATIONS = 3
+_MATRIX_CELLS = 1_000_000
 
 
 def _non_negative_fit(gram: np.ndarray, moment: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -59,6 +58,12 @@ def _outer_squares(rows: np.ndarray) -> np.ndarray:
     return (rows[:, :, None] * rows[:, None, :]).reshape(len(rows), -1)
 
 
+def _in_blocks(batches: Batches, n_symbols: int) -> Batches:
+    """The samples in blocks whose matrix of sample by element has a bounded size."""
+    size = _MATRIX_CELLS // max(n_symbols, 1) + 1
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+
+
 def _fit_amounts(batch: pa.RecordBatch, symbols: list[str], profiles: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per sample the amount of each source, and per sample and element the weight and target of the fit."""
     entries = batch["entries"].flatten()
@@ -88,7 +93,7 @@ def _fit_amounts(batch: pa.RecordBatch, symbols: list[str], profiles: np.ndarray
 def _profile_sums(batches: Batches, symbols: list[str], profiles: np.ndarray) -> Batches:
     """Per element the normal equations for its share in each source, and the loss, as one flat vector."""
     total = 0.0
-    for batch in batches:
+    for batch in _in_blocks(batches, len(symbols)):
         amounts, weights, targets = _fit_amounts(batch, symbols, profiles)
         loss = (weights * (targets - amounts @ profiles.T) ** 2).sum(axis=0)
         total += np.column_stack([weights.T @ _outer_squares(amounts), (weights * targets).T @ amounts, loss])
@@ -98,7 +103,7 @@ def _profile_sums(batches: Batches, symbols: list[str], profiles: np.ndarray) ->
 def _apportion(batches: Batches, symbols: list[str], profiles: np.ndarray) -> Batches:
     """Per sample and source, the mass that the source explains among the elements measured."""
     sources = profiles.shape[1]
-    for batch in batches:
+    for batch in _in_blocks(batches, len(symbols)):
         amounts, weights, targets = _fit_amounts(batch, symbols, profiles)
         measured = weights > 0
         explained = amounts * (measured @ profiles)
@@ -116,23 +121,33 @@ def _apportion(batches: Batches, symbols: list[str], profiles: np.ndarray) -> Ba
 
 
 def _sample_vectors(exposed: DataFrame) -> DataFrame:
-    """Per sample with a detected element, the masses of its configured elements, whose number bounds the list."""
-    variance = f"pow({RELATIVE_UNCERTAINTY} * qc_corrected_ug, 2) + pow(loq_per_sample, 2)"
-    weighted = derive(exposed, mass="qc_corrected_ug", weight=finite(f"try_divide(1, {variance})"))
+    """Per sample with a detected element, the masses of all its elements and their weights.
+
+    A mass is uncertain by a share of itself and by its quantitation limit. Where an element has no
+    limit, the sample's lowest stands in. A negative mass counts as none.
+    """
+    measured = exposed.where(f"{finite('qc_corrected_ug')} IS NOT NULL")
+    entry = "struct(analyte, greatest(qc_corrected_ug, 0) AS mass, loq_per_sample AS loq, not_detected)"
     samples = summarize(
-        weighted.where("loq_per_sample > 0 AND weight > 0"),
+        measured,
         _SAMPLE,
-        entries="collect_list(struct(analyte, mass, weight, not_detected))",
+        entries=f"collect_list({entry})",
+        lowest_loq="nvl(min(loq_per_sample) FILTER (WHERE loq_per_sample > 0), 0)",
     )
-    return samples.where("array_contains(entries.not_detected, false)")
+    variance = f"pow({RELATIVE_UNCERTAINTY} * e.mass, 2) + pow(if(e.loq > 0, e.loq, lowest_loq), 2)"
+    fields = f"e.analyte AS analyte, e.mass AS mass, {finite(f'try_divide(1, {variance})')} AS weight"
+    weighted = f"transform(entries, e -> struct({fields}, e.not_detected AS not_detected))"
+    usable = derive(samples, entries=f"filter({weighted}, e -> e.weight > 0)").drop("lowest_loq")
+    return usable.where("exists(entries, e -> NOT e.not_detected AND e.mass > 0)")
 
 
 def _elements_by_dominance(samples: DataFrame) -> list[str]:
-    """All symbols, starting with the element that is most often the heaviest of its sample."""
+    """All symbols, starting with the element that is most often the heaviest of its sample.
+
+    A symbol has at most two characters, which bounds the list however large the archive is.
+    """
     entries = samples.selectExpr("array_max(entries.mass) AS largest", "inline(entries)")
-    dominance = summarize(entries, ["analyte"], dominates="count_if(mass = largest)").take(MAX_ELEMENTS + 1)
-    if len(dominance) > MAX_ELEMENTS:
-        raise ConfigurationError(f"the settings list more than {MAX_ELEMENTS} elements")
+    dominance = summarize(entries, ["analyte"], dominates="count_if(mass = largest)").collect()
     return [row.analyte for row in sorted(dominance, key=lambda row: (-row.dominates, row.analyte))]
 
 
@@ -142,26 +157,29 @@ def _learn_profiles(samples: DataFrame, symbols: list[str], sources: int, passes
     Each source starts out as one of the leading `symbols`, nearly pure.
     """
     profiles, last_loss = np.eye(len(symbols), sources) + 0.01, np.inf
-    for _ in range(passes if symbols else 0):
+    if not symbols:
+        return profiles
+    for _ in range(passes):
         profiles /= profiles.sum(axis=0)
         task = partial(_profile_sums, symbols=symbols, profiles=profiles)
         parts = samples.select("entries").mapInArrow(task, "place long, value double")
         totals = sorted(summarize(parts, ["place"], value="sum(value)").collect())
         gram, moment, loss = np.hsplit(np.reshape([row.value for row in totals], (len(symbols), -1)), [sources**2, -1])
-        if last_loss - loss.sum() < tolerance * loss.sum():
-            break
+        if last_loss - loss.sum() <= tolerance * max(loss.sum(), 1):
+            return profiles
         profiles = _non_negative_fit(gram.reshape(-1, sources, sources), moment, profiles) + 1e-12
         last_loss = loss.sum()
-    return profiles / profiles.sum(axis=0)
+    raise ConvergenceError(f"the source profiles still improve after {passes} passes")
 
 
 def apportion_sources(
-    exposed: DataFrame, folder: str, sources: int = 5, passes: int = 30, tolerance: float = 0.01
+    exposed: DataFrame, folder: str, sources: int = 5, passes: int = 1000, tolerance: float = 0.01
 ) -> DataFrame:
     """One row per sample and source, with the mass and share that it explains and the sample's `misfit`.
 
     A misfit near 1 means that the model is off by about the assumed uncertainty. `source_marker` is
     the source's heaviest element. The learned profiles, as mass fractions, are written to `folder`.
+    Profiles that have not settled within `passes` are an error.
     """
     spark = exposed.sparkSession
     samples = materialize(_sample_vectors(exposed))

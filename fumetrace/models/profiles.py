@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fumetrace.distributed.iteration import ConvergenceError
 from fumetrace.distributed.layout import in_fixed_order
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.cells import finite
@@ -18,6 +19,7 @@ from fumetrace.sources.filesystem import publish
 # The metals whose proportions separate welding, galvanising and soldering fumes.
 FUME_METALS = ("Fe", "Mn", "Cr", "Ni", "Pb", "Zn")
 CLUSTERS_TABLE = "clusters"
+MAX_ITERATIONS = 1000
 
 _SAMPLE = ["run_id", "line_no", "sample_number"]
 
@@ -41,13 +43,16 @@ def cluster_profiles(
 ) -> DataFrame:
     """Assign each profile to a k-means cluster, with its distance from that cluster's mean profile.
 
-    The clusters' sizes and mean profiles are written to `folder`.
+    The clusters' sizes and mean profiles are written to `folder`. Clusters that do not settle are an error.
     """
     spark = exposed.sparkSession
     points = materialize(metal_profiles(exposed, metals)).withColumn("features", array_to_vector(F.col("profile")))
     if n_points := points.count():
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-        assigned = k_means.fit(in_fixed_order(points, ["run_id", "line_no"], n_points)).transform(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="cluster_id")
+        model = k_means.fit(in_fixed_order(points, ["run_id", "line_no"], n_points))
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise ConvergenceError(f"the clusters still move after {MAX_ITERATIONS} iterations")
+        assigned = model.transform(points)
     else:
         assigned = derive(points, cluster_id="0")
 

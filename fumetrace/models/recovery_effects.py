@@ -1,77 +1,79 @@
-"""Splitting the bias of spikes between the instrument and the digestion, by ridge regression."""
+"""Splitting the bias of spikes between the instrument and the digestion, by ridge regression.
 
-from __future__ import annotations
+Given the instruments' effects, each digestion's effect is a shrunken mean. Putting that into the
+normal equations leaves a system in the instruments alone, which conjugate gradients solve in a few
+passes. All vectors stay tables; a pass returns two numbers.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from fumetrace.distributed.iteration import ConvergenceError
-from fumetrace.distributed.scratch import materialize
-from fumetrace.functions.formulas import derive, summarize
+from fumetrace.distributed.joins import spread_join
+from fumetrace.distributed.scratch import materialize, materialize_and_measure
+from fumetrace.functions.formulas import derive, number, summarize
 from fumetrace.rules import USUAL, Rules
 
-# Maps a value per effect to, per effect, the sum of its partners' values weighted by their shared spikes.
-PartnerSums = Callable[[np.ndarray], np.ndarray]
-
-
-def _as_table(spark: SparkSession, effects: pd.Index, values: np.ndarray, key: str, name: str) -> DataFrame:
-    return spark.createDataFrame(pa.table({key: pa.array(effects, pa.string()), name: values}))
+_INSTRUMENT = ["instrument_id"]
+_DIGESTION = ["matrix", "analyte"]
 
 
-def _sums_in_memory(links: DataFrame, effects: pd.Index) -> PartnerSums:
-    local = links.select("effect", "partner", "n_spikes").toPandas()
-    own, partner = effects.get_indexer(local["effect"]), effects.get_indexer(local["partner"])
-    return lambda values: np.bincount(own, local["n_spikes"] * values[partner])
+def _with_digestion_effect(cells: DataFrame, total: str) -> DataFrame:
+    """Add as `digestion` the effect that best explains this total of each cell."""
+    return spread_join(cells, summarize(cells, _DIGESTION, digestion=f"sum({total}) / (sum(n_spikes) + 1)"), _DIGESTION)
 
 
-def _sums_on_spark(links: DataFrame, effects: pd.Index) -> PartnerSums:
-    def partner_sums(values: np.ndarray) -> np.ndarray:
-        valued = links.join(_as_table(links.sparkSession, effects, values, "partner", "value"), "partner")
-        sums = summarize(valued, ["effect"], total="sum(n_spikes * value)").toPandas()
-        return sums.set_index("effect")["total"][effects].to_numpy()
+def _unexplained(cells: DataFrame, total: str, **others: str) -> DataFrame:
+    """Per instrument, how much of the cells' totals the digestions leave `unexplained`."""
+    fitted = _with_digestion_effect(cells, total)
+    return summarize(fitted, _INSTRUMENT, unexplained=f"sum({total} - n_spikes * digestion)", **others)
 
-    return partner_sums
 
+def _instrument_effects(cells: DataFrame, max_passes: int) -> DataFrame:
+    """Each instrument's `effect`, by the form of conjugate gradients that needs one reduction per pass.
 
-def _solve(diagonal: np.ndarray, partner_sums: PartnerSums, target: np.ndarray) -> np.ndarray:
-    """Solve the normal equations by conjugate gradients, with their diagonal as preconditioner."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    size = first_size = residual @ direction
-    for _ in range(10 * len(target) + 1):
-        if size <= 1e-28 * first_size:
-            return solution
-        product = diagonal * direction + partner_sums(direction)
-        length = size / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        last_size, size = size, residual @ (residual / diagonal)
-        direction = residual / diagonal + size / last_size * direction
-    raise ConvergenceError("the recovery effects did not settle")
-
-
-def separate_effects(spikes: DataFrame, rules: Rules = USUAL, max_local_links: int = 500_000) -> DataFrame:
+    That form is from Chronopoulos and Gear (1989). The number of spikes serves as preconditioner.
+    """
+    state = _unexplained(cells, "bias", weight="sum(n_spikes) + 1").withColumnRenamed("unexplained", "residual")
+    state = materialize(derive(state, effect="0D", direction="0D", change="0D"))
+    first_size = last_size = step = None
+    for _ in range(max_passes):
+        trial = derive(state, trial="residual / weight")
+        applied = spread_join(cells, trial.select(*_INSTRUMENT, "trial"), _INSTRUMENT)
+        responding = trial.join(_unexplained(applied, "n_spikes * trial"), _INSTRUMENT)
+        measured, sums = materialize_and_measure(
+            derive(responding, response="trial + unexplained").drop("unexplained"),
+            size="nvl(sum(residual * trial), 0)",
+            curvature="sum(response * trial)",
+        )
+        size, first_size = sums["size"], first_size or sums["size"]
+        if size <= 1e-26 * first_size:
+            return measured.select(*_INSTRUMENT, "effect")
+        carry = size / last_size if last_size else 0.0
+        step, last_size = size / (sums["curvature"] - (carry * size / step if carry else 0.0)), size
+        turned = derive(
+            measured, direction=f"trial + {number(carry)} * direction", change=f"response + {number(carry)} * change"
+        )
+        state = derive(
+            turned, effect=f"effect + {number(step)} * direction", residual=f"residual - {number(step)} * change"
+        )
+    raise ConvergenceError(f"the recovery effects still move after {max_passes} passes")
+
+
+def separate_effects(spikes: DataFrame, rules: Rules = USUAL, max_passes: int = 1000) -> DataFrame:
     """One factor per instrument and one per medium and element, whose effects add up to the fitted recovery.
 
-    Spark reduces the spikes to a count and a sum per instrument, medium and element. Each such cell
-    links two effects. Up to `max_local_links` the equations are solved in memory; beyond that, every
-    product with them is a Spark job, and only the effects themselves are held.
+    The spikes are first reduced to a count and a sum per instrument, medium and element.
     """
-    spark, cell = spikes.sparkSession, ["instrument_id", "matrix", "analyte"]
+    cell = [*_INSTRUMENT, *_DIGESTION]
     plausible = spikes.where(rules.plausible_band.holds("recovery"))
-    sums = summarize(plausible, cell, n_spikes="count(*)", bias="sum(recovery - 1)")
-    cells = materialize(derive(sums, instrument="string(instrument_id)", digestion="to_json(array(matrix, analyte))"))
-    links = cells.selectExpr("*", "stack(2, instrument, digestion, digestion, instrument) AS (effect, partner)")
-    per_effect = summarize(links, ["effect"], n_links="count(*)", n_spikes="sum(n_spikes)", bias="sum(bias)")
-    totals = per_effect.toPandas().set_index("effect").sort_index()
-
-    sums_by = _sums_in_memory if totals["n_links"].sum() <= max_local_links else _sums_on_spark
-    diagonal, target = 1 + totals["n_spikes"].to_numpy(float), totals["bias"].to_numpy(float)
-    factors = 1 + _solve(diagonal, sums_by(links, totals.index), target)
-    for side in ("instrument", "digestion"):
-        cells = cells.join(_as_table(spark, totals.index, factors, side, f"{side}_factor"), side)
-    fitted = "instrument_factor + digestion_factor - 1 AS fitted_recovery"
-    return cells.selectExpr(*cell, "n_spikes", "instrument_factor", "digestion_factor", fitted)
+    cells = materialize(summarize(plausible, cell, n_spikes="count(*)", bias="sum(recovery - 1)"))
+    solved = spread_join(cells, _instrument_effects(cells, max_passes), _INSTRUMENT)
+    return _with_digestion_effect(solved, "bias - n_spikes * effect").selectExpr(
+        *cell,
+        "n_spikes",
+        "1 + effect AS instrument_factor",
+        "1 + digestion AS digestion_factor",
+        "1 + effect + digestion AS fitted_recovery",
+    )

@@ -10,6 +10,7 @@ import pytest
 from pytest import approx
 
 from fumetrace import Calculation
+from fumetrace.distributed.iteration import ConvergenceError
 from fumetrace.functions.formulas import derive
 from fumetrace.models.anomalies import score_runs
 from fumetrace.models.dilution_need import predict_dilution_need, train_dilution_model
@@ -134,7 +135,19 @@ def test_planted_sources_are_recovered_despite_non_detects_and_gaps(spark, gener
     assert shares.groupby("line_no").share.sum().to_numpy() == approx(1)
 
 
-def test_a_run_whose_checks_all_pass_but_disagree_ranks_first(spark, generator, tmp_path):
+def test_a_metal_without_a_limit_is_apportioned_and_an_unsettled_fit_raises(spark, generator, tmp_path):
+    masses = np.outer(generator.lognormal(4, 1, 50), [0.4, 0.3, 0.3])
+    results = results_table(masses, ["Fe", "Sc", "Yb"], 1.0)
+    limited = "CASE analyte WHEN 'Fe' THEN 1D WHEN 'Sc' THEN 0 END"
+    exposed = derive(spark.createDataFrame(results), loq_per_sample=limited)
+    explained = apportion_sources(exposed, str(tmp_path), sources=1).toPandas().contribution_ug
+    # The fit pulls amounts a few per cent toward zero. Iron alone would explain 40 per cent.
+    assert explained.sum() == approx(masses.sum(), rel=0.05)
+    with pytest.raises(ConvergenceError):
+        apportion_sources(exposed, str(tmp_path), sources=1, passes=1)
+
+
+def test_runs_without_checks_and_with_passing_checks_that_disagree_rank_first(spark, generator, tmp_path):
     def run_lines(run, high_gain, spike_gain):
         standards = [reading("HIGH50", 50 * generator.normal(high_gain, 0.003), nominal=50) for _ in range(8)]
         spikes = [reading("QC1-PVC", 100 * generator.normal(spike_gain, 0.003), nominal=100) for _ in range(8)]
@@ -145,8 +158,8 @@ def test_a_run_whose_checks_all_pass_but_disagree_ranks_first(spark, generator,
     readings += run_lines(200, 1.05, 0.95) + export(201, reading("Rinse", 0))
     scores = keyed(score_runs(Calculation.over(spark, write_archive(tmp_path, readings=readings))), "rank")
     assert sorted(scores) == list(range(1, 203))
-    assert (scores[1].run_id, scores[1].n_failed_checks) == (200, 0)
-    assert (scores[202].run_id, scores[202].n_checks, scores[202].leading_signal) == (201, 0, None)
+    assert (scores[1].run_id, scores[1].n_lacking_kinds, scores[1].leading_signal) == (201, 5, "no_spike")
+    assert (scores[2].run_id, scores[2].n_failed_checks) == (200, 0)
 
 
 @pytest.mark.archive
