@@ -24,6 +24,9 @@ from fumetrace.sources.run_tables import RUN_BLOCK, RunRanges, write_by_run
 class RevisedTable(ABC):
     """`rows/` holds all attempts. `finished/` marks those that are revisions, and `compacted/` the whole copies."""
 
+    # The columns that order the rows of a run within a file.
+    sorted_by: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark = spark
         self.folder = folder
@@ -46,6 +49,10 @@ class RevisedTable(ABC):
         attempts = self._marked("finished")
         return self._scan("rows", self.schema, [attempts[revision] for revision in revisions]).drop("_revision")
 
+    def n_pieces(self) -> int:
+        """How many revisions a read has to combine."""
+        return len(self._attempts(None))
+
     def compact(self) -> None:
         """Write the table as it stands in one piece, from which later reads start. Do this as revisions pile up."""
         if revisions := self.revisions():
@@ -78,7 +85,7 @@ class RevisedTable(ABC):
     def _write(self, rows: DataFrame, part: str, attempt: str, rebalance: bool = True) -> None:
         path = f"{self.folder}/{part}/attempt={attempt}"
         if "run_id" in rows.columns:
-            write_by_run(rows, path, rebalance)
+            write_by_run(rows, path, rebalance, self.sorted_by)
         else:
             rows.write.parquet(path)
 

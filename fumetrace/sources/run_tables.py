@@ -6,6 +6,7 @@ folder, and its files are sorted by run so that Parquet's own statistics do the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from heapq import nlargest
 from itertools import pairwise
@@ -26,6 +27,22 @@ _MAX_RANGES = 16
 _MAX_RUN_GROUPS = 4096
 
 
+def covering_ranges(rows: DataFrame, value: str) -> tuple[tuple[int, int], ...]:
+    """A few ranges, both ends included, that hold every whole `value` of the rows and leave out the widest gaps."""
+    for group_bits in (6, 18, 30, 52):
+        groups = rows.selectExpr(f"bigint({value}) AS value", f"shiftright(bigint({value}), {group_bits}) AS part")
+        found = summarize(groups, ["part"], low="min(value)", high="max(value)").take(_MAX_RUN_GROUPS + 1)
+        if len(found) <= _MAX_RUN_GROUPS:
+            break
+    if not found:
+        return ()
+    found.sort()
+    gaps = nlargest(_MAX_RANGES - 1, pairwise(found), key=lambda pair: pair[1].low - pair[0].high)
+    gaps = sorted((below.high, above.low) for below, above in gaps if above.low > below.high + 1)
+    starts, ends = [found[0].low, *(low for _, low in gaps)], [*(high for high, _ in gaps), found[-1].high]
+    return tuple(zip(starts, ends))
+
+
 @dataclass(frozen=True)
 class RunRanges:
     """A short list of ranges of run ids, both ends included, to push into file scans."""
@@ -40,18 +57,7 @@ class RunRanges:
     @classmethod
     def covering(cls, rows: DataFrame) -> RunRanges:
         """Ranges that include every run of `rows` and leave out the widest gaps between them."""
-        for group_bits in (6, 18, 30, 52):
-            groups = rows.selectExpr("run_id", f"shiftright(run_id, {group_bits}) AS run_group")
-            found = summarize(groups, ["run_group"], low="min(run_id)", high="max(run_id)").take(_MAX_RUN_GROUPS + 1)
-            if len(found) <= _MAX_RUN_GROUPS:
-                break
-        if not found:
-            return cls(())
-        found.sort()
-        gaps = nlargest(_MAX_RANGES - 1, pairwise(found), key=lambda pair: pair[1].low - pair[0].high)
-        gaps = sorted((below.high, above.low) for below, above in gaps if above.low > below.high + 1)
-        starts, ends = [found[0].low, *(low for _, low in gaps)], [*(high for high, _ in gaps), found[-1].high]
-        return cls(tuple(zip(starts, ends)))
+        return cls(covering_ranges(rows, "run_id"))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows within the ranges."""
@@ -69,8 +75,8 @@ class RunRanges:
         return sorted({(low >> RUN_BLOCK_BITS, high >> RUN_BLOCK_BITS) for low, high in self.ranges})
 
 
-def write_by_run(rows: DataFrame, path: str, rebalance: bool = True) -> None:
-    """Write a new table.
+def write_by_run(rows: DataFrame, path: str, rebalance: bool = True, then_by: Sequence[str] = ()) -> None:
+    """Write a new table, with the rows of each file sorted by run and `then_by`.
 
     Rebalancing gathers the rows by folder, or else every task would write to every folder, and splits
     a run that is too large for one task. It is not needed where each task holds few blocks of runs
@@ -80,7 +86,7 @@ def write_by_run(rows: DataFrame, path: str, rebalance: bool = True) -> None:
     if rebalance:
         with_writer = derive(rows, _writer=f"pmod(hash(run_id), {_WRITERS_PER_BLOCK})")
         rows = with_writer.hint("rebalance", RUN_BLOCK, "_writer").drop("_writer")
-    rows.sortWithinPartitions(RUN_BLOCK, "run_id").write.partitionBy(RUN_BLOCK).parquet(path)
+    rows.sortWithinPartitions(RUN_BLOCK, "run_id", *then_by).write.partitionBy(RUN_BLOCK).parquet(path)
 
 
 def read_by_run(spark: SparkSession, path: str, schema: StructType, runs: RunRanges | None = None) -> DataFrame:

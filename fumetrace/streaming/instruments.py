@@ -1,24 +1,26 @@
 """Watching each spectrometer across runs.
 
-Both jobs fold only a micro-batch's unseen lines into their stored figures, so the work does not
-grow with an instrument's history.
+Both jobs fold only a micro-batch's unseen lines into their stored figures. They read the stored
+rows of the days that those lines touch, and rewrite just the ones that change.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from fumetrace import schemas
 from fumetrace.functions.formulas import derive, summarize, text
+from fumetrace.functions.times import midnight
 from fumetrace.operators.calibration import score_high_standards
 from fumetrace.operators.cleaning import parse_readings
 from fumetrace.operators.instruments import on_known_instruments
 from fumetrace.operators.roles import IS_SAMPLE, high_standards
 from fumetrace.schemas import BOOLEAN, DATE, LONG, TIME
 from fumetrace.sources.revisions import KeyedTable, RevisedTable
-from fumetrace.sources.run_tables import RunRanges
+from fumetrace.sources.run_tables import RunRanges, covering_ranges
 from fumetrace.streaming.base import Ledger, LiveJob
 
 _TIMED_LINES = schemas.table(run_id=LONG, row_seq=LONG, measured_at=TIME)
@@ -30,6 +32,16 @@ _SESSION_COUNTS = {
 }
 
 
+def _day_ranges(rows: DataFrame, day: str) -> list[tuple[date, ...]]:
+    """A few ranges of days, both ends included, that cover a column of dates. They are meant for a scan's filter."""
+    ranges = covering_ranges(rows, f"unix_date({day})")
+    return [tuple(date(1970, 1, 1) + timedelta(days) for days in ends) for ends in ranges]
+
+
+def _each_day(start: str, end: str) -> str:
+    return f"explode(sequence(date({start}), date({end}))) AS day"
+
+
 class StandardFailureRates(LiveJob):
     """Per instrument and moving `period`, the share of high standards that fail. A period starts every midnight."""
 
@@ -58,7 +70,10 @@ class StandardFailureRates(LiveJob):
         standards = on_known_instruments(unseen, runs.select(self.archive["instrument_runs"]))
         periods = derive(standards, period_start=f"date(window(measured_at, '{self.period}', '1 day').start)")
         additions = summarize(periods, self.table.key, **_STANDARD_COUNTS)
-        stored = self.table.read(before=batch_id).join(additions, self.table.key, "left_semi")
+        days = _day_ranges(periods, "period_start")
+        on_days = (f"period_start BETWEEN '{first}' AND '{last}'" for first, last in days)
+        nearby = self.table.read(before=batch_id).where(" OR ".join(["false", *on_days]))
+        stored = nearby.join(additions, self.table.key, "left_semi")
         sums = {name: f"sum({name})" for name in _STANDARD_COUNTS}
         self.table.replace(summarize(stored.unionByName(additions), self.table.key, **sums), revision=batch_id)
 
@@ -82,7 +97,7 @@ class InstrumentSessions(LiveJob):
         """The stored sessions."""
         counts = dict.fromkeys(_SESSION_COUNTS, LONG)
         sessions = schemas.table(instrument_id=LONG, session_start=TIME, session_end=TIME, **counts)
-        return KeyedTable(self.spark, f"{self.folder}/current", sessions, ["instrument_id", "session_start"])
+        return KeyedTable(self.spark, f"{self.folder}/current", sessions, sessions.names[:3])
 
     def stored_tables(self) -> list[RevisedTable]:
         return [self.ledger, self.table]
@@ -94,17 +109,20 @@ class InstrumentSessions(LiveJob):
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
         unseen = self.ledger.admit(batch, runs, batch_id)
         stretches = self._stretches(on_known_instruments(unseen, runs.select(self.archive["instrument_runs"])))
-        reach = summarize(
-            stretches,
-            ["instrument_id"],
-            earliest=f"min(session_start) - INTERVAL {self.gap}",
-            latest=f"max(session_end) + INTERVAL {self.gap}",
+        windows = derive(
+            stretches, earliest=f"session_start - INTERVAL {self.gap}", latest=f"session_end + INTERVAL {self.gap}"
+        ).selectExpr("instrument_id", "earliest", "latest", _each_day("earliest", "latest"))
+        on_days = (
+            f"session_end >= {midnight(first)} AND session_start < {midnight(last + timedelta(1))}"
+            for first, last in _day_ranges(windows, "day")
         )
+        stored = self.table.read(before=batch_id).where(" OR ".join(["false", *on_days]))
         neighbours = (
-            self.table.read(before=batch_id)
-            .join(reach, "instrument_id")
+            stored.selectExpr("*", _each_day("session_start", "session_end"))
+            .join(windows, ["instrument_id", "day"])
             .where("session_end >= earliest AND session_start <= latest")
-            .drop("earliest", "latest")
+            .select(*stored.columns)
+            .distinct()
         )
         pieces = neighbours.unionByName(stretches)
         self.table.replace(self._unite(pieces), keys=pieces, revision=batch_id)

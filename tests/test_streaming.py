@@ -8,14 +8,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fumetrace import Calculation
 from fumetrace.schemas import EXPORT_HEADERS, REGISTER_HEADERS
 from fumetrace.sources import revisions
+from fumetrace.streaming import base
 from fumetrace.streaming.inbox import InboxReports
 from fumetrace.streaming.ingest import ReadingIngest
 from fumetrace.streaming.instruments import InstrumentSessions, StandardFailureRates
 from fumetrace.streaming.pending import PendingSamples
 from fumetrace.streaming.restatement import DilutionWorklist, ExceedanceAlerts, LiveRecoveries, LiveReport
-from tests.support import archive_of, arrow_table, as_csv, export, inbox_file, login, minutes, reading, register, tuples
+from tests.support import (
+    archive_of,
+    arrow_table,
+    as_csv,
+    assert_same_rows,
+    export,
+    inbox_file,
+    login,
+    minutes,
+    reading,
+    register,
+    tuples,
+)
 
 ORDER = login("1-001", volume=10.0), login("1-002", is_blank=1)
 BLANK = reading("1-002", 0, 1, 10)
@@ -111,6 +125,35 @@ def test_spikes_are_judged_anew_when_an_earlier_qc_blank_arrives(watch):
     assert seen == [[(1, 1.0)], [(1, 0.98)], [(1, 0.95)]]
 
 
+def test_a_batch_rewrites_only_the_results_that_it_changes(spark, tmp_path):
+    listed = [login(f"{order}-{no}", order, is_blank=int(no == 0)) for order in range(1, 21) for no in range(3)]
+    listed[-1] |= {"matrix": "Wipe"}
+    history = [STANDARD, reading("QCB-WIPE", 0), *(reading(line["sample_number"], 0.1, 2) for line in listed)]
+    late = [reading("5-1", 1), reading("6-0", 0), STANDARD, *(reading("QC1-WIPE", ug, nominal=100) for ug in (50, 95))]
+    *history, sample, blank, same_standard, failing_spike, passing_spike = lines = export(1, *history, *late)
+    archive = archive_of(spark, readings=lines, sample_logins=register(1, *listed), compound_conversions=[])
+    site = Site(LiveReport, archive, tmp_path)
+    for delivery in (history, [sample, same_standard, failing_spike], [blank, passing_spike]):
+        job = site.deliver(readings=delivery)
+    assert tuples(job.table.written_in(1), "sample_number") == [("5-1",)]
+    assert tuples(job.table.written_in(2), "sample_number") == [("20-2",), ("6-0",), ("6-1",), ("6-2",)]
+    assert_same_rows(job.current(), Calculation(archive).report.select(*job.current().columns))
+
+
+def test_new_spikes_are_folded_in_once_and_a_stream_compacts_itself(watch, crash_once, monkeypatch):
+    monkeypatch.setattr(base, "MAX_PIECES", 1)
+    added = (reading("QC1-PVC", ug, nominal=100) for ug in (95, 100, 105, 50))
+    blank, *spikes = export(1, reading("QCB-PVC", 0), *added)
+    site = watch(LiveRecoveries)
+    site.deliver(readings=[blank, *spikes[:2]])
+    with crash_once("current"):
+        site.deliver(readings=spikes[1:3])
+    job = site.deliver(readings=spikes[2:])
+    (figures,) = tuples(job.current(), "n_spikes", "n_passed", "recovery", "qc_uncertainty")
+    assert figures == pytest.approx((4, 3, 1, 0.1))
+    assert [table.n_pieces() for table in job.stored_tables()] == [1, 1]
+
+
 def test_the_worklist_clears_element_by_element(watch):
     iron, chromium, diluted, standard = export(
         1,
@@ -170,6 +213,16 @@ def test_a_late_line_unites_two_sessions(watch):
     assert sessions(bridge, sample) == [(minutes(0), minutes(60), 3, False)]
 
 
+def test_lines_far_apart_rewrite_only_their_own_sessions(watch):
+    times = [*range(0, 20 * 480, 480), 10, 19 * 480 - 30]
+    *history, late, current = export(1, *(reading("Rinse", 0, measured_at=minutes(time)) for time in times))
+    site = watch(InstrumentSessions)
+    site.deliver(readings=history)
+    job = site.deliver(readings=[late, current])
+    assert tuples(job.table.written_in(1), "session_start", "n_readings") == [(minutes(0), 2), (minutes(times[-1]), 2)]
+    assert job.current().count() == 20
+
+
 def test_results_follow_the_current_files_of_a_run(watch):
     exported = as_csv(EXPORT_HEADERS, [reading("1-001", 5), reading("1-002", 0)])
     deliveries = [
