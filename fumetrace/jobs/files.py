@@ -10,24 +10,21 @@ from pyspark.sql import functions as F
 from fumetrace import schemas
 from fumetrace.calculation import Calculation
 from fumetrace.distributed.scratch import materialize
+from fumetrace.functions.cells import unless_token
 from fumetrace.operators.compounds import conversions_without_element, list_limits
 from fumetrace.operators.limits import solution_loq
 from fumetrace.rules import USUAL, Rules
 from fumetrace.sources import inbox
-from fumetrace.sources.archive import Archive
+from fumetrace.sources.archive import Archive, loaded_lines
 from fumetrace.sources.config_files import read_configuration
 from fumetrace.sources.filesystem import publish
 from fumetrace.sources.folders import scan_runs
-from fumetrace.sources.results_csv import write_results
+from fumetrace.sources.results_csv import write_results_with_extras
 from fumetrace.sources.revisions import KeyedTable
 from fumetrace.sources.run_tables import publish_by_run
 
-EXTRAS = {inbox.EXPORT: "export_extras", inbox.REGISTER: "register_extras"}
-
-_LOADERS = {
-    inbox.EXPORT: (inbox.export_lines, inbox.LOADED_EXPORT),
-    inbox.REGISTER: (inbox.register_lines, inbox.LOADED_REGISTER),
-}
+_TO_LINES = {inbox.EXPORT: inbox.export_lines, inbox.REGISTER: inbox.register_lines}
+_CONFIGURATION_TABLES = ("element_settings", "compound_conversions")
 
 
 def _current_records(files: DataFrame) -> DataFrame:
@@ -35,51 +32,58 @@ def _current_records(files: DataFrame) -> DataFrame:
     return materialize(inbox.read_records(inbox.check_files(inbox.current_contents(files))))
 
 
+def _store_lines(records: DataFrame, usable: DataFrame, kind: str, folder: str) -> KeyedTable:
+    """Replace the lines of the runs of `records` by those among `usable`, and set faulty records aside."""
+    spark, own = records.sparkSession, records.where(F.col("kind") == kind)
+    quarantine = KeyedTable(spark, f"{folder}/{kind}_quarantine", inbox.QUARANTINE, ["run_id", "file_id"])
+    quarantine.replace(inbox.quarantined(own), keys=own)
+    lines = loaded_lines(spark, folder, kind)
+    lines.replace(_TO_LINES[kind](usable), keys=records)
+    return lines
+
+
 def load_files(files: DataFrame, kind: str, output_folder: str) -> DataFrame:
     """Load each run's current file of one kind into `<kind>_lines`, and return that whole table.
 
     A run that was loaded before loses its earlier lines, even if its new file is rejected. Rejected
-    files and malformed records go to `<kind>_quarantine`.
+    files and malformed records go to `<kind>_quarantine`. `Archive` can open the folder.
     """
-    spark = files.sparkSession
-    to_lines, schema = _LOADERS[kind]
     records = _current_records(files.where(F.col("kind") == kind))
+    return _store_lines(records, records, kind, output_folder).read()
 
-    quarantine = KeyedTable(spark, f"{output_folder}/{kind}_quarantine", inbox.QUARANTINE, ["run_id", "file_id"])
-    quarantine.replace(inbox.quarantined(records), keys=records)
-    lines = KeyedTable(spark, f"{output_folder}/{kind}_lines", schema, ["run_id"])
-    lines.replace(to_lines(records), keys=records)
-    return lines.read()
+
+def store_configuration(configuration: Archive, archive_folder: str) -> None:
+    """Put the two configuration tables into an archive folder, in place of earlier ones."""
+    for name in _CONFIGURATION_TABLES:
+        publish(configuration.spark, archive_folder, f"{name}.parquet", configuration[name].write.parquet)
+
+
+def load_pairs(spark: SparkSession, input_folder: str, config_folder: str, archive_folder: str) -> Archive:
+    """Load the configuration, and the runs whose export and register are both usable, and return the archive.
+
+    Extra columns are kept. Every run of the input loses the lines that it had, and other runs are left alone.
+    """
+    store_configuration(read_configuration(spark, config_folder), archive_folder)
+    records = _current_records(scan_runs(spark, input_folder))
+    for kind in inbox.HEADERS:
+        _store_lines(records, inbox.of_ready_runs(records), kind, archive_folder)
+    return Archive(spark, archive_folder)
 
 
 def report_of_records(records: DataFrame, configuration: Archive, rules: Rules = USUAL) -> DataFrame:
-    """The report of the runs with records of both kinds, with each file's further cells in the `EXTRAS` columns."""
+    """The report of the runs with records of both kinds, with each file's further cells in `inbox.EXTRAS`."""
     archive = configuration.replacing(readings=inbox.export_lines(records), sample_logins=inbox.register_lines(records))
-    return Calculation(archive, rules).report.selectExpr(*schemas.report_under(rules).names, *EXTRAS.values())
-
+    return Calculation(archive, rules).report.selectExpr(*schemas.report_under(rules).names, *inbox.EXTRAS.values())
 
-def spread_extra_cells(report: DataFrame, max_columns: int = 200) -> DataFrame:
-    """Give each further header of the files a column of its own, prefixed by its kind if the name is taken.
 
-    Where the files have more than `max_columns` different headers, each kind's cells become one
-    JSON column instead.
-    """
+def list_extra_cells(report: DataFrame) -> DataFrame:
+    """One row per report row and extra column of its files, with `file_kind`, `header` and `cell`."""
+    cell = unless_token("extra.cell")
     listed = (
-        report.selectExpr(f"'{kind}' AS kind", f"explode({extras}.header) AS header") for kind, extras in EXTRAS.items()
+        f"transform({column}, extra -> struct('{kind}' AS file_kind, extra.header AS header, {cell} AS cell))"
+        for kind, column in inbox.EXTRAS.items()
     )
-    headers = DataFrame.union(*listed).distinct().orderBy("kind", "header").take(max_columns + 1)
-    cells = {kind: F.map_from_entries(extras) for kind, extras in EXTRAS.items()}
-    if len(headers) > max_columns:
-        return report.withColumns({extras: F.to_json(cells[kind]) for kind, extras in EXTRAS.items()})
-
-    taken, columns = {"", *report.columns}, []
-    for kind, header in headers:
-        name = header
-        while name.lower() in taken:
-            name = f"{kind} {name}"
-        taken.add(name.lower())
-        columns.append(F.nullif(cells[kind][header], F.lit("")).alias(name))
-    return report.select("*", *columns).drop(*EXTRAS.values())
+    return report.selectExpr(*schemas.REPORT_KEY, f"inline({' || '.join(listed)})")
 
 
 def report_files(
@@ -92,7 +96,7 @@ def report_files(
     records = _current_records(files)
     publish_by_run(inbox.quarantined(records), output_folder, f"Quarantine-{report_date:%Y%m%d}")
     report = materialize(report_of_records(records, configuration, rules))
-    write_results(spread_extra_cells(report), output_folder, report_date)
+    write_results_with_extras(report, inbox.EXTRAS, output_folder, report_date)
     return report
 
 

@@ -7,6 +7,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace import schemas
+from fumetrace.functions.formulas import derive, quoted, text
+from fumetrace.sources import inbox
+from fumetrace.sources.filesystem import exists
+from fumetrace.sources.revisions import KeyedTable
 from fumetrace.sources.run_tables import RunRanges
 
 TABLE_SCHEMAS = {
@@ -19,29 +23,54 @@ TABLE_SCHEMAS = {
     "login_amendments": schemas.LOGIN_AMENDMENTS,
     "inbox_files": schemas.INBOX_FILES,
 }
+_FILE_KINDS = {"readings": inbox.EXPORT, "sample_logins": inbox.REGISTER}
+
+
+def loaded_lines(spark: SparkSession, folder: str, kind: str) -> KeyedTable:
+    """The table in which an archive folder keeps the lines that were loaded from files of one kind."""
+    return KeyedTable(spark, f"{folder}/{kind}_lines", inbox.LOADED[kind], ["run_id"])
 
 
 @dataclass(frozen=True)
 class Archive:
     """Tables by name: those given as DataFrames, and otherwise `<folder>/<name>.parquet`.
 
-    A table is opened only when a job asks for it, so an archive need not hold all of them.
+    A table is opened only when a job asks for it, so an archive need not hold all of them. In a
+    folder that was loaded from CSV files, the loaded lines are the readings and the register; they
+    have no times. With `extra_columns`, unknown columns of these two tables are kept as extra
+    cells, as those of loaded files always are.
     """
 
     spark: SparkSession
     folder: str | None = None
     tables: dict[str, DataFrame] = field(default_factory=dict)
     runs: RunRanges | None = None
+    extra_columns: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.tables:
             rows = self.tables[name]
         elif self.folder is not None:
-            rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            rows = self._open(name)
         else:
             raise KeyError(f"the archive has no table {name!r}")
         return self.runs.select(rows) if self.runs and "run_id" in TABLE_SCHEMAS[name].names else rows
 
+    def _open(self, name: str) -> DataFrame:
+        path, schema, kind = f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name], _FILE_KINDS.get(name)
+        if kind and not exists(self.spark, path):
+            loaded = loaded_lines(self.spark, self.folder, kind)
+            if loaded.revisions():
+                times = [column for column in schema.names if column not in loaded.schema.names]
+                return derive(loaded.read(self.runs), **dict.fromkeys(times, "cast(NULL AS TIMESTAMP_NTZ)"))
+        if not (kind and self.extra_columns):
+            return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.parquet(path, mergeSchema=True)
+        unknown = (column for column in rows.columns if column not in schema.names)
+        cells = ", ".join(f"struct({text(column)}, string({quoted(column)}))" for column in unknown)
+        extras = f"cast(array({cells}) AS {schemas.EXTRA_CELLS.simpleString()}) AS {inbox.EXTRAS[kind]}"
+        return rows.selectExpr(*schema.names, extras)
+
     def replacing(self, **tables: DataFrame) -> Archive:
         """The same archive with some tables swapped for DataFrames."""
         return replace(self, tables=self.tables | tables)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, datetime
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 STAGING_FOLDER = "_staging"
 SUPERSEDED_FOLDER = "_superseded"
@@ -27,17 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
-def input_paths(files: DataFrame) -> list[str]:
-    """The paths that a scan has listed. They cross from the JVM as one text, and not one call at a time."""
-    listed = getattr(files.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join(" ", files._jdf.inputFiles())
-    return [unquote(uri).replace(":///", ":/", 1) for uri in listed.split(" ") if uri]
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
 
 
-def size_and_time(spark: SparkSession, file: str) -> tuple[int, int]:
-    """A file's length in bytes, and when it was last changed in milliseconds since the epoch."""
-    filesystem, path = _resolve(spark, file)
-    status = filesystem.getFileStatus(path)
-    return status.getLen(), status.getModificationTime()
+def store_and_path(spark: SparkSession, location: str) -> tuple[str, str]:
+    """The store that a location lies in, such as `hdfs://cluster`, and its absolute path there."""
+    filesystem, path = _resolve(spark, location)
+    uri = filesystem.makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
 
 
 def touch(spark: SparkSession, file: str) -> None:

@@ -1,61 +1,128 @@
-"""Exports and registers as CSV files in folders, read into the same form as the inbox table."""
+"""Exports and registers as CSV files in folders, read into the same form as the inbox table.
+
+Tasks list, open and write the files themselves, through PyArrow's file systems. Spark's own file
+sources would gather the whole listing in one process, and pass over files of zero bytes.
+"""
 
 from __future__ import annotations
 
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from posixpath import dirname
+
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fumetrace.functions.formulas import derive, text
-from fumetrace.sources.filesystem import input_paths, size_and_time
+from fumetrace.distributed.layout import over_all_partitions
+from fumetrace.distributed.scratch import materialize
+from fumetrace.functions.formulas import text
+from fumetrace.schemas import BOOLEAN, LONG, TEXT, table
+from fumetrace.sources.filesystem import store_and_path
 from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_contents
 
+# Tasks get this module's functions by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
 # `<run>/export.csv`, `<run>/export (2).csv`, `<run>/export/<file>` or `run_id=<run>/kind=export/<file>`.
 _RUN_FILE = text(rf"/(?:run_id=)?(-?[0-9]+)/(?:kind=)?({EXPORT}|{REGISTER})[^/]*(?:/[^/]+)?$")
+_ENTRIES = table(path=TEXT, is_file=BOOLEAN, changed_millis=LONG)
+_RUNS_PER_FOLDER = 1000
+
+
+def _open_store(store: str, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a store as Hadoop names it, and what that file system calls the path."""
+    if store == "file://":
+        return fs.LocalFileSystem(), path
+    filesystem, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store))
+    return filesystem, base.rstrip("/") + path
+
+
+def _contents(store: str, location: str, recursive: bool) -> Iterator[dict]:
+    """What a folder holds, except for hidden names. A file stands for itself."""
+    filesystem, path = _open_store(store, location)
+    itself = filesystem.get_file_info(path)
+    for info in [itself] if itself.is_file else filesystem.get_file_info(fs.FileSelector(path, recursive=recursive)):
+        if not re.search("/[._]", rest := info.path.removeprefix(path)):
+            yield {"path": location + rest, "is_file": info.is_file, "changed_millis": (info.mtime_ns or 0) // 10**6}
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """`path`, `modificationTime` and `content` of each file. Spark skips files of zero bytes, so those are added."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(input_paths(files), pa.string())}))
-    skipped = {row.path: size_and_time(spark, row.path) for row in listed.join(files, "path", "left_anti").collect()}
-    empty = [{"path": file, "millis": changed} for file, (size, changed) in skipped.items() if size == 0]
-    if not empty:
-        return files
-    dated = derive(spark.createDataFrame(pa.Table.from_pylist(empty)), modificationTime="timestamp_millis(millis)")
-    return files.unionByName(dated, allowMissingColumns=True)
+def _list_folders(batches: Batches, store: str, recursive: bool) -> Batches:
+    """Replace each folder by its contents. Files pass through."""
+    for batch in batches:
+        for entry in batch.to_pylist():
+            found = [entry] if entry["is_file"] else list(_contents(store, entry["path"], recursive))
+            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_ENTRIES))
 
 
-def _as_inbox(files: DataFrame, run_id: str, kind: str) -> DataFrame:
-    """A byte that is no valid UTF-8 spoils only its own character."""
-    return files.selectExpr(
+def _list_files(spark: SparkSession, store: str, root: str) -> DataFrame:
+    """The files at or below `root`. One task names what lies directly in it, and all tasks share the rest."""
+    start = spark.range(1, numPartitions=1).selectExpr(f"{text(root)} AS path").to(_ENTRIES)
+    top = start.mapInArrow(partial(_list_folders, store=store, recursive=False), _ENTRIES)
+    below = over_all_partitions(top, ["path"]).mapInArrow(partial(_list_folders, store=store, recursive=True), _ENTRIES)
+    return below.where("is_file")
+
+
+def _scan(spark: SparkSession, location: str, run_id: str, kind: str) -> DataFrame:
+    """The files for whose `path` the formula gives a run. A file is opened only if its content is asked for.
+
+    A byte that is no valid UTF-8 spoils only its own character.
+    """
+    store, root = store_and_path(spark, location)
+
+    def read(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for name in (name for batch in paths for name in batch.to_pylist()):
+            filesystem, path = _open_store(store, name)
+            with filesystem.open_input_file(path) as file:
+                yield pa.array([file.read().decode(errors="replace")])
+
+    named = _list_files(spark, store, root).selectExpr(
         "xxhash64(path) AS file_id",
         f"try_cast({run_id} AS BIGINT) AS run_id",
         f"{kind} AS kind",
         "path AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND AS arrived_at",
-        "make_valid_utf8(string(content)) AS content",
-    ).where("run_id IS NOT NULL")
+        "TIMESTAMP_NTZ '1970-01-01' + changed_millis * INTERVAL 1 MILLISECOND AS arrived_at",
+    )
+    return materialize(named.where("run_id IS NOT NULL")).withColumn("content", F.arrow_udf(read, TEXT)("file_name"))
 
 
 def scan_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The exports and registers below `root`, which holds a folder per run, named by its number.
+    """The exports and registers below `root`, which holds at any depth a folder per run, named by its number.
 
-    Within a run's folder, names start with `export` or `register`; other files are ignored. Of several
-    files of one kind, the one changed last is the current one.
+    Within a run's folder, names start with `export` or `register`; other files are never opened. Of
+    several files of one kind, the one changed last is the current one.
     """
-    run_id, kind = (f"regexp_extract(path, {_RUN_FILE}, {group})" for group in (1, 2))
-    return _as_inbox(_whole_files(spark, root), run_id, kind)
+    return _scan(spark, root, *(f"regexp_extract(path, {_RUN_FILE}, {group})" for group in (1, 2)))
 
 
 def scan_pair(spark: SparkSession, export_file: str, register_file: str, run_id: int = 1) -> DataFrame:
     """One run's export and register, under whatever names they have."""
-    export = _as_inbox(_whole_files(spark, export_file), str(run_id), text(EXPORT))
-    return export.union(_as_inbox(_whole_files(spark, register_file), str(run_id), text(REGISTER)))
+    export = _scan(spark, export_file, str(run_id), text(EXPORT))
+    return export.union(_scan(spark, register_file, str(run_id), text(REGISTER)))
+
+
+def _write_files(batches: Batches, store: str) -> Batches:
+    """Write each `content` to its `path`. A repeated task writes the same bytes again."""
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            filesystem, path = _open_store(store, name.as_py())
+            filesystem.create_dir(dirname(path))
+            with filesystem.open_output_stream(path) as file:
+                file.write(content.as_buffer())
+        yield batch.select(["path"])
 
 
 def unpack_inbox(files: DataFrame, root: str) -> None:
-    """Write each run's current export and register into the new folder `root`, as `scan_runs` reads them."""
-    # The text writer ends every file with a line feed of its own.
-    without_last_line_feed = r"regexp_replace(coalesce(content, ''), r'\n\z', '')"
+    """Write each run's current export and register into the empty folder `root`, as `scan_runs` reads them."""
+    store, path = store_and_path(files.sparkSession, root)
+    name = f"format_string('/runs-%d/%d/%s.csv', run_id DIV {_RUNS_PER_FOLDER}, run_id, kind)"
     current = current_contents(files.where(IS_KNOWN_KIND))
-    current.selectExpr("run_id", "kind", without_last_line_feed).write.partitionBy("run_id", "kind").text(root)
+    named = current.selectExpr(f"{text(path)} || {name} AS path", "nvl(content, '') AS content")
+    named.mapInArrow(partial(_write_files, store=store), table(path=TEXT)).count()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fumetrace import schemas
-from fumetrace.distributed.joins import last_per_group
+from fumetrace.distributed.joins import last_per_group, spread_join
 from fumetrace.distributed.layout import over_all_partitions
 from fumetrace.functions import csv_text
 from fumetrace.functions.cells import decimal_number, finite, is_filled, unless_token, whole_number
@@ -31,6 +31,8 @@ RECORDS = schemas.table(
 )
 LOADED_EXPORT = schemas.table(schemas.EXPORT_LINES, extra_cells_filled=BOOLEAN, export_extras=EXTRA_CELLS)
 LOADED_REGISTER = schemas.table(schemas.SAMPLE_LOGINS, register_extras=EXTRA_CELLS)
+LOADED = {EXPORT: LOADED_EXPORT, REGISTER: LOADED_REGISTER}
+EXTRAS = {EXPORT: "export_extras", REGISTER: "register_extras"}
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -114,6 +116,12 @@ def count_records(records: DataFrame) -> DataFrame:
     return summarize(records, ["run_id", "file_id", "kind", "status"], n_records="max(record_no)").drop("file_id")
 
 
+def of_ready_runs(records: DataFrame) -> DataFrame:
+    """The records of the runs that have both a usable export and a usable register among them."""
+    usable = summarize(records.where("record_no = 0 AND status = 'ok'"), ["run_id"], n_kinds="count(DISTINCT kind)")
+    return spread_join(records, usable.where(f"n_kinds = {len(HEADERS)}"), ["run_id"], "left_semi")
+
+
 def _well_formed(records: DataFrame, kind: str) -> DataFrame:
     return records.where(f"kind = '{kind}' AND record_no > 0 AND reason IS NULL")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fumetrace import schemas
 from fumetrace.distributed.joins import spread_join
 from fumetrace.functions.formulas import summarize
-from fumetrace.jobs.files import EXTRAS, report_of_records
+from fumetrace.jobs.files import report_of_records
 from fumetrace.operators.limits import check_configuration
 from fumetrace.sources import inbox
 from fumetrace.sources.revisions import AppendedTable, KeyedTable, RevisedTable
@@ -34,7 +34,8 @@ class InboxReports(LiveJob):
     @cached_property
     def report(self) -> KeyedTable:
         """The results of the runs that are ready."""
-        schema = schemas.table(schemas.report_under(self.rules), **dict.fromkeys(EXTRAS.values(), schemas.EXTRA_CELLS))
+        extras = dict.fromkeys(inbox.EXTRAS.values(), schemas.EXTRA_CELLS)
+        schema = schemas.table(schemas.report_under(self.rules), **extras)
         return KeyedTable(self.spark, f"{self.folder}/report", schema, ["run_id"])
 
     def stored_tables(self) -> list[RevisedTable]:

@@ -32,7 +32,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_archives() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample archives"))
 
 
 @pytest.fixture

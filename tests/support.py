@@ -1,4 +1,7 @@
-"""Builders for small archives, and comparisons of tables. All names, limits and readings are made up for the tests."""
+"""Builders for small archives, and comparisons of tables.
+
+Samples and readings are made up for the tests. The limits and factors only serve as examples, and are no advice.
+"""
 
 from __future__ import annotations
 
@@ -121,7 +124,7 @@ def write_config(folder: Path, settings=SETTINGS, conversions=CONVERSIONS) -> st
 def delivered(folder: Path) -> list[dict]:
     """The records of a delivery, read without Spark."""
     records = []
-    for part in folder.glob("*.csv"):
+    for part in folder.rglob("*.csv"):
         with part.open(encoding="utf-8", newline="") as file:
             records += csv.DictReader(file)
     return records

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-import json
 import os
 import random
 from datetime import date
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from fumetrace import Calculation, schemas
-from fumetrace.jobs.files import catalog_limits, load_files, report_folder, spread_extra_cells
+from fumetrace import Archive, Calculation, schemas
+from fumetrace.jobs.files import catalog_limits, list_extra_cells, load_files, load_pairs, report_files, report_folder
+from fumetrace.jobs.report import deliver_report, store_report
 from fumetrace.operators.limits import ConfigurationError
 from fumetrace.plans.deliveries import results_csv_export
 from fumetrace.schemas import EXPORT_HEADERS, REGISTER_HEADERS
 from fumetrace.sources import inbox
 from fumetrace.sources.config_files import read_configuration
 from fumetrace.sources.filesystem import publish
-from fumetrace.sources.folders import scan_runs
+from fumetrace.sources.folders import scan_runs, unpack_inbox
 from fumetrace.sources.results_csv import read_results, write_results
 from tests.odd_archive import odd_tables
 from tests.support import (
     CONVERSIONS,
     SETTINGS,
+    archive_of,
     as_csv,
     csv_text,
     delivered,
+    export,
     frame,
     inbox_file,
     keyed,
     login,
     reading,
+    register,
     tuples,
     write_archive,
     write_config,
@@ -123,6 +127,7 @@ def test_a_folder_of_runs_is_read_by_run_and_kind(spark, tmp_path):
         "run_id=2/kind=export/part-0.txt": HEADER,
         "run_id=2/printout.pdf": "x",
         "notes/export.csv": HEADER,
+        "_superseded/4/export.csv": HEADER,
         "3/export.csv": HEADER,
         "3/export again.csv": "",
     }
@@ -162,10 +167,45 @@ def test_a_folder_of_runs_is_reported_with_its_extra_columns(spark, tmp_path):
     assert tuples(quarantine, "run_id", "reason") == [(2, "bad_header")]
 
 
-def test_too_many_extra_headers_go_into_one_json_column(spark):
-    extras = schemas.table(export_extras=schemas.EXTRA_CELLS, register_extras=schemas.EXTRA_CELLS)
-    report = spark.createDataFrame([([("a", "1"), ("b", "2")], [])], extras)
-    assert json.loads(spread_extra_cells(report, max_columns=1).first().export_extras) == {"a": "1", "b": "2"}
+def handed_in(run_id: int, conc: float = 5, **extras: str) -> list[dict]:
+    measured = [reading("1-001", conc, **extras), reading("1-002", 0, **extras)]
+    exported = as_csv(EXPORT_HEADERS | dict(zip(extras, extras)), measured)
+    listed = as_csv(REGISTER_HEADERS, [login("1-001"), login("1-002", is_blank=1)])
+    return [inbox_file(2 * run_id, run_id, "export", exported), inbox_file(2 * run_id + 1, run_id, "register", listed)]
+
+
+def test_a_run_keeps_its_columns_whatever_headers_other_runs_have(spark, tmp_path):
+    many = {f"Channel {number}": str(number) for number in range(300)}
+    extras = {1: {"RSD": "2.5"}, 2: many, 3: {"Units": 'a "b",\nc'}, 4: {}, 5: {"RSD": "7"}, 6: {"x": "1", "X": "2"}}
+    files = frame(spark, "inbox_files", [file for run, cells in extras.items() for file in handed_in(run, **cells)])
+    report_files(files, archive_of(spark), str(tmp_path), DAY)
+    extras |= {3: {"export Units": extras[3]["Units"]}, 6: {"x": "1", "export X": "2"}}
+    records = delivered(tmp_path / "Results-20260115")
+    assert len(records) == 4 * len(extras)
+    for record in records:
+        assert list(record.items())[len(schemas.REPORT) :] == list(extras[int(record["run_id"])].items())
+
+
+def test_loaded_pairs_form_an_archive_in_which_a_run_is_replaced(spark, tmp_path):
+    config = write_config(tmp_path / "config")
+
+    def load(name, files):
+        unpack_inbox(frame(spark, "inbox_files", files), str(tmp_path / name))
+        return load_pairs(spark, str(tmp_path / name), config, str(tmp_path / "archive"))
+
+    load("first", [*handed_in(1), *handed_in(2, result="007"), handed_in(3)[0]])
+    archive = load("second", handed_in(1, conc=8))
+    assert tuples(archive["readings"].where("row_seq = 1"), "run_id", "conc_calib") == [(1, "8"), (2, "5")]
+    cells = list_extra_cells(store_report(archive, str(tmp_path)).where("result = 0.05"))
+    assert tuples(cells, "run_id", "file_kind", "header", "cell") == [(2, "export", "result", "007")]
+
+
+def test_unknown_columns_of_parquet_tables_can_be_delivered(spark, tmp_path):
+    folder = write_archive(tmp_path, readings=export(1, reading("1-001", 5)), sample_logins=register(1, login("1-001")))
+    widened = pq.read_table(tmp_path / "readings.parquet").append_column("RSD.%", pa.array([2.5]))
+    pq.write_table(widened, tmp_path / "readings.parquet")
+    deliver_report(Archive(spark, folder, extra_columns=True), folder, DAY)
+    assert [record["RSD.%"] for record in delivered(tmp_path / "Results-20260115")] == ["2.5", "2.5"]
 
 
 @pytest.mark.parametrize(
