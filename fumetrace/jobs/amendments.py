@@ -18,7 +18,7 @@ from fumetrace.sources.run_tables import RunRanges
 RELATIVE_TOLERANCE = 1e-9
 
 # Why an amendment cannot be applied; null for a valid one.
-_FAULT = """CASE
+AMENDMENT_FAULT = """CASE
     WHEN amended_at IS NULL THEN 'no_time'
     WHEN (change_type IN ('upsert', 'delete')) IS NOT TRUE THEN 'unknown_change_type' END"""
 
@@ -45,11 +45,23 @@ class AmendedRegister:
         )
 
     def merge(self, amendments: DataFrame) -> None:
+        """Take in the archive's new register lines, and then `apply` the amendments."""
+        self.adopt_new_lines()
+        self.apply(amendments)
+
+    def adopt_new_lines(self) -> None:
+        """Store the archive's register lines that were never seen. An amended or deleted line has been seen."""
+        unseen = self.archive["sample_logins"].to(schemas.LOGIN_AMENDMENTS)
+        if self.lines.revisions():
+            unseen = materialize(unseen.join(self.lines.read(), _REGISTER_LINE, "left_anti"))
+            if unseen.isEmpty():
+                return
+        self.lines.replace(unseen.distinct())
+
+    def apply(self, amendments: DataFrame) -> None:
         """Apply the valid amendments and quarantine the others. Only the lines that change are written."""
-        if not self.lines.revisions():
-            self.lines.replace(self.archive["sample_logins"].distinct().to(schemas.LOGIN_AMENDMENTS))
         runs = RunRanges.covering(amendments)
-        judged = derive(amendments, reason=_FAULT)
+        judged = derive(amendments, reason=AMENDMENT_FAULT)
         self.quarantine.replace(judged.where("reason IS NOT NULL").distinct(), rebalance=runs.is_scattered())
 
         latest = last_per_group(judged.where("reason IS NULL"), _REGISTER_LINE, [_PRECEDENCE])
@@ -96,14 +108,26 @@ class AmendedReport:
         self.report = KeyedTable(archive.spark, f"{folder}/amended_report", schemas.report_under(rules), ["run_id"])
 
     def reissue(self, amendments: DataFrame) -> DataFrame:
-        """Merge amendments, recalculate just the runs whose register changed, and return the `changed_results`."""
+        """Merge amendments, recalculate just the runs whose register changed, and return the `changed_results`.
+
+        Register lines that the archive has gained are reported first, so they do not count as changes.
+        """
         check_configuration(self.archive["element_settings"], self.archive["compound_conversions"])
         if not self.report.revisions():
             self.report.replace(Calculation(self.archive, self.rules).report, rebalance=False)
-        self.register.merge(amendments)
-
+        was_level = self.report.next_revision() >= self.register.lines.next_revision()
+        self.register.adopt_new_lines()
+        # After a stop, changes that were never listed are waiting. They must stay in the revision that is returned.
+        if was_level:
+            self._catch_up()
+        self.register.apply(amendments)
+        return self.changes_in(self._catch_up())
+
+    def _catch_up(self) -> int:
+        """Recalculate the runs in which the register is ahead, and return the revision that both are then at."""
         revision = self.register.lines.revisions()[-1]
-        unreported = range(self.report.next_revision(), revision + 1)
+        if not (unreported := range(self.report.next_revision(), revision + 1)):
+            return revision
         runs = materialize(self.register.lines.written_in(*unreported).select("run_id").distinct())
         ranges = RunRanges.covering(runs)
         readings, logins = (
@@ -112,7 +136,7 @@ class AmendedReport:
         )
         amended = Calculation(self.archive.replacing(readings=readings, sample_logins=logins), self.rules)
         self.report.replace(amended.report, runs, revision, rebalance=False)
-        return self.changes_in(revision)
+        return revision
 
     def changes_in(self, revision: int) -> DataFrame:
         """What one of the report's revisions changed, so that a list that was lost can be drawn up again."""

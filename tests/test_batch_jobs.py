@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from fumetrace import Calculation, schemas
+from fumetrace import Calculation, RunRanges, schemas
 from fumetrace.jobs.amendments import AmendedRegister, AmendedReport
+from fumetrace.jobs.audit_trail import register_as_of, store_versions
 from fumetrace.jobs.backfill import Backfill
 from fumetrace.jobs.report import read_run_report, store_report, validate_runs
 from fumetrace.operators.limits import ConfigurationError
@@ -131,3 +132,41 @@ def test_reissuing_survives_a_stop_and_changes_nothing_the_second_time(spark, ar
     assert job.reissue(blank_withdrawn).isEmpty()
     assert job.changes_in(job.report.revisions()[1]).count() == 2
     assert_same_rows(job.report.read(), whole_report(archive.replacing(sample_logins=job.register.read())))
+
+
+def test_reissuing_takes_in_runs_that_the_archive_has_gained(spark, archive, tmp_path):
+    deleted = amendment(1, 1, "delete", line_no=1, run_id=1)
+    AmendedReport(archive.only(RunRanges.of(1)), str(tmp_path)).reissue(frame(spark, "login_amendments", [deleted]))
+
+    halved = amendment(2, 2, "upsert", line_no=1, run_id=2, **login("1-001", volume=50.0))
+    job = AmendedReport(archive, str(tmp_path))
+    changes = job.reissue(frame(spark, "login_amendments", [halved]))
+    assert tuples(changes, "run_id", "line_no", "old_result", "new_result") == [(2, 1, 0.45, 0.9)]
+    stored = [(1, 2, 0.005), (2, 1, 0.9), (2, 2, 0.005), (3, 1, 0.45), (3, 2, 0.005)]
+    assert tuples(job.report.read(), "run_id", "line_no", "result") == stored
+
+
+def test_the_audit_trail_skips_idle_amendments_and_shows_any_moment(spark, tmp_path):
+    unchanged, changed = login("a", volume=float("nan")), login("b", volume=float("nan"), order_id=None)
+    amendments = [
+        amendment(9, 1, "upsert", **unchanged),
+        amendment(2, 2, "upsert", **changed),
+        amendment(3, 2, "delete"),
+        amendment(4, 3, "delete"),
+        amendment(1, 4, "upsert", **changed),
+        amendment(5, None, "delete"),
+        amendment(6, 1, "delete", line_no=3),
+        amendment(7, 3, "upsert", line_no=3),
+    ]
+    archive = archive_of(spark, sample_logins=register(1, unchanged, login("c")) * 2, login_amendments=amendments * 2)
+    versions = store_versions(archive, str(tmp_path))
+    assert tuples(versions, *versions.columns[1:8], "sample_number") == [
+        (1, 1, "original", None, None, minutes(2), None, "a"),
+        (1, 2, "changed", 2, minutes(2), minutes(2), "order_id,sample_number", "b"),
+        (1, 3, "deleted", 3, minutes(2), minutes(4), None, None),
+        (1, 4, "added", 1, minutes(4), None, None, "b"),
+        (2, 1, "original", None, None, None, None, "c"),
+        (3, 1, "added", 7, minutes(3), None, None, None),
+    ]
+    shown = [tuples(register_as_of(spark, str(tmp_path), minutes(at)), "line_no", "sample_number") for at in (1, 2, 4)]
+    assert shown == [[(1, "a"), (2, "c")], [(2, "c")], [(1, "b"), (2, "c"), (3, None)]]
