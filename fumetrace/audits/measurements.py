@@ -98,13 +98,13 @@ def compare_spectral_lines(candidates: DataFrame, limits: DataFrame, max_spread:
     )
 
 
-def pool_replicates(samples: DataFrame, limits: DataFrame, instrument_runs: DataFrame) -> DataFrame:
+def pool_replicates(candidates: DataFrame, limits: DataFrame, instrument_runs: DataFrame) -> DataFrame:
     """Per instrument and element, the relative standard deviation between quantifiable readings of one solution.
 
     Replicates share their sample, spectral line and volumes. Their sets are pooled by degrees of freedom.
     """
     solution = ["sample_number", "analyte", "wavelength", "dilution", "prep_volume"]
-    quantifiable = samples.join(limits, "analyte").where("conc >= loq_filter_per_ml AND conc > 0")
+    quantifiable = candidates.join(limits, "analyte").where("conc BETWEEN loq_filter_per_ml AND ceiling AND conc > 0")
     sets = summarize(
         distinct_lines(quantifiable, *solution, "conc"),
         ["run_id", *solution],

@@ -10,24 +10,21 @@ from fumetrace.calculation import Calculation, Stages
 from fumetrace.distributed.joins import filter_computed, null_safe_join, spread_join
 from fumetrace.distributed.series import number_series
 from fumetrace.functions.formulas import derive, summarize
-from fumetrace.operators.blanks import IS_EXPOSED
-from fumetrace.operators.calibration import CALIBRATION_KEY
+from fumetrace.operators.blanks import IS_EXPOSED, IS_FIELD_BLANK, screen_field_blanks
+from fumetrace.operators.calibration import CALIBRATION_KEY, attach_low_standard_loq, score_low_standards
+from fumetrace.operators.exposure import IS_ABOVE_LIMIT, verdict
+from fumetrace.operators.limits import by_medium
+from fumetrace.operators.roles import is_low
+from fumetrace.operators.selection import is_complete
 from fumetrace.schemas import REPORT_KEY
 
 SCORECARD_COUNTS = """n_high n_high_passed n_low n_low_acceptable n_spikes n_spikes_passed n_field_blanks
     n_field_blanks_failed n_exposed n_without_qc n_without_blank""".split()
 
-_VERDICT = """CASE
-    WHEN result IS NULL THEN 'no_result'
-    WHEN not_detected THEN 'not_detected'
-    WHEN tlv_ratio > 1 THEN 'above'
-    ELSE 'detected' END"""
 
-
-def _tally(rows: DataFrame, total: str, **subsets: str) -> DataFrame:
-    """Per run, the number of rows as `total` and the number that meet each further condition."""
-    counts = {total: "count(*)"} | {name: f"count_if({condition})" for name, condition in subsets.items()}
-    return summarize(rows, ["run_id"], **counts)
+def _tally(rows: DataFrame, **conditions: str) -> DataFrame:
+    """Per run, the number of rows that meet each condition."""
+    return summarize(rows, ["run_id"], **{name: f"count_if({condition})" for name, condition in conditions.items()})
 
 
 def _stack(*tables: DataFrame) -> DataFrame:
@@ -37,20 +34,30 @@ def _stack(*tables: DataFrame) -> DataFrame:
 def _report_tallies(stages: Stages) -> DataFrame:
     """The tallies of all that enters the report, which share its scans."""
     return _stack(
-        _tally(stages.high_standards, "n_high", n_high_passed="passed"),
-        _tally(stages.spikes, "n_spikes", n_spikes_passed="passed"),
-        _tally(stages.field_blanks, "n_field_blanks", n_field_blanks_failed="screen_failed"),
-        _tally(stages.exposed, "n_exposed", n_without_qc="NOT qc_passed", n_without_blank="blank_ug IS NULL"),
+        _tally(stages.high_standards, n_high="true", n_high_passed="passed"),
+        _tally(stages.spikes, n_spikes="true", n_spikes_passed="passed"),
+        _tally(
+            screen_field_blanks(stages.elements, stages.rules),
+            n_field_blanks=IS_FIELD_BLANK,
+            n_field_blanks_failed=f"{IS_FIELD_BLANK} AND screen_failed",
+            n_exposed=IS_EXPOSED,
+            n_without_qc=f"{IS_EXPOSED} AND NOT qc_passed",
+            n_without_blank=f"{IS_EXPOSED} AND blank_ug IS NULL",
+        ),
     )
 
 
+def _low_standard_tallies(stages: Stages) -> DataFrame:
+    """The tallies of low standards for every run. All other lines of a run collapse into one row before the shuffle."""
+    details = f"struct(row_seq, analyte, nominal, conc, {is_complete(stages.lines)} AS complete)"
+    lines = stages.lines.selectExpr("run_id", f"if({is_low(stages.rules)}, {details}, NULL) AS low").distinct()
+    scored = score_low_standards(attach_low_standard_loq(lines.select("run_id", "low.*"), stages.limits), stages.rules)
+    return _tally(scored, n_low="analyte IS NOT NULL", n_low_acceptable="acceptable")
+
+
 def scorecard(calculation: Calculation) -> DataFrame:
     """One line per run with the number of checks of every kind and how they went."""
-    tallies = _stack(
-        calculation.archive["readings"].select("run_id").distinct(),
-        _tally(calculation.low_standards, "n_low", n_low_acceptable="acceptable"),
-        calculation.within_runs(_report_tallies),
-    )
+    tallies = _stack(_low_standard_tallies(calculation), calculation.within_runs(_report_tallies))
     return (
         summarize(tallies, ["run_id"], **{name: f"coalesce(sum({name}), 0)" for name in SCORECARD_COUNTS})
         .join(calculation.archive["instrument_runs"], "run_id", "left")
@@ -80,18 +87,24 @@ def unverified_limits(exposed: DataFrame, low_standards: DataFrame) -> DataFrame
 
 
 def verdicts_decided_by_corrections(exposed: DataFrame) -> DataFrame:
-    """Detected results that lie on the other side of their limit without the blank or the recovery correction."""
-    per_microgram = "try_divide(element_tlv_ratio, qc_corrected_ug)"
-    alternatives = derive(
-        exposed.where("NOT not_detected"),
-        ratio_without_blank=f"try_divide(total_ug, recovery) * {per_microgram}",
-        ratio_without_recovery=f"blank_corrected_ug * {per_microgram}",
-        decided_by_blank="blank_ug != 0 AND (ratio_without_blank > 1) != (element_tlv_ratio > 1)",
-        decided_by_recovery="recovery != 1 AND (ratio_without_recovery > 1) != (element_tlv_ratio > 1)",
-    )
+    """Results that lie on the other side of their limit without the blank or the recovery correction.
+
+    Each other mass is censored like the reported one. A result is above its limit only if it is detected.
+    """
+    allowed_ug = f"tlv * {by_medium('air_volume', '1')}"
+    masses = {"blank": "try_divide(total_ug, recovery)", "recovery": "blank_corrected_ug"}
+    applies = {"blank": "blank_ug != 0", "recovery": "recovery != 1"}
+    formulas = {}
+    for correction, mass in masses.items():
+        censored, ratio = f"({mass} < loq_per_sample) IS TRUE", f"ratio_without_{correction}"
+        formulas[ratio] = f"try_divide(if({censored}, loq_per_sample, {mass}), {allowed_ug})"
+        is_above = f"(NOT ({censored}) AND {ratio} > 1)"
+        formulas[f"decided_by_{correction}"] = f"{applies[correction]} AND {is_above} != {IS_ABOVE_LIMIT}"
+    alternatives = derive(exposed, **formulas)
     flags = ["decided_by_blank", "decided_by_recovery"]
     ratios = ["element_tlv_ratio", "ratio_without_blank", "ratio_without_recovery"]
-    return filter_computed(alternatives, " OR ".join(flags), *flags).selectExpr(
+    decided = f"element_tlv_ratio IS NOT NULL AND ({' OR '.join(flags)})"
+    return filter_computed(alternatives, decided, *flags).selectExpr(
         "run_id", "line_no", "analyte", "sample_number", "blank_ug", "recovery", *ratios, *flags
     )
 
@@ -108,7 +121,8 @@ def compare_verdicts(usual_report: DataFrame, strict_report: DataFrame) -> DataF
     """How many exposed results, in how many runs, go from each verdict of one report to each of the other."""
     reports = {"usual_verdict": usual_report, "strict_verdict": strict_report}
     usual, strict = (
-        report.where(IS_EXPOSED).selectExpr(*REPORT_KEY, f"{_VERDICT} AS {side}") for side, report in reports.items()
+        report.where(IS_EXPOSED).selectExpr(*REPORT_KEY, f"{verdict('tlv_ratio')} AS {side}")
+        for side, report in reports.items()
     )
     paired = null_safe_join(usual, strict, REPORT_KEY, "full").fillna("absent", subset=list(reports))
     return summarize(paired, ["analyte", "is_compound", *reports], n_rows="count(*)", n_runs="count(DISTINCT run_id)")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace.distributed.joins import filter_computed, spread_join
 from fumetrace.distributed.runs import RUN_ROUTE, RunSizes, distinct_in_place, gather_runs
+from fumetrace.distributed.scratch import materialize
 from fumetrace.distributed.series import Running, scan_series, scan_short_series
 from fumetrace.functions.formulas import derive
 from fumetrace.operators import blanks, calibration, cleaning, compounds, exposure, limits, roles, selection, spikes
@@ -62,10 +63,15 @@ class Stages:
         tables = ("element_settings", "compound_conversions", "test_panels")
         return request_catalog(*(self.archive[name] for name in tables))
 
+    @cached_property
+    def control_lines(self) -> DataFrame:
+        """The lines of high standards, spikes and QC blanks. A line delivered twice is here twice."""
+        return control_lines(self.lines, self.rules)
+
     @cached_property
     def controls(self) -> DataFrame:
         """One row per line of a high standard, spike or QC blank."""
-        return distinct_controls(control_lines(self.lines, self.rules))
+        return distinct_controls(self.control_lines)
 
     @cached_property
     def high_standards(self) -> DataFrame:
@@ -198,8 +204,8 @@ class GatheredStages(Stages):
 
     @cached_property
     def controls(self) -> DataFrame:
-        controls = gather_runs(control_lines(self.lines, self.rules), self.partitions)
-        # Shielding every column lets ceilings, spikes and QC blanks share this one shuffle.
+        controls = gather_runs(self.control_lines.where(f"{RUN_ROUTE} IS NOT NULL"), self.partitions)
+        # With the filter that joins imply stated here, and every column shielded, all readers share this one shuffle.
         named = filter_computed(controls, "analyte IS NOT NULL", *controls.drop("run_id").columns)
         return distinct_in_place(named).hint("shuffle_hash")
 
@@ -232,7 +238,8 @@ class Calculation(Stages):
     """The stages for a whole archive: ordinary runs are gathered, and large ones are spread over many tasks.
 
     Reading a stage plans it and runs nothing, except that the lines of each run are counted when
-    `within_runs`, `within_exports` or a stage from `masses` onward is used.
+    `within_runs`, `within_exports` or a stage from `masses` onward is used. If some run is then
+    found to be large, the controls are extracted once for both ways.
     """
 
     def __init__(
@@ -244,12 +251,19 @@ class Calculation(Stages):
     ) -> None:
         super().__init__(archive, rules, lines)
         self.max_gathered_lines = max_gathered_lines
+        self._sizes: dict[tuple[str, ...], RunSizes] = {}
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, rules: Rules = USUAL) -> Calculation:
         """The calculation for the archive in `folder`."""
         return cls(Archive(spark, folder), rules)
 
+    def under(self, rules: Rules) -> Calculation:
+        """The calculation of the same lines under other rules. The two count the lines of each run only once."""
+        other = Calculation(self.archive, rules, self._lines, self.max_gathered_lines)
+        other._sizes = self._sizes
+        return other
+
     def within_runs(self, derive_table: Callable[[Stages], DataFrame]) -> DataFrame:
         """A table that never combines rows of different runs, derived for ordinary and large runs separately."""
         return reduce(DataFrame.unionByName, map(derive_table, self._parts))
@@ -285,12 +299,18 @@ class Calculation(Stages):
     def _split_runs(self, *other_tables: str) -> list[Stages]:
         """The stages for ordinary and for large runs, going by their export lines and their rows in other tables."""
         tables = {name: self.archive[name] for name in other_tables}
-        run_ids = reduce(DataFrame.union, (rows.select("run_id") for rows in (self.lines, *tables.values())))
-        sizes = RunSizes(run_ids, self.max_gathered_lines)
+        if other_tables not in self._sizes:
+            run_ids = reduce(DataFrame.union, (rows.select("run_id") for rows in (self.lines, *tables.values())))
+            self._sizes[other_tables] = RunSizes(run_ids, self.max_gathered_lines)
+        sizes = self._sizes[other_tables]
 
         def inputs(select: Callable[[DataFrame], DataFrame]) -> tuple[Archive, Rules, DataFrame]:
             archive = self.archive.replacing(**{name: select(rows) for name, rows in tables.items()})
             return archive, self.rules, select(self.lines)
 
         ordinary = GatheredStages(*inputs(sizes.ordinary), sizes.partitions)
-        return [ordinary, Stages(*inputs(sizes.large))] if sizes.any_large else [ordinary]
+        if not sizes.any_large:
+            return [ordinary]
+        large, controls = Stages(*inputs(sizes.large)), materialize(self.control_lines)
+        ordinary.control_lines, large.control_lines = sizes.ordinary(controls), sizes.large(controls)
+        return [ordinary, large]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import first_per_group, spread_join
@@ -35,10 +37,10 @@ def blank_results(blanks: DataFrame) -> DataFrame:
     return derive(blanks, result=f"if(not_detected, loq_per_sample, total_ug) / {UG_PER_MG}", units=text(BLANK_UNITS))
 
 
-def choose_field_blank(screened: DataFrame, rules: Rules = USUAL) -> DataFrame:
+def choose_field_blank(screened: DataFrame, rules: Rules = USUAL, key: Sequence[str] = BLANK_KEY) -> DataFrame:
     """Per order, medium and element the blank with the smallest screened mass, the first listed among equals."""
     blanks = screened.where(all_present("order_id", "matrix")).selectExpr(
-        *BLANK_KEY,
+        *key,
         "line_no AS blank_line_no",
         "sample_number AS blank_sample_number",
         "screened_ug AS blank_ug",
@@ -46,13 +48,15 @@ def choose_field_blank(screened: DataFrame, rules: Rules = USUAL) -> DataFrame:
         "loq_per_sample",
     )
     passing_first = ["blank_failed"] if rules.prefer_passing_blank else []
-    return first_per_group(blanks, BLANK_KEY, [*passing_first, "blank_ug", "blank_line_no"], n_blanks="count(*)")
+    return first_per_group(blanks, key, [*passing_first, "blank_ug", "blank_line_no"], n_blanks="count(*)")
 
 
-def attach_field_blank(exposed: DataFrame, chosen_blanks: DataFrame, rules: Rules = USUAL) -> DataFrame:
+def attach_field_blank(
+    exposed: DataFrame, chosen_blanks: DataFrame, rules: Rules = USUAL, key: Sequence[str] = BLANK_KEY
+) -> DataFrame:
     """Add `blank_ug` and `blank_failed`, null without a blank. Usually its `loq_per_sample` is taken over too."""
     taken = ["blank_ug", "blank_failed"] + ([] if rules.use_sample_loq else ["loq_per_sample"])
-    return spread_join(exposed.drop(*taken), chosen_blanks.selectExpr(*BLANK_KEY, *taken), BLANK_KEY)
+    return spread_join(exposed.drop(*taken), chosen_blanks.selectExpr(*key, *taken), key)
 
 
 def combine_blanks_and_samples(blanks: DataFrame, exposed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fumetrace.distributed.series import number_series
 from fumetrace.functions.cells import unless_nan
 from fumetrace.functions.formulas import derive
 from fumetrace.operators.limits import by_medium
@@ -62,11 +63,8 @@ def reported_tlv_ratio(rows: DataFrame) -> DataFrame:
 
 
 def list_limits(limits: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Every reportable element and compound with its limits, numbered by symbol.
-
-    The numbering runs in one task: the list is as long as the hand-kept configuration.
-    """
-    return append_compounds(limits, conversions).selectExpr(
+    """Every reportable element and compound with its limits, numbered by symbol."""
+    return number_series(append_compounds(limits, conversions), [], ["analyte", "is_compound", "test_name"]).selectExpr(
         "analyte",
         "is_compound",
         "test_name",
@@ -76,7 +74,7 @@ def list_limits(limits: DataFrame, conversions: DataFrame) -> DataFrame:
         "tlv_filter",
         "tlv_wipe",
         "compound_tlv",
-        "row_number() OVER (ORDER BY analyte, is_compound, test_name) AS list_position",
+        "int(position) AS list_position",
     )
 
 

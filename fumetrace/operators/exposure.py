@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fumetrace.functions.formulas import derive, text
-from fumetrace.operators.blanks import IS_FIELD_BLANK, attach_field_blank, blank_results
+from fumetrace.operators.blanks import BLANK_KEY, IS_FIELD_BLANK, attach_field_blank, blank_results
 from fumetrace.operators.limits import by_medium
 from fumetrace.rules import AIR_UNITS, USUAL, WIPE_UNITS, Rules
 
@@ -60,10 +62,21 @@ def element_tlv_ratio(exposed: DataFrame) -> DataFrame:
     return derive(exposed, element_tlv_ratio="try_divide(result, tlv)")
 
 
-def exposed_results(exposed: DataFrame, chosen_blanks: DataFrame, rules: Rules = USUAL) -> DataFrame:
+def verdict(ratio: str) -> str:
+    """What a result says, going by this ratio to its limit: `no_result`, `not_detected`, `above` or `detected`."""
+    return f"""CASE
+        WHEN result IS NULL THEN 'no_result'
+        WHEN not_detected THEN 'not_detected'
+        WHEN {ratio} > 1 THEN 'above'
+        ELSE 'detected' END"""
+
+
+def exposed_results(
+    exposed: DataFrame, chosen_blanks: DataFrame, rules: Rules = USUAL, key: Sequence[str] = BLANK_KEY
+) -> DataFrame:
     """Correct exposed samples for blank and recovery, censor them and express them against their limit."""
     return (
-        attach_field_blank(exposed, chosen_blanks, rules)
+        attach_field_blank(exposed, chosen_blanks, rules, key)
         .transform(blank_correct)
         .transform(recovery_correct)
         .transform(censor_below_loq)

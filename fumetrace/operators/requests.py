@@ -31,11 +31,15 @@ def request_catalog(settings: DataFrame, conversions: DataFrame, panels: DataFra
     return ranked.where("prevails AND request IS NOT NULL").drop("precedence", "prevails").distinct()
 
 
-def requested_results(report: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The report rows that answer their own `requested_test`, with `matched_as` saying how it was read."""
+def requested_results(report: DataFrame, catalog: DataFrame, keep_others: bool = False) -> DataFrame:
+    """The report rows that answer their own `requested_test`, with `matched_as` saying how it was read.
+
+    With `keep_others` the remaining rows stay too, with a null `matched_as`.
+    """
     asked = derive(report, request=_request_name("requested_test"), item="if(is_compound, test_name, analyte)")
     answers = derive(catalog, is_compound="matched_as = 'compound'")
-    return asked.join(answers, ["request", "item", "is_compound"]).drop("request", "item")
+    how = "left" if keep_others else "inner"
+    return asked.join(answers, ["request", "item", "is_compound"], how).drop("request", "item")
 
 
 def unfulfilled_lines(register: DataFrame, report: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join, summarize_in_place
@@ -57,7 +59,7 @@ def least_diluted(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, MEASUREMENT_KEY, ["total_prep_volume", "row_seq"])
 
 
-def choose_readings(candidates: DataFrame, rules: Rules = USUAL) -> DataFrame:
+def choose_readings(candidates: DataFrame, rules: Rules = USUAL, key: Sequence[str] = MEASUREMENT_KEY) -> DataFrame:
     """The reading to report per sample and element, from candidates that carry their `ceiling`.
 
     One aggregate does the work of `flag_repeat_readings`, `drop_over_range` and `least_diluted`. It
@@ -66,7 +68,7 @@ def choose_readings(candidates: DataFrame, rules: Rules = USUAL) -> DataFrame:
     """
     preference = [IS_OVER_RANGE, f"if({IS_OVER_RANGE}, -1, 1) * {TOTAL_PREP_VOLUME}", "row_seq"]
     recomputed = {"total_prep_volume": TOTAL_PREP_VOLUME, "total_ug": TOTAL_MASS, "over_range": IS_OVER_RANGE}
-    best = first_per_group(candidates.drop(*recomputed), MEASUREMENT_KEY, preference, is_repeat=_HAS_REPEATS)
+    best = first_per_group(candidates.drop(*recomputed), key, preference, is_repeat=_HAS_REPEATS)
     return derive(best if rules.keep_over_range else drop_over_range(best), **recomputed)
 
 

@@ -1,7 +1,7 @@
 WITH solutions AS (
     SELECT run_id, analyte, count(*) AS n, var_samp(conc) / avg(conc) ** 2 AS relative_variance
     FROM candidate_readings JOIN element_limits USING (analyte)
-    WHERE conc >= loq_filter / 10 AND conc > 0
+    WHERE conc BETWEEN loq_filter / 10 AND ceiling AND conc > 0
     GROUP BY run_id, sample_number, analyte, wavelength, dilution, prep_volume
     HAVING n > 1
 )

@@ -13,7 +13,7 @@ from fumetrace.calculation import Stages
 from fumetrace.distributed import runs
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive
-from fumetrace.plans import reporting, summaries
+from fumetrace.plans import auditing, modelling, reporting, summaries
 from tests.odd_archive import odd_tables
 from tests.support import EAGER_SKEW_SPLITTING, assert_same_rows, executed_plan, write_archive
 
@@ -53,6 +53,20 @@ def test_large_runs_are_read_twice_and_never_gathered_or_broadcast(spark, folder
     assert not re.search(r"hashpartitioning\(run_id#\d+L, (\d|hash)", plan)
 
 
+def test_a_large_run_adds_no_scan_for_its_controls(spark, folder):
+    plan = executed_plan(report_of(Calculation(Archive(spark, folder), max_gathered_lines=1000)))
+    assert "Union" in plan and len(readings_scans(plan)) == 2
+
+
+def test_the_scorecard_reads_the_readings_three_times(spark, folder):
+    assert len(readings_scans(executed_plan(auditing.run_qc_scorecard(spark, folder)))) == 3
+
+
+@pytest.mark.parametrize("query", [summaries.element_correlations, modelling.iron_interference_model])
+def test_pairs_are_formed_in_the_jvm(spark, folder, query):
+    assert not re.search("Python|Arrow|Cartesian", executed_plan(query(spark, folder)))
+
+
 def test_the_readings_of_one_run_and_element_are_split_over_tasks(spark, configure):
     configure(EAGER_SKEW_SPLITTING)
     cells = {
