@@ -7,14 +7,26 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fumetrace.calculation import Calculation
 from fumetrace.jobs.amendments import AmendedReport
+from fumetrace.jobs.audit_trail import register_as_of, store_versions
 from fumetrace.jobs.backfill import Backfill
-from fumetrace.jobs.files import catalog_limits, load_files, report_files, report_folder
-from fumetrace.jobs.report import deliver_report, store_report, validate_runs
+from fumetrace.jobs.certificates import issue_certificates
+from fumetrace.jobs.files import (
+    catalog_limits,
+    load_files,
+    load_pairs,
+    report_files,
+    report_folder,
+    store_configuration,
+)
+from fumetrace.jobs.reanalysis import plan_reanalysis
+from fumetrace.jobs.report import deliver_report, store_qc_tables, store_report, validate_runs
+from fumetrace.models.dilution_need import score_registers
 from fumetrace.operators.limits import ConfigurationError
 from fumetrace.plans import auditing, deliveries, live, modelling, reporting, summaries, worksheets
 from fumetrace.rules import SAFER_RULES, USUAL, Rules
@@ -56,6 +68,11 @@ _ARGUMENTS = {
     "--export": {"required": True, "help": "the instrument export, a CSV file"},
     "--register": {"required": True, "help": "the sample register, a CSV file"},
     "--landing": {"required": True, "help": "folder in which new Parquet files appear, one subfolder per table"},
+    "--model": {"required": True, "help": "folder in which the query dilution_need_model has kept its model"},
+    "--with-config": {"help": "also store the configuration of this folder, which most queries need"},
+    "--extra-columns": {"action": "store_true", "help": "carry unknown columns of the Parquet tables along"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "also write the register as it stood at this time"},
+    "--capacity": {"type": int, "default": 100, "help": "samples per new run"},
     "--date": {"type": date.fromisoformat, "help": "report date as YYYY-MM-DD; today by default"},
     "--rule": {"action": "append", "default": [], "choices": SAFER_RULES, "help": "switch a safer rule on"},
     "--portions": {"type": int, "default": 100, "help": "portions for the whole archive"},
@@ -88,12 +105,25 @@ def _folder(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a folder of runs into tables of export and register lines."""
+    """Load the exports and registers of a folder of runs, paired or not, into an archive."""
+    if args.with_config:
+        store_configuration(read_configuration(spark, args.with_config), args.output)
     files = scan_runs(spark, args.input)
     for kind in HEADERS:
         load_files(files, kind, args.output)
 
 
+def _qc_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the complete runs of a folder into an archive, and write its ceilings, recoveries and low standards."""
+    store_qc_tables(load_pairs(spark, args.input, args.config, args.output), args.output)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Predict with a saved model which samples of new registers need diluting."""
+    settings = read_configuration(spark, args.config)["element_settings"]
+    score_registers(scan_runs(spark, args.input), settings, args.model, args.output)
+
+
 def _limits(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the configuration and list all that it can report."""
     publish(spark, args.output, "limits_catalog", catalog_limits(spark, args.config, args.output).write.parquet)
@@ -107,12 +137,13 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the archive as a table that can be read by run."""
-    store_report(Archive(spark, args.archive), args.output, _rules(args))
+    store_report(Archive(spark, args.archive, extra_columns=args.extra_columns), args.output, _rules(args))
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the archive as dated CSV."""
-    deliver_report(Archive(spark, args.archive), args.output, _date(args), _rules(args))
+    archive = Archive(spark, args.archive, extra_columns=args.extra_columns)
+    deliver_report(archive, args.output, _date(args), _rules(args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +158,23 @@ def _reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     publish(spark, args.output, "changed_results", changes.write.parquet)
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every version of every register line."""
+    store_versions(Archive(spark, args.archive), args.output)
+    if args.as_of:
+        publish(spark, args.output, "register_as_of", register_as_of(spark, args.output, args.as_of).write.parquet)
+
+
+def _certify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Issue one JSON certificate per order."""
+    issue_certificates(Archive(spark, args.archive), args.output, _rules(args))
+
+
+def _replan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Plan new runs for the samples whose results no passing spike backs."""
+    plan_reanalysis(Calculation.over(spark, args.archive), args.output, args.capacity)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over a landing folder."""
     job = LIVE_JOBS[args.job](Archive(spark, args.archive), args.output, _rules(args))
@@ -136,20 +184,27 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the result of a ready-made query as Parquet."""
-    publish(spark, args.output, args.name, QUERIES[args.name](spark, args.archive).write.parquet)
+    """Write the result of a ready-made query as Parquet. A model that it saves goes to models/NAME."""
+    query = QUERIES[args.name]
+    kept = [f"{args.output}/models/{args.name}"] if "keep_in" in inspect.signature(query).parameters else []
+    publish(spark, args.output, args.name, query(spark, args.archive, *kept).write.parquet)
 
 
 _COMMANDS = {
     "pair": (_pair, "--export --register --config --date --rule"),
     "folder": (_folder, "--input --config --date --rule"),
-    "load": (_load, "--input"),
+    "load": (_load, "--input --with-config"),
+    "qc-tables": (_qc_tables, "--input --config"),
+    "score": (_score, "--model --input --config"),
     "limits": (_limits, "--config"),
     "validate": (_validate, "--archive"),
-    "report": (_report, "--archive --rule"),
-    "deliver": (_deliver, "--archive --date --rule"),
+    "report": (_report, "--archive --rule --extra-columns"),
+    "deliver": (_deliver, "--archive --date --rule --extra-columns"),
     "backfill": (_backfill, "--archive --portions --stop-after --rule"),
     "reissue": (_reissue, "--archive --rule"),
+    "history": (_history, "--archive --as-of"),
+    "certify": (_certify, "--archive --rule"),
+    "replan": (_replan, "--archive --capacity"),
     "watch": (_watch, "job --archive --landing --every --max-files --compact --rule"),
     "query": (_query, "name --archive"),
 }

@@ -73,6 +73,18 @@ def scan_short_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return derive(rows, **windows)
 
 
+def as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, **wanted: Running) -> DataFrame:
+    """Add to each row running values over the events of its series up to and including its `time`.
+
+    Both tables have the keys and `time`. The formulas read the events' other columns, which `rows` must not have.
+    """
+    timeline = derive(rows, _is_row="true").unionByName(derive(events, _is_row="false"), allowMissingColumns=True)
+    # Rows of one moment may stand in any order. Their hash lets a crowded moment be cut into slices.
+    spread = derive(timeline, _lot=f"hash({', '.join(timeline.columns)})")
+    scanned = scan_series(spread, keys, [time, "_is_row", "_lot"], **wanted)
+    return scanned.where("_is_row").select(*rows.columns, *wanted)
+
+
 def number_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its series, from 1, and the series' `length`."""
     scanned = scan_series(rows, keys, order, position=Running("sum", "1"), length=Running("sum", "1", "whole"))

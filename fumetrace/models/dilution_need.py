@@ -5,14 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fumetrace.calculation import Calculation, Stages
 from fumetrace.distributed.joins import summarize_in_place
-from fumetrace.functions.formulas import derive
+from fumetrace.functions.formulas import derive, number
 from fumetrace.models.classifier import apply_saved, train_and_test
 from fumetrace.operators.blanks import IS_FIELD_BLANK
+from fumetrace.operators.cleaning import normalize_login
 from fumetrace.operators.selection import MEASUREMENT_KEY, join_login
+from fumetrace.rules import USUAL, Rules
+from fumetrace.sources import inbox
+from fumetrace.sources.run_tables import publish_by_run
 
+SCORES_TABLE = "dilution_scores"
 _TYPICAL_LITRES = 500
 
 # The ordered test reveals the kind of work, and so which metals to expect in bulk.
@@ -48,3 +54,21 @@ def train_dilution_model(calculation: Calculation, test_from: date, folder: str)
 def predict_dilution_need(planned: DataFrame, folder: str) -> DataFrame:
     """Add `probability` to clean register lines that each carry an `analyte` to be measured and its `ceiling`."""
     return apply_saved(derive(planned, **_DERIVED_FEATURES), folder).drop(*_DERIVED_FEATURES)
+
+
+def score_registers(
+    files: DataFrame, settings: DataFrame, model_folder: str, output_folder: str, rules: Rules = USUAL
+) -> DataFrame:
+    """Score each line of the current register files for every configured element, with the saved model.
+
+    No standard has been measured yet, so the fallback ceiling applies. The scores are written as a
+    table that can be read by run, and returned. Neither exports nor an archive are needed.
+    """
+    registers = inbox.current_contents(files.where(F.col("kind") == inbox.REGISTER))
+    records = inbox.read_records(inbox.check_files(registers))
+    lines = normalize_login(inbox.register_lines(records).drop("register_extras"))
+    symbols = settings.select(F.collect_list("element")).scalar()
+    planned = derive(lines.withColumn("analyte", F.explode(symbols)), ceiling=number(rules.fallback_ceiling))
+    scores = predict_dilution_need(planned, model_folder)
+    shown = scores.select("run_id", "line_no", "analyte", "sample_number", "probability")
+    return publish_by_run(shown, output_folder, SCORES_TABLE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fumetrace.audits import lines, measurements, register, release
+from fumetrace.audits import hindsight, lines, measurements, register, release
 from fumetrace.calculation import Calculation
 from fumetrace.distributed.scratch import work_folder
 from fumetrace.jobs.report import validate_runs
@@ -75,7 +75,7 @@ def replicate_precision(spark: SparkSession, folder: str) -> DataFrame:
     """How repeatably each instrument measures each element in real samples, which spikes cannot show."""
     calculation = Calculation.over(spark, folder)
     catalogue = calculation.archive["instrument_runs"]
-    return measurements.pool_replicates(calculation.sample_readings, calculation.limits, catalogue)
+    return measurements.pool_replicates(calculation.candidates, calculation.limits, catalogue)
 
 
 def run_qc_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,5 +102,14 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
 def strict_rules_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many archived verdicts would change under the safer reporting rules."""
     usual = Calculation.over(spark, folder)
-    strict = Calculation(usual.archive, usual.rules.strict(), usual.lines)
-    return release.compare_verdicts(usual.report, strict.report)
+    return release.compare_verdicts(usual.report, usual.under(usual.rules.strict()).report)
+
+
+def qc_failure_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """The results that an instrument measured, across runs, around two or more failing spikes in a row."""
+    return hindsight.results_to_recall(Calculation.over(spark, folder))
+
+
+def results_as_first_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each result as it stood when its first reading arrived, and whether later lines overturned its verdict."""
+    return hindsight.first_and_final_results(Calculation.over(spark, folder))

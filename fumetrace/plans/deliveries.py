@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fumetrace.calculation import Calculation
 from fumetrace.distributed.scratch import work_folder
 from fumetrace.jobs.amendments import AmendedRegister, AmendedReport
+from fumetrace.jobs.audit_trail import store_versions
 from fumetrace.jobs.backfill import Backfill
-from fumetrace.jobs.files import catalog_limits, load_files, report_folder
-from fumetrace.jobs.report import deliver_report
+from fumetrace.jobs.certificates import certificate_entries, issue_certificates
+from fumetrace.jobs.files import catalog_limits, list_extra_cells, load_files, load_pairs, report_folder
+from fumetrace.jobs.reanalysis import plan_reanalysis
+from fumetrace.jobs.report import deliver_report, store_qc_tables, store_report
 from fumetrace.schemas import REPORT, REPORT_KEY
 from fumetrace.sources import folders, inbox
 from fumetrace.sources.archive import Archive
@@ -21,13 +26,26 @@ REPORT_DATE = date(2026, 1, 15)
 BACKFILL_PORTIONS = 3
 
 
+def _handed_in(spark: SparkSession, folder: str) -> str:
+    """A work folder with the inbox's current files under `input`, and the configuration as CSV under `config`."""
+    archive, work = Archive(spark, folder), work_folder(spark)
+    folders.unpack_inbox(archive["inbox_files"], f"{work}/input")
+    write_configuration(archive, f"{work}/config")
+    return work
+
+
+def _loaded_archive(spark: SparkSession, folder: str) -> Archive:
+    work = _handed_in(spark, folder)
+    return load_pairs(spark, f"{work}/input", f"{work}/config", f"{work}/archive")
+
+
 def inbox_run_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each handed-in run's current export and register, and whether the run can be processed."""
     return inbox.pair_files(inbox.check_files(Archive(spark, folder)["inbox_files"]))
 
 
 def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The status and number of records of each file found in a folder of runs, here the unpacked inbox."""
+    """The status and number of records of each run's current export and register, read from a folder of runs."""
     root = f"{work_folder(spark)}/input"
     folders.unpack_inbox(Archive(spark, folder)["inbox_files"], root)
     return inbox.count_records(inbox.read_records(inbox.check_files(folders.scan_runs(spark, root))))
@@ -52,15 +70,36 @@ def limits_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job from folders of CSV files to the dated results, for the runs in the inbox."""
-    archive, work = Archive(spark, folder), work_folder(spark)
-    folders.unpack_inbox(archive["inbox_files"], f"{work}/input")
-    write_configuration(archive, f"{work}/config")
+    work = _handed_in(spark, folder)
     report = report_folder(spark, f"{work}/input", f"{work}/config", f"{work}/output", REPORT_DATE)
     columns = """order_id sample_number customer_sample_number is_blank matrix total_ug recovery qc_passed blank_ug
         loq_per_sample not_detected result units tlv_ratio""".split()
     return report.selectExpr(*REPORT_KEY, *columns)
 
 
+def qc_tables_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ceilings, spike recoveries and best low standards of the handed-in runs, derived from a loaded archive."""
+    archive = _loaded_archive(spark, folder)
+    statistics = "recovery sd_recovery qc_uncertainty qc_passed".split()
+    figures = {
+        "calibration_ceilings": ["n_standards AS n_checked", "n_passed", "ceiling"],
+        "qc_recovery_stats": ["n_spikes AS n_checked", "matrix", "n_passed", *statistics],
+        "best_low_standards": ["n_acceptable AS n_passed", "recovery", "row_seq", "nominal", "loq"],
+    }
+    parts = (
+        rows.selectExpr("run_id", f"'{name}' AS qc_table", "analyte", *figures[name])
+        for name, rows in store_qc_tables(archive, archive.folder).items()
+    )
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    key = ["run_id", "qc_table", "analyte", "matrix"]
+    return stacked.selectExpr(*key, f"* EXCEPT ({', '.join(key)})")
+
+
+def archive_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of unknown export and register columns that the stored report of a loaded archive holds."""
+    return list_extra_cells(store_report(_loaded_archive(spark, folder), work_folder(spark)))
+
+
 def results_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's report delivered as dated CSV files, and what those files hold."""
     work = work_folder(spark)
@@ -90,3 +129,18 @@ def reissue_amended_results(spark: SparkSession, folder: str) -> DataFrame:
     """The results that customers must get anew because the register was corrected."""
     archive = Archive(spark, folder)
     return AmendedReport(archive, work_folder(spark)).reissue(archive["login_amendments"])
+
+
+def register_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every register line, with its period of validity and what changed."""
+    return store_versions(Archive(spark, folder), work_folder(spark))
+
+
+def order_certificates(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of one certificate per order, as read back from the issued documents."""
+    return certificate_entries(issue_certificates(Archive(spark, folder), work_folder(spark)))
+
+
+def reanalysis_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples whose ordered results no passing spike backs, packed by order with their blanks into new runs."""
+    return plan_reanalysis(Calculation.over(spark, folder), work_folder(spark))

@@ -1,4 +1,7 @@
-"""Queries that fit a model to the archive."""
+"""Queries that fit a model to the archive.
+
+Those that save a model or a summary put it into `keep_in`, or else into a folder that ends with the application.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,9 @@ from fumetrace.distributed.scratch import work_folder
 from fumetrace.models.acceptance import detection_limits, robust_limits
 from fumetrace.models.anomalies import score_runs
 from fumetrace.models.censored import fit_censored_lognormal
-from fumetrace.models.dilution_need import train_dilution_model
+from fumetrace.models.dilution_need import score_registers, train_dilution_model
 from fumetrace.models.emission_sources import apportion_sources
+from fumetrace.models.method_comparison import comparison_points, fit_median_lines
 from fumetrace.models.profiles import cluster_profiles
 from fumetrace.models.recovery_effects import separate_effects
 from fumetrace.models.regressions import fit_drift, fit_interference
@@ -49,26 +53,39 @@ def instrument_drift_model(spark: SparkSession, folder: str) -> DataFrame:
     return fit_drift(Calculation.over(spark, folder).instrument_spikes, DRIFT_ORIGIN)
 
 
+def instrument_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each instrument's proportional and constant bias against the others, on samples that both measured."""
+    calculation = Calculation.over(spark, folder)
+    return fit_median_lines(comparison_points(calculation.masses, calculation.archive["instrument_runs"]))
+
+
 def iron_interference_model(spark: SparkSession, folder: str) -> DataFrame:
     """How much iron inflates one spectral line of an element against another."""
     candidates = Calculation.over(spark, folder).sample_readings
     return fit_interference(candidates, "Fe").withColumnRenamed("coefficient", "iron_coefficient")
 
 
-def dilution_need_model(spark: SparkSession, folder: str) -> DataFrame:
+def dilution_need_model(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
     """The chance, judged from the register alone, that a sample exceeds the calibrated range."""
-    return train_dilution_model(Calculation.over(spark, folder), TEST_FROM, work_folder(spark))
+    return train_dilution_model(Calculation.over(spark, folder), TEST_FROM, keep_in or work_folder(spark))
+
+
+def score_new_registers(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
+    """What to dilute among the samples of newly handed-in registers, by the dilution model as saved and loaded."""
+    calculation, kept = Calculation.over(spark, folder), keep_in or work_folder(spark)
+    train_dilution_model(calculation, TEST_FROM, kept)
+    return score_registers(calculation.archive["inbox_files"], calculation.archive["element_settings"], kept, kept)
 
 
-def spike_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+def spike_failure_model(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
     """The chance, judged from the standards before it, that a spike fails."""
     calculation = Calculation.over(spark, folder)
-    return train_spike_model(calculation.spikes, calculation.lines, TEST_FROM, work_folder(spark))
+    return train_spike_model(calculation.spikes, calculation.lines, TEST_FROM, keep_in or work_folder(spark))
 
 
-def exposure_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def exposure_profile_clusters(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
     """Samples grouped by their mix of metals, to tell welding, galvanising and soldering apart."""
-    return cluster_profiles(Calculation.over(spark, folder).exposed, work_folder(spark))
+    return cluster_profiles(Calculation.over(spark, folder).exposed, keep_in or work_folder(spark))
 
 
 def run_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +93,6 @@ def run_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_runs(Calculation.over(spark, folder))
 
 
-def exposure_source_factors(spark: SparkSession, folder: str) -> DataFrame:
+def exposure_source_factors(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
     """Each sample's metals split among a few learned emission sources."""
-    return apportion_sources(Calculation.over(spark, folder).exposed, work_folder(spark))
+    return apportion_sources(Calculation.over(spark, folder).exposed, keep_in or work_folder(spark))

@@ -13,9 +13,11 @@ from pytest import approx
 from fumetrace.analytics.exposures import PERCENTILES, estimate_percentiles
 from fumetrace.analytics.workload import count_distinct_samples
 from fumetrace.audits.release import draw_for_recalculation
+from fumetrace.distributed.iteration import ConvergenceError
 from fumetrace.functions.normal import inverse_mills_ratio
 from fumetrace.models.acceptance import detection_limits, robust_limits
 from fumetrace.models.censored import fit_censored_lognormal
+from fumetrace.models.method_comparison import fit_median_lines
 from fumetrace.models.recovery_effects import separate_effects
 from fumetrace.rules import WIPE
 from tests.support import SETTINGS, frame, keyed, tuples
@@ -122,8 +124,7 @@ def test_detection_limits_come_from_the_blanks_that_survive_trimming(spark, gene
         assert limits[name][2:8] == approx(expected)
 
 
-@pytest.mark.parametrize("max_local_links", [0, 1000])
-def test_recovery_effects_solve_the_ridge_regression(spark, generator, max_local_links):
+def test_recovery_effects_solve_the_ridge_regression(spark, generator):
     cells = [(1, "Fe"), (1, "Cr"), (2, "Fe"), (2, "Cr"), (2, "1"), (3, "Zz")]
     spikes = pd.DataFrame([cells[n] for n in generator.choice(6, 3000)], columns=["instrument_id", "analyte"])
     spikes = spikes.assign(matrix=WIPE, recovery=generator.normal(0.9 + spikes.instrument_id / 20, 0.15))
@@ -133,12 +134,25 @@ def test_recovery_effects_solve_the_ridge_regression(spark, generator, max_local
     solved = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (plausible.recovery - 1))
     effects = dict(zip(design.columns, solved))
 
-    fitted = separate_effects(spark.createDataFrame(spikes), max_local_links=max_local_links)
+    fitted = separate_effects(spark.createDataFrame(spikes))
     rows = keyed(fitted, "instrument_id", "analyte")
     assert set(rows) == set(cells)
     for (instrument, analyte), row in rows.items():
         own, digestion = effects[f"instrument_id_{instrument}"], effects[f"analyte_{analyte}"]
         assert row[-3:] == approx((1 + own, 1 + digestion, 1 + own + digestion), rel=1e-10)
+    with pytest.raises(ConvergenceError):
+        separate_effects(spark.createDataFrame(spikes), max_passes=1)
+
+
+def test_drawn_slopes_are_within_their_rank_error_even_where_most_x_are_equal(spark, generator):
+    levels = {"Fe": generator.lognormal(0, 1, 1500), "Cr": np.r_[np.ones(3000), generator.uniform(2, 9, 200)]}
+    groups = {name: pd.DataFrame({"x": x, "y": generator.normal(1.2 * x + 1, 0.3 * x)}) for name, x in levels.items()}
+    points = pd.concat(groups, names=["analyte", "sample_number"]).reset_index().assign(instrument_id=1)
+    fitted = keyed(fit_median_lines(spark.createDataFrame(points)), "analyte")
+    for name, group in groups.items():
+        run, rise = (np.subtract.outer(values, values) for values in group.to_numpy().T)
+        assert np.mean(rise[run > 0] / run[run > 0] < fitted[name].slope) == approx(0.5, abs=0.005)
+        assert fitted[name].intercept == approx(np.median(group.y - fitted[name].slope * group.x))
 
 
 def test_percentiles_are_within_their_rank_error(spark, generator):
