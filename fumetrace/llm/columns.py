@@ -10,6 +10,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A list of up to this many documents is broadcast, which spares their texts a shuffle. It takes about 30 MB.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def quoted(name: str) -> str:
     """A reference to the column of this name, whatever characters it holds."""
@@ -79,9 +82,14 @@ def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataF
     )
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored list of documents, marked for broadcast if a count shows that it is short enough."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def join_on_text(documents: DataFrame, keys: DataFrame, id_column: str, text_column: str, how: str) -> DataFrame:
-    """Semi- or anti-join documents to the `id` and `text_key` of `keyed_texts`. A null id matches a null id."""
+    """Semi- or anti-join documents to a stored list of `id` and `text_key`. A null id matches a null id."""
     name = f"key_{uuid4().hex}"
-    listed = keys.selectExpr(f"id AS {name}_id", f"text_key AS {name}_text")
+    listed = broadcast_if_few(keys).selectExpr(f"id AS {name}_id", f"text_key AS {name}_text")
     matches = f"{quoted(id_column)} <=> {name}_id AND xxhash64({quoted(text_column)}) = {name}_text"
     return documents.join(listed, F.expr(matches), how)

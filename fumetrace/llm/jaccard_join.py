@@ -27,7 +27,7 @@ from fumetrace.distributed.joins import last_per_group, spread_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.llm.batches import NON_SPACE, TextBatch, as_lists, bounds_of, map_texts, mix, ngram_hashes, ranges
-from fumetrace.llm.columns import join_on_text, keyed_texts, quoted
+from fumetrace.llm.columns import broadcast_if_few, join_on_text, keyed_texts, quoted
 
 # Each doubling of the document frequency starts new fragments, one for each value of a hash's top bits.
 _FRAGMENT_BITS = 2
@@ -243,7 +243,8 @@ class JaccardJoin:
         names = (self.id_column, self.text_column)
         doubtful = self.components.where("id != component_id OR n_rows > 1")
         doubtful = materialize(doubtful.selectExpr("id", "if(id = component_id, text_key, NULL) AS text_key"))
-        single = self.documents.join(doubtful, self.documents[quoted(self.id_column)] == doubtful["id"], "left_anti")
+        is_listed = self.documents[quoted(self.id_column)] == doubtful["id"]
+        single = self.documents.join(broadcast_if_few(doubtful), is_listed, "left_anti")
         repeated = doubtful.where("text_key IS NOT NULL")
         if repeated.isEmpty():
             return single
