@@ -24,8 +24,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fumetrace.functions.formulas import quoted
 from fumetrace.llm.batches import as_lists, bounds_of, map_texts, ranges
-from fumetrace.llm.columns import add_fields, quoted
+from fumetrace.llm.columns import add_fields
 
 # The published split pattern of the 50k byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -193,7 +194,7 @@ def encode_texts(
     Each match of the split pattern is encoded by itself, and no string is a special token. A null
     text is empty and has no tokens. Of equal merges the leftmost goes first. `shard_bytes` bounds
     a task's memory and never changes an id, so repeated rows get equal ids. Nothing is shuffled.
-    Columns of the new names are replaced.
+    A longer text is a shard by itself. Columns of the new names are replaced, and an empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:

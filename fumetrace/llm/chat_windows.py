@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from fumetrace.distributed.joins import null_safe_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.distributed.series import number_series
-from fumetrace.functions.formulas import derive, summarize, text
-from fumetrace.llm.columns import let, quoted, running_totals, whole_text
+from fumetrace.functions.formulas import derive, quoted, summarize, text
+from fumetrace.llm.columns import let, running_totals, whole_text
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -77,7 +77,8 @@ def _windows(budget: WindowBudget) -> str:
 
     def span_from(turn: str) -> str:
         earlier = f"sequence(greatest(n_system, {turn} - {budget.history_turns}), {turn})"
-        fits = f"offsets[{turn}] - offsets[j] <= {budget.history_tokens} AND get(offsets, {turn} + 1) - offsets[j] <= room"
+        allowed = f"offsets[{turn}] - offsets[j] <= {budget.history_tokens}"
+        fits = f"{allowed} AND get(offsets, {turn} + 1) - offsets[j] <= room"
         return f"struct(nvl(array_min(filter({earlier}, j -> {fits})), {turn}) AS history, {turn} AS fresh)"
 
     still_fits = "offsets[i + 1] - offsets[element_at(chosen, -1).history] <= room"
@@ -99,6 +100,24 @@ def _windows(budget: WindowBudget) -> str:
     )
 
 
+def _rendered(budget: WindowBudget) -> str:
+    """A window's `shown` turns as its text, with the spans of its targets and its size."""
+    end = f"ends[i + 1] - {len(TURN_END)}"
+    target = f"struct({end} - length(shown[i].body) AS start, {end} AS end)"
+    is_target = "i >= n_repeated AND shown[i].role = 'assistant'"
+    frame = rf"{text(TURN_START)} || url_encode(turn.role) || '\n' || turn.body || {text(TURN_END)}"
+    return let(
+        f"""struct(
+            array_join(framed, '') AS text,
+            transform(filter(sequence(0, size(shown) - 1), i -> {is_target}), i -> {target}) AS loss_spans,
+            n_tokens AS n_tokens,
+            n_tokens > {budget.tokens} AS over_budget)""",
+        framed=f"transform(shown, turn -> {frame})",
+        ends=running_totals("transform(framed, piece -> length(piece))"),
+        n_tokens="aggregate(shown.tokens, 0L, (total, n) -> total + n)",
+    )
+
+
 def format_windows(
     conversations: DataFrame, budget: WindowBudget = WindowBudget(), token_column: str | None = None
 ) -> DataFrame:
@@ -115,7 +134,7 @@ def format_windows(
 
     Every row is a turn, also a repeated one. A null role or text is empty, and a null `conv_id` is
     one conversation. Null turn numbers come last. Ties go by role, then by the text's opening and
-    hash. Other columns are ignored.
+    hash. Other columns are ignored, and an empty table has no windows.
     """
     given = f"bigint({quoted(token_column)})" if token_column else "NULL"
     plain = conversations.selectExpr(
@@ -128,21 +147,8 @@ def format_windows(
         body=_escaped("text"),
         tokens=f"bigint(nvl(given, regexp_count(body, {text(_TOKEN_ESTIMATE)}))) + {_FRAME_TOKENS}",
     ).drop("text", "given")
-
-    target = f"struct(ends[i + 1] - {len(TURN_END)} - length(shown[i].body) AS start, ends[i + 1] - {len(TURN_END)} AS end)"
-    is_target = "i >= n_repeated AND shown[i].role = 'assistant'"
-    rendered = let(
-        f"""struct(
-            array_join(framed, '') AS text,
-            transform(filter(sequence(0, size(shown) - 1), i -> {is_target}), i -> {target}) AS loss_spans,
-            n_tokens AS n_tokens,
-            n_tokens > {budget.tokens} AS over_budget)""",
-        framed=f"transform(shown, t -> {text(TURN_START)} || url_encode(t.role) || '\\n' || t.body || {text(TURN_END)})",
-        ends=running_totals("transform(framed, piece -> length(piece))"),
-        n_tokens="aggregate(shown.tokens, 0L, (total, n) -> total + n)",
-    )
     windows = _sections(turns, budget).selectExpr("conv_id", "section", f"inline({_windows(budget)})")
-    return windows.selectExpr("conv_id", "section", "window_no", "n_repeated", f"inline(array({rendered}))")
+    return windows.selectExpr("conv_id", "section", "window_no", "n_repeated", f"inline(array({_rendered(budget)}))")
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

@@ -10,13 +10,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A list of up to this many documents is broadcast, which spares their texts a shuffle. It takes about 30 MB.
-MAX_BROADCAST_KEYS = 500_000
-
+from fumetrace.functions.formulas import quoted
 
-def quoted(name: str) -> str:
-    """A reference to the column of this name, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+# A list of up to this many documents is broadcast, at some tens of MB, which spares their texts a shuffle.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def whole_text(name: str) -> str:

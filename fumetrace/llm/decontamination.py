@@ -125,7 +125,8 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. Rows equal in id and text give one row,
     and a null id is an id like any other. An item without an id hits words but is not listed.
-    Other columns are ignored.
+    Texts of any length are searched whole, and of equal hashes the rightmost is kept. An empty
+    benchmark hits nothing, an empty corpus gives no rows, and other columns are ignored.
     """
 
     def of_items(texts: pa.Array) -> dict:

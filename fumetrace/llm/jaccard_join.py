@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from fumetrace.distributed.components import component_roots
 from fumetrace.distributed.joins import last_per_group, spread_join
 from fumetrace.distributed.scratch import materialize
-from fumetrace.functions.formulas import derive, summarize
+from fumetrace.functions.formulas import derive, quoted, summarize
 from fumetrace.llm.batches import NON_SPACE, TextBatch, as_lists, bounds_of, map_texts, mix, ngram_hashes, ranges
-from fumetrace.llm.columns import broadcast_if_few, join_on_text, keyed_texts, quoted
+from fumetrace.llm.columns import broadcast_if_few, join_on_text, keyed_texts
 
 # Each doubling of the document frequency starts new fragments, one for each value of a hash's top bits.
 _FRAGMENT_BITS = 2
@@ -83,8 +83,9 @@ class JaccardJoin:
     is one n-gram. A null text or one without words has an empty set and links with nothing.
 
     Rows that share an id are one document. If their texts differ, the one with the greatest hash
-    counts. Rows without an id take no part. Other columns are ignored. Each step is computed
-    once, on first use, into the shared checkpoint folder.
+    counts. Rows without an id take no part. A pair exactly at the threshold links. Texts of any
+    length are taken whole, other columns are ignored, and an empty table gives no rows. Each step
+    is computed once, on first use, into the shared checkpoint folder.
     """
 
     def __init__(

@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fumetrace.functions.formulas import summarize
+from fumetrace.functions.formulas import quoted, summarize
 from fumetrace.llm.batches import BATCH_ROWS, TextBatch, batch_slices, map_texts
-from fumetrace.llm.columns import quoted, whole_text
+from fumetrace.llm.columns import whole_text
 
 UNDETERMINED = "und"
 _GAP = 0
@@ -27,7 +27,7 @@ def _symbol(character: str) -> int:
 
 @dataclass(frozen=True)
 class NgramHashing:
-    """Features: the n-grams of 1 to `longest` characters of each word with the gaps around it, in 2 ** `bits` buckets."""
+    """The n-grams of 1 to `longest` characters of each word with the gaps around it, in 2 ** `bits` buckets."""
 
     longest: int = 4
     bits: int = 17
@@ -117,7 +117,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
 
     A text that is null or has no letter gets `und` and 0, and so does every text if the model knows
     no language. Ties go to the first language in alphabetical order. Rows are judged alone, without
-    a shuffle. Columns of the new names are replaced.
+    a shuffle, so repeated rows get equal results and an empty table stays empty. Columns of the
+    new names are replaced.
     """
     hashing, log_priors = model.hashing, model.log_priors
     names = np.array([UNDETERMINED, *model.languages], object)

@@ -42,7 +42,8 @@ def word_weights(
     vocabulary = sorted({word for template in templates for word in _words_of(template.wording)})
     present = f"array_intersect({_words_in(text_column)}, array({texts(vocabulary)}))"
     # The empty word stands in every document, and so counts them.
-    counts = dict(documents.selectExpr(f"explode(array_append({present}, '')) AS word").groupBy("word").count().collect())
+    occurrences = documents.selectExpr(f"explode(array_append({present}, '')) AS word")
+    counts = dict(occurrences.groupBy("word").count().collect())
     return {word: math.ceil(1000 * math.log((counts.get("", 0) + 2) / counts.get(word, 1))) for word in vocabulary}
 
 
@@ -73,8 +74,9 @@ def _votes(files: DataFrame, postings: list[dict]) -> DataFrame:
     reach = max(len(posting.get("phrase", ())) for posting in postings)
     is_indexed = f"word IN ({texts(sorted({posting['word'] for posting in postings}))})"
     nearby = f"slice(words, greatest(i - {reach}, 0) + 1, {2 * reach})"
+    hit = f"struct(i AS place, words[i] AS word, {nearby} AS nearby)"
     looked_up = let(
-        f"struct(size(words) AS n_words, transform(places, i -> struct(i AS place, words[i] AS word, {nearby} AS nearby)) AS hits)",
+        f"struct(size(words) AS n_words, transform(places, i -> {hit}) AS hits)",
         words=_words_in("text"),
         places=f"array_compact(transform(words, (word, i) -> if({is_indexed}, i, NULL)))",
     )
@@ -112,7 +114,8 @@ def scan_licenses(
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case.
     A null text is empty. Rows equal in id and text give one row, and a null id is an id like any
-    other. Of equally rare words the earlier is indexed. Other columns are ignored.
+    other. Of equally rare words the earlier is indexed. Texts of any length are scanned whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     weights = weights or word_weights(documents, templates, text_column)
     listed = [(no, posting) for no, template in enumerate(templates) for posting in _postings(template, weights)]

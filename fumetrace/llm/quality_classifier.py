@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fumetrace.distributed.scratch import materialize
-from fumetrace.functions.formulas import summarize
+from fumetrace.functions.formulas import quoted, summarize
 from fumetrace.llm.batches import NON_SPACE, TextBatch, as_lists, map_texts
-from fumetrace.llm.columns import add_fields, quoted
+from fumetrace.llm.columns import add_fields
 from fumetrace.llm.repetition_rules import repetition_counts
 
 # A character belongs to the first of these classes that it fits, or to one more class of symbols.
@@ -159,7 +159,7 @@ def train_quality_model(
     _, centre, spread, (base_rate, *_) = np.array(sorted(moments)).T
     features = FourierFeatures.draw(centre, bandwidth * np.where(spread > 1e-9, spread, 1), n_features, seed)
     equations = _normal_equations(examples, features, base_rate)
-    # Not by `inv`: the threaded LU routine of OpenBLAS can hang in a process that has forked, as this one has for the JVM.
+    # Not by `inv`: the threaded LU routine of OpenBLAS can hang in a process that has forked a JVM.
     spectrum, axes = np.linalg.eigh(equations[:, :-1])
     inverse = axes / (spectrum + penalty) @ axes.T
     weights = inverse @ equations[:, -1]
@@ -176,7 +176,10 @@ def train_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add or replace `quality_score`, from 0 to 1, on rows of `add_statistics`. Equal texts get equal scores."""
+    """Add or replace `quality_score`, from 0 to 1, on rows of `add_statistics`.
+
+    Every row gets one, also that of a null or empty text, and equal texts get equal scores. An empty table stays empty.
+    """
 
     def score(statistics: pa.Array) -> pa.Array:
         return pa.array(model.predict(statistics).round(9))

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace.distributed.scratch import materialize
-from fumetrace.functions.formulas import summarize
+from fumetrace.functions.formulas import derive, summarize
 from fumetrace.llm.byte_bpe import Vocabulary, encode_texts
 from fumetrace.llm.chat_windows import WindowBudget, format_windows, read_windows
 from fumetrace.llm.columns import literal_table
@@ -99,7 +99,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
         return f"array_join(sort_array(array_distinct({matches}.label)), ',')"
 
     scanned = scan_licenses(read_table(spark, folder, "documents"))
-    return scanned.selectExpr("*", f"filter(matches, match -> match.template < {len(FAMILY_NAMES)}) AS base").selectExpr(
+    return derive(scanned, base=f"filter(matches, match -> match.template < {len(FAMILY_NAMES)})").selectExpr(
         "id AS doc_id",
         "bigint(n_words) AS n_words",
         "bigint(size(base)) AS n_base",

@@ -106,7 +106,8 @@ def judge_repetition(
     - `failed_rules`, and `kept` if there is none.
 
     Every row is judged alone, so repeated rows get equal results. A null text is empty and has too
-    few words. A text exactly at a limit keeps it. Columns of the new names are replaced.
+    few words. A text exactly at a limit keeps it. Columns of the new names are replaced, and an
+    empty table stays empty.
     """
     shares = {
         "n_repeat_words": ("n_words", rules.max_repeat_words),

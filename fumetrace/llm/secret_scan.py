@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fumetrace.functions.formulas import derive, number, summarize, text
-from fumetrace.llm.columns import add_fields, let, quoted, running_totals, whole_text
+from fumetrace.functions.formulas import derive, number, quoted, summarize, text
+from fumetrace.llm.columns import add_fields, let, running_totals, whole_text
 from fumetrace.llm.randomness import assess
 
 
@@ -119,7 +119,7 @@ def find_secrets(
     excluded. Spans of a known form are leftmost and do not overlap, and the tests never dismiss
     them. Spans of different kinds may overlap. They are ordered by start, then by `rank`, the order
     of `forms`, with `random` last. A null text is empty. Rows are scanned alone, without a shuffle,
-    so repeated rows get equal spans.
+    so repeated rows get equal spans and an empty table stays empty.
     """
     known = [_spans(form, rank, f"length(secret) >= {form.min_length}") for rank, form in enumerate(forms)]
     by_stratum = f"from_json({text(json.dumps(cutoffs.by_stratum))}, 'map<string, double>')"
@@ -129,12 +129,12 @@ def find_secrets(
         for pattern in (_WHOLE_TOKEN, _TOKEN_PART)
     )
     random = f"if(size({_candidates('content')}) = 0, array(), array_union({wholes}, {parts}))"
-    spans = let(f"struct(sort_array(concat({', '.join([*known, random])})) AS secrets)", content=whole_text(text_column))
-    return add_fields(documents, F.expr(spans))
+    spans = f"struct(sort_array(concat({', '.join([*known, random])})) AS secrets)"
+    return add_fields(documents, F.expr(let(spans, content=whole_text(text_column))))
 
 
 def redact_secrets(scanned: DataFrame, marker: str = "[REDACTED]", text_column: str = "text") -> DataFrame:
-    """Add or replace `redacted` on rows of `find_secrets`: the text with one marker for each group of overlapping spans.
+    """Add or replace `redacted` on rows of `find_secrets`: the text with one marker per group of overlapping spans.
 
     A text without secrets stays as it is, also a null one.
     """

@@ -5,7 +5,8 @@ _WORDS = rf"regexp_extract_all({_LOWERED.format('text')}, '[^\x00-\x2F\x3A-\x60\
 
 URL_VERDICTS = f"""
 WITH rules(verdict, host, path) AS (
-  VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+  VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+         ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ), urls AS (
   SELECT page_id, regexp_extract({_LOWERED.format("url")}, '://([^/?#]*)', 1) AS host,
          regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -23,7 +24,8 @@ windows AS (
   SELECT item_id, width, unnest([words[i + 1 : i + width] FOR i IN range(len(words) - width + 1)]) AS passage
   FROM items WHERE width > 0
 ), passages AS (
-  SELECT doc_id, unnest([{{'place': i, 'passage': words[i + 1 : i + width]}} FOR i IN range(len(words) - width + 1)]) AS p
+  SELECT doc_id,
+         unnest([{{'place': i, 'passage': words[i + 1 : i + width]}} FOR i IN range(len(words) - width + 1)]) AS p
   FROM texts JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
 ), hits AS (
   SELECT doc_id, item_id::VARCHAR AS item, unnest(range(p.place, p.place + width)) AS word

@@ -74,8 +74,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", othe
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case, and the path runs
     up to `?` or `#`. Both are empty if the URL is null or has no `://`. Every row of `pages` comes
-    back once, and columns of the new names are replaced. Rules without host or verdict are passed
-    over, a null path fits every path, repeated rules count once, and malformed ones are an error.
+    back once, however long its URL, and columns of the new names are replaced. Either table may be
+    empty. Rules without host or verdict are passed over, a null path fits every path, repeated
+    rules count once, and malformed ones are an error.
     """
     known, shape = _prepared(rules)
     prefixes = known.select("prefix")

@@ -33,7 +33,7 @@ def public_encoders(name: str) -> tuple[Vocabulary, tiktoken.Encoding]:
 def test_public_vocabularies_give_the_usual_ids(name):
     vocabulary, usual = public_encoders(name)
     rng = random.Random(1)
-    pieces = [*"aaeetn  \n\t'.-=01", "'s", "'ll", "é", "漢", "😀", "\x1c", "\x1f", "\x85", "\xa0", "\u180e", "²", "\u0301"]
+    pieces = [*"aaeetn  \n\t'.-=01", "'s", "'ll", "é", "漢", "😀", *"\x1c\x1f\x85\xa0\u180e²\u0301"]
     texts = [text or "" for text in ODD_TEXTS] + ["<|endoftext|>", "a" * 5001, "-" * 777, " " * 300 + "x", "ab" * 999]
     texts += ["".join(rng.choices(pieces, k=200)) for _ in range(300)] + [Path(__file__).read_text()]
     ids = vocabulary.encode(pa.array(texts))

@@ -44,7 +44,8 @@ def family(seed: int, n_members: int, n_words: int, most_edits: int, drifting: b
 @pytest.mark.parametrize(("n", "percent"), [(5, 75), (2, 40)])
 def test_links_and_components_equal_those_of_all_pairs(spark, n, percent):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one  TWO\n", "one two three", "a b c d e f g", "a b c d e f g h"]
-    texts += family(1, 60, 80, 3) + family(2, 40, 60, 2, drifting=True) + family(3, 30, 30, 2) + family(4, 2, 30_000, 50)
+    texts += family(1, 60, 80, 3) + family(2, 40, 60, 2, drifting=True)
+    texts += family(3, 30, 30, 2) + family(4, 2, 30_000, 50)
     texts += [" ".join(prose("shared", 30) + prose(seed, seed)) for seed in range(25)]
     texts += [" ".join(prose(seed, 40, 2)) for seed in range(25)]
     random.Random(0).shuffle(texts)
@@ -69,7 +70,12 @@ def test_links_and_components_equal_those_of_all_pairs(spark, n, percent):
 
 def test_a_large_family_is_connected_without_expanding_its_pairs(spark, monkeypatch):
     compared, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs))
+
+    def count_and_verify(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     texts = family(5, 1500, 150, 1)
     components = JaccardJoin(documents_of(spark, texts + texts[:1] * 1500)).components
     assert tuples(components.groupBy("component_id").count(), "component_id", "count") == [(0, 3000)]
@@ -77,7 +83,7 @@ def test_a_large_family_is_connected_without_expanding_its_pairs(spark, monkeypa
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(1, "same text"), (1, "same text"), (2, "Same text"), (3, None), (4, None), (None, "same text"), (5, "other")]
+    rows = [(1, "same text")] * 2 + [(2, "Same text"), (3, None), (4, None), (None, "same text"), (5, "other")]
     documents = with_clashing_columns(table(spark, rows, "doc_id long, text string"), "id", "row", "text_key", "size")
     kept = JaccardJoin(documents).deduplicated()
     assert kept.columns == documents.columns

@@ -63,7 +63,8 @@ def test_a_text_at_a_limit_keeps_it(spark):
 
 
 def test_extra_columns_pass_and_an_empty_table_stays_empty(spark):
-    (row,) = judge_repetition(with_clashing_columns(documents_of(spark, ["a b"]), "N_WORDS", "kept", "failed")).collect()
+    documents = with_clashing_columns(documents_of(spark, ["a b"]), "N_WORDS", "kept", "failed")
+    (row,) = judge_repetition(documents).collect()
     assert (row.n_words, row.kept, row.failed, row["odd.name"]) == (2, False, "extra", "extra")
     assert judge_repetition(documents_of(spark, [])).collect() == []
 

@@ -55,7 +55,8 @@ def direct_p_value(token: str, alphabet: str) -> float:
 
 def test_known_forms_equal_a_direct_search(spark):
     rng = random.Random(0)
-    pieces = ["token", "API_KEY", "ſecret", "passwd", "=", ": ", '"', " ", "\n", "é😀", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f"]
+    pieces = ["token", "API_KEY", "ſecret", "passwd", "=", ": ", '"', " ", "\n", "é😀"]
+    pieces += ["AKIA", "A1B2C3D4", "0a1b2c3d4e5f"]
     texts = [*ODD_TEXTS, "token=token = abcdefg", "secret=" + "ab" * 12, "apikey:AKIA" + "7" * 24, "f" * 23]
     texts += ["".join(rng.choices(pieces, k=150)) for _ in range(100)] + ["é token=abcdef " * 20_000, "a1" * 100_000]
     scanned = find_secrets(documents_of(spark, texts), Cutoffs(0.01, {}))
@@ -82,7 +83,7 @@ def test_random_keys_are_reported_and_names_dismissed(spark):
     names += [rng.choice("_-/").join(rng.sample(NAME_PARTS, 4)) for _ in range(300)] + ["Donaudampfschifffahrtsweg"]
     documents = documents_of(spark, [f"é use {token}, then" for token in keys + names])
     scanned = find_secrets(documents, fit_cutoffs(documents))
-    spans = {doc_id: {(span.kind, span.start, span.end) for span in row.secrets} for doc_id, row in keyed(scanned, "doc_id").items()}
+    spans = {row.doc_id: {(span.kind, span.start, span.end) for span in row.secrets} for row in scanned.collect()}
     assert sum(("random", 6, 6 + len(key)) in spans[doc_id] for doc_id, key in enumerate(keys)) >= 0.97 * len(keys)
     assert sum(bool(spans[len(keys) + number]) for number in range(len(names))) <= 0.02 * len(names)
     assert_stays_in_jvm(scanned)
