@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near duplicates. Rows without words or id are in no group."""
+    """Keep the row with the smallest id of each group of near duplicates. Rows without words or id are in no group."""
     return JaccardJoin(docs).deduplicated()
 
 
@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker and correct `n_chars`. Every row stays, and those without secrets are unchanged."""
+    """Replace each secret by a marker and correct `n_chars`. Every row stays; those without secrets are unchanged."""
     scanned = redact_secrets(find_secrets(_packed(docs), fit_cutoffs(docs)))
     masked = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
