@@ -1,5 +1,7 @@
 WITH events AS (
-    SELECT DISTINCT * FROM login_amendments WHERE amended_at IS NOT NULL AND change_type IN ('upsert', 'delete')
+    SELECT DISTINCT * FROM login_amendments WHERE amended_at IS NOT NULL AND change_type = 'upsert'
+    UNION ALL BY NAME SELECT DISTINCT amendment_id, amended_at, change_type, run_id, line_no FROM login_amendments
+    WHERE amended_at IS NOT NULL AND change_type = 'delete'
     UNION ALL BY NAME SELECT DISTINCT * FROM sample_logins
 ), states AS (
     SELECT *, CASE WHEN change_type IS DISTINCT FROM 'delete' THEN [

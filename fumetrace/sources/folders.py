@@ -23,7 +23,7 @@ from fumetrace.distributed.layout import over_all_partitions
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import text
 from fumetrace.schemas import BOOLEAN, LONG, TEXT, table
-from fumetrace.sources.filesystem import store_and_path
+from fumetrace.sources.filesystem import make_folder, store_and_path
 from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_contents
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
@@ -121,6 +121,7 @@ def _write_files(batches: Batches, store: str) -> Batches:
 
 def unpack_inbox(files: DataFrame, root: str) -> None:
     """Write each run's current export and register into the empty folder `root`, as `scan_runs` reads them."""
+    make_folder(files.sparkSession, root)
     store, path = store_and_path(files.sparkSession, root)
     name = f"format_string('/runs-%d/%d/%s.csv', run_id DIV {_RUNS_PER_FOLDER}, run_id, kind)"
     current = current_contents(files.where(IS_KNOWN_KIND))
