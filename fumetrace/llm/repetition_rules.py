@@ -21,12 +21,14 @@ _SYMBOLS = bytes(value in b"#*$%&|<>" for value in range(256))
 class RepetitionRules:
     """The limits that a text must keep, in per cent.
 
-    Those for lines and n-grams are from Rae et al., "Scaling Language Models" (2021).
+    Those for lines and n-grams are from Rae et al., "Scaling Language Models" (2021). `max_symbols`,
+    per hundred words, catches a filler repeated between ever different words, which no word n-gram shows.
     """
 
     min_words: int = 10
     window: int = 5
     max_repeat_words: int = 20
+    max_symbols: int = 25
     max_line_chars: int = 20
     max_ngram_chars: Mapping[int, int] = field(default_factory=lambda: {5: 15, 6: 14, 7: 13, 8: 12, 9: 11, 10: 10})
 
@@ -110,11 +112,12 @@ def judge_repetition(
     empty table stays empty.
     """
     shares = {
+        "n_symbols": ("n_words", rules.max_symbols),
         "n_repeat_words": ("n_words", rules.max_repeat_words),
         "dup_line_chars": ("word_chars", rules.max_line_chars),
         **{f"dup_{n}gram_chars": ("word_chars", limit) for n, limit in rules.max_ngram_chars.items()},
     }
-    columns = ", ".join(f"{name} long" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", *shares))
+    columns = ", ".join(f"{name} long" for name in ("n_words", "word_chars", "n_dup_lines", *shares))
     count = partial(repetition_counts, window=rules.window, lengths=list(rules.max_ngram_chars))
     failures = [f"if(n_words < {rules.min_words}, 'n_words', NULL)"]
     failures += [f"if(100 * {part} > {limit} * {whole}, '{part}', NULL)" for part, (whole, limit) in shares.items()]

@@ -54,11 +54,13 @@ def test_a_text_at_a_limit_keeps_it(spark):
         " ".join([*"abcde", *unique[1:], *"abcde"]),
         "\n".join([*unique[:8], unique[0], unique[1]]),
         "\n".join([*unique[:8], unique[0], unique[1], unique[3]]),
+        " ".join(unique[:12]) + "###",
+        " ".join(unique[:11]) + "###",
         None,
     ]
     judged = keyed(judge_repetition(documents_of(spark, texts)), "doc_id")
     failures = [judged[doc_id].failed_rules for doc_id in range(len(texts))]
-    assert failures == [[], ["n_words"], [], ["n_repeat_words"], [], ["dup_line_chars"], ["n_words"]]
+    assert failures == [[], ["n_words"], [], ["n_repeat_words"], [], ["dup_line_chars"], [], ["n_symbols"], ["n_words"]]
     assert all(row.kept == (not row.failed_rules) for row in judged.values())
 
 
@@ -77,4 +79,7 @@ def test_the_corpus_is_judged_as_counted_directly(spark, corpus):
         assert all(row[name] == counts[name] for name in row.asDict().keys() & counts.keys())
         assert row.base_failed == (counts["n_words"] < 10 or 5 * counts["n_repeat_words"] > counts["n_words"])
         assert not (row.kept and row.base_failed)
-    assert sum(row.kept for row in judged.values()) > 0.98 * sum(not row.base_failed for row in judged.values())
+    labels = read_rows(corpus, "labels")
+    poor, good = ([judged[label["doc_id"]] for label in labels if label["quality"] == quality] for quality in (0, 1))
+    assert all(row.kept or row.base_failed for row in good)
+    assert sum(row.kept for row in poor) < 0.3 * len(poor)
