@@ -7,7 +7,8 @@ separately and summed per pair. Three exact steps keep the work near the size of
 
 1. Equal sets are joined once, through their smallest id.
 2. A set with too many n-grams that no other set has is left out before the order is built.
-3. Two sets are compared only if they share an n-gram early enough in the order to reach the threshold.
+3. Two sets are compared only if they share an n-gram early enough in the order to reach the
+   threshold, and if their bit signatures are close enough.
 
 N-grams are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
@@ -31,8 +32,8 @@ from fumetrace.llm.columns import broadcast_if_few, join_on_text, keyed_texts
 
 # Each doubling of the document frequency starts new fragments, one for each value of a hash's top bits.
 _FRAGMENT_BITS = 2
-# The postings of one n-gram are joined in blocks of about this many.
-_BLOCK_POSTINGS = 64
+# A set's signature has this many words of 64 bits.
+_SIGNATURE_WORDS = 16
 
 
 def _ngram_sets(texts: pa.Array, n: int, share: float) -> dict:
@@ -185,10 +186,21 @@ class JaccardJoin:
         ends = ("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
         return ranked.where("place <= 3").selectExpr(*ends).distinct()
 
+    def _signatures(self, ids: DataFrame) -> DataFrame:
+        """For these sets, the number of n-grams that they share with any other, and their parity per bucket of hashes.
+
+        Two sets differ in at least as many n-grams as their parities do in bits (Sandes, Teodoro and Melo, 2020).
+        """
+        grams = spread_join(self._segments, ids, ["id"], "left_semi").selectExpr("id", "explode(grams) AS gram")
+        bits = derive(grams, word=f"pmod(shiftright(gram, 6), {_SIGNATURE_WORDS})", bit="shiftleft(1L, int(gram & 63))")
+        words = ", ".join(f"bit_xor(if(word = {word}, bit, 0))" for word in range(_SIGNATURE_WORDS))
+        return summarize(bits, ["id"], n_shared="count(*)", parities=f"array({words})")
+
     def _pairs_across(self, prefixes: DataFrame) -> DataFrame:
-        """Every pair of sets that differ in `component_id` and pass the prefix filter.
+        """Every pair of sets that differ in `component_id` and may link, by their prefixes and signatures.
 
-        The sets of an n-gram's largest component are never joined with each other.
+        The sets of an n-gram's largest component are never joined with each other. The postings of
+        a frequent n-gram are cut into blocks, which different tasks join.
         """
         shares = summarize(prefixes, ["gram", "component_id"], n="count(*)", size="min(size)", reach="max(remaining)")
         contested = summarize(
@@ -196,20 +208,23 @@ class JaccardJoin:
             ["gram"],
             largest="max(struct(n, component_id)).component_id",
             n_components="count(*)",
-            n_blocks=f"int(ceil(sum(n) / {_BLOCK_POSTINGS}))",
+            n_blocks="int(ceil(sqrt(sum(n) / 16)))",
             least_size="min(size)",
             reach="max(reach)",
         ).where("n_components > 1")
         suits_best_partner = self._is_enough("least(remaining, reach)", other_size="least_size")
         postings = materialize(spread_join(prefixes, contested, ["gram"], "inner").where(suits_best_partner))
+        postings = spread_join(postings, self._signatures(postings.select("id").distinct()), ["id"], "inner")
 
-        record = ["gram", "id", "size", "remaining", "component_id"]
+        differing = " + ".join(f"bit_count(parities[{no}] ^ other_parities[{no}])" for no in range(_SIGNATURE_WORDS))
+        most_overlap = f"least(remaining, other_remaining, (n_shared + other_n_shared - ({differing})) DIV 2)"
+        record = ["gram", "id", "size", "remaining", "component_id", "n_shared", "parities"]
         every_block = "explode(sequence(0, n_blocks - 1)) AS block"
         outsiders = postings.where("component_id != largest").selectExpr(*record, every_block)
         blocks = _as_other(postings.selectExpr(*record, "pmod(hash(id), n_blocks) AS block"), "gram", "block")
         return (
             outsiders.join(blocks, ["gram", "block"])
-            .where(f"component_id != other_component_id AND {self._is_enough('least(remaining, other_remaining)')}")
+            .where(f"component_id != other_component_id AND {self._is_enough(most_overlap)}")
             .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
             .distinct()
         )

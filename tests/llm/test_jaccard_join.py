@@ -68,7 +68,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, n, percent):
     assert tuples(join.links(), "id", "other_id", "overlap") == expected
 
 
-def test_a_large_family_is_connected_without_expanding_its_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(("most_edits", "least_connected"), [(1, 3000), (6, 2800)])
+def test_a_large_family_is_connected_without_expanding_its_pairs(spark, monkeypatch, most_edits, least_connected):
     compared, verify = [], JaccardJoin._verified
 
     def count_and_verify(join, pairs):
@@ -76,9 +77,8 @@ def test_a_large_family_is_connected_without_expanding_its_pairs(spark, monkeypa
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
-    texts = family(5, 1500, 150, 1)
-    components = JaccardJoin(documents_of(spark, texts + texts[:1] * 1500)).components
-    assert tuples(components.groupBy("component_id").count(), "component_id", "count") == [(0, 3000)]
+    texts = [" ".join(prose(5, 150))] * 1500 + family(5, 1500, 150, most_edits)
+    assert JaccardJoin(documents_of(spark, texts)).components.where("component_id = 0").count() >= least_connected
     assert sum(compared) <= 3 * 1500
 
 
