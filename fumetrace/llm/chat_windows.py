@@ -19,6 +19,7 @@ from fumetrace.llm.columns import let, running_totals, whole_text
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+SECTION_KEY = ("conv_id", "n_sections", "section")
 # The two markers, the role and the two line feeds.
 _FRAME_TOKENS = 5
 # Without a tokenizer's counts, a token is taken to be up to four letters or digits, or any other visible character.
@@ -59,17 +60,22 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """
     size = budget.section_turns
     long_ones = materialize(turns.groupBy("conv_id").count().where(f"count > {size}").select("conv_id"))
-    placed = derive(null_safe_join(turns, long_ones, ["conv_id"], "anti"), section="0L", carried="false", opens="true")
-    if not long_ones.isEmpty():
-        numbered = number_series(null_safe_join(turns, long_ones, ["conv_id"], "semi"), ["conv_id"], _ORDER)
-        last_use = f"if(position = 1 AND role = 'system', length, least(position + {budget.history_turns}, length))"
-        own_section = f"(position - 1) div {size}"
-        copies = numbered.selectExpr("*", f"explode(sequence({own_section}, ({last_use} - 1) div {size})) AS section")
-        flagged = derive(copies, carried=f"section > {own_section}", opens="position = 1")
-        placed = placed.unionByName(flagged.drop("position", "length"))
+    short, long = (null_safe_join(turns, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    whole = derive(short, section="0L", n_sections="1L", carried="false", opens="true")
+
+    last_use = f"if(position = 1 AND role = 'system', length, least(position + {budget.history_turns}, length))"
+    own_section = f"(position - 1) DIV {size}"
+    each_section = f"explode(sequence({own_section}, ({last_use} - 1) DIV {size})) AS section"
+    cut = derive(
+        number_series(long, ["conv_id"], _ORDER).selectExpr("*", each_section),
+        n_sections=f"(length - 1) DIV {size} + 1",
+        carried=f"section > {own_section}",
+        opens="position = 1",
+    )
+    placed = whole.unionByName(cut.drop("position", "length"))
     record = f"struct({', '.join(_ORDER)}, carried, opens, tokens, body)"
     own_last = f"struct(NOT carried, NOT opens, {record} AS entry)"
-    return summarize(placed, ["conv_id", "section"], turns=f"sort_array(collect_list({own_last})).entry")
+    return summarize(placed, SECTION_KEY, turns=f"sort_array(collect_list({own_last})).entry")
 
 
 def _windows(budget: WindowBudget) -> str:
@@ -127,7 +133,7 @@ def format_windows(
     the system's, and with as much history as is allowed and leaves room for the first new turn.
     `token_column` may give each text's number of tokens, which is otherwise estimated.
 
-    A window has `conv_id`, `section`, `window_no` within the section, `text`, `n_tokens`, `n_repeated`
+    A window has its `SECTION_KEY`, `window_no` within the section, `text`, `n_tokens`, `n_repeated`
     leading turns, and `loss_spans`: the code points of the new assistant texts, ends excluded.
     Repeated turns are masked, so each answer is a target once. A turn that cannot fit is never cut;
     it gets a window of its own that is `over_budget`.
@@ -147,8 +153,8 @@ def format_windows(
         body=_escaped("text"),
         tokens=f"bigint(nvl(given, regexp_count(body, {text(_TOKEN_ESTIMATE)}))) + {_FRAME_TOKENS}",
     ).drop("text", "given")
-    windows = _sections(turns, budget).selectExpr("conv_id", "section", f"inline({_windows(budget)})")
-    return windows.selectExpr("conv_id", "section", "window_no", "n_repeated", f"inline(array({_rendered(budget)}))")
+    windows = _sections(turns, budget).selectExpr(*SECTION_KEY, f"inline({_windows(budget)})")
+    return windows.selectExpr(*SECTION_KEY, "window_no", "n_repeated", f"inline(array({_rendered(budget)}))")
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

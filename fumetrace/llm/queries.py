@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.llm.byte_bpe import Vocabulary, encode_texts
-from fumetrace.llm.chat_windows import WindowBudget, format_windows, read_windows
+from fumetrace.llm.chat_windows import SECTION_KEY, WindowBudget, format_windows, read_windows
 from fumetrace.llm.columns import literal_table
 from fumetrace.llm.decontamination import find_contamination
 from fumetrace.llm.jaccard_join import JaccardJoin
@@ -58,26 +58,34 @@ def _in_fold(fold: int, n_folds: int) -> str:
 def conversation_digests(conversations: DataFrame, budget: WindowBudget = WindowBudget()) -> DataFrame:
     """Per conversation, digests of the turns and of the masked targets as they are read back from its windows.
 
-    A digest cannot be computed in parts, so unlike the formatting this audit holds a whole conversation in one row.
+    A conversation of one section is digested where it was formatted. A digest cannot be computed in
+    parts, so the sections of a longer one have to meet in one row.
     """
-    windows = read_windows(format_windows(conversations, budget)).selectExpr(
-        "conv_id",
-        "size(turns) AS n_turns",
-        "length(text) AS n_chars",
-        r"""struct(section, window_no, array_join(targets, '') AS targets,
-            array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS turns) AS part""",
-    )
-    gathered = summarize(
-        windows, ["conv_id"], n_turns="sum(n_turns)", n_chars="sum(n_chars)", parts="sort_array(collect_list(part))"
+    windows = derive(
+        read_windows(format_windows(conversations, budget)),
+        n_turns="size(turns)",
+        said=r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')",
+        learned="array_join(targets, '')",
+        loss_chars="length(learned)",
+        formatted_chars="length(text)",
+        n_windows="1",
     )
-    return gathered.selectExpr(
+    totals = {name: f"sum({name})" for name in ("n_turns", "loss_chars", "formatted_chars", "n_windows")}
+    contents = ("said", "learned")
+
+    def joined_by(order: str) -> dict[str, str]:
+        return {name: f"array_join(sort_array(collect_list(struct({order}, {name}))).{name}, '')" for name in contents}
+
+    sections = summarize(windows, SECTION_KEY, **totals, **joined_by("window_no"))
+    reduced = derive(sections, **{name: f"if(n_sections = 1, sha2({name}, 256), {name})" for name in contents})
+    return summarize(reduced, SECTION_KEY[:-1], **totals, **joined_by("section")).selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(array_join(parts.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.targets, ''))) AS loss_chars",
-        "sha2(array_join(parts.targets, ''), 256) AS loss_sha256",
-        "n_chars AS formatted_chars",
-        "bigint(size(parts)) AS n_windows",
+        "if(n_sections = 1, said, sha2(said, 256)) AS turns_sha256",
+        "loss_chars",
+        "if(n_sections = 1, learned, sha2(learned, 256)) AS loss_sha256",
+        "formatted_chars",
+        "n_windows",
     )
 
 
