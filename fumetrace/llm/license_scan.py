@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fumetrace.functions.formulas import derive, number, summarize, text, texts
-from fumetrace.llm.columns import ascii_lower, keyed_texts, let, literal_table, whole_text
+from fumetrace.llm.columns import keyed_texts, let, literal_table, whole_text
 from fumetrace.llm.license_templates import TEMPLATES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
+# The only other characters that have an ASCII letter in their lower case. They must not pass for that letter.
+_LOOKALIKES = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 # A loosely matched template may be shifted by one word for each eight that it has.
 _WORDS_PER_SHIFT = 8
 _INDEX_FIELDS = """
@@ -28,11 +31,14 @@ _INDEX_FIELDS = """
 
 
 def _words_in(column: str) -> str:
-    return f"regexp_extract_all({ascii_lower(whole_text(column))}, {text(WORD)}, 0)"
+    content = whole_text(column)
+    for character in _LOOKALIKES:
+        content = f"replace({content}, {text(character)}, {text(_UNKNOWN)})"
+    return f"regexp_extract_all(lower({content}), {text(WORD)}, 0)"
 
 
 def _words_of(wording: str) -> list[str]:
-    return re.findall(WORD, wording.encode().lower().decode())
+    return re.findall(WORD, re.sub(f"[{_LOOKALIKES}]", _UNKNOWN, wording).lower())
 
 
 def word_weights(
@@ -112,7 +118,7 @@ def scan_licenses(
     an exact phrase is a match, whatever the weights are. `weights` from `word_weights` may be
     given, which saves one of the two passes over the texts.
 
-    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case.
+    Words are runs of ASCII letters and digits and of non-ASCII characters, and case is ignored.
     A null text is empty. Rows equal in id and text give one row, and a null id is an id like any
     other. Of equally rare words the earlier is indexed. Texts of any length are scanned whole.
     Other columns are ignored, and an empty table gives no rows.

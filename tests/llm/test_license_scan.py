@@ -35,10 +35,11 @@ def places_of(templates, text: str | None) -> list[tuple[int, int]]:
 
 
 def test_every_place_of_a_phrase_is_found(spark):
-    templates = [*FAMILY_NAMES, phrase("echo", "cc cc by cc")]
+    templates = [*FAMILY_NAMES, phrase("echo", "cc cc by cc"), phrase("letter", "k")]
     rng = random.Random(0)
-    pieces = ["GNU General", "public license", "License", "apache", "MIT", "cc", "CC", "by", "bý", "mit_", "\u212a"]
-    texts = [*ODD_TEXTS, "by", "cc by", "word " * 200_000 + "cc-by " * 2000]
+    pieces = ["GNU General", "public license", "License", "apache", "MIT", "cc", "CC", "by", "bý", "mit_"]
+    pieces += ["\N{KELVIN SIGN}", "K", "MİT", "😀"]
+    texts = [*ODD_TEXTS, "by", "cc by", "é😀" * 100_000, "word " * 200_000 + "cc-by " * 2000]
     texts += [rng.choice([" ", "-", "\n# "]).join(rng.choices(pieces, k=size)) for size in range(80)]
     scanned = scan_licenses(documents_of(spark, texts), templates)
     for doc_id, row in keyed(scanned, "id").items():
