@@ -2,7 +2,7 @@
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, which makes the fit
 one linear system of a fixed size. Every partition adds its share to that system, so all labelled
-documents are used and only sums reach the driver process.
+documents are used and only sums are collected.
 """
 
 from __future__ import annotations
