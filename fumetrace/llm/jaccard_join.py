@@ -77,6 +77,17 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     return derive(joined, component_id=f"coalesce(root, {node})").drop("root")
 
 
+def _signatures(segments: DataFrame) -> DataFrame:
+    """Per set, the number of n-grams that it shares with any other, and their parity in each bucket of hashes.
+
+    Two sets differ in at least as many n-grams as their parities do in bits (Sandes, Teodoro and Melo, 2020).
+    """
+    grams = segments.selectExpr("id", "explode(grams) AS gram")
+    bits = derive(grams, word=f"pmod(shiftright(gram, 6), {_SIGNATURE_WORDS})", bit="shiftleft(1L, int(gram & 63))")
+    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0))" for word in range(_SIGNATURE_WORDS))
+    return summarize(bits, ["id"], n_shared="count(*)", parities=f"array({words})")
+
+
 class JaccardJoin:
     """The links between documents whose sets of word n-grams have a Jaccard similarity of `min_percent` or more.
 
@@ -154,9 +165,9 @@ class JaccardJoin:
         grams = self._segments.where(early).selectExpr("id", "size", "remaining", "posexplode(grams) AS (place, gram)")
         return grams.selectExpr("gram", "id", "size", "remaining - place AS remaining").where(early)
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
+    def _verified(self, candidates: DataFrame, segments: DataFrame) -> DataFrame:
         """The candidate pairs that link. Each fragment counts its own part of an overlap."""
-        ours = self._segments.select("id", "size", "fragment", "grams")
+        ours = segments.select("id", "size", "fragment", "grams")
         halves = spread_join(candidates, ours, ["id"], "inner")
         parts = spread_join(halves, _as_other(ours, "fragment"), ["other_id", "fragment"], "inner")
         pair = ["id", "other_id", "size", "other_size"]
@@ -186,22 +197,8 @@ class JaccardJoin:
         ends = ("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
         return ranked.where("place <= 3").selectExpr(*ends).distinct()
 
-    def _signatures(self, ids: DataFrame) -> DataFrame:
-        """For these sets, the number of n-grams that they share with any other, and their parity per bucket of hashes.
-
-        Two sets differ in at least as many n-grams as their parities do in bits (Sandes, Teodoro and Melo, 2020).
-        """
-        grams = spread_join(self._segments, ids, ["id"], "left_semi").selectExpr("id", "explode(grams) AS gram")
-        bits = derive(grams, word=f"pmod(shiftright(gram, 6), {_SIGNATURE_WORDS})", bit="shiftleft(1L, int(gram & 63))")
-        words = ", ".join(f"bit_xor(if(word = {word}, bit, 0))" for word in range(_SIGNATURE_WORDS))
-        return summarize(bits, ["id"], n_shared="count(*)", parities=f"array({words})")
-
-    def _pairs_across(self, prefixes: DataFrame) -> DataFrame:
-        """Every pair of sets that differ in `component_id` and may link, by their prefixes and signatures.
-
-        The sets of an n-gram's largest component are never joined with each other. The postings of
-        a frequent n-gram are cut into blocks, which different tasks join.
-        """
+    def _contested(self, prefixes: DataFrame) -> DataFrame:
+        """The postings that could link two components, with their n-gram's `largest` component and `n_blocks`."""
         shares = summarize(prefixes, ["gram", "component_id"], n="count(*)", size="min(size)", reach="max(remaining)")
         contested = summarize(
             shares,
@@ -213,8 +210,17 @@ class JaccardJoin:
             reach="max(reach)",
         ).where("n_components > 1")
         suits_best_partner = self._is_enough("least(remaining, reach)", other_size="least_size")
-        postings = materialize(spread_join(prefixes, contested, ["gram"], "inner").where(suits_best_partner))
-        postings = spread_join(postings, self._signatures(postings.select("id").distinct()), ["id"], "inner")
+        return materialize(spread_join(prefixes, contested, ["gram"], "inner").where(suits_best_partner))
+
+    def _links_across(self, prefixes: DataFrame) -> DataFrame:
+        """Every link between sets that differ in `component_id`.
+
+        The sets of an n-gram's largest component are never joined with each other. The postings of
+        a frequent n-gram are cut into blocks, which different tasks join.
+        """
+        contested = self._contested(prefixes)
+        segments = self._segments.join(broadcast_if_few(contested.select("id").distinct()), "id", "left_semi")
+        postings = spread_join(contested, _signatures(segments), ["id"], "inner")
 
         differing = " + ".join(f"bit_count(parities[{no}] ^ other_parities[{no}])" for no in range(_SIGNATURE_WORDS))
         most_overlap = f"least(remaining, other_remaining, (n_shared + other_n_shared - ({differing})) DIV 2)"
@@ -222,19 +228,20 @@ class JaccardJoin:
         every_block = "explode(sequence(0, n_blocks - 1)) AS block"
         outsiders = postings.where("component_id != largest").selectExpr(*record, every_block)
         blocks = _as_other(postings.selectExpr(*record, "pmod(hash(id), n_blocks) AS block"), "gram", "block")
-        return (
+        candidates = (
             outsiders.join(blocks, ["gram", "block"])
             .where(f"component_id != other_component_id AND {self._is_enough(most_overlap)}")
             .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
             .distinct()
         )
+        return self._verified(candidates, segments)
 
     def links(self) -> DataFrame:
         """Every link between the representatives of `members`: `id` < `other_id`, `overlap` and `similarity`.
 
         A family of near copies has as many links as pairs. `components` does not need them all.
         """
-        return self._verified(self._pairs_across(derive(self._prefixes(), component_id="id")))
+        return self._links_across(derive(self._prefixes(), component_id="id"))
 
     @cached_property
     def components(self) -> DataFrame:
@@ -243,11 +250,9 @@ class JaccardJoin:
         Likely pairs are verified first. After them only the pairs that could still merge two
         components are, so the result is exact although a family of near copies is never expanded.
         """
-        tried = materialize(self._likely_pairs())
-        first_links = materialize(self._verified(tried))
+        first_links = self._verified(materialize(self._likely_pairs()), self._segments)
         roots = component_roots(first_links, "id", "other_id")
-        open_pairs = self._pairs_across(_with_root(self._prefixes(), roots, "id"))
-        late_links = self._verified(open_pairs.join(tried, ["id", "other_id"], "left_anti"))
+        late_links = self._links_across(_with_root(self._prefixes(), roots, "id"))
         edges = late_links.select("id", "other_id").union(roots.select("node", "root"))
         return _with_root(self.members, component_roots(edges, "id", "other_id"), "representative")
 

@@ -72,9 +72,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, n, percent):
 def test_a_large_family_is_connected_without_expanding_its_pairs(spark, monkeypatch, most_edits, least_connected):
     compared, verify = [], JaccardJoin._verified
 
-    def count_and_verify(join, pairs):
+    def count_and_verify(join, pairs, segments):
         compared.append(pairs.count())
-        return verify(join, pairs)
+        return verify(join, pairs, segments)
 
     monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     texts = [" ".join(prose(5, 150))] * 1500 + family(5, 1500, 150, most_edits)
