@@ -9,27 +9,22 @@ and only the two neighbours of a merged pair are looked at again.
 from __future__ import annotations
 
 import heapq
-from array import array
 from base64 import b64decode
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fumetrace.functions.formulas import quoted
 from fumetrace.llm.batches import as_lists, bounds_of, map_texts, ranges
 from fumetrace.llm.columns import add_fields
+from fumetrace.llm.word_split import SPLIT_PATTERN, split_words
 
-# The published split pattern of the 50k byte-level vocabularies: contractions, letters, digits, symbols, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 8 << 20
 _SHARD_ROWS = 1 << 20
 
@@ -84,14 +79,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text of a shard."""
-        split = regex.compile(self.split_pattern).findall
-        numbers, occurrences, text_bounds = defaultdict(count().__next__), array("i"), [0]
-        for text in texts:
-            occurrences.extend(map(numbers.__getitem__, split(text.as_py())))
-            text_bounds.append(len(occurrences))
-        words = pa.array(list(numbers), pa.string()).cast(pa.binary())
-        by_word = _MergeReplay(self, words).run().take(np.frombuffer(occurrences, np.int32))
-        return pa.ListArray.from_arrays(by_word.offsets.take(text_bounds), by_word.values)
+        by_text = split_words(texts, self.split_pattern)
+        words = by_text.values.dictionary_encode()
+        by_word = _MergeReplay(self, words.dictionary).run().take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(by_text.offsets), by_word.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes behind each list of ids. A null list is empty, and one with a null or unknown id gives null."""

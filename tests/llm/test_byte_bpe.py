@@ -9,10 +9,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
-from fumetrace.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_tokens, encode_texts
+from fumetrace.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
 from fumetrace.llm.queries import RANK_FILE, token_digests
+from fumetrace.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.support import ODD_TEXTS, documents_of, prose, read_rows, sha256, table, with_clashing_columns
 from tests.support import keyed
 
@@ -41,6 +43,29 @@ def test_public_vocabularies_give_the_usual_ids(name):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_splits_as_usual():
+    # With these merges the ids show whether a character joins a letter, a digit or a symbol before it.
+    tokens = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {token: 256 + rank for rank, token in enumerate(tokens)}
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    blocks = (characters[start : start + 4096] for start in range(0, len(characters), 4096))
+    vocabulary, usual = Vocabulary.from_ranks(ranks), encoder_for(ranks)
+    for block in blocks:
+        text = "".join(f"a{character}1{character}!{character}" for character in block)
+        assert vocabulary.encode(pa.array([text])).values.to_numpy().tolist() == usual.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{N}{1,3}|(\p{L})+|\s|\S"])
+def test_words_are_the_matches_of_the_pattern_and_never_span_two_texts(pattern):
+    rng = random.Random(2)
+    pieces = [*"'''   strevmldS1²!\n\t\x1c\x85\xa0\u2028é漢😀", "'re", "'ll"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(20_000)]
+    expected = [[match[0].encode() for match in regex.finditer(pattern, text)] for text in texts]
+    assert split_words(pa.array(texts), pattern).to_pylist() == expected
+    assert split_words(pa.array(texts)[7:9], pattern).to_pylist() == expected[7:9]
+    assert split_words(pa.array(["", ""]), pattern).to_pylist() == [[], []]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_are_honoured(seed):
     rng = random.Random(seed)
