@@ -104,6 +104,24 @@ def _equal_run(ours: str, theirs: str) -> str:
     return f"int(array_position(array_append({agreement}, false), false)) - 1"
 
 
+def _hits_per_document(spans: DataFrame, key: list[str]) -> DataFrame:
+    """The `hit_words` and `items` of each document's spans.
+
+    Spans are folded into one bit mask per 64 words, so a document costs the same however often they overlap.
+    """
+    blocks = spans.selectExpr("*", "explode(sequence(first_hit - first_hit % 64, last_hit, 64)) AS block")
+    from_first = "shiftleft(-1L, greatest(first_hit - block, 0))"
+    up_to_last = "shiftrightunsigned(-1L, greatest(block + 63 - last_hit, 0))"
+    masks = summarize(blocks, [*key, "block"], mask=f"bit_or({from_first} & {up_to_last})", ids="collect_set(item_id)")
+    places = "filter(sequence(block, block + 63), word -> bit_get(mask, word - block) = 1)"
+    return summarize(
+        masks,
+        key,
+        hit_words=f"sort_array(flatten(collect_list({places})))",
+        items="sort_array(array_distinct(flatten(collect_set(ids))))",
+    )
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -153,12 +171,7 @@ def find_contamination(
         first_hit=f"place - ({_equal_run('before', 'item_before')})",
         last_hit=f"place + ({_equal_run('onward', 'item_onward')}) - 1",
     )
-    hits = summarize(
-        extended.where("last_hit - first_hit + 1 >= width"),
-        key,
-        hit_words="sort_array(array_distinct(flatten(collect_set(sequence(first_hit, last_hit)))))",
-        items="sort_array(collect_set(item_id))",
-    )
+    hits = _hits_per_document(extended.where("last_hit - first_hit + 1 >= width"), key)
     judged = null_safe_join(scanned.select(*key, "n_words").distinct(), hits, key)
     return derive(
         judged,

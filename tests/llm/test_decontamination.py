@@ -58,6 +58,14 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     assert tuples(kept, "doc_id", "text") == [(None, "clean"), (1, "clean"), (2, below), (3, None)]
 
 
+def test_a_passage_is_hit_exactly_at_every_offset_and_under_any_overlap(spark):
+    texts = [f"{'x ' * offset}{PASSAGE} x" for offset in range(130)] + ["x " + "ba " * 20_000]
+    benchmark = benchmark_of(spark, [(1, PASSAGE), (2, "ba " * 40), (3, "ba " * 13)])
+    found = keyed(find_contamination(documents_of(spark, texts), benchmark), "id")
+    assert [found[offset].hit_words for offset in range(130)] == [list(range(n, n + 13)) for n in range(130)]
+    assert (found[130].hit_words, found[130]["items"]) == (list(range(1, 20_001)), [2, 3])
+
+
 def test_empty_tables_match_nothing(spark):
     (row,) = find_contamination(documents_of(spark, [PASSAGE]), benchmark_of(spark, [])).collect()
     assert (row.n_words, row.hit_words, row.contaminated) == (13, [], False)
