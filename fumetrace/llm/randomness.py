@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from fumetrace.functions.formulas import number, text
+from fumetrace.functions.formulas import number, text, texts
 from fumetrace.llm.columns import let
 
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
@@ -44,13 +45,14 @@ def _total(values: str) -> str:
     return f"aggregate({values}, 0D, (total, one) -> total + one)"
 
 
-def _uniformity(cells: str) -> str:
-    """Pearson's test that the token fills these parts of its alphabet evenly, by Wilson and Hilferty's cube root."""
-    observed = "n - length(translate(token, cell, ''))"
+def _uniformity(counts: str, sizes: str) -> str:
+    """Pearson's test that parts of the alphabet of these sizes are filled evenly, by Wilson and Hilferty's root."""
+    terms = f"zip_with({counts}, sizes, (observed, n_symbols) -> k * observed * observed / n / n_symbols)"
     return let(
         _normal_tail("(cbrt(statistic / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom))"),
-        freedom=f"size({cells}) - 1D",
-        statistic=_total(f"transform({cells}, cell -> pow({observed}, 2) * k / (n * length(cell)))") + " - n",
+        sizes=sizes,
+        freedom="size(sizes) - 1D",
+        statistic=f"{_total(terms)} - n",
     )
 
 
@@ -60,6 +62,17 @@ def _independence(scores: str) -> str:
     return let("2 * " + _normal_tail(f"abs({_total(products)}) / sqrt(n - 1)"), scores=scores)
 
 
+def _encoding_of(token: str) -> str:
+    """The `name` and `alphabet` of the token's encoding, and the alphabet cut into `classes` by case."""
+    choices = []
+    for name, alphabet in ENCODINGS.items():
+        upper, lower = ("".join(filter(is_case, alphabet)) for is_case in (str.isupper, str.islower))
+        classes = texts(cell for cell in (alphabet.rstrip(upper + lower), upper, lower) if cell)
+        record = f"struct({text(name)} AS name, {text(alphabet)} AS alphabet, array({classes}) AS classes)"
+        choices.append(f"WHEN NOT rlike({token}, {text(f'[^{re.escape(alphabet)}]')}) THEN {record}")
+    return f"CASE {' '.join(choices)} END"
+
+
 def assess(token: str) -> str:
     """A struct of the token's `encoding` and the battery's `p_value`, which is small if the token is not random.
 
@@ -68,23 +81,20 @@ def assess(token: str) -> str:
     single symbols lack. Simes's rule combines the four. The token has two or more characters of the
     last of `ENCODINGS`.
     """
-    choices = []
-    for name, alphabet in ENCODINGS.items():
-        upper, lower = ("".join(filter(is_case, alphabet)) for is_case in (str.isupper, str.islower))
-        classes = ", ".join(text(cell) for cell in (alphabet.rstrip(upper + lower), upper, lower) if cell)
-        choices.append(f"struct({text(name)} AS name, {text(alphabet)} AS alphabet, array({classes}) AS classes)")
+    class_count = _total("slice(counts, instr(code.alphabet, cell), length(cell))")
     tests = [
-        _uniformity("split(code.alphabet, '')"),
-        _uniformity("code.classes"),
+        _uniformity("counts", "array_repeat(1, size(counts))"),
+        _uniformity(*(f"transform(code.classes, cell -> {value})" for value in (class_count, "length(cell)"))),
         _independence("transform(centred, value -> signum(value))"),
         _independence("transform(centred, value -> value / sqrt((k * k - 1) / 12))"),
     ]
     return let(
         "struct(code.name AS encoding, array_min(transform(ranked, (p, i) -> p * size(ranked) / (i + 1))) AS p_value)",
         token=token,
-        code=f"filter(array({', '.join(choices)}), choice -> translate(token, choice.alphabet, '') = '')[0]",
+        code=_encoding_of("token"),
         n="length(token)",
         k="double(length(code.alphabet))",
+        counts="transform(split(code.alphabet, ''), symbol -> n - octet_length(replace(token, symbol)))",
         centred="transform(split(token, ''), symbol -> instr(code.alphabet, symbol) - (k + 1) / 2)",
         ranked=f"sort_array(array({', '.join(tests)}))",
     )
