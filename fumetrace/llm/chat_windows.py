@@ -66,13 +66,15 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     last_use = f"if(position = 1 AND role = 'system', length, least(position + {budget.history_turns}, length))"
     own_section = f"(position - 1) DIV {size}"
     each_section = f"explode(sequence({own_section}, ({last_use} - 1) DIV {size})) AS section"
+    # A serial number lets equal rows fall into different slices. It is stored, so that a retried task sees the same.
+    told_apart = materialize(derive(long, serial="monotonically_increasing_id()"))
     cut = derive(
-        number_series(long, ["conv_id"], _ORDER).selectExpr("*", each_section),
+        number_series(told_apart, ["conv_id"], [*_ORDER, "serial"]).selectExpr("*", each_section),
         n_sections=f"(length - 1) DIV {size} + 1",
         carried=f"section > {own_section}",
         opens="position = 1",
     )
-    placed = whole.unionByName(cut.drop("position", "length"))
+    placed = whole.unionByName(cut.drop("serial", "position", "length"))
     record = f"struct({', '.join(_ORDER)}, carried, opens, tokens, body)"
     own_last = f"struct(NOT carried, NOT opens, {record} AS entry)"
     return summarize(placed, SECTION_KEY, turns=f"sort_array(collect_list({own_last})).entry")

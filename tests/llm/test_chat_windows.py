@@ -85,6 +85,13 @@ def test_ties_repeats_and_null_numbers_have_one_order(spark):
     assert conversation_digests(table(spark, [], COLUMNS)).collect() == []
 
 
+def test_copies_of_one_row_are_all_turns_when_they_fill_several_slices(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, 0, "system", "be brief"), *[(1, 1, "assistant", "again")] * 3000, (1, 2, "user", "stop")]
+    (digest,) = conversation_digests(table(spark, rows, COLUMNS)).collect()
+    assert digest[1:5] == digest_of([row[2:] for row in rows])
+
+
 @pytest.mark.archive
 def test_the_corpus_is_read_back_whole(spark, corpus):
     conversations = read_table(spark, corpus, "conversations")
