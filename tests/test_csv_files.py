@@ -186,6 +186,16 @@ def test_a_run_keeps_its_columns_whatever_headers_other_runs_have(spark, tmp_pat
         assert list(record.items())[len(schemas.REPORT) :] == list(extras[int(record["run_id"])].items())
 
 
+def test_each_file_of_a_large_layout_starts_with_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fumetrace.sources.results_csv._ROWS_PER_FILE", 8)
+    remarks = dict(enumerate(["a,b", '"', "one\r\ntwo", " padded ", "back\\slash", "é", "#7"], 1))
+    files = [file for run, remark in remarks.items() for file in handed_in(run, Remark=remark)]
+    report_files(frame(spark, "inbox_files", files), archive_of(spark), str(tmp_path), DAY)
+    records = delivered(tmp_path / "Results-20260115")
+    assert len(list(tmp_path.glob("Results-20260115/*/part-*"))) > 1
+    assert sorted((int(record["run_id"]), record["Remark"]) for record in records) == sorted([*remarks.items()] * 4)
+
+
 def test_loaded_pairs_form_an_archive_in_which_a_run_is_replaced(spark, tmp_path):
     config = write_config(tmp_path / "config")
 
