@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace.functions.formulas import summarize
-from fumetrace.sources.filesystem import make_temporary_folder
+from fumetrace.sources.filesystem import make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_cleanup_lock = Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scoped_tables: ContextVar[list[DataFrame]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -33,13 +43,23 @@ def work_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, and not at some later garbage collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark free a query's shuffle files when it ends, and not at some later garbage collection.
+
+    The setting belongs to the whole session, so of writes in several threads the last one restores it.
+    """
+    with _cleanup_lock:
+        if not _running_writes[spark]:
+            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _running_writes[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        with _cleanup_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,7 +68,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = work_folder(spark)
     with _releasing_shuffles(spark):
         rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    _scoped_tables.get([]).append(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _folder_of.pop(table, None):
+            remove_temporary_folder(table.sparkSession, path)
+
+
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a step, and release every table that the step materialized on its way there."""
+    interim: list[DataFrame] = []
+    token = _scoped_tables.set(interim)
+    try:
+        rows = step()
+    finally:
+        _scoped_tables.reset(token)
+    stored = materialize(rows)
+    release(*interim)
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 STAGING_FOLDER = "_staging"
 SUPERSEDED_FOLDER = "_superseded"
 
+_temporary_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as a Hadoop object."""
@@ -57,9 +59,20 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem, path = _resolve(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _temporary_folders.add(folder)
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `make_temporary_folder` made in this process. Any other path is refused."""
+    if folder not in _temporary_folders:
+        raise ValueError(f"{folder} is not a temporary folder of this application")
+    _temporary_folders.remove(folder)
+    filesystem, path = _resolve(spark, folder)
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that does not exist yet."""
     filesystem, target_path = _resolve(spark, target)

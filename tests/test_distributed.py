@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, pairwise
 from types import SimpleNamespace
 
@@ -19,9 +20,10 @@ from fumetrace.distributed.components import component_roots
 from fumetrace.distributed.iteration import ConvergenceError, until_settled
 from fumetrace.distributed.joins import null_safe_join, spread_join
 from fumetrace.distributed.runs import RUN_ROUTE, RunSizes
-from fumetrace.distributed.scratch import materialize, shared_folder
+from fumetrace.distributed.scratch import materialize, materialize_step, release, shared_folder
 from fumetrace.distributed.series import Running, exact_median, scan_series
 from fumetrace.functions.formulas import derive, summarize
+from fumetrace.sources.filesystem import remove_temporary_folder
 from tests.odd_archive import odd_tables
 from tests.support import EAGER_SKEW_SPLITTING, assert_same_rows, executed_plan, keyed, tuples, write_archive
 
@@ -139,3 +141,22 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_writes_in_several_threads_leave_the_settings_as_they_were(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ThreadPoolExecutor(4) as threads:
+        stored = list(threads.map(materialize, (spark.range(10**power).distinct() for power in range(6))))
+    assert (spark.conf.get(setting), stored[-1].count()) == ("false", 10**5)
+
+
+def test_only_tables_of_this_application_are_released(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("fumetrace.distributed.scratch.shared_folder", lambda _: str(tmp_path))
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, earlier = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(2))
+    result = materialize_step(lambda: materialize(materialize(given).union(earlier)))
+    assert (len(list(tmp_path.iterdir())), result.count(), earlier.count()) == (3, 5, 2)
+    release(given, earlier, result, result)
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        remove_temporary_folder(spark, f"{tmp_path}/given")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["given"]
