@@ -102,6 +102,12 @@ class TextBatch:
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         return self._spans(edges[0::2], edges[1::2])
 
+    def strings(self, words: Spans, word_bytes: bytes) -> pa.Array:
+        """The `words` that were found with `word_bytes`, as an array of strings."""
+        packed = self.data.translate(None, bytes(value for value in range(256) if not word_bytes[value]))
+        offsets = bounds_of(words.ends - words.starts).astype(np.int32)
+        return pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(packed))
+
     def lines(self) -> Spans:
         """The lines, each with the line feed that ends it."""
         ends = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord("\n")) + 1

@@ -1,7 +1,9 @@
-"""Each corpus operator applied to a whole table of a corpus folder, with one summary row per input row.
+"""Each corpus operator applied to a whole table of a corpus folder.
 
 A corpus folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations` as `<table>.parquet`.
-Long outputs are summarized by SHA-256 digests, so that two runs can be compared cheaply.
+Long outputs are summarized by SHA-256 digests, so that two runs can be compared cheaply. A query on
+documents or pages gives one row for each of theirs, except that the licence, benchmark and
+near-duplicate queries fold repeated rows into one, and that the filter audit only counts them.
 """
 
 from __future__ import annotations
@@ -11,19 +13,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fumetrace.distributed.joins import spread_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.llm.byte_bpe import Vocabulary, encode_texts
 from fumetrace.llm.chat_windows import SECTION_KEY, WindowBudget, format_windows, read_windows
 from fumetrace.llm.columns import literal_table
 from fumetrace.llm.decontamination import find_contamination
+from fumetrace.llm.filter_audit import audit_filters, flag_documents
 from fumetrace.llm.jaccard_join import JaccardJoin
 from fumetrace.llm.language_id import identify_languages, train_language_model
 from fumetrace.llm.license_scan import scan_licenses
 from fumetrace.llm.license_templates import FAMILY_NAMES
+from fumetrace.llm.periodic_runs import find_runs
 from fumetrace.llm.quality_classifier import add_statistics, score_quality, train_quality_model
 from fumetrace.llm.repetition_rules import judge_repetition
 from fumetrace.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets, fit_cutoffs
+from fumetrace.llm.toxicity import draw_examples, score_toxicity, train_toxicity_model
 from fumetrace.llm.url_filter import judge_urls
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -39,6 +45,13 @@ URL_RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
+# When each audited filter fails: too short, too repetitive, too many capitals, or markup symbols. E fails on copies.
+AUDITED_FILTERS = {
+    "A": "size(words) < 200",
+    "B": "100L * size(array_distinct(words)) < 50L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 3L * length(text)",
+    "D": "rlike(text, '[#$%&*|]')",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -184,3 +197,40 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, named by its smallest id."""
     components = JaccardJoin(read_table(spark, folder, "documents")).components
     return components.selectExpr("id AS doc_id", "size AS n_shingles", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a quarter of them are held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(f"NOT {_in_fold(2, 4)}")
+    model = train_toxicity_model(draw_examples(documents, labels))
+    return score_toxicity(documents, model).selectExpr(
+        "doc_id", f"{_in_fold(2, 4)} AS held_out", "toxicity AS score", "int(toxicity >= 0.3) AS predicted"
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what five filters remove at each step of each order, and how many good and toxic texts go."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    labels = read_table(spark, folder, "labels")
+    marks = summarize(labels, ["doc_id"], is_good="bool_or(quality = 1)", is_toxic="bool_or(toxic = 1)")
+    flagged = spread_join(flag_documents(documents, AUDITED_FILTERS, copy_flag="E"), marks, ["doc_id"])
+    losses = {"good_lost": "is_good", "toxic_lost": "is_toxic"}
+    return audit_filters(flagged, [*AUDITED_FILTERS, "E"], "lang", losses).drop("filter")
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all its runs and of its text without the repeats."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS rank, run.start, run.period, run.length)))"
+    listed = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return derive(find_runs(documents.select("doc_id", "text")), longest=longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+        "n_dropped",
+    )

@@ -14,7 +14,7 @@ MAY_BE_NULL = {"first_word", "last_word", "rule"}
 NULL_ROWS = {
     "documents": ("doc_id long, text string, lang string", [(-1, None, None), (2**63 - 1, None, "en")]),
     "pages": ("page_id long, url string", [(-1, None), (2**63 - 1, None)]),
-    "labels": ("doc_id long, quality int", [(-1, None), (None, 1)]),
+    "labels": ("doc_id long, quality int, toxic int", [(-1, None, None), (None, 1, 1)]),
     "benchmark": ("item_id long, text string", [(None, None)]),
 }
 
@@ -40,6 +40,7 @@ def folder(spark, tmp_path_factory) -> str:
         queries.benchmark_overlap,
         queries.language_predictions,
         queries.near_duplicate_components,
+        queries.toxicity_scores,
     ],
 )
 def test_null_rows_get_complete_results(spark, folder, query):
