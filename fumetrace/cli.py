@@ -20,8 +20,8 @@ from fumetrace.jobs.files import (
     catalog_limits,
     load_files,
     load_pairs,
-    report_files,
     report_folder,
+    report_pair,
     store_configuration,
 )
 from fumetrace.jobs.reanalysis import plan_reanalysis
@@ -34,7 +34,7 @@ from fumetrace.session import build_session
 from fumetrace.sources.archive import Archive
 from fumetrace.sources.config_files import read_configuration
 from fumetrace.sources.filesystem import publish
-from fumetrace.sources.folders import scan_pair, scan_runs
+from fumetrace.sources.folders import scan_runs
 from fumetrace.sources.inbox import HEADERS
 from fumetrace.streaming.inbox import InboxReports
 from fumetrace.streaming.ingest import ReadingIngest
@@ -94,9 +94,9 @@ def _date(args: argparse.Namespace) -> date:
 
 
 def _pair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Report one export and one register as dated CSV."""
-    files = scan_pair(spark, args.export, args.register)
-    report_files(files, read_configuration(spark, args.config), args.output, _date(args), _rules(args))
+    """Report one export and one register as one dated CSV file."""
+    configuration = read_configuration(spark, args.config)
+    report_pair(args.export, args.register, configuration, args.output, _date(args), _rules(args))
 
 
 def _folder(spark: SparkSession, args: argparse.Namespace) -> None:

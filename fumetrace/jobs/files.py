@@ -18,8 +18,8 @@ from fumetrace.sources import inbox
 from fumetrace.sources.archive import Archive, loaded_lines
 from fumetrace.sources.config_files import read_configuration
 from fumetrace.sources.filesystem import publish
-from fumetrace.sources.folders import scan_runs
-from fumetrace.sources.results_csv import write_results_with_extras
+from fumetrace.sources.folders import scan_pair, scan_runs
+from fumetrace.sources.results_csv import write_results_file, write_results_with_extras
 from fumetrace.sources.revisions import KeyedTable
 from fumetrace.sources.run_tables import publish_by_run
 
@@ -86,6 +86,14 @@ def list_extra_cells(report: DataFrame) -> DataFrame:
     return report.selectExpr(*schemas.REPORT_KEY, f"inline({' || '.join(listed)})")
 
 
+def _report_and_quarantine(
+    files: DataFrame, configuration: Archive, output_folder: str, report_date: date, rules: Rules
+) -> DataFrame:
+    records = _current_records(files)
+    publish_by_run(inbox.quarantined(records), output_folder, f"Quarantine-{report_date:%Y%m%d}")
+    return materialize(report_of_records(records, configuration, rules))
+
+
 def report_files(
     files: DataFrame, configuration: Archive, output_folder: str, report_date: date, rules: Rules = USUAL
 ) -> DataFrame:
@@ -93,13 +101,26 @@ def report_files(
 
     Rejected files and malformed records go to `Quarantine-YYYYMMDD`. A rerun replaces both.
     """
-    records = _current_records(files)
-    publish_by_run(inbox.quarantined(records), output_folder, f"Quarantine-{report_date:%Y%m%d}")
-    report = materialize(report_of_records(records, configuration, rules))
+    report = _report_and_quarantine(files, configuration, output_folder, report_date, rules)
     write_results_with_extras(report, inbox.EXTRAS, output_folder, report_date)
     return report
 
 
+def report_pair(
+    export_file: str,
+    register_file: str,
+    configuration: Archive,
+    output_folder: str,
+    report_date: date,
+    rules: Rules = USUAL,
+) -> DataFrame:
+    """`report_files` for one export and one register, which are delivered as the single file `Results-YYYYMMDD.csv`."""
+    files = scan_pair(configuration.spark, export_file, register_file)
+    report = _report_and_quarantine(files, configuration, output_folder, report_date, rules)
+    write_results_file(report, inbox.EXTRAS, output_folder, report_date)
+    return report
+
+
 def report_folder(
     spark: SparkSession,
     input_folder: str,

@@ -1,7 +1,9 @@
 """Exports and registers as CSV files in folders, read into the same form as the inbox table.
 
 Tasks list, open and write the files themselves, through PyArrow's file systems. Spark's own file
-sources would gather the whole listing in one process, and pass over files of zero bytes.
+sources would gather the whole listing in one process, and pass over files of zero bytes. The tree is
+listed one level at a time, the current files are picked from that listing, and only then are they
+dealt out to the tasks by size and opened.
 """
 
 from __future__ import annotations
@@ -9,7 +11,8 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 from posixpath import dirname
 
 import pyarrow as pa
@@ -19,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fumetrace.distributed.layout import over_all_partitions
+from fumetrace.distributed.layout import in_equal_shares, over_all_partitions
 from fumetrace.distributed.scratch import materialize
-from fumetrace.functions.formulas import text
+from fumetrace.functions.formulas import derive, text
 from fumetrace.schemas import BOOLEAN, LONG, TEXT, table
-from fumetrace.sources.filesystem import make_folder, store_and_path
-from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_contents
+from fumetrace.sources.filesystem import exists, make_folder, store_and_path
+from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, IS_PICKED, REGISTER, current_contents, current_files
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,7 +36,11 @@ Batches = Iterator[pa.RecordBatch]
 
 # `<run>/export.csv`, `<run>/export (2).csv`, `<run>/export/<file>` or `run_id=<run>/kind=export/<file>`.
 _RUN_FILE = text(rf"/(?:run_id=)?(-?[0-9]+)/(?:kind=)?({EXPORT}|{REGISTER})[^/]*(?:/[^/]+)?$")
-_ENTRIES = table(path=TEXT, is_file=BOOLEAN, changed_millis=LONG)
+_ENTRIES = table(path=TEXT, is_file=BOOLEAN, n_bytes=LONG, changed_millis=LONG)
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_TASK = 32 << 20
+# Opening a file takes about as long as splitting this much text into records.
+_OPENING_BYTES = 16 << 10
 _RUNS_PER_FOLDER = 1000
 
 
@@ -45,67 +52,85 @@ def _open_store(store: str, path: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
-def _contents(store: str, location: str, recursive: bool) -> Iterator[dict]:
-    """What a folder holds, except for hidden names. A file stands for itself."""
+def _entries(store: str, location: str) -> Iterator[dict]:
+    """The files and folders directly in a folder, except for hidden names. A file stands for itself."""
     filesystem, path = _open_store(store, location)
     itself = filesystem.get_file_info(path)
-    for info in [itself] if itself.is_file else filesystem.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        if not re.search("/[._]", rest := info.path.removeprefix(path)):
-            yield {"path": location + rest, "is_file": info.is_file, "changed_millis": (info.mtime_ns or 0) // 10**6}
+    for info in [itself] if itself.is_file else filesystem.get_file_info(fs.FileSelector(path)):
+        name = info.path.removeprefix(path)
+        if info.type in (fs.FileType.File, fs.FileType.Directory) and not name.startswith(("/.", "/_")):
+            yield dict(zip(_ENTRIES.names, (location + name, info.is_file, info.size, (info.mtime_ns or 0) // 10**6)))
 
 
-def _list_folders(batches: Batches, store: str, recursive: bool) -> Batches:
-    """Replace each folder by its contents. Files pass through."""
-    for batch in batches:
-        for entry in batch.to_pylist():
-            found = [entry] if entry["is_file"] else list(_contents(store, entry["path"], recursive))
-            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_ENTRIES))
-
-
-def _list_files(spark: SparkSession, store: str, root: str) -> DataFrame:
-    """The files at or below `root`. One task names what lies directly in it, and all tasks share the rest."""
-    start = spark.range(1, numPartitions=1).selectExpr(f"{text(root)} AS path").to(_ENTRIES)
-    top = start.mapInArrow(partial(_list_folders, store=store, recursive=False), _ENTRIES)
-    below = over_all_partitions(top, ["path"]).mapInArrow(partial(_list_folders, store=store, recursive=True), _ENTRIES)
-    return below.where("is_file")
+def _list_folders(batches: Batches, store: str) -> Batches:
+    """Replace each `path` by its entries."""
+    entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in _entries(store, path))
+    while found := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_ENTRIES))
 
 
-def _scan(spark: SparkSession, location: str, run_id: str, kind: str) -> DataFrame:
-    """The files for whose `path` the formula gives a run. A file is opened only if its content is asked for.
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `store`, `path`, `n_bytes` and `changed_millis` of every file at or below a location.
 
-    A byte that is no valid UTF-8 spoils only its own character.
+    The folders of each level are shared out anew, so a tree is listed by all tasks even if it hangs
+    from a single subfolder. Each level is stored, so a lost executor cannot change the listing.
     """
+    if not exists(spark, location):
+        raise FileNotFoundError(location)
     store, root = store_and_path(spark, location)
-
-    def read(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for name in (name for batch in paths for name in batch.to_pylist()):
-            filesystem, path = _open_store(store, name)
-            with filesystem.open_input_file(path) as file:
-                yield pa.array([file.read().decode(errors="replace")])
-
-    named = _list_files(spark, store, root).selectExpr(
+    folders, levels = spark.range(1, numPartitions=1).selectExpr(f"{text(root)} AS path"), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(partial(_list_folders, store=store), _ENTRIES)))
+        deeper = levels[-1].where("NOT is_file").select("path")
+        if deeper.isEmpty():
+            return derive(reduce(DataFrame.union, levels).where("is_file"), store=text(store)).drop("is_file")
+        folders = over_all_partitions(deeper, ["path"])
+
+
+def _as_inbox(files: DataFrame, run_id: str, kind: str) -> DataFrame:
+    """The listed files for whose `path` the formula gives a run, in the form of the inbox but without contents."""
+    return files.selectExpr(
         "xxhash64(path) AS file_id",
         f"try_cast({run_id} AS BIGINT) AS run_id",
         f"{kind} AS kind",
         "path AS file_name",
         "TIMESTAMP_NTZ '1970-01-01' + changed_millis * INTERVAL 1 MILLISECOND AS arrived_at",
-    )
-    return materialize(named.where("run_id IS NOT NULL")).withColumn("content", F.arrow_udf(read, TEXT)("file_name"))
+        "store",
+        "n_bytes",
+    ).where("run_id IS NOT NULL")
+
+
+def _with_contents(files: DataFrame) -> DataFrame:
+    """Open each picked file in the task that holds its row. A byte that is no UTF-8 spoils only its own character."""
+
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for stores, names in batches:
+            for store, name in zip(stores.to_pylist(), names.to_pylist()):
+                filesystem, path = _open_store(store, name)
+                with filesystem.open_input_file(path) as file:
+                    yield pa.array([file.read().decode(errors="replace")])
+
+    content = F.arrow_udf(read, TEXT)("store", "file_name")
+    return files.withColumns({"content": content, IS_PICKED: F.lit(True)}).drop("store")
 
 
 def scan_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The exports and registers below `root`, which holds at any depth a folder per run, named by its number.
+    """Each run's current export and register below `root`, which holds at any depth a folder per run.
 
-    Within a run's folder, names start with `export` or `register`; other files are never opened. Of
-    several files of one kind, the one changed last is the current one.
+    That folder is named by the run's number, and the names within it start with `export` or
+    `register`. Of several files of one kind, the one changed last is current. No other file is ever
+    opened. Every task gets about the same number of bytes to read, and the contents are not shuffled.
     """
-    return _scan(spark, root, *(f"regexp_extract(path, {_RUN_FILE}, {group})" for group in (1, 2)))
+    listed = _as_inbox(list_files(spark, root), *(f"regexp_extract(path, {_RUN_FILE}, {group})" for group in (1, 2)))
+    current = in_equal_shares(current_files(listed), f"n_bytes + {_OPENING_BYTES}", "file_name", _BYTES_PER_TASK)
+    return _with_contents(current)
 
 
 def scan_pair(spark: SparkSession, export_file: str, register_file: str, run_id: int = 1) -> DataFrame:
     """One run's export and register, under whatever names they have."""
-    export = _scan(spark, export_file, str(run_id), text(EXPORT))
-    return export.union(_scan(spark, register_file, str(run_id), text(REGISTER)))
+    files = {EXPORT: export_file, REGISTER: register_file}
+    export, register = (_as_inbox(list_files(spark, file), str(run_id), text(kind)) for kind, file in files.items())
+    return _with_contents(current_files(export.union(register)))
 
 
 def _write_files(batches: Batches, store: str) -> Batches:

@@ -18,6 +18,8 @@ from fumetrace.schemas import BOOLEAN, EXTRA_CELLS, LONG, TEXT
 EXPORT, REGISTER = "export", "register"
 HEADERS = {EXPORT: schemas.EXPORT_HEADERS, REGISTER: schemas.REGISTER_HEADERS}
 IS_KNOWN_KIND = f"kind IN ({texts(HEADERS)})"
+# A table with this column holds only current files, and has spread them over the tasks before reading them.
+IS_PICKED = "is_picked"
 
 _FILE = schemas.subset(schemas.INBOX_FILES, "run_id", "file_id", "kind", "file_name")
 QUARANTINE = schemas.table(_FILE, record_no=LONG, reason=TEXT, text=TEXT)
@@ -57,6 +59,8 @@ def current_files(files: DataFrame) -> DataFrame:
 
 def current_contents(files: DataFrame) -> DataFrame:
     """`current_files`, spread evenly over tasks. The work in a file is far larger than its stored size suggests."""
+    if IS_PICKED in files.columns:
+        return files
     current = current_files(files.selectExpr("run_id", "kind", "arrived_at", "file_id"))
     return over_all_partitions(files.join(current, "file_id", "left_semi"), ["file_id"])
 

@@ -121,10 +121,10 @@ def write_config(folder: Path, settings=SETTINGS, conversions=CONVERSIONS) -> st
     return str(folder)
 
 
-def delivered(folder: Path) -> list[dict]:
-    """The records of a delivery, read without Spark."""
+def delivered(location: Path) -> list[dict]:
+    """The records of a delivery, which is one file or a folder of them, read without Spark."""
     records = []
-    for part in folder.rglob("*.csv"):
+    for part in [location] if location.is_file() else location.glob("*.csv"):
         with part.open(encoding="utf-8", newline="") as file:
             records += csv.DictReader(file)
     return records

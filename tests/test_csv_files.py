@@ -15,7 +15,8 @@ from fumetrace import Archive, Calculation, schemas
 from fumetrace.jobs.files import catalog_limits, list_extra_cells, load_files, load_pairs, report_files, report_folder
 from fumetrace.jobs.report import deliver_report, store_report
 from fumetrace.operators.limits import ConfigurationError
-from fumetrace.plans.deliveries import results_csv_export
+from fumetrace.plans.deliveries import qc_tables_from_files, results_csv_export
+from fumetrace.rules import PVC_FILTER
 from fumetrace.schemas import EXPORT_HEADERS, REGISTER_HEADERS
 from fumetrace.sources import inbox
 from fumetrace.sources.config_files import read_configuration
@@ -192,10 +193,36 @@ def test_each_file_of_a_large_layout_starts_with_the_header(spark, tmp_path, mon
     files = [file for run, remark in remarks.items() for file in handed_in(run, Remark=remark)]
     report_files(frame(spark, "inbox_files", files), archive_of(spark), str(tmp_path), DAY)
     records = delivered(tmp_path / "Results-20260115")
-    assert len(list(tmp_path.glob("Results-20260115/*/part-*"))) > 1
+    assert len(list(tmp_path.glob("Results-20260115/part-*"))) > 1
     assert sorted((int(record["run_id"]), record["Remark"]) for record in records) == sorted([*remarks.items()] * 4)
 
 
+def test_a_delivery_without_usable_runs_holds_only_the_header(spark, tmp_path):
+    report_files(frame(spark, "inbox_files", handed_in(1)[:1]), archive_of(spark), str(tmp_path), DAY)
+    (file,) = tmp_path.glob("Results-20260115/*.csv")
+    assert file.read_text("utf-8") == ",".join(schemas.REPORT.names) + "\n"
+
+
+def test_the_qc_tables_of_handed_in_files_worked_by_hand(spark, tmp_path):
+    def line(*cells, rsd="1.0", **others):
+        return reading(*cells, rsd=rsd, **others)
+
+    measured = [line("HIGH20", 21, nominal=20, rsd=None), line("HIGH50", 40, nominal=50), line("QCB-PVC", 1, rsd=None)]
+    measured += [line(f"QC{no}-PVC", conc, nominal=100, rsd=None) for no, conc in enumerate([96, 102, 50])]
+    # Iron's limit is 0.3. The strongest standard lacks its extra cell, and the weakest is recovered badly.
+    measured += [line("LSD-1", 0.3, nominal=0.3, rsd="N/A"), line("LSD-2", 0.22, nominal=0.2)]
+    measured += [line("LSD-3", 0.1, nominal=0.1), line("LSD-4", 0.1, nominal=0.05)]
+    exported = as_csv(EXPORT_HEADERS | {"rsd": "RSD"}, measured)
+    files = [inbox_file(1, 7, "export", exported), handed_in(7)[1], inbox_file(2, 8, "export", exported)]
+    found = keyed(qc_tables_from_files(spark, write_archive(tmp_path, inbox_files=files)), "qc_table")
+    spread = 0.06 / 2**0.5
+    assert {name: (row.run_id, *row[2:]) for name, row in found.items()} == {
+        "calibration_ceilings": (7, "Fe", None, 2, 1, 20, *[None] * 7),
+        "qc_recovery_stats": approx((7, "Fe", PVC_FILTER, 3, 2, None, 0.98, spread, spread / 0.49, True, *[None] * 3)),
+        "best_low_standards": approx((7, "Fe", None, None, 2, None, 1.1, None, None, None, 8, 0.2, 0.3)),
+    }
+
+
 def test_loaded_pairs_form_an_archive_in_which_a_run_is_replaced(spark, tmp_path):
     config = write_config(tmp_path / "config")
 
