@@ -58,6 +58,11 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def portions(costs: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The numbers of the items in consecutive portions. A portion exceeds `limit` by one item's cost at most."""
+    return np.split(np.arange(len(costs)), np.flatnonzero(np.diff(np.cumsum(costs) // limit)) + 1)
+
+
 def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     """The values as consecutive lists of these sizes."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)

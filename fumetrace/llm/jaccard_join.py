@@ -3,14 +3,15 @@
 The n-grams stand in one global order, rare ones first, which is cut into fragments (Rong et al.,
 "Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics", 2017). A document is
 stored as one segment per fragment. The overlap of two documents is counted in each fragment
-separately and summed per pair. Three exact steps keep the work near the size of the corpus:
+separately and summed per pair. Exact steps keep the work near the size of the corpus:
 
 1. Equal sets are joined once, through their smallest id.
 2. A set with too many n-grams that no other set has is left out before the order is built.
-3. Two sets are compared only if they share an n-gram early enough in the order to reach the
-   threshold, and if their bit signatures are close enough.
+3. N-grams that occur in just the same sets, like those of a shared paragraph, become one weighted token.
+4. Two sets meet only if they have similar sizes and share a token early enough in the order to reach
+   the threshold. They meet in blocks, and become a pair only if their signatures are close.
 
-N-grams are compared by 64-bit hashes, and whole sets by 128-bit digests.
+N-grams and tokens are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
 
 from __future__ import annotations
@@ -25,15 +26,21 @@ from pyspark.sql import functions as F
 
 from fumetrace.distributed.components import component_roots
 from fumetrace.distributed.joins import last_per_group, spread_join
-from fumetrace.distributed.scratch import materialize
+from fumetrace.distributed.scratch import materialize, release
 from fumetrace.functions.formulas import derive, quoted, summarize
 from fumetrace.llm.batches import NON_SPACE, TextBatch, as_lists, bounds_of, map_texts, mix, ngram_hashes, ranges
 from fumetrace.llm.columns import broadcast_if_few, join_on_text, keyed_texts
+from fumetrace.llm.set_signatures import MAX_WEIGHT, close_pairs, sign
 
 # Each doubling of the document frequency starts new fragments, one for each value of a hash's top bits.
 _FRAGMENT_BITS = 2
-# A set's signature has this many words of 64 bits.
-_SIGNATURE_WORDS = 16
+# The sets that may meet form lists: one per token and `size_class`, the binary logarithm of a pair's smaller size.
+_LIST = ["token", "size_class"]
+# A block holds up to this many sets and words of signatures.
+_BLOCK_SETS = 256
+_BLOCK_WORDS = 1 << 16
+# Lists with fewer meetings than this are not worth merging.
+_MANY_MEETINGS = 100_000
 
 
 def _ngram_sets(texts: pa.Array, n: int, share: float) -> dict:
@@ -71,21 +78,69 @@ def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in kept})
 
 
+def _undirected(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id").distinct()
+
+
 def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     """Set `component_id` to the root of `node`, which is its own root if `roots` does not list it."""
     joined = spread_join(rows, roots.withColumnRenamed("node", node), [node])
     return derive(joined, component_id=f"coalesce(root, {node})").drop("root")
 
 
-def _signatures(segments: DataFrame) -> DataFrame:
-    """Per set, the number of n-grams that it shares with any other, and their parity in each bucket of hashes.
+def _tokens(postings: DataFrame) -> DataFrame:
+    """Each `token` with its `fragment`, and as `gram` one of the n-grams that it stands for.
 
-    Two sets differ in at least as many n-grams as their parities do in bits (Sandes, Teodoro and Melo, 2020).
+    N-grams of one set alone come first in the order. They add to no overlap and get no token.
     """
-    grams = segments.selectExpr("id", "explode(grams) AS gram")
-    bits = derive(grams, word=f"pmod(shiftright(gram, 6), {_SIGNATURE_WORDS})", bit="shiftleft(1L, int(gram & 63))")
-    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0))" for word in range(_SIGNATURE_WORDS))
-    return summarize(bits, ["id"], n_shared="count(*)", parities=f"array({words})")
+    holders = {"n_sets": "count(*)", "first_id": "min(id)", "all_ids": "bit_xor(xxhash64(id))"}
+    shared = summarize(postings, ["gram"], **holders).where("n_sets > 1")
+    bundles = summarize(shared, list(holders), gram="min(gram)", n_grams="count(*)")
+    return derive(
+        bundles.selectExpr("*", f"explode(sequence(0, n_grams - 1, {MAX_WEIGHT})) AS n_taken"),
+        token=f"(xxhash64(gram, n_taken) & ~{MAX_WEIGHT}) | least(n_grams - n_taken, {MAX_WEIGHT})",
+        fragment=f"shiftleft(int(log2(n_sets)), {_FRAGMENT_BITS}) + int(shiftright(token, {64 - _FRAGMENT_BITS}))",
+    ).select("gram", "token", "fragment")
+
+
+def _crowds(contested: DataFrame) -> DataFrame:
+    """The groups of lists with one `leader` that mostly hold the same sets, which would meet again and again."""
+    group = ["leader", "size_class"]
+    members = summarize(contested, [*group, "id"], n_meetings="sum(n_sets) FILTER (WHERE is_outsider)")
+    sized = summarize(members, group, apart="sum(n_meetings)", merged="count(n_meetings) * count(*)")
+    return sized.where(f"apart >= greatest(2 * merged, {_MANY_MEETINGS})").selectExpr(*group, "true AS is_crowd")
+
+
+def _blocks(contested: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each list's outsiders and insiders, cut into blocks of `sets` with signatures of the list's `width`.
+
+    A signature has two to four bits per n-gram, so it never fills up. It is narrower only in a short
+    list of sets that each stand in very many lists, where it would cost more than the pairs it spares.
+    """
+    placed = derive(
+        contested,
+        width="shiftleft(1, int(greatest(4, least(size_class - 4, ceil(log2(2 * n_sets + 4 * grams_per_list))))))",
+        capacity=f"least({_BLOCK_SETS}, {_BLOCK_WORDS} DIV width + 1)",
+        block="pmod(xxhash64(id), ceil(if(is_outsider, n_outsiders, n_sets - n_outsiders) / capacity))",
+        n_lanes="int(ceil(least(n_sets / capacity, 2 * sqrt(n_sets / capacity))))",
+    )
+    wanted = segments.join(placed.select("id", "width").distinct(), "id")
+    whole = summarize(wanted, ["id", "width"], n_shared="max(remaining)", tokens="flatten(collect_list(tokens))")
+    signed = whole.withColumn("parities", F.arrow_udf(sign, "array<long>")("tokens", "width")).drop("tokens")
+    return summarize(
+        placed.join(signed, ["id", "width"]),
+        [*_LIST, "width", "n_lanes", "is_outsider", "block"],
+        sets="collect_list(struct(id, xxhash64(component_id) AS family, size, remaining, n_shared, parities))",
+    )
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Each block of outsiders beside each block of its list, once. A long list spreads over the tasks in lanes."""
+    outsiders = blocks.where("is_outsider").selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
+    others = _as_other(derive(blocks, lane="int(block % n_lanes)"), *_LIST, "lane")
+    met = outsiders.join(others, [*_LIST, "lane"]).where("block <= other_block OR NOT other_is_outsider")
+    is_same = "other_is_outsider AND block = other_block AS is_same"
+    return met.selectExpr("size_class", "width", is_same, "sets", "other_sets")
 
 
 class JaccardJoin:
@@ -122,56 +177,68 @@ class JaccardJoin:
         return f"{100 + self.min_percent} * {overlap} >= {self.min_percent} * ({size} + {other_size})"
 
     @cached_property
-    def members(self) -> DataFrame:
-        """Per document `id`, the `size` of its set and the smallest id with the same set, as `representative`."""
-        identity = ["digest", "digest_rest"]
-        sets = self._sets(self._texts, "size long, digest long, digest_rest long")
-        documents = materialize(last_per_group(sets, ["id"], ["text_key"], n_rows="count(*)"))
-        firsts = summarize(documents.where("size > 0"), identity, representative="min(id)")
-        return materialize(derive(spread_join(documents, firsts, identity), representative="nvl(representative, id)"))
-
-    def _linkable(self) -> DataFrame:
-        """The representatives that are not ruled out by n-grams of their own.
+    def _screened(self) -> tuple[DataFrame, DataFrame]:
+        """The `members`, and the representatives that their own n-grams do not rule out, from one pass over the texts.
 
         Only a leading range of the hashes is counted, half as wide again as the share that rules a
         set out. That settles most sets for a fraction of the shuffle, and the rest just stay in.
         """
-        own_percent = 100 - self.min_percent
-        leading = self._sets(self._texts, "digest long, grams array<long>", share=1.5 * own_percent / 100)
-        postings = leading.selectExpr("digest", "explode(grams) AS gram")
+        own_percent, identity = 100 - self.min_percent, ["digest", "digest_rest"]
+        columns = "size long, digest long, digest_rest long, grams array<long>"
+        scanned = materialize(self._sets(self._texts, columns, share=1.5 * own_percent / 100))
+        documents = last_per_group(scanned.drop("grams"), ["id"], ["text_key"], n_rows="count(*)")
+        firsts = summarize(documents.where("size > 0"), identity, representative="min(id)")
+        members = materialize(derive(spread_join(documents, firsts, identity), representative="nvl(representative, id)"))
+
+        postings = scanned.selectExpr("digest", "explode(grams) AS gram")
         owners = summarize(postings, ["gram"], digest="min(digest)", last_digest="max(digest)")
         own = summarize(owners.where("digest = last_digest"), ["digest"], n_own="count(*)")
-        counted = spread_join(self.members.where("id = representative AND size > 0"), own, ["digest"])
-        return materialize(counted.where(f"100 * nvl(n_own, 0) <= {own_percent} * size").select("id", "text_key"))
+        counted = spread_join(members.where("id = representative AND size > 0"), own, ["digest"])
+        linkable = materialize(counted.where(f"100 * nvl(n_own, 0) <= {own_percent} * size").select("id", "text_key"))
+        release(scanned)
+        return members, linkable
+
+    @property
+    def members(self) -> DataFrame:
+        """Per document `id`, the `size` of its set and the smallest id with the same set, as `representative`."""
+        return self._screened[0]
 
     @cached_property
     def _segments(self) -> DataFrame:
-        """Per `id` and `fragment`, the sorted `grams`, and as `remaining` the number in this and all later fragments.
+        """Per `id` and `fragment`, the `tokens`, and as `remaining` the n-grams in this and all later fragments.
 
-        N-grams of one document alone come first in the order. They add to no overlap and are not stored.
+        `prefix` lists the tokens that can be the first one which the set shares with a partner. A set has `n_early`.
         """
-        texts = join_on_text(self._texts, self._linkable(), "id", "text", "left_semi").select("id", "text").distinct()
+        texts = join_on_text(self._texts, self._screened[1], "id", "text", "left_semi").select("id", "text").distinct()
         sets = materialize(self._sets(texts, "size long, grams array<long>"))
         postings = sets.selectExpr("id", "size", "explode(grams) AS gram")
-        frequencies = summarize(postings, ["gram"], n_sets="count(*)").where("n_sets > 1")
-        fragment = f"shiftleft(int(log2(n_sets)), {_FRAGMENT_BITS}) + int(shiftright(gram, {64 - _FRAGMENT_BITS}))"
-        placed = spread_join(postings, frequencies.selectExpr("gram", f"{fragment} AS fragment"), ["gram"], "inner")
-        cut = summarize(placed, ["id", "size", "fragment"], grams="sort_array(collect_list(gram))")
-        return materialize(derive(cut, remaining="sum(size(grams)) OVER (PARTITION BY id ORDER BY fragment DESC)"))
+        tokens = materialize(_tokens(postings))
+        ordered = derive(
+            spread_join(postings, tokens, ["gram"], "inner"),
+            remaining=f"sum(token & {MAX_WEIGHT}) OVER (PARTITION BY id ORDER BY fragment DESC, token DESC)",
+        )
+        cut = summarize(
+            ordered,
+            ["id", "size", "fragment"],
+            tokens="collect_list(token)",
+            prefix=f"collect_list(struct(token, remaining)) FILTER (WHERE 100 * remaining >= {self.min_percent} * size)",
+            remaining="max(remaining)",
+        )
+        segments = materialize(derive(cut, n_early="sum(size(prefix)) OVER (PARTITION BY id)"))
+        release(sets, tokens)
+        return segments
 
     def _prefixes(self) -> DataFrame:
-        """The n-grams that can be the first one which a set shares with a partner, with how many remain from there."""
-        early = f"100 * remaining >= {self.min_percent} * size"
-        grams = self._segments.where(early).selectExpr("id", "size", "remaining", "posexplode(grams) AS (place, gram)")
-        return grams.selectExpr("gram", "id", "size", "remaining - place AS remaining").where(early)
+        """One row per set and token of its prefix, with how many n-grams remain from there."""
+        return self._segments.selectExpr("id", "size", "n_early", "inline(prefix)")
 
     def _verified(self, candidates: DataFrame, segments: DataFrame) -> DataFrame:
         """The candidate pairs that link. Each fragment counts its own part of an overlap."""
-        ours = segments.select("id", "size", "fragment", "grams")
+        ours = segments.select("id", "size", "fragment", "tokens")
         halves = spread_join(candidates, ours, ["id"], "inner")
         parts = spread_join(halves, _as_other(ours, "fragment"), ["other_id", "fragment"], "inner")
-        pair = ["id", "other_id", "size", "other_size"]
-        summed = summarize(parts, pair, overlap="sum(size(array_intersect(grams, other_grams)))")
+        part = f"aggregate(array_intersect(tokens, other_tokens), 0L, (n, token) -> n + (token & {MAX_WEIGHT}))"
+        summed = summarize(parts, ["id", "other_id", "size", "other_size"], overlap=f"sum({part})")
         return summed.where(self._is_enough("overlap")).selectExpr(
             "id", "other_id", "overlap", "overlap / (size + other_size - overlap) AS similarity"
         )
@@ -179,62 +246,70 @@ class JaccardJoin:
     def _likely_pairs(self) -> DataFrame:
         """A few promising partners per set, which are enough to connect a family of near copies.
 
-        Each n-gram proposes two of its sets: the one with the least that is rarer, and one by lot.
+        Each token proposes two of its sets: the one with the least that is rarer, and one by lot.
         """
         record = "id, size, remaining"
         leaders = summarize(
             self._prefixes(),
-            ["gram"],
+            ["token"],
             central=f"min(struct(-remaining / size AS lot, {record}))",
             drawn=f"min(struct(double(xxhash64(id)) AS lot, {record}))",
-        ).selectExpr("gram", "inline(array(central, drawn))")
-        proposed = spread_join(self._prefixes(), _as_other(leaders.drop("lot"), "gram"), ["gram"], "inner")
+        ).selectExpr("token", "inline(array(central, drawn))")
+        proposed = spread_join(self._prefixes(), _as_other(leaders.drop("lot"), "token"), ["token"], "inner")
         possible = proposed.where(f"id != other_id AND {self._is_enough('least(remaining, other_remaining)')}")
         ranked = derive(
-            summarize(possible, ["id", "other_id"], votes="count(*)"),
+            summarize(possible, ["id", "other_id"], votes=f"sum(token & {MAX_WEIGHT})"),
             place="row_number() OVER (PARTITION BY id ORDER BY votes DESC, other_id)",
         )
-        ends = ("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
-        return ranked.where("place <= 3").selectExpr(*ends).distinct()
+        return _undirected(ranked.where("place <= 3"))
 
-    def _contested(self, prefixes: DataFrame) -> DataFrame:
-        """The postings that could link two components, with their n-gram's `largest` component and `n_blocks`."""
-        shares = summarize(prefixes, ["gram", "component_id"], n="count(*)", size="min(size)", reach="max(remaining)")
-        contested = summarize(
+    def _contested(self, postings: DataFrame) -> DataFrame:
+        """The postings that could link two components, with their list's `n_sets`, `n_outsiders` and `leader`.
+
+        An outsider is not of the list's largest component. A list needs a set that can be the smaller
+        one of a pair, which takes a token still earlier in the order.
+        """
+        can_lead = f"FILTER (WHERE size < shiftleft(2L, size_class) AND {self._is_enough('remaining', 'size', 'size')})"
+        shares = summarize(
+            postings,
+            [*_LIST, "component_id"],
+            n="count(*)",
+            n_grams="sum(size)",
+            n_early="sum(n_early)",
+            leader="min(xxhash64(id))",
+            least_size=f"min(size) {can_lead}",
+            reach=f"max(remaining) {can_lead}",
+        )
+        lists = summarize(
             shares,
-            ["gram"],
+            _LIST,
             largest="max(struct(n, component_id)).component_id",
-            n_components="count(*)",
-            n_blocks="int(ceil(sqrt(sum(n) / 16)))",
-            least_size="min(size)",
+            n_sets="sum(n)",
+            n_outsiders="sum(n) - max(n)",
+            grams_per_list="sum(n_grams) DIV sum(n_early)",
+            leader="min(leader)",
+            least_size="min(least_size)",
             reach="max(reach)",
-        ).where("n_components > 1")
+        ).where("n_outsiders > 0 AND reach IS NOT NULL")
         suits_best_partner = self._is_enough("least(remaining, reach)", other_size="least_size")
-        return materialize(spread_join(prefixes, contested, ["gram"], "inner").where(suits_best_partner))
+        listed = spread_join(postings, lists, _LIST, "inner").where(suits_best_partner)
+        return materialize(derive(listed, is_outsider="component_id != largest"))
 
     def _links_across(self, prefixes: DataFrame) -> DataFrame:
-        """Every link between sets that differ in `component_id`.
-
-        The sets of an n-gram's largest component are never joined with each other. The postings of
-        a frequent n-gram are cut into blocks, which different tasks join.
-        """
-        contested = self._contested(prefixes)
-        segments = self._segments.join(broadcast_if_few(contested.select("id").distinct()), "id", "left_semi")
-        postings = spread_join(contested, _signatures(segments), ["id"], "inner")
-
-        differing = " + ".join(f"bit_count(parities[{no}] ^ other_parities[{no}])" for no in range(_SIGNATURE_WORDS))
-        most_overlap = f"least(remaining, other_remaining, (n_shared + other_n_shared - ({differing})) DIV 2)"
-        record = ["gram", "id", "size", "remaining", "component_id", "n_shared", "parities"]
-        every_block = "explode(sequence(0, n_blocks - 1)) AS block"
-        outsiders = postings.where("component_id != largest").selectExpr(*record, every_block)
-        blocks = _as_other(postings.selectExpr(*record, "pmod(hash(id), n_blocks) AS block"), "gram", "block")
-        candidates = (
-            outsiders.join(blocks, ["gram", "block"])
-            .where(f"component_id != other_component_id AND {self._is_enough(most_overlap)}")
-            .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
-            .distinct()
-        )
-        return self._verified(candidates, segments)
+        """Every link between sets that differ in `component_id`."""
+        least_class, own_class = (f"length(bin({size})) - 1" for size in (f"size * {self.min_percent} DIV 100", "size"))
+        classed = prefixes.selectExpr("*", f"explode(sequence({least_class}, {own_class})) AS size_class")
+        contested = self._contested(classed)
+        crowds = materialize(_crowds(contested))
+        if not crowds.isEmpty():
+            moved = derive(spread_join(contested, crowds, ["leader", "size_class"]), token="if(is_crowd, leader, token)")
+            merged = summarize(moved, [*_LIST, "id", "size", "n_early", "component_id"], remaining="max(remaining)")
+            contested = self._contested(merged)
+
+        blocks = materialize(_blocks(contested, self._segments))
+        pair_schema = contested.selectExpr("id", "id AS other_id").schema
+        candidates = _meetings(blocks).mapInArrow(partial(close_pairs, min_percent=self.min_percent), pair_schema)
+        return self._verified(materialize(_undirected(candidates)), self._segments)
 
     def links(self) -> DataFrame:
         """Every link between the representatives of `members`: `id` < `other_id`, `overlap` and `similarity`.

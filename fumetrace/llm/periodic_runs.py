@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fumetrace.llm.batches import NON_SPACE, TextBatch, as_lists, bounds_of, map_texts, ranges
+from fumetrace.llm.batches import NON_SPACE, TextBatch, as_lists, bounds_of, map_texts, portions, ranges
 
 _COLUMNS = "n_words long, runs array<struct<start long, length long, period long>>, n_dropped long, collapsed string"
 _TESTS_AT_ONCE = 1 << 20
@@ -88,8 +88,7 @@ def _branching_squares(suffixes: SuffixArray) -> Iterator[tuple[np.ndarray, np.n
     first_is_smaller = borders - lows <= highs - borders
     tested, other = np.where(first_is_smaller, [[lows, borders], [borders, highs]], [[borders, highs], [lows, borders]])
     counts = tested[1] - tested[0]
-    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _TESTS_AT_ONCE)) + 1
-    for portion in np.split(np.arange(len(counts)), cuts):
+    for portion in portions(counts, _TESTS_AT_ONCE):
         interval = np.repeat(portion, counts[portion])
         starts, depth = suffixes.order[ranges(tested[0][portion], counts[portion])], depths[interval]
         low, high = other[0][interval], other[1][interval]

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from fumetrace.llm import columns, jaccard_join
 from fumetrace.llm.jaccard_join import JaccardJoin
 from fumetrace.llm.queries import near_duplicate_components
 from fumetrace.llm.statements import NEAR_DUPLICATE_COMPONENTS
@@ -41,13 +42,35 @@ def family(seed: int, n_members: int, n_words: int, most_edits: int, drifting: b
     return members
 
 
-@pytest.mark.parametrize(("n", "percent"), [(5, 75), (2, 40)])
-def test_links_and_components_equal_those_of_all_pairs(spark, n, percent):
+def from_paragraphs(numbers) -> str:
+    return " ".join(word for number in numbers for word in prose(("paragraph", number), 100))
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each verification has received."""
+    counts, verify = [], JaccardJoin._verified
+
+    def count_and_verify(join, pairs, segments):
+        counts.append(pairs.count())
+        return verify(join, pairs, segments)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    return counts
+
+
+@pytest.mark.parametrize(("n", "percent", "as_if_large"), [(5, 75, False), (2, 40, False), (5, 75, True)])
+def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, n, percent, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 4)
+        monkeypatch.setattr(jaccard_join, "_MANY_MEETINGS", 0)
+        monkeypatch.setattr(columns, "MAX_BROADCAST_KEYS", 0)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one  TWO\n", "one two three", "a b c d e f g", "a b c d e f g h"]
     texts += family(1, 60, 80, 3) + family(2, 40, 60, 2, drifting=True)
     texts += family(3, 30, 30, 2) + family(4, 2, 30_000, 50)
     texts += [" ".join(prose("shared", 30) + prose(seed, seed)) for seed in range(25)]
     texts += [" ".join(prose(seed, 40, 2)) for seed in range(25)]
+    texts += [from_paragraphs(random.Random(seed).sample(range(14), 9 + seed % 4)) for seed in range(40)]
     random.Random(0).shuffle(texts)
     sets = [ngram_set(text, n) for text in texts]
     overlaps = {
@@ -69,19 +92,40 @@ def test_links_and_components_equal_those_of_all_pairs(spark, n, percent):
 
 
 @pytest.mark.parametrize(("most_edits", "least_connected"), [(1, 3000), (6, 2800)])
-def test_a_large_family_is_connected_without_expanding_its_pairs(spark, monkeypatch, most_edits, least_connected):
-    compared, verify = [], JaccardJoin._verified
-
-    def count_and_verify(join, pairs, segments):
-        compared.append(pairs.count())
-        return verify(join, pairs, segments)
-
-    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+def test_a_large_family_is_connected_without_expanding_its_pairs(spark, compared, most_edits, least_connected):
     texts = [" ".join(prose(5, 150))] * 1500 + family(5, 1500, 150, most_edits)
     assert JaccardJoin(documents_of(spark, texts)).components.where("component_id = 0").count() >= least_connected
     assert sum(compared) <= 3 * 1500
 
 
+def test_texts_of_shared_paragraphs_are_not_verified_pair_by_pair(spark, compared):
+    choices = [random.Random(seed).sample(range(50), 25) for seed in range(599)]
+    texts = [*map(from_paragraphs, choices), from_paragraphs(choices[5][::-1])]
+    components = JaccardJoin(documents_of(spark, texts)).components
+    assert tuples(components.where("id != component_id"), "id", "component_id") == [(599, 5)]
+    likely, remaining = compared
+    assert likely <= 3 * 600 and remaining <= 600
+
+
+def test_sets_that_share_thousands_of_rare_ngrams_meet_in_few_lists(spark, monkeypatch, compared):
+    n_listed, meetings = [], jaccard_join._meetings
+
+    def count_and_meet(blocks):
+        n_listed.append(blocks.selectExpr("sum(size(sets))").first()[0])
+        return meetings(blocks)
+
+    monkeypatch.setattr(jaccard_join, "_meetings", count_and_meet)
+    tables_of_digits = [" ".join(prose(seed, 4000, 7)) for seed in range(150)]
+    assert JaccardJoin(documents_of(spark, tables_of_digits)).links().isEmpty()
+    assert n_listed[0] <= 150 * 400 and sum(compared) <= 150
+
+
+def test_of_different_texts_under_one_id_the_one_with_the_greatest_hash_stays(spark):
+    documents = table(spark, [("a", "one text"), ("a", "another"), ("a", "a third")], "doc_id string, text string")
+    (expected,) = documents.selectExpr("max_by(text, xxhash64(text))").first()
+    assert tuples(JaccardJoin(documents).deduplicated(), "doc_id", "text") == [("a", expected)]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "same text")] * 2 + [(2, "Same text"), (3, None), (4, None), (None, "same text"), (5, "other")]
     documents = with_clashing_columns(table(spark, rows, "doc_id long, text string"), "id", "row", "text_key", "size")
