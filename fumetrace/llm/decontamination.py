@@ -2,13 +2,17 @@
 
 Of the k-grams in every window of words, winnowing keeps the one with the smallest hash (Schleimer,
 Wilkerson and Aiken, 2003). That choice depends on the window alone, so two texts that share a window
-share a fingerprint inside it. Joining the fingerprints and extending each hit to both sides
-therefore finds every shared window, from about a quarter of the k-grams.
+share a fingerprint inside it. Joining the fingerprints and extending each hit to the windows that
+selected it therefore finds every shared window, from about a quarter of the k-grams.
+
+Documents only ever meet the benchmark's distinct fingerprints and distinct windows. The items are
+attached last, so a prompt that thousands of them share costs no more than one that stands alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +21,14 @@ from pyspark.sql import DataFrame
 from fumetrace.distributed.joins import null_safe_join, spread_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, summarize
-from fumetrace.llm.batches import ALPHANUMERIC, TextBatch, as_lists, map_texts, mix, ngram_hashes, ranges
+from fumetrace.llm.batches import ALPHANUMERIC, TextBatch, as_lists, map_texts, mix, ngram_hashes, ranges, roll
 from fumetrace.llm.columns import join_on_text, keyed_texts
 
-_COLUMNS = """
-    n_words long,
-    fingerprints array<struct<fingerprint long, width int, place int, before array<long>, onward array<long>>>
-"""
+_COLUMNS = "n_words long, fingerprints array<struct<fingerprint long, width int, start int, windows array<long>>>"
 
 
-def _winnow(words: np.ndarray, window_starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The places and hashes of the k-grams that these windows select, and how far a window may begin before one."""
+def _winnow(words: np.ndarray, window_starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes that these windows select, each with the start and the number of the windows in a row that do."""
     # Shorter k-grams would be fewer still, but below five words they recur by chance.
     k = max((width + 1) // 2, min(width, 5))
     kgrams = mix(ngram_hashes(words, k) + np.uint64(width))
@@ -37,10 +38,9 @@ def _winnow(words: np.ndarray, window_starts: np.ndarray, width: int) -> tuple[n
         rival = kgrams[shift : shift + n_windows]
         shifts = np.maximum(shifts, (rival <= smallest) * np.int16(shift))
         smallest = np.minimum(smallest, rival)
-    selected = np.zeros(len(kgrams), bool)
-    selected[window_starts + shifts[window_starts]] = True
-    places = np.flatnonzero(selected)
-    return places, kgrams[places].view(np.int64), width - k
+    places = window_starts + shifts[window_starts]
+    firsts = np.flatnonzero(np.diff(places, prepend=-1))
+    return kgrams[places[firsts]].view(np.int64), window_starts[firsts], np.diff(firsts, append=len(places))
 
 
 def _fingerprints(
@@ -49,7 +49,7 @@ def _fingerprints(
     has_windows: Callable[[np.ndarray, int], np.ndarray],
     is_wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> dict:
-    """Each text's fingerprints, with the word hashes before them, nearest first, and from them onward.
+    """Each text's fingerprints, with the hashes of the `windows` that selected them, from word `start` on.
 
     `has_windows` tells from their numbers of words which texts have windows of a width.
     """
@@ -59,19 +59,17 @@ def _fingerprints(
     owners, records = [], []
     for width in widths:
         starts = ranges(spans.bounds[:-1], has_windows(n_words, width) * (n_words - width + 1))
-        places, hashes, reach = _winnow(words, starts, width)
+        hashes, starts, counts = _winnow(words, starts, width)
         if is_wanted:
             wanted = is_wanted(hashes)
-            places, hashes = places[wanted], hashes[wanted]
-        rows = np.searchsorted(spans.bounds, places, "right") - 1
-        n_before = np.minimum(places - spans.bounds[rows], reach)
-        n_onward = np.minimum(spans.bounds[rows + 1] - places, width)
+            hashes, starts, counts = hashes[wanted], starts[wanted], counts[wanted]
+        rows, each_start = np.searchsorted(spans.bounds, starts, "right") - 1, ranges(starts, counts)
+        windows = reduce(roll, (words[each_start + place] for place in range(width)))
         fields = {
             "fingerprint": hashes,
-            "width": np.full(len(places), width),
-            "place": places - spans.bounds[rows],
-            "before": as_lists(words[-ranges(1 - places, n_before)].view(np.int64), n_before),
-            "onward": as_lists(words[ranges(places, n_onward)].view(np.int64), n_onward),
+            "width": np.full(len(starts), width),
+            "start": starts - spans.bounds[rows],
+            "windows": as_lists(mix(windows + np.uint64(width)).view(np.int64), counts),
         }
         owners.append(rows)
         records.append(pa.record_batch(fields).to_struct_array())
@@ -98,27 +96,35 @@ def _bloom_filter(fingerprints: DataFrame, n_cells: int) -> Callable[[np.ndarray
     return may_match
 
 
-def _equal_run(ours: str, theirs: str) -> str:
-    """How many elements two arrays have in common before they first differ."""
-    agreement = f"zip_with({ours}, {theirs}, (our, their) -> coalesce(our = their, false))"
-    return f"int(array_position(array_append({agreement}, false), false)) - 1"
+def _sources(index: DataFrame) -> DataFrame:
+    """Each distinct `window` with its `source`, a digest of the set of items that have it."""
+    holders = index.select("window", "item_id").distinct()
+    return summarize(holders, ["window"], source="struct(min(item_id), bit_xor(xxhash64(item_id)))")
+
+
+def _extend(probes: DataFrame, index: DataFrame, sources: DataFrame) -> DataFrame:
+    """The occurrences of windows around the fingerprints that the benchmark has. No join multiplies a row."""
+    hits = spread_join(probes, index.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+    around = hits.selectExpr("* EXCEPT (windows)", "posexplode(windows) AS (shift, window)")
+    found = spread_join(around, sources, ["window"], "inner")
+    return derive(found, first_hit="start + shift", last_hit="first_hit + width - 1")
 
 
 def _hits_per_document(spans: DataFrame, key: list[str]) -> DataFrame:
-    """The `hit_words` and `items` of each document's spans.
+    """The `hit_words` and `sources` of each document's spans.
 
     Spans are folded into one bit mask per 64 words, so a document costs the same however often they overlap.
     """
     blocks = spans.selectExpr("*", "explode(sequence(first_hit - first_hit % 64, last_hit, 64)) AS block")
     from_first = "shiftleft(-1L, greatest(first_hit - block, 0))"
     up_to_last = "shiftrightunsigned(-1L, greatest(block + 63 - last_hit, 0))"
-    masks = summarize(blocks, [*key, "block"], mask=f"bit_or({from_first} & {up_to_last})", ids="collect_set(item_id)")
+    masks = summarize(blocks, [*key, "block"], mask=f"bit_or({from_first} & {up_to_last})", ids="collect_set(source)")
     places = "filter(sequence(block, block + 63), word -> bit_get(mask, word - block) = 1)"
     return summarize(
         masks,
         key,
         hit_words=f"sort_array(flatten(collect_list({places})))",
-        items="sort_array(array_distinct(flatten(collect_set(ids))))",
+        sources="array_distinct(flatten(collect_set(ids)))",
     )
 
 
@@ -151,11 +157,8 @@ def find_contamination(
         return _fingerprints(texts, list(range(1, window + 1)), lambda n, width: np.minimum(n, window) == width)
 
     listed = map_texts(benchmark.select("item_id", "text"), "text", of_items, _COLUMNS)
-    index = materialize(
-        listed.selectExpr("item_id", "inline(fingerprints)")
-        .selectExpr("fingerprint", "width", "item_id", "before AS item_before", "onward AS item_onward")
-        .distinct()
-    )
+    fingerprints = listed.selectExpr("item_id", "inline(fingerprints)")
+    index = materialize(fingerprints.selectExpr("item_id", "fingerprint", "width", "explode(windows) AS window"))
     widths = [row.width for row in index.select("width").distinct().collect()] or [window]
     may_match = _bloom_filter(index, 2**filter_bits // 64)
 
@@ -165,14 +168,13 @@ def find_contamination(
     key = ["id", "text_key"]
     texts = keyed_texts(documents, id_column, text_column)
     scanned = materialize(map_texts(texts, "text", of_documents, _COLUMNS).drop("text"))
-    probes = scanned.selectExpr(*key, "inline(fingerprints)")
-    extended = derive(
-        spread_join(probes, index, ["fingerprint", "width"], "inner"),
-        first_hit=f"place - ({_equal_run('before', 'item_before')})",
-        last_hit=f"place + ({_equal_run('onward', 'item_onward')}) - 1",
-    )
-    hits = _hits_per_document(extended.where("last_hit - first_hit + 1 >= width"), key)
-    judged = null_safe_join(scanned.select(*key, "n_words").distinct(), hits, key)
+    probes, sources = scanned.selectExpr(*key, "inline(fingerprints)"), _sources(index)
+    hits = materialize(_hits_per_document(_extend(probes, index, sources), key))
+    source_items = spread_join(index, sources, ["window"]).select("source", "item_id").distinct()
+    quoted_items = hits.selectExpr(*key, "explode(sources) AS source").join(source_items, "source")
+    items = summarize(quoted_items, key, items="sort_array(collect_set(item_id))")
+    findings = null_safe_join(hits.drop("sources"), items, key)
+    judged = null_safe_join(scanned.select(*key, "n_words").distinct(), findings, key)
     return derive(
         judged,
         hit_words="coalesce(hit_words, array())",

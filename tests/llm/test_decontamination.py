@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from fumetrace.distributed.joins import spread_join
+from fumetrace.llm import decontamination
 from fumetrace.llm.decontamination import drop_contaminated, find_contamination
 from fumetrace.llm.queries import benchmark_overlap
 from fumetrace.llm.statements import BENCHMARK_OVERLAP
@@ -66,6 +68,32 @@ def test_a_passage_is_hit_exactly_at_every_offset_and_under_any_overlap(spark):
     assert (found[130].hit_words, found[130]["items"]) == (list(range(1, 20_001)), [2, 3])
 
 
+def test_a_prompt_shared_by_all_items_does_not_multiply_the_joined_rows(spark, monkeypatch):
+    n_joined = []
+
+    def join_and_count(*arguments):
+        joined = spread_join(*arguments)
+        n_joined[-1] += joined.count()
+        return joined
+
+    monkeypatch.setattr(decontamination, "spread_join", join_and_count)
+    prompt = prose("prompt", 12)
+    for n in (500, 1000):
+        n_joined.append(0)
+        items = [" ".join([*prompt, f"item{number}", *prose(number, 5)]) for number in range(n)]
+        texts = [" ".join([*prose(-number, 20), *prompt, "text", *prose(number, 20)]) for number in range(n)]
+        found = find_contamination(documents_of(spark, [*texts, items[7]]), benchmark_of(spark, enumerate(items)))
+        assert tuples(found.where("size(hit_words) > 0"), "id", "items") == [(n, [7])]
+    assert n_joined[1] <= 2.1 * n_joined[0] <= 2.1 * 10 * 500
+
+
+def test_a_passage_shared_by_many_items_names_them_all(spark):
+    items = [(number, f"{PASSAGE} {PASSAGE} tail{number % 50}") for number in range(300)]
+    texts = [PASSAGE, f"{PASSAGE.partition(' ')[2]} tail3"]
+    found = find_contamination(documents_of(spark, texts), benchmark_of(spark, items + items[:5]))
+    assert tuples(found, "id", "items") == [(0, list(range(300))), (1, list(range(3, 300, 50)))]
+
+
 def test_empty_tables_match_nothing(spark):
     (row,) = find_contamination(documents_of(spark, [PASSAGE]), benchmark_of(spark, [])).collect()
     assert (row.n_words, row.hit_words, row.contaminated) == (13, [], False)
