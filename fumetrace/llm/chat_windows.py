@@ -7,42 +7,18 @@ forge a turn, and every text can be restored.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from fumetrace.distributed.joins import null_safe_join
-from fumetrace.distributed.scratch import materialize
-from fumetrace.distributed.series import number_series
-from fumetrace.functions.formulas import derive, quoted, summarize, text
+from fumetrace.functions.formulas import derive, quoted, text
+from fumetrace.llm.chat_sections import SECTION_KEY, WindowBudget, into_sections
 from fumetrace.llm.columns import let, running_totals, whole_text
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
-SECTION_KEY = ("conv_id", "n_sections", "section")
 # The two markers, the role and the two line feeds.
 _FRAME_TOKENS = 5
 # Without a tokenizer's counts, a token is taken to be up to four letters or digits, or any other visible character.
 _TOKEN_ESTIMATE = r"[\p{L}\p{N}]{1,4}|\S"
-_ORDER = ["unnumbered", "turn", "role", "tie_break"]
-
-
-@dataclass(frozen=True)
-class WindowBudget:
-    """How many tokens a window may hold, and how much of the preceding talk it may repeat.
-
-    A conversation is cut into sections of `section_turns`, which are formatted apart. So no task
-    holds more than a section, and each section begins a new window.
-    """
-
-    tokens: int = 2048
-    history_turns: int = 2
-    history_tokens: int = 512
-    section_turns: int = 256
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.history_turns < self.section_turns:
-            raise ValueError("the history must be shorter than a section")
 
 
 def _escaped(value: str) -> str:
@@ -53,54 +29,27 @@ def _unescaped(value: str) -> str:
     return rf"regexp_replace({value}, r'<\\(?=\\*\|)', '<')"
 
 
-def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Per conversation and `section`, its `turns` in order, behind those that are `carried` into it.
-
-    Most conversations are one section and need no numbering. The others are numbered in slices.
-    """
-    size = budget.section_turns
-    long_ones = materialize(turns.groupBy("conv_id").count().where(f"count > {size}").select("conv_id"))
-    short, long = (null_safe_join(turns, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
-    whole = derive(short, section="0L", n_sections="1L", carried="false", opens="true")
-
-    last_use = f"if(position = 1 AND role = 'system', length, least(position + {budget.history_turns}, length))"
-    own_section = f"(position - 1) DIV {size}"
-    each_section = f"explode(sequence({own_section}, ({last_use} - 1) DIV {size})) AS section"
-    # A serial number lets equal rows fall into different slices. It is stored, so that a retried task sees the same.
-    told_apart = materialize(derive(long, serial="monotonically_increasing_id()"))
-    cut = derive(
-        number_series(told_apart, ["conv_id"], [*_ORDER, "serial"]).selectExpr("*", each_section),
-        n_sections=f"(length - 1) DIV {size} + 1",
-        carried=f"section > {own_section}",
-        opens="position = 1",
-    )
-    placed = whole.unionByName(cut.drop("serial", "position", "length"))
-    record = f"struct({', '.join(_ORDER)}, carried, opens, tokens, body)"
-    own_last = f"struct(NOT carried, NOT opens, {record} AS entry)"
-    return summarize(placed, SECTION_KEY, turns=f"sort_array(collect_list({own_last})).entry")
-
-
 def _windows(budget: WindowBudget) -> str:
     """The windows of a section's `turns`: each with its turns, of which the first `n_repeated` were shown before."""
 
     def span_from(turn: str) -> str:
         earlier = f"sequence(greatest(n_system, {turn} - {budget.history_turns}), {turn})"
-        allowed = f"offsets[{turn}] - offsets[j] <= {budget.history_tokens}"
-        fits = f"{allowed} AND get(offsets, {turn} + 1) - offsets[j] <= room"
+        fits = budget.allows_history("offsets[j]", f"offsets[{turn}]", f"get(offsets, {turn} + 1)")
         return f"struct(nvl(array_min(filter({earlier}, j -> {fits})), {turn}) AS history, {turn} AS fresh)"
 
     still_fits = "offsets[i + 1] - offsets[element_at(chosen, -1).history] <= room"
     window = """struct(
         slice(turns, 1, n_system)
             || slice(turns, span.history + 1, nvl(get(spans, k + 1).fresh, size(turns)) - span.history) AS shown,
-        if(k = 0 AND section = 0, 0, n_system) + span.fresh - span.history AS n_repeated,
-        k AS window_no)"""
+        if(k = 0 AND n_earlier = 0, 0, n_system) + span.fresh - span.history AS n_repeated,
+        n_earlier + if(k = 0, 0, span.fresh - n_carried) AS first_turn)"""
     return let(
         f"transform(spans, (span, k) -> {window})",
         offsets=running_totals("turns.tokens"),
         n_system="int(turns[0].opens AND turns[0].role = 'system')",
         room=f"{budget.tokens} - offsets[n_system]",
-        first_fresh="greatest(n_system, int(array_position(turns.carried, false)) - 1)",
+        n_carried="int(array_position(turns.carried, false)) - 1",
+        first_fresh="greatest(n_system, n_carried)",
         spans=f"""aggregate(
             filter(sequence(0, size(turns) - 1), i -> i > first_fresh),
             array({span_from("first_fresh")}),
@@ -111,21 +60,34 @@ def _windows(budget: WindowBudget) -> str:
 def _rendered(budget: WindowBudget) -> str:
     """A window's `shown` turns as its text, with the spans of its targets and its size."""
     end = f"ends[i + 1] - {len(TURN_END)}"
-    target = f"struct({end} - length(shown[i].body) AS start, {end} AS end)"
+    target = f"struct({end} - length(bodies[i]) AS start, {end} AS end)"
     is_target = "i >= n_repeated AND shown[i].role = 'assistant'"
-    frame = rf"{text(TURN_START)} || url_encode(turn.role) || '\n' || turn.body || {text(TURN_END)}"
+    frame = rf"{text(TURN_START)} || url_encode(turn.role) || '\n' || body || {text(TURN_END)}"
     return let(
         f"""struct(
             array_join(framed, '') AS text,
             transform(filter(sequence(0, size(shown) - 1), i -> {is_target}), i -> {target}) AS loss_spans,
             n_tokens AS n_tokens,
             n_tokens > {budget.tokens} AS over_budget)""",
-        framed=f"transform(shown, turn -> {frame})",
+        bodies=f"transform(shown, turn -> {_escaped('turn.text')})",
+        framed=f"zip_with(shown, bodies, (turn, body) -> {frame})",
         ends=running_totals("transform(framed, piece -> length(piece))"),
         n_tokens="aggregate(shown.tokens, 0L, (total, n) -> total + n)",
     )
 
 
+def format_sections(conversations: DataFrame, budget: WindowBudget, token_column: str | None = None) -> DataFrame:
+    """The rows of `format_windows` with their `SECTION_KEY`, by which they can be grouped without a shuffle."""
+    given = f"bigint({quoted(token_column)})" if token_column else "NULL"
+    plain = conversations.selectExpr(
+        "conv_id", "turn", f"{whole_text('role')} AS role", f"{whole_text('text')} AS text", f"{given} AS given"
+    )
+    estimate = f"regexp_count({_escaped('text')}, {text(_TOKEN_ESTIMATE)})"
+    turns = derive(plain, unnumbered="turn IS NULL", tokens=f"greatest(nvl(given, {estimate}), 0L) + {_FRAME_TOKENS}")
+    windows = into_sections(turns.drop("given"), budget).selectExpr(*SECTION_KEY, f"inline({_windows(budget)})")
+    return windows.selectExpr(*SECTION_KEY, "first_turn", "n_repeated", f"inline(array({_rendered(budget)}))")
+
+
 def format_windows(
     conversations: DataFrame, budget: WindowBudget = WindowBudget(), token_column: str | None = None
 ) -> DataFrame:
@@ -133,30 +95,18 @@ def format_windows(
 
     A window takes as many new turns as fit. It starts with the conversation's first turn if that is
     the system's, and with as much history as is allowed and leaves room for the first new turn.
-    `token_column` may give each text's number of tokens, which is otherwise estimated.
+    `token_column` may give each text's number of tokens. Where it is absent or null they are estimated.
 
-    A window has its `SECTION_KEY`, `window_no` within the section, `text`, `n_tokens`, `n_repeated`
-    leading turns, and `loss_spans`: the code points of the new assistant texts, ends excluded.
+    A window has its `conv_id`, the place from 0 of its `first_turn` that is new, `n_repeated` leading
+    turns, `text`, `n_tokens`, and `loss_spans`: the code points of the new assistant texts, ends excluded.
     Repeated turns are masked, so each answer is a target once. A turn that cannot fit is never cut;
     it gets a window of its own that is `over_budget`.
 
     Every row is a turn, also a repeated one. A null role or text is empty, and a null `conv_id` is
-    one conversation. Null turn numbers come last. Ties go by role, then by the text's opening and
-    hash. Other columns are ignored, and an empty table has no windows.
+    one conversation. Null turn numbers come last. Ties go by role, then by the whole text. Other
+    columns are ignored, and an empty table has no windows.
     """
-    given = f"bigint({quoted(token_column)})" if token_column else "NULL"
-    plain = conversations.selectExpr(
-        "conv_id", "turn", f"{whole_text('role')} AS role", f"{whole_text('text')} AS text", f"{given} AS given"
-    )
-    turns = derive(
-        plain,
-        unnumbered="turn IS NULL",
-        tie_break="struct(left(text, 32), xxhash64(text))",
-        body=_escaped("text"),
-        tokens=f"bigint(nvl(given, regexp_count(body, {text(_TOKEN_ESTIMATE)}))) + {_FRAME_TOKENS}",
-    ).drop("text", "given")
-    windows = _sections(turns, budget).selectExpr(*SECTION_KEY, f"inline({_windows(budget)})")
-    return windows.selectExpr(*SECTION_KEY, "window_no", "n_repeated", f"inline(array({_rendered(budget)}))")
+    return format_sections(conversations, budget, token_column).drop(*SECTION_KEY[1:])
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from fumetrace.distributed.joins import spread_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.llm.byte_bpe import Vocabulary, encode_texts
-from fumetrace.llm.chat_windows import SECTION_KEY, WindowBudget, format_windows, read_windows
+from fumetrace.llm.chat_sections import SECTION_KEY, WindowBudget
+from fumetrace.llm.chat_windows import format_sections, read_windows
 from fumetrace.llm.columns import literal_table
 from fumetrace.llm.decontamination import find_contamination
 from fumetrace.llm.filter_audit import audit_filters, flag_documents
@@ -75,7 +76,7 @@ def conversation_digests(conversations: DataFrame, budget: WindowBudget = Window
     parts, so the sections of a longer one have to meet in one row.
     """
     windows = derive(
-        read_windows(format_windows(conversations, budget)),
+        read_windows(format_sections(conversations, budget)),
         n_turns="size(turns)",
         said=r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')",
         learned="array_join(targets, '')",
@@ -89,14 +90,14 @@ def conversation_digests(conversations: DataFrame, budget: WindowBudget = Window
     def joined_by(order: str) -> dict[str, str]:
         return {name: f"array_join(sort_array(collect_list(struct({order}, {name}))).{name}, '')" for name in contents}
 
-    sections = summarize(windows, SECTION_KEY, **totals, **joined_by("window_no"))
-    reduced = derive(sections, **{name: f"if(n_sections = 1, sha2({name}, 256), {name})" for name in contents})
-    return summarize(reduced, SECTION_KEY[:-1], **totals, **joined_by("section")).selectExpr(
+    sections = summarize(windows, SECTION_KEY, **totals, **joined_by("first_turn"))
+    reduced = derive(sections, **{name: f"if(is_whole, sha2({name}, 256), {name})" for name in contents})
+    return summarize(reduced, SECTION_KEY[:-1], **totals, **joined_by("n_earlier")).selectExpr(
         "conv_id",
         "n_turns",
-        "if(n_sections = 1, said, sha2(said, 256)) AS turns_sha256",
+        "if(is_whole, said, sha2(said, 256)) AS turns_sha256",
         "loss_chars",
-        "if(n_sections = 1, learned, sha2(learned, 256)) AS loss_sha256",
+        "if(is_whole, learned, sha2(learned, 256)) AS loss_sha256",
         "formatted_chars",
         "n_windows",
     )
