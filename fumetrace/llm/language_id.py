@@ -1,4 +1,8 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+The posterior only compares the learned languages, and is as sure of a text in any other. So each
+text also gets a score of absolute fit, by which those in no learned language are rejected.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fumetrace.functions.formulas import quoted, summarize
+from fumetrace.functions.formulas import number, quoted, summarize
 from fumetrace.llm.batches import BATCH_ROWS, TextBatch, batch_slices, map_texts
 from fumetrace.llm.columns import whole_text
 
 UNDETERMINED = "und"
 _GAP = 0
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# A large corpus fills every bucket with strays. So a language's rarest buckets, up to this share, count as unseen.
+_STRAY_SHARE = 0.001
 
 
 def _symbol(character: str) -> int:
@@ -55,12 +61,13 @@ class NgramHashing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order, with their log priors and one row of log probabilities each."""
+    """The languages in alphabetical order, with their log priors, and per language and bucket two weights."""
 
     hashing: NgramHashing
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    familiarity: np.ndarray
 
 
 def _ngram_counts(examples: DataFrame, languages: tuple[str, ...], hashing: NgramHashing) -> np.ndarray:
@@ -83,6 +90,23 @@ def _ngram_counts(examples: DataFrame, languages: tuple[str, ...], hashing: Ngra
     return matrix
 
 
+def _familiarity(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """Weights for one language's buckets. Their mean is 1 over a new text like the training texts, and 0 if all is new.
+
+    Half of a weight is the log likelihood above that of an empty bucket, and half is for not being
+    unseen. Each half is scaled by its mean over the training n-grams, each left out of its own count.
+    """
+    rising = np.sort(counts)
+    least_seen = rising[np.searchsorted(np.cumsum(rising, dtype=float), _STRAY_SHARE * counts.sum())]
+    most_unseen = rising[rising < least_seen].max(initial=0)
+
+    def halves(n: np.ndarray) -> np.ndarray:
+        return np.array([np.log1p(n / smoothing), n > most_unseen], float)
+
+    usual = (halves(np.maximum(counts - 1, 0)) * counts).sum(axis=1, keepdims=True)
+    return (halves(counts) * counts.sum() / np.maximum(usual, 1)).mean(axis=0)
+
+
 def train_language_model(
     documents: DataFrame,
     text_column: str = "text",
@@ -93,7 +117,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every whole text whose language is not null. Each row counts, also a repeated one.
 
-    The model has one number per language and bucket, however large the corpus is. `max_languages`
+    The model has two numbers per language and bucket, however large the corpus is. `max_languages`
     bounds what is collected and later broadcast; more labels than that are an error.
     """
     examples = documents.selectExpr(
@@ -109,30 +133,52 @@ def train_language_model(
     totals = counts.sum(axis=1, keepdims=True) + smoothing * max(int(seen.sum()), 1)
     # A bucket that no language has filled is no evidence. Smoothing alone would credit it to the smallest language.
     log_probabilities = np.log((counts + smoothing) / totals) * seen
-    return LanguageModel(hashing, languages, np.log(sizes / sizes.sum()), log_probabilities)
+    familiarity = np.array([_familiarity(row, smoothing) for row in counts], np.float32)
+    return LanguageModel(hashing, languages, np.log(sizes / sizes.sum()), log_probabilities, familiarity)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add `lang_pred`, the likeliest language of the whole text, and its posterior probability as `lang_score`.
+    """Add `lang_pred`, the likeliest language of the whole text, its posterior `lang_score`, and `lang_fit`.
+
+    The fit goes by the likelihood per n-gram and by the share of unseen n-grams. It is 1 where these
+    are as good as in that language's training texts, and 0 where no n-gram is known.
 
-    A text that is null or has no letter gets `und` and 0, and so does every text if the model knows
+    A text that is null or has no letter gets `und` and zeros, and so does every text if the model knows
     no language. Ties go to the first language in alphabetical order. Rows are judged alone, without
     a shuffle, so repeated rows get equal results and an empty table stays empty. Columns of the
     new names are replaced.
     """
     hashing, log_priors = model.hashing, model.log_priors
     names = np.array([UNDETERMINED, *model.languages], object)
-    matrix = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    matrices = documents.sparkSession.sparkContext.broadcast((model.log_probabilities, model.familiarity))
 
     def predict(texts: pa.Array) -> dict[str, np.ndarray]:
-        best, posterior = np.zeros(len(texts), int), np.zeros(len(texts))
+        best, posterior, fit = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
         if len(log_priors):
+            log_probabilities, familiarity = matrices.value
             rows, buckets, counts = hashing.count(texts)
-            evidence = [np.bincount(rows, weights[buckets] * counts, len(texts)) for weights in matrix.value]
+            evidence = [np.bincount(rows, weights[buckets] * counts, len(texts)) for weights in log_probabilities]
             joint = np.column_stack(evidence) + log_priors
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = has_letter * (joint.argmax(axis=1) + 1)
             posterior = has_letter / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return {"lang_pred": names[best], "lang_score": posterior}
+            familiar = np.bincount(rows, familiarity[best[rows] - 1, buckets] * counts, len(texts))
+            fit = has_letter * np.minimum(familiar / np.maximum(np.bincount(rows, counts, len(texts)), 1), 1)
+        return {"lang_pred": names[best], "lang_score": posterior, "lang_fit": fit}
+
+    return map_texts(documents, text_column, predict, "lang_pred string, lang_score double, lang_fit double")
 
-    return map_texts(documents, text_column, predict, "lang_pred string, lang_score double")
+
+def in_known_languages(
+    documents: DataFrame, model: LanguageModel, min_fit: float = 0.75, text_column: str = "text"
+) -> DataFrame:
+    """The rows, with all their columns, whose whole text has a `lang_fit` of `min_fit` or more.
+
+    Texts that are null or have no letter always go. If the model knows no language, all others stay.
+    A tie between languages rejects nothing. Repeated rows share their fate, and an empty table stays empty.
+    """
+    if not model.languages:
+        return documents.where(rf"rlike({whole_text(text_column)}, r'\p{{L}}')")
+    packed = documents.selectExpr("struct(*) AS row", f"{quoted(text_column)} AS text")
+    judged = identify_languages(packed, model)
+    return judged.where(f"lang_score > 0 AND lang_fit >= {number(min_fit)}").select("row.*")

@@ -28,6 +28,13 @@ ODD_TEXTS = [
     "😀 😀😀 e\u0301 漢字かな 𝔘𝔫𝔦 \ufeffmark",
     "quotes ' \" ` \\ ${brace} %s",
 ]
+# Finnish, Russian, Chinese, and letters that are no language.
+FOREIGN_TEXTS = [
+    "Hyvää huomenta, tämä teksti kertoo järvistä ja metsistä sekä pitkästä talvesta.",
+    "Сегодня хорошая погода, и мы пойдём гулять в парк вместе с друзьями.",
+    "今天天气很好，我们一起去公园散步，然后回家吃饭。",
+    "xqzj kkwp vvbq zzxk qqjw pvkx",
+]
 
 
 def prose(seed: object, n_words: int, n_distinct: int = 5000) -> list[str]:
