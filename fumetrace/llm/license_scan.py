@@ -24,9 +24,11 @@ _LOOKALIKES = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 # A loosely matched template may be shifted by one word for each eight that it has.
 _WORDS_PER_SHIFT = 8
+_FILE = ("id", "text_key", "n_words")
+_TEMPLATE = ("template", "label", "total_weight", "n_phrases", "slack", "name_length")
 _INDEX_FIELDS = """
     word string, posting int, template int, label string, word_no int, weight long, phrase array<string>,
-    phrase_start int, total_weight long, n_phrases int, slack int
+    phrase_start int, total_weight long, n_phrases int, slack int, name_length int
 """
 
 
@@ -64,6 +66,7 @@ def _postings(template: Template, weights: Mapping[str, int]) -> Iterator[dict]:
         "total_weight": sum(weights[words[place]] for place in rare),
         "n_phrases": len(phrases),
         "slack": 0 if words in phrases else len(words) // _WORDS_PER_SHIFT,
+        "name_length": len(words) if words in phrases else None,
     }
     for place in rare:
         yield {**shared, "word": words[place], "word_no": place, "weight": weights[words[place]]}
@@ -97,7 +100,7 @@ def _votes(files: DataFrame, postings: list[dict]) -> DataFrame:
     )
     return summarize(
         aligned,
-        ["id", "text_key", "n_words", "template", "label", "total_weight", "n_phrases", "slack", "start"],
+        [*_FILE, *_TEMPLATE, "start"],
         found="collect_set(struct(posting, weight))",
         phrases="collect_set(if(verified, posting, NULL))",
     )
@@ -111,13 +114,16 @@ def scan_licenses(
     text_column: str = "text",
     weights: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """One row per document: `id`, `text_key`, `n_words`, and its `matches` in the order of their places.
+    """One row per document: `id`, `text_key`, `n_words`, its `matches` in the order of their places, and `labels`.
 
     A match has the `start` in words from 0, the number of its `template`, its `label`, and its
     `coverage`: the share of the weight of the template's rare words that was found. Every place of
     an exact phrase is a match, whatever the weights are. `weights` from `word_weights` may be
     given, which saves one of the two passes over the texts.
 
+    `labels` are those of the matches, except that an exact phrase gives way to a longer one of which
+    it is a part. So a restricted licence is never taken for the permissive one that its name begins with.
+
     Words are runs of ASCII letters and digits and of non-ASCII characters, and case is ignored.
     A null text is empty. Rows equal in id and text give one row, and a null id is an id like any
     other. Of equally rare words the earlier is indexed. Texts of any length are scanned whole.
@@ -128,16 +134,26 @@ def scan_licenses(
     postings = [{**posting, "template": no, "posting": serial} for serial, (no, posting) in enumerate(listed)]
     votes = _votes(keyed_texts(documents, id_column, text_column), postings)
 
-    file = ["id", "text_key", "n_words"]
     along = "OVER (PARTITION BY id, text_key ORDER BY template, start)"
     gaps = derive(votes, continues=f"template = lag(template) {along} AND start - lag(start) {along} <= slack")
     places = summarize(
         derive(gaps, place_no=f"count_if(continues IS NOT TRUE) {along}"),
-        [*file, "place_no", "template", "label", "total_weight", "n_phrases"],
+        [*_FILE, *_TEMPLATE, "place_no"],
         start="greatest(min(start), 0)",
         weight="aggregate(array_distinct(flatten(collect_list(found))).weight, 0L, (total, one) -> total + one)",
         n_verified="size(array_distinct(flatten(collect_list(phrases))))",
     )
+    judged = derive(
+        places,
+        is_match=f"n_verified = n_phrases AND weight >= {number(min_coverage)} * total_weight",
+        extent="if(is_match AND name_length > 0, struct(start + name_length, -start), NULL)",
+    )
+    # Of the names that start no later, the one that ends last holds this one, unless it is this one.
+    ranked = derive(judged, is_part="max(extent) OVER (PARTITION BY id, text_key ORDER BY start) > extent")
     match = "struct(start, template, label, weight / total_weight AS coverage)"
-    is_match = f"n_verified = n_phrases AND weight >= {number(min_coverage)} * total_weight"
-    return summarize(places, file, matches=f"sort_array(collect_list(if({is_match}, {match}, NULL)))")
+    return summarize(
+        ranked,
+        _FILE,
+        matches=f"sort_array(collect_list(if(is_match, {match}, NULL)))",
+        labels="sort_array(collect_set(if(is_match AND is_part IS NOT TRUE, label, NULL)))",
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -27,21 +29,45 @@ FAMILY_NAMES = (
     phrase("mit", "mit license"),
 )
 
-# Names of further licences and of the restricted Creative Commons variants.
+# Names of further licences.
 OTHER_NAMES = (
     phrase("agpl", "gnu affero general public license"),
     phrase("all-rights-reserved", "all rights reserved"),
     phrase("bsd", "bsd license"),
-    phrase("cc-by", "creative commons attribution"),
-    phrase("cc-by-nc", "cc by nc"),
-    phrase("cc-by-nd", "cc by nd"),
-    phrase("cc-by-sa", "cc by sa"),
     phrase("cc0", "cc0 1 0"),
     phrase("epl", "eclipse public license"),
     phrase("lgpl", "gnu lesser general public license"),
     phrase("mpl", "mozilla public license"),
 )
 
+# The terms that a Creative Commons licence may add to attribution, by their codes, with their usual spellings.
+_COMMERCIAL_TERMS = {"": [""], "-nc": ["noncommercial", "non commercial"]}
+_ADAPTATION_TERMS = {
+    "": [""],
+    "-nd": ["noderivatives", "no derivatives", "noderivs", "no derivative works"],
+    "-sa": ["sharealike", "share alike"],
+}
+
+
+def _creative_commons() -> Iterator[Template]:
+    """Each of the six licences by its address, its code and its spelled-out names."""
+    for (commercial, firsts), (adaptation, seconds) in product(_COMMERCIAL_TERMS.items(), _ADAPTATION_TERMS.items()):
+        terms = commercial + adaptation
+        names = [f"attribution {first} {second}" for first, second in product(firsts, seconds)]
+        wordings = [f"creativecommons.org/licenses/by{terms}", *(f"creative commons {name}" for name in names)]
+        # Without further terms the code is a family name, and "attribution" alone is an ordinary word.
+        wordings += [f"cc-by{terms}", *names] if terms else []
+        yield from (phrase(f"cc-by{terms}", wording) for wording in wordings)
+
+
+CREATIVE_COMMONS = tuple(_creative_commons())
+
+# File headers with an SPDX identifier. Its first word names the family, and a version may follow.
+SPDX_HEADERS = tuple(
+    phrase(family, f"SPDX-License-Identifier: {family}")
+    for family in "agpl apache bsd epl gpl isc lgpl mit mpl unlicense zlib".split()
+)
+
 # The opening sentences of published licence texts and file headers, which many files carry without a name.
 NOTICES = (
     Template(
@@ -95,4 +121,4 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = (*FAMILY_NAMES, *OTHER_NAMES, *NOTICES)
+TEMPLATES = (*FAMILY_NAMES, *OTHER_NAMES, *CREATIVE_COMMONS, *SPDX_HEADERS, *NOTICES)

@@ -115,10 +115,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licences. The `base` columns cover the plain names of the four commonest families."""
+    """Each document's licences. The `base` columns cover the plain names of the four commonest families.
 
-    def labels_of(matches: str) -> str:
-        return f"array_join(sort_array(array_distinct({matches}.label)), ',')"
+    `labels` holds these names wherever they stand. A filter should go by `prevailing_labels`, in which
+    `CC BY-NC` is not also `cc-by`.
+    """
+
+    def listed(labels: str) -> str:
+        return f"array_join(sort_array(array_distinct({labels})), ',')"
 
     scanned = scan_licenses(read_table(spark, folder, "documents"))
     return derive(scanned, base=f"filter(matches, match -> match.template < {len(FAMILY_NAMES)})").selectExpr(
@@ -127,9 +131,10 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(base)) AS n_base",
         "bigint(array_min(base.start)) AS first_word",
         "bigint(array_max(base.start)) AS last_word",
-        f"{labels_of('base')} AS base_labels",
-        f"{labels_of('matches')} AS labels",
+        f"{listed('base.label')} AS base_labels",
+        f"{listed('base.label || labels')} AS labels",
         "nvl(array_max(matches.coverage), 0) AS score",
+        "array_join(labels, ',') AS prevailing_labels",
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
-from fumetrace.llm.license_scan import scan_licenses
+from fumetrace.llm.license_scan import scan_licenses, word_weights
 from fumetrace.llm.license_templates import FAMILY_NAMES, NOTICES, TEMPLATES, Template, phrase
 from fumetrace.llm.queries import license_findings
 from tests.llm.support import (
@@ -34,6 +35,30 @@ def places_of(templates, text: str | None) -> list[tuple[int, int]]:
     ]
 
 
+def notices_by_sliding(text: str, weights: dict[str, int]) -> list[tuple]:
+    """The start, number and coverage of each notice, found by trying every place at which it could start."""
+    words, found = dict(enumerate(plain_words(text))), []
+    for number, notice in enumerate(NOTICES):
+        wording, phrases = plain_words(notice.wording), [plain_words(key) for key in notice.key_phrases]
+        by_rarity = sorted(range(len(wording)), key=lambda place: -weights[wording[place]])
+        rare = set(by_rarity[: math.ceil(len(wording) / 2)])
+        firsts = [places_of([phrase("key", key)], notice.wording)[0][0] for key in notice.key_phrases]
+        keys = [set(range(first, first + len(key))) for first, key in zip(firsts, phrases)]
+        indexed = rare | {min(key, key=by_rarity.index) for key in keys}
+        clusters: list[dict[int, set[int]]] = []
+        for start in range(-len(wording), len(words)):
+            if (agreeing := {at for at, word in enumerate(wording) if words.get(start + at) == word}) & indexed:
+                if not clusters or start - max(clusters[-1]) > len(wording) // 8:
+                    clusters.append({})
+                clusters[-1][start] = agreeing
+        for cluster in clusters:
+            voters = rare & set.union(*cluster.values())
+            present, whole = (sum(weights[wording[at]] for at in places) for places in (voters, rare))
+            if present >= 0.7 * whole and all(any(key <= agreeing for agreeing in cluster.values()) for key in keys):
+                found.append((max(min(cluster), 0), number, pytest.approx(present / whole)))
+    return sorted(found, key=lambda match: match[:2])
+
+
 def test_every_place_of_a_phrase_is_found(spark):
     templates = [*FAMILY_NAMES, phrase("echo", "cc cc by cc"), phrase("letter", "k")]
     rng = random.Random(0)
@@ -66,6 +91,43 @@ def test_notices_survive_small_changes_but_need_their_key_phrases(spark):
         assert {match.label for match in found[doc_id].matches} == {notice.label}
 
 
+def test_edited_notices_are_found_as_by_trying_every_start(spark):
+    rng, texts = random.Random(0), []
+    for seed in range(60):
+        words = [word for notice in rng.choices(NOTICES, k=2) for word in [*notice.wording.split(), *prose(seed, 9)]]
+        for _ in range(seed // 3):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randint(0, 2)] = rng.choices(words, k=rng.randint(0, 2))
+        texts.append(" ".join(words[seed % 4 :]))
+    documents = documents_of(spark, texts)
+    weights = word_weights(documents, NOTICES)
+    assert weights["fee"] == math.ceil(1000 * math.log(62 / sum("fee" in plain_words(text) for text in texts)))
+    found = tuples(scan_licenses(documents, NOTICES, weights=weights), "id", "matches")
+    found = [[(match.start, match.template, match.coverage) for match in matches] for _, matches in found]
+    assert found == [notices_by_sliding(text, weights) for text in texts]
+    assert 40 < sum(map(len, found)) < 110
+
+
+def test_the_longest_name_decides_the_label(spark, tmp_path):
+    cases = [
+        ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "", "cc-by-nc-nd", "cc-by-nc-nd"),
+        ("Creative Commons Attribution-ShareAlike", "", "cc-by-sa", "cc-by-sa"),
+        ("Attribution-Non-Commercial-Share Alike 3.0", "", "cc-by-nc-sa", "cc-by-nc-sa"),
+        ("Creative Commons Attribution-NoDerivs", "", "cc-by-nd", "cc-by-nd"),
+        ("Creative Commons Attribution 4.0 International", "", "cc-by", "cc-by"),
+        ("See creativecommons.org/licenses/by-nc/4.0/", "", "cc-by-nc", "cc-by-nc"),
+        ("CC BY-NC-ND 4.0", "cc-by", "cc-by,cc-by-nc-nd", "cc-by-nc-nd"),
+        ("Text CC BY-SA, figures CC BY", "cc-by", "cc-by,cc-by-sa", "cc-by,cc-by-sa"),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", "", "gpl", "gpl"),
+        ("# SPDX-License-Identifier: LGPL-2.1-only", "", "lgpl", "lgpl"),
+        ("SPDX-License-Identifier: MIT", "", "mit", "mit"),
+        ("Attribution of the painting is doubtful, and it is non-commercial.", "", "", ""),
+    ]
+    documents_of(spark, [case[0] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(license_findings(spark, str(tmp_path)), "doc_id", "base_labels", "labels", "prevailing_labels")
+    assert [row[1:] for row in found] == [case[1:] for case in cases]
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(1, "MIT license"), (1, "MIT license"), (1, "cc"), (None, "cc by"), (None, None)]
     documents = with_clashing_columns(table(spark, rows, "doc_id long, text string"), "id", "word", "matches")
