@@ -1,6 +1,6 @@
 """Finding and redacting secrets: known forms, and tokens that pass for random. No row leaves the JVM.
 
-Every long token that is not a plain word or number takes a battery of randomness tests. Those that
+Every long token that is not a plain word, name or number takes a battery of randomness tests. Those that
 fail are dismissed as ordinary text, and the rest are reported. How badly a token must fail is set
 by the procedure of Benjamini and Hochberg, separately for each encoding and class of length, since
 the tests gain power with length. That bounds the share of real secrets among the dismissed tokens.
@@ -41,7 +41,10 @@ RANDOM = "random"
 # A key may span punctuation, or be one part of a longer path or name.
 _WHOLE_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 _TOKEN_PART = "(?<![A-Za-z0-9])[A-Za-z0-9]{20,}"
-_WORD_OR_NUMBER = "^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
+_CAPITALS_OR_NUMBER = "^([A-Z+/_-]+|[0-9+/_-]+)$"
+# A word or a name made of words has neither a digit nor a capital that starts no word. Of random keys with
+# 20 letters and digits, 1 in 600 lacks both if it is in lower case, and fewer than 1 in 10,000 if not.
+_UNLIKE_A_NAME = "[0-9]|[A-Z](?![a-z]{2})"
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class Cutoffs:
 
 
 def _is_candidate(token: str) -> str:
-    return f"NOT rlike({token}, {text(_WORD_OR_NUMBER)})"
+    return f"rlike({token}, {text(_UNLIKE_A_NAME)}) AND NOT rlike({token}, {text(_CAPITALS_OR_NUMBER)})"
 
 
 def _candidates(content: str) -> str:
@@ -133,16 +136,21 @@ def find_secrets(
     return add_fields(documents, F.expr(let(spans, content=whole_text(text_column))))
 
 
-def redact_secrets(scanned: DataFrame, marker: str = "[REDACTED]", text_column: str = "text") -> DataFrame:
+def redact_secrets(
+    scanned: DataFrame, marker: str = "[REDACTED]", redact_random: bool = True, text_column: str = "text"
+) -> DataFrame:
     """Add or replace `redacted` on rows of `find_secrets`: the text with one marker per group of overlapping spans.
 
-    A text without secrets stays as it is, also a null one.
+    Without `redact_random` only the known forms go, which suits source code, where some names pass
+    for random. A text with nothing to redact stays as it is, also a null one.
     """
     clean_stretch = "string(substr(bytes, reach[i] + 1, span.byte_start - reach[i]))"
-    pieces = f"transform(secrets, (span, i) -> if(span.byte_start < reach[i], '', {clean_stretch} || {text(marker)}))"
+    pieces = f"transform(spans, (span, i) -> if(span.byte_start < reach[i], '', {clean_stretch} || {text(marker)}))"
     rebuilt = let(
         f"array_join({pieces}, '') || string(substr(bytes, element_at(reach, -1) + 1))",
         bytes=f"binary({whole_text(text_column)})",
-        reach=running_totals("secrets.byte_end", "greatest({}, {})"),
+        reach=running_totals("spans.byte_end", "greatest({}, {})"),
     )
-    return add_fields(scanned, F.expr(f"struct(if(size(secrets) = 0, {quoted(text_column)}, {rebuilt}) AS redacted)"))
+    spans = "secrets" if redact_random else f"filter(secrets, span -> span.kind != {text(RANDOM)})"
+    redacted = f"struct(if(size(spans) = 0, {quoted(text_column)}, {rebuilt}) AS redacted)"
+    return add_fields(scanned, F.expr(let(redacted, spans=spans)))

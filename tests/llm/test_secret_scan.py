@@ -105,6 +105,15 @@ def test_overlapping_spans_become_one_marker(spark):
     assert tuples(redacted, "doc_id", "redacted") == list(enumerate(expected))
 
 
+def test_names_in_source_code_stay_and_random_tokens_may(spark):
+    key = "q7Zp0LxV3nRk8TfB2wYd"
+    texts = ["class _OneHotEncoderParams(HasInputCol): MAX_VALUE_BUFFER_WIDTH", f"use {key} or passwd=hunter22"]
+    scanned = find_secrets(documents_of(spark, texts), Cutoffs(0.001, {}))
+    for redact_random, shown in ((True, "#"), (False, key)):
+        redacted = redact_secrets(scanned, "#", redact_random)
+        assert tuples(redacted, "redacted") == [(texts[0],), (f"use {shown} or passwd=#",)]
+
+
 @pytest.mark.archive
 def test_the_corpus_findings_equal_a_direct_search(spark, corpus):
     found = keyed(secret_findings(spark, corpus), "doc_id")
