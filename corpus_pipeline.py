@@ -1,62 +1,72 @@
 """From raw documents to token ids: identify languages, deduplicate, decontaminate, redact secrets and encode.
 
 Each stage takes a session, the documents that its predecessor kept, and the corpus folder. All but
-the last return the columns that they were given, extra ones included. An empty table stays empty.
+the last return the columns that they were given, extra ones included. Every stage takes whole
+texts of any length, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fumetrace.distributed.scratch import materialize
+from fumetrace.distributed.scratch import materialize_step, release
 from fumetrace.llm.byte_bpe import encode_texts
 from fumetrace.llm.decontamination import drop_contaminated, find_contamination
 from fumetrace.llm.jaccard_join import JaccardJoin
-from fumetrace.llm.language_id import identify_languages, train_language_model
+from fumetrace.llm.language_id import LanguageModel, in_known_languages, train_language_model
 from fumetrace.llm.queries import TOKEN_DIGESTS, read_table, standard_vocabulary
 from fumetrace.llm.secret_scan import find_secrets, fit_cutoffs, redact_secrets
 
-MIN_LANGUAGE_SCORE = 0.5
-
-
-def _packed(docs: DataFrame) -> DataFrame:
-    """Each row as one struct beside its text, where no operator's output can replace a column of the same name."""
-    return docs.select(F.struct("*").alias("document"), "text")
-
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those whose likeliest language is less likely than not.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts that fit none of the model's languages, and those that are null or have no letter.
 
-    The languages are learned from the documents that have a `lang`. If none has, nothing can be judged and all stay.
+    Without a model, the languages are learned from the documents that have a `lang`. If none has, every
+    text with a letter stays. A tie between languages drops nothing, and repeated rows stay or go together.
     """
-    model = train_language_model(docs)
-    if not model.languages:
-        return docs
-    return identify_languages(_packed(docs), model).where(f"lang_score >= {MIN_LANGUAGE_SCORE}").select("document.*")
+    return in_known_languages(docs, model or train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near duplicates. Rows without words or id are in no group."""
+    """Keep the row with the smallest id of each group of near duplicates, and a repeated row once.
+
+    A pair exactly at the threshold is linked. Rows without words or id are in no group and stay.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row with a twentieth or more of its words in benchmark passages. Null texts stay."""
+    """Drop every row, also a repeated one, with a twentieth or more of its words in benchmark passages.
+
+    Null texts stay.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker and correct `n_chars`. Every row stays; those without secrets are unchanged."""
-    scanned = redact_secrets(find_secrets(_packed(docs), fit_cutoffs(docs)))
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, redact_random: bool = True) -> DataFrame:
+    """Replace each secret by a marker and correct `n_chars`. Without `redact_random`, only known forms are secrets.
+
+    Every row stays, and repeated rows are masked alike. Secrets that overlap or start together share a
+    marker. Null texts and those without secrets are unchanged.
+    """
+    packed = docs.select(F.struct("*").alias("document"), "text")
+    scanned = redact_secrets(find_secrets(packed, fit_cutoffs(docs)), redact_random=redact_random)
     masked = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
-        masked = masked.withField("n_chars", F.expr("if(size(secrets) = 0, document.n_chars, length(redacted))"))
+        masked = masked.withField("n_chars", F.expr("if(redacted <=> text, document.n_chars, length(redacted))"))
     return scanned.select(masked.alias("document")).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id` and `token_ids`, with digests that prove the round trip. A null text has no tokens."""
+    """Each row's `doc_id` and `token_ids`, with digests that prove the round trip.
+
+    A null text has no tokens, repeated rows are each encoded, and of equal merges the leftmost comes first.
+    """
     encoded = encode_texts(docs.select("doc_id", "text"), standard_vocabulary(), round_trip=True)
     return encoded.selectExpr("doc_id", *TOKEN_DIGESTS, "token_ids")
 
@@ -71,8 +81,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each result is written to the shared folder and read from there."""
+    """Apply all stages to the corpus's documents, and return the last one's result for the caller to write.
+
+    The others are written as Parquet to the shared folder and read from there. Once a stage is written,
+    its own tables and its input are freed, so no more than two copies of the texts ever exist.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *written, (_, last_stage) = STAGES
+    for _, stage in written:
+        docs, consumed = materialize_step(partial(stage, spark, docs, sf_dir)), docs
+        release(consumed)
+    return last_stage(spark, docs, sf_dir)
