@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from fumetrace.distributed.scratch import materialize
 from fumetrace.llm.queries import standard_vocabulary
-from tests.llm.support import prose, sha256, table, with_clashing_columns
+from tests.llm.support import FOREIGN_TEXTS, prose, sha256, table, with_clashing_columns
 from tests.support import keyed, tuples
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -38,8 +38,9 @@ def test_each_stage_takes_effect(spark, folder):
         8: f"{' '.join(prose('long', 100_000))} {PASSAGE}",
         9: "",
         None: clean[3],
+        **dict(enumerate(FOREIGN_TEXTS, 10)),
     }
-    rows = [(doc_id, text, None if doc_id == 7 else "xx", None, -1) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None if doc_id in (7, 10, 11, 12, 13) else "xx", None, -1) for doc_id, text in texts.items()]
     docs = with_clashing_columns(table(spark, rows + rows[:1], COLUMNS), "lang_score", "document", "id", "secrets")
     columns, survivors = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -59,9 +60,26 @@ def test_each_stage_takes_effect(spark, folder):
     }
 
 
-def test_documents_without_any_language_all_stay(spark, folder):
-    docs = table(spark, [(1, "text", None, None, None)], COLUMNS)
-    assert corpus_pipeline.keep_known_languages(spark, docs, folder).count() == 1
+def test_without_any_language_the_texts_with_a_letter_stay(spark, folder):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(["text", None, "", "12 !", "漢"])]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows, COLUMNS), folder)
+    assert tuples(kept, "doc_id") == [(0,), (4,)]
+
+
+def test_repeated_null_and_very_long_rows_are_all_masked_and_encoded(spark, folder):
+    # The token is made up for the test.
+    rows = [*[(1, "token=abcdef")] * 2, (2, None), (3, "word " * 100_000 + "token=abcdef")]
+    masked = corpus_pipeline.mask_secrets(spark, table(spark, rows, "doc_id long, text string"), folder)
+    expected = [(doc_id, sha256((text or "").replace("abcdef", "[REDACTED]"))) for doc_id, text in rows]
+    assert tuples(corpus_pipeline.encode_tokens(spark, masked, folder), "doc_id", "decoded_sha256") == expected
+
+
+def test_a_run_keeps_only_the_last_stored_texts(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("fumetrace.distributed.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    rows = [(doc_id, " ".join(prose(doc_id % 3, 50)), "xx", None, None) for doc_id in range(5)]
+    table(spark, rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    assert tuples(corpus_pipeline.run(spark, folder), "doc_id") == [(0,), (1,), (2,)]
+    assert len(list((tmp_path / "shared").iterdir())) == 1 and (tmp_path / "documents.parquet").exists()
 
 
 def test_an_empty_corpus_gives_no_rows(spark, folder):

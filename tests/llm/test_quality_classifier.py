@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from fumetrace.llm.quality_classifier import (
     train_quality_model,
 )
 from fumetrace.llm.queries import quality_scores
-from tests.llm.support import ODD_TEXTS, documents_of, prose, read_rows, table, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents_of, prose, read_rows, spaced_words, table, with_clashing_columns
 from tests.support import keyed, tuples
 
 
@@ -27,6 +28,43 @@ def scores_after(spark, examples, texts) -> list[float]:
     return [score for _, score in tuples(score_quality(add_statistics(documents), model), "doc_id", "quality_score")]
 
 
+def direct_statistics(text: str | None) -> list[float]:
+    ended, words = (text or "") + "\n", spaced_words(text)
+    classes = [str.isupper, str.isalpha, str.isdigit, "\n".__eq__, str.isspace, ".,;:".__contains__, bool]
+    kinds = Counter([fits(character) for fits in classes].index(True) for character in ended)
+    triples = list(zip(words, words[1:], words[2:]))
+    repeated = {start + step for start, triple in enumerate(triples) if triples.count(triple) > 1 for step in range(3)}
+    lines = ended.split("\n")
+    copied = "".join(word for no, line in enumerate(lines) if line in lines[:no] for word in spaced_words(line))
+    n_words, n_chars = max(len(words), 1), max(len("".join(words)), 1)
+    n_special = [sum(len(word) <= 3 for word in words), sum(len(word) >= 12 for word in words), len(repeated)]
+    shares = [*(kinds[kind] / len(ended) for kind in range(7)), *np.divide(n_special, n_words), len(copied) / n_chars]
+    return [*np.sqrt(shares), np.log(n_words), np.log(n_chars / n_words)]
+
+
+def test_the_statistics_equal_a_direct_calculation(spark):
+    texts = [*ODD_TEXTS, "Buy now, buy NOW!\nextraordinarily é 42\nBuy now, buy NOW!", " ".join(prose(0, 200, 3))]
+    for doc_id, statistics in tuples(add_statistics(documents_of(spark, texts)), "doc_id", "statistics"):
+        assert statistics == pytest.approx(direct_statistics(texts[doc_id]))
+
+
+def test_the_calibration_sees_scores_refitted_without_each_row_and_repeats_count(spark):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(40, N_STATISTICS))[[*range(40), 0, 0, 0, 1]]
+    labels = (points[:, 0] + 0.5 * points[:, 1] ** 3 > 0).astype(int)
+    examples = table(spark, zip(points.tolist(), labels.tolist()), "statistics array<double>, quality int")
+    model = train_quality_model(examples, n_features=24, penalty=0.5)
+
+    z, targets, steps = model.features.of(pa.array(points.tolist())), labels - labels.mean(), {}
+    for row, label in enumerate(labels):
+        stacked = np.vstack([np.delete(z, row, axis=0), np.sqrt(0.5) * np.eye(24)])
+        score = z[row] @ np.linalg.lstsq(stacked, np.append(np.delete(targets, row), np.zeros(24)))[0]
+        steps.setdefault(np.floor(np.tanh(score) * 1000), []).append((score, label, 1))
+    scores, shares = isotonic_curve([np.sum(rows, axis=0) for _, rows in sorted(steps.items())])
+    np.testing.assert_allclose([model.ridge_scores, model.probabilities], [scores, shares], atol=1e-8)
+    assert len(shares) > 2
+
+
 def test_the_features_approximate_a_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(20, 3))
     z = FourierFeatures.draw(np.zeros(3), np.full(3, 2.0), 20_000, seed=0).of(pa.array(points.tolist()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from fumetrace.llm import url_filter
@@ -57,6 +59,24 @@ def test_the_longest_fitting_rule_decides(spark, monkeypatch, configure, most_br
     assert judged(spark, [case[0] for case in CASES], RULES) == CASES
 
 
+def test_random_urls_get_the_rule_that_trying_every_rule_gives(spark):
+    rng = random.Random(0)
+
+    def address(most_labels: int, most_characters: int) -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab", "é"], k=rng.randint(1, most_labels)))
+        return host, ("/" + "".join(rng.choices("ab/", k=most_characters)))[: rng.randint(0, most_characters)]
+
+    rules = [(*address(3, 4), rng.choice(["allow", "block"])) for _ in range(60)]
+    addresses, expected = [address(4, 6) for _ in range(1500)], []
+    for host, path in addresses:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
+        expected.append((host, path, *((best[0] + best[1], best[2]) if best else (None, "allow"))))
+    urls = [f"x://{host.replace('a', 'A', 1)}{path}{rng.choice(['', '?a/b', '#/a'])}" for host, path in addresses]
+    assert [row[1:] for row in judged(spark, urls, rules)] == expected
+    assert len({row[2] for row in expected}) > 25
+
+
 def test_an_equal_hash_prefix_is_not_enough(spark):
     seen: dict[str, str] = {}
     hosts = (f"h{number}.test" for number in range(10**6))
