@@ -20,8 +20,8 @@ _DETECTED_IN_AIR = f"units = {text(AIR_UNITS)} AND NOT not_detected"
 _SAMPLED_MINUTES = "if(sampling_time > 0, sampling_time, NULL)"
 
 
-def _dated_results(exposed: DataFrame) -> DataFrame:
-    columns = ["run_id", "line_no", "measured_at", "result", "units", "not_detected"]
+def _dated_results(exposed: DataFrame, *carried: str) -> DataFrame:
+    columns = ["run_id", "line_no", "measured_at", "result", "units", "not_detected", *carried]
     return exposed.where("result IS NOT NULL").selectExpr(*_SAMPLE_ELEMENT, *columns)
 
 
@@ -43,9 +43,14 @@ def current_results(exposed: DataFrame) -> DataFrame:
     )
 
 
+def current_rows(exposed: DataFrame, *carried: str) -> DataFrame:
+    """The row behind each of the `current_results`, with these further columns."""
+    return last_per_group(_dated_results(exposed, *carried), _SAMPLE_ELEMENT, ["measured_at", "run_id", "~line_no"])
+
+
 def highest_results(exposed: DataFrame, places: int = 20) -> DataFrame:
     """The highest detected `current_results` per element and units. Each map task sends only its own best ones."""
-    current = last_per_group(_dated_results(exposed), _SAMPLE_ELEMENT, ["measured_at", "run_id", "~line_no"])
+    current = current_rows(exposed)
     place = "row_number() OVER (PARTITION BY analyte, units ORDER BY result DESC, sample_number)"
     return (
         current.where("NOT not_detected AND result > 0")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import secrets
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -16,6 +17,7 @@ from fumetrace.jobs.amendments import AmendedReport
 from fumetrace.jobs.audit_trail import register_as_of, store_versions
 from fumetrace.jobs.backfill import Backfill
 from fumetrace.jobs.certificates import issue_certificates
+from fumetrace.jobs.data_release import release_results
 from fumetrace.jobs.files import (
     catalog_limits,
     load_files,
@@ -24,9 +26,12 @@ from fumetrace.jobs.files import (
     report_pair,
     store_configuration,
 )
+from fumetrace.jobs.lineage import Lineage
 from fumetrace.jobs.reanalysis import plan_reanalysis
 from fumetrace.jobs.report import deliver_report, store_qc_tables, store_report, validate_runs
+from fumetrace.jobs.retirement import Retirement, start_live_archive
 from fumetrace.models.dilution_need import score_registers
+from fumetrace.models.over_range import estimate_masses, over_range_readings
 from fumetrace.operators.limits import ConfigurationError
 from fumetrace.plans import auditing, deliveries, live, modelling, reporting, summaries, worksheets
 from fumetrace.rules import SAFER_RULES, USUAL, Rules
@@ -36,6 +41,7 @@ from fumetrace.sources.config_files import read_configuration
 from fumetrace.sources.filesystem import publish
 from fumetrace.sources.folders import scan_runs
 from fumetrace.sources.inbox import HEADERS
+from fumetrace.sources.run_tables import publish_by_run
 from fumetrace.streaming.inbox import InboxReports
 from fumetrace.streaming.ingest import ReadingIngest
 from fumetrace.streaming.instruments import InstrumentSessions, StandardFailureRates
@@ -68,10 +74,16 @@ _ARGUMENTS = {
     "--export": {"required": True, "help": "the instrument export, a CSV file"},
     "--register": {"required": True, "help": "the sample register, a CSV file"},
     "--landing": {"required": True, "help": "folder in which new Parquet files appear, one subfolder per table"},
-    "--model": {"required": True, "help": "folder in which the query dilution_need_model has kept its model"},
+    "--model": {"required": True, "help": "folder in which the query that trained it has kept its model"},
     "--with-config": {"help": "also store the configuration of this folder, which most queries need"},
     "--extra-columns": {"action": "store_true", "help": "carry unknown columns of the Parquet tables along"},
     "--as-of": {"type": datetime.fromisoformat, "help": "also write the register as it stood at this time"},
+    "--order": {"type": int, "help": "write the export lines behind this order's results"},
+    "--lines": {"help": "a CSV file with the headers run_id and row_seq; write the results that rest on these lines"},
+    "--live": {"required": True, "help": "folder of the live archive"},
+    "--start-from": {"help": "an archive of Parquet tables with which to start the live archive"},
+    "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "runs idle since before this time move"},
+    "--min-orders": {"type": int, "default": 5, "help": "orders that each published group must cover"},
     "--capacity": {"type": int, "default": 100, "help": "samples per new run"},
     "--date": {"type": date.fromisoformat, "help": "report date as YYYY-MM-DD; today by default"},
     "--rule": {"action": "append", "default": [], "choices": SAFER_RULES, "help": "switch a safer rule on"},
@@ -175,6 +187,36 @@ def _replan(spark: SparkSession, args: argparse.Namespace) -> None:
     plan_reanalysis(Calculation.over(spark, args.archive), args.output, args.capacity)
 
 
+def _lineage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store which export lines each result rests on. With --order or --lines, look that up instead."""
+    archive, stored = Archive(spark, args.archive), Lineage(spark, args.output)
+    if args.order is None and not args.lines:
+        Lineage.store(Calculation(archive, _rules(args)), args.output)
+    if args.order is not None:
+        publish_by_run(stored.lines_behind(args.order, archive["readings"]), args.output, f"lines_behind_{args.order}")
+    if args.lines:
+        doubted = spark.read.csv(args.lines, header=True).selectExpr("bigint(run_id)", "bigint(row_seq)")
+        publish_by_run(stored.results_resting_on(doubted), args.output, "affected_results")
+
+
+def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move idle runs from the live archive to the cold one in the output folder, resuming after a stop."""
+    if args.start_from:
+        start_live_archive(Archive(spark, args.start_from), args.live)
+    Retirement(spark, args.live, args.output).run(args.cutoff, args.portions)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the current results for research, without identifiers."""
+    release_results(Archive(spark, args.archive), args.output, args.min_orders, secrets.token_hex(), _rules(args))
+
+
+def _estimate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give each over-range reading a provisional mass by a saved model."""
+    readings = Calculation.over(spark, args.archive).within_exports(over_range_readings)
+    publish_by_run(estimate_masses(readings, args.model), args.output, "provisional_masses")
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over a landing folder."""
     job = LIVE_JOBS[args.job](Archive(spark, args.archive), args.output, _rules(args))
@@ -205,6 +247,10 @@ _COMMANDS = {
     "history": (_history, "--archive --as-of"),
     "certify": (_certify, "--archive --rule"),
     "replan": (_replan, "--archive --capacity"),
+    "lineage": (_lineage, "--archive --order --lines --rule"),
+    "retire": (_retire, "--live --start-from --cutoff --portions"),
+    "release": (_release, "--archive --min-orders --rule"),
+    "estimate": (_estimate, "--model --archive"),
     "watch": (_watch, "job --archive --landing --every --max-files --compact --rule"),
     "query": (_query, "name --archive"),
 }

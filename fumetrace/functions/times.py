@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
 
 
 def midnight(day: date) -> str:
@@ -25,3 +26,8 @@ def year_month(moment: str) -> str:
 def days_since(origin: date, moment: str) -> str:
     """Days, with fractions, from the start of the day `origin` to a clock time."""
     return f"(double(cast({moment} - {midnight(origin)} AS DECIMAL(24, 6))) / {SECONDS_PER_DAY})"
+
+
+def micros(moment: str) -> str:
+    """Whole microseconds from the start of 1970 to a clock time."""
+    return f"bigint(cast({moment} - {midnight(date(1970, 1, 1))} AS DECIMAL(24, 6)) * {MICROS_PER_SECOND})"

@@ -37,8 +37,13 @@ def blank_results(blanks: DataFrame) -> DataFrame:
     return derive(blanks, result=f"if(not_detected, loq_per_sample, total_ug) / {UG_PER_MG}", units=text(BLANK_UNITS))
 
 
-def choose_field_blank(screened: DataFrame, rules: Rules = USUAL, key: Sequence[str] = BLANK_KEY) -> DataFrame:
-    """Per order, medium and element the blank with the smallest screened mass, the first listed among equals."""
+def choose_field_blank(
+    screened: DataFrame, rules: Rules = USUAL, key: Sequence[str] = BLANK_KEY, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per order, medium and element the blank with the smallest screened mass, the first listed among equals.
+
+    `carried` may name further columns of that blank.
+    """
     blanks = screened.where(all_present("order_id", "matrix")).selectExpr(
         *key,
         "line_no AS blank_line_no",
@@ -46,6 +51,7 @@ def choose_field_blank(screened: DataFrame, rules: Rules = USUAL, key: Sequence[
         "screened_ug AS blank_ug",
         "screen_failed AS blank_failed",
         "loq_per_sample",
+        *carried,
     )
     passing_first = ["blank_failed"] if rules.prefer_passing_blank else []
     return first_per_group(blanks, key, [*passing_first, "blank_ug", "blank_line_no"], n_blanks="count(*)")

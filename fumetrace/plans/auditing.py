@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fumetrace.audits import hindsight, lines, measurements, register, release
+from fumetrace.audits import clocks, hindsight, lines, measurements, register, release
 from fumetrace.calculation import Calculation
 from fumetrace.distributed.scratch import work_folder
+from fumetrace.jobs.lineage import Lineage
 from fumetrace.jobs.report import validate_runs
 from fumetrace.operators.requests import unfulfilled_lines
 from fumetrace.sources.archive import Archive
@@ -113,3 +114,14 @@ def qc_failure_recall(spark: SparkSession, folder: str) -> DataFrame:
 def results_as_first_known(spark: SparkSession, folder: str) -> DataFrame:
     """Each result as it stood when its first reading arrived, and whether later lines overturned its verdict."""
     return hindsight.first_and_final_results(Calculation.over(spark, folder))
+
+
+def result_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many results and orders rest on each reading, blank, spike and standard, by the stored lineage."""
+    return Lineage.store(Calculation.over(spark, folder), work_folder(spark)).usage()
+
+
+def instrument_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's stretches of steady time, with clocks set back and other runs on the same instrument meanwhile."""
+    archive = Archive(spark, folder)
+    return clocks.audit_clocks(archive["readings"], archive["instrument_runs"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,11 @@ from fumetrace.jobs.amendments import AmendedRegister, AmendedReport
 from fumetrace.jobs.audit_trail import store_versions
 from fumetrace.jobs.backfill import Backfill
 from fumetrace.jobs.certificates import certificate_entries, issue_certificates
+from fumetrace.jobs.data_release import release_results
 from fumetrace.jobs.files import catalog_limits, list_extra_cells, load_files, load_pairs, report_folder
 from fumetrace.jobs.reanalysis import plan_reanalysis
 from fumetrace.jobs.report import deliver_report, store_qc_tables, store_report
+from fumetrace.jobs.retirement import Retirement, start_live_archive
 from fumetrace.schemas import REPORT, REPORT_KEY
 from fumetrace.sources import folders, inbox
 from fumetrace.sources.archive import Archive
@@ -24,6 +26,7 @@ from fumetrace.sources.results_csv import read_results
 
 REPORT_DATE = date(2026, 1, 15)
 BACKFILL_PORTIONS = 3
+IDLE_BEFORE = datetime(2025, 7, 1)
 
 
 def _handed_in(spark: SparkSession, folder: str) -> str:
@@ -144,3 +147,21 @@ def order_certificates(spark: SparkSession, folder: str) -> DataFrame:
 def reanalysis_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The samples whose ordered results no passing spike backs, packed by order with their blanks into new runs."""
     return plan_reanalysis(Calculation.over(spark, folder), work_folder(spark))
+
+
+def archive_retirement(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each run's rows are after the idle runs have moved to a cold archive.
+
+    The job is stopped once the runs have left the first of the live tables, and started again.
+    """
+    live, cold = work_folder(spark), work_folder(spark)
+    start_live_archive(Archive(spark, folder), live)
+    Retirement(spark, live, cold).run(IDLE_BEFORE, stop_after=4)
+    restarted = Retirement(spark, live, cold)
+    restarted.run(IDLE_BEFORE)
+    return restarted.outcome()
+
+
+def exposure_data_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The current results as published for research: without identifiers, in groups of five orders or more."""
+    return release_results(Archive(spark, folder), work_folder(spark))

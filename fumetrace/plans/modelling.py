@@ -9,18 +9,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fumetrace.analytics.exposures import current_rows
 from fumetrace.calculation import Calculation
 from fumetrace.distributed.scratch import work_folder
+from fumetrace.functions.formulas import text
 from fumetrace.models.acceptance import detection_limits, robust_limits
 from fumetrace.models.anomalies import score_runs
 from fumetrace.models.censored import fit_censored_lognormal
+from fumetrace.models.compliance import judge_compliance
 from fumetrace.models.dilution_need import score_registers, train_dilution_model
 from fumetrace.models.emission_sources import apportion_sources
 from fumetrace.models.method_comparison import comparison_points, fit_median_lines
+from fumetrace.models.over_range import train_over_range_model
 from fumetrace.models.profiles import cluster_profiles
 from fumetrace.models.recovery_effects import separate_effects
 from fumetrace.models.regressions import fit_drift, fit_interference
 from fumetrace.models.spike_failure import train_spike_model
+from fumetrace.rules import AIR_UNITS
 
 # Drift is counted in days from the first date. Predictions are tested on what was measured from the second.
 DRIFT_ORIGIN = date(2025, 1, 1)
@@ -96,3 +101,14 @@ def run_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exposure_source_factors(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
     """Each sample's metals split among a few learned emission sources."""
     return apportion_sources(Calculation.over(spark, folder).exposed, keep_in or work_folder(spark))
+
+
+def order_compliance_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order and element, how probable it is that the workplace's air keeps its limit, even from non-detects."""
+    current = current_rows(Calculation.over(spark, folder).exposed, "order_id", "element_tlv_ratio")
+    return judge_compliance(current.where(f"units = {text(AIR_UNITS)} AND result > 0 AND element_tlv_ratio > 0"))
+
+
+def over_range_estimates(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
+    """A provisional mass with an interval for each reading above the calibrated range, learned from diluted reruns."""
+    return train_over_range_model(Calculation.over(spark, folder), TEST_FROM, keep_in or work_folder(spark))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fumetrace.analytics import exposures, qc_history, workload
+from fumetrace.analytics import exposures, qc_history, uncertainty, workload
 from fumetrace.calculation import Calculation
 from fumetrace.schemas import REPORT_KEY
 
@@ -68,3 +68,8 @@ def historical_control_chart(spark: SparkSession, folder: str) -> DataFrame:
 def field_blank_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Contamination of field blanks from month to month, per medium and element."""
     return qc_history.monthly_blank_contamination(Calculation.over(spark, folder).field_blanks)
+
+
+def result_uncertainty_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Each detected result's expanded uncertainty, with the parts from repeatability, blanks and recovery."""
+    return uncertainty.uncertainty_budget(Calculation.over(spark, folder))

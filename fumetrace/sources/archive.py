@@ -31,9 +31,14 @@ def loaded_lines(spark: SparkSession, folder: str, kind: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/{kind}_lines", inbox.LOADED[kind], ["run_id"])
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """A table of an archive folder from which whole runs can be taken out, or to which they can be added."""
+    return KeyedTable(spark, f"{folder}/{name}", TABLE_SCHEMAS[name], ["run_id"])
+
+
 @dataclass(frozen=True)
 class Archive:
-    """Tables by name: those given as DataFrames, and otherwise `<folder>/<name>.parquet`.
+    """Tables by name: those given as DataFrames, and otherwise `<folder>/<name>.parquet` or the `stored_table`.
 
     A table is opened only when a job asks for it, so an archive need not hold all of them. In a
     folder that was loaded from CSV files, the loaded lines are the readings and the register; they
@@ -58,9 +63,10 @@ class Archive:
 
     def _open(self, name: str) -> DataFrame:
         path, schema, kind = f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name], _FILE_KINDS.get(name)
-        if kind and not exists(self.spark, path):
-            loaded = loaded_lines(self.spark, self.folder, kind)
-            if loaded.revisions():
+        if "run_id" in schema.names and not exists(self.spark, path):
+            if (stored := stored_table(self.spark, self.folder, name)).revisions():
+                return stored.read(self.runs)
+            if kind and (loaded := loaded_lines(self.spark, self.folder, kind)).revisions():
                 times = [column for column in schema.names if column not in loaded.schema.names]
                 return derive(loaded.read(self.runs), **dict.fromkeys(times, "cast(NULL AS TIMESTAMP_NTZ)"))
         if not (kind and self.extra_columns):

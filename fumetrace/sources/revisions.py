@@ -132,7 +132,7 @@ class KeyedTable(RevisedTable):
     ) -> None:
         """Store `rows` in place of the earlier rows of `keys`, as the given or the next revision.
 
-        `keys` must include those of `rows`, which are the default. A key without new rows is deleted.
+        By default, `keys` are those of `rows`. A key without new rows is deleted.
         A finished revision stays as it is. For `rebalance`, see `write_by_run`.
         """
         if attempt := self._begin(revision):
@@ -142,6 +142,10 @@ class KeyedTable(RevisedTable):
                 self._write(replaced.select(*self.key).distinct(), "keys", attempt, rebalance)
             self._mark("finished", attempt)
 
+    def add(self, rows: DataFrame, revision: int | None = None) -> None:
+        """Store `rows` beside any earlier rows of their keys, as the given or the next revision."""
+        self.replace(rows, rows.limit(0), revision)
+
     def replaced_in(self, revision: int) -> DataFrame:
         """The earlier rows that a revision, other than the first, replaced or deleted."""
         keys = self._keys([self._marked("finished")[revision]])

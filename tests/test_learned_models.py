@@ -18,7 +18,7 @@ from fumetrace.models.emission_sources import apportion_sources
 from fumetrace.models.profiles import FUME_METALS, cluster_profiles, metal_profiles
 from fumetrace.models.spike_failure import predict_spike_failure, train_spike_model
 from fumetrace.plans import modelling
-from tests.support import START, export, keyed, login, reading, register, write_archive
+from tests.support import START, area_under_roc, export, keyed, login, reading, register, write_archive
 
 TEST_FROM = date(2025, 10, 1)
 
@@ -28,11 +28,6 @@ def generator():
     return np.random.default_rng(9)
 
 
-def area_under_roc(truth: pd.Series, probability: pd.Series) -> float:
-    positives = truth.sum()
-    return (probability.rank()[truth].sum() - positives * (positives + 1) / 2) / positives / (~truth).sum()
-
-
 def on_day(day: int, lines: list[dict]) -> list[dict]:
     return [line | {"measured_at": START + timedelta(days=day)} for line in lines]
 
