@@ -11,7 +11,7 @@ separately and summed per pair. Exact steps keep the work near the size of the c
 4. Two sets meet only if they have similar sizes and share a token early enough in the order to reach
    the threshold. They meet in blocks, and become a pair only if their signatures are close.
 
-N-grams and tokens are compared by 64-bit hashes, and whole sets by 128-bit digests.
+N-grams are compared by hashes of 64 bits, tokens by 54 bits and their weight, and whole sets by 128 bits.
 """
 
 from __future__ import annotations
@@ -30,17 +30,11 @@ from fumetrace.distributed.scratch import materialize, release
 from fumetrace.functions.formulas import derive, quoted, summarize
 from fumetrace.llm.batches import NON_SPACE, TextBatch, as_lists, bounds_of, map_texts, mix, ngram_hashes, ranges
 from fumetrace.llm.columns import broadcast_if_few, join_on_text, keyed_texts
-from fumetrace.llm.set_signatures import MAX_WEIGHT, close_pairs, sign
+from fumetrace.llm.jaccard_candidates import as_other, is_enough, likely_pairs, possible_pairs
+from fumetrace.llm.set_signatures import MAX_WEIGHT
 
 # Each doubling of the document frequency starts new fragments, one for each value of a hash's top bits.
 _FRAGMENT_BITS = 2
-# The sets that may meet form lists: one per token and `size_class`, the binary logarithm of a pair's smaller size.
-_LIST = ["token", "size_class"]
-# A block holds up to this many sets and words of signatures.
-_BLOCK_SETS = 256
-_BLOCK_WORDS = 1 << 16
-# Lists with fewer meetings than this are not worth merging.
-_MANY_MEETINGS = 100_000
 
 
 def _ngram_sets(texts: pa.Array, n: int, share: float) -> dict:
@@ -73,15 +67,6 @@ def _ngram_sets(texts: pa.Array, n: int, share: float) -> dict:
     }
 
 
-def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
-    """The rows as the second side of a pair: every column but `kept` gets the prefix `other_`."""
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in kept})
-
-
-def _undirected(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id").distinct()
-
-
 def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     """Set `component_id` to the root of `node`, which is its own root if `roots` does not list it."""
     joined = spread_join(rows, roots.withColumnRenamed("node", node), [node])
@@ -103,46 +88,6 @@ def _tokens(postings: DataFrame) -> DataFrame:
     ).select("gram", "token", "fragment")
 
 
-def _crowds(contested: DataFrame) -> DataFrame:
-    """The groups of lists with one `leader` that mostly hold the same sets, which would meet again and again."""
-    group = ["leader", "size_class"]
-    members = summarize(contested, [*group, "id"], n_meetings="sum(n_sets) FILTER (WHERE is_outsider)")
-    sized = summarize(members, group, apart="sum(n_meetings)", merged="count(n_meetings) * count(*)")
-    return sized.where(f"apart >= greatest(2 * merged, {_MANY_MEETINGS})").selectExpr(*group, "true AS is_crowd")
-
-
-def _blocks(contested: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each list's outsiders and insiders, cut into blocks of `sets` with signatures of the list's `width`.
-
-    A signature has two to four bits per n-gram, so it never fills up. It is narrower only in a short
-    list of sets that each stand in very many lists, where it would cost more than the pairs it spares.
-    """
-    placed = derive(
-        contested,
-        width="shiftleft(1, int(greatest(4, least(size_class - 4, ceil(log2(2 * n_sets + 4 * grams_per_list))))))",
-        capacity=f"least({_BLOCK_SETS}, {_BLOCK_WORDS} DIV width + 1)",
-        block="pmod(xxhash64(id), ceil(if(is_outsider, n_outsiders, n_sets - n_outsiders) / capacity))",
-        n_lanes="int(ceil(least(n_sets / capacity, 2 * sqrt(n_sets / capacity))))",
-    )
-    wanted = segments.join(placed.select("id", "width").distinct(), "id")
-    whole = summarize(wanted, ["id", "width"], n_shared="max(remaining)", tokens="flatten(collect_list(tokens))")
-    signed = whole.withColumn("parities", F.arrow_udf(sign, "array<long>")("tokens", "width")).drop("tokens")
-    return summarize(
-        placed.join(signed, ["id", "width"]),
-        [*_LIST, "width", "n_lanes", "is_outsider", "block"],
-        sets="collect_list(struct(id, xxhash64(component_id) AS family, size, remaining, n_shared, parities))",
-    )
-
-
-def _meetings(blocks: DataFrame) -> DataFrame:
-    """Each block of outsiders beside each block of its list, once. A long list spreads over the tasks in lanes."""
-    outsiders = blocks.where("is_outsider").selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
-    others = _as_other(derive(blocks, lane="int(block % n_lanes)"), *_LIST, "lane")
-    met = outsiders.join(others, [*_LIST, "lane"]).where("block <= other_block OR NOT other_is_outsider")
-    is_same = "other_is_outsider AND block = other_block AS is_same"
-    return met.selectExpr("size_class", "width", is_same, "sets", "other_sets")
-
-
 class JaccardJoin:
     """The links between documents whose sets of word n-grams have a Jaccard similarity of `min_percent` or more.
 
@@ -172,10 +117,6 @@ class JaccardJoin:
     def _sets(self, texts: DataFrame, columns: str, share: float = 1.0) -> DataFrame:
         return map_texts(texts, "text", partial(_ngram_sets, n=self.n, share=share), columns).drop("text")
 
-    def _is_enough(self, overlap: str, size: str = "size", other_size: str = "other_size") -> str:
-        """Whether two sets of these sizes reach the threshold with this overlap."""
-        return f"{100 + self.min_percent} * {overlap} >= {self.min_percent} * ({size} + {other_size})"
-
     @cached_property
     def _screened(self) -> tuple[DataFrame, DataFrame]:
         """The `members`, and the representatives that their own n-grams do not rule out, from one pass over the texts.
@@ -188,7 +129,8 @@ class JaccardJoin:
         scanned = materialize(self._sets(self._texts, columns, share=1.5 * own_percent / 100))
         documents = last_per_group(scanned.drop("grams"), ["id"], ["text_key"], n_rows="count(*)")
         firsts = summarize(documents.where("size > 0"), identity, representative="min(id)")
-        members = materialize(derive(spread_join(documents, firsts, identity), representative="nvl(representative, id)"))
+        grouped = spread_join(documents, firsts, identity)
+        members = materialize(derive(grouped, representative="nvl(representative, id)"))
 
         postings = scanned.selectExpr("digest", "explode(grams) AS gram")
         owners = summarize(postings, ["gram"], digest="min(digest)", last_digest="max(digest)")
@@ -217,11 +159,12 @@ class JaccardJoin:
             spread_join(postings, tokens, ["gram"], "inner"),
             remaining=f"sum(token & {MAX_WEIGHT}) OVER (PARTITION BY id ORDER BY fragment DESC, token DESC)",
         )
+        is_early = f"100 * remaining >= {self.min_percent} * size"
         cut = summarize(
             ordered,
             ["id", "size", "fragment"],
             tokens="collect_list(token)",
-            prefix=f"collect_list(struct(token, remaining)) FILTER (WHERE 100 * remaining >= {self.min_percent} * size)",
+            prefix=f"collect_list(struct(token, remaining)) FILTER (WHERE {is_early})",
             remaining="max(remaining)",
         )
         segments = materialize(derive(cut, n_early="sum(size(prefix)) OVER (PARTITION BY id)"))
@@ -236,80 +179,16 @@ class JaccardJoin:
         """The candidate pairs that link. Each fragment counts its own part of an overlap."""
         ours = segments.select("id", "size", "fragment", "tokens")
         halves = spread_join(candidates, ours, ["id"], "inner")
-        parts = spread_join(halves, _as_other(ours, "fragment"), ["other_id", "fragment"], "inner")
+        parts = spread_join(halves, as_other(ours, "fragment"), ["other_id", "fragment"], "inner")
         part = f"aggregate(array_intersect(tokens, other_tokens), 0L, (n, token) -> n + (token & {MAX_WEIGHT}))"
         summed = summarize(parts, ["id", "other_id", "size", "other_size"], overlap=f"sum({part})")
-        return summed.where(self._is_enough("overlap")).selectExpr(
+        return summed.where(is_enough(self.min_percent, "overlap")).selectExpr(
             "id", "other_id", "overlap", "overlap / (size + other_size - overlap) AS similarity"
         )
 
-    def _likely_pairs(self) -> DataFrame:
-        """A few promising partners per set, which are enough to connect a family of near copies.
-
-        Each token proposes two of its sets: the one with the least that is rarer, and one by lot.
-        """
-        record = "id, size, remaining"
-        leaders = summarize(
-            self._prefixes(),
-            ["token"],
-            central=f"min(struct(-remaining / size AS lot, {record}))",
-            drawn=f"min(struct(double(xxhash64(id)) AS lot, {record}))",
-        ).selectExpr("token", "inline(array(central, drawn))")
-        proposed = spread_join(self._prefixes(), _as_other(leaders.drop("lot"), "token"), ["token"], "inner")
-        possible = proposed.where(f"id != other_id AND {self._is_enough('least(remaining, other_remaining)')}")
-        ranked = derive(
-            summarize(possible, ["id", "other_id"], votes=f"sum(token & {MAX_WEIGHT})"),
-            place="row_number() OVER (PARTITION BY id ORDER BY votes DESC, other_id)",
-        )
-        return _undirected(ranked.where("place <= 3"))
-
-    def _contested(self, postings: DataFrame) -> DataFrame:
-        """The postings that could link two components, with their list's `n_sets`, `n_outsiders` and `leader`.
-
-        An outsider is not of the list's largest component. A list needs a set that can be the smaller
-        one of a pair, which takes a token still earlier in the order.
-        """
-        can_lead = f"FILTER (WHERE size < shiftleft(2L, size_class) AND {self._is_enough('remaining', 'size', 'size')})"
-        shares = summarize(
-            postings,
-            [*_LIST, "component_id"],
-            n="count(*)",
-            n_grams="sum(size)",
-            n_early="sum(n_early)",
-            leader="min(xxhash64(id))",
-            least_size=f"min(size) {can_lead}",
-            reach=f"max(remaining) {can_lead}",
-        )
-        lists = summarize(
-            shares,
-            _LIST,
-            largest="max(struct(n, component_id)).component_id",
-            n_sets="sum(n)",
-            n_outsiders="sum(n) - max(n)",
-            grams_per_list="sum(n_grams) DIV sum(n_early)",
-            leader="min(leader)",
-            least_size="min(least_size)",
-            reach="max(reach)",
-        ).where("n_outsiders > 0 AND reach IS NOT NULL")
-        suits_best_partner = self._is_enough("least(remaining, reach)", other_size="least_size")
-        listed = spread_join(postings, lists, _LIST, "inner").where(suits_best_partner)
-        return materialize(derive(listed, is_outsider="component_id != largest"))
-
     def _links_across(self, prefixes: DataFrame) -> DataFrame:
         """Every link between sets that differ in `component_id`."""
-        least_class, own_class = (f"length(bin({size})) - 1" for size in (f"size * {self.min_percent} DIV 100", "size"))
-        classed = prefixes.selectExpr("*", f"explode(sequence({least_class}, {own_class})) AS size_class")
-        contested = self._contested(classed)
-        crowds = materialize(_crowds(contested))
-        if not crowds.isEmpty():
-            moved = derive(spread_join(contested, crowds, ["leader", "size_class"]), token="if(is_crowd, leader, token)")
-            merged = summarize(moved, [*_LIST, "id", "size", "n_early", "component_id"], remaining="max(remaining)")
-            contested = self._contested(merged)
-
-        blocks = materialize(_blocks(contested, self._segments))
-        pair_schema = contested.selectExpr("id", "id AS other_id").schema
-        candidates = _meetings(blocks).mapInArrow(partial(close_pairs, min_percent=self.min_percent), pair_schema)
-        return self._verified(materialize(_undirected(candidates)), self._segments)
+        return self._verified(possible_pairs(prefixes, self._segments, self.min_percent), self._segments)
 
     def links(self) -> DataFrame:
         """Every link between the representatives of `members`: `id` < `other_id`, `overlap` and `similarity`.
@@ -325,7 +204,7 @@ class JaccardJoin:
         Likely pairs are verified first. After them only the pairs that could still merge two
         components are, so the result is exact although a family of near copies is never expanded.
         """
-        first_links = self._verified(materialize(self._likely_pairs()), self._segments)
+        first_links = self._verified(likely_pairs(self._prefixes(), self.min_percent), self._segments)
         roots = component_roots(first_links, "id", "other_id")
         late_links = self._links_across(_with_root(self._prefixes(), roots, "id"))
         edges = late_links.select("id", "other_id").union(roots.select("node", "root"))

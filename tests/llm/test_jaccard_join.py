@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from fumetrace.llm import columns, jaccard_join
+from fumetrace.llm import columns, jaccard_candidates
 from fumetrace.llm.jaccard_join import JaccardJoin
 from fumetrace.llm.queries import near_duplicate_components
 from fumetrace.llm.statements import NEAR_DUPLICATE_COMPONENTS
@@ -62,8 +62,8 @@ def compared(monkeypatch) -> list[int]:
 @pytest.mark.parametrize(("n", "percent", "as_if_large"), [(5, 75, False), (2, 40, False), (5, 75, True)])
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, n, percent, as_if_large):
     if as_if_large:
-        monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 4)
-        monkeypatch.setattr(jaccard_join, "_MANY_MEETINGS", 0)
+        monkeypatch.setattr(jaccard_candidates, "_BLOCK_SETS", 4)
+        monkeypatch.setattr(jaccard_candidates, "_MANY_MEETINGS", 0)
         monkeypatch.setattr(columns, "MAX_BROADCAST_KEYS", 0)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one  TWO\n", "one two three", "a b c d e f g", "a b c d e f g h"]
     texts += family(1, 60, 80, 3) + family(2, 40, 60, 2, drifting=True)
@@ -108,13 +108,13 @@ def test_texts_of_shared_paragraphs_are_not_verified_pair_by_pair(spark, compare
 
 
 def test_sets_that_share_thousands_of_rare_ngrams_meet_in_few_lists(spark, monkeypatch, compared):
-    n_listed, meetings = [], jaccard_join._meetings
+    n_listed, meetings = [], jaccard_candidates._meetings
 
     def count_and_meet(blocks):
         n_listed.append(blocks.selectExpr("sum(size(sets))").first()[0])
         return meetings(blocks)
 
-    monkeypatch.setattr(jaccard_join, "_meetings", count_and_meet)
+    monkeypatch.setattr(jaccard_candidates, "_meetings", count_and_meet)
     tables_of_digits = [" ".join(prose(seed, 4000, 7)) for seed in range(150)]
     assert JaccardJoin(documents_of(spark, tables_of_digits)).links().isEmpty()
     assert n_listed[0] <= 150 * 400 and sum(compared) <= 150
