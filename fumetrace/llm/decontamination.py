@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fumetrace.distributed.joins import null_safe_join, spread_join
+from fumetrace.distributed.layout import over_all_partitions
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.llm.batches import ALPHANUMERIC, TextBatch, as_lists, map_texts, mix, ngram_hashes, ranges, roll
@@ -99,7 +100,8 @@ def _bloom_filter(fingerprints: DataFrame, n_cells: int) -> Callable[[np.ndarray
 def _sources(index: DataFrame) -> DataFrame:
     """Each distinct `window` with its `source`, a digest of the set of items that have it."""
     holders = index.select("window", "item_id").distinct()
-    return summarize(holders, ["window"], source="struct(min(item_id), bit_xor(xxhash64(item_id)))")
+    digest = "struct(count(*) AS n_items, min(item_id), bit_xor(xxhash64(item_id)))"
+    return summarize(holders, ["window"], source=digest)
 
 
 def _extend(probes: DataFrame, index: DataFrame, sources: DataFrame) -> DataFrame:
@@ -128,6 +130,15 @@ def _hits_per_document(spans: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def _items_per_document(hits: DataFrame, source_items: DataFrame, key: list[str]) -> DataFrame:
+    """The `items` behind each document's `sources`. The more items a source has, the more tasks share its documents."""
+    n_lanes, lane = "int(ceil(sqrt(source.n_items)))", ["source", "lane"]
+    quoting = derive(hits.selectExpr(*key, "explode(sources) AS source"), lane=f"pmod(hash(id, text_key), {n_lanes})")
+    in_every_lane = source_items.selectExpr("*", f"explode(sequence(0, {n_lanes} - 1)) AS lane")
+    quoted = over_all_partitions(quoting, lane).join(in_every_lane, lane)
+    return summarize(quoted, key, items="sort_array(collect_set(item_id))")
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -171,9 +182,7 @@ def find_contamination(
     probes, sources = scanned.selectExpr(*key, "inline(fingerprints)"), _sources(index)
     hits = materialize(_hits_per_document(_extend(probes, index, sources), key))
     source_items = spread_join(index, sources, ["window"]).select("source", "item_id").distinct()
-    quoted_items = hits.selectExpr(*key, "explode(sources) AS source").join(source_items, "source")
-    items = summarize(quoted_items, key, items="sort_array(collect_set(item_id))")
-    findings = null_safe_join(hits.drop("sources"), items, key)
+    findings = null_safe_join(hits.drop("sources"), _items_per_document(hits, source_items, key), key)
     judged = null_safe_join(scanned.select(*key, "n_words").distinct(), findings, key)
     return derive(
         judged,
