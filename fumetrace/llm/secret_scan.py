@@ -42,9 +42,7 @@ RANDOM = "random"
 _WHOLE_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 _TOKEN_PART = "(?<![A-Za-z0-9])[A-Za-z0-9]{20,}"
 _CAPITALS_OR_NUMBER = "^([A-Z+/_-]+|[0-9+/_-]+)$"
-# A word or a name made of words has neither a digit nor a capital that starts no word. Of random keys with
-# 20 letters and digits, 1 in 600 lacks both if it is in lower case, and fewer than 1 in 10,000 if not.
-_UNLIKE_A_NAME = "[0-9]|[A-Z](?![a-z]{2})"
+_PART_OF_A_NAME = "[A-Z]?[a-z]{2,}|[+/_-]"
 
 
 @dataclass(frozen=True)
@@ -56,7 +54,10 @@ class Cutoffs:
 
 
 def _is_candidate(token: str) -> str:
-    return f"rlike({token}, {text(_UNLIKE_A_NAME)}) AND NOT rlike({token}, {text(_CAPITALS_OR_NUMBER)})"
+    """A name has no digit, and words make up two thirds of it. So does one random key of 20 characters in 200."""
+    rest = f"regexp_replace({token}, {text(_PART_OF_A_NAME)}, '')"
+    is_no_name = f"(rlike({token}, '[0-9]') OR 3 * length({rest}) > length({token}))"
+    return f"{is_no_name} AND NOT rlike({token}, {text(_CAPITALS_OR_NUMBER)})"
 
 
 def _candidates(content: str) -> str:

@@ -107,7 +107,8 @@ def test_overlapping_spans_become_one_marker(spark):
 
 def test_names_in_source_code_stay_and_random_tokens_may(spark):
     key = "q7Zp0LxV3nRk8TfB2wYd"
-    texts = ["class _OneHotEncoderParams(HasInputCol): MAX_VALUE_BUFFER_WIDTH", f"use {key} or passwd=hunter22"]
+    texts = ["class _OneHotEncoderParams(PandasOnSparkUDFType): MAX_VALUE_BUFFER_WIDTH"]
+    texts += [f"use {key} or passwd=hunter22"]
     scanned = find_secrets(documents_of(spark, texts), Cutoffs(0.001, {}))
     for redact_random, shown in ((True, "#"), (False, key)):
         redacted = redact_secrets(scanned, "#", redact_random)
