@@ -39,7 +39,7 @@ class WindowBudget:
             raise ValueError("the history must be shorter than a section")
 
     def allows_history(self, history_offset: str, offset: str, end: str) -> str:
-        """Whether a window with `room` for tokens may repeat from one offset on before a turn from `offset` to `end`."""
+        """Whether a window with `room` may repeat from `history_offset` on before a turn from `offset` to `end`."""
         return f"{offset} - {history_offset} <= {self.history_tokens} AND {end} - {history_offset} <= room"
 
 
@@ -74,10 +74,10 @@ def _steps(numbered: DataFrame, budget: WindowBudget) -> DataFrame:
     """For every turn, the `next` window's first turn, were this one the first new turn of a window."""
     size, n_history = budget.section_turns, budget.history_turns
     talk = numbered.where("position >= n_system").select("conv_id", "n_system", "room", "position", "offset", "tokens")
-    seen_from = talk.selectExpr("*", f"explode(sequence(position DIV {size}, (position + {n_history}) DIV {size})) AS at")
-    recent = f"collect_list(offset) OVER (PARTITION BY conv_id, at ORDER BY position ROWS {n_history} PRECEDING)"
+    own_and_next = f"explode(sequence(position DIV {size}, (position + {n_history}) DIV {size})) AS stretch"
+    recent = f"collect_list(offset) OVER (PARTITION BY conv_id, stretch ORDER BY position ROWS {n_history} PRECEDING)"
     fits = budget.allows_history("earlier", "offset", "offset + tokens")
-    limits = derive(seen_from, recent=recent).where(f"at = position DIV {size}")
+    limits = derive(talk.selectExpr("*", own_and_next), recent=recent).where(f"stretch = position DIV {size}")
     limit = f"nvl(array_min(filter(recent, earlier -> {fits})), offset) + room AS end"
     reached = as_of(
         limits.selectExpr("conv_id", "n_system", "position", limit),

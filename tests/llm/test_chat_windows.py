@@ -62,7 +62,8 @@ def test_windows_equal_those_of_a_sequential_packer_whatever_the_sections(spark,
             text = "".join(f"<|im_start|>{role}\n{body}<|im_end|>\n" for role, body, _ in shown)
             targets = [body for role, body, _ in shown[n_repeated:] if role == "assistant"]
             n_tokens = sum(n + 5 for _, _, n in shown)
-            expected.append((conv_id, numbers[n_repeated], n_repeated, text, targets, n_tokens, n_tokens > budget.tokens))
+            place = (conv_id, numbers[n_repeated], n_repeated)
+            expected.append((*place, text, targets, n_tokens, n_tokens > budget.tokens))
     rng.shuffle(rows)
 
     windows = format_windows(table(spark, rows, f"{COLUMNS}, n int"), budget, token_column="n")
