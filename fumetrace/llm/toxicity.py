@@ -83,7 +83,10 @@ def train_toxicity_model(
         return ordered.select("label", array_to_vector("features").alias("features"))
 
     can_calibrate = len(sizes) == 4
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, maxBins=128, seed=seed)
+    # Offering each split half of the features keeps the trees from all leaning on the same one.
+    booster = GBTClassifier(
+        maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, maxBins=128, featureSubsetStrategy="0.5", seed=seed
+    )
     stages = [booster.fit(laid_out(f"fold != {_CALIBRATION_FOLD}" if can_calibrate else "true"))]
     if can_calibrate:
         calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="calibrated")
