@@ -125,6 +125,17 @@ def test_spikes_are_judged_anew_when_an_earlier_qc_blank_arrives(watch):
     assert seen == [[(1, 1.0)], [(1, 0.98)], [(1, 0.95)]]
 
 
+def test_earlier_spikes_are_not_read_while_their_qc_blank_stays(watch, monkeypatch):
+    lines = export(1, *(reading(name, conc, nominal=100) for name, conc in [("QCB-PVC", 2), ("QC1-PVC", 100)] * 2))
+    site = watch(LiveRecoveries)
+    site.deliver(readings=lines[:2])
+    reads, read = [], base.Ledger.read
+    monkeypatch.setattr(base.Ledger, "read", lambda *args, **options: reads.append(args) or read(*args, **options))
+    assert tuples(site.deliver(readings=lines[2:]).current(), "n_spikes", "recovery") == [(2, 0.98)]
+    # The one read looks for lines that were delivered before.
+    assert len(reads) == 1
+
+
 def test_a_batch_rewrites_only_the_results_that_it_changes(spark, tmp_path):
     listed = [login(f"{order}-{no}", order, is_blank=int(no == 0)) for order in range(1, 21) for no in range(3)]
     listed[-1] |= {"matrix": "Wipe"}
