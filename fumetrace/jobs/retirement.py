@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,12 @@ from fumetrace.sources.run_tables import RunRanges
 # The tables that move, each with the time that shows activity on a run.
 ACTIVITY = {"readings": "loaded_at", "sample_logins": "NULL", "login_amendments": "amended_at"}
 MANIFEST = schemas.table(run_id=LONG, last_activity=TIME, decision=TEXT)
+# The runs of a move, with the first revision of each live table that came after it was noted.
+_MOVES = schemas.table(run_id=LONG, **dict.fromkeys(ACTIVITY, LONG))
 
 
 class VerificationError(RuntimeError):
-    """A cold copy differs from the live rows, which were therefore left where they are."""
+    """A copy differed from the live rows. It was not accepted, and the next start makes a new one."""
 
 
 def start_live_archive(source: Archive, live_folder: str) -> None:
@@ -54,13 +56,17 @@ def judge_runs(tables: dict[str, DataFrame], cutoff: datetime) -> DataFrame:
             WHEN last_activity >= TIMESTAMP_NTZ '{cutoff.isoformat()}' THEN 'active' END""",
     )
     held = summarize(grouped, ["group_run_id"], is_held="count(reason) > 0")
-    return derive(spread_join(grouped, held, ["group_run_id"]), decision="nvl(reason, if(is_held, 'linked', 'retired'))")
+    decision = "nvl(reason, if(is_held, 'linked', 'retired'))"
+    return derive(spread_join(grouped, held, ["group_run_id"]), decision=decision)
 
 
-def _checksums(rows: DataFrame, name: str, sign: int) -> DataFrame:
-    """A number per row that tells nulls from their neighbours' values. Sums of them cannot overflow."""
-    checksum = f"{sign} * cast(xxhash64(to_json(struct(*)), struct(*)) AS DECIMAL(19)) AS checksum"
-    return rows.selectExpr(f"'{name}' AS name", "run_id", f"{sign} AS sign", checksum)
+def _verify(name: str, original: DataFrame, copy: DataFrame) -> None:
+    """Compare each run's number of rows and the sum of their checksums. Through JSON, nulls count too."""
+    checksum = "cast(xxhash64(to_json(struct(*)), struct(*)) AS DECIMAL(19)) AS checksum"
+    both = original.selectExpr("run_id", "1 AS sign", checksum).union(copy.selectExpr("run_id", "-1", checksum))
+    compared = summarize(both, ["run_id"], differs="sum(sign) != 0 OR sum(sign * checksum) != 0")
+    if fault := compared.where("differs").first():
+        raise VerificationError(f"the cold copy of run {fault.run_id} differs from its rows in {name}")
 
 
 class Retirement:
@@ -71,7 +77,7 @@ class Retirement:
         self.live = {name: stored_table(spark, live_folder, name) for name in ACTIVITY}
         self.cold = {name: stored_table(spark, cold_folder, name) for name in ACTIVITY}
         self.manifest = KeyedTable(spark, f"{cold_folder}/manifest", MANIFEST, ["run_id"])
-        self._moves = AppendedTable(spark, f"{cold_folder}/moves", schemas.subset(MANIFEST, "run_id"))
+        self._moves = AppendedTable(spark, f"{cold_folder}/moves", _MOVES)
 
     def run(self, cutoff: datetime, portions: int = 1, stop_after: int | None = None) -> None:
         """Finish a move that was cut short, then retire in `portions` the runs that are idle since before `cutoff`.
@@ -108,32 +114,24 @@ class Retirement:
         due, (cuts, last) = judged.where("decision = 'retired'"), measured.values()
         # Ranges of groups keep linked runs in one move, and let its scans skip most other runs.
         for end in sorted({*cuts[:-1], last}) if cuts else []:
-            self._moves.append(due.where(f"group_run_id <= {end}"))
+            revisions = {name: f"{live.next_revision()}L" for name, live in self.live.items()}
+            self._moves.append(derive(due.where(f"group_run_id <= {end}"), **revisions))
             yield from self._carry_out(self._moves.revisions()[-1])
             due = due.where(f"group_run_id > {end}")
 
     def _carry_out(self, move: int) -> Iterator[None]:
-        runs = self._moves.written_in(move)
-        ranges = RunRanges.covering(runs)
-        moving = {name: spread_join(live.read(ranges), runs, ["run_id"], "left_semi") for name, live in self.live.items()}
-        for name, rows in moving.items():
+        """Move the rows that the runs had when the move was noted. Any that have arrived since stay live."""
+        noted = self._moves.written_in(move)
+        runs, ranges, revisions = noted.select("run_id"), RunRanges.covering(noted), noted.first()
+        for name, live in self.live.items():
+            rows = spread_join(live.read(ranges, before=revisions[name]), runs, ["run_id"], "left_semi")
             # Nothing is replaced, because rows that arrive late for a retired run follow it in a later move.
-            self.cold[name].add(rows, revision=move)
+            self.cold[name].add(rows, move, check=partial(_verify, name, rows))
             yield
-        self._verify(moving, move)
-        for name, rows in moving.items():
-            self.live[name].replace(rows.limit(0), keys=runs)
+        for name, live in self.live.items():
+            live.replace(spread_join(live.read_since(revisions[name], ranges), runs, ["run_id"], "left_semi"), runs)
             yield
         touch(self.spark, self._done_marker(move))
 
-    def _verify(self, moving: dict[str, DataFrame], move: int) -> None:
-        """Compare the stored copies with the live rows. A table that no longer has a run was verified before a stop."""
-        sides = [_checksums(rows, name, 1) for name, rows in moving.items()]
-        sides += [_checksums(table.written_in(move), name, -1) for name, table in self.cold.items()]
-        differs = "max(sign) = 1 AND (sum(sign) != 0 OR sum(checksum) != 0)"
-        compared = summarize(reduce(DataFrame.union, sides), ["name", "run_id"], differs=differs)
-        if fault := compared.where("differs").first():
-            raise VerificationError(f"the cold copy of run {fault.run_id} differs from its rows in {fault.name}")
-
     def _done_marker(self, move: int) -> str:
         return f"{self.cold_folder}/moves/done/{move}"

@@ -8,7 +8,7 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from fumetrace import schemas
 from fumetrace.distributed.joins import spread_join
 from fumetrace.functions.formulas import summarize
-from fumetrace.sources.filesystem import list_names, touch
+from fumetrace.sources.filesystem import list_names, make_folder, touch
 from fumetrace.sources.run_tables import RUN_BLOCK, RunRanges, write_by_run
 
 
@@ -132,7 +132,7 @@ class KeyedTable(RevisedTable):
     ) -> None:
         """Store `rows` in place of the earlier rows of `keys`, as the given or the next revision.
 
-        By default, `keys` are those of `rows`. A key without new rows is deleted.
+        `keys` must include those of `rows`, which are the default. A key without new rows is deleted.
         A finished revision stays as it is. For `rebalance`, see `write_by_run`.
         """
         if attempt := self._begin(revision):
@@ -142,9 +142,19 @@ class KeyedTable(RevisedTable):
                 self._write(replaced.select(*self.key).distinct(), "keys", attempt, rebalance)
             self._mark("finished", attempt)
 
-    def add(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Store `rows` beside any earlier rows of their keys, as the given or the next revision."""
-        self.replace(rows, rows.limit(0), revision)
+    def add(
+        self, rows: DataFrame, revision: int | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Store `rows` beside any earlier rows of their keys, as the given or the next revision.
+
+        `check` gets the rows as they are read back. If it raises, they never become part of the table.
+        """
+        if attempt := self._begin(revision):
+            self._write(rows.selectExpr(*self.schema.names), "rows", attempt)
+            make_folder(self.spark, f"{self.folder}/keys/attempt={attempt}")
+            if check:
+                check(self._scan("rows", self.schema, [attempt]).to(self.schema))
+            self._mark("finished", attempt)
 
     def replaced_in(self, revision: int) -> DataFrame:
         """The earlier rows that a revision, other than the first, replaced or deleted."""
@@ -153,7 +163,13 @@ class KeyedTable(RevisedTable):
         return spread_join(self.read(runs, before=revision), keys, self.key, "left_semi")
 
     def read(self, runs: RunRanges | None = None, before: int | None = None) -> DataFrame:
-        attempts = self._attempts(before)
+        return self._combine(self._attempts(before), runs)
+
+    def read_since(self, revision: int, runs: RunRanges | None = None) -> DataFrame:
+        """Those of the table's rows that this revision or a later one wrote."""
+        return self._combine([name for number, name in self._marked("finished").items() if number >= revision], runs)
+
+    def _combine(self, attempts: Sequence[str], runs: RunRanges | None) -> DataFrame:
         rows = self._scan("rows", self.schema, attempts, runs)
         if len(attempts) > 1:
             latest = summarize(self._keys(attempts[1:], runs), self.key, _latest="max(_revision)")

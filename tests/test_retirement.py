@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from fumetrace import Archive
+from fumetrace.functions.formulas import derive
 from fumetrace.jobs.retirement import ACTIVITY, Retirement, VerificationError, start_live_archive
 from tests.support import archive_of, export, frame, login, minutes, reading, register, tuples
 
@@ -15,9 +16,7 @@ CUTOFF = minutes(100)
 TABLES = {
     "readings": [line for run in (1, 1, 3, 4, 5, 7, 8) for line in export(run, reading("1-001", run))]
     + export(2, reading("1-001", 2, loaded_at=CUTOFF)),
-    "sample_logins": [
-        line for run, order in {1: 1, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6}.items() for line in register(run, login("1-001", order))
-    ],
+    "sample_logins": [register(run, login("1-001", order))[0] for run, order in enumerate([1, 2, 2, 4, 4, 6], 1)],
     "login_amendments": [
         {"amendment_id": 1, "run_id": 1, "line_no": 1, "amended_at": minutes(50)},
         {"amendment_id": 2, "run_id": 7, "line_no": 1, "amended_at": minutes(500), "change_type": "unknown"},
@@ -56,16 +55,20 @@ def test_no_row_is_lost_or_doubled_across_stops_and_late_arrivals(spark, job, tm
         assert Counter(live[name].union(cold[name]).collect()) == Counter(given.collect())
 
 
-def test_a_copy_that_differs_stops_the_job_before_anything_is_removed(spark, job, monkeypatch):
+def test_a_damaged_copy_is_never_accepted_and_rows_that_arrive_during_a_stop_stay_live(spark, job, monkeypatch):
     cold, add = job.cold["readings"], job.cold["readings"].add
 
-    def add_with_a_value_in_the_next_column(rows, revision):
-        add(rows.withColumnsRenamed({"conc_calib": "x", "diluted_to_vol": "conc_calib", "x": "diluted_to_vol"}), revision)
+    def add_with_a_value_in_the_next_column(rows, *arguments, **options):
+        add(derive(rows, conc_calib="diluted_to_vol", diluted_to_vol="conc_calib"), *arguments, **options)
 
-    monkeypatch.setattr(cold, "add", add_with_a_value_in_the_next_column)
-    with pytest.raises(VerificationError, match="readings"):
+    with monkeypatch.context() as patch, pytest.raises(VerificationError, match="readings"):
+        patch.setattr(cold, "add", add_with_a_value_in_the_next_column)
         job.run(CUTOFF)
-    assert [table.read().count() for table in job.live.values()] == list(map(len, TABLES.values()))
+    assert [table.read().count() for table in (*job.live.values(), cold)] == [*map(len, TABLES.values()), 0]
+
+    job.live["readings"].add(frame(spark, "readings", export(8, reading("1-002", 9, row_seq=2, loaded_at=CUTOFF))))
+    job.run(CUTOFF)
+    assert tuples(job.outcome().where("run_id = 8"), "decision", "n_live_rows", "n_cold_rows") == [("active", 1, 1)]
 
 
 def test_a_folder_without_a_live_archive_is_refused(spark, tmp_path):
