@@ -27,7 +27,7 @@ def uncertainty_budget(calculation: Calculation) -> DataFrame:
     catalogue = archive["instrument_runs"].select("run_id", "instrument_id")
     replicates = pool_replicates(calculation.candidates, calculation.limits, catalogue)
     blanks = detection_limits(calculation.qc_blanks, archive["element_settings"])
-    spikes = recent_bias_uncertainty(calculation.instrument_spikes, calculation.rules).where("qc_uncertainty IS NOT NULL")
+    spikes = recent_bias_uncertainty(calculation.instrument_spikes, calculation.rules)
 
     shown = ["run_id", "line_no", "analyte", "sample_number", "instrument_id", "result", "units"]
     detected = calculation.exposed.where("NOT not_detected AND result > 0 AND blank_corrected_ug > 0")
@@ -37,13 +37,8 @@ def uncertainty_budget(calculation: Calculation) -> DataFrame:
         )
     )
     day = [*SERIES_KEY, "qc_date"]
-    last_known = as_of(
-        results.select(*day).distinct(),
-        materialize(spikes.selectExpr(*day, "struct(qc_date, qc_uncertainty) AS figure")),
-        SERIES_KEY,
-        "qc_date",
-        latest=Running("max", "figure"),
-    )
+    history = spikes.where("qc_uncertainty IS NOT NULL").selectExpr(*day, "struct(qc_date, qc_uncertainty) AS figure")
+    last_known = as_of(results.select(*day).distinct(), history, SERIES_KEY, "qc_date", latest=Running("max", "figure"))
     for figures, key, name in (
         (replicates, ["instrument_id", "analyte"], "pooled_rsd"),
         (blanks, ["matrix", "analyte"], "sd_ug"),

@@ -53,8 +53,12 @@ def _occupations(periods: DataFrame) -> DataFrame:
     """
     ends = periods.selectExpr("run_id", "instrument_id", "stack(2, start, 1, end, -1) AS (time, change)")
     changes = summarize(ends, ["run_id", *_MOMENT], change="sum(change)")
-    scanned = scan_series(changes, ["run_id"], ["time"], depth=Running("sum", "change"), previous=Running("max", "time"))
-    return derive(scanned, takes="nvl(depth, 0) = 0", leaves="depth + change <=> 0", paused_at="if(takes, previous, NULL)")
+    return derive(
+        scan_series(changes, ["run_id"], ["time"], depth=Running("sum", "change"), previous=Running("max", "time")),
+        takes="nvl(depth, 0) = 0",
+        leaves="depth + change <=> 0",
+        paused_at="if(takes, previous, NULL)",
+    )
 
 
 def _timeline(occupations: DataFrame) -> DataFrame:

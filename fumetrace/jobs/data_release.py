@@ -40,8 +40,9 @@ def _assign_periods(results: DataFrame, min_orders: int) -> DataFrame:
     for period in _PERIODS:
         tried = derive(visits, tried=period)
         cells = summarize(tried.where("period IS NULL"), [*_KIND, "tried"], n_orders="count(DISTINCT order_id)")
-        settled = f"nvl(period, if(n_orders >= {min_orders}, tried, NULL))"
-        visits = materialize(derive(spread_join(tried, cells, [*_KIND, "tried"]), period=settled).select(*visits.columns))
+        counted = spread_join(tried, cells, [*_KIND, "tried"])
+        settled = derive(counted, period=f"nvl(period, if(n_orders >= {min_orders}, tried, NULL))")
+        visits = materialize(settled.select(*visits.columns))
     return visits
 
 
@@ -64,7 +65,7 @@ def release_results(
     numbered = number_series(members, _CELL, ["lot"]).withColumnsRenamed({"position": "order_no", "length": "n_orders"})
     released = round_report(spread_join(placed, numbered, ["order_id", *_CELL], "inner"), {"result": "result_text"})
     # Files and rows are laid out by what is published alone, so that their sequence gives nothing away.
-    neutral = released.select(*RELEASE.names).repartition(*RELEASE.names).sortWithinPartitions(*RELEASE.names)
+    neutral = released.select(*RELEASE.names).hint("rebalance", *RELEASE.names).sortWithinPartitions(*RELEASE.names)
     publish(archive.spark, output_folder, RELEASE_TABLE, neutral.write.parquet)
     withheld = summarize(placed, _KIND, n_withheld="count_if(period IS NULL)")
     publish(archive.spark, output_folder, WITHHELD_TABLE, withheld.write.parquet)

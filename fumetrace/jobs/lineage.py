@@ -35,7 +35,9 @@ _RESULTS = schemas.table(
 )
 # Results share a `basis` with controls: the ceiling of their element, or the recovery of their element and `medium`.
 _SHARED = ["run_id", "analyte", "basis", "medium"]
-_CONTROLS = schemas.table(run_id=LONG, analyte=TEXT, basis=TEXT, medium=TEXT, row_seq=LONG, sample_id=TEXT, used_as=TEXT)
+_CONTROLS = schemas.table(
+    run_id=LONG, analyte=TEXT, basis=TEXT, medium=TEXT, row_seq=LONG, sample_id=TEXT, used_as=TEXT
+)
 _BASES = """stack(4,
     'reading', '', row_seq, sample_number,
     'field_blank', '', blank_row_seq, blank_sample_number,

@@ -124,7 +124,8 @@ def _integrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ORDERS_AT_ONCE):
             part = batch.slice(start, _ORDERS_AT_ONCE)
-            yield pa.record_batch([*part.select(_ORDERS.names).columns, *_Orders(part).posterior()], PROBABILITIES.names)
+            columns = [*part.select(_ORDERS.names).columns, *_Orders(part).posterior()]
+            yield pa.record_batch(columns, PROBABILITIES.names)
 
 
 def judge_compliance(results: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def _with_reruns(stages: Stages) -> DataFrame:
     """Add `rerun_total_ug`, the positive mass of the reported reading if that is more dilute and on the same line."""
     line = [*MEASUREMENT_KEY, "wavelength"]
     reruns = stages.chosen.selectExpr(*line, "total_prep_volume AS rerun_volume", "total_ug AS rerun_ug")
-    is_rerun = "rerun_volume > total_prep_volume AND rerun_ug > 0"
-    return derive(spread_join(over_range_readings(stages), reruns, line), rerun_total_ug=f"if({is_rerun}, rerun_ug, NULL)")
+    paired = spread_join(over_range_readings(stages), reruns, line)
+    return derive(paired, rerun_total_ug="if(rerun_volume > total_prep_volume AND rerun_ug > 0, rerun_ug, NULL)")
 
 
 def _correction(slope: str) -> str:
@@ -104,8 +104,8 @@ def train_over_range_model(calculation: Calculation, test_from: date, folder: st
 
     The model, and its error and coverage on the later readings, are saved in `folder`.
     """
-    spark = calculation.archive.spark
-    examples = materialize(derive(calculation.within_exports(_with_reruns), is_test=f"measured_at >= {midnight(test_from)}"))
+    spark, is_test = calculation.archive.spark, f"measured_at >= {midnight(test_from)}"
+    examples = materialize(derive(calculation.within_exports(_with_reruns), is_test=is_test))
     publish(spark, folder, MODEL_NAME, _fit(examples.where("rerun_total_ug IS NOT NULL AND NOT is_test")).write.json)
     estimated = estimate_masses(examples, folder)
     quality = summarize(

@@ -46,7 +46,7 @@ def test_compliance_probabilities_equal_those_of_a_dense_grid(spark):
     orders.append(np.where(crowd < 0.2, -0.2, crowd))
 
     table = pd.DataFrame([(no, "Fe", ratio < 0, abs(ratio)) for no, ratios in enumerate(orders) for ratio in ratios])
-    results = spark.createDataFrame(table, "order_id long, analyte string, not_detected boolean, element_tlv_ratio double")
+    results = spark.createDataFrame(table, ["order_id", "analyte", "not_detected", "element_tlv_ratio"])
     found = keyed(judge_compliance(results), "order_id")
     for order_id, ratios in enumerate(map(np.array, orders)):
         row, means = found[order_id], [(0.25, 0.4)] * (len(ratios) > 1000)
@@ -63,12 +63,12 @@ def test_each_elements_saturation_is_learned_in_spite_of_blunders_and_applied_to
         true = conc * math.exp(slopes[element] * conc + generator.normal(0, 0.02)) / (10 if run % 101 == 0 else 1)
         pair = (reading("1-001", *cells, label=element) for cells in ((conc, 1), (true / 100, 100)))
         lines += [line | {"measured_at": START + timedelta(days=run // 2)} for line in export(run, *pair)]
-    estimated = modelling.over_range_estimates(spark, write_archive(tmp_path / "old", readings=lines * 2), str(tmp_path))
+    estimated = modelling.over_range_estimates(spark, write_archive(tmp_path, readings=lines * 2), str(tmp_path))
     assert estimated.where("rerun_total_ug IS NOT NULL").count() == estimated.count() == 600
     quality = spark.read.json(f"{tmp_path}/quality").first()
     assert quality.median_log_error < 0.02 < quality.uncorrected_log_error / 3 and 0.84 < quality.coverage < 0.96
 
-    new = export(1, *(reading("1-001", conc, label=element) for element in ("Fe", "Pb", "Zn") for conc in (400, 3e9, 5)))
+    new = export(1, *(reading("1-001", conc, label=metal) for metal in ("Fe", "Pb", "Zn") for conc in (400, 3e9, 5)))
     write_archive(tmp_path / "new", readings=new)
     assert main(f"estimate --model {tmp_path} --archive {tmp_path}/new --output {tmp_path}".split()) == 0
     masses = spark.read.parquet(f"{tmp_path}/provisional_masses")
@@ -85,8 +85,9 @@ def test_without_any_rerun_the_read_mass_stands(spark, tmp_path):
 
 @pytest.mark.archive
 def test_provisional_masses_beat_the_read_ones_on_later_runs(spark, sample_archives):
-    estimated = modelling.over_range_estimates(spark, str(sample_archives / "sf0.1"))
-    strong = Calculation.over(spark, str(sample_archives / "sf0.1")).lines.where("conc > 100").select("run_id", "row_seq")
+    folder = str(sample_archives / "sf0.1")
+    estimated = modelling.over_range_estimates(spark, folder)
+    strong = Calculation.over(spark, folder).lines.where("conc > 100").select("run_id", "row_seq")
     tested = estimated.where("is_test AND rerun_total_ug IS NOT NULL")
     errors = (f"median(abs(ln({mass} / rerun_total_ug)))" for mass in ("estimated_ug", "total_ug"))
     corrected, uncorrected = tested.join(strong, strong.columns, "left_semi").selectExpr(*errors).first()

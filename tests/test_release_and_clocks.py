@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import random
-import statistics
-from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
+from statistics import stdev
 
 import duckdb
 import pyarrow as pa
@@ -49,7 +49,7 @@ def test_results_are_released_at_the_finest_period_with_enough_orders(spark, tmp
         f"{number / 10}": (period, 3) for number, period in enumerate(periods, 1)
     }
     assert released["0.1"].order_no == released["0.2"].order_no
-    assert Counter(number for _, number in {(row.period, row.order_no) for row in released.values()}) == {1: 3, 2: 3, 3: 3}
+    assert {(row.period, row.order_no) for row in released.values()} == set(product(periods, [1, 2, 3]))
     assert spark.read.parquet(f"{tmp_path}/release").columns == RELEASE.names
     assert tuples(spark.read.parquet(f"{tmp_path}/withheld"), "analyte", "n_withheld") == [("Fe", 2)]
 
@@ -61,7 +61,8 @@ def test_an_uncertainty_budget_worked_by_hand(spark, tmp_path):
     def spikes(*masses: float) -> list[dict]:
         return [reading("QC1-PVC", mass, nominal=100) for mass in masses]
 
-    blanks, samples = [0, 0.1, 0.2, 0.3, 0.1, 0.2, 0], [reading("1-001", 9), reading("1-002", 1), reading("1-003", 1.1)]
+    blanks = [0, 0.1, 0.2, 0.3, 0.1, 0.2, 0]
+    samples = [reading("1-001", 9), reading("1-002", 0.5), reading("1-003", 0.6)]
     # The figure of day 1 is the last that is known on day 250: day 200 has no history, and day 251 comes later.
     history = on_day(0, *(reading("QCB-PVC", mass) for mass in blanks), *spikes(96, 102)) + on_day(1, *spikes(108))
     history += on_day(200, *spikes(91, 109)) + on_day(251, *spikes(100))
@@ -73,11 +74,11 @@ def test_an_uncertainty_budget_worked_by_hand(spark, tmp_path):
         ],
         instrument_runs=[{"run_id": run, "instrument_id": 5} for run in (1, 2)],
     )
-    parts = [statistics.stdev([9, 7]) / 8 * 9 / 8, statistics.stdev(blanks) / 8, statistics.stdev([0.96, 1.02]) / 0.99]
+    parts = [stdev([9, 7]) / 8 * 9 / 8.5, stdev(blanks) / 8.5, stdev([0.96, 1.02]) / 0.99]
     found = keyed(result_uncertainty_budget(spark, folder), "run_id")
     assert {run: (row.instrument_id, *row[-5:]) for run, row in found.items()} == {
-        2: approx((5, *parts, 3, 2 * 0.08 * math.hypot(*parts))),
-        3: approx((None, None, parts[1], None, 1, 2 * 0.08 * parts[1])),
+        2: approx((5, *parts, 3, 2 * 0.085 * math.hypot(*parts))),
+        3: approx((None, None, parts[1], None, 1, 2 * 0.085 * parts[1])),
     }
 
 
@@ -91,10 +92,11 @@ def test_overlaps_on_a_crowded_instrument_equal_those_of_all_pairs(spark, config
         for row_seq in range(rng.randint(1, 25)):
             clock += timedelta(minutes=rng.choice([0, 10, 10, 30, 30.001, 40, -10, -60]))
             lines += export(run, {"row_seq": 3 * row_seq, "measured_at": clock}) * rng.randint(1, 2)
-    catalogue = [{"run_id": run, "instrument_id": rng.choice([1, 1, 1, 2, None])} for run in range(1, n_runs)]
+    catalogue = [{"run_id": run, "instrument_id": rng.choice([*[1] * 8, 2, None])} for run in range(1, n_runs)]
     with duckdb.connect() as database:
         database.register("readings", arrow_table("readings", lines))
         database.register("instrument_runs", arrow_table("instrument_runs", catalogue))
         expected = pa.table(database.sql(sql.statement("instrument_clock_audit")))
-    assert_same_rows(audit_clocks(frame(spark, "readings", lines), frame(spark, "instrument_runs", catalogue)), expected)
+    audited = audit_clocks(frame(spark, "readings", lines), frame(spark, "instrument_runs", catalogue))
+    assert_same_rows(audited, expected)
     assert max(expected["n_overlapping_runs"].to_pylist(), default=0) >= n_runs / 4
