@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +56,13 @@ def draw_examples(
     return texts.join(F.broadcast(drawn), "id").select("text", "label")
 
 
+def _calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The rising curve from the trees' scores to the share of toxic texts. Tied scores are pooled first."""
+    pooled = summarize(scored, ["probability"], label="avg(label)", n="double(count(*))")
+    curve = IsotonicRegression(featuresCol="probability", featureIndex=1, weightCol="n", predictionCol="calibrated")
+    return curve.fit(pooled)
+
+
 def train_toxicity_model(
     examples: DataFrame, n_trees: int = 20, max_depth: int = 3, max_stems: int = 100_000, seed: int = 0
 ) -> ToxicityModel:
@@ -89,8 +96,7 @@ def train_toxicity_model(
     )
     stages = [booster.fit(laid_out(f"fold != {_CALIBRATION_FOLD}" if can_calibrate else "true"))]
     if can_calibrate:
-        calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="calibrated")
-        stages.append(calibration.fit(stages[0].transform(laid_out(f"fold = {_CALIBRATION_FOLD}"))))
+        stages.append(_calibration(stages[0].transform(laid_out(f"fold = {_CALIBRATION_FOLD}"))))
     return ToxicityModel(counts.lexicon(), base_rate, PipelineModel(stages))
 
 
