@@ -190,7 +190,10 @@ def encode_texts(
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
         ids = vocabulary.encode(texts)
-        return {"token_ids": ids, "decoded": vocabulary.decode(ids) if round_trip else None}
+        decoded = vocabulary.decode(ids) if round_trip else None
+        # Workers are reused, and would hold on to a shard's working memory through all later jobs.
+        pa.default_memory_pool().release_unused()
+        return {"token_ids": ids, "decoded": decoded}
 
     columns = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
     return map_texts(documents, text_column, encode, columns, shard_bytes, _SHARD_ROWS)
