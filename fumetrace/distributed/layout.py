@@ -18,13 +18,13 @@ def over_all_partitions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def in_equal_shares(rows: DataFrame, cost: str, key: str, cost_per_task: int) -> DataFrame:
+def in_equal_shares(rows: DataFrame, cost: str, key: Sequence[str], cost_per_task: int) -> DataFrame:
     """Shuffle rows into tasks of about equal total `cost`, a positive formula. `key` tells the rows apart.
 
     The rows are lined up, costliest first, and cut where their running total passes a share. So a
     task exceeds its share by one row at most. There is a task for each core, and more as the total grows.
     """
-    lined_up = scan_series(derive(rows, _rank=f"-({cost})"), [], ["_rank", key], _before=Running("sum", cost))
+    lined_up = scan_series(derive(rows, _rank=f"-({cost})"), [], ["_rank", *key], _before=Running("sum", cost))
     (total,) = lined_up.selectExpr(f"nvl(sum({cost}), 1)").first()
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // cost_per_task + 1)
     task = F.expr(f"int(nvl(_before, 0) / {total} * {n_tasks})")

@@ -3,17 +3,20 @@
 Tasks list, open and write the files themselves, through PyArrow's file systems. Spark's own file
 sources would gather the whole listing in one process, and pass over files of zero bytes. The tree is
 listed one level at a time, the current files are picked from that listing, and only then are they
-dealt out to the tasks by size and opened.
+dealt out to the tasks by size and opened. A large file is shared out in pieces.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from io import BufferedReader
 from itertools import islice
 from posixpath import dirname
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,19 +24,23 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fumetrace.distributed.layout import in_equal_shares, over_all_partitions
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, text
 from fumetrace.schemas import BOOLEAN, LONG, TEXT, table
+from fumetrace.sources.csv_pieces import byte_ranges, cut_between_records, whole_files
 from fumetrace.sources.filesystem import exists, make_folder, store_and_path
-from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, IS_PICKED, REGISTER, current_contents, current_files
+from fumetrace.sources.inbox import EXPORT, IS_KNOWN_KIND, REGISTER, current_contents, current_files
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# A task holds about this much of a file at a time.
+PIECE_BYTES = 4 << 20
 # `<run>/export.csv`, `<run>/export (2).csv`, `<run>/export/<file>` or `run_id=<run>/kind=export/<file>`.
 _RUN_FILE = text(rf"/(?:run_id=)?(-?[0-9]+)/(?:kind=)?({EXPORT}|{REGISTER})[^/]*(?:/[^/]+)?$")
 _ENTRIES = table(path=TEXT, is_file=BOOLEAN, n_bytes=LONG, changed_millis=LONG)
@@ -100,37 +107,87 @@ def _as_inbox(files: DataFrame, run_id: str, kind: str) -> DataFrame:
     ).where("run_id IS NOT NULL")
 
 
-def _with_contents(files: DataFrame) -> DataFrame:
-    """Open each picked file in the task that holds its row. A byte that is no UTF-8 spoils only its own character."""
+def _lines_starting_in(file: BinaryIO, start: int, stop: int, n_bytes: int) -> dict:
+    """The whole `lines` that start in a range, one character per byte, and the offset of their `first_byte`."""
+    if start:
+        file.seek(start - 1)
+        file.readline(stop - start + 1)
+    first_byte = file.tell()
+    lines = _read_exactly(file, first_byte, stop)
+    if lines and not lines.endswith(b"\n"):
+        lines += file.readline(n_bytes - stop)
+    return {"first_byte": first_byte, "lines": (lines if start else lines.removeprefix(BOM_UTF8)).decode("latin-1")}
 
-    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for stores, names in batches:
-            for store, name in zip(stores.to_pylist(), names.to_pylist()):
+
+def _piece_text(file: BinaryIO, start: int, stop: int, head_stop: int) -> dict:
+    """A piece's `content` and the `head` of its file. A byte that is no UTF-8 spoils only its own character."""
+    spans = {"head": (0, head_stop), "content": (start, stop)}
+    return {name: _read_exactly(file, *span).decode(errors="replace") for name, span in spans.items()}
+
+
+def _read_exactly(file: BinaryIO, start: int, stop: int) -> bytes:
+    file.seek(start)
+    data = file.read(stop - start)
+    if len(data) < stop - start:
+        raise OSError("a file has become shorter since it was listed")
+    return data
+
+
+def _read_each(rows: DataFrame, reader: Callable[..., dict], arguments: list[str], fields: StructType) -> DataFrame:
+    """Open each row's file in the task that holds the row, and add the fields that `reader` gets from it."""
+
+    def read(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for store, name, *values in zip(*(column.to_pylist() for column in columns)):
                 filesystem, path = _open_store(store, name)
-                with filesystem.open_input_file(path) as file:
-                    yield pa.array([file.read().decode(errors="replace")])
+                with BufferedReader(filesystem.open_input_file(path)) as file:
+                    yield pa.array([reader(file, *values)], pa.struct(to_arrow_schema(fields)))
+
+    found = F.arrow_udf(read, fields)("store", "file_name", *arguments)
+    return rows.withColumn("found", found).select(*rows.columns, "found.*")
 
-    content = F.arrow_udf(read, TEXT)("store", "file_name")
-    return files.withColumns({"content": content, IS_PICKED: F.lit(True)}).drop("store")
 
+def _in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """The files as pieces of whole records. Only those larger than `piece_bytes` are opened to find the cuts."""
+    large = files.where(f"n_bytes > {piece_bytes}")
+    ranges = _dealt_out(byte_ranges(large, piece_bytes))
+    lines = _read_each(ranges, _lines_starting_in, ["start", "stop", "n_bytes"], table(first_byte=LONG, lines=TEXT))
+    return whole_files(files.where(f"n_bytes <= {piece_bytes}")).unionByName(materialize(cut_between_records(lines)))
 
-def scan_runs(spark: SparkSession, root: str) -> DataFrame:
+
+def _dealt_out(ranges: DataFrame) -> DataFrame:
+    return in_equal_shares(ranges, f"stop - start + {_OPENING_BYTES}", ["file_name", "start"], _BYTES_PER_TASK)
+
+
+def _read_current(listed: DataFrame, piece_bytes: int) -> DataFrame:
+    """Pick the current files from a listing, deal their pieces out to the tasks, and read them there."""
+    if piece_bytes < 1:
+        raise ValueError("piece_bytes must be positive")
+    current, are_all_small = current_files(listed), listed.where(f"n_bytes > {piece_bytes}").isEmpty()
+    pieces = _dealt_out(whole_files(current) if are_all_small else _in_pieces(current, piece_bytes))
+    bounds = ["start", "stop", "head_stop"]
+    return _read_each(pieces, _piece_text, bounds, table(head=TEXT, content=TEXT)).drop("store", *bounds)
+
+
+def scan_runs(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Each run's current export and register below `root`, which holds at any depth a folder per run.
 
     That folder is named by the run's number, and the names within it start with `export` or
     `register`. Of several files of one kind, the one changed last is current. No other file is ever
     opened. Every task gets about the same number of bytes to read, and the contents are not shuffled.
+
+    A file comes in pieces of about `piece_bytes`, which changes neither its records nor their numbers.
+    What an instrument appends after the listing is left for the next scan, so a repeated task reads the same.
     """
     listed = _as_inbox(list_files(spark, root), *(f"regexp_extract(path, {_RUN_FILE}, {group})" for group in (1, 2)))
-    current = in_equal_shares(current_files(listed), f"n_bytes + {_OPENING_BYTES}", "file_name", _BYTES_PER_TASK)
-    return _with_contents(current)
+    return _read_current(listed, piece_bytes)
 
 
 def scan_pair(spark: SparkSession, export_file: str, register_file: str, run_id: int = 1) -> DataFrame:
     """One run's export and register, under whatever names they have."""
     files = {EXPORT: export_file, REGISTER: register_file}
     export, register = (_as_inbox(list_files(spark, file), str(run_id), text(kind)) for kind, file in files.items())
-    return _with_contents(current_files(export.union(register)))
+    return _read_current(export.union(register), PIECE_BYTES)
 
 
 def _write_files(batches: Batches, store: str) -> Batches:

@@ -1,6 +1,7 @@
 """Handed-in exports and registers: which file counts, whether it is usable, and the lines it holds.
 
-The starting point is a DataFrame of whole files in the form of `schemas.INBOX_FILES`.
+The starting point is a DataFrame of whole files in the form of `schemas.INBOX_FILES`, or the pieces
+in which a folder's files were read.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from fumetrace.schemas import BOOLEAN, EXTRA_CELLS, LONG, TEXT
 EXPORT, REGISTER = "export", "register"
 HEADERS = {EXPORT: schemas.EXPORT_HEADERS, REGISTER: schemas.REGISTER_HEADERS}
 IS_KNOWN_KIND = f"kind IN ({texts(HEADERS)})"
-# A table with this column holds only current files, and has spread them over the tasks before reading them.
-IS_PICKED = "is_picked"
 
 _FILE = schemas.subset(schemas.INBOX_FILES, "run_id", "file_id", "kind", "file_name")
 QUARANTINE = schemas.table(_FILE, record_no=LONG, reason=TEXT, text=TEXT)
@@ -37,16 +36,25 @@ LOADED = {EXPORT: LOADED_EXPORT, REGISTER: LOADED_REGISTER}
 EXTRAS = {EXPORT: "export_extras", REGISTER: "register_extras"}
 
 
+def _is_in_pieces(files: DataFrame) -> bool:
+    """Whether the rows are pieces of current files, which were spread over the tasks before they were read.
+
+    Most files are one piece. A later piece follows `n_before` records, and has the first one's text as its `head`.
+    """
+    return {"head", "n_before"} <= set(files.columns)
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Add `header`, the `required` names, and `status`: `empty`, `bad_header`, `ok`, or null for other kinds."""
     required = " ".join(f"WHEN '{kind}' THEN array({texts(names.values())})" for kind, names in HEADERS.items())
+    opening = "if(n_before > 0, head, content)" if _is_in_pieces(files) else "content"
     return derive(
         files,
         required=f"CASE kind {required} END",
-        header=f"if({IS_KNOWN_KIND}, {csv_text.cells(csv_text.header_record('content'))}, NULL)",
+        header=f"if({IS_KNOWN_KIND}, {csv_text.cells(csv_text.header_record(opening))}, NULL)",
         status=f"""CASE
             WHEN required IS NULL THEN NULL
-            WHEN {csv_text.is_empty_file("content")} THEN 'empty'
+            WHEN {csv_text.is_empty_file(opening)} THEN 'empty'
             WHEN array_distinct(header) != header OR size(array_except(required, header)) > 0 THEN 'bad_header'
             ELSE 'ok' END""",
     )
@@ -59,7 +67,7 @@ def current_files(files: DataFrame) -> DataFrame:
 
 def current_contents(files: DataFrame) -> DataFrame:
     """`current_files`, spread evenly over tasks. The work in a file is far larger than its stored size suggests."""
-    if IS_PICKED in files.columns:
+    if _is_in_pieces(files):
         return files
     current = current_files(files.selectExpr("run_id", "kind", "arrived_at", "file_id"))
     return over_all_partitions(files.join(current, "file_id", "left_semi"), ["file_id"])
@@ -79,24 +87,28 @@ def read_records(checked: DataFrame) -> DataFrame:
     """Split files into `RECORDS`, with each cell bound to its column by the file's own header.
 
     Record 0 stands for the file itself; the others are numbered in file order. A rejected file and a
-    record with too few or too many cells have a `reason` and keep their `text`. Empty cells are null.
+    record with too few or too many cells have a `reason` and keep their `text`. A rejected file in
+    several pieces keeps each under the number of its first record. Empty cells are null.
     """
     layouts = derive(
-        checked,
+        checked if _is_in_pieces(checked) else derive(checked, n_before="0L"),
         width="size(header)",
         places="transform(required, name -> int(array_position(header, name)) - 1)",
         further="""filter(transform(header, (name, place) -> named_struct('header', name, 'place', place)),
             entry -> NOT array_contains(required, entry.header))""",
     )
+    # Only a file can open with a byte order mark. Behind a line break it is text, as it is in the middle of a file.
+    records = csv_text.records(r"if(n_before > 0, '\n' || content, content)")
     numbered = layouts.selectExpr(
         "* EXCEPT (content, header, required)",
-        f"posexplode(if(status = 'ok', {csv_text.records('content')}, array(content))) AS (record_no, text)",
+        f"posexplode(if(status = 'ok', {records}, array(content))) AS (serial, text)",
     )
     judged = derive(
         numbered,
-        cells=f"if(record_no > 0, {csv_text.cells('text')}, NULL)",
+        record_no="n_before + serial",
+        cells=f"if(status = 'ok' AND record_no > 0, {csv_text.cells('text')}, NULL)",
         reason="""CASE
-            WHEN record_no = 0 THEN nullif(status, 'ok')
+            WHEN cells IS NULL THEN nullif(status, 'ok')
             WHEN size(cells) < width THEN 'too_few_cells'
             WHEN size(cells) > width THEN 'too_many_cells' END""",
     )
@@ -107,7 +119,6 @@ def read_records(checked: DataFrame) -> DataFrame:
     }
     return derive(
         judged,
-        record_no="bigint(record_no)",
         text="if(reason IS NULL, NULL, text)",
         **bound,
         extras="transform(further, entry -> named_struct('header', entry.header, 'cell', get(cells, entry.place)))",
@@ -117,7 +128,8 @@ def read_records(checked: DataFrame) -> DataFrame:
 
 def count_records(records: DataFrame) -> DataFrame:
     """Each file's status and the number of records after its header; a rejected file has none."""
-    return summarize(records, ["run_id", "file_id", "kind", "status"], n_records="max(record_no)").drop("file_id")
+    last_record = "max(if(status = 'ok', record_no, 0))"
+    return summarize(records, ["run_id", "file_id", "kind", "status"], n_records=last_record).drop("file_id")
 
 
 def of_ready_runs(records: DataFrame) -> DataFrame:
