@@ -21,10 +21,13 @@ from fumetrace.distributed.layout import in_fixed_order
 from fumetrace.distributed.scratch import materialize, release
 from fumetrace.functions.formulas import derive, quoted, summarize
 from fumetrace.llm.columns import whole_text
-from fumetrace.llm.toxicity_features import Lexicon, add_features, count_stems
+from fumetrace.llm.toxicity_features import Lexicon, add_features
+from fumetrace.llm.toxicity_lexicon import learn_lexicons
 
 _N_FOLDS = 5
 _CALIBRATION_FOLD = 0
+# No leaf is fitted to fewer examples than this, unless a class has hardly that many.
+_LEAF_EXAMPLES = 5
 
 
 @dataclass(frozen=True)
@@ -57,14 +60,22 @@ def draw_examples(
 
 
 def _calibration(scored: DataFrame) -> IsotonicRegressionModel:
-    """The rising curve from the trees' scores to the share of toxic texts. Tied scores are pooled first."""
-    pooled = summarize(scored, ["probability"], label="avg(label)", n="double(count(*))")
-    curve = IsotonicRegression(featuresCol="probability", featureIndex=1, weightCol="n", predictionCol="calibrated")
-    return curve.fit(pooled)
+    """The rising curve from the trees' scores to the share of toxic texts. Tied scores are pooled first.
+
+    Half an example at every tenth takes the trees at their word, which steadies the curve where real ones are scarce.
+    """
+    observed = scored.select(vector_to_array("probability")[1].alias("score"), "label", F.lit(1.0).alias("n"))
+    assumed = scored.sparkSession.range(11, numPartitions=1).selectExpr("id / 10", "id / 10", "0.5D")
+    pooled = summarize(observed.union(assumed), ["score"], share="sum(n * label) / sum(n)", weight="sum(n)")
+    points = pooled.withColumn("probability", array_to_vector(F.expr("array(1 - score, score)")))
+    curve = IsotonicRegression(
+        featuresCol="probability", featureIndex=1, labelCol="share", weightCol="weight", predictionCol="calibrated"
+    )
+    return curve.fit(points)
 
 
 def train_toxicity_model(
-    examples: DataFrame, n_trees: int = 20, max_depth: int = 3, max_stems: int = 100_000, seed: int = 0
+    examples: DataFrame, n_trees: int = 20, max_depth: int = 2, max_stems: int = 100_000, seed: int = 0
 ) -> ToxicityModel:
     """Fit on all rows of `text` and `label` whose label is 0 or 1. `max_stems` bounds the lexicon.
 
@@ -74,8 +85,8 @@ def train_toxicity_model(
     """
     usable = examples.where("label IN (0, 1)").selectExpr(f"{whole_text('text')} AS text", "int(label) AS label")
     folded = materialize(derive(usable.distinct(), lot="xxhash64(text)", fold=f"int(pmod(lot, {_N_FOLDS}))"))
-    counts = count_stems(folded, _N_FOLDS, max_stems)
-    described = (add_features(folded.where(f"fold = {fold}"), counts.lexicon(fold)) for fold in range(_N_FOLDS))
+    *of_other_folds, lexicon = learn_lexicons(folded, _N_FOLDS, max_stems)
+    described = (add_features(folded.where(f"fold = {fold}"), of_other_folds[fold]) for fold in range(_N_FOLDS))
     rows = materialize(reduce(DataFrame.union, described).drop("text"))
     release(folded)
 
@@ -83,7 +94,7 @@ def train_toxicity_model(
     n_examples, n_toxic = sum(n for *_, n in sizes), sum(label * n for label, _, n in sizes)
     base_rate = n_toxic / n_examples if n_examples else 0.5
     if n_toxic in (0, n_examples):
-        return ToxicityModel(counts.lexicon(), base_rate)
+        return ToxicityModel(lexicon, base_rate)
 
     def laid_out(condition: str) -> DataFrame:
         ordered = in_fixed_order(rows.where(condition), ["lot", "label"], n_examples)
@@ -93,11 +104,11 @@ def train_toxicity_model(
     # Offering each split half of the features keeps the trees from all leaning on the same one.
     booster = GBTClassifier(
         maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, maxBins=128, featureSubsetStrategy="0.5", seed=seed
-    )
+    ).setMinInstancesPerNode(min(_LEAF_EXAMPLES, min(n_toxic, n_examples - n_toxic) // 4 + 1))
     stages = [booster.fit(laid_out(f"fold != {_CALIBRATION_FOLD}" if can_calibrate else "true"))]
     if can_calibrate:
         stages.append(_calibration(stages[0].transform(laid_out(f"fold = {_CALIBRATION_FOLD}"))))
-    return ToxicityModel(counts.lexicon(), base_rate, PipelineModel(stages))
+    return ToxicityModel(lexicon, base_rate, PipelineModel(stages))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -1,4 +1,4 @@
-"""The lexicon of toxic word stems, how it is learned, and the dense features of a text that build on it.
+"""The lexicon of toxic word stems, and the dense features of a text that build on it.
 
 A stem is the first four to eight bytes of a word and of the space behind it, packed into one number.
 It is read in lower case and with look-alike signs turned back into letters, so that inflected,
@@ -7,7 +7,6 @@ shouted and disguised forms of a word share their stems.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,10 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fumetrace.functions.formulas import summarize
-from fumetrace.llm.batches import ALPHANUMERIC, Spans, TextBatch, as_lists, batch_slices, bounds_of, map_texts
+from fumetrace.llm.batches import ALPHANUMERIC, Spans, TextBatch, as_lists, bounds_of, map_texts
 
 # Signs that stand in for letters, and those letters.
 _DISGUISES = b"013457@$", b"oieastas"
@@ -32,17 +29,14 @@ _PLAIN = bytes(value if _WORD_BYTES[value] else 32 for value in range(256)).tran
 _STEM_BYTES = range(4, 9)
 _MASKS = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 # A stem's weight is a cautious logarithm of how much more often toxic texts use it. These weights start a tier.
-_TIERS = {"suspect": 0.5, "likely": 1.5, "strong": 2.5, "certain": 4.0}
-_MIN_TOXIC_TEXTS = 3
-# A text that repeats a stem counts for it this often at most.
-_MOST_PER_TEXT = 8
+TIERS = {"suspect": 0.5, "likely": 1.5, "strong": 2.5, "certain": 4.0}
 _NEAR_WORDS = 4
 _PASSAGE_WORDS = 100
 _SIEVE_BITS = 20
 
 FEATURES = (
     "log_words",
-    *(f"{tier}_density" for tier in _TIERS),
+    *(f"{tier}_density" for tier in TIERS),
     "weight_density",
     "top_weight",
     "passage_weight",
@@ -58,7 +52,7 @@ FEATURES = (
 )
 
 
-def _plain_words(texts: pa.Array) -> tuple[TextBatch, Spans, np.ndarray]:
+def plain_words(texts: pa.Array) -> tuple[TextBatch, Spans, np.ndarray]:
     """The texts in lower case, their words, and each word's longest stem."""
     batch = TextBatch(pc.utf8_lower(texts))
     words = batch.words(_WORD_BYTES)
@@ -66,7 +60,7 @@ def _plain_words(texts: pa.Array) -> tuple[TextBatch, Spans, np.ndarray]:
     return batch, words, eight_bytes_at[words.starts] & _MASKS[np.minimum(words.ends - words.starts + 1, 8)]
 
 
-def _all_stems(longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def all_stems(longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's different stems, with the number of the word."""
     owners = [np.flatnonzero((longest > _MASKS[n_bytes - 1]) | (n_bytes == _STEM_BYTES[0])) for n_bytes in _STEM_BYTES]
     stems = [longest[words] & _MASKS[n_bytes] for words, n_bytes in zip(owners, _STEM_BYTES)]
@@ -92,7 +86,7 @@ class Lexicon:
 
     def find(self, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words that have a listed stem, once for each, and the stem's place in the list."""
-        words, stems = _all_stems(longest)
+        words, stems = all_stems(longest)
         possible = np.flatnonzero(self._sieve[_sieve_cells(stems)])
         places = np.searchsorted(self.stems, stems[possible], "right") - 1
         is_listed = self.stems[places] == stems[possible]
@@ -105,70 +99,6 @@ class Lexicon:
         return dict(sorted(named, key=lambda entry: -entry[1]))
 
 
-def _distinct_stems(texts: pa.Array) -> dict[str, pa.Array]:
-    _, words, longest = _plain_words(texts)
-    owners, stems = _all_stems(longest)
-    names, numbers = np.unique(stems, return_inverse=True)
-    rows, numbers = np.divmod(np.unique(words.rows()[owners] * len(names) + numbers), max(len(names), 1))
-    return {"stems": as_lists(names[numbers].view(np.int64), np.bincount(rows, minlength=len(texts)))}
-
-
-@dataclass(frozen=True)
-class StemCounts:
-    """By fold, label and stem, the `texts` that have the stem and its `uses`; by fold and label, all `words`."""
-
-    stems: np.ndarray
-    texts: np.ndarray
-    uses: np.ndarray
-    words: np.ndarray
-
-    def lexicon(self, without_fold: int | None = None) -> Lexicon:
-        """The stems whose rate in toxic texts exceeds that in the others by well over a standard error."""
-        folds = [fold for fold in range(len(self.words)) if fold != without_fold]
-        texts, uses, words = (counts[folds].sum(axis=0) for counts in (self.texts, self.uses, self.words))
-        clean_rate, toxic_rate = (uses + 1) / (words[:, None] + 1)
-        weights = np.log(toxic_rate / clean_rate) - 1.5 * np.sqrt((1 / (texts + 1)).sum(axis=0))
-        is_listed = (texts[1] >= _MIN_TOXIC_TEXTS) & (weights >= min(_TIERS.values()))
-        return Lexicon(self.stems[is_listed], weights[is_listed])
-
-
-def count_stems(examples: DataFrame, n_folds: int, max_stems: int) -> StemCounts:
-    """Count over all rows of `text`, `label` and `fold` the `max_stems` stems that most toxic texts have.
-
-    Each task adds up its own texts, so what is shuffled and collected has the size of the model.
-    """
-    toxic = map_texts(examples.where("label = 1").select("text"), "text", _distinct_stems, "stems array<long>")
-    frequent = toxic.selectExpr("explode(stems) AS stem").groupBy("stem").count().where(f"count >= {_MIN_TOXIC_TEXTS}")
-    chosen = frequent.orderBy(F.desc("count"), "stem").limit(max_stems).toArrow()
-    stems = np.sort(chosen["stem"].to_numpy().view(np.uint64))
-    candidates = examples.sparkSession.sparkContext.broadcast(stems)
-    # One more cell behind the stems counts all words.
-    shape = (n_folds, 2, len(stems) + 1)
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = Lexicon(candidates.value, np.zeros(0))
-        texts, uses = np.zeros((2, np.prod(shape)), np.int64)
-        for batch in batches:
-            first_cells = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy()).astype(np.int64) * shape[2]
-            for part in batch_slices(batch["text"]):
-                _, words, longest = _plain_words(batch["text"][part])
-                owners, places = listed.find(longest)
-                pairs, counts = np.unique(words.rows()[owners] * shape[2] + places, return_counts=True)
-                cells = first_cells[part][pairs // shape[2]] + pairs % shape[2]
-                np.add.at(texts, cells, 1)
-                np.add.at(uses, cells, np.minimum(counts, _MOST_PER_TEXT))
-                np.add.at(uses, first_cells[part] + shape[2] - 1, words.counts())
-        cells = np.flatnonzero(uses)
-        yield pa.record_batch({"cell": cells, "texts": texts[cells], "uses": uses[cells]})
-
-    partial_counts = examples.mapInArrow(count_partition, "cell long, texts long, uses long")
-    summed = summarize(partial_counts, ["cell"], texts="sum(texts)", uses="sum(uses)").toArrow()
-    texts, uses = np.zeros((2, *shape), np.int64)
-    texts.ravel()[summed["cell"].to_numpy()] = summed["texts"].to_numpy()
-    uses.ravel()[summed["cell"].to_numpy()] = summed["uses"].to_numpy()
-    return StemCounts(stems, texts[..., :-1], uses[..., :-1], uses[..., -1])
-
-
 def _sums_around(values: np.ndarray, words: Spans, places: np.ndarray, before: int, after: int) -> np.ndarray:
     """For the words at `places`, the sum of the whole `values` of the words around them in the same text."""
     rows, totals = np.searchsorted(words.bounds, places, "right") - 1, bounds_of(values)
@@ -187,7 +117,7 @@ def _count_per_text(batch: TextBatch, is_counted: np.ndarray) -> np.ndarray:
 
 def describe(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """The `FEATURES` of each text. A density is per word and counts hits of the lexicon; a rate needs no lexicon."""
-    batch, words, longest = _plain_words(texts)
+    batch, words, longest = plain_words(texts)
     n_words, n_bytes = np.maximum(words.counts(), 1), np.diff(batch.offsets)
     # Whole thousandths add up exactly, so a text's features do not depend on the others in its batch.
     weights = np.zeros(len(longest), np.int64)
@@ -204,7 +134,7 @@ def describe(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
         np.maximum.at(most, hit_rows, of_hits / 1000)
         return most
 
-    is_second_person = np.isin(longest, _plain_words(pa.array([_SECOND_PERSON]))[2])
+    is_second_person = np.isin(longest, plain_words(pa.array([_SECOND_PERSON]))[2])
     codes, is_letter = np.frombuffer(batch.data, np.uint8), _marked(batch, b"abcdefghijklmnopqrstuvwxyz")
     disguises = np.flatnonzero(is_letter[:-2] & _marked(batch, _DISGUISES[0] + b"*")[1:-1] & is_letter[2:])
     is_disguised = np.bincount(np.searchsorted(words.starts, disguises, "right") - 1, minlength=len(longest)) > 0
@@ -215,7 +145,7 @@ def describe(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     original = TextBatch(texts)
     return {
         "log_words": np.log(n_words),
-        **{f"{tier}_density": density(weights[hits] >= 1000 * least) for tier, least in _TIERS.items()},
+        **{f"{tier}_density": density(weights[hits] >= 1000 * least) for tier, least in TIERS.items()},
         "weight_density": density(weights[hits]) / 1000,
         "top_weight": greatest(weights[hits]),
         "passage_weight": greatest(_sums_around(weights, words, hits, 0, _PASSAGE_WORDS - 1)),
