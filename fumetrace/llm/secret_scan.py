@@ -103,7 +103,8 @@ def _spans(form: Form, rank: int, is_kept: str) -> str:
     pattern = text(form.pattern)
     span = f"""struct(
         ends[i + 1] - length(secret) AS start, {rank} AS rank, ends[i + 1] AS end, {text(form.kind)} AS kind,
-        byte_ends[i + 1] - octet_length(secret) AS byte_start, byte_ends[i + 1] AS byte_end)"""
+        byte_ends[i + 1] - octet_length(secret) AS byte_start, byte_ends[i + 1] AS byte_end,
+        ends[i + 1] - length(matches[i]) AS match_start)"""
     located = let(
         f"array_compact(transform(secrets, (secret, i) -> if({is_kept}, {span}, NULL)))",
         secrets=f"regexp_extract_all(content, {pattern}, {form.group})" if form.group else "matches",
@@ -124,6 +125,8 @@ def find_secrets(
     them. Spans of different kinds may overlap. They are ordered by start, then by `rank`, the order
     of `forms`, with `random` last. A null text is empty. Rows are scanned alone, without a shuffle,
     so repeated rows get equal spans and an empty table stays empty.
+
+    `match_start` is where the form's whole match begins: for an assignment, at the name before the secret.
     """
     known = [_spans(form, rank, f"length(secret) >= {form.min_length}") for rank, form in enumerate(forms)]
     by_stratum = f"from_json({text(json.dumps(cutoffs.by_stratum))}, 'map<string, double>')"

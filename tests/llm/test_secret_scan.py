@@ -26,9 +26,9 @@ DIRECT_SEARCH = [
 NAME_PARTS = "abstract request handler factory default service manager context builder config session string".split()
 
 
-def known_spans(text: str | None) -> list[tuple[str, int, int]]:
+def known_spans(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in DIRECT_SEARCH
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -115,11 +115,19 @@ def test_names_in_source_code_stay_and_random_tokens_may(spark):
         assert tuples(redacted, "redacted") == [(texts[0],), (f"use {shown} or passwd=#",)]
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    texts = ["😀 Token = '" + "ab" * 12, "0" * 23 + "apikey=hunter22", "secret=short"]
+    documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:35,hex:11:35", "hex:0:24,assign:23:38", ""]
+    found = tuples(secret_findings(spark, str(tmp_path)), "doc_id", "base_sha256")
+    assert found == list(enumerate(map(sha256, expected)))
+
+
 @pytest.mark.archive
 def test_the_corpus_findings_equal_a_direct_search(spark, corpus):
     found = keyed(secret_findings(spark, corpus), "doc_id")
     for document in read_rows(corpus, "documents"):
-        row, spans = found[document["doc_id"]], known_spans(document["text"])
+        row, spans = found[document["doc_id"]], known_spans(document["text"], whole_match=True)
         listed = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert row[1:5] == (*counts, sha256(",".join(listed)))
