@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 from datetime import date
@@ -311,3 +312,14 @@ def test_the_delivery_of_an_archive_holds_its_report(spark, tmp_path):
                 assert float(cell) == approx(value, abs=5.1e-7, rel=1e-12)
             else:
                 assert cell == (None if value is None else str(value))
+
+
+@pytest.mark.parametrize("extra_columns", [False, True])
+def test_a_packed_delivery_holds_the_text_of_a_plain_one(spark, tmp_path, extra_columns):
+    tables = {"readings": export(1, reading("1-001", 5)), "sample_logins": register(1, login("1-001"))}
+    archive = Archive(spark, write_archive(tmp_path, **tables), extra_columns=extra_columns)
+    deliver_report(archive, str(tmp_path / "plain"), DAY)
+    deliver_report(archive, str(tmp_path / "packed"), DAY, gzip=True)
+    plain = sorted(file.read_bytes() for file in tmp_path.glob("plain/Results-*/*.csv"))
+    packed = sorted(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("packed/Results-*/*.csv.gz"))
+    assert packed == plain and b"1-001" in b"".join(packed)
