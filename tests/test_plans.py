@@ -116,3 +116,10 @@ def test_rankings_are_cut_before_their_shuffle(spark, folder, query):
     plan = executed_plan(query(spark, folder))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
     assert len(readings_scans(plan)) == 2
+
+
+def test_copies_of_lines_are_dropped_in_partitions_that_follow_the_size_of_the_archive(spark, folder, monkeypatch):
+    monkeypatch.setattr(runs, "_LINES_PER_PARTITION", 100)
+    cleaned = reporting.clean_readings(spark, folder)
+    assert cleaned.rdd.getNumPartitions() >= Archive(spark, folder)["readings"].count() / 100
+    assert "hashpartitioning" not in executed_plan(cleaned)
