@@ -22,6 +22,7 @@ from tests.support import (
     arrow_table,
     as_csv,
     assert_same_rows,
+    executed_plan,
     export,
     inbox_file,
     login,
@@ -246,3 +247,18 @@ def test_results_follow_the_current_files_of_a_run(watch):
     seen = [tuples(site.deliver(inbox_files=files).current(), *shown) for files in deliveries]
     assert seen == [[(2, False, 0)], [(2, True, 2)], [(4, False, 0)]]
     assert tuples(site.new_job().quarantine(), "file_id", "reason") == [(1, "bad_header"), (4, "empty")]
+
+
+def test_new_lines_are_compared_and_written_after_one_shuffle(watch, monkeypatch):
+    plans, write = [], revisions.write_by_run
+
+    def note_plan(rows, path, rebalance, then_by):
+        plans.append((rebalance, "hashpartitioning" in executed_plan(rows)))
+        write(rows, path, rebalance, then_by)
+
+    monkeypatch.setattr(revisions, "write_by_run", note_plan)
+    first, second = export(1, BLANK, STANDARD)
+    site = watch(ReadingIngest)
+    site.deliver(readings=[first])
+    assert site.deliver(readings=[first, second, second]).current().count() == 2
+    assert plans == [(False, False)] * 2
