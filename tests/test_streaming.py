@@ -7,6 +7,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from fumetrace import Calculation
 from fumetrace.schemas import EXPORT_HEADERS, REGISTER_HEADERS
@@ -16,6 +17,7 @@ from fumetrace.streaming.inbox import InboxReports
 from fumetrace.streaming.ingest import ReadingIngest
 from fumetrace.streaming.instruments import InstrumentSessions, StandardFailureRates
 from fumetrace.streaming.pending import PendingSamples
+from fumetrace.streaming.replay import replay
 from fumetrace.streaming.restatement import DilutionWorklist, ExceedanceAlerts, LiveRecoveries, LiveReport
 from tests.support import (
     archive_of,
@@ -262,3 +264,12 @@ def test_new_lines_are_compared_and_written_after_one_shuffle(watch, monkeypatch
     site.deliver(readings=[first])
     assert site.deliver(readings=[first, second, second]).current().count() == 2
     assert plans == [(False, False)] * 2
+
+
+def test_a_replay_delivers_every_line_without_sorting_the_archive_by_portion(spark, tmp_path, monkeypatch):
+    sorted_by, partition = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *args: sorted_by.extend(args[1:]) or partition(*args))
+    lines = [line | {"loaded_at": minutes(line["row_seq"])} for line in export(1, *[BLANK] * 9)]
+    job = ReadingIngest(archive_of(spark, readings=lines), str(tmp_path / "job"))
+    assert replay(job, str(tmp_path / "landing")).count() == 9
+    assert job.ledger.revisions() == [0, 1, 2] and "portion" not in sorted_by
