@@ -273,3 +273,16 @@ def test_a_replay_delivers_every_line_without_sorting_the_archive_by_portion(spa
     job = ReadingIngest(archive_of(spark, readings=lines), str(tmp_path / "job"))
     assert replay(job, str(tmp_path / "landing")).count() == 9
     assert job.ledger.revisions() == [0, 1, 2] and "portion" not in sorted_by
+
+
+@pytest.mark.parametrize("job_type", [ExceedanceAlerts, LiveReport, DilutionWorklist])
+def test_only_runs_with_earlier_lines_are_restated(watch, job_type):
+    lines = BLANK, reading("1-001", 40, 1, 10)
+    blank, sample = export(1, *lines)
+    site = watch(job_type)
+    site.deliver(readings=[blank])
+    job = site.deliver(readings=[sample, *export(2, *lines)])
+    assert tuples(job.restated.read(), "run_id", "sample_number") == [(1, "1-001")]
+    resumed, new = (job.current().where(f"run_id = {run}").drop("run_id") for run in (1, 2))
+    assert not new.isEmpty()
+    assert_same_rows(resumed, new)
