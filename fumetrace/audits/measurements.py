@@ -33,7 +33,7 @@ def bracket_readings(stages: Stages) -> DataFrame:
     neighbours = {"before": Running("max", check), "after": Running("min", check, "after")}
     agree = rules.agreement_band.holds("try_divide(after.conc, before.conc)")
     return (
-        stages.along_export(timeline, SPECTRAL_LINE, **neighbours)
+        stages.along_export(stages.lay_out(timeline), SPECTRAL_LINE, **neighbours)
         .where("sample_number IS NOT NULL")
         .selectExpr(
             *LINE_KEY,

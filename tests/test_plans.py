@@ -130,3 +130,7 @@ def test_copies_of_lines_are_dropped_in_partitions_that_follow_the_size_of_the_a
     cleaned = reporting.clean_readings(spark, folder)
     assert cleaned.rdd.getNumPartitions() >= Archive(spark, folder)["readings"].count() / 100
     assert "hashpartitioning" not in executed_plan(cleaned)
+
+
+def test_brackets_of_ordinary_runs_are_sorted_in_partitions_of_bounded_size(spark, folder):
+    assert "Exchange hashpartitioning" not in executed_plan(auditing.verification_brackets(spark, folder))
