@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fumetrace.calculation import Calculation
+from fumetrace.distributed.runs import distinct_in_place
 from fumetrace.functions.formulas import derive
 from fumetrace.operators import blanks, calibration, cleaning, compounds, exposure, limits, roles, selection, spikes
 from fumetrace.schemas import EXPORT_HEADERS, REPORT_KEY
@@ -155,7 +156,9 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_ceiling(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete sample reading beside the ceiling that applies to it."""
-    return _per_line(Calculation.over(spark, folder).candidates, "analyte conc ceiling")
+    return Calculation.over(spark, folder).within_exports(
+        lambda stages: distinct_in_place(stages.candidates.select(*cleaning.LINE_KEY, "analyte", "conc", "ceiling"))
+    )
 
 
 def flag_repeat_readings(spark: SparkSession, folder: str) -> DataFrame:

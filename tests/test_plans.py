@@ -13,7 +13,7 @@ from fumetrace.calculation import Stages
 from fumetrace.distributed import runs
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive
-from fumetrace.plans import auditing, modelling, reporting, summaries
+from fumetrace.plans import auditing, modelling, reporting, summaries, worksheets
 from fumetrace.sources.run_tables import write_by_run
 from tests.odd_archive import odd_tables
 from tests.support import EAGER_SKEW_SPLITTING, assert_same_rows, executed_plan, write_archive
@@ -134,3 +134,7 @@ def test_copies_of_lines_are_dropped_in_partitions_that_follow_the_size_of_the_a
 
 def test_brackets_of_ordinary_runs_are_sorted_in_partitions_of_bounded_size(spark, folder):
     assert "Exchange hashpartitioning" not in executed_plan(auditing.verification_brackets(spark, folder))
+
+
+def test_ceilings_of_ordinary_runs_are_attached_in_partitions_of_bounded_size(spark, folder):
+    assert "Exchange hashpartitioning" not in executed_plan(worksheets.attach_ceiling(spark, folder))
