@@ -7,6 +7,7 @@ import re
 import pytest
 
 from fumetrace import Archive, Calculation, RunRanges, schemas
+from fumetrace.audits.hindsight import first_and_final_results
 from fumetrace.audits.lines import trace_readings
 from fumetrace.audits.measurements import bracket_readings, compare_dilutions, find_carryover
 from fumetrace.calculation import Stages
@@ -138,3 +139,10 @@ def test_brackets_of_ordinary_runs_are_sorted_in_partitions_of_bounded_size(spar
 
 def test_ceilings_of_ordinary_runs_are_attached_in_partitions_of_bounded_size(spark, folder):
     assert "Exchange hashpartitioning" not in executed_plan(worksheets.attach_ceiling(spark, folder))
+
+
+def test_first_results_of_ordinary_runs_are_joined_in_place_and_equal_those_of_large_runs(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    gathered = first_and_final_results(Calculation.over(spark, folder))
+    assert "Exchange hashpartitioning" not in executed_plan(gathered)
+    assert_same_rows(gathered, first_and_final_results(Calculation(Archive(spark, folder), max_gathered_lines=0)))
