@@ -38,36 +38,57 @@ PROBABILITIES = schemas.table(_ORDERS, **dict.fromkeys(CATEGORIES, DOUBLE))
 
 # Limits this close in their logarithms are pooled at their mean, which keeps the row of any order short.
 _LIMIT_STEP = 0.002
-_ORDERS_AT_ONCE = 64
-_CELLS = 40
+_ORDERS_AT_ONCE = 128
+_CELLS = 16
+# Very many non-detects cut a density off so sharply that it takes a finer grid.
+_MANY_NON_DETECTS = 60
+_FINE_CELLS = 40
+# The midpoint rule's corrections for a density that the prior cuts off before it has died down.
+_END_WEIGHTS = np.array([26, 21, 25]) / 24
 # A cell whose log density lies this far below the greatest holds nothing that counts.
 _NEGLIGIBLE = 9.0
 _TABLE_STEP = 0.002
 _TABLE_Z = np.arange(-36, 9, _TABLE_STEP)
 _TABLE = np.log([math.erfc(-z / math.sqrt(2)) / 2 for z in _TABLE_Z]) + np.minimum(_TABLE_Z, 0) ** 2 / 2
+_TABLE_RISE = np.diff(_TABLE, append=_TABLE[-1])
 
 
 def _log_normal_cdf(z: np.ndarray) -> np.ndarray:
     """The table holds what is left after the leading square, which hardly changes any more beyond its ends."""
-    return np.interp(z, _TABLE_Z, _TABLE) - np.minimum(z, 0) ** 2 / 2
+    place = ((z - _TABLE_Z[0]) * (1 / _TABLE_STEP)).clip(0, len(_TABLE) - 1)
+    entry = place.astype(np.intp)
+    return _TABLE.take(entry) + (place - entry) * _TABLE_RISE.take(entry) - 0.5 * np.minimum(z, 0) ** 2
+
+
+def _share_below(shares: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each row of cells, the mass below some places, which are counted in cells.
+
+    The density is taken as sloping within a cell, which lets few cells do (Euler-Maclaurin).
+    """
+    cells = shares.shape[1]
+    cell = places.clip(0, cells - 1).astype(np.intp)
+    part, at = places - cell, cell + cells * np.arange(len(shares))[:, None]
+    slope = (shares.take(at + (cell < cells - 1)) - shares.take(at - (cell > 0))) / 2
+    below = shares.cumsum(axis=1).take(at) - shares.take(at) * (1 - part) + slope * (part * (part - 1) / 2 + 1 / 24)
+    return np.where(places <= 0, 0, np.where(places >= cells, 1, below))
 
 
 def _close_in(
-    log_density: Callable[[np.ndarray, np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray
+    log_density: Callable[[np.ndarray, np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray, cells: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For many single-peaked densities, the share of each in equal cells, and the logarithm of its whole mass.
 
     `log_density` gets the numbers of some densities and a row of points for each. The ranges from
     `low` to `high` are narrowed in place until the mass fills most of the cells.
     """
-    values, pending = np.empty((len(low), _CELLS)), np.arange(len(low))
+    values, pending = np.empty((len(low), cells)), np.arange(len(low))
     while len(pending):
-        start, step = low[pending], (high[pending] - low[pending]) / _CELLS
-        values[pending] = found = log_density(pending, start[:, None] + step[:, None] * (np.arange(_CELLS) + 0.5))
+        start, step = low[pending], (high[pending] - low[pending]) / cells
+        values[pending] = found = log_density(pending, start[:, None] + step[:, None] * (np.arange(cells) + 0.5))
         counts = found >= found.max(axis=1, keepdims=True) - _NEGLIGIBLE
         first = np.maximum(counts.argmax(axis=1) - 0.5, 0)
-        end = np.minimum(_CELLS - counts[:, ::-1].argmax(axis=1) + 0.5, _CELLS)
-        is_loose = (end - first < 0.7 * _CELLS) & (step > 1e-9)
+        end = np.minimum(cells - counts[:, ::-1].argmax(axis=1) + 0.5, cells)
+        is_loose = (end - first < 0.7 * cells) & (step > 1e-9)
         pending = pending[is_loose]
         low[pending], high[pending] = (start + first * step)[is_loose], (start + end * step)[is_loose]
     peaks = values.max(axis=1)
@@ -79,7 +100,8 @@ def _close_in(
 class _Orders:
     """A batch of orders: the count, mean and variance of the detected logarithms, and the counted `limits`."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, batch: pa.RecordBatch, cells: int = _CELLS):
+        self.cells = cells
         self.n, self.mean, self.variance = (batch[name].to_numpy() for name in ("n_detected", "mean", "variance"))
         self.n_limits = batch["limits"].value_lengths().to_numpy()
         self.first_limit = np.cumsum(self.n_limits) - self.n_limits
@@ -98,34 +120,49 @@ class _Orders:
             rows = rows[self.n_limits[orders[rows]] > place]
         return total
 
+    def mean_range(self, orders: np.ndarray, sigma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where `mu` can have mass: around the mean of the detected results, and anywhere below with non-detects."""
+        lowest, highest = np.log(MEAN_RANGE)
+        centre = self.mean[orders].clip(lowest, highest)
+        reach = sigma * np.sqrt(2 * _NEGLIGIBLE / np.maximum(self.n[orders], 1e-9))
+        low = np.where(self.n_limits[orders] > 0, lowest, np.maximum(centre - reach, lowest))
+        return low, np.minimum(centre + reach, highest)
+
     def given_sigma(self, orders: np.ndarray, sigma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chances that the percentile lies below each border, and the log likelihood integrated over `mu`."""
-        low, high = (np.full(len(orders), math.log(end)) for end in MEAN_RANGE)
-        shares, log_mass = _close_in(lambda rows, mu: self.log_likelihood(orders[rows], sigma[rows], mu), low, high)
+        low, high = self.mean_range(orders, sigma)
+        shares, log_mass = _close_in(
+            lambda rows, mu: self.log_likelihood(orders[rows], sigma[rows], mu), low, high, self.cells
+        )
         borders = np.log(CATEGORY_BORDERS)[:, None] - PERCENTILE_DEVIATIONS * sigma
-        covered = np.clip(((borders - low) / (high - low) * _CELLS)[..., None] - np.arange(_CELLS), 0, 1)
-        return np.einsum("brc,rc->rb", covered, shares), log_mass
+        return _share_below(shares, ((borders - low) / (high - low) * self.cells).T), log_mass
 
     def posterior(self) -> np.ndarray:
         """One row per category with each order's probability."""
-        below = np.empty((len(self.n), _CELLS, len(CATEGORY_BORDERS)))
+        below = np.empty((len(self.n), self.cells, len(CATEGORY_BORDERS)))
 
         def log_density(orders: np.ndarray, log_sigma: np.ndarray) -> np.ndarray:
-            chances, log_mass = self.given_sigma(np.repeat(orders, _CELLS), np.exp(log_sigma).ravel())
-            below[orders] = chances.reshape(len(orders), _CELLS, -1)
+            chances, log_mass = self.given_sigma(np.repeat(orders, self.cells), np.exp(log_sigma).ravel())
+            below[orders] = chances.reshape(len(orders), self.cells, -1)
             return log_mass.reshape(log_sigma.shape) + log_sigma
 
-        shares, _ = _close_in(log_density, *(np.full(len(self.n), math.log(math.log(end))) for end in DEVIATION_RANGE))
+        low, high = (np.full(len(self.n), math.log(math.log(end))) for end in DEVIATION_RANGE)
+        shares, _ = _close_in(log_density, low, high, self.cells)
+        shares *= np.concatenate([_END_WEIGHTS, np.ones(self.cells - 2 * len(_END_WEIGHTS)), _END_WEIGHTS[::-1]])
+        shares /= shares.sum(axis=1, keepdims=True)
         rising = np.maximum.accumulate(np.einsum("oc,ocb->bo", shares, below).clip(0, 1))
         return np.diff(rising, axis=0, prepend=0, append=1)
 
 
 def _integrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _ORDERS_AT_ONCE):
-            part = batch.slice(start, _ORDERS_AT_ONCE)
-            columns = [*part.select(_ORDERS.names).columns, *_Orders(part).posterior()]
-            yield pa.record_batch(columns, PROBABILITIES.names)
+        is_sharp = batch["n_not_detected"].to_numpy() > _MANY_NON_DETECTS
+        for cells, part in ((_CELLS, batch.filter(~is_sharp)), (_FINE_CELLS, batch.filter(is_sharp))):
+            # A group takes one pass per limit of its longest order, so orders of like length go together.
+            ordered = part.take(np.argsort(part["limits"].value_lengths().to_numpy()))
+            groups = (ordered.slice(start, _ORDERS_AT_ONCE) for start in range(0, len(part), _ORDERS_AT_ONCE))
+            if found := [_Orders(group, cells).posterior() for group in groups]:
+                yield pa.record_batch([*ordered.select(_ORDERS.names).columns, *np.hstack(found)], PROBABILITIES.names)
 
 
 def judge_compliance(results: DataFrame) -> DataFrame:

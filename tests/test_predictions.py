@@ -7,12 +7,14 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from fumetrace import Archive, Calculation
 from fumetrace.cli import main
 from fumetrace.functions.formulas import summarize
+from fumetrace.models import compliance
 from fumetrace.models.compliance import judge_compliance
 from fumetrace.operators.selection import MEASUREMENT_KEY
 from fumetrace.plans import deliveries, modelling
@@ -102,3 +104,22 @@ def test_scores_of_new_registers_rank_what_their_exports_then_show(spark, sample
     outcomes = summarize(exports.sample_readings, MEASUREMENT_KEY, label="bool_or(conc * dilution > 10)")
     judged = modelling.score_new_registers(spark, folder).join(outcomes, list(MEASUREMENT_KEY)).toPandas()
     assert judged.label.sum() >= 50 and area_under_roc(judged.label, judged.probability) >= 0.7
+
+
+def test_an_ordinary_order_needs_few_evaluations_of_its_likelihood(monkeypatch):
+    sizes, log_cdf = [], compliance._log_normal_cdf
+    monkeypatch.setattr(compliance, "_log_normal_cdf", lambda z: sizes.append(z.size) or log_cdf(z))
+    limits = pa.array([[(math.log(0.1), 2)]], pa.list_(pa.struct([("y", pa.float64()), ("n", pa.int64())])))
+    order = pa.record_batch({"n_detected": [1], "mean": [math.log(0.2)], "variance": [0.0], "limits": limits})
+    found = compliance._Orders(order).posterior().ravel()
+    assert found == approx(posterior_on_a_grid(np.array([0.2, 0.1, 0.1]), np.array([False, True, True])), abs=0.003)
+    assert sum(sizes) < 1500
+
+
+def test_an_order_with_a_million_non_detects_keeps_its_accuracy(spark):
+    limit, detected, n = math.exp(1.46), math.exp(1.76), 10**6
+    ratio = f"double(if(id = 0, {detected}, {limit})) AS element_tlv_ratio"
+    results = spark.range(n).selectExpr("1L AS order_id", "'Fe' AS analyte", "id > 0 AS not_detected", ratio)
+    censored = np.arange(n) > 0
+    (row,) = judge_compliance(results).collect()
+    assert row[4:] == approx(posterior_on_a_grid(np.where(censored, limit, detected), censored), abs=0.006)
