@@ -141,8 +141,8 @@ def test_ceilings_of_ordinary_runs_are_attached_in_partitions_of_bounded_size(sp
     assert "Exchange hashpartitioning" not in executed_plan(worksheets.attach_ceiling(spark, folder))
 
 
-def test_first_results_of_ordinary_runs_are_joined_in_place_and_equal_those_of_large_runs(spark, folder, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
-    gathered = first_and_final_results(Calculation.over(spark, folder))
+def test_first_results_of_ordinary_runs_are_joined_in_place_and_equal_those_of_large_runs(spark, folder):
+    settings = Archive(spark, folder)["element_settings"].hint("broadcast")
+    gathered = first_and_final_results(Calculation(Archive(spark, folder).replacing(element_settings=settings)))
     assert "Exchange hashpartitioning" not in executed_plan(gathered)
     assert_same_rows(gathered, first_and_final_results(Calculation(Archive(spark, folder), max_gathered_lines=0)))
