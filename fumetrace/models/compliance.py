@@ -40,7 +40,8 @@ PROBABILITIES = schemas.table(_ORDERS, **dict.fromkeys(CATEGORIES, DOUBLE))
 _LIMIT_STEP = 0.002
 _ORDERS_AT_ONCE = 128
 _CELLS = 16
-# Very many non-detects cut a density off so sharply that it takes a finer grid.
+# Very many non-detects, or detected results that nearly coincide, make a density so steep that it takes a finer grid.
+_SMALL_VARIANCE = 0.15**2
 _MANY_NON_DETECTS = 60
 _FINE_CELLS = 40
 # The midpoint rule's corrections for a density that the prior cuts off before it has died down.
@@ -157,6 +158,7 @@ class _Orders:
 def _integrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_sharp = batch["n_not_detected"].to_numpy() > _MANY_NON_DETECTS
+        is_sharp |= (batch["n_detected"].to_numpy() > 1) & (batch["variance"].to_numpy() < _SMALL_VARIANCE)
         for cells, part in ((_CELLS, batch.filter(~is_sharp)), (_FINE_CELLS, batch.filter(is_sharp))):
             # A group takes one pass per limit of its longest order, so orders of like length go together.
             ordered = part.take(np.argsort(part["limits"].value_lengths().to_numpy()))
