@@ -7,9 +7,9 @@ import re
 import pytest
 
 from fumetrace.distributed import runs
-from fumetrace.streaming.restatement import LiveReport
+from fumetrace.streaming.restatement import DilutionWorklist, LiveReport
 from tests.support import archive_of, executed_plan, export, reading, register, tuples
-from tests.test_streaming import BLANK, ORDER, Site
+from tests.test_streaming import BLANK, ORDER, STANDARD, Site
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +40,32 @@ def test_a_list_of_runs_is_broadcast_only_while_it_is_short(spark, monkeypatch,
     assert tuples(listed.within(rows), "run_id") == [(0,), (0,), (1,), (1,)]
     assert tuples(listed.outside(rows), "run_id") == [(2,), (2,), (3,), (3,)]
     assert ("Broadcast" in executed_plan(listed.within(rows))) == (longest == 2)
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The columns and the executed plan of every table that is written."""
+    table_type = type(spark.range(0))
+    noted, write = [], table_type.write.fget
+
+    def note(rows):
+        noted.append((rows.columns, executed_plan(rows)))
+        return write(rows)
+
+    monkeypatch.setattr(table_type, "write", property(note))
+    return noted
+
+
+def plans_with(written, *columns):
+    return [plan for names, plan in written if set(columns) <= set(names)]
+
+
+def test_the_worklist_compares_and_stores_no_more_than_it_needs(spark, tmp_path, written):
+    first, second = export(1, STANDARD, reading("1-001", 40))
+    site = Site(DilutionWorklist, archive_of(spark), tmp_path)
+    site.deliver(readings=[first, *export(2, STANDARD)])
+    job = site.deliver(readings=[first, second, *export(3, STANDARD)])
+    assert tuples(job.current(), "run_id", "needed_dilution") == [(1, 1.6)]
+    assert re.search(r"BroadcastHashJoin \[run_id.*LeftSemi", plans_with(written, "row_seq", "conc")[-1])
+    assert not plans_with(written, "loaded_at")
+    assert not list((tmp_path / "job/ceilings/keys").rglob("*.parquet"))
