@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from fumetrace import schemas
 from fumetrace.calculation import Calculation
-from fumetrace.distributed.joins import last_per_group, null_safe_join, spread_join
+from fumetrace.distributed.joins import last_per_group, pair_in_place
+from fumetrace.distributed.runs import RunSet, gather_stretches, partitions_for
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, number
 from fumetrace.operators.limits import check_configuration
@@ -79,8 +80,10 @@ class AmendedRegister:
 def changed_results(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
     """The report rows that were added or removed, or whose result, units or detection changed."""
     reports = {"old": old_report, "new": new_report}
+    compared = f"struct({', '.join(_COMPARED)})"
+    partitions = partitions_for(new_report.sparkSession, max(report.count() for report in reports.values()))
     old, new = (
-        report.selectExpr(*schemas.REPORT_KEY, f"struct({', '.join(_COMPARED)}) AS {side}")
+        gather_stretches(report.selectExpr(*schemas.REPORT_KEY, f"{compared} AS {side}"), "line_no", partitions)
         for side, report in reports.items()
     )
     noise = f"{number(RELATIVE_TOLERANCE)} * greatest(abs(old.result), abs(new.result))"
@@ -90,7 +93,7 @@ def changed_results(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
         WHEN old.units != new.units OR old.not_detected != new.not_detected
             OR isnull(old.result) != isnull(new.result) OR abs(new.result - old.result) > {noise} THEN 'changed' END"""
     values = (f"{side}.{name} AS {side}_{name}" for name in _COMPARED for side in reports)
-    paired = null_safe_join(old, new, schemas.REPORT_KEY, "full")
+    paired = pair_in_place(old, new, schemas.REPORT_KEY, "_stretch")
     return paired.selectExpr(*schemas.REPORT_KEY, f"{kind} AS change_kind", *values).where("change_kind IS NOT NULL")
 
 
@@ -128,14 +131,11 @@ class AmendedReport:
         revision = self.register.lines.revisions()[-1]
         if not (unreported := range(self.report.next_revision(), revision + 1)):
             return revision
-        runs = materialize(self.register.lines.written_in(*unreported).select("run_id").distinct())
-        ranges = RunRanges.covering(runs)
-        readings, logins = (
-            spread_join(rows, runs, ["run_id"], "left_semi")
-            for rows in (ranges.select(self.archive["readings"]), self.register.read(ranges))
-        )
+        runs = RunSet(self.register.lines.written_in(*unreported))
+        ranges = RunRanges.covering(runs.ids)
+        readings, logins = map(runs.within, (ranges.select(self.archive["readings"]), self.register.read(ranges)))
         amended = Calculation(self.archive.replacing(readings=readings, sample_logins=logins), self.rules)
-        self.report.replace(amended.report, runs, revision, rebalance=False)
+        self.report.replace(amended.report, runs.ids, revision, rebalance=False)
         return revision
 
     def changes_in(self, revision: int) -> DataFrame:

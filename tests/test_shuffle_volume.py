@@ -5,8 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
+from fumetrace import schemas
 from fumetrace.distributed import runs
+from fumetrace.jobs.amendments import changed_results
+from fumetrace.sources.revisions import KeyedTable
 from fumetrace.streaming.restatement import DilutionWorklist, LiveReport
 from tests.support import archive_of, executed_plan, export, reading, register, tuples
 from tests.test_streaming import BLANK, ORDER, STANDARD, Site
@@ -69,3 +73,18 @@ def test_the_worklist_compares_and_stores_no_more_than_it_needs(spark, tmp_path,
     assert re.search(r"BroadcastHashJoin \[run_id.*LeftSemi", plans_with(written, "row_seq", "conc")[-1])
     assert not plans_with(written, "loaded_at")
     assert not list((tmp_path / "job/ceilings/keys").rglob("*.parquet"))
+
+
+def test_replaced_runs_are_compared_in_partitions_of_bounded_size(spark, tmp_path):
+    columns = schemas.subset(schemas.REPORT, *schemas.REPORT_KEY, "result", "units", "not_detected")
+
+    def report(*results):
+        rows = [(run, line, "Zz", False, None, result, "mg", False) for run, line, result in results]
+        return spark.createDataFrame(rows, columns)
+
+    table = KeyedTable(spark, str(tmp_path), columns, ["run_id"])
+    table.replace(report((1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 1, 1.0)))
+    table.replace(report((1, 1, 1.0), (1, 2, 2.0), (1, 4, 1.0)))
+    changes = changed_results(table.replaced_in(1), table.written_in(1))
+    assert "hashpartitioning" not in executed_plan(changes)
+    assert tuples(changes, "line_no", "change_kind") == [(2, "changed"), (3, "removed"), (4, "added")]
