@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from fumetrace import schemas
+from fumetrace.distributed.scratch import materialize, releasing_tables
 from fumetrace.functions.formulas import derive, summarize, text
 from fumetrace.functions.times import midnight
 from fumetrace.operators.calibration import score_high_standards
@@ -30,6 +31,11 @@ _SESSION_COUNTS = {
     "n_sample_readings": "count_if(is_sample)",
     "n_opening_checks": "count_if(is_opening_check)",
 }
+_UNITED = {
+    "session_start": "min(session_start)",
+    "session_end": "max(session_end)",
+    **{name: f"sum({name})" for name in _SESSION_COUNTS},
+}
 
 
 def _day_ranges(rows: DataFrame, day: str) -> list[tuple[date, ...]]:
@@ -108,7 +114,11 @@ class InstrumentSessions(LiveJob):
 
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
         unseen = self.ledger.admit(batch, runs, batch_id)
-        stretches = self._stretches(on_known_instruments(unseen, runs.select(self.archive["instrument_runs"])))
+        with releasing_tables():
+            self._fold(materialize(self._stretches(unseen, runs.select(self.archive["instrument_runs"]))), batch_id)
+
+    def _fold(self, stretches: DataFrame, batch_id: int) -> None:
+        """Unite new stretches with each other and with the stored sessions that they reach."""
         windows = derive(
             stretches, earliest=f"session_start - INTERVAL {self.gap}", latest=f"session_end + INTERVAL {self.gap}"
         ).selectExpr("instrument_id", "earliest", "latest", _each_day("earliest", "latest"))
@@ -131,25 +141,25 @@ class InstrumentSessions(LiveJob):
         unchecked = "n_sample_readings > 0 AND n_opening_checks = 0"
         return derive(self.table.read(), unchecked=unchecked).drop("n_opening_checks")
 
-    def _stretches(self, lines: DataFrame) -> DataFrame:
-        """Lines combined per slot of the clock. A slot is as long as the gap, so it never spans two sessions."""
-        return summarize(
+    def _stretches(self, lines: DataFrame, instrument_runs: DataFrame) -> DataFrame:
+        """Lines combined per slot of the clock. A slot is as long as the gap, so it never spans two sessions.
+
+        A run is combined before it meets its instrument, so the join sees one row per slot, however many lines.
+        """
+        per_run = summarize(
             derive(lines, slot=f"window(measured_at, '{self.gap}').start"),
-            ["instrument_id", "slot"],
+            ["run_id", "slot"],
             session_start="min(measured_at)",
             session_end="max(measured_at)",
             **_SESSION_COUNTS,
-        ).drop("slot")
+        )
+        placed = on_known_instruments(per_run, instrument_runs)
+        return summarize(placed, ["instrument_id", "slot"], **_UNITED).drop("slot")
 
     def _unite(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces that overlap or nearly touch. An instrument has at most two per slot, however many lines."""
         in_order = "PARTITION BY instrument_id ORDER BY session_start, session_end"
         busy_until = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         marked = derive(pieces, after_pause=f"session_start > {busy_until} + INTERVAL {self.gap}")
-        return summarize(
-            derive(marked, session_no=f"count_if(after_pause) OVER ({in_order})"),
-            ["instrument_id", "session_no"],
-            session_start="min(session_start)",
-            session_end="max(session_end)",
-            **{name: f"sum({name})" for name in _SESSION_COUNTS},
-        )
+        numbered = derive(marked, session_no=f"count_if(after_pause) OVER ({in_order})")
+        return summarize(numbered, ["instrument_id", "session_no"], **_UNITED)

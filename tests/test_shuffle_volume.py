@@ -11,6 +11,7 @@ from fumetrace import schemas
 from fumetrace.distributed import runs
 from fumetrace.jobs.amendments import changed_results
 from fumetrace.sources.revisions import KeyedTable
+from fumetrace.streaming import instruments
 from fumetrace.streaming.restatement import DilutionWorklist, LiveReport
 from tests.support import archive_of, executed_plan, export, reading, register, tuples
 from tests.test_streaming import BLANK, ORDER, STANDARD, Site
@@ -88,3 +89,13 @@ def test_replaced_runs_are_compared_in_partitions_of_bounded_size(spark, tmp_pat
     changes = changed_results(table.replaced_in(1), table.written_in(1))
     assert "hashpartitioning" not in executed_plan(changes)
     assert tuples(changes, "line_no", "change_kind") == [(2, "changed"), (3, "removed"), (4, "added")]
+
+
+def test_a_run_meets_its_instrument_once_per_slot(spark, tmp_path, monkeypatch):
+    sizes, join = [], instruments.on_known_instruments
+    monkeypatch.setattr(instruments, "on_known_instruments", lambda *args: sizes.append(args[0].count()) or join(*args))
+    archive = archive_of(spark, instrument_runs=[{"run_id": run, "instrument_id": 7} for run in (1, 2)])
+    lines = export(1, *[BLANK] * 9) + export(2, *[BLANK] * 9)
+    job = Site(instruments.InstrumentSessions, archive, tmp_path).deliver(readings=lines)
+    assert tuples(job.current(), "instrument_id", "n_readings") == [(7, 18)]
+    assert sizes == [2]
