@@ -5,17 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fumetrace.analytics.qc_history import SERIES_KEY, recent_bias_uncertainty
-from fumetrace.audits.measurements import pool_replicates
-from fumetrace.calculation import Calculation
+from fumetrace.audits.measurements import pool_replicates, replicate_sets
+from fumetrace.calculation import Calculation, Stages
 from fumetrace.distributed.joins import spread_join
 from fumetrace.distributed.scratch import materialize
 from fumetrace.distributed.series import Running, as_of
 from fumetrace.functions.formulas import derive, number
 from fumetrace.models.acceptance import detection_limits
+from fumetrace.operators.instruments import on_known_instruments
 
 COMPONENTS = ("u_repeatability", "u_blank", "u_recovery")
 
 
+def _catalogue(stages: Stages) -> DataFrame:
+    return stages.lay_out(stages.archive["instrument_runs"].select("run_id", "instrument_id"))
+
+
+def _detected(stages: Stages) -> DataFrame:
+    detected = stages.exposed.where("NOT not_detected AND result > 0 AND blank_corrected_ug > 0")
+    return spread_join(detected, _catalogue(stages), ["run_id"])
+
+
+def _instrument_spikes(stages: Stages) -> DataFrame:
+    return on_known_instruments(stages.spikes, _catalogue(stages))
+
+
 def uncertainty_budget(calculation: Calculation) -> DataFrame:
     """Each detected, positive result with three relative standard uncertainties and its `expanded_uncertainty`.
 
@@ -24,15 +38,15 @@ def uncertainty_budget(calculation: Calculation) -> DataFrame:
     null, and the others are added in quadrature.
     """
     archive, coverage = calculation.archive, number(calculation.rules.coverage_factor)
-    catalogue = archive["instrument_runs"].select("run_id", "instrument_id")
-    replicates = pool_replicates(calculation.candidates, calculation.limits, catalogue)
-    blanks = detection_limits(calculation.qc_blanks, archive["element_settings"])
-    spikes = recent_bias_uncertainty(calculation.instrument_spikes, calculation.rules)
+    qc_blanks = calculation.within_runs(lambda stages: stages.qc_blanks)
+    # Once these two are stored, the planner knows how small they are, and need not shuffle the results for them.
+    replicates = materialize(pool_replicates(calculation.within_runs(replicate_sets), archive["instrument_runs"]))
+    blanks = materialize(detection_limits(qc_blanks, archive["element_settings"]))
+    spikes = recent_bias_uncertainty(calculation.within_runs(_instrument_spikes), calculation.rules)
 
     shown = ["run_id", "line_no", "analyte", "sample_number", "instrument_id", "result", "units"]
-    detected = calculation.exposed.where("NOT not_detected AND result > 0 AND blank_corrected_ug > 0")
     results = materialize(
-        spread_join(detected, catalogue, ["run_id"]).selectExpr(
+        calculation.within_runs(_detected).selectExpr(
             *shown, "matrix", "total_ug", "blank_corrected_ug", "date(measured_at) AS qc_date"
         )
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fumetrace.calculation import Stages
-from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join
+from fumetrace.distributed.joins import filter_computed, first_per_group, spread_join, summarize_in_place
+from fumetrace.distributed.runs import distinct_in_place
 from fumetrace.distributed.series import Running
 from fumetrace.functions.formulas import all_present, number, summarize, text
 from fumetrace.operators.calibration import attach_ceiling
-from fumetrace.operators.cleaning import LINE_KEY, distinct_lines, whitespace_to_null
+from fumetrace.operators.cleaning import LINE_KEY, whitespace_to_null
 from fumetrace.operators.instruments import on_known_instruments
 from fumetrace.operators.roles import IS_SAMPLE, has_prefix
 from fumetrace.operators.selection import MEASUREMENT_KEY
@@ -98,21 +99,27 @@ def compare_spectral_lines(candidates: DataFrame, limits: DataFrame, max_spread:
     )
 
 
-def pool_replicates(candidates: DataFrame, limits: DataFrame, instrument_runs: DataFrame) -> DataFrame:
-    """Per instrument and element, the relative standard deviation between quantifiable readings of one solution.
+def replicate_sets(stages: Stages) -> DataFrame:
+    """The relative standard deviation of each solution with several quantifiable readings.
 
-    Replicates share their sample, spectral line and volumes. Their sets are pooled by degrees of freedom.
+    Replicates share their run, sample, spectral line and volumes.
     """
     solution = ["sample_number", "analyte", "wavelength", "dilution", "prep_volume"]
-    quantifiable = candidates.join(limits, "analyte").where("conc BETWEEN loq_filter_per_ml AND ceiling AND conc > 0")
-    sets = summarize(
-        distinct_lines(quantifiable, *solution, "conc"),
+    in_range = "conc BETWEEN loq_filter_per_ml AND ceiling AND conc > 0"
+    quantifiable = stages.candidates.join(stages.limits, "analyte").where(in_range)
+    sets = summarize_in_place(
+        distinct_in_place(quantifiable.select(*LINE_KEY, *solution, "conc")),
         ["run_id", *solution],
         freedom="count(*) - 1",
         rsd="stddev_samp(conc) / avg(conc)",
     )
+    return sets.where("freedom > 0")
+
+
+def pool_replicates(sets: DataFrame, instrument_runs: DataFrame) -> DataFrame:
+    """Per instrument and element, the deviations of the `replicate_sets`, pooled by degrees of freedom."""
     return summarize(
-        on_known_instruments(sets.where("freedom > 0"), instrument_runs),
+        on_known_instruments(sets, instrument_runs),
         ["instrument_id", "analyte"],
         n_solutions="count(*)",
         degrees_of_freedom="sum(freedom)",

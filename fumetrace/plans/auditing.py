@@ -76,7 +76,7 @@ def replicate_precision(spark: SparkSession, folder: str) -> DataFrame:
     """How repeatably each instrument measures each element in real samples, which spikes cannot show."""
     calculation = Calculation.over(spark, folder)
     catalogue = calculation.archive["instrument_runs"]
-    return measurements.pool_replicates(calculation.candidates, calculation.limits, catalogue)
+    return measurements.pool_replicates(calculation.within_exports(measurements.replicate_sets), catalogue)
 
 
 def run_qc_scorecard(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from fumetrace import schemas
+from fumetrace import Archive, Calculation, schemas
+from fumetrace.analytics.uncertainty import uncertainty_budget
 from fumetrace.distributed import runs
 from fumetrace.jobs.amendments import changed_results
 from fumetrace.sources.revisions import KeyedTable
 from fumetrace.streaming import instruments
 from fumetrace.streaming.restatement import DilutionWorklist, LiveReport
-from tests.support import archive_of, executed_plan, export, reading, register, tuples
+from tests.odd_archive import odd_tables
+from tests.support import archive_of, executed_plan, export, reading, register, tuples, write_archive
 from tests.test_streaming import BLANK, ORDER, STANDARD, Site
 
 
@@ -99,3 +101,16 @@ def test_a_run_meets_its_instrument_once_per_slot(spark, tmp_path, monkeypatch):
     job = Site(instruments.InstrumentSessions, archive, tmp_path).deliver(readings=lines)
     assert tuples(job.current(), "instrument_id", "n_readings") == [(7, 18)]
     assert sizes == [2]
+
+
+@pytest.fixture(scope="module")
+def archive(spark, tmp_path_factory):
+    """An archive in files. Its two configuration tables do not grow, and are broadcast at any size."""
+    stored = Archive(spark, write_archive(tmp_path_factory.mktemp("volume"), **odd_tables()))
+    small = {name: stored[name].hint("broadcast") for name in ("element_settings", "compound_conversions")}
+    return stored.replacing(**small)
+
+
+def test_the_uncertainty_budget_groups_no_lines_of_ordinary_runs_by_another_shuffle(archive, written):
+    plans = [executed_plan(uncertainty_budget(Calculation(archive))), *plans_with(written)]
+    assert not re.search(r"hashpartitioning\(run_id#\d+L, (row_seq|sample_number|analyte)", "".join(plans))
