@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from fumetrace import schemas
 from fumetrace.calculation import Calculation, Stages
 from fumetrace.distributed.joins import first_per_group, spread_join
+from fumetrace.distributed.runs import distinct_in_place, gather_stretches, partitions_for
 from fumetrace.distributed.scratch import materialize
 from fumetrace.functions.formulas import derive, summarize
-from fumetrace.operators.blanks import BLANK_KEY, choose_field_blank
+from fumetrace.operators.blanks import choose_field_blank, split_field_blanks
 from fumetrace.operators.calibration import CALIBRATION_KEY
 from fumetrace.operators.cleaning import LINE_KEY
-from fumetrace.operators.exposure import IS_ABOVE_LIMIT
+from fumetrace.operators.exposure import IS_ABOVE_LIMIT, exposed_results
 from fumetrace.operators.spikes import QC_KEY
 from fumetrace.schemas import BOOLEAN, DOUBLE, LONG, TEXT
 from fumetrace.sources.run_tables import RunRanges, publish_by_run, read_by_run
@@ -38,17 +39,23 @@ _SHARED = ["run_id", "analyte", "basis", "medium"]
 _CONTROLS = schemas.table(
     run_id=LONG, analyte=TEXT, basis=TEXT, medium=TEXT, row_seq=LONG, sample_id=TEXT, used_as=TEXT
 )
-_BASES = """stack(4,
-    'reading', '', row_seq, sample_number,
-    'field_blank', '', blank_row_seq, blank_sample_number,
-    'ceiling', '', NULL, NULL,
-    'recovery', matrix, NULL, NULL) AS (basis, medium, own_row_seq, own_id)"""
+_OWN_BASIS = "'reading', '', row_seq, sample_number"
+_ORDER_BASES = (
+    "'field_blank', '', blank_row_seq, blank_sample_number",
+    "'ceiling', '', NULL, NULL",
+    "'recovery', matrix, NULL, NULL",
+)
+
+
+def _each_of(*bases: str) -> str:
+    return f"stack({len(bases)}, {', '.join(bases)}) AS (basis, medium, own_row_seq, own_id)"
 
 
 def _traced_results(stages: Stages) -> DataFrame:
     blanks = choose_field_blank(stages.field_blanks, stages.rules, carried=["row_seq AS blank_row_seq"])
-    named = blanks.select(*BLANK_KEY, "blank_row_seq", "blank_sample_number")
-    traced = spread_join(stages.exposed.where("result IS NOT NULL"), named, BLANK_KEY)
+    exposed, _ = split_field_blanks(stages.masses)
+    named = ["blank_row_seq", "blank_sample_number"]
+    traced = exposed_results(exposed, stages.as_lookup(blanks), stages.rules, carried=named).where("result IS NOT NULL")
     return derive(traced, is_above=f"{IS_ABOVE_LIMIT} IS TRUE").select(*_RESULTS.names)
 
 
@@ -57,7 +64,7 @@ def _deciding_controls(stages: Stages) -> DataFrame:
     standards = first_per_group(stages.high_standards, CALIBRATION_KEY, ["-worth", "row_seq"])
     spikes = stages.spikes.where("passed")
     first_blanks = first_per_group(stages.qc_blanks.withColumnRenamed("qc_matrix", "matrix"), QC_KEY, ["row_seq"])
-    blanks = spread_join(first_blanks, spikes.select(*QC_KEY).distinct(), QC_KEY, "left_semi")
+    blanks = spread_join(first_blanks, distinct_in_place(spikes.select(*QC_KEY)), QC_KEY, "inner")
     ceiling, spike, blank = (
         derive(rows, basis=f"'{basis}'", medium=medium, used_as=f"'{used_as}'").select(*_CONTROLS.names)
         for rows, basis, medium, used_as in (
@@ -80,6 +87,33 @@ def _with_lines(bases: DataFrame, controls: DataFrame) -> DataFrame:
     return resolved.where("row_seq IS NOT NULL")
 
 
+def _count_by_reading(results: DataFrame) -> DataFrame:
+    """The results and orders per chosen reading. One shuffle serves both counts."""
+    readings = results.selectExpr(*LINE_KEY, "sample_number AS sample_id", "analyte", "order_id", "is_above")
+    partitions = partitions_for(results.sparkSession, results.count())
+    counted = summarize(
+        gather_stretches(readings.where("row_seq IS NOT NULL"), "row_seq", partitions),
+        [*LINE_KEY, "sample_id", "analyte", "_stretch"],
+        n_results="count(*)",
+        n_orders="count(DISTINCT order_id)",
+        n_above="count_if(is_above)",
+    )
+    return derive(counted, used_as="'reading'")
+
+
+def _count_by_basis(results: DataFrame) -> DataFrame:
+    """The results and orders per field blank, ceiling and recovery. An order's results are added up first."""
+    alike = ["run_id", "analyte", "matrix", "order_id", "blank_row_seq", "blank_sample_number"]
+    per_order = summarize(results, alike, n_results="count(*)", n_above="count_if(is_above)")
+    return summarize(
+        per_order.selectExpr("*", _each_of(*_ORDER_BASES)),
+        [*_SHARED, "own_row_seq", "own_id"],
+        n_results="sum(n_results)",
+        n_orders="count(DISTINCT order_id)",
+        n_above="sum(n_above)",
+    )
+
+
 @dataclass(frozen=True)
 class Lineage:
     """The lineage that is stored in `folder`.
@@ -94,20 +128,15 @@ class Lineage:
     def store(cls, calculation: Calculation, folder: str) -> Lineage:
         """Store the lineage of every exposed sample's result, in place of an earlier one."""
         publish_by_run(calculation.within_runs(_traced_results), folder, RESULTS_TABLE, rebalance=False)
-        publish_by_run(_deciding_controls(calculation), folder, CONTROLS_TABLE)
+        publish_by_run(calculation.within_runs(_deciding_controls), folder, CONTROLS_TABLE, rebalance=False)
         return cls(calculation.archive.spark, folder)
 
     def usage(self) -> DataFrame:
         """Per export line and use, how many results and orders rest on it, and how many of them exceed their limit."""
-        counted = summarize(
-            self._bases(),
-            [*_SHARED, "own_row_seq", "own_id"],
-            n_results="count(*)",
-            n_orders="count(DISTINCT order_id)",
-            n_above="count_if(is_above)",
-        )
-        shown = "used_as sample_id analyte n_results n_orders n_above".split()
-        return _with_lines(counted, self._controls()).select(*LINE_KEY, *shown)
+        results = self._results()
+        shown = [*LINE_KEY, *"used_as sample_id analyte n_results n_orders n_above".split()]
+        shared = _with_lines(_count_by_basis(results), self._controls())
+        return _count_by_reading(results).select(*shown).union(shared.select(*shown))
 
     def lines_behind(self, order_id: int, readings: DataFrame) -> DataFrame:
         """The raw lines among `readings` on which an order's results rest, once per use."""
@@ -123,9 +152,11 @@ class Lineage:
         used = _with_lines(self._bases(runs), spread_join(self._controls(runs), doubted, LINE_KEY, "left_semi"))
         return spread_join(used, doubted, LINE_KEY, "left_semi").select(*LINE_KEY, "used_as", *_RESULT.names[1:])
 
+    def _results(self, runs: RunRanges | None = None) -> DataFrame:
+        return read_by_run(self.spark, f"{self.folder}/{RESULTS_TABLE}", _RESULTS, runs)
+
     def _bases(self, runs: RunRanges | None = None) -> DataFrame:
-        results = read_by_run(self.spark, f"{self.folder}/{RESULTS_TABLE}", _RESULTS, runs)
-        return results.selectExpr(*_RESULT.names, "is_above", _BASES)
+        return self._results(runs).selectExpr(*_RESULT.names, "is_above", _each_of(_OWN_BASIS, *_ORDER_BASES))
 
     def _controls(self, runs: RunRanges | None = None) -> DataFrame:
         return read_by_run(self.spark, f"{self.folder}/{CONTROLS_TABLE}", _CONTROLS, runs)

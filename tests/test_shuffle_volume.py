@@ -11,6 +11,7 @@ from fumetrace import Archive, Calculation, schemas
 from fumetrace.analytics.uncertainty import uncertainty_budget
 from fumetrace.distributed import runs
 from fumetrace.jobs.amendments import changed_results
+from fumetrace.jobs.lineage import Lineage
 from fumetrace.sources.revisions import KeyedTable
 from fumetrace.streaming import instruments
 from fumetrace.streaming.restatement import DilutionWorklist, LiveReport
@@ -114,3 +115,10 @@ def archive(spark, tmp_path_factory):
 def test_the_uncertainty_budget_groups_no_lines_of_ordinary_runs_by_another_shuffle(archive, written):
     plans = [executed_plan(uncertainty_budget(Calculation(archive))), *plans_with(written)]
     assert not re.search(r"hashpartitioning\(run_id#\d+L, (row_seq|sample_number|analyte)", "".join(plans))
+
+
+def test_the_lineage_of_ordinary_runs_is_stored_from_one_choice_of_blanks_and_in_place(archive, tmp_path, written):
+    Lineage.store(Calculation(archive), str(tmp_path))
+    results, controls = plans_with(written)
+    assert results.count("partial_min(struct(blank_ug") == 1
+    assert "hashpartitioning" not in results + controls
