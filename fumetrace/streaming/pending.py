@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from fumetrace import schemas
 from fumetrace.distributed.joins import null_safe_join, spread_join
+from fumetrace.distributed.runs import RunSet
+from fumetrace.distributed.scratch import materialize, releasing_tables
 from fumetrace.functions.cells import unless_token
 from fumetrace.functions.formulas import derive, summarize
 from fumetrace.operators.roles import field_samples
@@ -53,19 +55,25 @@ class PendingSamples(LiveJob):
     def absorb(self, batch: DataFrame, runs: RunRanges, batch_id: int) -> None:
         new_lines = self.registered.admit(batch.where("line_no IS NOT NULL"), runs, batch_id)
         new_readings = self.measured.admit(batch.where("row_seq IS NOT NULL"), runs, batch_id)
-        touched = new_lines.select(*_SAMPLE).union(new_readings.select(*_SAMPLE)).distinct()
-        progress = summarize(
-            spread_join(self.measured.read(runs), touched, _SAMPLE, "left_semi"),
+        with releasing_tables():
+            touched = materialize(new_lines.select(*_SAMPLE).union(new_readings.select(*_SAMPLE)).distinct())
+            self.table.replace(self._status(touched, runs), revision=batch_id, rebalance=runs.is_scattered())
+
+    def _status(self, touched: DataFrame, runs: RunRanges) -> DataFrame:
+        """The status of the register lines of these samples. Readings are counted before anything is shuffled."""
+        active = RunSet(touched)
+        counted = summarize(
+            active.within(self.measured.read(runs)),
             _SAMPLE,
             n_readings="count(*)",
             first_measured_at="min(measured_at)",
             last_loaded_at="max(loaded_at)",
         )
-        lines = null_safe_join(self.registered.read(runs), touched, _SAMPLE, "left_semi")
-        status = derive(
+        progress = spread_join(counted, touched, _SAMPLE, "left_semi")
+        lines = null_safe_join(active.within(self.registered.read(runs)), touched, _SAMPLE, "left_semi")
+        return derive(
             spread_join(lines, progress, _SAMPLE), n_readings="coalesce(n_readings, 0)", pending="n_readings IS NULL"
         )
-        self.table.replace(status, revision=batch_id, rebalance=runs.is_scattered())
 
     def current(self) -> DataFrame:
         return self.table.read()

@@ -13,7 +13,7 @@ from fumetrace.distributed import runs
 from fumetrace.jobs.amendments import changed_results
 from fumetrace.jobs.lineage import Lineage
 from fumetrace.sources.revisions import KeyedTable
-from fumetrace.streaming import instruments
+from fumetrace.streaming import instruments, pending
 from fumetrace.streaming.restatement import DilutionWorklist, LiveReport
 from tests.odd_archive import odd_tables
 from tests.support import archive_of, executed_plan, export, reading, register, tuples, write_archive
@@ -122,3 +122,12 @@ def test_the_lineage_of_ordinary_runs_is_stored_from_one_choice_of_blanks_and_in
     results, controls = plans_with(written)
     assert results.count("partial_min(struct(blank_ug") == 1
     assert "hashpartitioning" not in results + controls
+
+
+def test_the_readings_of_a_pending_sample_are_counted_before_they_are_joined(spark, tmp_path, monkeypatch):
+    sizes, join = [], pending.spread_join
+    monkeypatch.setattr(pending, "spread_join", lambda *args: sizes.append(args[0].count()) or join(*args))
+    site = Site(pending.PendingSamples, archive_of(spark), tmp_path)
+    job = site.deliver(readings=export(1, *[BLANK] * 9), sample_logins=register(1, *ORDER))
+    assert tuples(job.current(), "line_no", "n_readings") == [(1, 0), (2, 9)]
+    assert max(sizes) == 2
