@@ -103,7 +103,7 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
 def strict_rules_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many archived verdicts would change under the safer reporting rules."""
     usual = Calculation.over(spark, folder)
-    return release.compare_verdicts(usual.report, usual.under(usual.rules.strict()).report)
+    return release.compare_verdicts(usual, usual.rules.strict())
 
 
 def qc_failure_recall(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 
 from fumetrace import Archive, Calculation, schemas
 from fumetrace.analytics.uncertainty import uncertainty_budget
+from fumetrace.audits.release import compare_verdicts
 from fumetrace.distributed import runs
 from fumetrace.jobs.amendments import changed_results
 from fumetrace.jobs.lineage import Lineage
+from fumetrace.plans import auditing
+from fumetrace.rules import USUAL
 from fumetrace.sources.revisions import KeyedTable
 from fumetrace.streaming import instruments, pending
 from fumetrace.streaming.restatement import DilutionWorklist, LiveReport
@@ -131,3 +134,11 @@ def test_the_readings_of_a_pending_sample_are_counted_before_they_are_joined(spa
     job = site.deliver(readings=export(1, *[BLANK] * 9), sample_logins=register(1, *ORDER))
     assert tuples(job.current(), "line_no", "n_readings") == [(1, 0), (2, 9)]
     assert max(sizes) == 2
+
+
+def test_verdicts_of_ordinary_runs_are_paired_where_they_are_calculated(spark, archive, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    impact = auditing.strict_rules_impact(spark, archive.folder)
+    assert not re.search(r"hashpartitioning\((?!analyte|test_name)", executed_plan(impact))
+    split = compare_verdicts(Calculation(archive, max_gathered_lines=1000), USUAL.strict())
+    assert tuples(split, *impact.columns) == tuples(impact, *impact.columns)
