@@ -21,11 +21,18 @@ _COUNTS = ("n_readings", "n_register_lines", "n_report_rows", "n_results")
 MANIFEST = schemas.table(run_id=schemas.LONG, **dict.fromkeys(_COUNTS, schemas.LONG), run_status=schemas.TEXT)
 
 
+def _count_lines(lines: DataFrame, position: str, name: str) -> DataFrame:
+    """The exact number of distinct positions per run. Up to 64 neighbours cross the shuffle as the bits of one word."""
+    placed = derive(lines, word=f"shiftright({position}, 6)", bit=f"shiftleft(1L, int({position} & 63))")
+    words = summarize(placed, ["run_id", "word"], bits="bit_or(bit)")
+    return summarize(words, ["run_id"], **{name: "nvl(sum(bit_count(bits)), 0)"})
+
+
 def _manifest_entries(runs: DataFrame, readings: DataFrame, logins: DataFrame, stored: DataFrame) -> DataFrame:
     """Per run, what went in and what was stored for it."""
     for counts in (
-        summarize(readings, ["run_id"], n_readings="count(DISTINCT row_seq)"),
-        summarize(logins, ["run_id"], n_register_lines="count(DISTINCT line_no)"),
+        _count_lines(readings, "row_seq", "n_readings"),
+        _count_lines(logins, "line_no", "n_register_lines"),
         summarize(stored, ["run_id"], n_report_rows="count(*)", n_results="count(result)"),
     ):
         runs = runs.join(counts, "run_id", "left")

@@ -12,6 +12,7 @@ from fumetrace.analytics.uncertainty import uncertainty_budget
 from fumetrace.audits.release import compare_verdicts
 from fumetrace.distributed import runs
 from fumetrace.jobs.amendments import changed_results
+from fumetrace.jobs.backfill import Backfill
 from fumetrace.jobs.lineage import Lineage
 from fumetrace.plans import auditing
 from fumetrace.rules import USUAL
@@ -142,3 +143,13 @@ def test_verdicts_of_ordinary_runs_are_paired_where_they_are_calculated(spark, a
     assert not re.search(r"hashpartitioning\((?!analyte|test_name)", executed_plan(impact))
     split = compare_verdicts(Calculation(archive, max_gathered_lines=1000), USUAL.strict())
     assert tuples(split, *impact.columns) == tuples(impact, *impact.columns)
+
+
+def test_the_manifest_counts_lines_without_shuffling_each_of_them(spark, tmp_path, written):
+    positions = [-(2**63), -65, -64, -1, 0, 1, 63, 63, 64, 2**32, 2**63 - 1]
+    lines = [export(1, BLANK)[0] | {"row_seq": position} for position in positions]
+    archive = archive_of(spark, readings=lines, sample_logins=register(1, *ORDER))
+    manifest = Backfill(archive, str(tmp_path)).run(1)
+    assert tuples(manifest, "n_readings", "n_register_lines") == [(10, 2)]
+    (plan,) = plans_with(written, "run_status")
+    assert not re.search(r"hashpartitioning\(run_id#\d+L, (row_seq|line_no)", plan)
