@@ -30,20 +30,25 @@ RELEASE = schemas.table(
 
 _KIND = ["analyte", "units"]
 _CELL = [*_KIND, "period"]
+_MONTH = [*_KIND, "month"]
 _YEAR = "substring_index(string(month), '-', 1)"
 _PERIODS = (year_month("month"), f"{_YEAR} || '-Q' || quarter(month)", _YEAR)
 
 
-def _assign_periods(results: DataFrame, min_orders: int) -> DataFrame:
-    """Per kind of result, order and `month`, the finest `period` in which it can be released, or null."""
-    visits = derive(results.select("order_id", *_KIND, "month").distinct(), period="string(NULL)")
+def _assign_periods(visits: DataFrame, min_orders: int) -> DataFrame:
+    """Per kind of result and `month`, the finest `period` in which it can be released, or null.
+
+    All orders of a month share its fate, so this table grows with the calendar and not with the orders.
+    """
+    months = materialize(derive(visits.select(*_MONTH).distinct(), period="string(NULL)"))
     for period in _PERIODS:
-        tried = derive(visits, tried=period)
-        cells = summarize(tried.where("period IS NULL"), [*_KIND, "tried"], n_orders="count(DISTINCT order_id)")
+        tried = derive(months, tried=period)
+        left_over = spread_join(visits, tried.where("period IS NULL"), _MONTH, "inner")
+        cells = summarize(left_over, [*_KIND, "tried"], n_orders="count(DISTINCT order_id)")
         counted = spread_join(tried, cells, [*_KIND, "tried"])
         settled = derive(counted, period=f"nvl(period, if(n_orders >= {min_orders}, tried, NULL))")
-        visits = materialize(settled.select(*visits.columns))
-    return visits
+        months = materialize(settled.select(*months.columns))
+    return months
 
 
 def release_results(
@@ -57,11 +62,13 @@ def release_results(
     current = current_rows(Calculation(archive, rules).exposed, "order_id").where("result > 0")
     month = f"{month_start('measured_at')} AS month"
     results = materialize(current.selectExpr("order_id", *_KIND, month, "not_detected", "result"))
-    visits = _assign_periods(results, min_orders)
-    placed = spread_join(results, visits, ["order_id", *_KIND, "month"])
+    visits = materialize(results.select("order_id", *_MONTH).distinct())
+    months = _assign_periods(visits, min_orders)
+    placed = spread_join(results, months, _MONTH)
 
-    lot = f"sha2(to_json(struct({text(secret)} AS secret, order_id, {', '.join(_CELL)})), 256) AS lot"
-    members = visits.where("period IS NOT NULL").selectExpr("order_id", *_CELL, lot).distinct()
+    lot = f"unhex(sha2(to_json(struct({text(secret)} AS secret, order_id, {', '.join(_CELL)})), 256))"
+    admitted = spread_join(visits, months.where("period IS NOT NULL"), _MONTH, "inner")
+    members = derive(admitted.select("order_id", *_CELL).distinct(), lot=lot)
     numbered = number_series(members, _CELL, ["lot"]).withColumnsRenamed({"position": "order_no", "length": "n_orders"})
     released = round_report(spread_join(placed, numbered, ["order_id", *_CELL], "inner"), {"result": "result_text"})
     # Files and rows are laid out by what is published alone, so that their sequence gives nothing away.

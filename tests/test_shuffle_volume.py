@@ -13,6 +13,7 @@ from fumetrace.audits.release import compare_verdicts
 from fumetrace.distributed import runs
 from fumetrace.jobs.amendments import changed_results
 from fumetrace.jobs.backfill import Backfill
+from fumetrace.jobs.data_release import release_results
 from fumetrace.jobs.lineage import Lineage
 from fumetrace.plans import auditing
 from fumetrace.rules import USUAL
@@ -153,3 +154,8 @@ def test_the_manifest_counts_lines_without_shuffling_each_of_them(spark, tmp_pat
     assert tuples(manifest, "n_readings", "n_register_lines") == [(10, 2)]
     (plan,) = plans_with(written, "run_status")
     assert not re.search(r"hashpartitioning\(run_id#\d+L, (row_seq|line_no)", plan)
+
+
+def test_the_periods_of_a_release_are_settled_per_month_and_not_per_order(archive, tmp_path, written):
+    assert not release_results(archive, str(tmp_path), min_orders=2).isEmpty()
+    assert plans_with(written, "month", "period") and not plans_with(written, "order_id", "month", "period")
